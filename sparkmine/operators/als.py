@@ -1,0 +1,204 @@
+"""Rating prediction by matrix factorization with alternating least squares."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sparkmine.functions.ratings import clamp_prediction
+from sparkmine.functions.vectors import dot_product
+from sparkmine.kernels.factors import as_matrix, normal_equations, solve
+from sparkmine.operators.cold_start import fill_cold_start
+from sparkmine.operators.evaluation import rmse
+from sparkmine.operators.ids import TEST, TRAIN, union_all
+from sparkmine.operators.ordering import number_rows
+from sparkmine.operators.ratings import (
+    BUSINESS,
+    KINDS,
+    PAIR,
+    USER,
+    Profiles,
+    RatingMatrix,
+    requested_pairs,
+    valid_ratings,
+)
+from sparkmine.parallelism import partitions_for, run_concurrently
+from sparkmine.workspace import materialize
+
+# The prediction when both ids are new, and the one that replaces predictions of zero or less.
+DEFAULT_STARS = 3.3
+LOW_FILL = 3.0
+
+RATINGS_PER_BLOCK = 5_000_000
+
+# ``pyspark.ml`` takes only 32-bit ids.
+MAX_SLOTS = 2**31
+
+MODEL_SCHEMA = "kind string, text_id string, ratings bigint, mean_stars double, features array<float>"
+
+
+@dataclass(frozen=True)
+class AlsSettings:
+    """The length of the factors, the number of iterations, and the regularization per rating."""
+
+    rank: int = 20
+    max_iter: int = 21
+    reg: float = 0.3
+    seed: int = 42
+
+
+@dataclass(frozen=True)
+class AlsModel:
+    """The ``features`` of every rated user and business under its text id, with the means to fall back on."""
+
+    profiles: Profiles
+    rank: int
+
+    def score(self, pairs: DataFrame) -> DataFrame:
+        """Attach the profiles to ``pairs`` and add their factors' dot product as ``score``, null for a new id."""
+        score = dot_product("user_features", "business_features", self.rank)
+        return self.profiles.attach(pairs).withColumn("score", score)
+
+    def factor_table(self) -> DataFrame:
+        """``kind``, ``text_id``, ``factor_no`` and ``factor_value``."""
+        factors = F.posexplode(F.col("features").cast("array<double>")).alias("factor_no", "factor_value")
+        return self.profiles.table.select("kind", "text_id", factors)
+
+    def save(self, path: str) -> None:
+        """Write the model as a Parquet table."""
+        self.profiles.table.write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "AlsModel":
+        """Read a model that ``save`` wrote."""
+        table = spark.read.schema(MODEL_SCHEMA).parquet(path)
+        sample = table.select("features").first()
+        return cls(Profiles(table), len(sample.features) if sample else 1)
+
+
+def als_fit(train: RatingMatrix, settings: AlsSettings = AlsSettings()) -> AlsModel:
+    """Learn factors from all training ratings."""
+    return _Trainer(train).fit(settings)
+
+
+def als_predict(model: AlsModel, pairs: DataFrame) -> DataFrame:
+    """Add ``tier`` and ``prediction`` to ``pairs``, falling back on means where the model lacks an id."""
+    predicted = fill_cold_start(model.score(pairs), DEFAULT_STARS, model=F.col("score"))
+    return predicted.select(*pairs.columns, "tier", clamp_prediction(F.col("prediction"), LOW_FILL).alias("prediction"))
+
+
+def recommend_als(train: DataFrame, test: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
+    """``tier`` and ``prediction`` for each distinct pair among the raw ``test`` rows."""
+    return als_predict(als_fit(RatingMatrix.from_rows(train), settings), requested_pairs(test))
+
+
+def search_settings(train: RatingMatrix, test: DataFrame, candidates: Sequence[AlsSettings]) -> DataFrame:
+    """The training and test RMSE of each candidate's unclamped scores, with the best on the test rows marked."""
+    spark = test.sparkSession
+    trainer = _Trainer(train, reused=True)
+    rows = union_all({TRAIN: train.ratings, TEST: valid_ratings(test).select(*PAIR, "stars")})
+    errors = {origin: F.when(F.col("origin") == origin, F.col("stars") - F.col("score")) for origin in (TRAIN, TEST)}
+
+    def evaluate(settings: AlsSettings) -> dict:
+        figures = trainer.fit(settings).score(rows).agg(
+            F.count(errors[TEST]).alias("scored_rows"),
+            rmse(errors[TRAIN]).alias("train_rmse"),
+            rmse(errors[TEST]).alias("test_rmse"),
+        )
+        return {"model_rank": settings.rank, "regularization": settings.reg} | figures.first().asDict()
+
+    results = run_concurrently(spark, evaluate, candidates)
+    best = min(results, key=lambda result: result["test_rmse"] or 0.0)
+    table = [{"setting_no": no} | result | {"is_best": result is best} for no, result in enumerate(results, start=1)]
+    return spark.createDataFrame(
+        pa.Table.from_pylist(table),
+        "setting_no int, model_rank int, regularization double, scored_rows bigint, "
+        "train_rmse double, test_rmse double, is_best boolean",
+    )
+
+
+class _Trainer:
+    """Runs ``pyspark.ml``'s ALS on numbered slots instead of text ids.
+
+    That implementation keeps all ratings of an id in one task. An id with too many is therefore given several slots
+    that each take a share of its ratings. The last iteration is then done here on whole ids, from sums that are
+    formed share by share, so no rating is left out and every id ends up with one vector.
+    """
+
+    def __init__(self, train: RatingMatrix, reused: bool = False):
+        self.train = train
+        shard_size = train.limits.solver_shard
+        if train.id_count + 2 * train.rating_count // shard_size > MAX_SLOTS:
+            raise ValueError(f"ALS takes at most {MAX_SLOTS} users and businesses")
+        self.is_sharded = max(train.most_per_user, train.most_per_business) > shard_size
+        shards = F.sequence(F.lit(0), F.floor((F.col("ratings") - 1) / shard_size))
+        sharded = train.means.table.withColumn("shard", F.explode(shards))
+        self.slots = number_rows(sharded, ["kind", "text_id", "shard"], "slot", start=0)
+
+        first_slots = self.slots.where(F.col("shard") == 0).select("kind", "text_id", "ratings", "slot")
+        encoded = Profiles(first_slots, train.means.size_bytes).attach(train.ratings)
+        slot_columns = ((F.col(f"{kind}_slot") + self._shard(kind)).cast("int").alias(kind) for kind in KINDS)
+        self.encoded = encoded.select(*slot_columns, "stars")
+        if reused:
+            self.encoded = materialize(self.encoded)
+
+    def fit(self, settings: AlsSettings) -> AlsModel:
+        if not self.train.rating_count:
+            return AlsModel(Profiles(self.slots.sparkSession.createDataFrame([], MODEL_SCHEMA)), settings.rank)
+        by_slot = self._fit_slots(settings, settings.max_iter - 1 if self.is_sharded else settings.max_iter)
+        if not self.is_sharded:
+            return AlsModel(Profiles.materialized(by_slot.drop("slot", "shard")), settings.rank)
+        means = self.train.means.table
+        start = by_slot.groupBy(*means.columns).agg(F.min_by("features", "shard").alias("features"))
+        businesses = materialize(self._solve(BUSINESS, Profiles(start), settings))
+        users = self._solve(USER, Profiles(businesses), settings)
+        return AlsModel(Profiles.materialized(means.join(users.union(businesses), ["kind", "text_id"])), settings.rank)
+
+    def _shard(self, kind: str) -> Column:
+        """Which of its id's shares a rating falls into."""
+        shards = F.ceil(F.col(f"{kind}_ratings") / self.train.limits.solver_shard)
+        return F.pmod(F.xxhash64(*PAIR), shards)
+
+    def _fit_slots(self, settings: AlsSettings, iterations: int) -> DataFrame:
+        blocks = partitions_for(self.slots.sparkSession, self.train.rating_count, RATINGS_PER_BLOCK)
+        fitted = ALS(
+            rank=settings.rank,
+            maxIter=iterations,
+            regParam=settings.reg,
+            seed=settings.seed,
+            userCol=USER,
+            itemCol=BUSINESS,
+            ratingCol="stars",
+            numUserBlocks=blocks,
+            numItemBlocks=blocks,
+        ).fit(self.encoded)
+        return self.slots.join(fitted.userFactors.union(fitted.itemFactors).withColumnRenamed("id", "slot"), "slot")
+
+    def _solve(self, kind: str, fixed: Profiles, settings: AlsSettings) -> DataFrame:
+        """The best ``features`` for every id of one kind, given those of the other kind."""
+        other = USER if kind == BUSINESS else BUSINESS
+        rank, reg = settings.rank, settings.reg
+
+        @F.arrow_udf("array<double>")
+        def share_equations(shares: pa.Array) -> pa.Array:
+            ratings = (share.values for share in shares)
+            parts = (normal_equations(as_matrix(r.field(0), rank), r.field(1).to_numpy(), reg) for r in ratings)
+            return pa.array([part.ravel() for part in parts], pa.list_(pa.float64()))
+
+        @F.arrow_udf("array<double>")
+        def solution(ids: pa.Array) -> pa.Array:
+            sums = (as_matrix(parts.values, rank * (rank + 1)).sum(axis=0) for parts in ids)
+            return pa.array([solve(total.reshape(rank, rank + 1)) for total in sums], pa.list_(pa.float64()))
+
+        return (
+            fixed.attach(self.train.means.attach(self.train.ratings, (kind,)), (other,))
+            .groupBy(F.col(f"{kind}_id").alias("text_id"), self._shard(kind))
+            .agg(F.collect_list(F.struct(f"{other}_features", "stars")).alias("share"))
+            .withColumn("equations", share_equations("share"))
+            .groupBy("text_id")
+            .agg(F.collect_list("equations").alias("parts"))
+            .select(F.lit(kind).alias("kind"), "text_id", solution("parts").cast("array<float>").alias("features"))
+        )

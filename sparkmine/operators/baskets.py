@@ -1,0 +1,82 @@
+"""Baskets of items, kept as one row per ``basket_id`` and ``item`` so that a huge basket is just many rows."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from sparkmine.workspace import materialize
+
+# Baskets with more rows than this count as oversized.
+OVERSIZED_BASKET = 5_000
+
+
+@dataclass(frozen=True)
+class SupportRule:
+    """A support threshold that grows with the data: one in so many baskets, but at least a fixed number."""
+
+    one_in: int = 1_000
+    at_least: int = 30
+
+    def threshold(self, baskets: int) -> int:
+        """The absolute support for this many baskets."""
+        return max(self.at_least, -(-baskets // self.one_in))
+
+
+def absolute_support(support: int | SupportRule, baskets: int) -> int:
+    """The number of baskets that a frequent set must be in."""
+    threshold = support.threshold(baskets) if isinstance(support, SupportRule) else support
+    if threshold < 1:
+        raise ValueError(f"The support must be at least 1, not {threshold}")
+    return threshold
+
+
+def valid_items(rows: DataFrame) -> DataFrame:
+    """The rows that name both a basket and an item."""
+    return rows.where((F.col("basket_id") != "") & (F.col("item") != "")).select("basket_id", "item")
+
+
+@dataclass(frozen=True)
+class Baskets:
+    """Basket rows, in which an item may repeat, with the number of baskets and a table of the oversized ones."""
+
+    rows: DataFrame
+    count: int
+    oversized: DataFrame
+    oversized_count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, oversized_above: int = OVERSIZED_BASKET) -> "Baskets":
+        """Count the baskets in valid ``rows``."""
+        census = Observation()
+        is_oversized = F.col("count") > oversized_above
+        sizes = rows.groupBy("basket_id").count()
+        sizes = sizes.observe(census, F.count("*").alias("all"), F.count_if(is_oversized).alias("oversized"))
+        oversized = materialize(sizes.where(is_oversized))
+        return cls(rows, census.get["all"], oversized, census.get["oversized"])
+
+
+def build_baskets(rows: DataFrame) -> DataFrame:
+    """Per basket: its distinct ``items`` in order, and its ``item_rows`` with repeats counted.
+
+    Repeats are merged by basket and item first, so the task that builds a basket receives each item once.
+    """
+    return (
+        valid_items(rows)
+        .groupBy("basket_id", "item")
+        .count()
+        .groupBy("basket_id")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"), F.sum("count").alias("item_rows"))
+    )
+
+
+def frequent_items(rows: DataFrame, support: int | SupportRule = SupportRule()) -> DataFrame:
+    """Each ``item`` that enough baskets hold, with its ``support`` and its ``basket_share``."""
+    rows = valid_items(rows)
+    baskets = rows.select("basket_id").distinct().count()
+    return (
+        rows.groupBy("item")
+        .agg(F.count_distinct("basket_id").alias("support"))
+        .where(F.col("support") >= absolute_support(support, baskets))
+        .withColumn("basket_share", F.col("support") / baskets)
+    )

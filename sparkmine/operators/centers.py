@@ -1,0 +1,121 @@
+"""Cluster centers: computing them from a grouping, assigning vectors to them, and refining them."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sparkmine.functions.vectors import vector_indices, vector_values
+from sparkmine.kernels.vectors import VectorBlock, nearest
+from sparkmine.operators.cluster_summaries import cluster_sizes
+from sparkmine.operators.features import vector_entries
+from sparkmine.operators.joins import lookup
+from sparkmine.operators.vector_sums import VectorTable, vector_table
+from sparkmine.workspace import measure
+
+# Centers are sent to every task, so together they may hold at most this many numbers.
+MAX_CENTER_VALUES = 16_000_000
+
+CENTER_SCHEMA = "cluster_id int, bucket int, center_value double"
+
+
+def check_model_size(values: int) -> None:
+    """Refuse a model that is too large to send to every task."""
+    if values > MAX_CENTER_VALUES:
+        raise ValueError(f"The model would hold {values} numbers, and at most {MAX_CENTER_VALUES} are supported")
+
+
+@dataclass(frozen=True)
+class Centers:
+    """One row of ``matrix`` per cluster, in the order of the rising ``ids``."""
+
+    ids: np.ndarray
+    matrix: np.ndarray
+
+    @classmethod
+    def numbered(cls, matrix: np.ndarray) -> "Centers":
+        """Centers with the ids 1, 2, 3 and so on."""
+        return cls(np.arange(1, len(matrix) + 1, dtype=np.int32), matrix)
+
+    @classmethod
+    def from_table(cls, table: DataFrame, width: int) -> "Centers":
+        """Collect a table of the form ``CENTER_SCHEMA`` after checking its size. Missing entries are 0."""
+        table, size = measure(table, clusters=F.approx_count_distinct("cluster_id"))
+        check_model_size(size["clusters"] * width)
+        entries = table.toArrow()
+        ids, rows = np.unique(entries["cluster_id"].to_numpy(), return_inverse=True)
+        matrix = np.zeros((len(ids), width))
+        np.add.at(matrix, (rows, entries["bucket"].to_numpy()), entries["center_value"].to_numpy())
+        return cls(ids, matrix)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """A table of the form ``CENTER_SCHEMA``, zeros included."""
+        rows = pa.table({"cluster_id": self.ids, "center": pa.array(list(self.matrix), pa.list_(pa.float64()))})
+        return spark.createDataFrame(rows).select("cluster_id", F.posexplode("center").alias("bucket", "center_value"))
+
+    def id_table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``cluster_id``."""
+        return spark.createDataFrame(pa.table({"cluster_id": self.ids}))
+
+    def assign(self, vectors: DataFrame) -> DataFrame:
+        """Add the nearest center's ``cluster_id``, the lowest on a tie, and the ``sq_distance`` from it."""
+        return self._place(vectors, F.lit(None).cast("int"))
+
+    def measure(self, assigned: DataFrame) -> DataFrame:
+        """Add each vector's ``sq_distance`` from the center that its ``cluster_id`` names."""
+        return self._place(assigned, F.col("cluster_id"))
+
+    def _place(self, vectors: DataFrame, given: Column) -> DataFrame:
+        ids, matrix = self.ids, self.matrix
+
+        @F.arrow_udf("cluster_id int, sq_distance double")
+        def place(indices: pa.Array, values: pa.Array, given_ids: pa.Array) -> pa.Array:
+            distances = VectorBlock(indices, values).squared_distances(matrix)
+            chosen = nearest(distances) if given_ids.null_count else np.searchsorted(ids, given_ids.to_numpy())
+            columns = [ids[chosen], distances[np.arange(len(chosen)), chosen]]
+            return pa.StructArray.from_arrays(columns, ["cluster_id", "sq_distance"])
+
+        features = F.col("features")
+        placed = vectors.where(F.lit(len(ids) > 0)).withColumn(
+            "_placed", place(vector_indices(features), vector_values(features), given)
+        )
+        return placed.drop("cluster_id", "sq_distance").select("*", "_placed.*").drop("_placed")
+
+
+def group_centers(assigned: DataFrame) -> DataFrame:
+    """The mean vector of each cluster in the form ``CENTER_SCHEMA``, for the buckets that its members use."""
+    sums = vector_entries(assigned, "cluster_id").groupBy("cluster_id", "bucket").agg(F.sum("value").alias("total"))
+    mean = F.col("total") / F.col("cluster_size")
+    return lookup(sums, cluster_sizes(assigned), "cluster_id").select("cluster_id", "bucket", mean.alias("center_value"))
+
+
+def centers_of(assigned: DataFrame, width: int) -> Centers:
+    """The mean vector of each cluster, including clusters whose members are all zero."""
+    origins = cluster_sizes(assigned).select("cluster_id", F.lit(0), F.lit(0.0))
+    return Centers.from_table(group_centers(assigned).union(origins), width)
+
+
+def cluster_totals(table: VectorTable, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each center in ``matrix``: the sum of the vectors nearest to it, and a column with their number."""
+    clusters, width = matrix.shape
+
+    def block_totals(block: VectorBlock) -> np.ndarray:
+        return block.group_totals(nearest(block.squared_distances(matrix)), clusters, width)
+
+    totals = table.sum(block_totals, (clusters, width + 1))
+    return totals[:, :-1], totals[:, -1:]
+
+
+def refine_centers(vectors: DataFrame, start: Centers, max_iter: int = 20) -> Centers:
+    """K-means from given centers, which ``pyspark.ml`` does not offer. A center without vectors stays where it is."""
+    matrix = start.matrix
+    with vector_table(vectors) as table:
+        for _ in range(max_iter if len(matrix) else 0):
+            sums, sizes = cluster_totals(table, matrix)
+            moved = np.divide(sums, sizes, out=matrix.copy(), where=sizes > 0)
+            if np.allclose(moved, matrix, rtol=1e-14, atol=0):
+                break
+            matrix = moved
+    return Centers(start.ids, matrix)

@@ -1,0 +1,68 @@
+"""Describing clusters, whatever made them.
+
+``assigned`` is a table with one row per member and its ``cluster_id``. Errors need each member's ``sq_distance``
+from its center.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkmine.operators.joins import lookup, lookup_table
+from sparkmine.operators.ordering import number_within, top_per_group
+from sparkmine.operators.text import occurrences
+from sparkmine.workspace import measure
+
+TOP_TERMS = 10
+
+
+def attach_clusters(assigned: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Add the columns of a table with one row per cluster to each of the cluster's members."""
+    return lookup(assigned, lookup_table(clusters), "cluster_id")
+
+
+def cluster_members(assigned: DataFrame, member: str = "doc_id") -> DataFrame:
+    """Add each member's ``member_no`` within its cluster, by rising id, and the ``cluster_size``."""
+    return number_within(assigned, "cluster_id", [member], "member_no").withColumnRenamed("group_size", "cluster_size")
+
+
+def cluster_sizes(assigned: DataFrame) -> DataFrame:
+    """``cluster_id`` and ``cluster_size``."""
+    return assigned.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+
+
+def cluster_errors(assigned: DataFrame) -> DataFrame:
+    """``cluster_id``, ``cluster_size`` and ``cluster_error``, the root of the members' summed squared distances."""
+    return assigned.groupBy("cluster_id").agg(
+        F.count("*").alias("cluster_size"), F.sqrt(F.sum("sq_distance")).alias("cluster_error")
+    )
+
+
+def cluster_word_counts(documents: DataFrame) -> DataFrame:
+    """``cluster_id``, ``word`` and its raw ``occurrences`` in the cluster's documents."""
+    return occurrences(documents, "cluster_id").groupBy("cluster_id", "word").agg(F.count("*").alias("occurrences"))
+
+
+def top_terms_by_count(documents: DataFrame, n: int = TOP_TERMS) -> DataFrame:
+    """The ``n`` most frequent words of each cluster of documents, with their ``rank_no``."""
+    return top_terms_by_weight(cluster_word_counts(documents), n, "occurrences")
+
+
+def top_terms_by_weight(words: DataFrame, n: int = TOP_TERMS, weight: str = "weight") -> DataFrame:
+    """The ``n`` heaviest words of each cluster, with their ``rank_no``. Ties go by word."""
+    return top_per_group(words, ["cluster_id"], [F.desc(weight), "word"], n)
+
+
+def cluster_report(clusters: DataFrame, assigned: DataFrame, top_terms: DataFrame) -> DataFrame:
+    """Add ``cluster_size``, ``cluster_error``, the list of ``terms`` and the overall ``wsse`` to each of ``clusters``.
+
+    ``wsse`` is the sum of all squared distances. A cluster without members has size 0, error 0 and no terms.
+    """
+    in_rank_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
+    report = (
+        clusters.join(cluster_errors(assigned), "cluster_id", "left")
+        .join(top_terms.groupBy("cluster_id").agg(in_rank_order.alias("terms")), "cluster_id", "left")
+        .fillna(0, ["cluster_size", "cluster_error"])
+        .withColumn("terms", F.coalesce("terms", F.array()))
+    )
+    report, total = measure(report, wsse=F.sum(F.col("cluster_error") * F.col("cluster_error")))
+    return report.withColumn("wsse", F.lit(total["wsse"] or 0.0))

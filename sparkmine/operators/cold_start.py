@@ -1,0 +1,38 @@
+"""Predictions for pairs that a model cannot score."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sparkmine.operators.ratings import BUSINESS, PAIR, USER, Profiles, valid_ratings
+
+DEFAULT_TIER = "default"
+
+# The baseline's prediction when both the user and the business are new.
+BASELINE_DEFAULT = 3.0
+
+
+def fill_cold_start(rows: DataFrame, default: float, **estimates: Column) -> DataFrame:
+    """Add a ``prediction`` and the ``tier`` that it came from to rows that have their profiles attached.
+
+    The first value that is not null wins: the named ``estimates``, the user's mean, the business's mean, ``default``.
+    """
+    tiers = estimates | {
+        USER: F.col("user_mean_stars"),
+        BUSINESS: F.col("business_mean_stars"),
+        DEFAULT_TIER: F.lit(default),
+    }
+    tier = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in tiers.items()))
+    return rows.withColumns({"tier": tier, "prediction": F.coalesce(*tiers.values())})
+
+
+def baseline_predictions(pairs: DataFrame, means: Profiles) -> DataFrame:
+    """Add ``tier`` and ``prediction`` from the training means alone."""
+    return fill_cold_start(means.attach(pairs), BASELINE_DEFAULT).select(*pairs.columns, "tier", "prediction")
+
+
+def unpredicted_pairs(test: DataFrame, means: Profiles) -> DataFrame:
+    """The test pairs whose user or business has no training rating, with the ``reason`` and their ``test_rows``."""
+    new_user, new_business = F.col("user_ratings").isNull(), F.col("business_ratings").isNull()
+    reason = F.when(new_user & new_business, "both_new").when(new_user, "new_user").otherwise("new_business")
+    pairs = valid_ratings(test).groupBy(*PAIR).agg(F.count("*").alias("test_rows"))
+    return means.attach(pairs).where(new_user | new_business).select(*PAIR, reason.alias("reason"), "test_rows")

@@ -1,0 +1,55 @@
+"""Scoring predictions against the true ratings."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sparkmine.functions.numbers import round_score
+from sparkmine.operators.joins import lookup
+from sparkmine.operators.ratings import PAIR, USER, Profiles, valid_ratings
+
+# Errors are counted in [0, 1), [1, 2), [2, 3), [3, 4) and from 4.
+ERROR_BUCKETS = [f"errors_{bucket}" for bucket in range(5)]
+
+# Users with this many training ratings or more count as having a heavy history.
+HEAVY_HISTORY = 10
+
+
+def absolute_error(prediction: str = "prediction") -> Column:
+    """How far a prediction is from the row's ``stars``."""
+    return round_score(F.abs(F.col("stars") - F.col(prediction)))
+
+
+def rmse(error: Column) -> Column:
+    """The root mean square of the errors, as an aggregate."""
+    return F.sqrt(F.avg(error * error))
+
+
+def error_counts(error: Column) -> list[Column]:
+    """One aggregate per name in ``ERROR_BUCKETS``."""
+    bucket = F.least(F.floor(error), F.lit(len(ERROR_BUCKETS) - 1))
+    return [F.count_if(bucket == number).alias(name) for number, name in enumerate(ERROR_BUCKETS)]
+
+
+def join_actuals(test: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Each valid test row, repeats too, with the columns of its pair's prediction and its ``error``."""
+    return lookup(valid_ratings(test), predictions, PAIR).withColumn("error", absolute_error())
+
+
+def error_histogram(scored: DataFrame) -> DataFrame:
+    """One row per ``bucket``, even an empty one, with its ``ratings`` and the overall ``test_rows`` and ``rmse``."""
+    error = F.col("error")
+    totals = scored.agg(*error_counts(error), F.count("*").alias("test_rows"), rmse(error).alias("rmse"))
+    return totals.select(F.posexplode(F.array(*ERROR_BUCKETS)).alias("bucket", "ratings"), "test_rows", "rmse")
+
+
+def compare_by_history(test: DataFrame, means: Profiles, predictions: Mapping[str, DataFrame]) -> DataFrame:
+    """The RMSE of each named set of predictions, for users with no, a light and a heavy training history."""
+    rows = means.attach(valid_ratings(test), (USER,))
+    for name, predicted in predictions.items():
+        rows = lookup(rows, predicted.select(*PAIR, F.col("prediction").alias(name)), PAIR)
+    history = F.col("user_ratings")
+    band = F.when(history.isNull(), "none").when(history < HEAVY_HISTORY, "light").otherwise("heavy")
+    errors = (rmse(absolute_error(name)).alias(f"{name}_rmse") for name in predictions)
+    return rows.groupBy(band.alias("band")).agg(F.count("*").alias("test_rows"), *errors)

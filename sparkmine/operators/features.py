@@ -1,0 +1,63 @@
+"""Feature vectors for clustering, as a ``features`` column of ``pyspark.ml`` vectors."""
+
+import numpy as np
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkmine.functions.vectors import vector_indices, vector_values
+
+HASH_BUCKETS = 15_000
+
+
+def hashing_tf(documents: DataFrame, num_features: int = HASH_BUCKETS) -> DataFrame:
+    """Add sparse ``features`` that count each document's words in hashed buckets."""
+    return HashingTF(numFeatures=num_features, inputCol="words", outputCol="features").transform(documents)
+
+
+def bucket_usage(counts: DataFrame, num_features: int) -> tuple[int, np.ndarray]:
+    """The number of documents, and for each bucket of their ``hashing_tf`` features the number that use it."""
+    # One extra bucket that every document uses counts the documents in the same pass.
+    buckets = F.explode(F.array_append(vector_indices(F.col("features")), num_features))
+    used = counts.select(buckets.alias("bucket")).groupBy("bucket").count().toArrow()
+    usage = np.zeros(num_features + 1, np.int64)
+    usage[used["bucket"].to_numpy()] = used["count"].to_numpy()
+    return int(usage[-1]), usage[:-1]
+
+
+def smoothed_idf(documents: int, doc_freq: np.ndarray, min_doc_freq: int = 0) -> np.ndarray:
+    """``ln((documents + 1) / (doc_freq + 1))``, or 0 for buckets that fewer than ``min_doc_freq`` documents use."""
+    return np.where(doc_freq >= min_doc_freq, np.log((documents + 1) / (doc_freq + 1)), 0.0)
+
+
+def bucket_weights(documents: DataFrame, num_features: int = HASH_BUCKETS, min_doc_freq: int = 0) -> np.ndarray:
+    """The inverse document frequency of each bucket in a corpus."""
+    return smoothed_idf(*bucket_usage(hashing_tf(documents, num_features), num_features), min_doc_freq)
+
+
+def weighted_vectors(documents: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Add ``features`` that hold each bucket's count times its weight. Works on streams too."""
+    counts = hashing_tf(documents, len(weights)).withColumnRenamed("features", "counts")
+    scaling = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features")
+    return scaling.transform(counts).drop("counts")
+
+
+def tfidf_vectors(documents: DataFrame, num_features: int = HASH_BUCKETS, min_doc_freq: int = 0) -> DataFrame:
+    """Add hashed TF-IDF ``features``, weighted by the same corpus and not scaled by length."""
+    return weighted_vectors(documents, bucket_weights(documents, num_features, min_doc_freq))
+
+
+def dense_vectors(df: DataFrame, column: str, width: int) -> DataFrame:
+    """Turn an array column into ``features``, keeping the rows that have exactly ``width`` finite values."""
+    values = F.col(column).cast("array<double>")
+    is_usable = (F.size(values) == width) & F.forall(values, lambda value: F.abs(value) < float("inf"))
+    return df.where(is_usable).withColumn("features", array_to_vector(values)).drop(column)
+
+
+def vector_entries(vectors: DataFrame, *keep: str) -> DataFrame:
+    """One row per stored entry of ``features``: the ``keep`` columns, its ``bucket`` and its ``value``."""
+    features = F.col("features")
+    entries = F.arrays_zip(vector_indices(features), vector_values(features))
+    return vectors.select(*keep, F.inline(entries).alias("bucket", "value"))

@@ -1,0 +1,58 @@
+"""Dense numbers for the text ids of users and businesses."""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkmine.operators.ordering import number_within
+from sparkmine.operators.ratings import KINDS, Profiles, by_kind, valid_ratings
+
+TRAIN = "train"
+TEST = "test"
+
+# The legacy neighbor pool takes training rows of users numbered below the first bound
+# and test rows of users numbered above the second.
+POOL_TRAIN_BELOW = 14000
+POOL_TEST_ABOVE = 5800
+
+
+def union_all(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of all frames, repeats included, each with its frame's name as ``origin``."""
+    return reduce(DataFrame.unionByName, (df.withColumn("origin", F.lit(name)) for name, df in frames.items()))
+
+
+def labeled_ratings(train: DataFrame, test: DataFrame) -> DataFrame:
+    """The valid rows of both rating tables, with their ``origin``."""
+    return valid_ratings(union_all({TRAIN: train, TEST: test}))
+
+
+def id_dictionary(labeled: DataFrame, kinds: tuple[str, ...] = KINDS) -> Profiles:
+    """Number the ids of each kind from 1 by first appearance, test rows before training rows, as ``no``."""
+    first_lines = [F.min(F.when(F.col("origin") == name, F.col("line_no"))).alias(name) for name in (TEST, TRAIN)]
+    ids = by_kind(labeled, "origin", "line_no").where(F.col("kind").isin(*kinds))
+    appearances = ids.groupBy("kind", "text_id").agg(*first_lines)
+    numbered = number_within(appearances, "kind", [F.asc_nulls_last(TEST), TRAIN, "text_id"], "no")
+    return Profiles.materialized(numbered.select("kind", "text_id", "no"))
+
+
+def encode_ids(ratings: DataFrame, dictionary: Profiles, kinds: tuple[str, ...] = KINDS) -> DataFrame:
+    """Replace ``user_id`` and ``business_id`` by ``user_no`` and ``business_no``."""
+    return dictionary.attach(ratings, kinds).drop(*(f"{kind}_id" for kind in kinds))
+
+
+def decode_ids(ratings: DataFrame, dictionary: Profiles, kinds: tuple[str, ...] = KINDS) -> DataFrame:
+    """Restore the text ids beside the numbers."""
+    return dictionary.attach(ratings, kinds, by="no")
+
+
+def slice_users(
+    numbered: DataFrame, train_below: int = POOL_TRAIN_BELOW, test_above: int = POOL_TEST_ABOVE
+) -> DataFrame:
+    """The legacy neighbor pool: training rows below one ``user_no`` and test rows above another.
+
+    The pool contains test ratings, so errors measured with it are too optimistic.
+    """
+    user_no = F.col("user_no")
+    return numbered.where(F.when(F.col("origin") == TRAIN, user_no < train_below).otherwise(user_no > test_above))

@@ -1,0 +1,103 @@
+"""Counting the baskets that hold each of a given list of itemsets."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkmine.kernels.bitmaps import count_sets
+from sparkmine.operators.joins import lookup, lookup_table, tiled_join, total_bytes
+from sparkmine.workspace import materialize, measure
+
+# A list of itemsets up to this size is sent to every task. A larger one is joined to the baskets.
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def watched_itemsets(watched: DataFrame) -> DataFrame:
+    """``set_id``, distinct ``items`` and ``set_size`` of each request that names at least one real member."""
+    items = F.array_distinct(F.filter("members", lambda member: member != ""))
+    return watched.select("set_id", items.alias("items"), F.size(items).alias("set_size")).where(F.col("set_size") > 0)
+
+
+def count_itemsets(rows: DataFrame, candidates: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Add the ``support`` among the basket ``rows`` to each candidate, whose ``items`` are distinct and not empty."""
+    counter = ItemsetCounter(candidates, max_broadcast_bytes)
+    return counter.candidates.join(counter.supports(rows), "set_no", "left").fillna(0, ["support"]).drop("set_no")
+
+
+class ItemsetCounter:
+    """A list of itemsets, numbered as ``set_no`` and prepared once for counting in any number of tables."""
+
+    def __init__(self, candidates: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+        numbered = candidates.withColumn("set_no", F.monotonically_increasing_id())
+        self.candidates, size = measure(numbered, bytes=total_bytes(numbered))
+        fits = 0 < size["bytes"] <= max_broadcast_bytes
+        self._method = (_BitmapCount if fits else _JoinCount)(self.candidates.select("set_no", "items"))
+
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        """The basket rows whose item is in some candidate. Works on streams too."""
+        return lookup(rows, self._method.items, "item", "semi")
+
+    def supports(self, rows: DataFrame) -> DataFrame:
+        """``set_no`` and ``support`` of the candidates that at least one basket holds."""
+        return self._method.supports(rows)
+
+
+class _BitmapCount:
+    """Every task counts all sets in its own baskets, and only the counts are shuffled.
+
+    A basket is cut down to the candidates' items before it is gathered, which bounds its size.
+    """
+
+    def __init__(self, candidates: DataFrame):
+        spark = candidates.sparkSession
+        table = candidates.withColumn("size", F.size("items")).toArrow().sort_by("size")
+        members = table["items"].combine_chunks().flatten().dictionary_encode()
+        sizes, counts = np.unique(table["size"].to_numpy(), return_counts=True)
+        by_size = np.split(members.indices.to_numpy(), np.cumsum(sizes * counts)[:-1])
+        sets = [codes.reshape(-1, size) for codes, size in zip(by_size, sizes)]
+        item_count = len(members.dictionary)
+        codes = pa.table({"item": members.dictionary, "code": np.arange(item_count, dtype=np.int32)})
+        self.items = F.broadcast(spark.createDataFrame(codes))
+        self._index = spark.sparkContext.broadcast((table["set_no"].to_numpy(), sets, item_count))
+
+    def supports(self, rows: DataFrame) -> DataFrame:
+        index = self._index
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            set_nos, sets, item_count = index.value
+            supports = sum((count_sets(batch["codes"], sets, item_count) for batch in batches), np.zeros_like(set_nos))
+            yield pa.record_batch({"set_no": set_nos[supports > 0], "support": supports[supports > 0]})
+
+        baskets = rows.join(self.items, "item").groupBy("basket_id").agg(F.collect_set("code").alias("codes"))
+        partial = baskets.select("codes").mapInArrow(count, "set_no bigint, support bigint")
+        return partial.groupBy("set_no").agg(F.sum("support").alias("support"))
+
+
+class _JoinCount:
+    """Each set is matched with the baskets that hold its rarest item, and then checked item by item."""
+
+    def __init__(self, candidates: DataFrame):
+        self._members = candidates.withColumn("item", F.explode("items"))
+        self.items = lookup_table(self._members.select("item").distinct())
+
+    def supports(self, rows: DataFrame) -> DataFrame:
+        held = materialize(lookup(rows, self.items, "item", "semi").select("basket_id", "item").distinct())
+        rarest = (
+            lookup(self._members, held.groupBy("item").count(), "item")
+            .groupBy("set_no", "items")
+            .agg(F.min(F.struct("count", "item"))["item"].alias("item"))
+        )
+        wanted = tiled_join(materialize(rarest), held, ["item"]).select(
+            "set_no", "basket_id", F.size("items").alias("set_size"), F.explode("items").alias("item")
+        )
+        return (
+            lookup(wanted, held.hint("merge"), ["basket_id", "item"], "semi")
+            .groupBy("set_no", "basket_id", "set_size")
+            .count()
+            .where(F.col("count") == F.col("set_size"))
+            .groupBy("set_no")
+            .agg(F.count("*").alias("support"))
+        )

@@ -1,0 +1,141 @@
+"""Finding all frequent itemsets exactly, by projecting the baskets on ever longer prefixes.
+
+Items are numbered from the rarest up. A basket then stands for one row per item: that item as the ``prefix`` and the
+commoner items as the ``tail``. All sets that start with a prefix can be found from that prefix's rows alone. If those
+rows fit into a task, the task finds them. Otherwise the whole cluster counts the prefix's extensions, and its rows
+are projected on those in turn. The commonest item has an empty tail, so it is only ever counted.
+
+Compared with ``pyspark.ml``'s FPGrowth, no task holds more than a fixed amount, the frequent items need not fit on
+one machine, and a few oversized baskets cost no more than their rows.
+"""
+
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkmine.kernels.bitmaps import frequent_sets
+from sparkmine.operators.baskets import Baskets, SupportRule, absolute_support
+from sparkmine.operators.itemset_counts import count_itemsets
+from sparkmine.operators.joins import lookup, lookup_table
+from sparkmine.operators.ordering import number_rows
+from sparkmine.parallelism import partitions_for
+from sparkmine.workspace import measure, scratch_path, write_table
+
+# The most item numbers that one task is given for one prefix.
+TASK_ENTRIES = 8_000_000
+
+# A task spends about as much memory on one entry as on this many bits of its bitmaps.
+BITS_PER_ENTRY = 256
+
+
+def frequent_itemsets(
+    baskets: Baskets, support: int | SupportRule = SupportRule(), task_entries: int = TASK_ENTRIES
+) -> DataFrame:
+    """The sorted ``items`` and the ``support`` of every non-empty set that enough baskets hold.
+
+    Projecting a basket is quadratic in its size, so the largest oversized baskets are set aside. Without h of them a
+    frequent set still has the threshold less h, so the rest is mined at that level and their share is counted
+    afterwards. At most a third of the threshold is given up this way; further baskets are mined like any other.
+    """
+    threshold = absolute_support(support, baskets.count)
+    set_aside = min(baskets.oversized_count, threshold // 3)
+    if not set_aside:
+        return _mine(baskets.rows, threshold, task_entries)
+    largest = lookup_table(baskets.oversized.orderBy(F.desc("count"), "basket_id").limit(set_aside))
+    ordinary, oversized = (lookup(baskets.rows, largest, "basket_id", how) for how in ("anti", "semi"))
+    candidates = _mine(ordinary, threshold - set_aside, task_entries).withColumnRenamed("support", "ordinary")
+    total = F.col("ordinary") + F.col("support")
+    return count_itemsets(oversized, candidates).where(total >= threshold).select("items", total.alias("support"))
+
+
+def _mine(rows: DataFrame, threshold: int, task_entries: int) -> DataFrame:
+    # Rows are cheaper to count than baskets, and an item with too few rows cannot be in enough baskets.
+    possible = rows.groupBy("item").count().where(F.col("count") >= threshold)
+    codes = lookup_table(number_rows(possible, ["count", "item"], "code").select("item", "code"))
+    encoded = (
+        lookup(rows, codes, "item")
+        .groupBy("basket_id")
+        .agg(F.sort_array(F.collect_set("code")).alias("tail"))
+        .select(F.array().cast("array<bigint>").alias("prefix"), "tail")
+    )
+    members = _grow(encoded, threshold, task_entries).withColumn("code", F.explode("codes"))
+    return (
+        lookup(members, codes, "code")
+        .groupBy("codes", "support")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("items", "support")
+    )
+
+
+def _grow(encoded: DataFrame, threshold: int, task_entries: int) -> DataFrame:
+    """``codes`` and ``support`` of the frequent sets."""
+    spark = encoded.sparkSession
+    length = F.size("tail").cast("bigint")
+    level, total = measure(encoded, entries=F.sum(length * (length + 1) / 2))
+    if (total["entries"] or 0) <= task_entries:
+        return _finish_in_tasks(_project(level), threshold, partitions_for(spark, 0, task_entries))
+
+    found = []
+    while True:
+        projected = _project(level)
+        is_heavy = F.col("load") > task_entries
+        loads, total = measure(
+            _loads(projected, threshold), heavy=F.count_if(is_heavy), light=F.sum(F.when(~is_heavy, F.col("load")))
+        )
+        partitions = partitions_for(spark, total["light"] or 0, task_entries)
+        if not total["heavy"]:
+            return reduce(DataFrame.union, found, _finish_in_tasks(projected, threshold, partitions))
+        heavy = lookup_table(loads.where(is_heavy).select("prefix"))
+        found.append(loads.where(is_heavy & (F.col("support") >= threshold)).select("prefix", "support"))
+        found.append(_finish_in_tasks(lookup(projected, heavy, "prefix", "anti"), threshold, partitions))
+        # A written table, unlike a checkpoint, does not carry size estimates that multiply from level to level.
+        pruned = _keep_frequent_extensions(lookup(projected, heavy, "prefix", "semi"), threshold)
+        level = write_table(pruned, scratch_path(spark, "projection"))
+
+
+def _project(level: DataFrame) -> DataFrame:
+    """Extend each row's prefix by each item of its tail in turn, leaving the later items as the tail."""
+    return level.select("prefix", "tail", F.posexplode("tail").alias("place", "code")).select(
+        F.array_append("prefix", F.col("code")).alias("prefix"),
+        F.slice("tail", F.col("place") + 2, F.size("tail")).alias("tail"),
+    )
+
+
+def _loads(projected: DataFrame, threshold: int) -> DataFrame:
+    """Per prefix: its ``support``, and as ``load`` the larger of its entries and a bound on its bitmaps."""
+    support, entries = F.count("*"), F.sum(F.size("tail") + 1)
+    bitmap_bits = support * (entries / threshold)
+    return projected.groupBy("prefix").agg(
+        support.alias("support"), F.greatest(entries, bitmap_bits / BITS_PER_ENTRY).alias("load")
+    )
+
+
+def _keep_frequent_extensions(projected: DataFrame, threshold: int) -> DataFrame:
+    extensions = (
+        projected.select("prefix", F.explode("tail").alias("code"))
+        .groupBy("prefix", "code")
+        .count()
+        .where(F.col("count") >= threshold)
+        .groupBy("prefix")
+        .agg(F.collect_list("code").alias("extensions"))
+    )
+    tail = F.sort_array(F.array_intersect("tail", "extensions"))
+    pruned = lookup(projected, lookup_table(extensions), "prefix").select("prefix", tail.alias("tail"))
+    return pruned.where(F.size("tail") > 0)
+
+
+def _finish_in_tasks(projected: DataFrame, threshold: int, partitions: int) -> DataFrame:
+    def mine_prefix(rows: pa.Table) -> pa.Table:
+        prefix = rows["prefix"][0].as_py()
+        found = list(frequent_sets(rows["tail"].combine_chunks(), threshold))
+        return pa.table(
+            {
+                "codes": pa.array([prefix + codes for codes, _ in found], pa.list_(pa.int64())),
+                "support": pa.array([support for _, support in found], pa.int64()),
+            }
+        )
+
+    groups = projected.repartition(partitions, "prefix").groupBy("prefix")
+    return groups.applyInArrow(mine_prefix, "codes array<bigint>, support bigint")

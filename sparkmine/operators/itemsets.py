@@ -1,0 +1,126 @@
+"""Working with frequent itemsets: chunked and sampled mining, ordering, condensing, rules and trends.
+
+An itemset table has the sorted ``items`` and their ``support``.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkmine.operators.baskets import Baskets, SupportRule, absolute_support
+from sparkmine.operators.itemset_counts import ItemsetCounter, count_itemsets
+from sparkmine.operators.itemset_mining import frequent_itemsets
+from sparkmine.operators.joins import lookup
+from sparkmine.operators.ordering import number_rows
+from sparkmine.workspace import materialize
+
+BASKETS_PER_CHUNK = 50_000
+MIN_CHUNKS = 4
+
+# A set at the threshold is expected this often in the sample, which puts its standard error at about 6%.
+SAMPLED_SUPPORT = 250
+SAMPLE_RESOLUTION = 1 << 40
+
+STAYED = "stayed"
+ENTERED = "entered"
+LEFT = "left"
+
+
+def son_candidates(baskets: Baskets, threshold: int, chunks: int) -> DataFrame:
+    """The ``items`` of each set that reaches its share of the threshold in some chunk, and its ``chunks_hit``.
+
+    A frequent set reaches its share in at least one chunk (Savasere, Omiecinski and Navathe, VLDB 1995). Items are
+    tagged with their basket's chunk, so that one run of the miner covers all chunks and no chunk has to fit a task.
+    """
+    chunk = F.crc32(F.col("basket_id").cast("binary")) % chunks
+    tagged = baskets.rows.withColumn("item", F.concat_ws(":", chunk.cast("string"), "item"))
+    local = frequent_itemsets(replace(baskets, rows=tagged), max(1, threshold // chunks))
+    untagged = F.transform("items", lambda item: F.split(item, ":", 2)[1])
+    return local.groupBy(untagged.alias("items")).agg(F.count("*").cast("int").alias("chunks_hit"))
+
+
+def verified_candidates(
+    baskets: Baskets, support: int | SupportRule = SupportRule(), chunks: int | None = None
+) -> DataFrame:
+    """``son_candidates`` with their ``support`` in all baskets and whether each ``is_frequent``."""
+    threshold = absolute_support(support, baskets.count)
+    chunks = chunks or max(MIN_CHUNKS, -(-baskets.count // BASKETS_PER_CHUNK))
+    counted = count_itemsets(baskets.rows, son_candidates(baskets, threshold, chunks))
+    return counted.withColumn("is_frequent", F.col("support") >= threshold)
+
+
+def estimate_itemsets(
+    rows: DataFrame, support: int | SupportRule = SupportRule(), sampled_support: int = SAMPLED_SUPPORT
+) -> DataFrame:
+    """``items`` and ``estimated_support`` of the sets that are frequent in a sample of whole baskets.
+
+    The sample is just large enough for a set at the threshold to occur ``sampled_support`` times, so under a relative
+    threshold it stops growing with the data. If the threshold is lower than that, all baskets are mined.
+    """
+    estimated_baskets = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg("basket_id", 16))).first()[0]
+    rate = sampled_support / absolute_support(support, estimated_baskets)
+    if rate >= 1:
+        return frequent_itemsets(Baskets.of(rows), support).withColumnRenamed("support", "estimated_support")
+    is_drawn = F.pmod(F.xxhash64("basket_id"), F.lit(SAMPLE_RESOLUTION)) < rate * SAMPLE_RESOLUTION
+    sampled = frequent_itemsets(Baskets.of(materialize(rows.where(is_drawn))), sampled_support)
+    return sampled.select("items", F.round(F.col("support") / rate).cast("bigint").alias("estimated_support"))
+
+
+def order_itemsets(itemsets: DataFrame) -> DataFrame:
+    """Add ``set_size`` and a ``row_no`` that runs by size and then item by item."""
+    return number_rows(itemsets.withColumn("set_size", F.size("items")), ["set_size", "items"], "row_no")
+
+
+def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
+    """The sets that no other set contains. Checking the sets that are one item larger is enough."""
+    itemsets = materialize(itemsets)
+    contained = _without_each_item(itemsets).select(F.col("rest").alias("items")).distinct()
+    return itemsets.join(contained.hint("merge"), "items", "anti")
+
+
+def association_rules(itemsets: DataFrame, baskets: int, min_confidence: float = 0.5) -> DataFrame:
+    """Rules from an ``antecedent`` set to one ``consequent`` item, with ``support``, ``confidence`` and ``lift``."""
+    itemsets = materialize(itemsets)
+    supports = itemsets.select("items", "support").hint("merge")
+    rules = lookup(_without_each_item(itemsets), supports.toDF("rest", "rest_support"), "rest")
+    confidence = F.col("support") / F.col("rest_support")
+    confident = rules.where(confidence >= min_confidence).withColumn("single", F.array("item"))
+    return lookup(confident, supports.toDF("single", "item_support"), "single").select(
+        F.col("rest").alias("antecedent"),
+        F.col("item").alias("consequent"),
+        "support",
+        confidence.alias("confidence"),
+        (confidence / (F.col("item_support") / baskets)).alias("lift"),
+    )
+
+
+def support_gains(counter: ItemsetCounter, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The counter's candidates, each with the ``gain`` in support from the basket rows ``before`` to those ``after``."""
+    signed = counter.supports(after).union(counter.supports(before).select("set_no", -F.col("support")))
+    gains = signed.groupBy("set_no").agg(F.sum("support").alias("gain"))
+    return counter.candidates.join(gains, "set_no", "left").fillna(0, ["gain"]).drop("set_no")
+
+
+def itemset_trends(old_sets: DataFrame, new_sets: DataFrame, old_rows: DataFrame, added_rows: DataFrame) -> DataFrame:
+    """``items``, ``old_support``, ``new_support`` and ``trend`` of the sets frequent before or after rows were added.
+
+    A set that is frequent on one side only has its other support worked out from the baskets that the new rows touch.
+    """
+    old, new = F.col("old_support"), F.col("new_support")
+    both = materialize(old_sets.toDF("items", "old_support").join(new_sets.toDF("items", "new_support"), "items", "full"))
+    has_stayed = old.isNotNull() & new.isNotNull()
+    before = materialize(lookup(old_rows, added_rows.select("basket_id").distinct(), "basket_id", "semi"))
+    moved = support_gains(ItemsetCounter(both.where(~has_stayed)), before, before.unionByName(added_rows)).select(
+        "items",
+        F.coalesce(old, new - F.col("gain")).alias("old_support"),
+        F.coalesce(new, old + F.col("gain")).alias("new_support"),
+        F.when(old.isNull(), ENTERED).otherwise(LEFT).alias("trend"),
+    )
+    return both.where(has_stayed).withColumn("trend", F.lit(STAYED)).unionByName(moved)
+
+
+def _without_each_item(itemsets: DataFrame) -> DataFrame:
+    """Each set of two or more once per ``item``, with the ``rest`` of it."""
+    members = itemsets.where(F.size("items") > 1).withColumn("item", F.explode("items"))
+    return members.select(F.array_remove("items", F.col("item")).alias("rest"), "item", "support")

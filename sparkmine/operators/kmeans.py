@@ -1,0 +1,102 @@
+"""K-means and bisecting k-means on a ``features`` column, fitted by ``pyspark.ml``."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import BisectingKMeans, KMeans
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkmine.operators.centers import Centers, check_model_size
+from sparkmine.operators.cluster_summaries import cluster_errors
+from sparkmine.operators.features import vector_entries
+from sparkmine.parallelism import run_concurrently
+
+# The algorithms' names in reports.
+KMEANS = "K-Means"
+BISECTING_KMEANS = "Bisecting K-Means"
+
+
+@dataclass(frozen=True)
+class FitSettings:
+    """The number of clusters, the most iterations and the seed of a fit."""
+
+    k: int = 8
+    max_iter: int = 20
+    seed: int = 42
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """Fitted centers, and the vectors with their ``cluster_id`` from 1 and their ``sq_distance`` added."""
+
+    centers: Centers
+    assigned: DataFrame
+
+
+def kmeans(vectors: DataFrame, settings: FitSettings = FitSettings()) -> Clustering:
+    """Fit Euclidean k-means and assign each vector to its nearest center. There may be fewer than ``k`` centers."""
+    if not _is_fittable(vectors, settings):
+        return _no_clusters(vectors)
+    model = KMeans(k=settings.k, maxIter=settings.max_iter, seed=settings.seed).fit(vectors.select("features"))
+    centers = Centers.numbered(np.array(model.clusterCenters()))
+    return Clustering(centers, centers.assign(vectors))
+
+
+def bisecting_kmeans(vectors: DataFrame, settings: FitSettings = FitSettings()) -> Clustering:
+    """Split the vectors top-down. Each goes to the leaf that the splits lead it to, which need not be the nearest."""
+    if not _is_fittable(vectors, settings):
+        return _no_clusters(vectors)
+    estimator = BisectingKMeans(k=settings.k, maxIter=settings.max_iter, seed=settings.seed, predictionCol="leaf")
+    model = estimator.fit(vectors.select("features"))
+    centers = Centers.numbered(np.array(model.clusterCenters()))
+    leaves = model.transform(vectors).withColumn("cluster_id", F.col("leaf") + 1).drop("leaf")
+    return Clustering(centers, centers.measure(leaves))
+
+
+ALGORITHMS: dict[str, Callable[[DataFrame, FitSettings], Clustering]] = {
+    KMEANS: kmeans,
+    BISECTING_KMEANS: bisecting_kmeans,
+}
+
+
+def sweep_k(vectors: DataFrame, ks: Sequence[int], settings: FitSettings = FitSettings()) -> DataFrame:
+    """Fit both algorithms at each ``k``, and set each fit's ``wsse`` beside the ``total_ss`` about the overall mean."""
+    documents = vectors.count()
+    value = F.col("value")
+    spread_per_bucket = F.sum(value * value) - F.sum(value) * F.sum(value) / documents
+    total_ss = vector_entries(vectors).groupBy("bucket").agg(spread_per_bucket.alias("ss")).agg(F.sum("ss")).first()[0]
+
+    def evaluate(trial: tuple[str, int]) -> dict:
+        algorithm, k = trial
+        clusters = cluster_errors(ALGORITHMS[algorithm](vectors, replace(settings, k=k)).assigned).collect()
+        return {
+            "algorithm": algorithm,
+            "k": k,
+            "documents": documents,
+            "total_ss": total_ss or 0.0,
+            "clusters_used": len(clusters),
+            "largest_size": max((cluster.cluster_size for cluster in clusters), default=0),
+            "wsse": sum((cluster.cluster_error**2 for cluster in clusters), 0.0),
+        }
+
+    results = run_concurrently(vectors.sparkSession, evaluate, list(product(ALGORITHMS, ks)))
+    return vectors.sparkSession.createDataFrame(
+        pa.Table.from_pylist(results),
+        "algorithm string, k int, documents bigint, total_ss double, clusters_used int, largest_size bigint, wsse double",
+    )
+
+
+def _is_fittable(vectors: DataFrame, settings: FitSettings) -> bool:
+    sample = vectors.select("features").first()
+    if sample is not None:
+        check_model_size(settings.k * sample.features.size)
+    return sample is not None
+
+
+def _no_clusters(vectors: DataFrame) -> Clustering:
+    centers = Centers.numbered(np.empty((0, 0)))
+    return Clustering(centers, centers.assign(vectors))

@@ -1,0 +1,138 @@
+"""Gaussian mixtures with full covariances, fitted by expectation maximization.
+
+``pyspark.ml``'s mixture adds a constant to every density, which gives all far points equal memberships, and it has no
+floor for the variances, so a large group of equal vectors collapses a component. This one works with log densities
+and has such a floor. Each iteration is one pass over the vectors.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sparkmine.functions.vectors import vector_indices, vector_values
+from sparkmine.kernels.gaussians import Densities
+from sparkmine.kernels.vectors import VectorBlock
+from sparkmine.operators.centers import Centers, check_model_size
+from sparkmine.operators.kmeans import FitSettings
+from sparkmine.operators.vector_sums import VectorTable, vector_table
+
+# Every variance is raised by this share of the data's variance in its dimension, plus the absolute amount.
+RELATIVE_VARIANCE_FLOOR = 1e-6
+ABSOLUTE_VARIANCE_FLOOR = 1e-12
+
+# The fit stops once an iteration gains less log-likelihood per vector than this.
+TOLERANCE = 1e-3
+
+MODEL_SCHEMA = "component int, weight double, mean array<double>, covariance array<array<double>>"
+
+
+@dataclass(frozen=True)
+class Mixture:
+    """The weight, the mean and the covariance matrix of each component. Components are numbered from 1."""
+
+    weights: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
+
+    @property
+    def centers(self) -> Centers:
+        """The means as cluster centers."""
+        return Centers.numbered(self.means)
+
+    def memberships(self, vectors: DataFrame) -> DataFrame:
+        """Add an array with each component's posterior as ``probabilities``."""
+        components, width = self.means.shape
+        densities = self.densities()
+
+        @F.arrow_udf("array<double>")
+        def posteriors(indices: pa.Array, values: pa.Array) -> pa.Array:
+            shares, _ = densities.posteriors(VectorBlock(indices, values).dense(width))
+            return pa.ListArray.from_arrays(np.arange(len(shares) + 1, dtype=np.int32) * components, shares.ravel())
+
+        features = F.col("features")
+        probabilities = posteriors(vector_indices(features), vector_values(features))
+        return vectors.where(F.lit(components > 0)).withColumn("probabilities", probabilities)
+
+    def assign(self, vectors: DataFrame) -> DataFrame:
+        """Add the most probable component as ``cluster_id``, and its posterior as ``probability``."""
+        highest = F.array_max("probabilities")
+        columns = {"cluster_id": F.array_position("probabilities", highest).cast("int"), "probability": highest}
+        return self.memberships(vectors).withColumns(columns).drop("probabilities")
+
+    def parameters(self, spark: SparkSession) -> DataFrame:
+        """One row per component and covariance entry, with the component's weight and its mean at ``bucket_a``."""
+        return (
+            self.to_table(spark)
+            .select("component", "weight", "mean", F.posexplode("covariance").alias("bucket_a", "row"))
+            .select("*", F.posexplode("row").alias("bucket_b", "covariance"))
+            .withColumn("mean_value", F.get("mean", "bucket_a"))
+            .select("component", "bucket_a", "bucket_b", "weight", "mean_value", "covariance")
+        )
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """A table of the form ``MODEL_SCHEMA``."""
+        vector = pa.list_(pa.float64())
+        columns = {
+            "component": self.centers.ids,
+            "weight": self.weights,
+            "mean": pa.array(self.means.tolist(), vector),
+            "covariance": pa.array(self.covariances.tolist(), pa.list_(vector)),
+        }
+        return spark.createDataFrame(pa.table(columns))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a Parquet table."""
+        self.to_table(spark).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Mixture":
+        """Read a model that ``save`` wrote."""
+        rows = sorted(spark.read.schema(MODEL_SCHEMA).parquet(path).collect())
+        if not rows:
+            return _empty_mixture()
+        _, weights, means, covariances = map(np.array, zip(*rows))
+        return cls(weights, means, covariances)
+
+    def densities(self) -> Densities:
+        """The model in the form that tasks evaluate."""
+        return Densities(self.weights, self.means, self.covariances)
+
+
+def gaussian_mixture(vectors: DataFrame, width: int, settings: FitSettings = FitSettings()) -> Mixture:
+    """Fit ``k`` Gaussians to ``features`` of the given width, or as many as there are distinct vectors."""
+    check_model_size(settings.k * width * width)
+    with vector_table(vectors) as table:
+        starts = table.sample(settings.k, width, settings.seed)
+        if not len(starts):
+            return _empty_mixture()
+        overall, _ = _improve(table, Mixture(np.ones(1), starts[:1], np.eye(width)[None]), np.zeros((width, width)))
+        floor = np.diag(RELATIVE_VARIANCE_FLOOR * np.diag(overall.covariances[0]) + ABSOLUTE_VARIANCE_FLOOR)
+        components = len(starts)
+        mixture = Mixture(np.full(components, 1 / components), starts, (overall.covariances + floor).repeat(components, 0))
+        previous = -np.inf
+        for _ in range(settings.max_iter):
+            mixture, likelihood = _improve(table, mixture, floor)
+            if abs(likelihood - previous) < TOLERANCE:
+                break
+            previous = likelihood
+    return mixture
+
+
+def _improve(table: VectorTable, mixture: Mixture, floor: np.ndarray) -> tuple[Mixture, float]:
+    """One iteration. Also returns the mean log-likelihood under the mixture that it started from."""
+    components, width = mixture.means.shape
+    densities = mixture.densities()
+    sums = table.sum(lambda block: np.append(*densities.moments(block.dense(width))), (components * (width + 1) ** 2 + 1,))
+    moments, likelihood = sums[:-1].reshape(components, width + 1, width + 1), sums[-1]
+    masses = np.maximum(moments[:, 0, 0], np.finfo(float).eps)
+    moments = (moments + moments.transpose(0, 2, 1)) / (2 * masses[:, None, None])
+    shifts = moments[:, 0, 1:]
+    covariances = moments[:, 1:, 1:] - shifts[:, :, None] * shifts[:, None, :] + floor
+    return Mixture(masses / masses.sum(), mixture.means + shifts, covariances), likelihood / masses.sum()
+
+
+def _empty_mixture() -> Mixture:
+    return Mixture(np.empty(0), np.empty((0, 0)), np.empty((0, 0, 0)))

@@ -1,0 +1,95 @@
+"""K-means that takes in documents batch by batch and never looks at an earlier batch again."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sparkmine.kernels.vectors import VectorBlock, nearest
+from sparkmine.operators.centers import Centers, check_model_size
+from sparkmine.operators.features import hashing_tf, smoothed_idf
+from sparkmine.operators.kmeans import FitSettings
+from sparkmine.operators.vector_sums import VectorTable, vector_table
+
+STATE_SCHEMA = "documents bigint, doc_freq array<double>, sizes array<double>, mean_counts array<double>"
+
+
+@dataclass(frozen=True)
+class OnlineClusters:
+    """What has been learned from the documents so far.
+
+    The inverse document frequencies drift as documents arrive. So each center is kept as its documents' mean word
+    counts, and weighted with the latest frequencies whenever distances are needed.
+    """
+
+    documents: int
+    doc_freq: np.ndarray
+    sizes: np.ndarray
+    mean_counts: np.ndarray
+
+    @property
+    def weights(self) -> np.ndarray:
+        """The inverse document frequency of each bucket."""
+        return smoothed_idf(self.documents, self.doc_freq)
+
+    @property
+    def centers(self) -> Centers:
+        """The centers in TF-IDF space."""
+        return Centers.numbered(self.mean_counts * self.weights)
+
+    def updated(self, documents: DataFrame, settings: FitSettings, decay: float = 1.0) -> "OnlineClusters":
+        """Take in a batch, in ``settings.max_iter`` passes over it.
+
+        Each center becomes the mean of its earlier documents and its new ones. A ``decay`` below 1 discounts the
+        earlier ones, so that the centers follow a corpus that changes. Missing centers start at new documents.
+        """
+        width = len(self.doc_freq)
+        check_model_size(settings.k * width)
+        with vector_table(hashing_tf(documents, width)) as batch:
+            usage = batch.sum(lambda block: np.append(np.bincount(block.columns, None, width), block.count), (width + 1,))
+            if not usage[-1]:
+                return self
+            seen, doc_freq = self.documents + int(usage[-1]), self.doc_freq + usage[:-1]
+            missing = settings.k - len(self.sizes)
+            starts = batch.sample(missing, width, settings.seed) if missing > 0 else np.empty((0, width))
+            means = earlier_means = np.vstack([self.mean_counts, starts])
+            sizes = earlier_sizes = np.append(decay * self.sizes, np.zeros(len(starts)))[:, None]
+            for _ in range(settings.max_iter):
+                totals = _count_totals(batch, means, smoothed_idf(seen, doc_freq))
+                sizes = earlier_sizes + totals[:, -1:]
+                sums = earlier_sizes * earlier_means + totals[:, :-1]
+                means = np.divide(sums, sizes, out=means.copy(), where=sizes > 0)
+        return OnlineClusters(seen, doc_freq, sizes.ravel(), means)
+
+    def describe(self, spark: SparkSession) -> DataFrame:
+        """``cluster_id``, ``bucket`` and ``center_value`` of the centers' non-zero entries, with the ``cluster_size``."""
+        centers = self.centers
+        sizes = pa.table({"cluster_id": centers.ids, "cluster_size": np.rint(self.sizes).astype(np.int64)})
+        entries = centers.to_table(spark).where(F.col("center_value") != 0)
+        return entries.join(F.broadcast(spark.createDataFrame(sizes)), "cluster_id")
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row of the form ``STATE_SCHEMA``."""
+        arrays = {"doc_freq": [self.doc_freq], "sizes": [self.sizes], "mean_counts": [self.mean_counts.ravel()]}
+        return spark.createDataFrame(pa.table({"documents": [self.documents]} | arrays))
+
+    @classmethod
+    def from_table(cls, table: DataFrame, width: int) -> "OnlineClusters":
+        """Read what ``to_table`` gave. An empty table is the state before the first document."""
+        row = table.first()
+        if row is None:
+            return cls(0, np.zeros(width), np.empty(0), np.empty((0, width)))
+        return cls(row.documents, np.array(row.doc_freq), np.array(row.sizes), np.reshape(row.mean_counts, (-1, width)))
+
+
+def _count_totals(batch: VectorTable, mean_counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per center: the summed word counts and the number of the documents that are nearest to it by TF-IDF."""
+    clusters, width = mean_counts.shape
+    centers = mean_counts * weights
+
+    def block_totals(block: VectorBlock) -> np.ndarray:
+        return block.group_totals(nearest(block.scaled(weights).squared_distances(centers)), clusters, width)
+
+    return batch.sum(block_totals, (clusters, width + 1))

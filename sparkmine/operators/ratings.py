@@ -1,0 +1,149 @@
+"""Star ratings as a sparse matrix of users and businesses."""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkmine.functions.ratings import is_valid_rating
+from sparkmine.operators.joins import broadcast_if_small, lookup, lookup_table, total_bytes
+from sparkmine.workspace import materialize, measure
+
+USER = "user"
+BUSINESS = "business"
+KINDS = (USER, BUSINESS)
+PAIR = ["user_id", "business_id"]
+
+
+def valid_ratings(rows: DataFrame) -> DataFrame:
+    """The rows that have both ids and stars from 1 to 5."""
+    return rows.where(is_valid_rating())
+
+
+def average_ratings(rows: DataFrame) -> DataFrame:
+    """One rating per user and business: the mean of the pair's valid rows."""
+    return valid_ratings(rows).groupBy(*PAIR).agg(F.avg("stars").alias("stars"))
+
+
+def requested_pairs(rows: DataFrame) -> DataFrame:
+    """The distinct pairs among the valid rows. Their stars are left behind, so they cannot enter a prediction."""
+    return valid_ratings(rows).select(*PAIR).distinct()
+
+
+def latest_ratings(feed: DataFrame) -> DataFrame:
+    """Per pair: the ``rated_at``, ``rating_id`` and ``stars`` of its latest valid row, and its number of ``versions``.
+
+    A missing time counts as the oldest, and equal times go to the highest id. Works on streams too.
+    """
+    latest = F.max(F.struct("rated_at", "rating_id", "stars"))
+    return (
+        valid_ratings(feed)
+        .groupBy(*PAIR)
+        .agg(latest.alias("latest"), F.count("*").alias("versions"))
+        .select(*PAIR, "latest.*", "versions")
+    )
+
+
+def by_kind(ratings: DataFrame, *columns: str) -> DataFrame:
+    """Each row twice, as ``kind`` and ``text_id``, so that users and businesses are aggregated in one pass."""
+    ids = (F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("text_id")) for kind in KINDS)
+    return ratings.select(F.inline(F.array(*ids)), *columns)
+
+
+def mean_rating(ratings: DataFrame) -> DataFrame:
+    """``kind``, ``text_id``, the number of ``ratings`` and ``mean_stars`` of every user and every business."""
+    return (
+        by_kind(ratings, "stars")
+        .groupBy("kind", "text_id")
+        .agg(F.count("*").alias("ratings"), F.avg("stars").alias("mean_stars"))
+    )
+
+
+@dataclass(frozen=True)
+class Profiles:
+    """A table with one row per ``kind`` and ``text_id``, and its size if that has been measured."""
+
+    table: DataFrame
+    size_bytes: int | None = None
+
+    @classmethod
+    def materialized(cls, table: DataFrame) -> "Profiles":
+        """Compute the table once and measure it."""
+        stored, size = measure(table, bytes=total_bytes(table))
+        return cls(stored, size["bytes"])
+
+    def of(self, kind: str) -> DataFrame:
+        """The rows of one kind, with columns named like ``user_id`` and ``user_mean_stars``."""
+        others = [name for name in self.table.columns if name not in ("kind", "text_id")]
+        rows = self.table.where(F.col("kind") == kind).select("text_id", *others)
+        return rows.toDF(*(f"{kind}_{name}" for name in ("id", *others)))
+
+    def attach(self, rows: DataFrame, kinds: tuple[str, ...] = KINDS, by: str = "id") -> DataFrame:
+        """Add the columns of each row's user and business; they are null for ids without a profile."""
+        for kind in kinds:
+            side = self.of(kind) if self.size_bytes is None else broadcast_if_small(self.of(kind), self.size_bytes)
+            rows = lookup(rows, side, f"{kind}_{by}", "left")
+        return rows
+
+
+@dataclass(frozen=True)
+class SkewLimits:
+    """The numbers of ratings above which the work for one id is split across tasks."""
+
+    crowded_business: int = 4_000
+    heavy_user: int = 5_000
+    solver_shard: int = 100_000
+
+
+class RatingMatrix:
+    """Ratings with one row per pair, computed once, with the counts that decide how work on them is laid out."""
+
+    def __init__(self, ratings: DataFrame, limits: SkewLimits = SkewLimits()):
+        self.limits = limits
+        self.ratings = materialize(ratings)
+        means = mean_rating(self.ratings)
+        per_user, per_business = (F.when(F.col("kind") == kind, F.col("ratings")) for kind in KINDS)
+        means, figures = measure(
+            means,
+            bytes=total_bytes(means),
+            ids=F.count("*"),
+            ratings=F.sum(per_user),
+            most_per_user=F.max(per_user),
+            most_per_business=F.max(per_business),
+            co_ratings=F.sum(per_business * F.least(per_business, F.lit(limits.crowded_business)) / 2),
+        )
+        self.means = Profiles(means, figures["bytes"])
+        self.id_count: int = figures["ids"]
+        self.rating_count: int = figures["ratings"] or 0
+        self.most_per_user: int = figures["most_per_user"] or 0
+        self.most_per_business: int = figures["most_per_business"] or 0
+        self.co_rating_estimate: float = figures["co_ratings"] or 0.0
+
+    @classmethod
+    def from_rows(cls, rows: DataFrame, limits: SkewLimits = SkewLimits()) -> "RatingMatrix":
+        """Build the matrix from raw rows, dropping invalid ones and averaging repeated pairs."""
+        return cls(average_ratings(rows), limits)
+
+    @cached_property
+    def crowded_businesses(self) -> DataFrame | None:
+        """The businesses with too many raters to list in one row, or None if there are none."""
+        return self._ids_above(BUSINESS, self.limits.crowded_business, self.most_per_business)
+
+    @cached_property
+    def heavy_users(self) -> DataFrame | None:
+        """The users with too many ratings to compare in one task, or None if there are none."""
+        return self._ids_above(USER, self.limits.heavy_user, self.most_per_user)
+
+    def split_by_crowd(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows about ordinary businesses, and those about crowded ones if the matrix has any."""
+        if self.crowded_businesses is None:
+            return rows, None
+        ordinary, crowded = (lookup(rows, self.crowded_businesses, "business_id", how) for how in ("anti", "semi"))
+        return ordinary, crowded
+
+    def _ids_above(self, kind: str, limit: int, most: int) -> DataFrame | None:
+        if most <= limit:
+            return None
+        ids = self.means.of(kind).select(f"{kind}_id", f"{kind}_ratings")
+        return lookup_table(ids.where(F.col(f"{kind}_ratings") > limit))

@@ -1,0 +1,95 @@
+"""Each user's highest-scoring businesses, found without scoring every user against every business.
+
+A score is at most the product of the two vectors' lengths. The businesses are cut into slabs by falling length, and
+all users are scored against the first slab. The scores found there tell each user how long a vector must be to
+still matter, and the user visits only the further slabs that hold such vectors; most users visit none. The result
+is exact (Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sparkmine.functions.vectors import dot_product
+from sparkmine.kernels.factors import as_matrix, best_per_row
+from sparkmine.operators.als import AlsModel
+from sparkmine.operators.joins import into_tiles, lookup
+from sparkmine.operators.ordering import number_rows, top_per_group
+from sparkmine.operators.ratings import BUSINESS, USER
+from sparkmine.workspace import materialize
+
+SLAB_SIZE = 2_048
+
+# Covers the rounding of the lengths, so that no slab is skipped by a hair.
+LENGTH_MARGIN = 1e-9
+
+
+def top_recommendations(model: AlsModel, rated: DataFrame, n: int = 10, slab_size: int = SLAB_SIZE) -> DataFrame:
+    """``user_id``, ``rank_no``, ``business_id`` and ``score`` of the ``n`` best businesses that are not ``rated``."""
+    users = _vectors(model, USER)
+    businesses = number_rows(_vectors(model, BUSINESS), [F.desc("length"), "business_id"], "place", start=0)
+    businesses = businesses.withColumn("slab", F.floor(F.col("place") / slab_size))
+    rated_places = lookup(rated, businesses.select("business_id", "slab", "place"), "business_id")
+    rated_per_slab = materialize(rated_places.groupBy("user_id", "slab").agg(F.collect_list("place").alias("rated")))
+
+    def best_in_slabs(visits: DataFrame) -> DataFrame:
+        visits = materialize(visits.join(rated_per_slab, ["user_id", "slab"], "left"))
+        return _score_tiles(visits, businesses, model.rank, n, slab_size)
+
+    first = materialize(best_in_slabs(users.withColumn("slab", F.lit(0).cast("bigint"))))
+    bars = first.groupBy("user_id").agg(F.when(F.count("*") == n, F.min("score")).alias("bar"))
+    slabs = _slabs_reaching(businesses, slab_size, F.try_divide("bar", "length") - LENGTH_MARGIN)
+    further_visits = (
+        users.join(bars, "user_id", "left")
+        .withColumn("slabs", slabs)
+        .where(F.col("slabs") > 1)
+        .select(*users.columns, F.explode(F.sequence(F.lit(1), F.col("slabs") - 1)).alias("slab"))
+    )
+    candidates = first.unionByName(best_in_slabs(further_visits))
+    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "business_id"], n)
+    return best.select("user_id", "rank_no", "business_id", "score")
+
+
+def _vectors(model: AlsModel, kind: str) -> DataFrame:
+    vectors = model.profiles.of(kind).select(f"{kind}_id", F.col(f"{kind}_features").alias("features"))
+    return vectors.withColumn("length", F.sqrt(dot_product("features", "features", model.rank)))
+
+
+def _slabs_reaching(businesses: DataFrame, slab_size: int, length: Column) -> Column:
+    """How many leading slabs hold a vector of at least this length; all of them if it is null.
+
+    One number per slab is collected, and a model has fewer than 2**31 businesses.
+    """
+    leaders = businesses.where(F.col("place") == F.col("slab") * slab_size)
+    longest = np.sort(leaders.select("length").toArrow()["length"].to_numpy())
+
+    @F.arrow_udf("bigint")
+    def count_slabs(lengths: pa.Array) -> pa.Array:
+        return pa.array(len(longest) - np.searchsorted(longest, lengths.fill_null(0.0).to_numpy()))
+
+    return count_slabs(length)
+
+
+def _score_tiles(visits: DataFrame, businesses: DataFrame, rank: int, n: int, slab_size: int) -> DataFrame:
+    """The ``n`` best businesses of each visit of a user to a slab, from one matrix product per tile of visitors."""
+
+    def score(visitors: pa.Table, slab: pa.Table) -> pa.Table:
+        slab = slab.sort_by("business_id")
+        scores = as_matrix(visitors["features"], rank) @ as_matrix(slab["features"], rank).T
+        rated = visitors["rated"].combine_chunks()
+        rated_columns = pc.index_in(rated.flatten(), slab["place"].combine_chunks())
+        scores[pc.list_parent_indices(rated).to_numpy(), rated_columns.to_numpy()] = -np.inf
+        rows, columns = best_per_row(scores, n)
+        return pa.table(
+            {
+                "user_id": visitors["user_id"].take(rows),
+                "business_id": slab["business_id"].take(columns),
+                "score": scores[rows, columns],
+            }
+        )
+
+    visits, businesses, tile = into_tiles(visits, businesses, ["slab"], slab_size)
+    tiles = visits.groupBy(*tile).cogroup(businesses.groupBy(*tile))
+    return tiles.applyInArrow(score, "user_id string, business_id string, score double")

@@ -1,0 +1,114 @@
+"""Word statistics of a corpus.
+
+``documents`` is a table with one row per document and its ``words``; ``split_documents`` makes one from texts.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sparkmine.functions.numbers import round_score
+from sparkmine.functions.text import tokenize
+from sparkmine.operators.joins import lookup, lookup_table
+from sparkmine.operators.ordering import number_rows, top_per_group
+
+
+def split_documents(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``words``. A null text is no document, but an empty or repeated one is."""
+    return texts.where(F.col("text").isNotNull()).withColumn("words", tokenize(F.col("text"))).drop("text")
+
+
+def occurrences(documents: DataFrame, *keep: str) -> DataFrame:
+    """One row per ``word`` as it occurs, with the document's ``keep`` columns."""
+    return documents.select(*keep, F.explode_outer("words").alias("word")).where(F.col("word").isNotNull())
+
+
+def word_baskets(documents: DataFrame) -> DataFrame:
+    """Each document as a basket of its non-empty words."""
+    items = F.explode(F.array_distinct(F.array_remove("words", "")))
+    return documents.select(F.col("doc_id").alias("basket_id"), items.alias("item"))
+
+
+def corpus_stats(documents: DataFrame) -> DataFrame:
+    """One row with the numbers of ``documents``, word ``occurrences`` and ``distinct_words``."""
+    per_word = (
+        documents.select(F.posexplode_outer("words").alias("place", "word"))
+        .groupBy("word")
+        .agg(F.count_if(F.zeroifnull("place") == 0).alias("documents"), F.count("word").alias("occurrences"))
+    )
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("documents", "occurrences"))
+    return per_word.agg(*totals, F.count("word").alias("distinct_words"))
+
+
+def word_counts(documents: DataFrame) -> DataFrame:
+    """Each distinct ``word`` with its ``occurrences`` in the whole corpus."""
+    return occurrences(documents).groupBy("word").agg(F.count("*").alias("occurrences"))
+
+
+def rank_terms(weights: DataFrame, weight: str) -> DataFrame:
+    """Number the whole vocabulary as ``rank_no``, heaviest first and ties by word."""
+    return number_rows(weights, [F.desc(weight), "word"], "rank_no")
+
+
+def term_frequency(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``word``, its ``occurrences`` in that document and its share ``tf`` of the document's words.
+
+    Each document's words are sorted and the runs of equal words measured, so nothing is shuffled. Works on streams.
+    """
+    words, run_ends, run = F.col("words"), F.col("run_ends"), F.col("run")
+    ends = F.transform(words, lambda word, i: F.when(~word.eqNullSafe(F.get(words, i + 1)), i + 1))
+    count = (F.col("end") - F.zeroifnull(F.get(run_ends, run - 1))).cast("bigint")
+    return (
+        documents.select("doc_id", F.sort_array(words).alias("words"))
+        .withColumn("run_ends", F.array_compact(ends))
+        # The outer form keeps the optimizer from copying the sort into an emptiness test.
+        .select("*", F.posexplode_outer(run_ends).alias("run", "end"))
+        .where(run.isNotNull())
+        .select(
+            "doc_id",
+            F.element_at(words, F.col("end")).alias("word"),
+            count.alias("occurrences"),
+            (count / F.size(words)).alias("tf"),
+        )
+    )
+
+
+def inverse_frequency(documents: Column, doc_freq: Column, floor: bool = False) -> Column:
+    """``ln(documents / doc_freq)``. With ``floor`` the quotient is rounded down first, as in the legacy scores."""
+    return F.ln(F.floor(documents / doc_freq) if floor else documents / doc_freq)
+
+
+def term_idf(documents: DataFrame) -> DataFrame:
+    """Each ``word`` with its ``doc_freq``, its ``idf`` and the legacy ``floor_idf``."""
+    return _word_figures(documents).select("word", "doc_freq", "idf", "floor_idf")
+
+
+def term_tfidf(documents: DataFrame) -> DataFrame:
+    """Two corpus-wide scores per ``word``.
+
+    ``mean_score`` is its mean ``tf`` times its ``idf``. The legacy ``last_score`` is its ``tf`` in the last document
+    that holds it times its ``floor_idf``.
+    """
+    return _word_figures(documents).select(
+        "word",
+        (F.col("mean_tf") * F.col("idf")).alias("mean_score"),
+        (F.col("last_tf") * F.col("floor_idf")).alias("last_score"),
+    )
+
+
+def document_keywords(documents: DataFrame, n: int = 10) -> DataFrame:
+    """``doc_id``, ``rank_no``, ``word`` and ``score`` of each document's ``n`` best non-empty words by TF-IDF."""
+    frequencies = term_frequency(documents).where(F.col("word") != "")
+    scored = lookup(frequencies, lookup_table(term_idf(documents).select("word", "idf")), "word")
+    scored = scored.select("doc_id", "word", (F.col("tf") * F.col("idf")).alias("score"))
+    best = top_per_group(scored, ["doc_id"], [round_score(F.col("score")).desc(), "word"], n)
+    return best.select("doc_id", "rank_no", "word", "score")
+
+
+def _word_figures(documents: DataFrame) -> DataFrame:
+    size, doc_freq = F.lit(documents.count()), F.col("doc_freq")
+    return (
+        term_frequency(documents)
+        .groupBy("word")
+        .agg(F.count("*").alias("doc_freq"), F.avg("tf").alias("mean_tf"), F.max_by("tf", "doc_id").alias("last_tf"))
+        .withColumns({"idf": inverse_frequency(size, doc_freq), "floor_idf": inverse_frequency(size, doc_freq, True)})
+    )

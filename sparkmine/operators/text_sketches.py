@@ -1,0 +1,65 @@
+"""Estimates about a corpus from fixed-size sketches, without shuffling its vocabulary."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkmine.operators.text import occurrences
+
+WHOLE_CORPUS = "all"
+
+# 2**14 registers give a standard error of about 0.8%.
+DISTINCT_PRECISION = 14
+
+# Tracking this many words keeps every count within 0.006% of the corpus's length.
+TRACKED_WORDS = 40_000
+
+# The sketches of all tasks are merged in this many groups first, so that no task merges them all.
+MERGE_GROUPS = 64
+
+
+def vocabulary_sizes(documents: DataFrame, group: str) -> DataFrame:
+    """``documents``, ``occurrences`` and estimated ``distinct_words`` per ``scope``: each group, and the whole corpus."""
+    word = F.col("word")
+    # The sketch skips empty strings, but the empty word counts, so it is given the words' hashes.
+    sketch = F.hll_sketch_agg(F.when(word.isNotNull(), F.xxhash64(word)), DISTINCT_PRECISION)
+    parts = (
+        documents.select(group, F.posexplode_outer("words").alias("place", "word"))
+        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy(group, "merge_group")
+        .agg(
+            F.count_if(F.zeroifnull("place") == 0).alias("documents"),
+            F.count(word).alias("occurrences"),
+            sketch.alias("sketch"),
+        )
+    )
+    scopes = F.array_compact(F.array(F.lit(WHOLE_CORPUS), F.col(group).cast("string")))
+    empty_corpus = documents.sparkSession.range(1, numPartitions=1).select(F.lit(WHOLE_CORPUS).alias("scope"))
+    return (
+        parts.withColumn("scope", F.explode(scopes))
+        .unionByName(empty_corpus, allowMissingColumns=True)
+        .groupBy("scope")
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("documents", "occurrences")),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("distinct_words"),
+        )
+    )
+
+
+def common_words(documents: DataFrame, min_share: float = 0.0009) -> DataFrame:
+    """Each ``word`` whose ``estimated_count`` is at least ``min_share`` of the exact ``total_words``."""
+    most_words = math.ceil(1.1 / min_share)
+    parts = (
+        occurrences(documents)
+        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("words"), F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS})").alias("sketch"))
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_WORDS}), {most_words})")
+    return (
+        parts.groupBy(F.lit(WHOLE_CORPUS))
+        .agg(top.alias("top"), F.sum("words").alias("total_words"))
+        .select(F.inline("top").alias("word", "estimated_count"), "total_words")
+        .where(F.col("estimated_count") >= min_share * F.col("total_words"))
+    )

@@ -1,0 +1,174 @@
+"""User-based collaborative filtering.
+
+The neighbors for a user and a business are the business's other raters who share some business with the user. The
+prediction is the user's mean plus the neighbors' deviations, weighted by similarity::
+
+    sum(weight * (neighbor's stars - neighbor's mean over the shared businesses)) / sum(|weight|)
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkmine.functions.numbers import round_score
+from sparkmine.functions.ratings import clamp_prediction
+from sparkmine.operators import ids
+from sparkmine.operators.cold_start import fill_cold_start
+from sparkmine.operators.joins import lookup, tiled_join
+from sparkmine.operators.ordering import top_per_group
+from sparkmine.operators.ratings import PAIR, USER, RatingMatrix, SkewLimits, requested_pairs
+from sparkmine.operators.similarity import USER_PAIR, OverlapSearch, both_directions
+from sparkmine.workspace import materialize
+
+# The prediction when both ids are new, and the one that replaces predictions of zero or less.
+DEFAULT_STARS = 3.0
+LOW_FILL = 0.3
+
+EVIDENCE = [*PAIR, "neighbor_id", "weight", "neighbor_stars", "neighbor_mean"]
+
+
+@dataclass(frozen=True)
+class NeighborRules:
+    """Which neighbors count.
+
+    ``nearest`` keeps only that many, the heaviest among those with a positive weight. ``later_only`` keeps those
+    who first appear after the user in the rating files. ``zero_offset`` is added to the user's mean if there are
+    neighbors but all weigh 0. ``pool`` holds the bounds for ``ids.slice_users``; with it, neighbors come from that
+    mix of training and test ratings instead of from the training ratings.
+    """
+
+    nearest: int | None = None
+    later_only: bool = False
+    zero_offset: float = 0.0
+    pool: tuple[int, int] | None = None
+
+
+# The rules that earlier prediction files were made with, for comparing against those files.
+LEGACY_RULES = NeighborRules(later_only=True, zero_offset=3.0)
+LEGACY_POOL = (ids.POOL_TRAIN_BELOW, ids.POOL_TEST_ABOVE)
+
+
+def recommend_user_cf(
+    train: DataFrame, test: DataFrame, rules: NeighborRules = NeighborRules(), limits: SkewLimits = SkewLimits()
+) -> DataFrame:
+    """``tier``, number of ``neighbors`` and ``prediction`` for each distinct pair among the raw ``test`` rows."""
+    if not rules.later_only and rules.pool is None:
+        return user_cf_predict(requested_pairs(test), RatingMatrix.from_rows(train, limits), rules)
+
+    # These rules depend on the order of appearance, so the users go by their zero-padded numbers throughout.
+    labeled = ids.labeled_ratings(train, test)
+    numbered = ids.id_dictionary(labeled, (USER,)).attach(labeled, (USER,))
+    renamed = numbered.withColumns({"given_id": F.col("user_id"), "user_id": F.lpad(F.hex("user_no"), 16, "0")})
+    train, test = (renamed.where(F.col("origin") == origin) for origin in (ids.TRAIN, ids.TEST))
+    pool = rules.pool and RatingMatrix.from_rows(ids.slice_users(renamed, *rules.pool), limits)
+    pairs = test.select("given_id", *PAIR).distinct()
+    predictions = user_cf_predict(pairs, RatingMatrix.from_rows(train, limits), rules, pool)
+    return predictions.drop("user_id").withColumnRenamed("given_id", "user_id")
+
+
+def user_cf_predict(
+    pairs: DataFrame, train: RatingMatrix, rules: NeighborRules = NeighborRules(), pool: RatingMatrix | None = None
+) -> DataFrame:
+    """Predict distinct ``pairs``. Here ``later_only`` compares the user ids themselves."""
+    pairs = materialize(pairs)
+    offsets = _Neighborhoods(pairs, pool or train).offsets(rules)
+    rows = train.means.attach(pairs.join(offsets.hint("merge"), PAIR, "left"))
+    predicted = fill_cold_start(rows, DEFAULT_STARS, neighbors=F.col("user_mean_stars") + F.col("offset"))
+    return predicted.select(
+        *pairs.columns,
+        "tier",
+        F.coalesce("neighbors", F.lit(0)).cast("int").alias("neighbors"),
+        clamp_prediction(round_score(F.col("prediction")), LOW_FILL).alias("prediction"),
+    )
+
+
+def neighbor_ratings(pairs: DataFrame, train: RatingMatrix) -> DataFrame:
+    """The ``EVIDENCE`` for distinct ``pairs``: one row per neighbor, whatever their weight."""
+    return _Neighborhoods(materialize(pairs), train).all_evidence()
+
+
+class _Neighborhoods:
+    """The neighbors of the requested pairs.
+
+    The similarity search leaves out two users who share only the one crowded business that both hold back, their
+    anchor. Such neighbors weigh 0, so they are looked for only where a result depends on them.
+    """
+
+    def __init__(self, pairs: DataFrame, matrix: RatingMatrix):
+        self.pairs = pairs.select(*PAIR)
+        self.matrix = matrix
+        self.search = OverlapSearch(matrix)
+        self.raters = matrix.ratings.select(*PAIR, "stars").toDF("neighbor_id", "business_id", "neighbor_stars")
+
+    def offsets(self, rules: NeighborRules) -> DataFrame:
+        """Per pair with neighbors: how many have a weight, and the ``offset`` from the user's mean."""
+        weight = F.col("weight")
+        counts_zero_weights = rules.zero_offset != 0 and rules.nearest is None
+        edges = self.search.edges(involving=self.pairs)
+        if not counts_zero_weights:
+            edges = edges.where(weight != 0 if rules.nearest is None else weight > 0)
+        evidence = self._evidence(self._reusable(edges))
+        if counts_zero_weights and self.search.held is not None:
+            evidence = evidence.unionByName(self._outermost_anchor_mates(), allowMissingColumns=True)
+        if rules.later_only:
+            evidence = evidence.where(F.col("neighbor_id") > F.col("user_id"))
+        if rules.nearest is not None:
+            evidence = top_per_group(evidence, PAIR, [round_score(weight).desc(), "neighbor_id"], rules.nearest)
+        deviation = F.col("neighbor_stars") - F.col("neighbor_mean")
+        offset = F.coalesce(F.try_divide(F.sum(weight * deviation), F.sum(F.abs(weight))), F.lit(rules.zero_offset))
+        return evidence.groupBy(*PAIR).agg(F.count_if(weight != 0).alias("neighbors"), offset.alias("offset"))
+
+    def all_evidence(self) -> DataFrame:
+        """One row per pair and neighbor."""
+        edges = self._reusable(self.search.edges(involving=self.pairs))
+        evidence = self._evidence(edges)
+        if self.search.held is None:
+            return evidence
+        pairs, raters = self._anchored()
+        mates = _with_user_pair(tiled_join(pairs, raters, ["business_id", "anchor"]))
+        unlinked = mates.join(edges.hint("merge"), USER_PAIR, "anti").withColumn("weight", F.lit(0.0))
+        return evidence.unionByName(unlinked.select(*EVIDENCE))
+
+    def _reusable(self, edges: DataFrame) -> DataFrame:
+        return edges if self.search.held is None else materialize(edges)
+
+    def _evidence(self, edges: DataFrame) -> DataFrame:
+        """Start from the raters of an ordinary business, but from the user's edges where the business is crowded."""
+        ordinary, crowded = self.matrix.split_by_crowd(self.pairs)
+        neighbor_mean = F.when(F.col("neighbor_id") == F.col("user_a"), F.col("mean_a")).otherwise(F.col("mean_b"))
+        evidence = (
+            _with_user_pair(tiled_join(ordinary, self.raters, ["business_id"]))
+            .join(edges.hint("merge"), USER_PAIR)
+            .withColumn("neighbor_mean", neighbor_mean)
+            .select(*EVIDENCE)
+        )
+        if crowded is None:
+            return evidence
+        _, crowd = self.matrix.split_by_crowd(self.raters)
+        linked = tiled_join(crowded, both_directions(edges), ["user_id"])
+        return evidence.unionByName(lookup(linked, crowd, ["neighbor_id", "business_id"]).select(*EVIDENCE))
+
+    def _anchored(self) -> tuple[DataFrame, DataFrame]:
+        """The requested pairs and the raters, each with their user's ``anchor``."""
+        anchors = self.search.held.select("user_id", F.explode("held").alias("anchor", "neighbor_mean"))
+        return (
+            lookup(self.pairs, anchors.drop("neighbor_mean"), "user_id"),
+            lookup(self.raters, anchors.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id"),
+        )
+
+    def _outermost_anchor_mates(self) -> DataFrame:
+        """The first and the last rater with the user's anchor, which is enough to tell whether any of them counts."""
+        pairs, raters = self._anchored()
+        ends = raters.groupBy("business_id", "anchor").agg(
+            F.explode(F.array(F.min("neighbor_id"), F.max("neighbor_id"))).alias("neighbor_id")
+        )
+        mates = lookup(pairs, ends, ["business_id", "anchor"]).where(F.col("neighbor_id") != F.col("user_id"))
+        return mates.select(*PAIR, "neighbor_id", F.lit(0.0).alias("weight"))
+
+
+def _with_user_pair(candidates: DataFrame) -> DataFrame:
+    """Add the key under which the edge between each user and neighbor is stored."""
+    users = ("user_id", "neighbor_id")
+    others = candidates.where(F.col("user_id") != F.col("neighbor_id"))
+    return others.withColumns({"user_a": F.least(*users), "user_b": F.greatest(*users)})

@@ -1,0 +1,65 @@
+"""Passes over a table of vectors that add up a model-sized array, as each iteration of a fit does."""
+
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkmine.functions.vectors import vector_indices, vector_values
+from sparkmine.kernels.vectors import VectorBlock
+from sparkmine.workspace import cached
+
+# At most this many partial sums meet in one place.
+FAN_IN = 64
+
+
+class VectorTable:
+    """The ``features`` of a table, held in executor memory for repeated passes."""
+
+    def __init__(self, entries: DataFrame, fan_in: int):
+        self._entries = entries
+        self._partitions = entries.rdd.getNumPartitions()
+        self._fan_in = fan_in
+
+    def sum(self, summand: Callable[[VectorBlock], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+        """Add up ``summand`` over all blocks: first within each task, then in a tree of further tasks."""
+        size = math.prod(shape)
+
+        def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _as_batch(sum((summand(VectorBlock(*batch.columns)).ravel() for batch in batches), np.zeros(size)))
+
+        def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _as_batch(_total((part.as_py() for batch in batches for part in batch["part"]), size))
+
+        parts, count = self._entries.mapInArrow(add_blocks, "part binary"), self._partitions
+        while count > self._fan_in:
+            count = math.ceil(count / self._fan_in)
+            parts = parts.repartition(count).mapInArrow(add_sums, "part binary")
+        return _total((row.part for row in parts.collect()), size).reshape(shape)
+
+    def sample(self, count: int, width: int, seed: int) -> np.ndarray:
+        """Up to ``count`` distinct vectors, drawn by a hash so that the partitioning does not matter."""
+        draw = F.xxhash64("indices", "values", F.lit(seed))
+        drawn = self._entries.distinct().orderBy(draw).limit(count).toArrow()
+        return VectorBlock(*(column.combine_chunks() for column in drawn.columns)).dense(width)
+
+
+@contextmanager
+def vector_table(vectors: DataFrame, fan_in: int = FAN_IN) -> Iterator[VectorTable]:
+    """Hold the ``features`` of ``vectors`` for as long as the block runs."""
+    features = F.col("features")
+    entries = vectors.select(vector_indices(features).alias("indices"), vector_values(features).alias("values"))
+    with cached(entries):
+        yield VectorTable(entries, fan_in)
+
+
+def _as_batch(total: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"part": [total.tobytes()]})
+
+
+def _total(parts: Iterator[bytes], size: int) -> np.ndarray:
+    return sum((np.frombuffer(part) for part in parts), np.zeros(size))

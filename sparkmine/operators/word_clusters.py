@@ -1,0 +1,112 @@
+"""Clustering the vocabulary by one number per word, with one-dimensional k-means.
+
+Words of equal weight always share a cluster, so the iterations run on the much smaller table of distinct weights.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from sparkmine.functions.numbers import round_score
+from sparkmine.operators.cluster_summaries import cluster_report, top_terms_by_weight
+from sparkmine.operators.text import term_tfidf, word_counts
+from sparkmine.workspace import cached, measure
+
+# The seed that picks the starting centroids.
+SEED = 20181031
+
+COUNT = "W"
+LEGACY_TFIDF = "T"
+MEAN_TFIDF = "M"
+FEATURES = (COUNT, LEGACY_TFIDF, MEAN_TFIDF)
+
+WEIGHTS_PER_TASK = 250_000
+
+
+def word_weights(documents: DataFrame, feature: str) -> DataFrame:
+    """``word`` and ``weight``: the word's count (W), its legacy TF-IDF score (T) or its mean TF-IDF score (M)."""
+    if feature not in FEATURES:
+        raise ValueError(f"feature must be one of {', '.join(FEATURES)}, not {feature!r}")
+    if feature == COUNT:
+        return word_counts(documents).withColumnRenamed("occurrences", "weight")
+    score = F.col("last_score" if feature == LEGACY_TFIDF else "mean_score")
+    return term_tfidf(documents).select("word", round_score(score).alias("weight"))
+
+
+def weight_histogram(weights: DataFrame) -> DataFrame:
+    """Each distinct ``weight`` with its number of ``words`` and the first of them as its ``name``."""
+    return weights.groupBy("weight").agg(F.count("*").alias("words"), F.min("word").alias("name"))
+
+
+def seed_centroids(histogram: DataFrame, k: int, seed: int = SEED) -> list[Row]:
+    """``name`` and ``weight`` of up to ``k`` distinct weights, drawn by a hash so that every run draws the same."""
+    return histogram.orderBy(F.md5(F.concat(F.lit(str(seed)), "name"))).select("name", "weight").limit(k).collect()
+
+
+def assign_nearest(weights: DataFrame, centroids: Sequence[float]) -> DataFrame:
+    """Add the ``cluster_id``, from 1, and the value of the ``centroid`` nearest each weight; ties go to the first."""
+    values = _array_literal(centroids)
+    return weights.withColumn("cluster_id", _nearest(centroids)).withColumn(
+        "centroid", F.expr(f"element_at({values}, cluster_id)")
+    )
+
+
+def kmeans_1d(histogram: DataFrame, centroids: Sequence[float], max_iter: int) -> list[float]:
+    """Move each centroid to the mean weight of its words until none moves. A centroid without words stays."""
+    centroids = [float(centroid) for centroid in centroids]
+    mean = F.sum(F.col("weight") * F.col("words")) / F.sum("words")
+    with cached(histogram.select("weight", "words")) as points:
+        for _ in range(max_iter):
+            means = dict(points.groupBy(_nearest(centroids)).agg(mean).collect())
+            moved = [means.get(cluster_id, centroid) for cluster_id, centroid in enumerate(centroids, start=1)]
+            if moved == centroids:
+                break
+            centroids = moved
+    return centroids
+
+
+@dataclass(frozen=True)
+class WordClusters:
+    """Every word with its ``weight``, ``cluster_id`` and ``centroid``, and the centroids in the order of their ids."""
+
+    assigned: DataFrame
+    centroids: list[float]
+    vocabulary_size: int
+
+    def report(self) -> DataFrame:
+        """One row per centroid, with its size, its error and its heaviest words."""
+        ids = pa.array(range(1, len(self.centroids) + 1), pa.int32())
+        clusters = pa.table({"cluster_id": ids, "centroid": pa.array(self.centroids, pa.float64())})
+        distance = F.col("weight") - F.col("centroid")
+        return cluster_report(
+            self.assigned.sparkSession.createDataFrame(clusters),
+            self.assigned.withColumn("sq_distance", distance * distance),
+            top_terms_by_weight(self.assigned),
+        )
+
+
+def cluster_terms(
+    documents: DataFrame, feature: str, k: int = 5, max_iter: int = 20, init: Sequence[float] | None = None
+) -> WordClusters:
+    """Weigh the words by ``feature`` and cluster them, starting from ``init`` or from ``k`` drawn weights."""
+    weights, vocabulary = measure(word_weights(documents, feature), size=F.count("*"))
+    histogram, distinct = measure(weight_histogram(weights), size=F.count("*"))
+    if init is None:
+        init = [seed.weight for seed in seed_centroids(histogram, k)]
+    partitions = max(1, math.ceil(distinct["size"] / WEIGHTS_PER_TASK))
+    centroids = kmeans_1d(histogram.repartition(partitions), init, max_iter)
+    return WordClusters(assign_nearest(weights, centroids), centroids, vocabulary["size"])
+
+
+def _nearest(centroids: Sequence[float]) -> Column:
+    """The centroids enter as one array, so every iteration reuses the same generated code."""
+    candidates = f"transform({_array_literal(centroids)}, (c, i) -> named_struct('gap', abs(weight - c), 'id', i + 1))"
+    return F.expr(f"array_min({candidates}).id")
+
+
+def _array_literal(values: Sequence[float]) -> str:
+    return f"CAST(array({', '.join(f'{float(value)!r}D' for value in values)}) AS array<double>)"
