@@ -12,7 +12,7 @@ COVARIANCE_TOLERANCE = 1e-9
 
 def is_valid_rating() -> Column:
     """Whether a row has a ``user_id``, a ``business_id`` and ``stars`` on the scale."""
-    return (F.col("user_id") != "") & (F.col("business_id") != "") & F.col("stars").between(MIN_STARS, MAX_STARS)
+    return F.expr(f"user_id <> '' AND business_id <> '' AND stars >= {MIN_STARS} AND stars <= {MAX_STARS}")
 
 
 def clamp_prediction(prediction: Column, low_fill: float, high: float = MAX_STARS) -> Column:
@@ -31,8 +31,9 @@ def pearson() -> Column:
     It is 0 where the ratings do not vary together, which includes a single shared business and a user whose
     shared ratings are all equal.
     """
-    n, sum_a, sum_b = F.col("shared").cast("double"), F.col("sum_a"), F.col("sum_b")
-    covariation = n * F.col("sum_ab") - sum_a * sum_b
-    variation = (n * F.col("sum_aa") - sum_a * sum_a) * (n * F.col("sum_bb") - sum_b * sum_b)
-    unrelated = (F.abs(covariation) <= n * n * COVARIANCE_TOLERANCE) | (variation <= 0)
-    return F.when(unrelated, 0.0).otherwise(covariation / F.greatest(F.sqrt(variation), F.abs(covariation)))
+    covariation = "(shared * sum_ab - sum_a * sum_b)"
+    variation = "(shared * sum_aa - sum_a * sum_a) * (shared * sum_bb - sum_b * sum_b)"
+    return F.expr(
+        f"CASE WHEN abs({covariation}) <= {COVARIANCE_TOLERANCE}D * shared * shared THEN 0D "
+        f"ELSE greatest(-1D, least(1D, try_divide({covariation}, sqrt({variation})))) END"
+    )

@@ -11,13 +11,10 @@ NO_ANSWER = ("NA", "0")
 # Payments per year by salary type. Every other type counts as yearly.
 PERIODS_PER_YEAR = {"Monthly": 12, "Weekly": 52}
 
-# Amounts of this size or more are typing errors, and a double no longer holds them to the unit.
-AMOUNT_LIMIT = 1e15
-
 
 def is_answered(answer: Column, sentinels: tuple[str, ...] = NO_ANSWER) -> Column:
-    """Whether the text is an answer. It is compared as typed, so "0.00" is one and "0" is not."""
-    return answer.isNotNull() & ~answer.isin("", *sentinels)
+    """Whether the text is an answer; null for null. It is compared as typed, so "0.00" is one and "0" is not."""
+    return ~answer.isin("", *sentinels)
 
 
 def strip_commas(text: Column) -> Column:
@@ -26,10 +23,9 @@ def strip_commas(text: Column) -> Column:
 
 
 def salary_amount(salary: Column) -> Column:
-    """The amount that a salary answer states, or null if it states none."""
+    """The number that a salary answer states, or null if it states none."""
     digits = strip_commas(salary)
-    amount = parse_decimal(digits)
-    return F.when(is_answered(digits) & (F.abs(amount) < AMOUNT_LIMIT), amount)
+    return F.when(is_answered(digits), parse_decimal(digits))
 
 
 def periods_per_year(salary_type: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sparkmine.operators.baskets import Baskets, SupportRule, valid_items
 from sparkmine.operators.itemset_mining import frequent_itemsets
 from sparkmine.operators.itemsets import ENTERED, LEFT, itemset_trends, order_itemsets, verified_candidates
+from sparkmine.operators.joins import lookup, narrowed
 from sparkmine.sources.batch_table import BatchTable
 from sparkmine.sources.readers import read_basket_items
 from sparkmine.sources.reports import write_itemsets
@@ -36,7 +37,7 @@ def report_itemsets(
 
 
 class ItemsetStore:
-    """The distinct items of every basket delivered so far, and the sets that are frequent among them."""
+    """The baskets delivered so far, and the sets that are frequent among them."""
 
     def __init__(self, spark: SparkSession, path: str, support: int | SupportRule = SupportRule()):
         self.baskets = BatchTable(spark, f"{path}/baskets", BASKET_ITEMS)
@@ -49,9 +50,9 @@ class ItemsetStore:
         Rows that are already stored are not added again, so merging the same files twice changes nothing.
         """
         if not self.baskets.has(batch):
-            added = valid_items(rows).distinct()
+            added = valid_items(rows)
             if self.baskets.batches():
-                added = added.join(self.baskets.read(), ["basket_id", "item"], "anti")
+                added = lookup(added, narrowed(self.baskets.read(), added).distinct(), added.columns, "anti")
             self.baskets.commit(added, batch)
         if not self.trends.has(batch):
             self.trends.commit(self._trends_after(batch), batch)
@@ -59,7 +60,7 @@ class ItemsetStore:
 
     def frequent_sets(self) -> DataFrame:
         """``items`` and ``support`` as of the last finished merge."""
-        latest = self.trends.read_batches(self.trends.batches()[-1:])
+        latest = self.trends.read_last_batch()
         return latest.where(F.col("trend") != LEFT).select("items", F.col("new_support").alias("support"))
 
     def _trends_after(self, batch: str) -> DataFrame:

@@ -3,6 +3,9 @@
 import numpy as np
 import pyarrow as pa
 
+# Users are scored this many at a time, which keeps their scores in the processor's cache.
+USERS_PER_STEP = 64
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long lists as one row of doubles each."""
@@ -22,11 +25,27 @@ def solve(equations: np.ndarray) -> np.ndarray:
     return np.linalg.solve(equations[:, :-1], equations[:, -1])
 
 
-def best_per_row(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column numbers of the ``n`` highest finite scores in each row; ties go to the lower column."""
+def best_products(
+    users: np.ndarray, businesses: np.ndarray, excluded: tuple[np.ndarray, np.ndarray], n: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """User numbers, business numbers and values of each user's ``n`` highest dot products.
+
+    ``excluded`` holds user and business numbers of pairs to skip, sorted by user. Ties go to the lower business.
+    """
+    found = []
+    for start in range(0, len(users), USERS_PER_STEP):
+        scores = users[start : start + USERS_PER_STEP] @ businesses.T
+        skipped = slice(*np.searchsorted(excluded[0], [start, start + USERS_PER_STEP]))
+        scores[excluded[0][skipped] - start, excluded[1][skipped]] = -np.inf
+        rows, columns = _best_per_row(scores, n)
+        found.append((rows + start, columns, scores[rows, columns]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _best_per_row(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     cut = max(scores.shape[1] - n, 0)
     bar = np.maximum(np.partition(scores, cut, axis=1)[:, cut], np.finfo(scores.dtype).min)
-    rows, columns = np.nonzero(scores >= bar[:, None])
+    rows, columns = np.divmod(np.flatnonzero(scores >= bar[:, None]), scores.shape[1])
     order = np.lexsort((columns, -scores[rows, columns], rows))
     rows, columns = rows[order], columns[order]
     wanted = np.arange(len(rows)) - np.searchsorted(rows, rows) < n

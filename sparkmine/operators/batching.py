@@ -7,14 +7,15 @@ QUANTILE_ACCURACY = 100
 
 
 def time_order(column: str) -> Column:
-    """A timestamp column as a number that ``with_batch_no`` can cut, whatever the session's time zone."""
+    """A timestamp column as a number that ``split_batches`` can cut, whatever the session's time zone."""
     return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(column))
 
 
-def with_batch_no(df: DataFrame, order: Column, batches: int) -> DataFrame:
-    """Add a ``batch_no`` from 0 that rises with the numeric ``order`` and gives batches of about equal size."""
-    ordered = df.withColumn("_order", order)
+def split_batches(df: DataFrame, order: Column, batches: int) -> tuple[list[DataFrame], int]:
+    """Cut ``df`` into batches of about equal size that follow a numeric, non-null ``order``. Also counts its rows."""
     shares = [(number + 1) / batches for number in range(batches)]
-    ends = ordered.agg(F.percentile_approx("_order", shares, QUANTILE_ACCURACY)).first()[0] or []
-    batch_no = sum((F.when(F.col("_order") > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
-    return ordered.withColumn("batch_no", batch_no).drop("_order")
+    ends, rows = df.agg(F.percentile_approx(order, shares, QUANTILE_ACCURACY), F.count("*")).first()
+    cuts = (ends or [0] * batches)[:-1]
+    started = [F.lit(True), *(order > cut for cut in cuts)]
+    not_ended = [*(order <= cut for cut in cuts), F.lit(True)]
+    return [df.where(after & before) for after, before in zip(started, not_ended)], rows

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.vectors import vector_indices, vector_values
-from sparkmine.kernels.vectors import VectorBlock, nearest
+from sparkmine.kernels.vectors import VectorBlock, nearest, totals_by_nearest
 from sparkmine.operators.cluster_summaries import cluster_sizes
 from sparkmine.operators.features import vector_entries
 from sparkmine.operators.joins import lookup
-from sparkmine.operators.vector_sums import VectorTable, vector_table
+from sparkmine.operators.vector_sums import vector_table
 from sparkmine.workspace import measure
 
 # Centers are sent to every task, so together they may hold at most this many numbers.
@@ -68,11 +68,11 @@ class Centers:
         return self._place(assigned, F.col("cluster_id"))
 
     def _place(self, vectors: DataFrame, given: Column) -> DataFrame:
-        ids, matrix = self.ids, self.matrix
+        ids, matrix = self.ids, vectors.sparkSession.sparkContext.broadcast(self.matrix)
 
         @F.arrow_udf("cluster_id int, sq_distance double")
         def place(indices: pa.Array, values: pa.Array, given_ids: pa.Array) -> pa.Array:
-            distances = VectorBlock(indices, values).squared_distances(matrix)
+            distances = VectorBlock(indices, values).squared_distances(matrix.value)
             chosen = nearest(distances) if given_ids.null_count else np.searchsorted(ids, given_ids.to_numpy())
             columns = [ids[chosen], distances[np.arange(len(chosen)), chosen]]
             return pa.StructArray.from_arrays(columns, ["cluster_id", "sq_distance"])
@@ -97,23 +97,13 @@ def centers_of(assigned: DataFrame, width: int) -> Centers:
     return Centers.from_table(group_centers(assigned).union(origins), width)
 
 
-def cluster_totals(table: VectorTable, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each center in ``matrix``: the sum of the vectors nearest to it, and a column with their number."""
-    clusters, width = matrix.shape
-
-    def block_totals(block: VectorBlock) -> np.ndarray:
-        return block.group_totals(nearest(block.squared_distances(matrix)), clusters, width)
-
-    totals = table.sum(block_totals, (clusters, width + 1))
-    return totals[:, :-1], totals[:, -1:]
-
-
 def refine_centers(vectors: DataFrame, start: Centers, max_iter: int = 20) -> Centers:
     """K-means from given centers, which ``pyspark.ml`` does not offer. A center without vectors stays where it is."""
     matrix = start.matrix
     with vector_table(vectors) as table:
         for _ in range(max_iter if len(matrix) else 0):
-            sums, sizes = cluster_totals(table, matrix)
+            totals = table.sum(totals_by_nearest, (len(matrix), matrix.shape[1] + 1), matrix)
+            sums, sizes = totals[:, :-1], totals[:, -1:]
             moved = np.divide(sums, sizes, out=matrix.copy(), where=sizes > 0)
             if np.allclose(moved, matrix, rtol=1e-14, atol=0):
                 break

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType
+from pyspark.sql.types import ArrayType, NumericType, StructField
 
 from sparkmine.parallelism import partitions_for
 from sparkmine.workspace import measure
@@ -23,15 +23,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
     Adaptive execution splits a skewed partition only if the join reads both sides straight from a shuffle
     and nothing after it relies on its partitioning. Neither holds next to an aggregation on the same key.
-    Joining on the key's hash as well gives the join a partitioning of its own, so the split always applies.
+    Joining on the key's hash as well gives the join a partitioning of its own, so the split always applies. As the
+    leading key, the hash also lets a sort-merge join order its rows without comparing long ids.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    for key in keys:
-        if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
-            raise TypeError(f"The key {key} must have the same type on both sides")
-    key_hash = F.hash(*keys)
-    hashed_rows, hashed_table = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
-    return hashed_rows.join(hashed_table, [*keys, "_key_hash"], how).drop("_key_hash")
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if any(row_types[key] != table_types[key] for key in keys):
+        raise TypeError(f"The keys {keys} must have the same types on both sides")
+    hashed = ("*", f"xxhash64({', '.join(keys)}) AS _key_hash")
+    return rows.selectExpr(*hashed).join(table.selectExpr(*hashed), ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def lookup_table(df: DataFrame) -> DataFrame:
@@ -40,15 +40,27 @@ def lookup_table(df: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, size["bytes"])
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A large ``table`` without rows that a coming join on ``keys`` cannot use, if that takes no shuffle.
+
+    A small batch then costs a scan of the table instead of a shuffle. With too many keys, ``table`` is returned as is.
+    """
+    keys, size = measure(keys, bytes=total_bytes(keys))
+    is_small = size["bytes"] <= broadcast_threshold(table.sparkSession)
+    return table.join(F.broadcast(keys), keys.columns, "semi") if is_small else table
+
+
 def total_bytes(df: DataFrame) -> Column:
     """An aggregate that gives the size of the rows of ``df`` in memory, for ``broadcast_if_small``."""
-    row_bytes = sum((_value_bytes(F.col(field.name), field.dataType) for field in df.schema), F.lit(8))
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+    return F.expr(f"coalesce(sum(8L + {' + '.join(map(_value_bytes, df.schema))}), 0)")
 
 
 def broadcast_if_small(df: DataFrame, size_bytes: int) -> DataFrame:
-    """Mark ``df`` for broadcast if ``size_bytes`` is within the session's broadcast threshold."""
-    return F.broadcast(df) if size_bytes <= broadcast_threshold(df.sparkSession) else df
+    """Mark ``df`` for broadcast if ``size_bytes`` is within the session's broadcast threshold.
+
+    A larger table is marked for a sort-merge join, so that a low size estimate cannot get it broadcast after all.
+    """
+    return df.hint("broadcast" if size_bytes <= broadcast_threshold(df.sparkSession) else "merge")
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
@@ -77,7 +89,7 @@ def into_tiles(
     """
 
     def bands(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias(name))
+        return side.groupBy(*on).agg(F.expr(f"ceil(count(*) / {tile_rows}) AS {name}"))
 
     left_band, right_band = _BANDS
     grid = bands(left, left_band).join(bands(right, right_band), list(on))
@@ -94,16 +106,16 @@ def into_tiles(
         return (
             lookup(side, grid, on)
             .withColumn(own_band, F.pmod(F.xxhash64(*side.columns), F.col(own_band)))
-            .withColumn(other_band, F.explode(F.sequence(F.lit(0), F.col(other_band) - 1)))
+            .withColumn(other_band, F.expr(f"explode(sequence(0, {other_band} - 1))"))
             .repartition(partitions, *tile)
         )
 
     return tiled(left, left_band, right_band), tiled(right, right_band, left_band), tile
 
 
-def _value_bytes(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, NumericType):
-        return F.lit(8)
-    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
-        return 24 + 8 * F.coalesce(F.array_size(value), F.lit(0))
-    return 16 + F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
+def _value_bytes(field: StructField) -> str:
+    if isinstance(field.dataType, NumericType):
+        return "8"
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return f"24 + 8 * coalesce(array_size(`{field.name}`), 0)"
+    return f"16 + coalesce(octet_length(string(`{field.name}`)), 0)"

@@ -7,11 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.kernels.vectors import VectorBlock, nearest
+from sparkmine.kernels.vectors import totals_by_nearest
 from sparkmine.operators.centers import Centers, check_model_size
 from sparkmine.operators.features import hashing_tf, smoothed_idf
 from sparkmine.operators.kmeans import FitSettings
-from sparkmine.operators.vector_sums import VectorTable, vector_table
+from sparkmine.operators.vector_sums import vector_table
 
 STATE_SCHEMA = "documents bigint, doc_freq array<double>, sizes array<double>, mean_counts array<double>"
 
@@ -57,7 +57,7 @@ class OnlineClusters:
             means = earlier_means = np.vstack([self.mean_counts, starts])
             sizes = earlier_sizes = np.append(decay * self.sizes, np.zeros(len(starts)))[:, None]
             for _ in range(settings.max_iter):
-                totals = _count_totals(batch, means, smoothed_idf(seen, doc_freq))
+                totals = batch.sum(totals_by_nearest, (len(means), width + 1), means, smoothed_idf(seen, doc_freq))
                 sizes = earlier_sizes + totals[:, -1:]
                 sums = earlier_sizes * earlier_means + totals[:, :-1]
                 means = np.divide(sums, sizes, out=means.copy(), where=sizes > 0)
@@ -82,14 +82,3 @@ class OnlineClusters:
         if row is None:
             return cls(0, np.zeros(width), np.empty(0), np.empty((0, width)))
         return cls(row.documents, np.array(row.doc_freq), np.array(row.sizes), np.reshape(row.mean_counts, (-1, width)))
-
-
-def _count_totals(batch: VectorTable, mean_counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Per center: the summed word counts and the number of the documents that are nearest to it by TF-IDF."""
-    clusters, width = mean_counts.shape
-    centers = mean_counts * weights
-
-    def block_totals(block: VectorBlock) -> np.ndarray:
-        return block.group_totals(nearest(block.scaled(weights).squared_distances(centers)), clusters, width)
-
-    return batch.sum(block_totals, (clusters, width + 1))

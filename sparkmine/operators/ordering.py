@@ -16,9 +16,14 @@ Order = Sequence[str | Column]
 _PLACE_BITS = 33
 
 
+def place_in_partition(position: Column) -> Column:
+    """A row's place in its partition, from 0, given its ``monotonically_increasing_id``."""
+    return position.bitwiseAND((1 << _PLACE_BITS) - 1)
+
+
 def number_rows(df: DataFrame, order_by: Order, name: str, start: int = 1) -> DataFrame:
     """Number all rows in the given order, without gaps. The order should have no ties."""
-    place = F.col("_position").bitwiseAND((1 << _PLACE_BITS) - 1)
+    place = place_in_partition(F.col("_position"))
     return _sorted_runs(df, order_by, F.lit(1)).select(*df.columns, (F.col("_before") + place + start).alias(name))
 
 

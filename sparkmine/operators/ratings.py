@@ -75,9 +75,8 @@ class Profiles:
 
     def of(self, kind: str) -> DataFrame:
         """The rows of one kind, with columns named like ``user_id`` and ``user_mean_stars``."""
-        others = [name for name in self.table.columns if name not in ("kind", "text_id")]
-        rows = self.table.where(F.col("kind") == kind).select("text_id", *others)
-        return rows.toDF(*(f"{kind}_{name}" for name in ("id", *others)))
+        others = (f"{name} AS {kind}_{name}" for name in self.table.columns if name not in ("kind", "text_id"))
+        return self.table.where(f"kind = '{kind}'").selectExpr(f"text_id AS {kind}_id", *others)
 
     def attach(self, rows: DataFrame, kinds: tuple[str, ...] = KINDS, by: str = "id") -> DataFrame:
         """Add the columns of each row's user and business; they are null for ids without a profile."""

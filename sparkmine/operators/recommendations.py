@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.vectors import dot_product
-from sparkmine.kernels.factors import as_matrix, best_per_row
+from sparkmine.kernels.factors import as_matrix, best_products
 from sparkmine.operators.als import AlsModel
 from sparkmine.operators.joins import into_tiles, lookup
 from sparkmine.operators.ordering import number_rows, top_per_group
@@ -73,22 +73,16 @@ def _slabs_reaching(businesses: DataFrame, slab_size: int, length: Column) -> Co
 
 
 def _score_tiles(visits: DataFrame, businesses: DataFrame, rank: int, n: int, slab_size: int) -> DataFrame:
-    """The ``n`` best businesses of each visit of a user to a slab, from one matrix product per tile of visitors."""
+    """The ``n`` best businesses of each visit of a user to a slab, from matrix products over tiles of visitors."""
 
     def score(visitors: pa.Table, slab: pa.Table) -> pa.Table:
         slab = slab.sort_by("business_id")
-        scores = as_matrix(visitors["features"], rank) @ as_matrix(slab["features"], rank).T
         rated = visitors["rated"].combine_chunks()
-        rated_columns = pc.index_in(rated.flatten(), slab["place"].combine_chunks())
-        scores[pc.list_parent_indices(rated).to_numpy(), rated_columns.to_numpy()] = -np.inf
-        rows, columns = best_per_row(scores, n)
-        return pa.table(
-            {
-                "user_id": visitors["user_id"].take(rows),
-                "business_id": slab["business_id"].take(columns),
-                "score": scores[rows, columns],
-            }
-        )
+        excluded = pc.list_parent_indices(rated), pc.index_in(rated.flatten(), slab["place"].combine_chunks())
+        vectors = as_matrix(visitors["features"], rank), as_matrix(slab["features"], rank)
+        rows, columns, scores = best_products(*vectors, tuple(numbers.to_numpy() for numbers in excluded), n)
+        ids = {"user_id": visitors["user_id"].take(rows), "business_id": slab["business_id"].take(columns)}
+        return pa.table(ids | {"score": scores})
 
     visits, businesses, tile = into_tiles(visits, businesses, ["slab"], slab_size)
     tiles = visits.groupBy(*tile).cogroup(businesses.groupBy(*tile))

@@ -7,6 +7,7 @@ exactly, "NA" is a country like any other, and null and empty countries form one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmine.functions.reuse import computed_once
 from sparkmine.functions.salaries import NO_ANSWER, annualize, is_answered, periods_per_year, salary_amount
 from sparkmine.functions.text import null_if_empty
 from sparkmine.operators.ordering import number_rows
@@ -14,6 +15,9 @@ from sparkmine.operators.ordering import number_rows
 # The label of the first row in the count report.
 TOTAL_LABEL = "Total"
 
+# Amounts of this size or more are typing errors, and a double no longer holds them to the unit.
+AMOUNT_LIMIT = 1e15
+
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
@@ -47,8 +51,9 @@ def annual_salaries(responses: DataFrame) -> DataFrame:
     """The responses with a readable salary, with its ``amount`` and the ``annual_salary`` added."""
     amount = F.col("amount")
     return (
-        responses.withColumns({"country": null_if_empty(F.col("country")), "amount": salary_amount(F.col("salary"))})
-        .where(amount.isNotNull())
+        responses.withColumn("country", null_if_empty(F.col("country")))
+        .withColumn("amount", computed_once(salary_amount(F.col("salary"))))
+        .where(F.abs(amount) < AMOUNT_LIMIT)
         .withColumn("annual_salary", annualize(amount, F.col("salary_type")))
     )
 

@@ -21,17 +21,16 @@ MERGE_GROUPS = 64
 
 def vocabulary_sizes(documents: DataFrame, group: str) -> DataFrame:
     """``documents``, ``occurrences`` and estimated ``distinct_words`` per ``scope``: each group, and the whole corpus."""
-    word = F.col("word")
     # The sketch skips empty strings, but the empty word counts, so it is given the words' hashes.
-    sketch = F.hll_sketch_agg(F.when(word.isNotNull(), F.xxhash64(word)), DISTINCT_PRECISION)
+    word_hash = F.when(F.col("word").isNotNull(), F.xxhash64("word"))
     parts = (
         documents.select(group, F.posexplode_outer("words").alias("place", "word"))
-        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .withColumns({"word": word_hash, "merge_group": F.spark_partition_id() % MERGE_GROUPS})
         .groupBy(group, "merge_group")
         .agg(
             F.count_if(F.zeroifnull("place") == 0).alias("documents"),
-            F.count(word).alias("occurrences"),
-            sketch.alias("sketch"),
+            F.count("word").alias("occurrences"),
+            F.hll_sketch_agg("word", DISTINCT_PRECISION).alias("sketch"),
         )
     )
     scopes = F.array_compact(F.array(F.lit(WHOLE_CORPUS), F.col(group).cast("string")))

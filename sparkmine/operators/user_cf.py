@@ -127,7 +127,7 @@ class _Neighborhoods:
             return evidence
         pairs, raters = self._anchored()
         mates = _with_user_pair(tiled_join(pairs, raters, ["business_id", "anchor"]))
-        unlinked = mates.join(edges.hint("merge"), USER_PAIR, "anti").withColumn("weight", F.lit(0.0))
+        unlinked = lookup(mates, edges.hint("merge"), USER_PAIR, "anti").withColumn("weight", F.lit(0.0))
         return evidence.unionByName(unlinked.select(*EVIDENCE))
 
     def _reusable(self, edges: DataFrame) -> DataFrame:
@@ -137,12 +137,9 @@ class _Neighborhoods:
         """Start from the raters of an ordinary business, but from the user's edges where the business is crowded."""
         ordinary, crowded = self.matrix.split_by_crowd(self.pairs)
         neighbor_mean = F.when(F.col("neighbor_id") == F.col("user_a"), F.col("mean_a")).otherwise(F.col("mean_b"))
-        evidence = (
-            _with_user_pair(tiled_join(ordinary, self.raters, ["business_id"]))
-            .join(edges.hint("merge"), USER_PAIR)
-            .withColumn("neighbor_mean", neighbor_mean)
-            .select(*EVIDENCE)
-        )
+        candidates = _with_user_pair(tiled_join(ordinary, self.raters, ["business_id"]))
+        linked = lookup(candidates, edges.hint("merge"), USER_PAIR)
+        evidence = linked.withColumn("neighbor_mean", neighbor_mean).select(*EVIDENCE)
         if crowded is None:
             return evidence
         _, crowd = self.matrix.split_by_crowd(self.raters)

@@ -25,12 +25,14 @@ class VectorTable:
         self._partitions = entries.rdd.getNumPartitions()
         self._fan_in = fan_in
 
-    def sum(self, summand: Callable[[VectorBlock], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-        """Add up ``summand`` over all blocks: first within each task, then in a tree of further tasks."""
+    def sum(self, summand: Callable[..., np.ndarray], shape: tuple[int, ...], *model: object) -> np.ndarray:
+        """Add up ``summand(block, *model)`` over all blocks: first within each task, then in a tree of further tasks."""
         size = math.prod(shape)
+        shared = self._entries.sparkSession.sparkContext.broadcast(model)
 
         def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _as_batch(sum((summand(VectorBlock(*batch.columns)).ravel() for batch in batches), np.zeros(size)))
+            parts = (summand(VectorBlock(*batch.columns), *shared.value).ravel() for batch in batches)
+            yield _as_batch(sum(parts, np.zeros(size)))
 
         def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _as_batch(_total((part.as_py() for batch in batches for part in batch["part"]), size))

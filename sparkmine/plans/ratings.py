@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.jobs.rating_stores import RatingStore, SimilarityStore
 from sparkmine.operators import ids, similarity
-from sparkmine.operators.batching import time_order, with_batch_no
+from sparkmine.operators.batching import split_batches, time_order
 from sparkmine.operators.ratings import PAIR, USER, RatingMatrix, average_ratings, mean_rating
 from sparkmine.sources.tables import read_table
 from sparkmine.workspace import scratch_path
@@ -67,9 +67,9 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored training ratings after the whole feed has been merged into them, batch by batch in log order."""
     store = RatingStore(spark, scratch_path(spark, "ratings"))
     store.initialize(read_table(spark, data_dir, "train_ratings"))
-    feed = with_batch_no(read_table(spark, data_dir, "rating_feed"), time_order("logged_at"), MERGE_BATCHES)
-    for batch_no in range(MERGE_BATCHES):
-        store.merge(feed.where(F.col("batch_no") == batch_no), f"feed-{batch_no}")
+    batches, _ = split_batches(read_table(spark, data_dir, "rating_feed"), time_order("logged_at"), MERGE_BATCHES)
+    for number, batch in enumerate(batches):
+        store.merge(batch, f"feed-{number}")
     return store.read().select(*PAIR, "stars", "rating_id", "outcome")
 
 
@@ -77,7 +77,7 @@ def user_similarity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the similarity graph, merge the feed into it, and list the touched pairs with old and new weights."""
     store = SimilarityStore(spark, scratch_path(spark, "similarity"))
     store.initialize(read_table(spark, data_dir, "train_ratings"))
-    return store.refresh(read_table(spark, data_dir, "rating_feed"), "feed")
+    return store.merge(read_table(spark, data_dir, "rating_feed"), "feed")
 
 
 def _both_tables(spark: SparkSession, data_dir: str) -> DataFrame:

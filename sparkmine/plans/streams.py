@@ -52,7 +52,7 @@ def stream_als_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watched_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The support of the watched item combinations, kept current while basket rows arrive in their stored order."""
     job = WatchedSetSupport(spark, *_folders(spark), read_table(spark, data_dir, "watched_sets"))
-    return backfill(job, read_table(spark, data_dir, "basket_items"), F.monotonically_increasing_id())
+    return backfill(job, read_table(spark, data_dir, "basket_items"), F.col("_metadata.row_index"))
 
 
 def stream_word_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,10 @@
-"""The two file operations that PySpark has no call for, on any file system that Spark can read."""
+"""Listing files, which PySpark has no call for, on any file system that Spark can read."""
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    filesystem, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
-
-
-def publish(spark: SparkSession, staged: str, target: str) -> None:
-    """Make a finished folder appear under its final name."""
-    filesystem, source = _resolve(spark, staged)
-    _, destination = _resolve(spark, target)
-    filesystem.mkdirs(destination.getParent())
-    if not filesystem.rename(source, destination):
-        raise OSError(f"Could not publish {staged} as {target}")
-
-
-def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
+    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in matches or []]

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.operators.ordering import Order, running_total
+from sparkmine.operators.ordering import Order, place_in_partition, running_total
 from sparkmine.sources.lines import FILE_ORDER, scan_lines
 
 # The header lines of the two prediction files.
@@ -28,6 +28,8 @@ CLUSTER_REPORT = (
 # Part files are numbered with five digits, so only this many sort by name.
 MAX_ORDERED_FILES = 100_000
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def write_csv_report(df: DataFrame, path: str, order_by: Order, columns: Sequence[str]) -> None:
     """Write ``columns`` in order as CSV without a header, every field quoted and nothing trimmed."""
@@ -110,10 +112,14 @@ def read_cluster_report(spark: SparkSession, path: str) -> DataFrame:
 
 def write_corpus(texts: DataFrame, path: str, files: int) -> None:
     """Store the non-null texts one per line, in ``doc_id`` order across ``files`` files. Line breaks become spaces."""
+    line = F.regexp_replace("text", "[\r\n]", " ")
+    # Readers drop a byte order mark at the start of a file, so a text that starts with one there needs another.
+    needs_mark = (place_in_partition(F.col("position")) == 0) & line.startswith(BYTE_ORDER_MARK)
     (
         texts.where(F.col("text").isNotNull())
         .repartitionByRange(min(files, MAX_ORDERED_FILES), "doc_id")
         .sortWithinPartitions("doc_id")
-        .select(F.regexp_replace("text", "[\r\n]", " "))
+        .withColumn("position", F.monotonically_increasing_id())
+        .select(F.concat(F.when(needs_mark, BYTE_ORDER_MARK).otherwise(""), line))
         .write.text(path)
     )

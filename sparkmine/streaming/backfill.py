@@ -1,26 +1,30 @@
 """Feeding a history table to a streaming job, to build up its state before live files arrive."""
 
-import uuid
+import math
 
 from pyspark.sql import Column, DataFrame
 
-from sparkmine.operators.batching import with_batch_no
-from sparkmine.sources.filesystem import glob, publish
+from sparkmine.operators.batching import split_batches
+from sparkmine.parallelism import partitions_for
+from sparkmine.sources.filesystem import glob
 from sparkmine.streaming.job import StreamJob
 
 BATCHES = 3
 
+# Every state partition costs each batch a few files, so a partition should hold between these numbers of rows.
+MIN_ROWS_PER_PARTITION = 20_000
+MAX_ROWS_PER_PARTITION = 50_000_000
+
 
 def backfill(job: StreamJob, history: DataFrame, order: Column, batches: int = BATCHES) -> DataFrame:
-    """Deliver ``history`` to the job's inbox in consecutive batches by the numeric ``order``, and return the results.
+    """Deliver ``history`` to the job's inbox by the numeric ``order``, let the job catch up, and return its results.
 
-    The job stops after each batch and resumes from its checkpoint for the next.
+    The stream takes the oldest files first, and so many at a time that it runs about ``batches`` batches.
     """
-    spark, run = job.spark, uuid.uuid4().hex
-    staging = f"{job.home}/backfill-{run}"
-    with_batch_no(history, order, batches).write.partitionBy("batch_no").parquet(staging)
-    for batch_no in range(batches):
-        for folder in glob(spark, f"{staging}/batch_no={batch_no}"):
-            publish(spark, folder, f"{job.inbox}/backfill-{run}-{batch_no}")
-            job.catch_up()
+    parts, rows = split_batches(history, order, batches)
+    for number, part in enumerate(parts):
+        part.write.parquet(f"{job.inbox}/backfill-{number}")
+    files = len(glob(job.spark, f"{job.inbox}/backfill-*/part-*"))
+    partitions = min(partitions_for(job.spark, rows, MAX_ROWS_PER_PARTITION), 2 + rows // MIN_ROWS_PER_PARTITION)
+    job.catch_up(math.ceil(files / batches), partitions)
     return job.current()

@@ -20,7 +20,6 @@ class WatchedSetSupport(StreamJob):
 
     input_schema = tables.BASKET_ITEMS
     result_schema = "set_id bigint, support bigint"
-    result_keys = ("set_id",)
 
     def __init__(self, spark: SparkSession, inbox: str, home: str, watched: DataFrame):
         super().__init__(spark, inbox, home)
@@ -39,10 +38,10 @@ class WatchedSetSupport(StreamJob):
     def finish(self, rows: DataFrame, batch_id: int) -> DataFrame:
         after = materialize(rows).select("basket_id", "batch_time", F.inline("held"))
         before = after.where(F.col("arrived") != F.col("batch_time"))
-        gains = support_gains(self.counter, before, after).where(F.col("gain") > 0)
+        gains = support_gains(self.counter, before, after)
         support = F.zeroifnull("support") + F.col("gain")
-        return gains.join(self.results.read(), "set_id", "left").withColumn("support", support)
+        return gains.join(self.results.read_last_batch(), "set_id", "left").withColumn("support", support)
 
     def current(self) -> DataFrame:
         watched = self.counter.candidates.select("set_id", "set_size")
-        return watched.join(self.results.read(), "set_id", "left").fillna(0, ["support"])
+        return watched.join(self.results.read_last_batch(), "set_id", "left").fillna(0, ["support"])

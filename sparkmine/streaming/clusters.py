@@ -45,7 +45,6 @@ class ClusterAssignment(StreamJob):
 
     input_schema = tables.TEXTS
     result_schema = "cluster_id int, cluster_size bigint, sq_distance double"
-    result_keys = ("cluster_id",)
 
     def __init__(self, spark: SparkSession, inbox: str, home: str, model_path: str):
         super().__init__(spark, inbox, home)
@@ -59,10 +58,10 @@ class ClusterAssignment(StreamJob):
         self.assignments.commit(rows, batch_id)
         added = self.assignments.read_batches([batch_id]).select("cluster_id", F.lit(1), "sq_distance")
         totals = (F.sum(name).alias(name) for name in ("cluster_size", "sq_distance"))
-        return self.results.read().union(added).groupBy("cluster_id").agg(*totals)
+        return self.results.read_last_batch().union(added).groupBy("cluster_id").agg(*totals)
 
     def current(self) -> DataFrame:
-        return self.results.read().select("cluster_id", "cluster_size", F.sqrt("sq_distance").alias("cluster_error"))
+        return self.results.read_last_batch().select("cluster_id", "cluster_size", F.sqrt("sq_distance").alias("cluster_error"))
 
 
 class OnlineKMeans(StreamJob):
@@ -93,7 +92,7 @@ class OnlineKMeans(StreamJob):
 
     def clusters(self) -> OnlineClusters:
         """The state as of the last finished batch."""
-        return OnlineClusters.from_table(self.results.read_batches(self.results.batches()[-1:]), self.num_features)
+        return OnlineClusters.from_table(self.results.read_last_batch(), self.num_features)
 
     def model(self) -> TextClusterModel:
         """The current centers in the form that assigns documents."""

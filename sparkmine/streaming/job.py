@@ -49,10 +49,12 @@ class StreamJob(ABC):
         """The results as of the last finished batch."""
         return self.results.read()
 
-    def start(self, max_files_per_batch: int | None = None, **trigger: str | bool) -> StreamingQuery:
+    def start(
+        self, max_files_per_batch: int | None = None, state_partitions: int | None = None, **trigger: str | bool
+    ) -> StreamingQuery:
         """Start the stream, for example with ``processingTime="1 minute"``.
 
-        The first start fixes the number of state partitions at the session's default parallelism.
+        The first start fixes ``state_partitions`` for good; the default is one per core.
         """
         reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
         if max_files_per_batch is not None:
@@ -63,13 +65,13 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.home}/checkpoint")
             .foreachBatch(self._commit)
         )
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _settings(self.spark, STATE_SETTINGS | partitions):
+        partitions = state_partitions or self.spark.sparkContext.defaultParallelism
+        with _settings(self.spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, max_files_per_batch: int | None = None) -> None:
+    def catch_up(self, max_files_per_batch: int | None = None, state_partitions: int | None = None) -> None:
         """Process the files that have arrived, then stop."""
-        self.start(max_files_per_batch, availableNow=True).awaitTermination()
+        self.start(max_files_per_batch, state_partitions, availableNow=True).awaitTermination()
 
     def _commit(self, rows: DataFrame, batch_id: int) -> None:
         if self.results.has(batch_id):

@@ -46,7 +46,6 @@ class DailyPredictionError(StreamJob):
     result_schema = "rated_day date, ratings bigint, squared_error double, " + ", ".join(
         f"{name} bigint" for name in ERROR_BUCKETS
     )
-    result_keys = ("rated_day",)
 
     def __init__(self, spark: SparkSession, inbox: str, home: str, means: Profiles):
         super().__init__(spark, inbox, home)
@@ -64,11 +63,11 @@ class DailyPredictionError(StreamJob):
             .agg(F.count("*").alias("ratings"), F.sum(error * error).alias("squared_error"), *error_counts(error))
         )
         totals = (F.sum(name).alias(name) for name in added.columns[1:])
-        return added.unionByName(self.results.read()).groupBy("rated_day").agg(*totals)
+        return added.unionByName(self.results.read_last_batch()).groupBy("rated_day").agg(*totals)
 
     def current(self) -> DataFrame:
         rmse = F.sqrt(F.col("squared_error") / F.col("ratings"))
-        return self.results.read().select("rated_day", "ratings", rmse.alias("rmse"), *ERROR_BUCKETS)
+        return self.results.read_last_batch().select("rated_day", "ratings", rmse.alias("rmse"), *ERROR_BUCKETS)
 
 
 class AlsScoring(StreamJob):

@@ -1,28 +1,43 @@
 """Helpers for building inputs and comparing results."""
 
+import io
 import os
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from sparkmine.sources.tables import SCHEMAS, table_path
 
+ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<string>": pa.list_(pa.string()),
+    "array<float>": pa.list_(pa.float32()),
+    "array<double>": pa.list_(pa.float64()),
+}
+
 
 def data_dir(name: str) -> str:
     """A folder of generated tables, such as "sf0.01"."""
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
+def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
+    """The given rows under a schema like ``"id bigint, name string"``."""
+    fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
 def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A DataFrame of the given rows."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
@@ -31,6 +46,13 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, which after an action is the one that ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def report_text(folder: Path | str) -> str:
     """The part files of a report, concatenated in name order."""
     return "".join(part.read_text(encoding="utf-8") for part in sorted(Path(folder).glob("part-*")))
