@@ -61,18 +61,20 @@ def annual_salaries(responses: DataFrame) -> DataFrame:
 def salary_stats(responses: DataFrame) -> DataFrame:
     """Per country: the count, the truncated minimum and maximum, and the mean annual salary to the cent.
 
-    The mean is summed in decimals, so it rounds the same way however the rows are partitioned or batched.
-    Works on streams too.
+    The mean is summed in decimals, so it rounds the same way however the rows are partitioned or batched. In a
+    table, equal answers are counted first and parsed once. A stream allows only one aggregation, so it parses each.
     """
-    exact_salary = annualize(F.col("amount").cast("decimal(25, 9)"), F.col("salary_type"))
+    answers = responses.select("country", "salary", "salary_type")
+    answers = answers.withColumn("count", F.lit(1)) if answers.isStreaming else answers.groupBy(answers.columns).count()
+    exact_total = F.sum(annualize(F.col("amount").cast("decimal(25, 9)"), F.col("salary_type")) * F.col("count"))
     return (
-        annual_salaries(responses)
+        annual_salaries(answers)
         .groupBy("country")
         .agg(
-            F.count("*").alias("respondents"),
+            F.sum("count").alias("respondents"),
             F.min("annual_salary").cast("bigint").alias("min_salary"),
             F.max("annual_salary").cast("bigint").alias("max_salary"),
-            F.round(F.sum(exact_salary) / F.count("*"), 2).cast("double").alias("mean_salary"),
+            F.round(exact_total.cast("decimal(38, 10)") / F.sum("count"), 2).cast("double").alias("mean_salary"),
         )
     )
 
