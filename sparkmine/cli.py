@@ -12,6 +12,7 @@ from sparkmine.operators.als import AlsSettings
 from sparkmine.operators.user_cf import LEGACY_POOL, NeighborRules
 from sparkmine.operators.word_clusters import FEATURES
 from sparkmine.session import build_session
+from sparkmine.sources.deliveries import FORMATS
 from sparkmine.sources.readers import read_basket_items, read_ratings
 from sparkmine.sources.tables import RATING_FEED
 
@@ -106,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
         "iterations": {"type": int},
         "feature": {"choices": FEATURES},
         "algorithm": {"choices": clustering.ALGORITHM_NAMES},
-        "kind": {"choices": loads.PARSERS},
+        "kind": {"choices": FORMATS},
     }
 
     def command(name: str, run: Callable[[SparkSession, Arguments], None], positional: str) -> argparse.ArgumentParser:

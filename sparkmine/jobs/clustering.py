@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators import cluster_summaries as summaries
-from sparkmine.operators.features import HASH_BUCKETS, tfidf_vectors
+from sparkmine.operators.features import HASH_BUCKETS, bucket_weights, weighted_vectors
 from sparkmine.operators.kmeans import ALGORITHMS, BISECTING_KMEANS, KMEANS, Clustering, FitSettings
 from sparkmine.operators.mixture import Mixture, gaussian_mixture
 from sparkmine.operators.text import split_documents
+from sparkmine.operators.text_clusters import TextClusterModel
 from sparkmine.operators.word_clusters import cluster_terms
 from sparkmine.sources.readers import read_corpus
 from sparkmine.sources.reports import write_cluster_report, write_csv_report
@@ -63,14 +64,17 @@ def cluster_documents(
 ) -> DocumentClusterRun:
     """Cluster hashed TF-IDF vectors by k-means (K), bisecting k-means (B) or a Gaussian mixture (G).
 
-    Writes ``assignments`` and the JSON ``report`` under the output path. A mixture also writes its ``model``, the
-    model's parameters as JSON ``components``, and all ``word_counts`` of each cluster.
+    Writes the JSON ``report``, the ``assignments`` and the ``centers`` under the output path; the centers load as a
+    ``TextClusterModel``. A mixture also writes its ``model``, the model's parameters as JSON ``components``, and all
+    ``word_counts`` of each cluster.
     """
     if algorithm not in ALGORITHM_NAMES:
         raise ValueError(f"algorithm must be one of {', '.join(ALGORITHM_NAMES)}, not {algorithm!r}")
     name, settings = ALGORITHM_NAMES[algorithm], FitSettings(k, iterations)
     width = num_features or (MIXTURE_BUCKETS if name == GAUSSIAN_MIXTURE else HASH_BUCKETS)
-    vectors = materialize(tfidf_vectors(split_documents(read_corpus(spark, corpus_path)), width))
+    documents = split_documents(read_corpus(spark, corpus_path))
+    weights = bucket_weights(documents, width)
+    vectors = materialize(weighted_vectors(documents, weights))
     if name == GAUSSIAN_MIXTURE:
         mixture = fit_and_store_mixture(vectors, width, settings, f"{output_path}/model")
         mixture.to_table(spark).write.json(f"{output_path}/components")
@@ -83,6 +87,7 @@ def cluster_documents(
     report = summaries.cluster_report(clusters, assigned, summaries.top_terms_by_count(assigned))
     write_cluster_report(report, name, f"{output_path}/report")
     assigned.drop("words").write.parquet(f"{output_path}/assignments")
+    TextClusterModel(clustering.centers, weights).save(spark, f"{output_path}/centers")
     if name == GAUSSIAN_MIXTURE:
         _write_word_counts(assigned, report, f"{output_path}/word_counts")
     return DocumentClusterRun(report, assigned.drop("words"))

@@ -2,15 +2,12 @@
 
 from pyspark.sql import SparkSession
 
-from sparkmine.sources.deliveries import LoadedLines, load_delivery
-from sparkmine.sources.lines import parse_basket_lines, parse_rating_lines, parse_response_lines
+from sparkmine.sources.deliveries import FORMATS, LoadedLines, load_delivery
 from sparkmine.sources.readers import read_delivery
 
-PARSERS = {"responses": parse_response_lines, "ratings": parse_rating_lines, "baskets": parse_basket_lines}
-
 
 def load_files(spark: SparkSession, kind: str, input_path: str, table_path: str) -> LoadedLines:
     """Load the delivered files that a table does not have yet, setting bad lines aside."""
-    if kind not in PARSERS:
-        raise ValueError(f"kind must be one of {', '.join(PARSERS)}, not {kind!r}")
-    return load_delivery(read_delivery(spark, input_path), PARSERS[kind], table_path)
+    if kind not in FORMATS:
+        raise ValueError(f"kind must be one of {', '.join(FORMATS)}, not {kind!r}")
+    return load_delivery(read_delivery(spark, input_path), FORMATS[kind], table_path)

@@ -11,15 +11,13 @@ from sparkmine.functions.vectors import vector_indices, vector_values
 from sparkmine.kernels.vectors import VectorBlock, nearest, totals_by_nearest
 from sparkmine.operators.cluster_summaries import cluster_sizes
 from sparkmine.operators.features import vector_entries
-from sparkmine.operators.joins import lookup
-from sparkmine.operators.vector_sums import vector_table
+from sparkmine.operators.joins import lookup, lookup_table
+from sparkmine.operators.vector_sums import VectorTable, vector_table
 from sparkmine.workspace import measure
 
 # Centers are sent to every task, so together they may hold at most this many numbers.
 MAX_CENTER_VALUES = 16_000_000
 
-CENTER_SCHEMA = "cluster_id int, bucket int, center_value double"
-
 
 def check_model_size(values: int) -> None:
     """Refuse a model that is too large to send to every task."""
@@ -39,19 +37,8 @@ class Centers:
         """Centers with the ids 1, 2, 3 and so on."""
         return cls(np.arange(1, len(matrix) + 1, dtype=np.int32), matrix)
 
-    @classmethod
-    def from_table(cls, table: DataFrame, width: int) -> "Centers":
-        """Collect a table of the form ``CENTER_SCHEMA`` after checking its size. Missing entries are 0."""
-        table, size = measure(table, clusters=F.approx_count_distinct("cluster_id"))
-        check_model_size(size["clusters"] * width)
-        entries = table.toArrow()
-        ids, rows = np.unique(entries["cluster_id"].to_numpy(), return_inverse=True)
-        matrix = np.zeros((len(ids), width))
-        np.add.at(matrix, (rows, entries["bucket"].to_numpy()), entries["center_value"].to_numpy())
-        return cls(ids, matrix)
-
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """A table of the form ``CENTER_SCHEMA``, zeros included."""
+        """``cluster_id``, ``bucket`` and ``center_value``, zeros included."""
         rows = pa.table({"cluster_id": self.ids, "center": pa.array(list(self.matrix), pa.list_(pa.float64()))})
         return spark.createDataFrame(rows).select("cluster_id", F.posexplode("center").alias("bucket", "center_value"))
 
@@ -85,27 +72,42 @@ class Centers:
 
 
 def group_centers(assigned: DataFrame) -> DataFrame:
-    """The mean vector of each cluster in the form ``CENTER_SCHEMA``, for the buckets that its members use."""
-    sums = vector_entries(assigned, "cluster_id").groupBy("cluster_id", "bucket").agg(F.sum("value").alias("total"))
-    mean = F.col("total") / F.col("cluster_size")
-    return lookup(sums, cluster_sizes(assigned), "cluster_id").select("cluster_id", "bucket", mean.alias("center_value"))
+    """``cluster_id``, ``bucket`` and ``center_value`` of each cluster's mean vector, for the buckets that it uses."""
+    return _means(assigned, lookup_table(cluster_sizes(assigned)))
 
 
 def centers_of(assigned: DataFrame, width: int) -> Centers:
-    """The mean vector of each cluster, including clusters whose members are all zero."""
-    origins = cluster_sizes(assigned).select("cluster_id", F.lit(0), F.lit(0.0))
-    return Centers.from_table(group_centers(assigned).union(origins), width)
+    """Collect the mean vector of each cluster, after checking that they are few enough."""
+    sizes, seen = measure(cluster_sizes(assigned), clusters=F.count("*"))
+    check_model_size(seen["clusters"] * width)
+    ids = np.array(sorted(row.cluster_id for row in sizes.collect()), np.int32)
+    entries = _means(assigned, F.broadcast(sizes)).toArrow()
+    cluster_ids, buckets, values = (column.to_numpy() for column in entries.columns)
+    matrix = np.zeros((len(ids), width))
+    matrix[np.searchsorted(ids, cluster_ids), buckets] = values
+    return Centers(ids, matrix)
 
 
 def refine_centers(vectors: DataFrame, start: Centers, max_iter: int = 20) -> Centers:
-    """K-means from given centers, which ``pyspark.ml`` does not offer. A center without vectors stays where it is."""
-    matrix = start.matrix
+    """K-means from given centers, which ``pyspark.ml`` does not offer."""
     with vector_table(vectors) as table:
-        for _ in range(max_iter if len(matrix) else 0):
-            totals = table.sum(totals_by_nearest, (len(matrix), matrix.shape[1] + 1), matrix)
-            sums, sizes = totals[:, :-1], totals[:, -1:]
-            moved = np.divide(sums, sizes, out=matrix.copy(), where=sizes > 0)
-            if np.allclose(moved, matrix, rtol=1e-14, atol=0):
-                break
-            matrix = moved
-    return Centers(start.ids, matrix)
+        return Centers(start.ids, move_to_means(table, start.matrix, max_iter))
+
+
+def move_to_means(table: VectorTable, matrix: np.ndarray, max_iter: int) -> np.ndarray:
+    """Move each center to the mean of its nearest vectors until none moves. A center without vectors stays."""
+    clusters, width = matrix.shape
+    for _ in range(max_iter if clusters else 0):
+        totals = table.sum(totals_by_nearest, (clusters, width + 1), matrix)
+        sums, sizes = totals[:, :-1], totals[:, -1:]
+        moved = np.divide(sums, sizes, out=matrix.copy(), where=sizes > 0)
+        if np.allclose(moved, matrix, rtol=1e-14, atol=0):
+            break
+        matrix = moved
+    return matrix
+
+
+def _means(assigned: DataFrame, sizes: DataFrame) -> DataFrame:
+    sums = vector_entries(assigned, "cluster_id").groupBy("cluster_id", "bucket").agg(F.sum("value").alias("total"))
+    mean = F.col("total") / F.col("cluster_size")
+    return lookup(sums, sizes, "cluster_id").select("cluster_id", "bucket", mean.alias("center_value"))

@@ -3,6 +3,7 @@
 An itemset table has the sorted ``items`` and their ``support``.
 """
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,9 @@ from sparkmine.workspace import materialize
 BASKETS_PER_CHUNK = 50_000
 MIN_CHUNKS = 4
 
+# With a smaller share of the threshold per chunk, nearly every subset of a basket would become a candidate.
+MIN_CHUNK_SUPPORT = 5
+
 # A set at the threshold is expected this often in the sample, which puts its standard error at about 6%.
 SAMPLED_SUPPORT = 250
 SAMPLE_RESOLUTION = 1 << 40
@@ -45,7 +49,9 @@ def verified_candidates(
 ) -> DataFrame:
     """``son_candidates`` with their ``support`` in all baskets and whether each ``is_frequent``."""
     threshold = absolute_support(support, baskets.count)
-    chunks = chunks or max(MIN_CHUNKS, -(-baskets.count // BASKETS_PER_CHUNK))
+    if chunks is None:
+        by_size = max(MIN_CHUNKS, math.ceil(baskets.count / BASKETS_PER_CHUNK))
+        chunks = min(by_size, max(1, threshold // MIN_CHUNK_SUPPORT))
     counted = count_itemsets(baskets.rows, son_candidates(baskets, threshold, chunks))
     return counted.withColumn("is_frequent", F.col("support") >= threshold)
 

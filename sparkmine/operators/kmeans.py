@@ -39,8 +39,8 @@ class Clustering:
 
 def kmeans(vectors: DataFrame, settings: FitSettings = FitSettings()) -> Clustering:
     """Fit Euclidean k-means and assign each vector to its nearest center. There may be fewer than ``k`` centers."""
-    if not _is_fittable(vectors, settings):
-        return _no_clusters(vectors)
+    if trivial := _trivial_clustering(vectors, settings):
+        return trivial
     model = KMeans(k=settings.k, maxIter=settings.max_iter, seed=settings.seed).fit(vectors.select("features"))
     centers = Centers.numbered(np.array(model.clusterCenters()))
     return Clustering(centers, centers.assign(vectors))
@@ -48,8 +48,8 @@ def kmeans(vectors: DataFrame, settings: FitSettings = FitSettings()) -> Cluster
 
 def bisecting_kmeans(vectors: DataFrame, settings: FitSettings = FitSettings()) -> Clustering:
     """Split the vectors top-down. Each goes to the leaf that the splits lead it to, which need not be the nearest."""
-    if not _is_fittable(vectors, settings):
-        return _no_clusters(vectors)
+    if trivial := _trivial_clustering(vectors, settings):
+        return trivial
     estimator = BisectingKMeans(k=settings.k, maxIter=settings.max_iter, seed=settings.seed, predictionCol="leaf")
     model = estimator.fit(vectors.select("features"))
     centers = Centers.numbered(np.array(model.clusterCenters()))
@@ -90,13 +90,13 @@ def sweep_k(vectors: DataFrame, ks: Sequence[int], settings: FitSettings = FitSe
     )
 
 
-def _is_fittable(vectors: DataFrame, settings: FitSettings) -> bool:
-    sample = vectors.select("features").first()
-    if sample is not None:
-        check_model_size(settings.k * sample.features.size)
-    return sample is not None
-
-
-def _no_clusters(vectors: DataFrame) -> Clustering:
-    centers = Centers.numbered(np.empty((0, 0)))
+def _trivial_clustering(vectors: DataFrame, settings: FitSettings) -> Clustering | None:
+    """The result for fewer than two distinct vectors, on which ``pyspark.ml`` fails. Also checks the model's size."""
+    marked = vectors.select("features", F.xxhash64(F.unwrap_udt("features")).alias("mark"))
+    firsts = marked.head(2)
+    if firsts:
+        check_model_size(settings.k * firsts[0].features.size)
+        if firsts[0].mark != firsts[-1].mark or not marked.where(F.col("mark") != firsts[0].mark).isEmpty():
+            return None
+    centers = Centers.numbered(firsts[0].features.toArray()[None] if firsts else np.empty((0, 0)))
     return Clustering(centers, centers.assign(vectors))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sparkmine.functions.vectors import vector_indices, vector_values
 from sparkmine.kernels.gaussians import Densities
 from sparkmine.kernels.vectors import VectorBlock
-from sparkmine.operators.centers import Centers, check_model_size
+from sparkmine.operators.centers import Centers, check_model_size, move_to_means
 from sparkmine.operators.kmeans import FitSettings
 from sparkmine.operators.vector_sums import VectorTable, vector_table
 
@@ -23,6 +23,9 @@ from sparkmine.operators.vector_sums import VectorTable, vector_table
 RELATIVE_VARIANCE_FLOOR = 1e-6
 ABSOLUTE_VARIANCE_FLOOR = 1e-12
 
+# The components start from this many iterations of k-means.
+START_ITERATIONS = 3
+
 # The fit stops once an iteration gains less log-likelihood per vector than this.
 TOLERANCE = 1e-3
 
@@ -45,11 +48,11 @@ class Mixture:
     def memberships(self, vectors: DataFrame) -> DataFrame:
         """Add an array with each component's posterior as ``probabilities``."""
         components, width = self.means.shape
-        densities = self.densities()
+        densities = vectors.sparkSession.sparkContext.broadcast(self.densities())
 
         @F.arrow_udf("array<double>")
         def posteriors(indices: pa.Array, values: pa.Array) -> pa.Array:
-            shares, _ = densities.posteriors(VectorBlock(indices, values).dense(width))
+            shares, _ = densities.value.posteriors(VectorBlock(indices, values).dense(width))
             return pa.ListArray.from_arrays(np.arange(len(shares) + 1, dtype=np.int32) * components, shares.ravel())
 
         features = F.col("features")
@@ -105,14 +108,13 @@ def gaussian_mixture(vectors: DataFrame, width: int, settings: FitSettings = Fit
     """Fit ``k`` Gaussians to ``features`` of the given width, or as many as there are distinct vectors."""
     check_model_size(settings.k * width * width)
     with vector_table(vectors) as table:
-        starts = table.sample(settings.k, width, settings.seed)
+        starts = move_to_means(table, table.sample(settings.k, width, settings.seed), START_ITERATIONS)
         if not len(starts):
             return _empty_mixture()
-        overall, _ = _improve(table, Mixture(np.ones(1), starts[:1], np.eye(width)[None]), np.zeros((width, width)))
-        floor = np.diag(RELATIVE_VARIANCE_FLOOR * np.diag(overall.covariances[0]) + ABSOLUTE_VARIANCE_FLOOR)
-        components = len(starts)
-        mixture = Mixture(np.full(components, 1 / components), starts, (overall.covariances + floor).repeat(components, 0))
-        previous = -np.inf
+        overall, _ = _improve(table, _spheres(starts[:1], 1.0), floor=np.zeros(width))
+        floor = RELATIVE_VARIANCE_FLOOR * np.diag(overall.covariances[0]) + ABSOLUTE_VARIANCE_FLOOR
+        # Such narrow spheres give each vector wholly to its nearest start in the first iteration.
+        mixture, previous = _spheres(starts, floor.mean()), -np.inf
         for _ in range(settings.max_iter):
             mixture, likelihood = _improve(table, mixture, floor)
             if abs(likelihood - previous) < TOLERANCE:
@@ -124,15 +126,23 @@ def gaussian_mixture(vectors: DataFrame, width: int, settings: FitSettings = Fit
 def _improve(table: VectorTable, mixture: Mixture, floor: np.ndarray) -> tuple[Mixture, float]:
     """One iteration. Also returns the mean log-likelihood under the mixture that it started from."""
     components, width = mixture.means.shape
-    densities = mixture.densities()
-    sums = table.sum(lambda block: np.append(*densities.moments(block.dense(width))), (components * (width + 1) ** 2 + 1,))
+
+    def block_sums(block: VectorBlock, densities: Densities) -> np.ndarray:
+        return np.append(*densities.moments(block.dense(width)))
+
+    sums = table.sum(block_sums, (components * (width + 1) ** 2 + 1,), mixture.densities())
     moments, likelihood = sums[:-1].reshape(components, width + 1, width + 1), sums[-1]
     masses = np.maximum(moments[:, 0, 0], np.finfo(float).eps)
     moments = (moments + moments.transpose(0, 2, 1)) / (2 * masses[:, None, None])
     shifts = moments[:, 0, 1:]
-    covariances = moments[:, 1:, 1:] - shifts[:, :, None] * shifts[:, None, :] + floor
+    covariances = moments[:, 1:, 1:] - shifts[:, :, None] * shifts[:, None, :] + np.diag(floor)
     return Mixture(masses / masses.sum(), mixture.means + shifts, covariances), likelihood / masses.sum()
 
 
+def _spheres(means: np.ndarray, variance: float) -> Mixture:
+    components, width = means.shape
+    return Mixture(np.full(components, 1 / components), means, np.tile(variance * np.eye(width), (components, 1, 1)))
+
+
 def _empty_mixture() -> Mixture:
     return Mixture(np.empty(0), np.empty((0, 0)), np.empty((0, 0, 0)))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmine.operators.joins import lookup
+from sparkmine.operators.joins import lookup, lookup_table
 from sparkmine.workspace import measure
 
 Order = Sequence[str | Column]
@@ -32,7 +32,7 @@ def number_within(df: DataFrame, group: str, order_by: Order, name: str) -> Data
     numbered = number_rows(df, [group, *order_by], name)
     groups = numbered.groupBy(group).agg(F.min(name).alias("_first"), F.count("*").alias("group_size"))
     in_group = F.col(name) - F.col("_first") + 1
-    return lookup(numbered, groups, group).select(*df.columns, in_group.alias(name), "group_size")
+    return lookup(numbered, lookup_table(groups), group).select(*df.columns, in_group.alias(name), "group_size")
 
 
 def running_total(df: DataFrame, order_by: Order, amount: Column, name: str) -> DataFrame:

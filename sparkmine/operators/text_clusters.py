@@ -1,0 +1,36 @@
+"""Clusters of documents in a form that can be saved and applied to new texts."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from sparkmine.operators.centers import Centers
+from sparkmine.operators.features import weighted_vectors
+
+MODEL_SCHEMA = "ids array<int>, centers array<double>, weights array<double>"
+
+
+@dataclass(frozen=True)
+class TextClusterModel:
+    """Centers in hashed TF-IDF space, with the bucket weights that turn a new text into a vector of that space."""
+
+    centers: Centers
+    weights: np.ndarray
+
+    def assign(self, documents: DataFrame) -> DataFrame:
+        """``doc_id``, the nearest ``cluster_id`` and the ``sq_distance`` from it."""
+        vectors = weighted_vectors(documents, self.weights)
+        return self.centers.assign(vectors).select("doc_id", "cluster_id", "sq_distance")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a Parquet table with one row."""
+        row = {"ids": [self.centers.ids], "centers": [self.centers.matrix.ravel()], "weights": [self.weights]}
+        spark.createDataFrame(pa.table(row)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TextClusterModel":
+        """Read a model that ``save`` wrote."""
+        ids, centers, weights = spark.read.schema(MODEL_SCHEMA).parquet(path).first()
+        return cls(Centers(np.array(ids, np.int32), np.reshape(centers, (-1, len(weights)))), np.array(weights))

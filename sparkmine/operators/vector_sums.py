@@ -41,12 +41,18 @@ class VectorTable:
         while count > self._fan_in:
             count = math.ceil(count / self._fan_in)
             parts = parts.repartition(count).mapInArrow(add_sums, "part binary")
-        return _total((row.part for row in parts.collect()), size).reshape(shape)
+        total = _total((row.part for row in parts.collect()), size)
+        shared.destroy()
+        return total.reshape(shape)
 
     def sample(self, count: int, width: int, seed: int) -> np.ndarray:
-        """Up to ``count`` distinct vectors, drawn by a hash so that the partitioning does not matter."""
-        draw = F.xxhash64("indices", "values", F.lit(seed))
-        drawn = self._entries.distinct().orderBy(draw).limit(count).toArrow()
+        """Up to ``count`` distinct vectors, drawn by a hash so that the partitioning does not matter.
+
+        The winning hashes are found first, so that only the drawn vectors are ever shuffled.
+        """
+        marked = self._entries.withColumn("draw", F.xxhash64("indices", "values", F.lit(seed)))
+        winners = [row.draw for row in marked.select("draw").distinct().orderBy("draw").limit(count).collect()]
+        drawn = marked.where(F.col("draw").isin(winners)).distinct().toArrow().sort_by("draw").drop_columns("draw")
         return VectorBlock(*(column.combine_chunks() for column in drawn.columns)).dense(width)
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators import centers
-from sparkmine.operators.cluster_summaries import cluster_members, cluster_report, top_terms_by_count
+from sparkmine.operators.cluster_summaries import cluster_members, cluster_report, cluster_word_counts, top_terms_by_count
 from sparkmine.operators.features import HASH_BUCKETS, tfidf_vectors
+from sparkmine.operators.ordering import number_within
 from sparkmine.plans.text import review_documents
 from sparkmine.sources.reports import read_cluster_report, write_cluster_report
 from sparkmine.sources.tables import read_table
@@ -25,6 +26,13 @@ def group_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_stars(top).select("stars", "rank_no", "word", "occurrences")
 
 
+def group_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All words of each star rating with their counts, numbered from the most frequent down."""
+    counts = cluster_word_counts(by_stars(review_documents(spark, data_dir)))
+    ranked = number_within(counts, "cluster_id", [F.desc("occurrences"), "word"], "rank_no")
+    return _as_stars(ranked).select("stars", "rank_no", "word", "occurrences")
+
+
 def group_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of each star rating in order: the table from which cluster membership is plotted."""
     reviews = read_table(spark, data_dir, "review_texts").where(F.col("text").isNotNull()).drop("text")

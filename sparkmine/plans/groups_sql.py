@@ -54,6 +54,13 @@ doc_lengths AS MATERIALIZED (
 
 TOP_WORDS = f"WITH {WORDS}, {_TOP_WORDS} SELECT * FROM top_words"
 
+WORD_COUNTS = f"""
+WITH {WORDS}
+SELECT stars, row_number() OVER (PARTITION BY stars ORDER BY count(*) DESC, word) AS rank_no, word,
+       count(*) AS occurrences
+FROM words WHERE stars IS NOT NULL GROUP BY stars, word
+"""
+
 MEMBERS = """
 SELECT doc_id, stars, row_number() OVER (PARTITION BY stars ORDER BY doc_id) AS member_no,
        count(*) OVER (PARTITION BY stars) AS cluster_size

@@ -53,6 +53,12 @@ def son_chunk_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.select(_joined(), "chunks_hit", "support", "is_frequent")
 
 
+def son_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``frequent_itemsets_report``, found by mining chunks and verifying their candidates."""
+    ordered = _write_report(spark, data_dir, scratch_path(spark, "itemsets"), method="son")
+    return ordered.select(_joined(), "set_size", "support", "row_no")
+
+
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets and their supports, estimated from a sample of baskets as a preview of an exact run."""
     return itemsets.estimate_itemsets(_rows(spark, data_dir)).select(_joined(), _set_size(), "estimated_support")
@@ -103,8 +109,8 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_items(read_table(spark, data_dir, "basket_items"))
 
 
-def _write_report(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    return report_itemsets(spark, table_path(data_dir, "basket_items"), SupportRule(), path)
+def _write_report(spark: SparkSession, data_dir: str, path: str, method: str = "projection") -> DataFrame:
+    return report_itemsets(spark, table_path(data_dir, "basket_items"), SupportRule(), path, method)
 
 
 def _joined(name: str = "itemset", separator: str = ",") -> Column:

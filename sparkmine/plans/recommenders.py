@@ -3,7 +3,9 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sparkmine.functions.numbers import round_score
 from sparkmine.jobs.ratings import predict_with_als, predict_with_neighbors
 from sparkmine.operators import als, user_cf
 from sparkmine.operators.cold_start import baseline_predictions, unpredicted_pairs
@@ -12,6 +14,8 @@ from sparkmine.operators.ratings import PAIR, Profiles, average_ratings, mean_ra
 from sparkmine.operators.recommendations import top_recommendations
 from sparkmine.parallelism import run_concurrently
 from sparkmine.plans.ratings import training_matrix
+from sparkmine.sources.lines import read_lines
+from sparkmine.sources.reports import USER_CF_HEADER, write_predictions
 from sparkmine.sources.tables import read_table, table_path
 from sparkmine.workspace import materialize, scratch_path, write_table
 
@@ -41,6 +45,14 @@ def fallback_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_histogram(predicted.withColumn("error", absolute_error())).drop("test_rows")
 
 
+def fallback_prediction_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline's predictions as a prediction file, read back line by line with the header first."""
+    path = scratch_path(spark, "baseline-predictions")
+    rounded = fallback_predictions(spark, data_dir).withColumn("prediction", round_score(F.col("prediction")))
+    write_predictions(rounded, path, USER_CF_HEADER)
+    return read_lines(spark, path).drop("file_name")
+
+
 def neighbor_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence behind each user-based prediction: the neighbors, their weights and their ratings."""
     return user_cf.neighbor_ratings(requested_pairs(_test(spark, data_dir)), training_matrix(spark, data_dir))
@@ -67,11 +79,16 @@ def user_cf_pooled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_neighbors(spark, data_dir, POOLED_RULES).select(*PAIR, "prediction")
 
 
+def user_cf_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test rating beside its user-based prediction, for finding where the recommender is furthest off."""
+    test = _test(spark, data_dir)
+    scored = join_actuals(test, user_cf.recommend_user_cf(_train(spark, data_dir), test))
+    return scored.select("line_no", *PAIR, "stars", "tier", "prediction", "error")
+
+
 def user_cf_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error histogram and RMSE of the user-based recommender."""
-    test = _test(spark, data_dir)
-    predictions = user_cf.recommend_user_cf(_train(spark, data_dir), test)
-    return error_histogram(join_actuals(test, predictions)).drop("test_rows")
+    return error_histogram(user_cf_errors(spark, data_dir)).drop("test_rows")
 
 
 def als_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

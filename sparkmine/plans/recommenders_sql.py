@@ -79,6 +79,13 @@ BASELINE_PREDICTIONS = f"WITH {_PAIRS} SELECT user_id, business_id, fallback_tie
 
 BASELINE_ERRORS = _error_histogram(BASELINE_PREDICTIONS)
 
+BASELINE_PREDICTION_LINES = f"""
+SELECT 0::BIGINT AS line_id, 'UserId,BusinessId,Pred_rating' AS line
+UNION ALL
+SELECT row_number() OVER (ORDER BY user_id, business_id), concat_ws(',', user_id, business_id, round(prediction, 9))
+FROM ({BASELINE_PREDICTIONS})
+"""
+
 NEIGHBOR_RATINGS = f"WITH {_PAIRS}, {_evidence_from('train')} SELECT * FROM evidence"
 
 USER_CF_PREDICTIONS = f"""
@@ -86,6 +93,11 @@ WITH {_PAIRS}, {_evidence_from("train")}, {_predictions_from(_WEIGHTED)}
 SELECT user_id, business_id, tier, prediction FROM predictions
 """
 
+SCORED_USER_CF_PREDICTIONS = f"""
+SELECT line_no, user_id, business_id, stars, tier, prediction, round(abs(stars - prediction), 9) AS "error"
+FROM test_ratings JOIN ({USER_CF_PREDICTIONS}) USING (user_id, business_id) WHERE {VALID}
+"""
+
 USER_CF_ERRORS = _error_histogram(USER_CF_PREDICTIONS)
 
 NEAREST_PREDICTIONS = f"""

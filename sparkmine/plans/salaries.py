@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmine.jobs.salaries import compare_layouts, count_salaries, summarize_salaries
 from sparkmine.operators import partitions, salaries
+from sparkmine.sources.lines import read_lines
 from sparkmine.sources.tables import read_table, table_path
 from sparkmine.workspace import scratch_path, write_table
 
@@ -47,3 +48,15 @@ def country_keyed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each country lands when the responses are split in two by country, and how uneven the halves are."""
     countries = salaries.countries_with_salary(read_table(spark, data_dir, RESPONSES))
     return partitions.keyed_partitions(countries, "country").withColumnRenamed("rows", "respondents")
+
+
+def response_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many responses with a salary each partition holds as the table is read, empty partitions included."""
+    return partitions.partition_profile(salaries.countries_with_salary(read_table(spark, data_dir, RESPONSES)))
+
+
+def salary_count_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV report of the salary counts as read back from its files, line by line."""
+    report = scratch_path(spark, "salary-counts")
+    count_salaries(spark, table_path(data_dir, RESPONSES), report)
+    return read_lines(spark, report).drop("file_name")

@@ -21,6 +21,11 @@ UNION ALL
 SELECT 1 + row_number() OVER (ORDER BY label NULLS FIRST), label, count(*) FROM kept GROUP BY label
 """
 
+SALARY_COUNT_LINES = f"""
+SELECT row_no - 1 AS line_id, concat('"', replace(label, '"', '""'), '","', respondents, '"') AS line
+FROM ({SALARY_COUNTS})
+"""
+
 ANNUAL_SALARIES = f"WITH {_ANNUAL} SELECT respondent, country, amount, annual_salary FROM annual"
 
 SALARY_STATS = f"""

@@ -7,6 +7,7 @@ from sparkmine.operators.als import als_fit
 from sparkmine.operators.batching import time_order
 from sparkmine.operators.centers import centers_of
 from sparkmine.operators.features import HASH_BUCKETS, bucket_weights, weighted_vectors
+from sparkmine.operators.text_clusters import TextClusterModel
 from sparkmine.plans.groups import by_stars
 from sparkmine.plans.ratings import training_matrix
 from sparkmine.plans.recommenders import training_means
@@ -14,7 +15,7 @@ from sparkmine.plans.text import review_documents
 from sparkmine.sources.tables import read_table
 from sparkmine.streaming.backfill import backfill
 from sparkmine.streaming.baskets import WatchedSetSupport
-from sparkmine.streaming.clusters import ClusterAssignment, OnlineKMeans, TextClusterModel
+from sparkmine.streaming.clusters import ClusterAssignment, OnlineKMeans
 from sparkmine.streaming.job import StreamJob
 from sparkmine.streaming.ratings import AlsScoring, BusinessMeans, DailyPredictionError, LatestRatings
 from sparkmine.streaming.salaries import SalaryStats

@@ -6,14 +6,30 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.operators.joins import lookup
+from sparkmine.operators.joins import lookup, lookup_table
 from sparkmine.sources.batch_table import BatchTable
-from sparkmine.sources.lines import BLANK, HEADER, OK
+from sparkmine.sources.lines import BLANK, HEADER, OK, parse_basket_lines, parse_rating_lines, parse_response_lines
+from sparkmine.sources.tables import LINES
 
 # The status of the one extra row per file that records it as loaded.
 RECEIPT = "receipt"
 
 
+@dataclass(frozen=True)
+class LineFormat:
+    """A parser of lines and the fields that it adds."""
+
+    parse: Callable[[DataFrame], DataFrame]
+    fields: str
+
+
+FORMATS = {
+    "responses": LineFormat(parse_response_lines, "country string, salary string, salary_type string"),
+    "ratings": LineFormat(parse_rating_lines, "user_id string, business_id string, stars double"),
+    "baskets": LineFormat(parse_basket_lines, "basket_id string, item string"),
+}
+
+
 @dataclass(frozen=True)
 class LoadedLines:
     """All lines loaded so far. They are stored by status, so each view reads only its own folders."""
@@ -32,19 +48,21 @@ class LoadedLines:
         return bad.select("line_id", "file_name", "status", "line")
 
 
-def load_delivery(lines: DataFrame, parse: Callable[[DataFrame], DataFrame], path: str) -> LoadedLines:
+def load_delivery(lines: DataFrame, line_format: LineFormat, path: str) -> LoadedLines:
     """Parse the files in ``lines`` that the table at ``path`` does not have yet, and add them to it.
 
     Good rows, bad lines and the receipts of their files go into one commit. A stop therefore loads all of them or
     none, and a rerun skips exactly the files that have a receipt.
     """
-    table = BatchTable(lines.sparkSession, path, parse(lines).schema, partition_by=["status"])
+    schema = f"{LINES}, status string, {line_format.fields}"
+    table = BatchTable(lines.sparkSession, path, schema, partition_by=["status"])
     status = F.col("status")
     loads = len(table.batches())
     if loads:
-        lines = lookup(lines, table.read().where(status == RECEIPT).select("file_name"), "file_name", "left_anti")
+        loaded_files = lookup_table(table.read().where(status == RECEIPT).select("file_name"))
+        lines = lookup(lines, loaded_files, "file_name", "anti")
     if not loads or not lines.isEmpty():
-        parsed = parse(lines).withColumn("line", F.when(status != OK, F.col("line")))
+        parsed = line_format.parse(lines).withColumn("line", F.when(status != OK, F.col("line")))
         receipts = lines.select("file_name").distinct().withColumn("status", F.lit(RECEIPT))
         table.commit(parsed.unionByName(receipts, allowMissingColumns=True), f"load-{loads}")
     return LoadedLines(table.read().where(status != RECEIPT))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparkmine.functions.numbers import parse_decimal
 from sparkmine.functions.ratings import MAX_STARS, MIN_STARS
 from sparkmine.functions.text import covers_line, null_if_empty, raw_csv_fields, unquote
-from sparkmine.operators.joins import lookup
+from sparkmine.operators.joins import lookup, lookup_table
 from sparkmine.operators.ordering import running_total
 from sparkmine.workspace import materialize
 
@@ -45,7 +45,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     split = ["file_name", "split_start"]
     lines = materialize(scan_lines(spark, path))
     splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("scan_position").alias("last_position"))
-    splits = running_total(splits, split, F.col("lines"), "lines_so_far")
+    splits = lookup_table(running_total(splits, split, F.col("lines"), "lines_so_far"))
     line_id = F.col("lines_so_far") - 1 - (F.col("last_position") - F.col("scan_position"))
     return lookup(lines, splits, split).select(line_id.alias("line_id"), "file_name", "line")
 
@@ -54,7 +54,7 @@ def parse_response_lines(lines: DataFrame) -> DataFrame:
     """Read quoted CSV lines into ``country``, ``salary`` and ``salary_type``, each by its own file's header."""
     line, fields = F.col("line"), F.col("fields")
     header_names = F.transform(fields, unquote)
-    headers = (
+    headers = lookup_table(
         _file_headers(lines)
         .withColumn("fields", raw_csv_fields(F.col("header")))
         .select(
@@ -88,7 +88,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         .otherwise(BAD_STARS)
     )
     values = {"user_id": user, "business_id": business, "stars": stars}
-    return _classified(lookup(lines, _file_headers(lines), "file_name"), status, values)
+    return _classified(lookup(lines, lookup_table(_file_headers(lines)), "file_name"), status, values)
 
 
 def parse_basket_lines(lines: DataFrame) -> DataFrame:

@@ -1,45 +1,18 @@
 """Streaming jobs that put arriving reviews into clusters."""
 
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.operators.centers import CENTER_SCHEMA, Centers
-from sparkmine.operators.features import HASH_BUCKETS, weighted_vectors
+from sparkmine.operators.features import HASH_BUCKETS
 from sparkmine.operators.kmeans import FitSettings
 from sparkmine.operators.online_kmeans import STATE_SCHEMA, OnlineClusters
 from sparkmine.operators.text import split_documents
+from sparkmine.operators.text_clusters import TextClusterModel
 from sparkmine.sources import tables
 from sparkmine.sources.batch_table import BatchTable
 from sparkmine.streaming.job import StreamJob
 
 
-@dataclass(frozen=True)
-class TextClusterModel:
-    """Centers in hashed TF-IDF space, with the bucket weights that turn a new text into a vector of that space."""
-
-    centers: Centers
-    weights: np.ndarray
-
-    def assign(self, documents: DataFrame) -> DataFrame:
-        """``doc_id``, the nearest ``cluster_id`` and the ``sq_distance`` from it."""
-        return self.centers.assign(weighted_vectors(documents, self.weights)).select("doc_id", "cluster_id", "sq_distance")
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the centers and the weights as two Parquet tables."""
-        self.centers.to_table(spark).write.parquet(f"{path}/centers")
-        spark.createDataFrame(pa.table({"weights": [self.weights]})).write.parquet(f"{path}/weights")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "TextClusterModel":
-        """Read a model that ``save`` wrote."""
-        weights = np.array(spark.read.schema("weights array<double>").parquet(f"{path}/weights").first().weights)
-        return cls(Centers.from_table(spark.read.schema(CENTER_SCHEMA).parquet(f"{path}/centers"), len(weights)), weights)
-
-
 class ClusterAssignment(StreamJob):
     """Appends each review's nearest saved center to ``assignments``, and keeps every cluster's size and error."""
 

@@ -56,6 +56,13 @@ def test_planted_groups_are_recovered(spark, blobs, fit):
     np.testing.assert_allclose(column(clustering.assigned, "sq_distance"), distances, atol=1e-9)
 
 
+@pytest.mark.parametrize("fit", [kmeans, bisecting_kmeans])
+@pytest.mark.parametrize("copies", [0, 3])
+def test_copies_of_one_vector_form_one_cluster(spark, fit, copies):
+    assigned = fit(vectors_of(spark, np.ones((copies, 2)))).assigned
+    assert rows_of(assigned, "cluster_id", "sq_distance") == [(1, 0.0)] * copies
+
+
 def test_sums_over_many_partitions_go_through_a_tree(spark, blobs):
     points, _ = blobs
     with vector_table(vectors_of(spark, points).repartition(9), fan_in=2) as table:

@@ -31,6 +31,7 @@ STATED_RESULTS = {
     salaries.salary_stats_report: salaries_sql.NUMBERED_SALARY_STATS,
     salaries.annual_salaries: salaries_sql.ANNUAL_SALARIES,
     salaries.salary_type_counts: salaries_sql.SALARY_TYPE_COUNTS,
+    salaries.salary_count_file: salaries_sql.SALARY_COUNT_LINES,
     loads.survey_csv_load: loads_sql.PARSED_RESPONSE_LINES,
     loads.rating_lines_load: loads_sql.PARSED_RATING_LINES,
     loads.basket_lines_load: loads_sql.BASKET_LOAD_SUMMARY,
@@ -48,17 +49,20 @@ STATED_RESULTS = {
     recommenders.cold_start_pairs: recommenders_sql.COLD_START_PAIRS,
     recommenders.fallback_predictions: recommenders_sql.BASELINE_PREDICTIONS,
     recommenders.fallback_error_report: recommenders_sql.BASELINE_ERRORS,
+    recommenders.fallback_prediction_file: recommenders_sql.BASELINE_PREDICTION_LINES,
     recommenders.neighbor_ratings: recommenders_sql.NEIGHBOR_RATINGS,
     recommenders.user_cf_rating_predictions: recommenders_sql.USER_CF_PREDICTIONS,
     recommenders.user_cf_nearest_predictions: recommenders_sql.NEAREST_PREDICTIONS,
     recommenders.user_cf_legacy_predictions: recommenders_sql.LEGACY_PREDICTIONS,
     recommenders.user_cf_pooled_predictions: recommenders_sql.POOLED_PREDICTIONS,
     recommenders.user_cf_error_report: recommenders_sql.USER_CF_ERRORS,
+    recommenders.user_cf_errors: recommenders_sql.SCORED_USER_CF_PREDICTIONS,
     itemsets.basket_sets: itemsets_sql.BASKET_SETS,
     itemsets.frequent_items: itemsets_sql.FREQUENT_ITEMS,
     itemsets.frequent_itemsets_report: itemsets_sql.FREQUENT_ITEMSETS,
     itemsets.itemset_report_lines: itemsets_sql.REPORT_LINES,
     itemsets.son_chunk_candidates: itemsets_sql.CHUNK_CANDIDATES,
+    itemsets.son_frequent_itemsets: itemsets_sql.FREQUENT_ITEMSETS,
     itemsets.watched_set_support: itemsets_sql.WATCHED_SUPPORT,
     itemsets.maximal_itemsets: itemsets_sql.MAXIMAL_ITEMSETS,
     itemsets.association_rules: itemsets_sql.ASSOCIATION_RULES,
@@ -78,6 +82,7 @@ STATED_RESULTS = {
     word_clusters.word_seed_assignment: word_clusters_sql.SEED_ASSIGNMENT,
     word_clusters.word_kmeans_assignments: word_clusters_sql.ASSIGNMENT_BY_MEAN_TFIDF,
     groups.group_top_words: groups_sql.TOP_WORDS,
+    groups.group_word_counts: groups_sql.WORD_COUNTS,
     groups.group_members: groups_sql.MEMBERS,
     groups.group_centers: groups_sql.CENTERS,
     groups.group_cluster_report: groups_sql.CLUSTER_REPORT,

@@ -15,9 +15,10 @@ from sparkmine.operators.features import tfidf_vectors
 from sparkmine.operators.kmeans import FitSettings
 from sparkmine.operators.ratings import Profiles
 from sparkmine.operators.text import split_documents
+from sparkmine.operators.text_clusters import TextClusterModel
 from sparkmine.sources.tables import TEXTS, WATCHED_SETS
 from sparkmine.streaming.baskets import WatchedSetSupport
-from sparkmine.streaming.clusters import ClusterAssignment, OnlineKMeans, TextClusterModel
+from sparkmine.streaming.clusters import ClusterAssignment, OnlineKMeans
 from sparkmine.streaming.job import StreamJob
 from sparkmine.streaming.ratings import AlsScoring, BusinessMeans, DailyPredictionError, LatestRatings
 from sparkmine.streaming.salaries import SalaryStats
