@@ -9,15 +9,35 @@ from pyspark.sql import SparkSession
 from sparkmine.jobs import clustering, itemsets, loads, ratings, salaries
 from sparkmine.jobs.rating_stores import RatingStore, SimilarityStore
 from sparkmine.operators.als import AlsSettings
+from sparkmine.operators.ratings import Profiles
 from sparkmine.operators.user_cf import LEGACY_POOL, NeighborRules
 from sparkmine.operators.word_clusters import FEATURES
 from sparkmine.session import build_session
 from sparkmine.sources.deliveries import FORMATS
 from sparkmine.sources.readers import read_basket_items, read_ratings
-from sparkmine.sources.tables import RATING_FEED
+from sparkmine.sources.tables import RATING_FEED, WATCHED_SETS
+from sparkmine.streaming.baskets import WatchedSetSupport
+from sparkmine.streaming.clusters import ClusterAssignment, OnlineKMeans
+from sparkmine.streaming.job import StreamJob
+from sparkmine.streaming.ratings import AlsScoring, BusinessMeans, DailyPredictionError, LatestRatings
+from sparkmine.streaming.salaries import SalaryStats
+from sparkmine.streaming.text import WordStatistics
 
 Arguments = argparse.Namespace
 
+# Each streaming job, and how it gets its fixed input from the path given with --using.
+STREAM_JOBS = {
+    "salary-stats": (SalaryStats, None),
+    "business-means": (BusinessMeans, None),
+    "latest-ratings": (LatestRatings, None),
+    "daily-error": (DailyPredictionError, lambda spark, train: Profiles.from_rows(read_ratings(spark, train))),
+    "als-scoring": (AlsScoring, lambda _, model_path: model_path),
+    "watched-sets": (WatchedSetSupport, lambda spark, sets: spark.read.schema(WATCHED_SETS).parquet(sets)),
+    "word-statistics": (WordStatistics, None),
+    "cluster-assignment": (ClusterAssignment, lambda _, model_path: model_path),
+    "online-kmeans": (OnlineKMeans, None),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
@@ -46,6 +66,11 @@ def _als(spark: SparkSession, args: Arguments) -> None:
     print(*ratings.predict_with_als(spark, args.train, args.test, args.output, settings).error_report, sep="\n")
 
 
+def _train_als(spark: SparkSession, args: Arguments) -> None:
+    """Train the matrix factorization and save it for later scoring."""
+    ratings.train_als(spark, args.train, args.model, AlsSettings(args.rank, args.iterations, args.reg, args.seed))
+
+
 def _user_cf(spark: SparkSession, args: Arguments) -> None:
     """Predict the test ratings from similar users."""
     rules = NeighborRules(args.nearest, args.later_only, args.zero_offset, LEGACY_POOL if args.legacy_pool else None)
@@ -91,6 +116,25 @@ def _merge_baskets(spark: SparkSession, args: Arguments) -> None:
     trends.groupBy("trend").count().show()
 
 
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Keep a result table under HOME current with the Parquet files that arrive in INBOX."""
+    job = _stream_job(spark, args.job, args.inbox, args.home, args.using)
+    if args.every:
+        job.start(args.max_files, processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(args.max_files)
+        job.current().show()
+
+
+def _stream_job(spark: SparkSession, name: str, inbox: str, home: str, using: str | None) -> StreamJob:
+    job_class, read_input = STREAM_JOBS[name]
+    if read_input is None:
+        return job_class(spark, inbox, home)
+    if using is None:
+        raise SystemExit(f"The {name} stream needs --using")
+    return job_class(spark, inbox, home, read_input(spark, using))
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Write the result of a named query, such as itemsets.maximal_itemsets, as Parquet."""
     module, _, function = args.name.partition(".")
@@ -108,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
         "feature": {"choices": FEATURES},
         "algorithm": {"choices": clustering.ALGORITHM_NAMES},
         "kind": {"choices": FORMATS},
+        "job": {"choices": STREAM_JOBS},
     }
 
     def command(name: str, run: Callable[[SparkSession, Arguments], None], positional: str) -> argparse.ArgumentParser:
@@ -129,11 +174,11 @@ def _parser() -> argparse.ArgumentParser:
             help="no field holds a line break, so each file can be split across tasks",
         )
 
-    als = command("als", _als, "train test output")
-    als.add_argument("--rank", type=int, default=AlsSettings.rank)
-    als.add_argument("--iterations", type=int, default=AlsSettings.max_iter)
-    als.add_argument("--reg", type=float, default=AlsSettings.reg, help="regularization per rating")
-    als.add_argument("--seed", type=int, default=AlsSettings.seed)
+    for als in (command("als", _als, "train test output"), command("train-als", _train_als, "train model")):
+        als.add_argument("--rank", type=int, default=AlsSettings.rank)
+        als.add_argument("--iterations", type=int, default=AlsSettings.max_iter)
+        als.add_argument("--reg", type=float, default=AlsSettings.reg, help="regularization per rating")
+        als.add_argument("--seed", type=int, default=AlsSettings.seed)
 
     user_cf = command("user-cf", _user_cf, "train test output")
     user_cf.add_argument("--nearest", type=int, help="use only this many of the most similar raters")
@@ -153,5 +198,11 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--start-from", metavar="TRAIN", help="training ratings to start a new store from")
     merge.add_argument("--with-similarity", action="store_true", help="keep the similarity graph up to date too")
     command("merge-baskets", _merge_baskets, "input batch store")
+
+    stream = command("stream", _stream, "job inbox home")
+    stream.add_argument("--using", metavar="PATH", help="the training ratings, saved model or watched sets to use")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--max-files", type=int, help="the most files per batch")
+
     command("query", _query, "name data_dir output")
     return parser

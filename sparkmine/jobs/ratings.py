@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmine.operators.als import AlsSettings, recommend_als
+from sparkmine.operators.als import AlsSettings, als_fit, recommend_als
 from sparkmine.operators.evaluation import error_histogram, join_actuals
+from sparkmine.operators.ratings import RatingMatrix
 from sparkmine.operators.user_cf import NeighborRules, recommend_user_cf
 from sparkmine.sources import reports
 from sparkmine.sources.readers import read_ratings
@@ -28,6 +29,11 @@ def predict_with_als(
     return _publish(recommend_als(train, test, settings), test, output_path, reports.ALS_HEADER)
 
 
+def train_als(spark: SparkSession, train_path: str, model_path: str, settings: AlsSettings = AlsSettings()) -> None:
+    """Fit the factorization and save it, with the means to fall back on, for ``AlsModel.load``."""
+    als_fit(RatingMatrix.from_rows(read_ratings(spark, train_path)), settings).save(model_path)
+
+
 def predict_with_neighbors(
     spark: SparkSession, train_path: str, test_path: str, output_path: str, rules: NeighborRules = NeighborRules()
 ) -> PredictionRun:

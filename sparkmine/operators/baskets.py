@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from sparkmine.operators.joins import lookup, lookup_table
+from sparkmine.operators.ordering import number_rows
 from sparkmine.workspace import materialize
 
 # Baskets with more rows than this count as oversized.
@@ -55,19 +57,24 @@ class Baskets:
         oversized = materialize(sizes.where(is_oversized))
         return cls(rows, census.get["all"], oversized, census.get["oversized"])
 
+    def set_aside(self, count: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of all baskets but the ``count`` largest oversized ones, and the rows of those."""
+        by_size = number_rows(self.oversized, [F.desc("count"), "basket_id"], "size_rank")
+        largest = lookup_table(by_size.where(F.col("size_rank") <= count).select("basket_id"))
+        return lookup(self.rows, largest, "basket_id", "anti"), lookup(self.rows, largest, "basket_id", "semi")
 
-def build_baskets(rows: DataFrame) -> DataFrame:
+
+def build_baskets(baskets: Baskets) -> DataFrame:
     """Per basket: its distinct ``items`` in order, and its ``item_rows`` with repeats counted.
 
-    Repeats are merged by basket and item first, so the task that builds a basket receives each item once.
+    The repeats in an oversized basket are merged across the cluster first, so its task receives each item once.
     """
-    return (
-        valid_items(rows)
-        .groupBy("basket_id", "item")
-        .count()
-        .groupBy("basket_id")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"), F.sum("count").alias("item_rows"))
-    )
+    rows = baskets.rows.withColumn("count", F.lit(1))
+    if baskets.oversized_count:
+        ordinary, oversized = baskets.set_aside(baskets.oversized_count)
+        rows = ordinary.withColumn("count", F.lit(1)).unionByName(oversized.groupBy("basket_id", "item").count())
+    items = F.sort_array(F.collect_set("item"))
+    return rows.groupBy("basket_id").agg(items.alias("items"), F.sum("count").alias("item_rows"))
 
 
 def frequent_items(rows: DataFrame, support: int | SupportRule = SupportRule()) -> DataFrame:

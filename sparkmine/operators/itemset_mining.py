@@ -43,9 +43,7 @@ def frequent_itemsets(
     set_aside = min(baskets.oversized_count, threshold // 3)
     if not set_aside:
         return _mine(baskets.rows, threshold, task_entries)
-    by_size = number_rows(baskets.oversized, [F.desc("count"), "basket_id"], "size_rank")
-    largest = lookup_table(by_size.where(F.col("size_rank") <= set_aside).select("basket_id"))
-    ordinary, oversized = (lookup(baskets.rows, largest, "basket_id", how) for how in ("anti", "semi"))
+    ordinary, oversized = baskets.set_aside(set_aside)
     candidates = _mine(ordinary, threshold - set_aside, task_entries).withColumnRenamed("support", "ordinary")
     total = F.col("ordinary") + F.col("support")
     return count_itemsets(oversized, candidates).where(total >= threshold).select("items", total.alias("support"))

@@ -102,7 +102,7 @@ def association_rules(itemsets: DataFrame, baskets: int, min_confidence: float =
 
 
 def support_gains(counter: ItemsetCounter, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The counter's candidates, each with the ``gain`` in support from the basket rows ``before`` to those ``after``."""
+    """The counter's candidates, each with its ``gain`` in support from the rows ``before`` to those ``after``."""
     signed = counter.supports(after).union(counter.supports(before).select("set_no", -F.col("support")))
     gains = signed.groupBy("set_no").agg(F.sum("support").alias("gain"))
     return counter.candidates.join(gains, "set_no", "left").fillna(0, ["gain"]).drop("set_no")
@@ -114,7 +114,8 @@ def itemset_trends(old_sets: DataFrame, new_sets: DataFrame, old_rows: DataFrame
     A set that is frequent on one side only has its other support worked out from the baskets that the new rows touch.
     """
     old, new = F.col("old_support"), F.col("new_support")
-    both = materialize(old_sets.toDF("items", "old_support").join(new_sets.toDF("items", "new_support"), "items", "full"))
+    old_sets, new_sets = old_sets.toDF("items", "old_support"), new_sets.toDF("items", "new_support")
+    both = materialize(old_sets.join(new_sets, "items", "full"))
     has_stayed = old.isNotNull() & new.isNotNull()
     before = materialize(lookup(old_rows, added_rows.select("basket_id").distinct(), "basket_id", "semi"))
     moved = support_gains(ItemsetCounter(both.where(~has_stayed)), before, before.unionByName(added_rows)).select(

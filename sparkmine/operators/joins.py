@@ -85,7 +85,8 @@ def into_tiles(
     """Cut each key's rows into bands of about ``tile_rows``, and pair every left band with every right band.
 
     Returns both sides, partitioned by tile, and the columns that name a tile. Two rows with the same key meet in
-    exactly one tile. Keys that fit into one band are not replicated.
+    exactly one tile. Keys that fit into one band are not replicated. A row's band is a hash of all its columns, so a
+    side with floating-point sums must be materialized, or a recomputed row could change its band.
     """
 
     def bands(side: DataFrame, name: str) -> DataFrame:

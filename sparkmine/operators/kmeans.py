@@ -86,7 +86,8 @@ def sweep_k(vectors: DataFrame, ks: Sequence[int], settings: FitSettings = FitSe
     results = run_concurrently(vectors.sparkSession, evaluate, list(product(ALGORITHMS, ks)))
     return vectors.sparkSession.createDataFrame(
         pa.Table.from_pylist(results),
-        "algorithm string, k int, documents bigint, total_ss double, clusters_used int, largest_size bigint, wsse double",
+        "algorithm string, k int, documents bigint, total_ss double, "
+        "clusters_used int, largest_size bigint, wsse double",
     )
 
 

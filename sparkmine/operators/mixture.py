@@ -5,7 +5,7 @@ floor for the variances, so a large group of equal vectors collapses a component
 and has such a floor. Each iteration is one pass over the vectors.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -48,11 +48,11 @@ class Mixture:
     def memberships(self, vectors: DataFrame) -> DataFrame:
         """Add an array with each component's posterior as ``probabilities``."""
         components, width = self.means.shape
-        densities = vectors.sparkSession.sparkContext.broadcast(self.densities())
+        parameters = vectors.sparkSession.sparkContext.broadcast(astuple(self))
 
         @F.arrow_udf("array<double>")
         def posteriors(indices: pa.Array, values: pa.Array) -> pa.Array:
-            shares, _ = densities.value.posteriors(VectorBlock(indices, values).dense(width))
+            shares, _ = Densities(*parameters.value).posteriors(VectorBlock(indices, values).dense(width))
             return pa.ListArray.from_arrays(np.arange(len(shares) + 1, dtype=np.int32) * components, shares.ravel())
 
         features = F.col("features")
@@ -99,10 +99,6 @@ class Mixture:
         _, weights, means, covariances = map(np.array, zip(*rows))
         return cls(weights, means, covariances)
 
-    def densities(self) -> Densities:
-        """The model in the form that tasks evaluate."""
-        return Densities(self.weights, self.means, self.covariances)
-
 
 def gaussian_mixture(vectors: DataFrame, width: int, settings: FitSettings = FitSettings()) -> Mixture:
     """Fit ``k`` Gaussians to ``features`` of the given width, or as many as there are distinct vectors."""
@@ -127,10 +123,10 @@ def _improve(table: VectorTable, mixture: Mixture, floor: np.ndarray) -> tuple[M
     """One iteration. Also returns the mean log-likelihood under the mixture that it started from."""
     components, width = mixture.means.shape
 
-    def block_sums(block: VectorBlock, densities: Densities) -> np.ndarray:
-        return np.append(*densities.moments(block.dense(width)))
+    def block_sums(block: VectorBlock, *parameters: np.ndarray) -> np.ndarray:
+        return np.append(*Densities(*parameters).moments(block.dense(width)))
 
-    sums = table.sum(block_sums, (components * (width + 1) ** 2 + 1,), mixture.densities())
+    sums = table.sum(block_sums, (components * (width + 1) ** 2 + 1,), *astuple(mixture))
     moments, likelihood = sums[:-1].reshape(components, width + 1, width + 1), sums[-1]
     masses = np.maximum(moments[:, 0, 0], np.finfo(float).eps)
     moments = (moments + moments.transpose(0, 2, 1)) / (2 * masses[:, None, None])

@@ -48,7 +48,7 @@ class OnlineClusters:
         width = len(self.doc_freq)
         check_model_size(settings.k * width)
         with vector_table(hashing_tf(documents, width)) as batch:
-            usage = batch.sum(lambda block: np.append(np.bincount(block.columns, None, width), block.count), (width + 1,))
+            usage = batch.sum(lambda block: block.column_usage(width), (width + 1,))
             if not usage[-1]:
                 return self
             seen, doc_freq = self.documents + int(usage[-1]), self.doc_freq + usage[:-1]
@@ -64,7 +64,7 @@ class OnlineClusters:
         return OnlineClusters(seen, doc_freq, sizes.ravel(), means)
 
     def describe(self, spark: SparkSession) -> DataFrame:
-        """``cluster_id``, ``bucket`` and ``center_value`` of the centers' non-zero entries, with the ``cluster_size``."""
+        """``cluster_id``, ``bucket``, ``center_value`` and ``cluster_size`` for the centers' non-zero entries."""
         centers = self.centers
         sizes = pa.table({"cluster_id": centers.ids, "cluster_size": np.rint(self.sizes).astype(np.int64)})
         entries = centers.to_table(spark).where(F.col("center_value") != 0)

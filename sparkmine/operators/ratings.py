@@ -73,6 +73,11 @@ class Profiles:
         stored, size = measure(table, bytes=total_bytes(table))
         return cls(stored, size["bytes"])
 
+    @classmethod
+    def from_rows(cls, rows: DataFrame) -> "Profiles":
+        """The ``mean_rating`` of every user and business in raw rating rows."""
+        return cls.materialized(mean_rating(average_ratings(rows)))
+
     def of(self, kind: str) -> DataFrame:
         """The rows of one kind, with columns named like ``user_id`` and ``user_mean_stars``."""
         others = (f"{name} AS {kind}_{name}" for name in self.table.columns if name not in ("kind", "text_id"))

@@ -79,7 +79,8 @@ def inverse_frequency(documents: Column, doc_freq: Column, floor: bool = False)
 
 def term_idf(documents: DataFrame) -> DataFrame:
     """Each ``word`` with its ``doc_freq``, its ``idf`` and the legacy ``floor_idf``."""
-    return _word_figures(documents).select("word", "doc_freq", "idf", "floor_idf")
+    distinct_words = documents.select(F.array_distinct("words").alias("words"))
+    return _with_idf(word_counts(distinct_words).withColumnRenamed("occurrences", "doc_freq"), documents.count())
 
 
 def term_tfidf(documents: DataFrame) -> DataFrame:
@@ -88,7 +89,10 @@ def term_tfidf(documents: DataFrame) -> DataFrame:
     ``mean_score`` is its mean ``tf`` times its ``idf``. The legacy ``last_score`` is its ``tf`` in the last document
     that holds it times its ``floor_idf``.
     """
-    return _word_figures(documents).select(
+    figures = term_frequency(documents).groupBy("word").agg(
+        F.count("*").alias("doc_freq"), F.avg("tf").alias("mean_tf"), F.max_by("tf", "doc_id").alias("last_tf")
+    )
+    return _with_idf(figures, documents.count()).select(
         "word",
         (F.col("mean_tf") * F.col("idf")).alias("mean_score"),
         (F.col("last_tf") * F.col("floor_idf")).alias("last_score"),
@@ -104,11 +108,6 @@ def document_keywords(documents: DataFrame, n: int = 10) -> DataFrame:
     return best.select("doc_id", "rank_no", "word", "score")
 
 
-def _word_figures(documents: DataFrame) -> DataFrame:
-    size, doc_freq = F.lit(documents.count()), F.col("doc_freq")
-    return (
-        term_frequency(documents)
-        .groupBy("word")
-        .agg(F.count("*").alias("doc_freq"), F.avg("tf").alias("mean_tf"), F.max_by("tf", "doc_id").alias("last_tf"))
-        .withColumns({"idf": inverse_frequency(size, doc_freq), "floor_idf": inverse_frequency(size, doc_freq, True)})
-    )
+def _with_idf(words: DataFrame, documents: int) -> DataFrame:
+    counts = F.lit(documents), F.col("doc_freq")
+    return words.withColumns({"idf": inverse_frequency(*counts), "floor_idf": inverse_frequency(*counts, floor=True)})

@@ -20,7 +20,7 @@ MERGE_GROUPS = 64
 
 
 def vocabulary_sizes(documents: DataFrame, group: str) -> DataFrame:
-    """``documents``, ``occurrences`` and estimated ``distinct_words`` per ``scope``: each group, and the whole corpus."""
+    """``documents``, ``occurrences`` and estimated ``distinct_words`` per ``scope``: each group, and overall."""
     # The sketch skips empty strings, but the empty word counts, so it is given the words' hashes.
     word_hash = F.when(F.col("word").isNotNull(), F.xxhash64("word"))
     parts = (

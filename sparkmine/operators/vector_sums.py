@@ -1,7 +1,7 @@
 """Passes over a table of vectors that add up a model-sized array, as each iteration of a fit does."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -25,8 +25,8 @@ class VectorTable:
         self._partitions = entries.rdd.getNumPartitions()
         self._fan_in = fan_in
 
-    def sum(self, summand: Callable[..., np.ndarray], shape: tuple[int, ...], *model: object) -> np.ndarray:
-        """Add up ``summand(block, *model)`` over all blocks: first within each task, then in a tree of further tasks."""
+    def sum(self, summand: Callable[..., np.ndarray], shape: tuple[int, ...], *model: np.ndarray) -> np.ndarray:
+        """Add up ``summand(block, *model)`` over all blocks: within each task, then in a tree of further tasks."""
         size = math.prod(shape)
         shared = self._entries.sparkSession.sparkContext.broadcast(model)
 
@@ -35,13 +35,13 @@ class VectorTable:
             yield _as_batch(sum(parts, np.zeros(size)))
 
         def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _as_batch(_total((part.as_py() for batch in batches for part in batch["part"]), size))
+            yield _as_batch(_total(batches, size))
 
         parts, count = self._entries.mapInArrow(add_blocks, "part binary"), self._partitions
         while count > self._fan_in:
             count = math.ceil(count / self._fan_in)
             parts = parts.repartition(count).mapInArrow(add_sums, "part binary")
-        total = _total((row.part for row in parts.collect()), size)
+        total = _total(parts.toArrow().to_batches(), size)
         shared.destroy()
         return total.reshape(shape)
 
@@ -69,5 +69,5 @@ def _as_batch(total: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"part": [total.tobytes()]})
 
 
-def _total(parts: Iterator[bytes], size: int) -> np.ndarray:
-    return sum((np.frombuffer(part) for part in parts), np.zeros(size))
+def _total(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
+    return sum((np.frombuffer(part.as_buffer()) for batch in batches for part in batch["part"]), np.zeros(size))

@@ -56,7 +56,8 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dense vector's k-means cluster and distance, with that cluster's size and error."""
     assigned = materialize(kmeans(_embeddings(spark, data_dir), SETTINGS).assigned.drop("features"))
-    return attach_clusters(assigned, cluster_errors(assigned)).select(*assigned.columns, "cluster_size", "cluster_error")
+    described = attach_clusters(assigned, cluster_errors(assigned))
+    return described.select(*assigned.columns, "cluster_size", "cluster_error")
 
 
 def embedding_mixture_memberships(spark: SparkSession, data_dir: str) -> DataFrame:

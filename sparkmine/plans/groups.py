@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators import centers
-from sparkmine.operators.cluster_summaries import cluster_members, cluster_report, cluster_word_counts, top_terms_by_count
+from sparkmine.operators.cluster_summaries import (
+    cluster_members,
+    cluster_report,
+    cluster_word_counts,
+    top_terms_by_count,
+)
 from sparkmine.operators.features import HASH_BUCKETS, tfidf_vectors
 from sparkmine.operators.ordering import number_within
 from sparkmine.plans.text import review_documents

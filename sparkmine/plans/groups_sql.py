@@ -67,7 +67,9 @@ SELECT doc_id, stars, row_number() OVER (PARTITION BY stars ORDER BY doc_id) AS
 FROM review_texts WHERE text IS NOT NULL AND stars IS NOT NULL
 """
 
-CENTERS = f"WITH {STAR_CENTERS} SELECT cluster_id AS stars, bucket, center_value FROM centers_0 WHERE bucket IS NOT NULL"
+CENTERS = f"""
+WITH {STAR_CENTERS} SELECT cluster_id AS stars, bucket, center_value FROM centers_0 WHERE bucket IS NOT NULL
+"""
 
 CLUSTER_REPORT = f"""
 WITH {STAR_CENTERS}, {_TOP_WORDS},

@@ -25,7 +25,7 @@ WORD_SET_SUPPORT = SupportRule(one_in=10)
 
 def basket_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basket as one sorted set of items, with the number of rows that it came from."""
-    sets = baskets.build_baskets(read_table(spark, data_dir, "basket_items"))
+    sets = baskets.build_baskets(Baskets.of(_rows(spark, data_dir)))
     return sets.select("basket_id", _joined(), _set_size(), "item_rows")
 
 

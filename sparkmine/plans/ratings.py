@@ -1,7 +1,6 @@
 """Queries that prepare, describe and update the ratings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkmine.jobs.rating_stores import RatingStore, SimilarityStore
 from sparkmine.operators import ids, similarity

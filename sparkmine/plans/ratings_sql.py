@@ -31,7 +31,8 @@ latest AS (
 _MERGED = """
 merged AS (
     SELECT user_id, business_id, coalesce(latest.stars, train.stars) AS stars, rating_id,
-           CASE WHEN rating_id IS NULL THEN 'kept' WHEN train.stars IS NULL THEN 'inserted' ELSE 'updated' END AS outcome
+           CASE WHEN rating_id IS NULL THEN 'kept' WHEN train.stars IS NULL THEN 'inserted' ELSE 'updated' END
+               AS outcome
     FROM train FULL JOIN latest USING (user_id, business_id)
 )"""
 

@@ -10,7 +10,7 @@ from sparkmine.jobs.ratings import predict_with_als, predict_with_neighbors
 from sparkmine.operators import als, user_cf
 from sparkmine.operators.cold_start import baseline_predictions, unpredicted_pairs
 from sparkmine.operators.evaluation import absolute_error, compare_by_history, error_histogram, join_actuals
-from sparkmine.operators.ratings import PAIR, Profiles, average_ratings, mean_rating, requested_pairs, valid_ratings
+from sparkmine.operators.ratings import PAIR, Profiles, requested_pairs, valid_ratings
 from sparkmine.operators.recommendations import top_recommendations
 from sparkmine.parallelism import run_concurrently
 from sparkmine.plans.ratings import training_matrix
@@ -26,7 +26,7 @@ SEARCHED_SETTINGS = [als.AlsSettings(rank=rank, reg=reg) for rank in (10, 20) fo
 
 def training_means(spark: SparkSession, data_dir: str) -> Profiles:
     """The mean training rating of every user and every business."""
-    return Profiles.materialized(mean_rating(average_ratings(_train(spark, data_dir))))
+    return Profiles.from_rows(_train(spark, data_dir))
 
 
 def cold_start_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def _predictions_from(neighbors: str, zero_offset: float = 0) -> str:
     return f"""
 offsets AS (
     SELECT user_id, business_id, count(*) AS neighbors,
-           coalesce(sum(weight * (neighbor_stars - neighbor_mean)) / nullif(sum(abs(weight)), 0), {zero_offset}) AS shift
+           coalesce(sum(weight * (neighbor_stars - neighbor_mean)) / nullif(sum(abs(weight)), 0), {zero_offset})
+               AS shift
     FROM ({neighbors}) GROUP BY ALL
 ),
 predictions AS (
@@ -75,7 +76,9 @@ SELECT user_id, business_id,
 FROM pairs WHERE user_mean IS NULL OR business_mean IS NULL
 """
 
-BASELINE_PREDICTIONS = f"WITH {_PAIRS} SELECT user_id, business_id, fallback_tier AS tier, fallback AS prediction FROM pairs"
+BASELINE_PREDICTIONS = f"""
+WITH {_PAIRS} SELECT user_id, business_id, fallback_tier AS tier, fallback AS prediction FROM pairs
+"""
 
 BASELINE_ERRORS = _error_histogram(BASELINE_PREDICTIONS)
 

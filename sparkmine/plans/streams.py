@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.operators.als import als_fit
+from sparkmine.jobs.ratings import train_als
 from sparkmine.operators.batching import time_order
 from sparkmine.operators.centers import centers_of
 from sparkmine.operators.features import HASH_BUCKETS, bucket_weights, weighted_vectors
 from sparkmine.operators.text_clusters import TextClusterModel
 from sparkmine.plans.groups import by_stars
-from sparkmine.plans.ratings import training_matrix
 from sparkmine.plans.recommenders import training_means
 from sparkmine.plans.text import review_documents
-from sparkmine.sources.tables import read_table
+from sparkmine.sources.tables import read_table, table_path
 from sparkmine.streaming.backfill import backfill
 from sparkmine.streaming.baskets import WatchedSetSupport
 from sparkmine.streaming.clusters import ClusterAssignment, OnlineKMeans
@@ -25,7 +24,8 @@ from sparkmine.workspace import scratch_path
 
 def stream_salary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary statistics per country, kept current as survey responses arrive."""
-    return backfill(SalaryStats(spark, *_folders(spark)), read_table(spark, data_dir, "survey_responses"), F.col("respondent"))
+    responses = read_table(spark, data_dir, "survey_responses")
+    return backfill(SalaryStats(spark, *_folders(spark)), responses, F.col("respondent"))
 
 
 def stream_business_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_daily_prediction_error(spark: SparkSession, data_dir: str) -> DataFra
 def stream_als_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """One prediction per rating in the feed, from a factorization that is trained, saved and loaded back."""
     model_path = scratch_path(spark, "als-model")
-    als_fit(training_matrix(spark, data_dir)).save(model_path)
+    train_als(spark, table_path(data_dir, "train_ratings"), model_path)
     return _from_feed(AlsScoring(spark, *_folders(spark), model_path), data_dir)
 
 

@@ -7,7 +7,9 @@ from sparkmine.plans.text_sql import SCORES
 
 _FEED = f"feed AS (SELECT DISTINCT ON (rating_id) * FROM rating_feed WHERE {VALID})"
 
-BUSINESS_MEANS = f"WITH {_FEED} SELECT business_id, count(*) AS ratings, avg(stars) AS mean_stars FROM feed GROUP BY ALL"
+BUSINESS_MEANS = f"""
+WITH {_FEED} SELECT business_id, count(*) AS ratings, avg(stars) AS mean_stars FROM feed GROUP BY ALL
+"""
 
 LATEST_RATINGS = f"WITH {LATEST} SELECT * FROM latest"
 

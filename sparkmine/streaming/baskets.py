@@ -15,7 +15,8 @@ class WatchedSetSupport(StreamJob):
     """Keeps the number of baskets that hold each watched set, while a basket's items arrive over any span of time.
 
     The stream's state holds each basket's watched items with the time of the batch that brought them. A batch emits
-    only the baskets that it added to, and a set gains those that hold it now and did not before.
+    only the baskets that it added to, and a set gains those that hold it now and did not before. Other items are not
+    kept, so a changed list of sets needs a new home and a backfill.
     """
 
     input_schema = tables.BASKET_ITEMS

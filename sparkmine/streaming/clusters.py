@@ -34,7 +34,8 @@ class ClusterAssignment(StreamJob):
         return self.results.read_last_batch().union(added).groupBy("cluster_id").agg(*totals)
 
     def current(self) -> DataFrame:
-        return self.results.read_last_batch().select("cluster_id", "cluster_size", F.sqrt("sq_distance").alias("cluster_error"))
+        error = F.sqrt("sq_distance").alias("cluster_error")
+        return self.results.read_last_batch().select("cluster_id", "cluster_size", error)
 
 
 class OnlineKMeans(StreamJob):

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkmine.sources.batch_table import BatchTable
 
+# These apply unless the session sets them itself.
 STATE_SETTINGS = {
     # Rows count however late they come, so no state expires, and it has to live on disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,7 +67,8 @@ class StreamJob(ABC):
             .foreachBatch(self._commit)
         )
         partitions = state_partitions or self.spark.sparkContext.defaultParallelism
-        with _settings(self.spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
+        state_settings = {key: self.spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
+        with _settings(self.spark, state_settings | {"spark.sql.shuffle.partitions": str(partitions)}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, max_files_per_batch: int | None = None, state_partitions: int | None = None) -> None:

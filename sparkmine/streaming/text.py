@@ -33,4 +33,5 @@ class WordStatistics(StreamJob):
     def current(self) -> DataFrame:
         counts = self.results.read()
         documents = counts.where(F.col("word").isNull()).select("doc_freq").scalar()
-        return counts.where(F.col("word").isNotNull()).withColumn("idf", inverse_frequency(documents, F.col("doc_freq")))
+        idf = inverse_frequency(documents, F.col("doc_freq"))
+        return counts.where(F.col("word").isNotNull()).withColumn("idf", idf)

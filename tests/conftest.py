@@ -18,6 +18,12 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.python.unix.domain.socket.enabled": "true",
+            # As on a cluster, the Python workers cannot import the package from the working directory.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }

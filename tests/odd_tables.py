@@ -51,6 +51,7 @@ RATING_FILES = {
     "a.csv": ["u,b,stars", "u1,b1,4", "u1,b1,4", " u1,b1, 4.5 ,x", "u,b,stars", "u1,,3", "u1,b1", "", "u1,b1,"],
     "b.csv": ["u9,b9,5", "u,b,stars", "u1,b1,four", 'u1,b1,"5"', "u1,b1,45e-1", "u1,b1,4f", "u1,b1,NaN", "u9,b9,5"],
 }
+BASKET_FILES = {"a.txt": ["k1,a,extra", " k1,a", "k1,a"], "b.txt": ["", "k1", "k1,", ",a", "k;a"]}
 
 
 def write_odd_tables(folder: Path) -> None:
@@ -77,7 +78,7 @@ def write_odd_tables(folder: Path) -> None:
         "embeddings": _embeddings(rng),
         "survey_lines": _lines(SURVEY_FILES),
         "rating_lines": _lines(RATING_FILES),
-        "basket_lines": _lines({"a.txt": ["k1,a,extra", " k1,a", *late_items], "b.txt": ["", "k1", "k1,", ",a", "k;a"]}),
+        "basket_lines": _lines(BASKET_FILES | {"late.txt": late_items}),
     }
     for name, rows in tables.items():
         rng.shuffle(rows)

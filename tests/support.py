@@ -80,5 +80,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert got.is_null().equals(wanted.is_null()), field.name
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=2e-9, err_msg=field.name)
         elif not got.equals(wanted):
-            differences = [(a, b) for a, b in zip(actual.to_pylist(), expected.to_pylist()) if a[field.name] != b[field.name]]
+            pairs = zip(actual.to_pylist(), expected.to_pylist())
+            differences = [(a, b) for a, b in pairs if a[field.name] != b[field.name]]
             raise AssertionError(f"{len(differences)} rows differ in {field.name}, first {differences[0]}")

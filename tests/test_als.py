@@ -49,7 +49,8 @@ def assert_sound_fit(spark, folder: str, train: RatingMatrix, model: AlsModel) -
         np.testing.assert_allclose(users.loc[user], best, atol=1e-4)
     held_out = als_predict(model, valid_ratings(read_table(spark, folder, "test_ratings"))).toPandas()
     scored = held_out[held_out.tier == "model"]
-    assert root_mean_square(scored.prediction - scored.stars) < 0.9 * root_mean_square(scored.stars - ratings.stars.mean())
+    constant_error = root_mean_square(scored.stars - ratings.stars.mean())
+    assert root_mean_square(scored.prediction - scored.stars) < 0.9 * constant_error
 
 
 def test_fit(spark, folder, train, model):
@@ -99,7 +100,7 @@ def test_recommendations_equal_scoring_every_pair(train, model, slab_size):
     scores = (vectors(model, "user") @ vectors(model, "business").T).stack().rename("score").reset_index()
     unrated = scores.merge(train.ratings.toPandas(), on=PAIR, how="left").query("stars.isna()")
     ranked = unrated.sort_values(["user_id", "score"], ascending=[True, False]).groupby("user_id").head(10)
-    found = top_recommendations(model, train.ratings, slab_size=slab_size).toPandas().sort_values(["user_id", "rank_no"])
+    found = top_recommendations(model, train.ratings, slab_size=slab_size).orderBy("user_id", "rank_no").toPandas()
     assert list(found.user_id) == list(ranked.user_id)
     np.testing.assert_allclose(found.score, ranked.score, atol=1e-9)
     np.testing.assert_allclose(found.score, found[PAIR].merge(unrated, how="left").score, atol=1e-9)
@@ -132,7 +133,8 @@ def test_stored_factors_reproduce_the_training_ratings(spark, folder, train):
     ratings = train.ratings.toPandas()
     users, businesses = wide.loc["user"].loc[ratings.user_id], wide.loc["business"].loc[ratings.business_id]
     assert list(wide.columns) == list(range(20))
-    assert root_mean_square((users.to_numpy() * businesses.to_numpy()).sum(axis=1) - ratings.stars) < 0.8 * ratings.stars.std()
+    products = (users.to_numpy() * businesses.to_numpy()).sum(axis=1)
+    assert root_mean_square(products - ratings.stars) < 0.8 * ratings.stars.std()
 
 
 def test_parameter_search_marks_the_lowest_test_error(spark, folder):

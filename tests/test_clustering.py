@@ -43,7 +43,8 @@ def scatter(points: np.ndarray, labels: np.ndarray) -> float:
 @pytest.fixture(scope="module")
 def blobs() -> tuple[np.ndarray, np.ndarray]:
     labels = np.arange(300) % 3
-    return np.array([[0, 0, 0], [30, 0, 5], [0, 90, -5]])[labels] + np.random.default_rng(0).normal(size=(300, 3)), labels
+    centers = np.array([[0, 0, 0], [30, 0, 5], [0, 90, -5]])
+    return centers[labels] + np.random.default_rng(0).normal(size=(300, 3)), labels
 
 
 @pytest.mark.parametrize("fit", [kmeans, bisecting_kmeans])
@@ -140,7 +141,7 @@ def test_review_mixture_separates_the_reviews(spark):
 
 
 def test_review_mixture_has_the_moments_of_the_reviews(spark, odd_dir):
-    table = document_clusters.mixture_parameters(spark, odd_dir).toPandas().sort_values(["component", "bucket_a", "bucket_b"])
+    table = document_clusters.mixture_parameters(spark, odd_dir).orderBy("component", "bucket_a", "bucket_b").toPandas()
     weights, means, covariances = (table[name].to_numpy().reshape(8, 32, 32) for name in table.columns[3:])
     weights, means, points = weights[:, 0, 0], means[:, :, 0], review_matrix(spark, odd_dir, 32)
     assert weights.sum() == approx(1)
@@ -183,7 +184,8 @@ def test_from_a_corpus_file_to_reports(spark, tmp_path, code, name):
     main(["cluster-documents", f"{tmp_path}/corpus", code, "2", "5", f"{tmp_path}/out"])
     report = json.loads(report_text(tmp_path / "out/report"))
     assert (report["algorithm"], report["WSSE"]) == (name, approx(0, abs=1e-6))
-    assert sorted((c["size"], c["terms"]) for c in report["clusters"]) == [(2, ["nut", "bolt"]), (3, ['"tea"', "milk\\"])]
+    described = sorted((cluster["size"], cluster["terms"]) for cluster in report["clusters"])
+    assert described == [(2, ["nut", "bolt"]), (3, ['"tea"', "milk\\"])]
     labels = column(spark.read.parquet(f"{tmp_path}/out/assignments"), "cluster_id", "doc_id")
     assert list(labels) in ([1, 1, 1, 2, 2], [2, 2, 2, 1, 1])
     if code == "G":

@@ -82,10 +82,15 @@ def test_mining(spark, baskets, oversized_above, task_entries):
     assert as_dict(found) == frequent(baskets, 8)
 
 
+def test_oversized_baskets_are_built_whole(spark, baskets):
+    built = build_baskets(Baskets.of(basket_rows(spark, baskets), oversized_above=10))
+    expected = {str(number): (sorted(set(basket)), len(basket)) for number, basket in enumerate(baskets)}
+    assert {row.basket_id: row[1:] for row in built.collect()} == expected
+
+
 def test_mining_agrees_with_fp_growth(spark):
-    rows = read_table(spark, data_dir("sf0.01"), "basket_items")
-    counted = Baskets.of(valid_items(rows))
-    grown = FPGrowth(minSupport=19.5 / counted.count).fit(build_baskets(rows)).freqItemsets
+    counted = Baskets.of(valid_items(read_table(spark, data_dir("sf0.01"), "basket_items")))
+    grown = FPGrowth(minSupport=19.5 / counted.count).fit(build_baskets(counted)).freqItemsets
     assert as_dict(frequent_itemsets(counted, 20)) == as_dict(grown.withColumn("items", F.sort_array("items")), "freq")
 
 

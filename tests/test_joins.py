@@ -15,7 +15,7 @@ def test_lookup_splits_a_hot_key_even_between_aggregations_on_it(spark, configur
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1))
+    rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id, 1) AS key")
     means = rows.groupBy("key").agg(F.avg("id").alias("mean"))
     plain, split = (
         joined.groupBy("key").agg(F.max(F.col("id") - F.col("mean")))

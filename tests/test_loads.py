@@ -21,7 +21,8 @@ def test_response_files_are_matched_by_their_own_headers(spark, tmp_path):
         second='Salary,"Country"\n 7 ,NA\nSalary,"Country"\n',
     )
     loaded = load_files(spark, "responses", inbox, f"{tmp_path}/table")
-    assert rows_of(loaded.accepted, "country", "salary", "salary_type") == [('A "x"', "1,000", None), ("NA", " 7 ", None)]
+    accepted = rows_of(loaded.accepted, "country", "salary", "salary_type")
+    assert accepted == [('A "x"', "1,000", None), ("NA", " 7 ", None)]
     assert rows_of(loaded.quarantine, "line") == [('"a"b,1,Yearly',), ('"open,1,Yearly',), ("A,1",)]
     assert {name.rpartition("/")[2] for (name,) in rows_of(loaded.quarantine, "file_name")} == {"first"}
 

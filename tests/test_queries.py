@@ -98,7 +98,9 @@ STATED_RESULTS = {
 }
 
 # Products of two tables, row-at-a-time Python, and windows over a whole table.
-UNSCALABLE_STEP = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\(\S+ (A|DE)SC")
+UNSCALABLE_STEP = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\(\S+ (ASC|DESC)"
+)
 
 each_query = pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
 

@@ -63,7 +63,8 @@ def run(spark, tmp_path):
 
 
 def test_salary_statistics(run):
-    batches = [[(1, None, "10", "Monthly"), (2, "A", "5", None)], [(3, "", "1.5", "Yearly")], [(1, None, "10", "Monthly")]]
+    repeated = (1, None, "10", "Monthly")
+    batches = [[repeated, (2, "A", "5", None)], [(3, "", "1.5", "Yearly")], [repeated]]
     assert rows_of(run(SalaryStats, batches).current()) == [(None, 3, 1, 120, 80.5), ("A", 1, 5, 5, 5.0)]
 
 

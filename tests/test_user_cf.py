@@ -15,7 +15,9 @@ from tests.support import frame, report_text, rows_of
 
 RATINGS = "user_id string, business_id string, stars double"
 
-TRAIN_FILE = "u,b,stars\nu1,a,5\nu1,b,3\nu1,c,3\nu2,a,4\nu2,b,2\nu2,d,5\nu3,a,1\nu3,b,5\nu3,d,2\nu4,c,2\nu4,e,4\nu4,a,0\n"
+TRAIN_FILE = "\n".join(
+    "u,b,stars u1,a,5 u1,b,3 u1,c,3 u2,a,4 u2,b,2 u2,d,5 u3,a,1 u3,b,5 u3,d,2 u4,c,2 u4,e,4 u4,a,0".split()
+)
 TEST_FILE = "u,b,stars\nu1,d,5\nu1,e,1\nu2,c,4\nu3,z,3\nu9,a,2\nu9,z,5\n"
 
 # With these limits, a handful of ratings makes a business crowded or a user heavy.
@@ -119,7 +121,9 @@ def test_neighbor_ratings_under_skew(spark, stars, skewed, requested):
     assert_rows_close(rows_of(neighbor_ratings(pairs, skewed)), expected)
 
 
-@pytest.mark.parametrize("rules", [NeighborRules(), NeighborRules(nearest=2), LEGACY_RULES, NeighborRules(zero_offset=-1)])
+@pytest.mark.parametrize(
+    "rules", [NeighborRules(), NeighborRules(nearest=2), LEGACY_RULES, NeighborRules(zero_offset=-1)]
+)
 def test_predictions_under_skew(spark, stars, skewed, requested, rules):
     def predict(user: str, business: str) -> float:
         rows = [row for row in evidence(stars, user, business) if row[0] > user or not rules.later_only]
@@ -127,7 +131,8 @@ def test_predictions_under_skew(spark, stars, skewed, requested, rules):
             rows = sorted((row for row in rows if row[1] > 0), key=lambda row: -round(row[1], 9))[: rules.nearest]
         total = sum(abs(weight) for _, weight, _, _ in rows)
         shift = sum(weight * (value - mean) for _, weight, value, mean in rows)
-        prediction = round(fmean(stars[user].values()) + (shift / total if total else rules.zero_offset * bool(rows)), 9)
+        offset = shift / total if total else rules.zero_offset * bool(rows)
+        prediction = round(fmean(stars[user].values()) + offset, 9)
         return 0.3 if prediction <= 0 else min(prediction, 5)
 
     pairs = sorted(set(requested))
