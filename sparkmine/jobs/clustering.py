@@ -1,7 +1,8 @@
 """From a corpus with one document per line to cluster reports."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,8 +96,12 @@ def cluster_documents(
 
 def fit_and_store_mixture(vectors: DataFrame, width: int, settings: FitSettings, model_path: str) -> Mixture:
     """Fit a mixture, save it, and return what is loaded back, so that all results come from the saved model."""
-    gaussian_mixture(vectors, width, settings).save(vectors.sparkSession, model_path)
-    return Mixture.load(vectors.sparkSession, model_path)
+    fitted = gaussian_mixture(vectors, width, settings)
+    fitted.save(vectors.sparkSession, model_path)
+    loaded = Mixture.load(vectors.sparkSession, model_path)
+    if not all(map(np.array_equal, astuple(fitted), astuple(loaded))):
+        raise RuntimeError(f"The model at {model_path} differs from the one that was saved")
+    return loaded
 
 
 def _write_word_counts(assigned: DataFrame, report: DataFrame, path: str) -> None:

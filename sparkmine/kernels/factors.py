@@ -32,7 +32,7 @@ def best_products(
 
     ``excluded`` holds user and business numbers of pairs to skip, sorted by user. Ties go to the lower business.
     """
-    found = []
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for start in range(0, len(users), USERS_PER_STEP):
         scores = users[start : start + USERS_PER_STEP] @ businesses.T
         skipped = slice(*np.searchsorted(excluded[0], [start, start + USERS_PER_STEP]))

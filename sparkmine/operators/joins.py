@@ -10,8 +10,8 @@ from pyspark.sql.types import ArrayType, NumericType, StructField
 from sparkmine.parallelism import partitions_for
 from sparkmine.workspace import measure
 
-# The side length of a tile in ``tiled_join``; a tile yields about the square of this many rows.
-TILE_ROWS = 1_000
+# About how many rows of the left side and of the right side meet in one tile of a ``tiled_join``.
+TILE_SHAPE = (1_000, 1_000)
 TILES_PER_TASK = 4
 
 _BANDS = ("_left_band", "_right_band")
@@ -70,31 +70,32 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return int(number) * _BYTE_UNITS[unit]
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_shape: tuple[int, int] = TILE_SHAPE
+) -> DataFrame:
     """Inner join for keys that have many rows on both sides.
 
     Such a key is small on the way in and huge on the way out, so adaptive execution does not notice it.
     """
-    left, right, tile = into_tiles(left, right, on, tile_rows)
+    left, right, tile = into_tiles(left, right, on, tile_shape)
     return left.join(right.hint("merge"), tile).drop(*_BANDS)
 
 
 def into_tiles(
-    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_shape: tuple[int, int]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Cut each key's rows into bands of about ``tile_rows``, and pair every left band with every right band.
+    """Cut each key's rows into bands of the sizes in ``tile_shape``, and pair every left band with every right band.
 
     Returns both sides, partitioned by tile, and the columns that name a tile. Two rows with the same key meet in
     exactly one tile. Keys that fit into one band are not replicated. A row's band is a hash of all its columns, so a
     side with floating-point sums must be materialized, or a recomputed row could change its band.
     """
-
-    def bands(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*on).agg(F.expr(f"ceil(count(*) / {tile_rows}) AS {name}"))
-
-    left_band, right_band = _BANDS
-    grid = bands(left, left_band).join(bands(right, right_band), list(on))
-    grid, size = measure(grid, bytes=total_bytes(grid), extra_tiles=F.sum(F.col(left_band) * F.col(right_band) - 1))
+    left_bands, right_bands = (
+        side.groupBy(*on).agg(F.expr(f"ceil(count(*) / {rows}) AS {band}"))
+        for side, rows, band in zip((left, right), tile_shape, _BANDS)
+    )
+    grid = left_bands.join(right_bands, list(on))
+    grid, size = measure(grid, bytes=total_bytes(grid), extra_tiles=F.expr(f"sum({' * '.join(_BANDS)} - 1)"))
     grid = broadcast_if_small(grid, size["bytes"])
     spark = left.sparkSession
     partitions = max(
@@ -111,7 +112,7 @@ def into_tiles(
             .repartition(partitions, *tile)
         )
 
-    return tiled(left, left_band, right_band), tiled(right, right_band, left_band), tile
+    return tiled(left, *_BANDS), tiled(right, *reversed(_BANDS)), tile
 
 
 def _value_bytes(field: StructField) -> str:

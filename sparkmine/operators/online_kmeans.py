@@ -11,7 +11,7 @@ from sparkmine.kernels.vectors import totals_by_nearest
 from sparkmine.operators.centers import Centers, check_model_size
 from sparkmine.operators.features import hashing_tf, smoothed_idf
 from sparkmine.operators.kmeans import FitSettings
-from sparkmine.operators.vector_sums import vector_table
+from sparkmine.operators.vector_sums import VectorTable, vector_table
 
 STATE_SCHEMA = "documents bigint, doc_freq array<double>, sizes array<double>, mean_counts array<double>"
 
@@ -52,12 +52,12 @@ class OnlineClusters:
             if not usage[-1]:
                 return self
             seen, doc_freq = self.documents + int(usage[-1]), self.doc_freq + usage[:-1]
-            missing = settings.k - len(self.sizes)
-            starts = batch.sample(missing, width, settings.seed) if missing > 0 else np.empty((0, width))
+            weights = smoothed_idf(seen, doc_freq)
+            starts = _starts(batch, settings.k - len(self.sizes), weights, settings.seed)
             means = earlier_means = np.vstack([self.mean_counts, starts])
             sizes = earlier_sizes = np.append(decay * self.sizes, np.zeros(len(starts)))[:, None]
             for _ in range(settings.max_iter):
-                totals = batch.sum(totals_by_nearest, (len(means), width + 1), means, smoothed_idf(seen, doc_freq))
+                totals = batch.sum(totals_by_nearest, (len(means), width + 1), means, weights)
                 sizes = earlier_sizes + totals[:, -1:]
                 sums = earlier_sizes * earlier_means + totals[:, :-1]
                 means = np.divide(sums, sizes, out=means.copy(), where=sizes > 0)
@@ -82,3 +82,12 @@ class OnlineClusters:
         if row is None:
             return cls(0, np.zeros(width), np.empty(0), np.empty((0, width)))
         return cls(row.documents, np.array(row.doc_freq), np.array(row.sizes), np.reshape(row.mean_counts, (-1, width)))
+
+
+def _starts(batch: VectorTable, count: int, weights: np.ndarray, seed: int) -> np.ndarray:
+    """Drawn documents, scaled to length 1. Otherwise the shortest of them would attract nearly the whole batch."""
+    if count <= 0:
+        return np.empty((0, len(weights)))
+    drawn = batch.sample(count, len(weights), seed)
+    lengths = np.linalg.norm(drawn * weights, axis=1, keepdims=True)
+    return np.divide(drawn, lengths, out=drawn, where=lengths > 0)

@@ -115,14 +115,14 @@ class RatingMatrix:
             ratings=F.sum(per_user),
             most_per_user=F.max(per_user),
             most_per_business=F.max(per_business),
-            co_ratings=F.sum(per_business * F.least(per_business, F.lit(limits.crowded_business)) / 2),
+            ordinary_pairs=F.sum(F.when(per_business <= limits.crowded_business, per_business**2 / 2)),
         )
         self.means = Profiles(means, figures["bytes"])
         self.id_count: int = figures["ids"]
         self.rating_count: int = figures["ratings"] or 0
         self.most_per_user: int = figures["most_per_user"] or 0
         self.most_per_business: int = figures["most_per_business"] or 0
-        self.co_rating_estimate: float = figures["co_ratings"] or 0.0
+        self.ordinary_rater_pairs: float = figures["ordinary_pairs"] or 0.0
 
     @classmethod
     def from_rows(cls, rows: DataFrame, limits: SkewLimits = SkewLimits()) -> "RatingMatrix":
@@ -140,11 +140,11 @@ class RatingMatrix:
         return self._ids_above(USER, self.limits.heavy_user, self.most_per_user)
 
     def split_by_crowd(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The rows about ordinary businesses, and those about crowded ones if the matrix has any."""
-        if self.crowded_businesses is None:
+        """The rows about ordinary businesses and, if there are crowded ones, theirs with their ``business_ratings``."""
+        crowded = self.crowded_businesses
+        if crowded is None:
             return rows, None
-        ordinary, crowded = (lookup(rows, self.crowded_businesses, "business_id", how) for how in ("anti", "semi"))
-        return ordinary, crowded
+        return lookup(rows, crowded, "business_id", "anti"), lookup(rows, crowded, "business_id")
 
     def _ids_above(self, kind: str, limit: int, most: int) -> DataFrame | None:
         if most <= limit:

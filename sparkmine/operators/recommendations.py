@@ -84,6 +84,6 @@ def _score_tiles(visits: DataFrame, businesses: DataFrame, rank: int, n: int, sl
         ids = {"user_id": visitors["user_id"].take(rows), "business_id": slab["business_id"].take(columns)}
         return pa.table(ids | {"score": scores})
 
-    visits, businesses, tile = into_tiles(visits, businesses, ["slab"], slab_size)
+    visits, businesses, tile = into_tiles(visits, businesses, ["slab"], (slab_size, slab_size))
     tiles = visits.groupBy(*tile).cogroup(businesses.groupBy(*tile))
     return tiles.applyInArrow(score, "user_id string, business_id string, score double")

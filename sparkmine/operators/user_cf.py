@@ -143,7 +143,7 @@ class _Neighborhoods:
         if crowded is None:
             return evidence
         _, crowd = self.matrix.split_by_crowd(self.raters)
-        linked = tiled_join(crowded, both_directions(edges), ["user_id"])
+        linked = tiled_join(crowded.select(*PAIR), both_directions(edges), ["user_id"])
         return evidence.unionByName(lookup(linked, crowd, ["neighbor_id", "business_id"]).select(*EVIDENCE))
 
     def _anchored(self) -> tuple[DataFrame, DataFrame]:

@@ -48,7 +48,7 @@ def test_tiled_join_equals_a_plain_join_and_spreads_a_hot_key(spark):
     odd_rows = [("cold", 1), ("cold", 1), (None, 2)]
     left = frame(spark, [*odd_rows, ("only left", 3), *(("hot", n) for n in range(120))], "key string, a int")
     right = frame(spark, [*odd_rows, *(("hot", n) for n in range(90))], "key string, b int")
-    joined = tiled_join(left, right, ["key"], tile_rows=10)
+    joined = tiled_join(left, right, ["key"], tile_shape=(10, 10))
     assert rows_of(joined) == rows_of(left.join(right, "key"))
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < sum(per_task) / 3

@@ -16,6 +16,8 @@ from sparkmine.operators.kmeans import FitSettings
 from sparkmine.operators.ratings import Profiles
 from sparkmine.operators.text import split_documents
 from sparkmine.operators.text_clusters import TextClusterModel
+from sparkmine.plans.streams import stream_online_kmeans
+from sparkmine.plans.text import review_documents
 from sparkmine.sources.tables import TEXTS, WATCHED_SETS
 from sparkmine.streaming.baskets import WatchedSetSupport
 from sparkmine.streaming.clusters import ClusterAssignment, OnlineKMeans
@@ -23,7 +25,7 @@ from sparkmine.streaming.job import StreamJob
 from sparkmine.streaming.ratings import AlsScoring, BusinessMeans, DailyPredictionError, LatestRatings
 from sparkmine.streaming.salaries import SalaryStats
 from sparkmine.streaming.text import WordStatistics
-from tests.support import arrow_table, frame, rows_of
+from tests.support import arrow_table, data_dir, frame, rows_of
 
 MARCH, APRIL = datetime(2024, 3, 1, 23, 59), datetime(2024, 4, 30)
 
@@ -133,6 +135,13 @@ def test_online_centers_become_the_means_of_their_topics(spark, run):
     assert set(rows_of(job.current(), "cluster_id", "cluster_size")) == {(1, 3), (2, 3)}
 
 
+def test_online_clusters_of_the_reviews_are_all_in_use(spark):
+    folder = data_dir("sf0.01")
+    sizes = dict(rows_of(stream_online_kmeans(spark, folder).select("cluster_id", "cluster_size").distinct()))
+    assert sum(sizes.values()) == review_documents(spark, folder).count()
+    assert len(sizes) == 8 and min(sizes.values()) >= 5
+
+
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, tmp_path):
     before = spark.conf.getAll
     SalaryStats(spark, str(tmp_path), f"{tmp_path}/_home").catch_up()
