@@ -79,7 +79,7 @@ def cluster_documents(
     if name == GAUSSIAN_MIXTURE:
         mixture = fit_and_store_mixture(vectors, width, settings, f"{output_path}/model")
         mixture.to_table(spark).write.json(f"{output_path}/components")
-        clustering = Clustering(mixture.centers, mixture.centers.measure(mixture.assign(vectors)))
+        clustering = Clustering(mixture.centers, mixture.assign(vectors))
     else:
         clustering = ALGORITHMS[name](vectors, settings)
 

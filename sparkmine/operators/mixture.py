@@ -45,25 +45,29 @@ class Mixture:
         """The means as cluster centers."""
         return Centers.numbered(self.means)
 
-    def memberships(self, vectors: DataFrame) -> DataFrame:
-        """Add an array with each component's posterior as ``probabilities``."""
+    def assign(self, vectors: DataFrame) -> DataFrame:
+        """Add the posterior ``probabilities`` of all components, and the most probable one as ``cluster_id``.
+
+        ``probability`` is that component's posterior, and ``sq_distance`` the squared distance from its mean.
+        """
         components, width = self.means.shape
         parameters = vectors.sparkSession.sparkContext.broadcast(astuple(self))
 
-        @F.arrow_udf("array<double>")
-        def posteriors(indices: pa.Array, values: pa.Array) -> pa.Array:
-            shares, _ = Densities(*parameters.value).posteriors(VectorBlock(indices, values).dense(width))
-            return pa.ListArray.from_arrays(np.arange(len(shares) + 1, dtype=np.int32) * components, shares.ravel())
-
-        features = F.col("features")
-        probabilities = posteriors(vector_indices(features), vector_values(features))
-        return vectors.where(F.lit(components > 0)).withColumn("probabilities", probabilities)
-
-    def assign(self, vectors: DataFrame) -> DataFrame:
-        """Add the most probable component as ``cluster_id``, and its posterior as ``probability``."""
-        highest = F.array_max("probabilities")
-        columns = {"cluster_id": F.array_position("probabilities", highest).cast("int"), "probability": highest}
-        return self.memberships(vectors).withColumns(columns).drop("probabilities")
+        @F.arrow_udf("cluster_id int, probability double, sq_distance double, probabilities array<double>")
+        def place(indices: pa.Array, values: pa.Array) -> pa.Array:
+            points, densities = VectorBlock(indices, values).dense(width), Densities(*parameters.value)
+            shares, _ = densities.posteriors(points)
+            best = shares.argmax(axis=1).astype(np.int32)
+            columns = {
+                "cluster_id": best + 1,
+                "probability": shares.max(axis=1),
+                "sq_distance": ((points - densities.means[best]) ** 2).sum(axis=1),
+                "probabilities": pa.array(list(shares), pa.list_(pa.float64())),
+            }
+            return pa.record_batch(columns).to_struct_array()
+
+        placed = place(vector_indices(F.col("features")), vector_values(F.col("features")))
+        return vectors.where(F.lit(components > 0)).withColumn("_placed", placed).select(*vectors.columns, "_placed.*")
 
     def parameters(self, spark: SparkSession) -> DataFrame:
         """One row per component and covariance entry, with the component's weight and its mean at ``bucket_a``."""

@@ -63,7 +63,7 @@ def embedding_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_mixture_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dense vector's probability of belonging to each of three Gaussians."""
     vectors = _embeddings(spark, data_dir)
-    memberships = gaussian_mixture(vectors, EMBEDDING_WIDTH, EMBEDDING_MIXTURE).memberships(vectors)
+    memberships = gaussian_mixture(vectors, EMBEDDING_WIDTH, EMBEDDING_MIXTURE).assign(vectors)
     shares = memberships.select("vec_id", F.posexplode("probabilities").alias("component", "probability"))
     return shares.withColumn("component", F.col("component") + 1)
 

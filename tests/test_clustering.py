@@ -95,7 +95,7 @@ def test_mixture_posteriors_follow_from_its_saved_parameters(spark, blobs, tmp_p
 
     joint = np.column_stack(list(map(log_joint, fitted.weights, fitted.means, fitted.covariances)))
     expected = np.exp(joint - np.logaddexp.reduce(joint, axis=1, keepdims=True))
-    np.testing.assert_allclose(column(loaded.memberships(vectors), "probabilities"), expected, atol=1e-9)
+    np.testing.assert_allclose(column(loaded.assign(vectors), "probabilities"), expected, atol=1e-9)
 
 
 def test_a_mixture_survives_copies_and_a_constant_dimension(spark, blobs):
