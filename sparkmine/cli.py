@@ -8,10 +8,10 @@ from pyspark.sql import SparkSession
 
 from sparkmine.jobs import clustering, itemsets, loads, ratings, salaries
 from sparkmine.jobs.rating_stores import RatingStore, SimilarityStore
-from sparkmine.operators.als import AlsSettings
-from sparkmine.operators.ratings import Profiles
-from sparkmine.operators.user_cf import LEGACY_POOL, NeighborRules
-from sparkmine.operators.word_clusters import FEATURES
+from sparkmine.operators.clustering.word_clusters import FEATURES
+from sparkmine.operators.ratings.als import AlsSettings
+from sparkmine.operators.ratings.matrix import Profiles
+from sparkmine.operators.ratings.user_cf import LEGACY_POOL, NeighborRules
 from sparkmine.session import build_session
 from sparkmine.sources.deliveries import FORMATS
 from sparkmine.sources.readers import read_basket_items, read_ratings

@@ -6,13 +6,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.operators import cluster_summaries as summaries
-from sparkmine.operators.features import HASH_BUCKETS, bucket_weights, weighted_vectors
-from sparkmine.operators.kmeans import ALGORITHMS, BISECTING_KMEANS, KMEANS, Clustering, FitSettings
-from sparkmine.operators.mixture import Mixture, gaussian_mixture
-from sparkmine.operators.text import split_documents
-from sparkmine.operators.text_clusters import TextClusterModel
-from sparkmine.operators.word_clusters import cluster_terms
+from sparkmine.operators.clustering import summaries
+from sparkmine.operators.clustering.kmeans import ALGORITHMS, BISECTING_KMEANS, KMEANS, Clustering, FitSettings
+from sparkmine.operators.clustering.mixture import Mixture, gaussian_mixture
+from sparkmine.operators.clustering.text_model import TextClusterModel
+from sparkmine.operators.clustering.word_clusters import cluster_terms
+from sparkmine.operators.text.features import HASH_BUCKETS, bucket_weights, weighted_vectors
+from sparkmine.operators.text.words import split_documents
 from sparkmine.sources.readers import read_corpus
 from sparkmine.sources.reports import write_cluster_report, write_csv_report
 from sparkmine.workspace import materialize

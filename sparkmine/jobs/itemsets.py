@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.operators.baskets import Baskets, SupportRule, valid_items
-from sparkmine.operators.itemset_mining import frequent_itemsets
-from sparkmine.operators.itemsets import ENTERED, LEFT, itemset_trends, order_itemsets, verified_candidates
+from sparkmine.operators.itemsets.analysis import ENTERED, LEFT, itemset_trends, order_itemsets, verified_candidates
+from sparkmine.operators.itemsets.baskets import Baskets, SupportRule, valid_items
+from sparkmine.operators.itemsets.mining import frequent_itemsets
 from sparkmine.operators.joins import lookup, narrowed
 from sparkmine.sources.batch_table import BatchTable
 from sparkmine.sources.readers import read_basket_items

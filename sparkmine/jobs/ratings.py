@@ -4,10 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmine.operators.als import AlsSettings, als_fit, recommend_als
-from sparkmine.operators.evaluation import error_histogram, join_actuals
-from sparkmine.operators.ratings import RatingMatrix
-from sparkmine.operators.user_cf import NeighborRules, recommend_user_cf
+from sparkmine.operators.ratings.als import AlsSettings, als_fit, recommend_als
+from sparkmine.operators.ratings.evaluation import error_histogram, join_actuals
+from sparkmine.operators.ratings.matrix import RatingMatrix
+from sparkmine.operators.ratings.user_cf import NeighborRules, recommend_user_cf
 from sparkmine.sources import reports
 from sparkmine.sources.readers import read_ratings
 from sparkmine.workspace import materialize

@@ -36,10 +36,7 @@ def count_sets(baskets: pa.Array, sets: list[np.ndarray], item_count: int) -> np
 
 
 def frequent_sets(baskets: pa.Array, min_support: int) -> Iterator[tuple[list[int], int]]:
-    """Every set of item numbers, the empty one too, that at least ``min_support`` baskets hold, with its support."""
-    if len(baskets) < min_support:
-        return
-    yield [], len(baskets)
+    """Every non-empty set of item numbers that at least ``min_support`` baskets hold, with its support."""
     items, rows, supports = np.unique(baskets.flatten().to_numpy(), return_inverse=True, return_counts=True)
     frequent = supports >= min_support
     kept = frequent[rows]

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.vectors import vector_indices, vector_values
 from sparkmine.kernels.vectors import VectorBlock, nearest, totals_by_nearest
-from sparkmine.operators.cluster_summaries import cluster_sizes
-from sparkmine.operators.features import vector_entries
+from sparkmine.operators.clustering.summaries import cluster_sizes
+from sparkmine.operators.clustering.vector_sums import VectorTable, vector_table
 from sparkmine.operators.joins import lookup, lookup_table
-from sparkmine.operators.vector_sums import VectorTable, vector_table
+from sparkmine.operators.text.features import vector_entries
 from sparkmine.workspace import measure
 
 # Centers are sent to every task, so together they may hold at most this many numbers.

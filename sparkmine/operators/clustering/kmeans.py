@@ -10,9 +10,9 @@ from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.operators.centers import Centers, check_model_size
-from sparkmine.operators.cluster_summaries import cluster_errors
-from sparkmine.operators.features import vector_entries
+from sparkmine.operators.clustering.centers import Centers, check_model_size
+from sparkmine.operators.clustering.summaries import cluster_errors
+from sparkmine.operators.text.features import vector_entries
 from sparkmine.parallelism import run_concurrently
 
 # The algorithms' names in reports.

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from sparkmine.functions.vectors import vector_indices, vector_values
 from sparkmine.kernels.gaussians import Densities
 from sparkmine.kernels.vectors import VectorBlock
-from sparkmine.operators.centers import Centers, check_model_size, move_to_means
-from sparkmine.operators.kmeans import FitSettings
-from sparkmine.operators.vector_sums import VectorTable, vector_table
+from sparkmine.operators.clustering.centers import Centers, check_model_size, move_to_means
+from sparkmine.operators.clustering.kmeans import FitSettings
+from sparkmine.operators.clustering.vector_sums import VectorTable, vector_table
 
 # Every variance is raised by this share of the data's variance in its dimension, plus the absolute amount.
 RELATIVE_VARIANCE_FLOOR = 1e-6

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.kernels.vectors import totals_by_nearest
-from sparkmine.operators.centers import Centers, check_model_size
-from sparkmine.operators.features import hashing_tf, smoothed_idf
-from sparkmine.operators.kmeans import FitSettings
-from sparkmine.operators.vector_sums import VectorTable, vector_table
+from sparkmine.operators.clustering.centers import Centers, check_model_size
+from sparkmine.operators.clustering.kmeans import FitSettings
+from sparkmine.operators.clustering.vector_sums import VectorTable, vector_table
+from sparkmine.operators.text.features import hashing_tf, smoothed_idf
 
 STATE_SCHEMA = "documents bigint, doc_freq array<double>, sizes array<double>, mean_counts array<double>"
 

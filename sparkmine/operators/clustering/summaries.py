@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators.joins import lookup, lookup_table
 from sparkmine.operators.ordering import number_within, top_per_group
-from sparkmine.operators.text import occurrences
+from sparkmine.operators.text.words import occurrences
 from sparkmine.workspace import measure
 
 TOP_TERMS = 10

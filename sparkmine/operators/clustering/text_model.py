@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmine.operators.centers import Centers
-from sparkmine.operators.features import weighted_vectors
+from sparkmine.operators.clustering.centers import Centers
+from sparkmine.operators.text.features import weighted_vectors
 
 MODEL_SCHEMA = "ids array<int>, centers array<double>, weights array<double>"
 

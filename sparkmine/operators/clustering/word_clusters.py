@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sparkmine.functions.numbers import round_score
-from sparkmine.operators.cluster_summaries import cluster_report, top_terms_by_weight
-from sparkmine.operators.text import term_tfidf, word_counts
+from sparkmine.operators.clustering.summaries import cluster_report, top_terms_by_weight
+from sparkmine.operators.text.words import term_tfidf, word_counts
 from sparkmine.workspace import cached, measure
 
 # The seed that picks the starting centroids.

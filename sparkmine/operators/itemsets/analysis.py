@@ -9,10 +9,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.operators.baskets import Baskets, SupportRule, absolute_support
-from sparkmine.operators.itemset_counts import ItemsetCounter, count_itemsets
-from sparkmine.operators.itemset_mining import frequent_itemsets
-from sparkmine.operators.joins import lookup
+from sparkmine.operators.itemsets.baskets import Baskets, SupportRule, absolute_support
+from sparkmine.operators.itemsets.counting import ItemsetCounter, count_itemsets
+from sparkmine.operators.itemsets.mining import frequent_itemsets
+from sparkmine.operators.joins import lookup, lookup_table
 from sparkmine.operators.ordering import number_rows
 from sparkmine.workspace import materialize
 
@@ -26,6 +26,9 @@ MIN_CHUNK_SUPPORT = 5
 SAMPLED_SUPPORT = 250
 SAMPLE_RESOLUTION = 1 << 40
 
+# 2**14 registers estimate the number of baskets with a standard error of about 0.8%.
+SKETCH_PRECISION = 14
+
 STAYED = "stayed"
 ENTERED = "entered"
 LEFT = "left"
@@ -64,7 +67,7 @@ def estimate_itemsets(
     The sample is just large enough for a set at the threshold to occur ``sampled_support`` times, so under a relative
     threshold it stops growing with the data. If the threshold is lower than that, all baskets are mined.
     """
-    estimated_baskets = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg("basket_id", 16))).first()[0]
+    estimated_baskets = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg("basket_id", SKETCH_PRECISION))).first()[0]
     rate = sampled_support / absolute_support(support, estimated_baskets)
     if rate >= 1:
         return frequent_itemsets(Baskets.of(rows), support).withColumnRenamed("support", "estimated_support")
@@ -117,7 +120,8 @@ def itemset_trends(old_sets: DataFrame, new_sets: DataFrame, old_rows: DataFrame
     old_sets, new_sets = old_sets.toDF("items", "old_support"), new_sets.toDF("items", "new_support")
     both = materialize(old_sets.join(new_sets, "items", "full"))
     has_stayed = old.isNotNull() & new.isNotNull()
-    before = materialize(lookup(old_rows, added_rows.select("basket_id").distinct(), "basket_id", "semi"))
+    touched = lookup_table(added_rows.select("basket_id").distinct())
+    before = materialize(lookup(old_rows, touched, "basket_id", "semi"))
     moved = support_gains(ItemsetCounter(both.where(~has_stayed)), before, before.unionByName(added_rows)).select(
         "items",
         F.coalesce(old, new - F.col("gain")).alias("old_support"),

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.kernels.bitmaps import frequent_sets
-from sparkmine.operators.baskets import Baskets, SupportRule, absolute_support
-from sparkmine.operators.itemset_counts import count_itemsets
+from sparkmine.operators.itemsets.baskets import Baskets, SupportRule, absolute_support
+from sparkmine.operators.itemsets.counting import count_itemsets
 from sparkmine.operators.joins import lookup, lookup_table
 from sparkmine.operators.ordering import number_rows
 from sparkmine.parallelism import partitions_for
@@ -71,44 +71,45 @@ def _mine(rows: DataFrame, threshold: int, task_entries: int) -> DataFrame:
 def _grow(encoded: DataFrame, threshold: int, task_entries: int) -> DataFrame:
     """``codes`` and ``support`` of the frequent sets."""
     spark = encoded.sparkSession
-    length = F.size("tail").cast("bigint")
-    level, total = measure(encoded, entries=F.sum(length * (length + 1) / 2))
-    if (total["entries"] or 0) <= task_entries:
-        return _finish_in_tasks(_project(level), threshold, partitions_for(spark, 0, task_entries))
-
+    level, total = measure(encoded, entries=F.expr("sum(size(tail) / 2 * (size(tail) + 1))"))
+    fits_one_task = (total["entries"] or 0) <= task_entries
+    is_heavy = F.col("load") > task_entries
     found = []
     while True:
         projected = _project(level)
-        is_heavy = F.col("load") > task_entries
-        loads, total = measure(
-            _loads(projected, threshold), heavy=F.count_if(is_heavy), light=F.sum(F.when(~is_heavy, F.col("load")))
-        )
-        partitions = partitions_for(spark, total["light"] or 0, task_entries)
+        prefixes, total = _count_prefixes(level, threshold), {"heavy": 0, "light": 0}
+        if not fits_one_task:
+            light_load = F.sum(F.when(is_heavy, 0).otherwise(F.col("load")))
+            prefixes, total = measure(prefixes, heavy=F.count_if(is_heavy), light=F.zeroifnull(light_load))
+        found.append(prefixes.where(F.col("support") >= threshold).selectExpr("prefix AS codes", "support"))
+        partitions = partitions_for(spark, total["light"], task_entries)
         if not total["heavy"]:
             return reduce(DataFrame.union, found, _finish_in_tasks(projected, threshold, partitions))
-        heavy = lookup_table(loads.where(is_heavy).select("prefix"))
-        found.append(loads.where(is_heavy & (F.col("support") >= threshold)).select("prefix", "support"))
+        heavy = lookup_table(prefixes.where(is_heavy).select("prefix"))
         found.append(_finish_in_tasks(lookup(projected, heavy, "prefix", "anti"), threshold, partitions))
         # A written table, unlike a checkpoint, does not carry size estimates that multiply from level to level.
         pruned = _keep_frequent_extensions(lookup(projected, heavy, "prefix", "semi"), threshold)
         level = write_table(pruned, scratch_path(spark, "projection"))
 
 
-def _project(level: DataFrame) -> DataFrame:
-    """Extend each row's prefix by each item of its tail in turn, leaving the later items as the tail."""
-    return level.select("prefix", "tail", F.posexplode("tail").alias("place", "code")).select(
-        F.array_append("prefix", F.col("code")).alias("prefix"),
-        F.slice("tail", F.col("place") + 2, F.size("tail")).alias("tail"),
+def _extend_prefixes(level: DataFrame) -> DataFrame:
+    """Extend each row's prefix by each item of its tail in turn, noting how many ``later`` items follow that one."""
+    return level.selectExpr("*", "posexplode(tail) AS (place, code)").selectExpr(
+        "array_append(prefix, code) AS prefix", "tail", "size(tail) - place - 1 AS later"
     )
 
 
-def _loads(projected: DataFrame, threshold: int) -> DataFrame:
-    """Per prefix: its ``support``, and as ``load`` the larger of its entries and a bound on its bitmaps."""
-    support, entries = F.count("*"), F.sum(F.size("tail") + 1)
+def _project(level: DataFrame) -> DataFrame:
+    """The extended prefixes that can grow further, with the later items as their ``tail``."""
+    return _extend_prefixes(level).where("later > 0").selectExpr("prefix", "slice(tail, -later, later) AS tail")
+
+
+def _count_prefixes(level: DataFrame, threshold: int) -> DataFrame:
+    """Per extended prefix: its ``support``, and as ``load`` the larger of its entries and a bound on its bitmaps."""
+    support, entries = F.count("*"), F.sum("later")
     bitmap_bits = support * (entries / threshold)
-    return projected.groupBy("prefix").agg(
-        support.alias("support"), F.greatest(entries, bitmap_bits / BITS_PER_ENTRY).alias("load")
-    )
+    load = F.greatest(entries, bitmap_bits / BITS_PER_ENTRY)
+    return _extend_prefixes(level).groupBy("prefix").agg(support.alias("support"), load.alias("load"))
 
 
 def _keep_frequent_extensions(projected: DataFrame, threshold: int) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from sparkmine.functions.ratings import clamp_prediction
 from sparkmine.functions.vectors import dot_product
 from sparkmine.kernels.factors import as_matrix, normal_equations, solve
-from sparkmine.operators.cold_start import fill_cold_start
-from sparkmine.operators.evaluation import rmse
-from sparkmine.operators.ids import TEST, TRAIN, union_all
 from sparkmine.operators.ordering import number_rows
-from sparkmine.operators.ratings import (
+from sparkmine.operators.ratings.cold_start import fill_cold_start
+from sparkmine.operators.ratings.evaluation import rmse
+from sparkmine.operators.ratings.ids import TEST, TRAIN, union_all
+from sparkmine.operators.ratings.matrix import (
     BUSINESS,
     KINDS,
     PAIR,

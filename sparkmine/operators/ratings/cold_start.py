@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.operators.ratings import BUSINESS, PAIR, USER, Profiles, valid_ratings
+from sparkmine.operators.ratings.matrix import BUSINESS, PAIR, USER, Profiles, valid_ratings
 
 DEFAULT_TIER = "default"
 

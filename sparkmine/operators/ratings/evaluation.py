@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.numbers import round_score
 from sparkmine.operators.joins import lookup
-from sparkmine.operators.ratings import PAIR, USER, Profiles, valid_ratings
+from sparkmine.operators.ratings.matrix import PAIR, USER, Profiles, valid_ratings
 
 # Errors are counted in [0, 1), [1, 2), [2, 3), [3, 4) and from 4.
 ERROR_BUCKETS = [f"errors_{bucket}" for bucket in range(5)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.operators.ordering import number_within
-from sparkmine.operators.ratings import KINDS, Profiles, by_kind, valid_ratings
+from sparkmine.operators.ratings.matrix import KINDS, Profiles, by_kind, valid_ratings
 
 TRAIN = "train"
 TEST = "test"

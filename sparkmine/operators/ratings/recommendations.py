@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.vectors import dot_product
 from sparkmine.kernels.factors import as_matrix, best_products
-from sparkmine.operators.als import AlsModel
 from sparkmine.operators.joins import into_tiles, lookup
 from sparkmine.operators.ordering import number_rows, top_per_group
-from sparkmine.operators.ratings import BUSINESS, USER
+from sparkmine.operators.ratings.als import AlsModel
+from sparkmine.operators.ratings.matrix import BUSINESS, USER
 from sparkmine.workspace import materialize
 
 SLAB_SIZE = 2_048

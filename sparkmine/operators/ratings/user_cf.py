@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.numbers import round_score
 from sparkmine.functions.ratings import clamp_prediction
-from sparkmine.operators import ids
-from sparkmine.operators.cold_start import fill_cold_start
 from sparkmine.operators.joins import lookup, tiled_join
 from sparkmine.operators.ordering import top_per_group
-from sparkmine.operators.ratings import PAIR, USER, RatingMatrix, SkewLimits, requested_pairs
-from sparkmine.operators.similarity import USER_PAIR, OverlapSearch, both_directions
+from sparkmine.operators.ratings import ids
+from sparkmine.operators.ratings.cold_start import fill_cold_start
+from sparkmine.operators.ratings.matrix import PAIR, USER, RatingMatrix, SkewLimits, requested_pairs
+from sparkmine.operators.ratings.similarity import USER_PAIR, OverlapSearch, both_directions
 from sparkmine.workspace import materialize
 
 # The prediction when both ids are new, and the one that replaces predictions of zero or less.

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.operators.text import occurrences
+from sparkmine.operators.text.words import occurrences
 
 WHOLE_CORPUS = "all"
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.jobs.clustering import MIXTURE_BUCKETS, cluster_documents, fit_and_store_mixture
-from sparkmine.operators.cluster_summaries import attach_clusters, cluster_errors, cluster_sizes
-from sparkmine.operators.features import HASH_BUCKETS, dense_vectors, tfidf_vectors
-from sparkmine.operators.kmeans import FitSettings, kmeans, sweep_k
-from sparkmine.operators.mixture import gaussian_mixture
+from sparkmine.operators.clustering.kmeans import FitSettings, kmeans, sweep_k
+from sparkmine.operators.clustering.mixture import gaussian_mixture
+from sparkmine.operators.clustering.summaries import attach_clusters, cluster_errors, cluster_sizes
+from sparkmine.operators.text.features import HASH_BUCKETS, dense_vectors, tfidf_vectors
 from sparkmine.parallelism import spread
 from sparkmine.plans.text import review_documents
 from sparkmine.sources.tables import read_table, table_path

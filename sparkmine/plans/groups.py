@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.operators import centers
-from sparkmine.operators.cluster_summaries import (
+from sparkmine.operators.clustering import centers
+from sparkmine.operators.clustering.summaries import (
     cluster_members,
     cluster_report,
     cluster_word_counts,
     top_terms_by_count,
 )
-from sparkmine.operators.features import HASH_BUCKETS, tfidf_vectors
 from sparkmine.operators.ordering import number_within
+from sparkmine.operators.text.features import HASH_BUCKETS, tfidf_vectors
 from sparkmine.plans.text import review_documents
 from sparkmine.sources.reports import read_cluster_report, write_cluster_report
 from sparkmine.sources.tables import read_table

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.jobs.itemsets import ItemsetStore, report_itemsets
-from sparkmine.operators import baskets, itemsets
-from sparkmine.operators.baskets import Baskets, SupportRule, valid_items
-from sparkmine.operators.itemset_counts import count_itemsets, watched_itemsets
-from sparkmine.operators.itemset_mining import frequent_itemsets
-from sparkmine.operators.ratings import PAIR, valid_ratings
-from sparkmine.operators.text import word_baskets
+from sparkmine.operators.itemsets import analysis, baskets
+from sparkmine.operators.itemsets.baskets import Baskets, SupportRule, valid_items
+from sparkmine.operators.itemsets.counting import count_itemsets, watched_itemsets
+from sparkmine.operators.itemsets.mining import frequent_itemsets
+from sparkmine.operators.ratings.matrix import PAIR, valid_ratings
+from sparkmine.operators.text.words import word_baskets
 from sparkmine.plans.text import review_documents
 from sparkmine.sources.lines import basket_fields
 from sparkmine.sources.reports import read_itemset_report
@@ -49,7 +49,7 @@ def itemset_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def son_chunk_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets that are frequent within some chunk of the baskets, each verified against all baskets."""
-    candidates = itemsets.verified_candidates(Baskets.of(_rows(spark, data_dir)))
+    candidates = analysis.verified_candidates(Baskets.of(_rows(spark, data_dir)))
     return candidates.select(_joined(), "chunks_hit", "support", "is_frequent")
 
 
@@ -61,7 +61,7 @@ def son_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets and their supports, estimated from a sample of baskets as a preview of an exact run."""
-    return itemsets.estimate_itemsets(_rows(spark, data_dir)).select(_joined(), _set_size(), "estimated_support")
+    return analysis.estimate_itemsets(_rows(spark, data_dir)).select(_joined(), _set_size(), "estimated_support")
 
 
 def watched_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +73,13 @@ def watched_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
 def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets that no larger frequent set contains."""
     frequent = frequent_itemsets(Baskets.of(_rows(spark, data_dir)))
-    return itemsets.maximal_itemsets(frequent).select(_joined(), _set_size(), "support")
+    return analysis.maximal_itemsets(frequent).select(_joined(), _set_size(), "support")
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which further item at least half of the baskets with a frequent set also hold."""
     all_baskets = Baskets.of(_rows(spark, data_dir))
-    rules = itemsets.association_rules(frequent_itemsets(all_baskets), all_baskets.count)
+    rules = analysis.association_rules(frequent_itemsets(all_baskets), all_baskets.count)
     return rules.withColumn("antecedent", F.array_join("antecedent", ","))
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmine.jobs.rating_stores import RatingStore, SimilarityStore
-from sparkmine.operators import ids, similarity
 from sparkmine.operators.batching import split_batches, time_order
-from sparkmine.operators.ratings import PAIR, USER, RatingMatrix, average_ratings, mean_rating
+from sparkmine.operators.ratings import ids, similarity
+from sparkmine.operators.ratings.matrix import PAIR, USER, RatingMatrix, average_ratings, mean_rating
 from sparkmine.sources.tables import read_table
 from sparkmine.workspace import scratch_path
 

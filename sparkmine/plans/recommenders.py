@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.numbers import round_score
 from sparkmine.jobs.ratings import predict_with_als, predict_with_neighbors
-from sparkmine.operators import als, user_cf
-from sparkmine.operators.cold_start import baseline_predictions, unpredicted_pairs
-from sparkmine.operators.evaluation import absolute_error, compare_by_history, error_histogram, join_actuals
-from sparkmine.operators.ratings import PAIR, Profiles, requested_pairs, valid_ratings
-from sparkmine.operators.recommendations import top_recommendations
+from sparkmine.operators.ratings import als, user_cf
+from sparkmine.operators.ratings.cold_start import baseline_predictions, unpredicted_pairs
+from sparkmine.operators.ratings.evaluation import absolute_error, compare_by_history, error_histogram, join_actuals
+from sparkmine.operators.ratings.matrix import PAIR, Profiles, requested_pairs, valid_ratings
+from sparkmine.operators.ratings.recommendations import top_recommendations
 from sparkmine.parallelism import run_concurrently
 from sparkmine.plans.ratings import training_matrix
 from sparkmine.sources.lines import read_lines

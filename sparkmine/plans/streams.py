@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from sparkmine.jobs.ratings import train_als
 from sparkmine.operators.batching import time_order
-from sparkmine.operators.centers import centers_of
-from sparkmine.operators.features import HASH_BUCKETS, bucket_weights, weighted_vectors
-from sparkmine.operators.text_clusters import TextClusterModel
+from sparkmine.operators.clustering.centers import centers_of
+from sparkmine.operators.clustering.text_model import TextClusterModel
+from sparkmine.operators.text.features import HASH_BUCKETS, bucket_weights, weighted_vectors
 from sparkmine.plans.groups import by_stars
 from sparkmine.plans.recommenders import training_means
 from sparkmine.plans.text import review_documents

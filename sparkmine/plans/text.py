@@ -3,45 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.operators import text, text_sketches
-from sparkmine.operators.features import hashing_tf, tfidf_vectors, vector_entries
+from sparkmine.operators.text import sketches, words
+from sparkmine.operators.text.features import hashing_tf, tfidf_vectors, vector_entries
 from sparkmine.parallelism import spread
 from sparkmine.sources.tables import read_table
 
 
 def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id``, ``stars`` and ``words`` of each review that has a text."""
-    return text.split_documents(spread(read_table(spark, data_dir, "review_texts"), "doc_id"))
+    return words.split_documents(spread(read_table(spark, data_dir, "review_texts"), "doc_id"))
 
 
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of documents, words and distinct words."""
-    return text.corpus_stats(review_documents(spark, data_dir))
+    return words.corpus_stats(review_documents(spark, data_dir))
 
 
 def word_counts_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word with its count in the corpus and its rank by that count."""
-    return text.rank_terms(text.word_counts(review_documents(spark, data_dir)), "occurrences")
+    return words.rank_terms(words.word_counts(review_documents(spark, data_dir)), "occurrences")
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's count in each document, and its share of that document."""
-    return text.term_frequency(review_documents(spark, data_dir))
+    return words.term_frequency(review_documents(spark, data_dir))
 
 
 def word_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's document frequency and its inverse, both plain and with whole-number division."""
-    return text.term_idf(review_documents(spark, data_dir))
+    return words.term_idf(review_documents(spark, data_dir))
 
 
 def word_tfidf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's TF-IDF for the whole corpus, from its mean frequency and by the legacy last-document rule."""
-    return text.term_tfidf(review_documents(spark, data_dir))
+    return words.term_tfidf(review_documents(spark, data_dir))
 
 
 def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most characteristic words of each document by TF-IDF."""
-    return text.document_keywords(review_documents(spark, data_dir))
+    return words.document_keywords(review_documents(spark, data_dir))
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +58,9 @@ def hashed_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct words, overall and per star rating, for sizing the feature space."""
-    return text_sketches.vocabulary_sizes(review_documents(spark, data_dir), "stars")
+    return sketches.vocabulary_sizes(review_documents(spark, data_dir), "stars")
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up about 0.1% of the corpus or more, with estimated counts."""
-    return text_sketches.common_words(review_documents(spark, data_dir))
+    return sketches.common_words(review_documents(spark, data_dir))

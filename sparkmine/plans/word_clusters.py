@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.jobs.clustering import cluster_words
-from sparkmine.operators import word_clusters
+from sparkmine.operators.clustering import word_clusters
 from sparkmine.plans.text import review_documents
 from sparkmine.sources.tables import table_path
 from sparkmine.workspace import materialize, scratch_path

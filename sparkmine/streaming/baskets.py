@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.operators.baskets import valid_items
-from sparkmine.operators.itemset_counts import ItemsetCounter, watched_itemsets
-from sparkmine.operators.itemsets import support_gains
+from sparkmine.operators.itemsets.analysis import support_gains
+from sparkmine.operators.itemsets.baskets import valid_items
+from sparkmine.operators.itemsets.counting import ItemsetCounter, watched_itemsets
 from sparkmine.sources import tables
 from sparkmine.streaming.job import StreamJob
 from sparkmine.workspace import materialize

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.operators.features import HASH_BUCKETS
-from sparkmine.operators.kmeans import FitSettings
-from sparkmine.operators.online_kmeans import STATE_SCHEMA, OnlineClusters
-from sparkmine.operators.text import split_documents
-from sparkmine.operators.text_clusters import TextClusterModel
+from sparkmine.operators.clustering.kmeans import FitSettings
+from sparkmine.operators.clustering.online import STATE_SCHEMA, OnlineClusters
+from sparkmine.operators.clustering.text_model import TextClusterModel
+from sparkmine.operators.text.features import HASH_BUCKETS
+from sparkmine.operators.text.words import split_documents
 from sparkmine.sources import tables
 from sparkmine.sources.batch_table import BatchTable
 from sparkmine.streaming.job import StreamJob

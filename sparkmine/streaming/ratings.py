@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.operators.als import AlsModel, als_predict
-from sparkmine.operators.cold_start import baseline_predictions
-from sparkmine.operators.evaluation import ERROR_BUCKETS, absolute_error, error_counts
-from sparkmine.operators.ratings import PAIR, Profiles, latest_ratings, valid_ratings
+from sparkmine.operators.ratings.als import AlsModel, als_predict
+from sparkmine.operators.ratings.cold_start import baseline_predictions
+from sparkmine.operators.ratings.evaluation import ERROR_BUCKETS, absolute_error, error_counts
+from sparkmine.operators.ratings.matrix import PAIR, Profiles, latest_ratings, valid_ratings
 from sparkmine.sources import tables
 from sparkmine.streaming.job import StreamJob
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.operators.text import inverse_frequency, split_documents
+from sparkmine.operators.text.words import inverse_frequency, split_documents
 from sparkmine.sources import tables
 from sparkmine.streaming.job import StreamJob
 

@@ -6,9 +6,9 @@ import pytest
 from pytest import approx
 
 from sparkmine.cli import main
-from sparkmine.operators.als import MODEL_SCHEMA, AlsModel, als_fit, als_predict
-from sparkmine.operators.ratings import PAIR, Profiles, RatingMatrix, SkewLimits, valid_ratings
-from sparkmine.operators.recommendations import top_recommendations
+from sparkmine.operators.ratings.als import MODEL_SCHEMA, AlsModel, als_fit, als_predict
+from sparkmine.operators.ratings.matrix import PAIR, Profiles, RatingMatrix, SkewLimits, valid_ratings
+from sparkmine.operators.ratings.recommendations import top_recommendations
 from sparkmine.plans import recommenders, recommenders_sql
 from sparkmine.plans.ratings import training_matrix
 from sparkmine.sources.tables import read_table

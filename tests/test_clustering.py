@@ -10,11 +10,11 @@ from pytest import approx
 
 from sparkmine.cli import main
 from sparkmine.jobs.clustering import cluster_documents
-from sparkmine.operators.centers import Centers, refine_centers
-from sparkmine.operators.features import dense_vectors, tfidf_vectors
-from sparkmine.operators.kmeans import FitSettings, bisecting_kmeans, kmeans
-from sparkmine.operators.mixture import Mixture, gaussian_mixture
-from sparkmine.operators.vector_sums import vector_table
+from sparkmine.operators.clustering.centers import Centers, refine_centers
+from sparkmine.operators.clustering.kmeans import FitSettings, bisecting_kmeans, kmeans
+from sparkmine.operators.clustering.mixture import Mixture, gaussian_mixture
+from sparkmine.operators.clustering.vector_sums import vector_table
+from sparkmine.operators.text.features import dense_vectors, tfidf_vectors
 from sparkmine.plans import document_clusters
 from sparkmine.plans.text import review_documents
 from sparkmine.sources.tables import read_table

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from sparkmine.cli import main
 from sparkmine.jobs.itemsets import ItemsetStore, report_itemsets
 from sparkmine.kernels.bitmaps import count_sets, frequent_sets
-from sparkmine.operators.baskets import Baskets, SupportRule, build_baskets, valid_items
-from sparkmine.operators.itemset_counts import count_itemsets
-from sparkmine.operators.itemset_mining import frequent_itemsets
-from sparkmine.operators.itemsets import estimate_itemsets
+from sparkmine.operators.itemsets.analysis import estimate_itemsets
+from sparkmine.operators.itemsets.baskets import Baskets, SupportRule, build_baskets, valid_items
+from sparkmine.operators.itemsets.counting import count_itemsets
+from sparkmine.operators.itemsets.mining import frequent_itemsets
 from sparkmine.sources.tables import BASKET_ITEMS, read_table
 from tests.support import data_dir, frame, report_text
 
@@ -61,7 +61,7 @@ def baskets() -> list[list[str]]:
 @settings(deadline=None, database=None)
 def test_mining_one_block(block, support):
     found = {tuple(items): count for items, count in frequent_sets(pa.array(block, pa.list_(pa.int64())), support)}
-    assert found == frequent(block, support) | ({(): len(block)} if len(block) >= support else {})
+    assert found == frequent(block, support)
 
 
 @given(small_baskets)

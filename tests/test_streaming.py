@@ -9,13 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
-from sparkmine.operators.als import MODEL_SCHEMA, AlsModel
-from sparkmine.operators.centers import Centers
-from sparkmine.operators.features import tfidf_vectors
-from sparkmine.operators.kmeans import FitSettings
-from sparkmine.operators.ratings import Profiles
-from sparkmine.operators.text import split_documents
-from sparkmine.operators.text_clusters import TextClusterModel
+from sparkmine.operators.clustering.centers import Centers
+from sparkmine.operators.clustering.kmeans import FitSettings
+from sparkmine.operators.clustering.text_model import TextClusterModel
+from sparkmine.operators.ratings.als import MODEL_SCHEMA, AlsModel
+from sparkmine.operators.ratings.matrix import Profiles
+from sparkmine.operators.text.features import tfidf_vectors
+from sparkmine.operators.text.words import split_documents
 from sparkmine.plans.streams import stream_online_kmeans
 from sparkmine.plans.text import review_documents
 from sparkmine.sources.tables import TEXTS, WATCHED_SETS

@@ -8,9 +8,9 @@ import pytest
 from pytest import approx
 
 from sparkmine.cli import main
-from sparkmine.operators import similarity
-from sparkmine.operators.ratings import RatingMatrix, SkewLimits
-from sparkmine.operators.user_cf import LEGACY_RULES, NeighborRules, neighbor_ratings, user_cf_predict
+from sparkmine.operators.ratings import similarity
+from sparkmine.operators.ratings.matrix import RatingMatrix, SkewLimits
+from sparkmine.operators.ratings.user_cf import LEGACY_RULES, NeighborRules, neighbor_ratings, user_cf_predict
 from tests.support import frame, report_text, rows_of
 
 RATINGS = "user_id string, business_id string, stars double"
