@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 # Sets are counted this many at a time, which keeps their joint bitmaps in the processor's cache.
 SETS_PER_STEP = 1_024
 
+# A block whose bitmaps could take more bits than this is counted in halves.
+MAX_BLOCK_BITS = 1 << 30
+
 
 def pack(items: np.ndarray, baskets: np.ndarray, item_count: int, basket_count: int) -> np.ndarray:
     """One row of bits per item, from distinct pairs of item and basket numbers."""
@@ -20,6 +23,9 @@ def pack(items: np.ndarray, baskets: np.ndarray, item_count: int, basket_count:
 
 def count_sets(baskets: pa.Array, sets: list[np.ndarray], item_count: int) -> np.ndarray:
     """How many baskets hold each set. The sets are the rows of the given matrices, one matrix per set size."""
+    if min(item_count, len(baskets.flatten())) * len(baskets) > MAX_BLOCK_BITS:
+        half = len(baskets) // 2
+        return count_sets(baskets[:half], sets, item_count) + count_sets(baskets[half:], sets, item_count)
     present, rows = np.unique(baskets.flatten().to_numpy(), return_inverse=True)
     bitmaps = pack(rows, pc.list_parent_indices(baskets).to_numpy(), len(present) + 1, len(baskets))
     row_of_item = np.full(item_count, len(present))

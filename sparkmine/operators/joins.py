@@ -14,6 +14,9 @@ from sparkmine.workspace import measure
 TILE_SHAPE = (1_000, 1_000)
 TILES_PER_TASK = 4
 
+# Used where the session sets no threshold. It is above Spark's own default, which is meant for compressed file sizes.
+DEFAULT_BROADCAST_THRESHOLD = "64m"
+
 _BANDS = ("_left_band", "_right_band")
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
@@ -65,7 +68,7 @@ def broadcast_if_small(df: DataFrame, size_bytes: int) -> DataFrame:
 
 def broadcast_threshold(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_THRESHOLD).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
     return int(number) * _BYTE_UNITS[unit]
 

@@ -154,7 +154,7 @@ class _Trainer:
         means = self.train.means.table
         start = by_slot.groupBy(*means.columns).agg(F.min_by("features", "shard").alias("features"))
         businesses = materialize(self._solve(BUSINESS, Profiles(start), settings))
-        users = self._solve(USER, Profiles(businesses), settings)
+        users = materialize(self._solve(USER, Profiles(businesses), settings))
         return AlsModel(Profiles.materialized(means.join(users.union(businesses), ["kind", "text_id"])), settings.rank)
 
     def _shard(self, kind: str) -> Column:

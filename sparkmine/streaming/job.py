@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder of arriving files, a checkpoint, and exactly-once result tables."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams that start at the same time must not restore each other's session settings.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """Reads the Parquet files that appear under ``inbox`` and keeps its checkpoint and its tables under ``home``.
@@ -68,7 +72,7 @@ class StreamJob(ABC):
         )
         partitions = state_partitions or self.spark.sparkContext.defaultParallelism
         state_settings = {key: self.spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
-        with _settings(self.spark, state_settings | {"spark.sql.shuffle.partitions": str(partitions)}):
+        with _STARTING, _settings(self.spark, state_settings | {"spark.sql.shuffle.partitions": str(partitions)}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, max_files_per_batch: int | None = None, state_partitions: int | None = None) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from sparkmine.session import build_session
 from tests.odd_tables import write_odd_tables
+from tests.support import CLUSTER_LIKE_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -50,8 +51,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def as_on_a_cluster(configure: Callable[[dict[str, str]], None]) -> None:
-    """Make small inputs take the paths of large ones: several partitions per shuffle and no broadcast joins."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(CLUSTER_LIKE_SETTINGS)
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,6 @@
 """Helpers for building inputs and comparing results."""
 
-import io
 import os
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmine.sources.tables import SCHEMAS, table_path
 
+# These make small inputs take the paths of large ones: several partitions per shuffle and no broadcast joins.
+CLUSTER_LIKE_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
@@ -48,9 +52,7 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan, which after an action is the one that ran."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    return printed.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def report_text(folder: Path | str) -> str:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import chain, combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -64,11 +65,12 @@ def test_mining_one_block(block, support):
     assert found == frequent(block, support)
 
 
-@given(small_baskets)
+@given(small_baskets, st.sampled_from([100, 1 << 30]))
 @settings(deadline=None, database=None)
-def test_counting_in_one_block(block):
+def test_counting_in_one_block(block, max_bits):
     sets = [list(combinations(range(9), size)) for size in (1, 2, 4)]
-    counts = count_sets(pa.array(block, pa.list_(pa.int32())), [np.array(same_size) for same_size in sets], 9)
+    with patch("sparkmine.kernels.bitmaps.MAX_BLOCK_BITS", max_bits):
+        counts = count_sets(pa.array(block, pa.list_(pa.int32())), [np.array(same_size) for same_size in sets], 9)
     assert list(counts) == list(map(subset_counts(block).__getitem__, chain(*sets)))
 
 

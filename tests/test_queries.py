@@ -1,8 +1,13 @@
 """Every query with a fixed result equals its statement in DuckDB SQL, and its plans are fit for large inputs."""
 
 import re
+import threading
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from sparkmine.plans import (
     groups,
@@ -24,7 +29,7 @@ from sparkmine.plans import (
     word_clusters,
     word_clusters_sql,
 )
-from tests.support import assert_same_table, data_dir, plan_of, run_sql
+from tests.support import CLUSTER_LIKE_SETTINGS, assert_same_table, data_dir, plan_of, run_sql
 
 STATED_RESULTS = {
     salaries.salary_count_report: salaries_sql.SALARY_COUNTS,
@@ -102,22 +107,42 @@ UNSCALABLE_STEP = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\(\S+ (ASC|DESC)"
 )
 
-each_query = pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
+# On small inputs a query mostly waits for Spark to plan and schedule, so several run side by side.
+CONCURRENT_QUERIES = 4
 
 
-@each_query
-def test_result_and_plans_on_generated_tables(spark, monkeypatch, query):
-    plans = []
-    frame_class = type(spark.range(0))
+@pytest.fixture(scope="module")
+def runs(request, spark, odd_dir) -> Iterator[dict[tuple, Future]]:
+    """For each selected test: the query's folder, its rows, and the plans of its result and its checkpoints."""
+    inputs = {"generated": (data_dir("sf0.01"), {}), "odd": (odd_dir, CLUSTER_LIKE_SETTINGS)}
+    frame_class, current = type(spark.range(0)), threading.local()
     checkpoint = frame_class.checkpoint
-    monkeypatch.setattr(frame_class, "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df))
-    folder = data_dir("sf0.01")
-    result = query(spark, folder)
-    assert_same_table(result.toArrow(), run_sql(STATED_RESULTS[query], folder))
-    for plan in [*plans, plan_of(result)]:
-        assert not UNSCALABLE_STEP.search(plan), plan
 
+    def recording_checkpoint(df: DataFrame) -> DataFrame:
+        getattr(current, "plans", []).append(plan_of(df))
+        return checkpoint(df)
+
+    def run(query: Callable, tables: str) -> tuple[str, pa.Table, list[str]]:
+        folder, settings = inputs[tables]
+        session, current.plans = spark.newSession(), []
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        result = query(session, folder)
+        return folder, result.toArrow(), [*current.plans, plan_of(result)]
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["query"], params["tables"]) for params in selected]
+    pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "checkpoint", recording_checkpoint)
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
-@each_query
-def test_result_on_odd_rows_with_shuffled_joins(spark, as_on_a_cluster, odd_dir, query):
-    assert_same_table(query(spark, odd_dir).toArrow(), run_sql(STATED_RESULTS[query], odd_dir))
+
+@pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["generated", "odd"])
+def test_result_and_plans(runs, query, tables):
+    folder, rows, plans = runs[query, tables].result()
+    assert_same_table(rows, run_sql(STATED_RESULTS[query], folder))
+    for plan in plans:
+        assert not UNSCALABLE_STEP.search(plan), plan

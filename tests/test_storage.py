@@ -48,6 +48,14 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert rows_of(table.read_batches([1])) == [("a", 1)]
 
 
+def test_a_reader_sees_what_another_instance_commits(spark, tmp_path):
+    writer, reader = (BatchTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    for batches in (["a"], ["b", "c"]):
+        for batch in batches:
+            writer.commit(frame(spark, [(batch, 0)], SCHEMA), batch)
+        assert rows_of(reader.read_last_batch()) == [(batches[-1], 0)]
+
+
 def test_later_batches_replace_rows_by_key_across_rewrites(spark, tmp_path):
     table, expected = BatchTable(spark, str(tmp_path), SCHEMA, keys=["key"], compact_after=3), {}
     for batch, keys in enumerate([["a", "b", None], ["a", "c"], ["c", None], ["d"], ["a"]]):
