@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from sparkmine.operators.clustering.centers import Centers, check_model_size
 from sparkmine.operators.clustering.summaries import cluster_errors
 from sparkmine.operators.text.features import vector_entries
-from sparkmine.parallelism import run_concurrently
+from sparkmine.parallelism import partitions_for, run_concurrently
 
 # The algorithms' names in reports.
 KMEANS = "K-Means"
 BISECTING_KMEANS = "Bisecting K-Means"
 
+# Below this many vectors, a task spends more time on its dense sums than on the vectors.
+VECTORS_PER_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class FitSettings:
@@ -65,14 +68,15 @@ ALGORITHMS: dict[str, Callable[[DataFrame, FitSettings], Clustering]] = {
 
 def sweep_k(vectors: DataFrame, ks: Sequence[int], settings: FitSettings = FitSettings()) -> DataFrame:
     """Fit both algorithms at each ``k``, and set each fit's ``wsse`` beside the ``total_ss`` about the overall mean."""
-    documents = vectors.count()
+    spark, documents, trials = vectors.sparkSession, vectors.count(), list(product(ALGORITHMS, ks))
+    shared = vectors.coalesce(partitions_for(spark, documents, VECTORS_PER_TASK, len(trials)))
     value = F.col("value")
     spread_per_bucket = F.sum(value * value) - F.sum(value) * F.sum(value) / documents
     total_ss = vector_entries(vectors).groupBy("bucket").agg(spread_per_bucket.alias("ss")).agg(F.sum("ss")).first()[0]
 
     def evaluate(trial: tuple[str, int]) -> dict:
         algorithm, k = trial
-        clusters = cluster_errors(ALGORITHMS[algorithm](vectors, replace(settings, k=k)).assigned).collect()
+        clusters = cluster_errors(ALGORITHMS[algorithm](shared, replace(settings, k=k)).assigned).collect()
         return {
             "algorithm": algorithm,
             "k": k,
@@ -83,8 +87,8 @@ def sweep_k(vectors: DataFrame, ks: Sequence[int], settings: FitSettings = FitSe
             "wsse": sum((cluster.cluster_error**2 for cluster in clusters), 0.0),
         }
 
-    results = run_concurrently(vectors.sparkSession, evaluate, list(product(ALGORITHMS, ks)))
-    return vectors.sparkSession.createDataFrame(
+    results = run_concurrently(spark, evaluate, trials)
+    return spark.createDataFrame(
         pa.Table.from_pylist(results),
         "algorithm string, k int, documents bigint, total_ss double, "
         "clusters_used int, largest_size bigint, wsse double",

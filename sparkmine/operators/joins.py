@@ -29,12 +29,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Joining on the key's hash as well gives the join a partitioning of its own, so the split always applies. As the
     leading key, the hash also lets a sort-merge join order its rows without comparing long ids.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
-    if any(row_types[key] != table_types[key] for key in keys):
-        raise TypeError(f"The keys {keys} must have the same types on both sides")
-    hashed = ("*", f"xxhash64({', '.join(keys)}) AS _key_hash")
-    return rows.selectExpr(*hashed).join(table.selectExpr(*hashed), ["_key_hash", *keys], how).drop("_key_hash")
+    rows, table, keys = _with_key_hash(rows, table, on)
+    return rows.join(table, keys, how).drop("_key_hash")
+
+
+def bulk_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, partitions: int) -> DataFrame:
+    """``lookup`` between two tables that are far larger than the inputs they were expanded from.
+
+    Spark's size estimates and the session's partition count both go by those inputs. So the join is always a
+    sort-merge join, and runs in ``partitions`` if the session has fewer.
+    """
+    rows, table, keys = _with_key_hash(rows, table, on)
+    if partitions > _shuffle_partitions(rows.sparkSession):
+        rows, table = rows.repartition(partitions, *keys), table.repartition(partitions, *keys)
+    return rows.join(table.hint("merge"), keys, how).drop("_key_hash")
 
 
 def lookup_table(df: DataFrame) -> DataFrame:
@@ -101,10 +109,7 @@ def into_tiles(
     grid, size = measure(grid, bytes=total_bytes(grid), extra_tiles=F.expr(f"sum({' * '.join(_BANDS)} - 1)"))
     grid = broadcast_if_small(grid, size["bytes"])
     spark = left.sparkSession
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        partitions_for(spark, size["extra_tiles"] or 0, TILES_PER_TASK),
-    )
+    partitions = max(_shuffle_partitions(spark), partitions_for(spark, size["extra_tiles"] or 0, TILES_PER_TASK))
     tile = [*on, *_BANDS]
 
     def tiled(side: DataFrame, own_band: str, other_band: str) -> DataFrame:
@@ -118,6 +123,21 @@ def into_tiles(
     return tiled(left, *_BANDS), tiled(right, *reversed(_BANDS)), tile
 
 
+def _with_key_hash(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    keys = [on] if isinstance(on, str) else list(on)
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if any(row_types[key] != table_types[key] for key in keys):
+        raise TypeError(f"The keys {keys} must have the same types on both sides")
+    hashed = ("*", f"xxhash64({', '.join(keys)}) AS _key_hash")
+    return rows.selectExpr(*hashed), table.selectExpr(*hashed), ["_key_hash", *keys]
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _value_bytes(field: StructField) -> str:
     if isinstance(field.dataType, NumericType):
         return "8"

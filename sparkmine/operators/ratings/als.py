@@ -98,7 +98,7 @@ def recommend_als(train: DataFrame, test: DataFrame, settings: AlsSettings = Als
 def search_settings(train: RatingMatrix, test: DataFrame, candidates: Sequence[AlsSettings]) -> DataFrame:
     """The training and test RMSE of each candidate's unclamped scores, with the best on the test rows marked."""
     spark = test.sparkSession
-    trainer = _Trainer(train, reused=True)
+    trainer = _Trainer(train, fits=len(candidates))
     rows = union_all({TRAIN: train.ratings, TEST: valid_ratings(test).select(*PAIR, "stars")})
     errors = {origin: F.when(F.col("origin") == origin, F.col("stars") - F.col("score")) for origin in (TRAIN, TEST)}
 
@@ -128,8 +128,9 @@ class _Trainer:
     formed share by share, so no rating is left out and every id ends up with one vector.
     """
 
-    def __init__(self, train: RatingMatrix, reused: bool = False):
+    def __init__(self, train: RatingMatrix, fits: int = 1):
         self.train = train
+        self.blocks = partitions_for(train.ratings.sparkSession, train.rating_count, RATINGS_PER_BLOCK, fits)
         shard_size = train.limits.solver_shard
         if train.id_count + 2 * train.rating_count // shard_size > MAX_SLOTS:
             raise ValueError(f"ALS takes at most {MAX_SLOTS} users and businesses")
@@ -142,7 +143,7 @@ class _Trainer:
         encoded = Profiles(first_slots, train.means.size_bytes).attach(train.ratings)
         slot_columns = ((F.col(f"{kind}_slot") + self._shard(kind)).cast("int").alias(kind) for kind in KINDS)
         self.encoded = encoded.select(*slot_columns, "stars")
-        if reused:
+        if fits > 1:
             self.encoded = materialize(self.encoded)
 
     def fit(self, settings: AlsSettings) -> AlsModel:
@@ -163,7 +164,6 @@ class _Trainer:
         return F.pmod(F.xxhash64(*PAIR), shards)
 
     def _fit_slots(self, settings: AlsSettings, iterations: int) -> DataFrame:
-        blocks = partitions_for(self.slots.sparkSession, self.train.rating_count, RATINGS_PER_BLOCK)
         fitted = ALS(
             rank=settings.rank,
             maxIter=iterations,
@@ -172,8 +172,8 @@ class _Trainer:
             userCol=USER,
             itemCol=BUSINESS,
             ratingCol="stars",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
+            numUserBlocks=self.blocks,
+            numItemBlocks=self.blocks,
         ).fit(self.encoded)
         return self.slots.join(fitted.userFactors.union(fitted.itemFactors).withColumnRenamed("id", "slot"), "slot")
 

@@ -1,5 +1,6 @@
 """Star ratings as a sparse matrix of users and businesses."""
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -99,6 +100,11 @@ class SkewLimits:
     heavy_user: int = 5_000
     solver_shard: int = 100_000
 
+    @property
+    def rater_block(self) -> int:
+        """About how many raters of a crowded business are listed together."""
+        return math.ceil(self.crowded_business / 4)
+
 
 class RatingMatrix:
     """Ratings with one row per pair, computed once, with the counts that decide how work on them is laid out."""

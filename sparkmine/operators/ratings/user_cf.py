@@ -17,8 +17,8 @@ from sparkmine.operators.joins import lookup, tiled_join
 from sparkmine.operators.ordering import top_per_group
 from sparkmine.operators.ratings import ids
 from sparkmine.operators.ratings.cold_start import fill_cold_start
-from sparkmine.operators.ratings.matrix import PAIR, USER, RatingMatrix, SkewLimits, requested_pairs
-from sparkmine.operators.ratings.similarity import USER_PAIR, OverlapSearch, both_directions
+from sparkmine.operators.ratings.matrix import BUSINESS, PAIR, USER, RatingMatrix, SkewLimits, requested_pairs
+from sparkmine.operators.ratings.similarity import OverlapSearch, both_directions, join_edges
 from sparkmine.workspace import materialize
 
 # The prediction when both ids are new, and the one that replaces predictions of zero or less.
@@ -121,14 +121,11 @@ class _Neighborhoods:
 
     def all_evidence(self) -> DataFrame:
         """One row per pair and neighbor."""
-        edges = self._reusable(self.search.edges(involving=self.pairs))
-        evidence = self._evidence(edges)
+        evidence = self._evidence(self._reusable(self.search.edges(involving=self.pairs)))
         if self.search.held is None:
             return evidence
-        pairs, raters = self._anchored()
-        mates = _with_user_pair(tiled_join(pairs, raters, ["business_id", "anchor"]))
-        unlinked = lookup(mates, edges.hint("merge"), USER_PAIR, "anti").withColumn("weight", F.lit(0.0))
-        return evidence.unionByName(unlinked.select(*EVIDENCE))
+        evidence = materialize(evidence)
+        return evidence.unionByName(self._other_anchor_mates(evidence))
 
     def _reusable(self, edges: DataFrame) -> DataFrame:
         return edges if self.search.held is None else materialize(edges)
@@ -137,8 +134,11 @@ class _Neighborhoods:
         """Start from the raters of an ordinary business, but from the user's edges where the business is crowded."""
         ordinary, crowded = self.matrix.split_by_crowd(self.pairs)
         neighbor_mean = F.when(F.col("neighbor_id") == F.col("user_a"), F.col("mean_a")).otherwise(F.col("mean_b"))
-        candidates = _with_user_pair(tiled_join(ordinary, self.raters, ["business_id"]))
-        linked = lookup(candidates, edges.hint("merge"), USER_PAIR)
+        users = F.col("user_id"), F.col("neighbor_id")
+        candidates = tiled_join(ordinary, self.raters, ["business_id"]).withColumns(
+            {"user_a": F.least(*users), "user_b": F.greatest(*users)}
+        )
+        linked = join_edges(candidates, edges, self.matrix)
         evidence = linked.withColumn("neighbor_mean", neighbor_mean).select(*EVIDENCE)
         if crowded is None:
             return evidence
@@ -154,6 +154,27 @@ class _Neighborhoods:
             lookup(self.raters, anchors.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id"),
         )
 
+    def _other_anchor_mates(self, evidence: DataFrame) -> DataFrame:
+        """The raters with the user's anchor who are not in ``evidence``, listed block by block without a shuffle."""
+        pairs, raters = self._anchored()
+        block_size = self.matrix.limits.rater_block
+
+        def in_blocks(rows: DataFrame) -> DataFrame:
+            number = F.pmod(F.xxhash64("neighbor_id"), F.ceil(F.col("business_ratings") / block_size))
+            return self.matrix.means.attach(rows, (BUSINESS,)).withColumn("block", number)
+
+        block, request = ["business_id", "anchor", "block"], [*PAIR, "block"]
+        mates = F.collect_list(F.struct("neighbor_id", "neighbor_stars", "neighbor_mean"))
+        blocks = materialize(in_blocks(raters).groupBy(*block).agg(mates.alias("mates")))
+        listed = in_blocks(evidence).groupBy(*request).agg(F.collect_list("neighbor_id").alias("listed"))
+        requests = lookup(pairs, blocks.select(*block), block[:2]).join(listed.hint("merge"), request, "left")
+        return (
+            tiled_join(materialize(requests), blocks, block, (block_size, 1))
+            .selectExpr(*PAIR, "inline(filter(mates, mate -> array_contains(listed, mate.neighbor_id) IS NOT TRUE))")
+            .where(F.col("neighbor_id") != F.col("user_id"))
+            .withColumn("weight", F.lit(0.0))
+        )
+
     def _outermost_anchor_mates(self) -> DataFrame:
         """The first and the last rater with the user's anchor, which is enough to tell whether any of them counts."""
         pairs, raters = self._anchored()
@@ -162,10 +183,3 @@ class _Neighborhoods:
         )
         mates = lookup(pairs, ends, ["business_id", "anchor"]).where(F.col("neighbor_id") != F.col("user_id"))
         return mates.select(*PAIR, "neighbor_id", F.lit(0.0).alias("weight"))
-
-
-def _with_user_pair(candidates: DataFrame) -> DataFrame:
-    """Add the key under which the edge between each user and neighbor is stored."""
-    users = ("user_id", "neighbor_id")
-    others = candidates.where(F.col("user_id") != F.col("neighbor_id"))
-    return others.withColumns({"user_a": F.least(*users), "user_b": F.greatest(*users)})

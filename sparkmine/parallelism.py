@@ -14,13 +14,15 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 8
 
 
-def partitions_for(spark: SparkSession, work: float, work_per_task: int) -> int:
+def partitions_for(spark: SparkSession, work: float, work_per_task: int, concurrent_jobs: int = 1) -> int:
     """Enough partitions to use every core and to keep each task within ``work_per_task``.
 
     Adaptive execution sizes partitions by the bytes that go into a stage. Stages that expand their input,
-    or compute a lot on it, need a count that follows the work instead.
+    or compute a lot on it, need a count that follows the work instead. Jobs that run side by side each take
+    twice their share of the cores, since none of them is busy all the time.
     """
-    return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(cores, math.ceil(2 * cores / concurrent_jobs)), math.ceil(work / work_per_task))
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmine.operators.joins import broadcast_threshold, lookup, lookup_table, tiled_join
+from sparkmine.operators.joins import broadcast_threshold, bulk_lookup, lookup, lookup_table, tiled_join
 from tests.support import frame, plan_of, rows_of
 
 
@@ -26,6 +26,14 @@ def test_lookup_splits_a_hot_key_even_between_aggregations_on_it(spark, configur
     assert "skew=true" not in plan_of(plain)
 
 
+@pytest.mark.parametrize("partitions", [2, 11])
+def test_bulk_lookup_is_never_broadcast_and_raises_a_low_partition_count(spark, partitions):
+    joined = bulk_lookup(spark.range(50), spark.range(40, 90).withColumn("seen", F.lit(1)), ["id"], "left", partitions)
+    assert rows_of(joined) == [(number, 1 if number >= 40 else None) for number in range(50)]
+    assert "Broadcast" not in plan_of(joined)
+    assert (joined.rdd.getNumPartitions() == 11) == (partitions == 11)
+
+
 def test_lookup_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError, match="same type"):
         lookup(frame(spark, [(1,)], "key int"), frame(spark, [(1,)], "key bigint"), "key")
