@@ -15,7 +15,7 @@ from sparkmine.operators.text.features import HASH_BUCKETS, bucket_weights, weig
 from sparkmine.operators.text.words import split_documents
 from sparkmine.sources.readers import read_corpus
 from sparkmine.sources.reports import write_cluster_report, write_csv_report
-from sparkmine.workspace import materialize
+from sparkmine.workspace import materialize, write_table
 
 GAUSSIAN_MIXTURE = "Gaussian Mixture"
 
@@ -75,23 +75,25 @@ def cluster_documents(
     width = num_features or (MIXTURE_BUCKETS if name == GAUSSIAN_MIXTURE else HASH_BUCKETS)
     documents = split_documents(read_corpus(spark, corpus_path))
     weights = bucket_weights(documents, width)
-    vectors = materialize(weighted_vectors(documents, weights))
+    featurized = weighted_vectors(documents, weights)
+    vectors = materialize(featurized.drop("words"))
     if name == GAUSSIAN_MIXTURE:
         mixture = fit_and_store_mixture(vectors, width, settings, f"{output_path}/model")
         mixture.to_table(spark).write.json(f"{output_path}/components")
-        clustering = Clustering(mixture.centers, mixture.assign(vectors))
+        clustering = Clustering(mixture.centers, mixture.assign)
     else:
         clustering = ALGORITHMS[name](vectors, settings)
+    TextClusterModel(clustering.centers, weights).save(spark, f"{output_path}/centers")
+    assignments = write_table(clustering.assign(vectors).drop("features"), f"{output_path}/assignments")
 
-    assigned = materialize(clustering.assigned.drop("features"))
-    clusters = clustering.centers.id_table(spark)
-    report = summaries.cluster_report(clusters, assigned, summaries.top_terms_by_count(assigned))
+    # Assigning the documents once more is cheaper than storing their words or joining them to the assignments.
+    word_counts = materialize(summaries.cluster_word_counts(clustering.assign(featurized)))
+    top_terms = summaries.top_terms_by_weight(word_counts, weight="occurrences")
+    report = summaries.cluster_report(clustering.centers.id_table(spark), assignments, top_terms)
     write_cluster_report(report, name, f"{output_path}/report")
-    assigned.drop("words").write.parquet(f"{output_path}/assignments")
-    TextClusterModel(clustering.centers, weights).save(spark, f"{output_path}/centers")
     if name == GAUSSIAN_MIXTURE:
-        _write_word_counts(assigned, report, f"{output_path}/word_counts")
-    return DocumentClusterRun(report, assigned.drop("words"))
+        _write_word_counts(word_counts, report, f"{output_path}/word_counts")
+    return DocumentClusterRun(report, assignments)
 
 
 def fit_and_store_mixture(vectors: DataFrame, width: int, settings: FitSettings, model_path: str) -> Mixture:
@@ -104,8 +106,7 @@ def fit_and_store_mixture(vectors: DataFrame, width: int, settings: FitSettings,
     return loaded
 
 
-def _write_word_counts(assigned: DataFrame, report: DataFrame, path: str) -> None:
-    sizes = report.select("cluster_id", "cluster_size")
-    counts = summaries.attach_clusters(summaries.cluster_word_counts(assigned), sizes)
+def _write_word_counts(word_counts: DataFrame, report: DataFrame, path: str) -> None:
+    counts = summaries.attach_clusters(word_counts, report.select("cluster_id", "cluster_size"))
     order = ["cluster_id", F.desc("occurrences"), "word"]
     write_csv_report(counts, path, order, ["cluster_id", "cluster_size", "word", "occurrences"])

@@ -34,19 +34,19 @@ class FitSettings:
 
 @dataclass(frozen=True)
 class Clustering:
-    """Fitted centers, and the vectors with their ``cluster_id`` from 1 and their ``sq_distance`` added."""
+    """Fitted centers, and a function that adds to any vectors their ``cluster_id`` from 1 and ``sq_distance``."""
 
     centers: Centers
-    assigned: DataFrame
+    assign: Callable[[DataFrame], DataFrame]
 
 
 def kmeans(vectors: DataFrame, settings: FitSettings = FitSettings()) -> Clustering:
-    """Fit Euclidean k-means and assign each vector to its nearest center. There may be fewer than ``k`` centers."""
+    """Fit Euclidean k-means, which assigns a vector to its nearest center. There may be fewer than ``k`` centers."""
     if trivial := _trivial_clustering(vectors, settings):
         return trivial
     model = KMeans(k=settings.k, maxIter=settings.max_iter, seed=settings.seed).fit(vectors.select("features"))
     centers = Centers.numbered(np.array(model.clusterCenters()))
-    return Clustering(centers, centers.assign(vectors))
+    return Clustering(centers, centers.assign)
 
 
 def bisecting_kmeans(vectors: DataFrame, settings: FitSettings = FitSettings()) -> Clustering:
@@ -56,8 +56,11 @@ def bisecting_kmeans(vectors: DataFrame, settings: FitSettings = FitSettings())
     estimator = BisectingKMeans(k=settings.k, maxIter=settings.max_iter, seed=settings.seed, predictionCol="leaf")
     model = estimator.fit(vectors.select("features"))
     centers = Centers.numbered(np.array(model.clusterCenters()))
-    leaves = model.transform(vectors).withColumn("cluster_id", F.col("leaf") + 1).drop("leaf")
-    return Clustering(centers, centers.measure(leaves))
+
+    def assign(rows: DataFrame) -> DataFrame:
+        return centers.measure(model.transform(rows).withColumn("cluster_id", F.col("leaf") + 1).drop("leaf"))
+
+    return Clustering(centers, assign)
 
 
 ALGORITHMS: dict[str, Callable[[DataFrame, FitSettings], Clustering]] = {
@@ -76,7 +79,7 @@ def sweep_k(vectors: DataFrame, ks: Sequence[int], settings: FitSettings = FitSe
 
     def evaluate(trial: tuple[str, int]) -> dict:
         algorithm, k = trial
-        clusters = cluster_errors(ALGORITHMS[algorithm](shared, replace(settings, k=k)).assigned).collect()
+        clusters = cluster_errors(ALGORITHMS[algorithm](shared, replace(settings, k=k)).assign(shared)).collect()
         return {
             "algorithm": algorithm,
             "k": k,
@@ -104,4 +107,4 @@ def _trivial_clustering(vectors: DataFrame, settings: FitSettings) -> Clustering
         if firsts[0].mark != firsts[-1].mark or not marked.where(F.col("mark") != firsts[0].mark).isEmpty():
             return None
     centers = Centers.numbered(firsts[0].features.toArray()[None] if firsts else np.empty((0, 0)))
-    return Clustering(centers, centers.assign(vectors))
+    return Clustering(centers, centers.assign)

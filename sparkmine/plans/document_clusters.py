@@ -37,8 +37,9 @@ def document_gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of k-means centers, one row per cluster and bucket, with each cluster's size."""
-    clustering = kmeans(_review_vectors(spark, data_dir, HASH_BUCKETS), SETTINGS)
-    table = clustering.centers.to_table(spark).join(cluster_sizes(clustering.assigned), "cluster_id", "left")
+    vectors = _review_vectors(spark, data_dir, HASH_BUCKETS)
+    clustering = kmeans(vectors, SETTINGS)
+    table = clustering.centers.to_table(spark).join(cluster_sizes(clustering.assign(vectors)), "cluster_id", "left")
     return write_table(table.fillna(0, ["cluster_size"]), scratch_path(spark, "centers"))
 
 
@@ -55,7 +56,8 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dense vector's k-means cluster and distance, with that cluster's size and error."""
-    assigned = materialize(kmeans(_embeddings(spark, data_dir), SETTINGS).assigned.drop("features"))
+    vectors = _embeddings(spark, data_dir)
+    assigned = materialize(kmeans(vectors, SETTINGS).assign(vectors).drop("features"))
     described = attach_clusters(assigned, cluster_errors(assigned))
     return described.select(*assigned.columns, "cluster_size", "cluster_error")
 

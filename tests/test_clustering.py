@@ -50,18 +50,19 @@ def blobs() -> tuple[np.ndarray, np.ndarray]:
 @pytest.mark.parametrize("fit", [kmeans, bisecting_kmeans])
 def test_planted_groups_are_recovered(spark, blobs, fit):
     points, planted = blobs
-    clustering = fit(vectors_of(spark, points), FitSettings(k=3))
-    labels = column(clustering.assigned, "cluster_id")
+    vectors = vectors_of(spark, points)
+    clustering = fit(vectors, FitSettings(k=3))
+    labels = column(clustering.assign(vectors), "cluster_id")
     assert set(labels) == {1, 2, 3} and len(set(zip(labels, planted))) == 3
     distances = ((points - clustering.centers.matrix[labels - 1]) ** 2).sum(axis=1)
-    np.testing.assert_allclose(column(clustering.assigned, "sq_distance"), distances, atol=1e-9)
+    np.testing.assert_allclose(column(clustering.assign(vectors), "sq_distance"), distances, atol=1e-9)
 
 
 @pytest.mark.parametrize("fit", [kmeans, bisecting_kmeans])
 @pytest.mark.parametrize("copies", [0, 3])
 def test_copies_of_one_vector_form_one_cluster(spark, fit, copies):
-    assigned = fit(vectors_of(spark, np.ones((copies, 2)))).assigned
-    assert rows_of(assigned, "cluster_id", "sq_distance") == [(1, 0.0)] * copies
+    vectors = vectors_of(spark, np.ones((copies, 2)))
+    assert rows_of(fit(vectors).assign(vectors), "cluster_id", "sq_distance") == [(1, 0.0)] * copies
 
 
 def test_sums_over_many_partitions_go_through_a_tree(spark, blobs):
