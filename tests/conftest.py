@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from sparkmine.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import CLUSTER_LIKE_SETTINGS
+from tests.support import CLUSTER_LIKE_SETTINGS, data_dir
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +60,9 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("odd-tables")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="module", params=["generated", "odd"])
+def folder(request: pytest.FixtureRequest, odd_dir: str) -> str:
+    """The generated tables, and then the small odd ones."""
+    return odd_dir if request.param == "odd" else data_dir("sf0.01")

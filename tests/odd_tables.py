@@ -63,8 +63,8 @@ def write_odd_tables(folder: Path) -> None:
             (rng.randrange(200), rng.choice(COUNTRIES), rng.choice(SALARIES), rng.choice(SALARY_TYPES))
             for _ in range(300)
         ],
-        "train_ratings": _numbered(rng, [_rating(rng, 25, 14) for _ in range(300)]),
-        "test_ratings": _numbered(rng, [_rating(rng, 32, 18) for _ in range(120)]),
+        "train_ratings": _numbered(rng, [_rating(rng, 25, 20) for _ in range(400)]),
+        "test_ratings": _numbered(rng, [_rating(rng, 32, 24) for _ in range(120)]),
         "rating_feed": _feed(rng),
         "basket_items": [
             (basket, rng.choice(ITEMS[: rng.choice([4, 9, len(ITEMS)])]))
@@ -92,10 +92,12 @@ def _numbered(rng: random.Random, rows: list[tuple]) -> list[tuple]:
 
 
 def _rating(rng: random.Random, users: int, businesses: int) -> tuple:
-    user = rng.choice(ODD_IDS) if rng.random() < 0.1 else f"u{rng.randrange(users)}"
-    business = rng.choice(ODD_IDS) if rng.random() < 0.05 else f"b{rng.randrange(businesses)}"
-    stars = rng.choice(ODD_STARS) if rng.random() < 0.08 else rng.choice([1.0, 2.0, 3.0, 3.5, 4.0, 5.0])
-    return user, business, stars
+    """Stars follow the business's quality and the user's generosity, so that a model has something to learn."""
+    user_no, business_no = rng.randrange(users), rng.randrange(businesses)
+    user = rng.choice(ODD_IDS) if rng.random() < 0.1 else f"u{user_no}"
+    business = rng.choice(ODD_IDS) if rng.random() < 0.05 else f"b{business_no}"
+    stars = 1 + business_no % 4 + user_no % 2 / 2 + rng.choice([0, 0.5])
+    return user, business, rng.choice(ODD_STARS) if rng.random() < 0.08 else stars
 
 
 def _feed(rng: random.Random) -> list[tuple]:

@@ -11,13 +11,9 @@ from sparkmine.operators.ratings.matrix import PAIR, Profiles, RatingMatrix, Ske
 from sparkmine.operators.ratings.recommendations import top_recommendations
 from sparkmine.plans import recommenders, recommenders_sql
 from sparkmine.plans.ratings import training_matrix
+from sparkmine.plans.streams import stream_als_scoring
 from sparkmine.sources.tables import read_table
-from tests.support import data_dir, frame, report_text, rows_of, run_sql
-
-
-@pytest.fixture(scope="module")
-def folder() -> str:
-    return data_dir("sf0.01")
+from tests.support import frame, report_text, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -58,11 +54,35 @@ def test_fit(spark, folder, train, model):
 
 
 def test_fit_with_heavy_ids_split_into_shares(spark, folder, train):
-    sharded = RatingMatrix(train.ratings, SkewLimits(solver_shard=60))
-    assert min(sharded.most_per_user, sharded.most_per_business) > 120
+    shard_size = min(60, train.most_per_user // 3)
+    sharded = RatingMatrix(train.ratings, SkewLimits(solver_shard=shard_size))
+    assert min(sharded.most_per_user, sharded.most_per_business) > 2 * shard_size
     assert_sound_fit(spark, folder, train, als_fit(sharded))
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "key"),
+    [(recommenders.als_rating_predictions, "test_ratings", PAIR), (stream_als_scoring, "rating_feed", ["rating_id"])],
+    ids=["test file", "feed"],
+)
+def test_every_held_out_rating_is_predicted_once_and_from_the_right_tier(spark, odd_dir, query, table, key):
+    ratings = training_matrix(spark, odd_dir).ratings.toPandas()
+    means = {kind: ratings.groupby(f"{kind}_id").stars.mean() for kind in ("user", "business")}
+    held_out, predicted = valid_ratings(read_table(spark, odd_dir, table)).toPandas(), query(spark, odd_dir).toPandas()
+    scored = held_out.merge(predicted)
+    assert (len(predicted), len(scored)) == (len(held_out.drop_duplicates(key)), len(held_out))
+    for row in scored.itertuples():
+        user_mean, business_mean = means["user"].get(row.user_id), means["business"].get(row.business_id)
+        if user_mean and business_mean:
+            assert row.tier == "model"
+        else:
+            assert row.tier == ("user" if user_mean else "business" if business_mean else "default")
+            assert row.prediction == approx(user_mean or business_mean or 3.3)
+    modeled = scored[scored.tier == "model"]
+    constant_error = root_mean_square(modeled.stars - ratings.stars.mean())
+    assert root_mean_square(modeled.prediction - modeled.stars) < 0.9 * constant_error
+
+
 def test_tiers_and_clamping_with_a_saved_model(spark, tmp_path):
     profiles = [
         ("user", "u", 1, 2.5, [1.0, 2.0]),
@@ -107,6 +127,16 @@ def test_recommendations_equal_scoring_every_pair(train, model, slab_size):
     assert not found.duplicated(PAIR).any()
 
 
+def test_every_user_gets_ten_unrated_businesses_or_all_that_remain(spark, odd_dir):
+    ratings = training_matrix(spark, odd_dir).ratings.toPandas()
+    found = recommenders.als_top_recommendations(spark, odd_dir).toPandas()
+    remaining = (ratings.business_id.nunique() - ratings.groupby("user_id").size()).clip(upper=10)
+    assert found.groupby("user_id").rank_no.apply(sorted).to_dict() == {
+        user: list(range(1, count + 1)) for user, count in remaining.items() if count
+    }
+    assert found.merge(ratings).empty
+
+
 def test_recommendations_with_ties_negative_scores_and_few_businesses_left(spark):
     users = {"all": [1.0], "zero": [0.0], "contrary": [-1.0], "plain": [2.0]}
     businesses = {"d": [3.0], "c": [2.0], "b": [2.0], "a": [1.0]}

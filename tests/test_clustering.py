@@ -40,6 +40,12 @@ def scatter(points: np.ndarray, labels: np.ndarray) -> float:
     return sum(((points[labels == label] - points[labels == label].mean(axis=0)) ** 2).sum() for label in set(labels))
 
 
+@pytest.fixture(params=["generated", "odd"])
+def small_folder(request, odd_dir) -> str:
+    """Tables with few enough reviews to hold their 15,000-wide vectors as a full matrix."""
+    return odd_dir if request.param == "odd" else data_dir("sf0.001")
+
+
 @pytest.fixture(scope="module")
 def blobs() -> tuple[np.ndarray, np.ndarray]:
     labels = np.arange(300) % 3
@@ -109,32 +115,29 @@ def test_a_mixture_survives_copies_and_a_constant_dimension(spark, blobs):
 
 
 @pytest.mark.parametrize("query", [document_clusters.document_kmeans, document_clusters.document_bisecting_kmeans])
-def test_review_clusters_and_their_descriptions(spark, query):
-    folder = data_dir("sf0.001")
-    result = query(spark, folder).toPandas().sort_values("doc_id")
-    points, labels = review_matrix(spark, folder, 15_000), result.cluster_id.to_numpy()
+def test_review_clusters_and_their_descriptions(spark, small_folder, query):
+    result = query(spark, small_folder).toPandas().sort_values("doc_id")
+    points, labels = review_matrix(spark, small_folder, 15_000), result.cluster_id.to_numpy()
     assert len(set(labels)) >= 4
     assert result.sq_distance.sum() == approx(scatter(points, labels), rel=0.01)
     assert scatter(points, labels) < 0.99 * scatter(points, np.zeros(len(points)))
-    words = dict(rows_of(review_documents(spark, folder), "doc_id", "words"))
+    words = dict(rows_of(review_documents(spark, small_folder), "doc_id", "words"))
     for _, members in result.groupby("cluster_id"):
         counts = Counter(word for doc_id in members.doc_id for word in words[doc_id])
         assert set(members.terms) == {" ".join(sorted(counts, key=lambda word: (-counts[word], word))[:10])}
         assert set(members.cluster_size) == {len(members)}
 
 
-def test_exported_centers_have_the_reported_sizes(spark):
-    folder = data_dir("sf0.001")
-    table = document_clusters.document_kmeans_centers(spark, folder).toPandas()
+def test_exported_centers_have_the_reported_sizes(spark, small_folder):
+    table = document_clusters.document_kmeans_centers(spark, small_folder).toPandas()
     centers = table.pivot(index="cluster_id", columns="bucket", values="center_value").to_numpy()
-    points = review_matrix(spark, folder, 15_000)
+    points = review_matrix(spark, small_folder, 15_000)
     nearest = np.argmin([((points - center) ** 2).sum(axis=1) for center in centers], axis=0)
     assert centers.min() >= 0
     assert list(table.groupby("cluster_id").cluster_size.first()) == list(np.bincount(nearest, minlength=len(centers)))
 
 
-def test_review_mixture_separates_the_reviews(spark):
-    folder = data_dir("sf0.01")
+def test_review_mixture_separates_the_reviews(spark, folder):
     result = document_clusters.document_gaussian_mixture(spark, folder).toPandas().sort_values("doc_id")
     points = review_matrix(spark, folder, 32)
     assert result.probability.between(0.125, 1).all()
@@ -172,8 +175,8 @@ def test_dense_clusters_leave_out_broken_vectors(spark, odd_dir):
     assert (result.cluster_size == clusters.transform("size")).all()
 
 
-def test_dense_memberships_add_up_to_one(spark):
-    table = document_clusters.embedding_mixture_memberships(spark, data_dir("sf0.01")).toPandas()
+def test_dense_memberships_add_up_to_one(spark, folder):
+    table = document_clusters.embedding_mixture_memberships(spark, folder).toPandas()
     shares = table.pivot(index="vec_id", columns="component", values="probability")
     assert list(shares.columns) == [1, 2, 3] and shares.idxmax(axis=1).nunique() >= 2
     np.testing.assert_allclose(shares.sum(axis=1), 1)

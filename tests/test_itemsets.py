@@ -20,8 +20,10 @@ from sparkmine.operators.itemsets.analysis import estimate_itemsets
 from sparkmine.operators.itemsets.baskets import Baskets, SupportRule, build_baskets, valid_items
 from sparkmine.operators.itemsets.counting import count_itemsets
 from sparkmine.operators.itemsets.mining import frequent_itemsets
+from sparkmine.plans.itemsets import approx_frequent_itemsets
+from sparkmine.plans.itemsets_sql import FREQUENT_ITEMSETS
 from sparkmine.sources.tables import BASKET_ITEMS, read_table
-from tests.support import data_dir, frame, report_text
+from tests.support import assert_same_table, data_dir, frame, report_text, run_sql
 
 BASKET_FILE = "1,a\n1,b\n1,c\n2,a\n2,b\n2,a\n3,a\n3,c,ignored\n4,a\n4,b\n4,c\n5,d\n"
 
@@ -131,6 +133,11 @@ def test_estimates_from_a_sample(spark):
     assert 0 < max(errors) < 0.25
 
 
+def test_few_baskets_are_not_sampled(spark, odd_dir):
+    exact = run_sql(f"SELECT itemset, set_size, support AS estimated_support FROM ({FREQUENT_ITEMSETS})", odd_dir)
+    assert_same_table(approx_frequent_itemsets(spark, odd_dir).toArrow(), exact)
+
+
 def test_sets_enter_stay_and_leave_as_baskets_are_merged(spark, tmp_path):
     old = [["a", "b"], ["a", "b"], ["a"], ["c"]]
     added = [["a", "c"], ["d"], ["d"], ["d", "a"]]
