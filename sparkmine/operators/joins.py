@@ -101,15 +101,14 @@ def into_tiles(
     exactly one tile. Keys that fit into one band are not replicated. A row's band is a hash of all its columns, so a
     side with floating-point sums must be materialized, or a recomputed row could change its band.
     """
-    left_bands, right_bands = (
-        side.groupBy(*on).agg(F.expr(f"ceil(count(*) / {rows}) AS {band}"))
+    left_sizes, right_sizes = (
+        side.groupBy(*on).agg(F.expr(f"count(*) / {rows} AS {band}"))
         for side, rows, band in zip((left, right), tile_shape, _BANDS)
     )
-    grid = left_bands.join(right_bands, list(on))
-    grid, size = measure(grid, bytes=total_bytes(grid), extra_tiles=F.expr(f"sum({' * '.join(_BANDS)} - 1)"))
-    grid = broadcast_if_small(grid, size["bytes"])
-    spark = left.sparkSession
-    partitions = max(_shuffle_partitions(spark), partitions_for(spark, size["extra_tiles"] or 0, TILES_PER_TASK))
+    grid = left_sizes.join(right_sizes, list(on))
+    grid, size = measure(grid, bytes=total_bytes(grid), full_tiles=F.expr(f"sum({' * '.join(_BANDS)})"))
+    grid = broadcast_if_small(grid.withColumns({band: F.ceil(band) for band in _BANDS}), size["bytes"])
+    partitions = partitions_for(left.sparkSession, size["full_tiles"] or 0, TILES_PER_TASK)
     tile = [*on, *_BANDS]
 
     def tiled(side: DataFrame, own_band: str, other_band: str) -> DataFrame:
