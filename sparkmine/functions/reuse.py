@@ -1,5 +1,7 @@
 """Keeping Spark from evaluating a costly expression more than once per row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def computed_once(value: Column) -> Column:
     work, and can grow the generated method beyond what the JVM compiles. A filter does not pass a generator.
     """
     return F.explode(F.array(value))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once, however often ``body`` or the lambdas inside it name it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

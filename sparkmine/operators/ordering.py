@@ -1,12 +1,12 @@
 """Numbering and ranking rows without bringing a whole table or group into one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmine.functions.literals import constant
 from sparkmine.operators.joins import lookup, lookup_table
 from sparkmine.workspace import measure
 
@@ -65,7 +65,6 @@ def _sorted_runs(df: DataFrame, order_by: Order, amount: Column) -> DataFrame:
     runs, seen = measure(ordered, last_run=F.max("_run"))
     if not seen["last_run"]:
         return runs.withColumn("_before", F.lit(0).cast("bigint"))
-    totals = runs.groupBy("_run").agg(F.sum(amount).alias("total")).toArrow().sort_by("_run")
-    amounts = totals["total"].to_numpy()
-    offsets = pa.table({"_run": totals["_run"], "_before": np.cumsum(amounts) - amounts})
-    return runs.join(F.broadcast(df.sparkSession.createDataFrame(offsets)), "_run")
+    totals = dict(runs.groupBy("_run").agg(F.sum(amount)).collect())
+    offsets = list(accumulate((totals.get(run) or 0 for run in range(seen["last_run"])), initial=0))
+    return runs.withColumn("_before", constant(offsets, "array<bigint>")[F.col("_run").cast("int")])

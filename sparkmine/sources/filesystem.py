@@ -8,3 +8,9 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return [status.getPath().toString() for status in matches or []]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, so that a library other than Spark takes it to mean the same place."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
