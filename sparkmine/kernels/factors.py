@@ -1,11 +1,17 @@
 """Linear algebra on blocks of latent factors."""
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 # Users are scored this many at a time, which keeps their scores in the processor's cache.
 USERS_PER_STEP = 64
 
+# Likewise, regressions are set up in stacks with about this many matrix rows.
+ROWS_PER_STEP = 8_192
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long lists as one row of doubles each."""
@@ -14,15 +20,26 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(-1, width).astype(np.float64)
 
 
-def normal_equations(features: np.ndarray, stars: np.ndarray, reg: float) -> np.ndarray:
-    """Some of one id's ratings as the augmented matrix of their ridge regression. Such matrices add up."""
-    gram = features.T @ features + reg * len(stars) * np.eye(features.shape[1])
-    return np.column_stack([gram, features.T @ stars])
+def normal_equations(
+    fixed: np.ndarray, rows: np.ndarray, stars: np.ndarray, degrees: np.ndarray, reg: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some ids at a time, their numbers and the augmented matrices of their ridge regressions.
+
+    Id ``i`` has the next ``degrees[i]`` ratings, each with its ``stars`` and its row of the ``fixed`` vectors. The
+    matrices of several shares of an id's ratings add up. Ids with equally many ratings are multiplied as one stack.
+    """
+    rank, firsts = fixed.shape[1], np.cumsum(degrees) - degrees
+    for degree in np.unique(degrees).tolist():
+        alike = np.flatnonzero(degrees == degree)
+        for ids in np.array_split(alike, min(len(alike), math.ceil(len(alike) * (degree + rank) / ROWS_PER_STEP))):
+            ratings = firsts[ids, None] + np.arange(degree)
+            augmented = np.concatenate([fixed[rows[ratings]], stars[ratings, None]], axis=2)
+            yield ids, augmented[..., :-1].swapaxes(1, 2) @ augmented + reg * degree * np.eye(rank, rank + 1)
 
 
 def solve(equations: np.ndarray) -> np.ndarray:
-    """The vector that satisfies summed ``normal_equations``."""
-    return np.linalg.solve(equations[:, :-1], equations[:, -1])
+    """The vectors that satisfy a stack of ``normal_equations``."""
+    return np.linalg.solve(equations[..., :-1], equations[..., -1:])[..., 0]
 
 
 def best_products(

@@ -4,38 +4,40 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.ratings import clamp_prediction
 from sparkmine.functions.vectors import dot_product
-from sparkmine.kernels.factors import as_matrix, normal_equations, solve
-from sparkmine.operators.ordering import number_rows
+from sparkmine.operators.joins import lookup, lookup_table
+from sparkmine.operators.ratings.als_blocks import RatingBlocks
 from sparkmine.operators.ratings.cold_start import fill_cold_start
 from sparkmine.operators.ratings.evaluation import rmse
 from sparkmine.operators.ratings.ids import TEST, TRAIN, union_all
 from sparkmine.operators.ratings.matrix import (
     BUSINESS,
-    KINDS,
     PAIR,
     USER,
     Profiles,
     RatingMatrix,
+    average_ratings,
+    latest_ratings,
     requested_pairs,
     valid_ratings,
 )
-from sparkmine.parallelism import partitions_for, run_concurrently
+from sparkmine.parallelism import run_concurrently
 from sparkmine.workspace import materialize
 
 # The prediction when both ids are new, and the one that replaces predictions of zero or less.
 DEFAULT_STARS = 3.3
 LOW_FILL = 3.0
 
-RATINGS_PER_BLOCK = 5_000_000
+# What folding in new ratings did to an id's vector.
+KEPT = "kept"
+UPDATED = "updated"
+INSERTED = "inserted"
 
-# ``pyspark.ml`` takes only 32-bit ids.
-MAX_SLOTS = 2**31
+_ID = ["kind", "text_id"]
 
 MODEL_SCHEMA = "kind string, text_id string, ratings bigint, mean_stars double, features array<float>"
 
@@ -49,6 +51,10 @@ class AlsSettings:
     reg: float = 0.3
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.rank < 1 or self.max_iter < 1 or self.reg <= 0:
+            raise ValueError("The rank, the number of iterations and the regularization must be positive")
+
 
 @dataclass(frozen=True)
 class AlsModel:
@@ -62,10 +68,10 @@ class AlsModel:
         score = dot_product("user_features", "business_features", self.rank)
         return self.profiles.attach(pairs).withColumn("score", score)
 
-    def factor_table(self) -> DataFrame:
-        """``kind``, ``text_id``, ``factor_no`` and ``factor_value``."""
+    def factor_table(self, *more: str) -> DataFrame:
+        """``kind``, ``text_id``, ``factor_no`` and ``factor_value``, and any ``more`` columns of the profiles."""
         factors = F.posexplode(F.col("features").cast("array<double>")).alias("factor_no", "factor_value")
-        return self.profiles.table.select("kind", "text_id", factors)
+        return self.profiles.table.select(*_ID, factors, *more)
 
     def save(self, path: str) -> None:
         """Write the model as a Parquet table."""
@@ -81,7 +87,27 @@ class AlsModel:
 
 def als_fit(train: RatingMatrix, settings: AlsSettings = AlsSettings()) -> AlsModel:
     """Learn factors from all training ratings."""
-    return _Trainer(train).fit(settings)
+    return _fit(RatingBlocks(train), settings)
+
+
+def fold_in_users(model: AlsModel, train: DataFrame, feed: DataFrame, reg: float = AlsSettings.reg) -> AlsModel:
+    """Solve anew the vector of every user who has a rating in ``feed``, and keep all other vectors.
+
+    ``train`` holds the raw rows that the model was fitted on. A pair's latest feed rating replaces its training rating,
+    and ratings of businesses that the model lacks are ignored. Each profile gets an ``outcome``.
+    """
+    newer = materialize(lookup(latest_ratings(feed), model.profiles.of(BUSINESS), "business_id", "semi"))
+    theirs = average_ratings(lookup(train, lookup_table(newer.select("user_id").distinct()), "user_id", "semi"))
+    blocks = RatingBlocks(RatingMatrix(lookup(theirs, newer, PAIR, "anti").union(newer.select(*PAIR, "stars"))))
+
+    saved = model.profiles.table.select(*_ID, "ratings", "mean_stars", "features")
+    businesses = blocks.ids.where(F.col("kind") == BUSINESS).join(saved, _ID).select("no", "features")
+    solved = blocks.ids.join(blocks.solve_users(businesses, model.rank, reg), "no").select(*saved.columns)
+    old, new = F.col("old"), F.col("new")
+    both = saved.withColumn("old", F.struct("*")).join(solved.withColumn("new", F.struct("*")), _ID, "full")
+    outcome = F.when(new.isNull(), KEPT).when(old.isNull(), INSERTED).otherwise(UPDATED)
+    current = both.select(F.coalesce(new, old).alias("profile"), outcome.alias("outcome"))
+    return AlsModel(Profiles.materialized(current.select("profile.*", "outcome")), model.rank)
 
 
 def als_predict(model: AlsModel, pairs: DataFrame) -> DataFrame:
@@ -98,12 +124,12 @@ def recommend_als(train: DataFrame, test: DataFrame, settings: AlsSettings = Als
 def search_settings(train: RatingMatrix, test: DataFrame, candidates: Sequence[AlsSettings]) -> DataFrame:
     """The training and test RMSE of each candidate's unclamped scores, with the best on the test rows marked."""
     spark = test.sparkSession
-    trainer = _Trainer(train, fits=len(candidates))
+    blocks = RatingBlocks(train, len(candidates))
     rows = union_all({TRAIN: train.ratings, TEST: valid_ratings(test).select(*PAIR, "stars")})
     errors = {origin: F.when(F.col("origin") == origin, F.col("stars") - F.col("score")) for origin in (TRAIN, TEST)}
 
     def evaluate(settings: AlsSettings) -> dict:
-        figures = trainer.fit(settings).score(rows).agg(
+        figures = _fit(blocks, settings).score(rows).agg(
             F.count(errors[TEST]).alias("scored_rows"),
             rmse(errors[TRAIN]).alias("train_rmse"),
             rmse(errors[TEST]).alias("test_rmse"),
@@ -120,85 +146,10 @@ def search_settings(train: RatingMatrix, test: DataFrame, candidates: Sequence[A
     )
 
 
-class _Trainer:
-    """Runs ``pyspark.ml``'s ALS on numbered slots instead of text ids.
-
-    That implementation keeps all ratings of an id in one task. An id with too many is therefore given several slots
-    that each take a share of its ratings. The last iteration is then done here on whole ids, from sums that are
-    formed share by share, so no rating is left out and every id ends up with one vector.
-    """
-
-    def __init__(self, train: RatingMatrix, fits: int = 1):
-        self.train = train
-        self.blocks = partitions_for(train.ratings.sparkSession, train.rating_count, RATINGS_PER_BLOCK, fits)
-        shard_size = train.limits.solver_shard
-        if train.id_count + 2 * train.rating_count // shard_size > MAX_SLOTS:
-            raise ValueError(f"ALS takes at most {MAX_SLOTS} users and businesses")
-        self.is_sharded = max(train.most_per_user, train.most_per_business) > shard_size
-        shards = F.sequence(F.lit(0), F.floor((F.col("ratings") - 1) / shard_size))
-        sharded = train.means.table.withColumn("shard", F.explode(shards))
-        self.slots = number_rows(sharded, ["kind", "text_id", "shard"], "slot", start=0)
-
-        first_slots = self.slots.where(F.col("shard") == 0).select("kind", "text_id", "ratings", "slot")
-        encoded = Profiles(first_slots, train.means.size_bytes).attach(train.ratings)
-        slot_columns = ((F.col(f"{kind}_slot") + self._shard(kind)).cast("int").alias(kind) for kind in KINDS)
-        self.encoded = encoded.select(*slot_columns, "stars")
-        if fits > 1:
-            self.encoded = materialize(self.encoded)
-
-    def fit(self, settings: AlsSettings) -> AlsModel:
-        if not self.train.rating_count:
-            return AlsModel(Profiles(self.slots.sparkSession.createDataFrame([], MODEL_SCHEMA)), settings.rank)
-        by_slot = self._fit_slots(settings, settings.max_iter - 1 if self.is_sharded else settings.max_iter)
-        if not self.is_sharded:
-            return AlsModel(Profiles.materialized(by_slot.drop("slot", "shard")), settings.rank)
-        means = self.train.means.table
-        start = by_slot.groupBy(*means.columns).agg(F.min_by("features", "shard").alias("features"))
-        businesses = materialize(self._solve(BUSINESS, Profiles(start), settings))
-        users = materialize(self._solve(USER, Profiles(businesses), settings))
-        return AlsModel(Profiles.materialized(means.join(users.union(businesses), ["kind", "text_id"])), settings.rank)
-
-    def _shard(self, kind: str) -> Column:
-        """Which of its id's shares a rating falls into."""
-        shards = F.ceil(F.col(f"{kind}_ratings") / self.train.limits.solver_shard)
-        return F.pmod(F.xxhash64(*PAIR), shards)
-
-    def _fit_slots(self, settings: AlsSettings, iterations: int) -> DataFrame:
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=iterations,
-            regParam=settings.reg,
-            seed=settings.seed,
-            userCol=USER,
-            itemCol=BUSINESS,
-            ratingCol="stars",
-            numUserBlocks=self.blocks,
-            numItemBlocks=self.blocks,
-        ).fit(self.encoded)
-        return self.slots.join(fitted.userFactors.union(fitted.itemFactors).withColumnRenamed("id", "slot"), "slot")
-
-    def _solve(self, kind: str, fixed: Profiles, settings: AlsSettings) -> DataFrame:
-        """The best ``features`` for every id of one kind, given those of the other kind."""
-        other = USER if kind == BUSINESS else BUSINESS
-        rank, reg = settings.rank, settings.reg
-
-        @F.arrow_udf("array<double>")
-        def share_equations(shares: pa.Array) -> pa.Array:
-            ratings = (share.values for share in shares)
-            parts = (normal_equations(as_matrix(r.field(0), rank), r.field(1).to_numpy(), reg) for r in ratings)
-            return pa.array([part.ravel() for part in parts], pa.list_(pa.float64()))
-
-        @F.arrow_udf("array<double>")
-        def solution(ids: pa.Array) -> pa.Array:
-            sums = (as_matrix(parts.values, rank * (rank + 1)).sum(axis=0) for parts in ids)
-            return pa.array([solve(total.reshape(rank, rank + 1)) for total in sums], pa.list_(pa.float64()))
-
-        return (
-            fixed.attach(self.train.means.attach(self.train.ratings, (kind,)), (other,))
-            .groupBy(F.col(f"{kind}_id").alias("text_id"), self._shard(kind))
-            .agg(F.collect_list(F.struct(f"{other}_features", "stars")).alias("share"))
-            .withColumn("equations", share_equations("share"))
-            .groupBy("text_id")
-            .agg(F.collect_list("equations").alias("parts"))
-            .select(F.lit(kind).alias("kind"), "text_id", solution("parts").cast("array<float>").alias("features"))
-        )
+def _fit(blocks: RatingBlocks, settings: AlsSettings) -> AlsModel:
+    """Users start from positive vectors of about unit length, which depend only on their ids and the seed."""
+    draw = f"(abs(double(xxhash64(text_id, {settings.seed}L, factor))) / pow(2, 63)) * sqrt(3 / {settings.rank})"
+    start = F.expr(f"transform(sequence(1, {settings.rank}), factor -> float({draw})) AS features")
+    users = blocks.ids.where(F.col("kind") == USER).select("no", start)
+    vectors = blocks.alternate(users, settings.rank, settings.reg, settings.max_iter)
+    return AlsModel(Profiles.materialized(blocks.ids.join(vectors, "no").drop("no")), settings.rank)

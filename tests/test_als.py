@@ -6,14 +6,14 @@ import pytest
 from pytest import approx
 
 from sparkmine.cli import main
-from sparkmine.operators.ratings.als import MODEL_SCHEMA, AlsModel, als_fit, als_predict
+from sparkmine.operators.ratings.als import MODEL_SCHEMA, AlsModel, AlsSettings, als_fit, als_predict
 from sparkmine.operators.ratings.matrix import PAIR, Profiles, RatingMatrix, SkewLimits, valid_ratings
 from sparkmine.operators.ratings.recommendations import top_recommendations
 from sparkmine.plans import recommenders, recommenders_sql
 from sparkmine.plans.ratings import training_matrix
 from sparkmine.plans.streams import stream_als_scoring
 from sparkmine.sources.tables import read_table
-from tests.support import frame, report_text, rows_of, run_sql
+from tests.support import data_dir, frame, report_text, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -53,11 +53,39 @@ def test_fit(spark, folder, train, model):
     assert_sound_fit(spark, folder, train, model)
 
 
-def test_fit_with_heavy_ids_split_into_shares(spark, folder, train):
+def test_splitting_heavy_ids_into_shares_does_not_change_the_model(spark, folder, train, model, monkeypatch):
+    monkeypatch.setattr("sparkmine.operators.ratings.als_blocks.RATINGS_PER_BLOCK", train.rating_count // 6)
     shard_size = min(60, train.most_per_user // 3)
     sharded = RatingMatrix(train.ratings, SkewLimits(solver_shard=shard_size))
     assert min(sharded.most_per_user, sharded.most_per_business) > 2 * shard_size
-    assert_sound_fit(spark, folder, train, als_fit(sharded))
+    split = als_fit(sharded)
+    assert_sound_fit(spark, folder, train, split)
+    scores, split_scores = (vectors(fit, "user") @ vectors(fit, "business").T for fit in (model, split))
+    np.testing.assert_allclose(split_scores, scores, atol=1e-4)
+
+
+def test_no_ratings_give_an_empty_model(spark):
+    nothing = frame(spark, [], "user_id string, business_id string, stars double")
+    assert als_fit(RatingMatrix(nothing), AlsSettings(max_iter=2)).factor_table().collect() == []
+
+
+def test_folding_in_solves_the_feed_users_and_keeps_all_others(spark, folder, train, model):
+    factors = recommenders.als_user_fold_in(spark, folder).toPandas()
+    wide = factors.pivot(index=["kind", "text_id"], columns="factor_no", values="factor_value")
+    outcomes = factors.groupby(["kind", "text_id"]).outcome.first()
+    users, businesses = vectors(model, "user"), vectors(model, "business")
+
+    feed = valid_ratings(read_table(spark, folder, "rating_feed")).toPandas()
+    feed = feed[feed.business_id.isin(businesses.index)].sort_values(["rated_at", "rating_id"], na_position="first")
+    current = pd.concat([train.ratings.toPandas(), feed[[*PAIR, "stars"]]]).drop_duplicates(PAIR, keep="last")
+    changed = {user: "updated" if user in users.index else "inserted" for user in feed.user_id}
+    assert outcomes["user"].to_dict() == dict.fromkeys(users.index, "kept") | changed
+    assert set(outcomes["business"]) == {"kept"} and set(changed.values()) == {"updated", "inserted"}
+    for user, rated in current[current.user_id.isin(changed)].groupby("user_id"):
+        fixed = businesses.loc[rated.business_id].to_numpy()
+        users.loc[user] = np.linalg.solve(fixed.T @ fixed + 0.3 * len(rated) * np.eye(20), fixed.T @ rated.stars)
+    np.testing.assert_allclose(wide.loc["user"].loc[users.index], users, atol=1e-5)
+    np.testing.assert_allclose(wide.loc["business"].loc[businesses.index], businesses, atol=1e-6)
 
 
 @pytest.mark.parametrize(
@@ -127,6 +155,12 @@ def test_recommendations_equal_scoring_every_pair(train, model, slab_size):
     assert not found.duplicated(PAIR).any()
 
 
+def test_recommended_businesses_are_well_rated(spark):
+    ratings = training_matrix(spark, data_dir("sf0.01")).ratings.toPandas()
+    found = recommenders.als_top_recommendations(spark, data_dir("sf0.01")).toPandas()
+    assert ratings.groupby("business_id").stars.mean()[found.business_id].mean() >= ratings.stars.mean() + 0.3
+
+
 def test_every_user_gets_ten_unrated_businesses_or_all_that_remain(spark, odd_dir):
     ratings = training_matrix(spark, odd_dir).ratings.toPandas()
     found = recommenders.als_top_recommendations(spark, odd_dir).toPandas()
@@ -167,14 +201,25 @@ def test_stored_factors_reproduce_the_training_ratings(spark, folder, train):
     assert root_mean_square(products - ratings.stars) < 0.8 * ratings.stars.std()
 
 
-def test_parameter_search_marks_the_lowest_test_error(spark, folder):
+def test_parameter_search_marks_the_lowest_test_error(spark, folder, train):
     results = sorted(recommenders.als_parameter_search(spark, folder).collect())
     assert [row[:3] for row in results] == [(1, 10, 0.1), (2, 10, 0.3), (3, 20, 0.1), (4, 20, 0.3)]
     assert results[0].train_rmse < results[1].train_rmse and results[2].train_rmse < results[3].train_rmse
     assert [row.test_rmse for row in results if row.is_best] == [min(row.test_rmse for row in results)]
     cold_rows = sum(run_sql(recommenders_sql.COLD_START_PAIRS, folder)["test_rows"].to_pylist())
-    test_rows = valid_ratings(read_table(spark, folder, "test_ratings")).count()
-    assert {row.scored_rows for row in results} == {test_rows - cold_rows}
+    ratings, test = train.ratings.toPandas(), valid_ratings(read_table(spark, folder, "test_ratings")).toPandas()
+    assert {row.scored_rows for row in results} == {len(test) - cold_rows}
+    scored = test[test.user_id.isin(ratings.user_id) & test.business_id.isin(ratings.business_id)]
+    assert min(row.test_rmse for row in results) <= 0.9 * root_mean_square(scored.stars - ratings.stars.mean())
+
+
+def test_error_report_counts_the_errors_of_the_predictions(spark, folder, train, model):
+    scored = als_predict(model, valid_ratings(read_table(spark, folder, "test_ratings"))).toPandas()
+    errors = (scored.stars - scored.prediction).abs().round(9)
+    counts = np.bincount(errors.astype(int), minlength=5)
+    expected = [approx((bucket, count, len(errors), root_mean_square(errors))) for bucket, count in enumerate(counts)]
+    assert rows_of(recommenders.als_error_report(spark, folder)) == expected
+    assert root_mean_square(errors) <= 0.9 * root_mean_square(scored.stars - train.ratings.toPandas().stars.mean())
 
 
 def test_comparison_adds_up_to_each_recommenders_own_report(spark, folder):
@@ -188,3 +233,4 @@ def test_comparison_adds_up_to_each_recommenders_own_report(spark, folder):
         assert np.sqrt(np.average(bands[name] ** 2, weights=bands.test_rows)) == approx(expected, abs=1e-5)
     assert set(bands.index) == {"none", "light", "heavy"}
     assert bands.als_rmse["heavy"] < bands.baseline_rmse["heavy"]
+    assert bands.als_rmse["none"] == approx(bands.baseline_rmse["none"], abs=0.3)
