@@ -25,15 +25,16 @@ def moment_terms(a: Column, b: Column) -> dict[str, Column]:
     return {"shared": F.lit(1), "sum_a": a, "sum_b": b, "sum_ab": a * b, "sum_aa": a * a, "sum_bb": b * b}
 
 
-def pearson() -> Column:
-    """The correlation of two users from columns that hold their summed ``moment_terms``.
+def pearson(prefix: str = "") -> Column:
+    """The correlation of two users from columns that hold their summed ``moment_terms``, named after a ``prefix``.
 
     It is 0 where the ratings do not vary together, which includes a single shared business and a user whose
     shared ratings are all equal.
     """
-    covariation = "(shared * sum_ab - sum_a * sum_b)"
-    variation = "(shared * sum_aa - sum_a * sum_a) * (shared * sum_bb - sum_b * sum_b)"
+    n, a, b, ab, aa, bb = (prefix + name for name in ("shared", "sum_a", "sum_b", "sum_ab", "sum_aa", "sum_bb"))
+    covariation = f"({n} * {ab} - {a} * {b})"
+    variation = f"({n} * {aa} - {a} * {a}) * ({n} * {bb} - {b} * {b})"
     return F.expr(
-        f"CASE WHEN abs({covariation}) <= {COVARIANCE_TOLERANCE}D * shared * shared THEN 0D "
+        f"CASE WHEN abs({covariation}) <= {COVARIANCE_TOLERANCE}D * {n} * {n} THEN 0D "
         f"ELSE greatest(-1D, least(1D, try_divide({covariation}, sqrt({variation})))) END"
     )

@@ -6,17 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.operators.ordering import number_within
-from sparkmine.operators.ratings.matrix import KINDS, Profiles, by_kind, valid_ratings
+from sparkmine.operators.joins import broadcast_if_small, lookup
+from sparkmine.operators.ordering import number_rows, number_within
+from sparkmine.operators.ratings.matrix import KINDS, PAIR, Profiles, RatingMatrix, by_kind, valid_ratings
 
 TRAIN = "train"
 TEST = "test"
 
-# The legacy neighbor pool takes training rows of users numbered below the first bound
-# and test rows of users numbered above the second.
-POOL_TRAIN_BELOW = 14000
-POOL_TEST_ABOVE = 5800
-
 
 def union_all(frames: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of all frames, repeats included, each with its frame's name as ``origin``."""
@@ -47,9 +43,28 @@ def decode_ids(ratings: DataFrame, dictionary: Profiles, kinds: tuple[str, ...]
     return dictionary.attach(ratings, kinds, by="no")
 
 
-def slice_users(
-    numbered: DataFrame, train_below: int = POOL_TRAIN_BELOW, test_above: int = POOL_TEST_ABOVE
-) -> DataFrame:
+class NumberedMatrix(RatingMatrix):
+    """A matrix whose ids are numbers in the order of the text ids, for work that shuffles each id many times."""
+
+    def __init__(self, named: RatingMatrix):
+        numbers = number_rows(named.means.table.select("kind", "text_id"), ["kind", "text_id"], "no")
+        self._dictionary = Profiles(numbers, named.means.size_bytes)
+        super().__init__(self.numbered(named.ratings), named.limits)
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """The rows whose user and business are both in the matrix, with their numbers as ids."""
+        encoded = encode_ids(rows, self._dictionary).withColumnsRenamed({f"{kind}_no": f"{kind}_id" for kind in KINDS})
+        return encoded.dropna(subset=PAIR).select(*rows.columns)
+
+    def named(self, rows: DataFrame, *id_columns: str) -> DataFrame:
+        """``rows`` with the text ids restored in some columns."""
+        names = broadcast_if_small(self._dictionary.table.select("no", "text_id"), self._dictionary.size_bytes)
+        for column in id_columns:
+            rows = lookup(rows, names.toDF(column, "_id"), column).withColumn(column, F.col("_id")).select(rows.columns)
+        return rows
+
+
+def slice_users(numbered: DataFrame, train_below: int, test_above: int) -> DataFrame:
     """The legacy neighbor pool: training rows below one ``user_no`` and test rows above another.
 
     The pool contains test ratings, so errors measured with it are too optimistic.

@@ -7,12 +7,13 @@ prediction is the user's mean plus the neighbors' deviations, weighted by simila
 """
 
 from dataclasses import dataclass
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.numbers import round_score
-from sparkmine.functions.ratings import clamp_prediction
+from sparkmine.functions.ratings import clamp_prediction, pearson
 from sparkmine.operators.joins import lookup, tiled_join
 from sparkmine.operators.ordering import top_per_group
 from sparkmine.operators.ratings import ids
@@ -25,8 +26,13 @@ from sparkmine.workspace import materialize
 DEFAULT_STARS = 3.0
 LOW_FILL = 0.3
 
+# Users whose ratings of up to this many crowded businesses agree are summed up as one class.
+CLASS_BUSINESSES = 3
+
 EVIDENCE = [*PAIR, "neighbor_id", "weight", "neighbor_stars", "neighbor_mean"]
 
+_TERM = ("neighbors", "pull", "mass")
+
 
 @dataclass(frozen=True)
 class NeighborRules:
@@ -35,7 +41,7 @@ class NeighborRules:
     ``nearest`` keeps only that many, the heaviest among those with a positive weight. ``later_only`` keeps those
     who first appear after the user in the rating files. ``zero_offset`` is added to the user's mean if there are
     neighbors but all weigh 0. ``pool`` holds the bounds for ``ids.slice_users``; with it, neighbors come from that
-    mix of training and test ratings instead of from the training ratings.
+    mix of training and test ratings, with repeated pairs averaged, instead of from the training ratings.
     """
 
     nearest: int | None = None
@@ -43,17 +49,21 @@ class NeighborRules:
     zero_offset: float = 0.0
     pool: tuple[int, int] | None = None
 
+    @property
+    def needs_line_numbers(self) -> bool:
+        """Whether the result depends on the order in which users appear in the files."""
+        return self.later_only or self.pool is not None
+
 
 # The rules that earlier prediction files were made with, for comparing against those files.
 LEGACY_RULES = NeighborRules(later_only=True, zero_offset=3.0)
-LEGACY_POOL = (ids.POOL_TRAIN_BELOW, ids.POOL_TEST_ABOVE)
 
 
 def recommend_user_cf(
     train: DataFrame, test: DataFrame, rules: NeighborRules = NeighborRules(), limits: SkewLimits = SkewLimits()
 ) -> DataFrame:
     """``tier``, number of ``neighbors`` and ``prediction`` for each distinct pair among the raw ``test`` rows."""
-    if not rules.later_only and rules.pool is None:
+    if not rules.needs_line_numbers:
         return user_cf_predict(requested_pairs(test), RatingMatrix.from_rows(train, limits), rules)
 
     # These rules depend on the order of appearance, so the users go by their zero-padded numbers throughout.
@@ -72,7 +82,11 @@ def user_cf_predict(
 ) -> DataFrame:
     """Predict distinct ``pairs``. Here ``later_only`` compares the user ids themselves."""
     pairs = materialize(pairs)
-    offsets = _Neighborhoods(pairs, pool or train).offsets(rules)
+    matrix = ids.NumberedMatrix(pool or train)
+    # A class stands for all of its members, so it cannot serve rules that choose among them.
+    takes_everyone = rules.nearest is None and not rules.later_only and rules.zero_offset == 0
+    neighborhoods = _Neighborhoods(matrix.numbered(pairs), matrix, CLASS_BUSINESSES if takes_everyone else 0)
+    offsets = matrix.named(neighborhoods.offsets(rules), *PAIR)
     rows = train.means.attach(pairs.join(offsets.hint("merge"), PAIR, "left"))
     predicted = fill_cold_start(rows, DEFAULT_STARS, neighbors=F.col("user_mean_stars") + F.col("offset"))
     return predicted.select(
@@ -85,70 +99,107 @@ def user_cf_predict(
 
 def neighbor_ratings(pairs: DataFrame, train: RatingMatrix) -> DataFrame:
     """The ``EVIDENCE`` for distinct ``pairs``: one row per neighbor, whatever their weight."""
-    return _Neighborhoods(materialize(pairs), train).all_evidence()
+    matrix = ids.NumberedMatrix(train)
+    evidence = _Neighborhoods(materialize(matrix.numbered(pairs)), matrix).all_evidence()
+    return matrix.named(evidence, *PAIR, "neighbor_id")
 
 
 class _Neighborhoods:
     """The neighbors of the requested pairs.
 
-    The similarity search leaves out two users who share only the one crowded business that both hold back, their
-    anchor. Such neighbors weigh 0, so they are looked for only where a result depends on them.
+    The similarity search leaves out two users who share only businesses that both hold back. If that is a single
+    business, their anchor, they weigh 0 and are looked for only where a result depends on them. If it is several, their
+    weight follows from the held ratings alone, and they are summed up by class.
     """
 
-    def __init__(self, pairs: DataFrame, matrix: RatingMatrix):
+    def __init__(self, pairs: DataFrame, matrix: RatingMatrix, class_businesses: int = 0):
         self.pairs = pairs.select(*PAIR)
         self.matrix = matrix
-        self.search = OverlapSearch(matrix)
+        self.search = OverlapSearch(matrix, if_crowded=class_businesses)
         self.raters = matrix.ratings.select(*PAIR, "stars").toDF("neighbor_id", "business_id", "neighbor_stars")
 
     def offsets(self, rules: NeighborRules) -> DataFrame:
-        """Per pair with neighbors: how many have a weight, and the ``offset`` from the user's mean."""
-        weight = F.col("weight")
+        """Per pair with neighbors: how many have a weight, and the ``offset`` from the user's mean, if there is one."""
+        weight, has_classes = F.col("weight"), len(self.search.places) > 1
         counts_zero_weights = rules.zero_offset != 0 and rules.nearest is None
         edges = self.search.edges(involving=self.pairs)
-        if not counts_zero_weights:
+        if has_classes:
+            edges = edges.where("weight <> 0 OR held_weight <> 0")
+        elif not counts_zero_weights:
             edges = edges.where(weight != 0 if rules.nearest is None else weight > 0)
-        evidence = self._evidence(self._reusable(edges))
-        if counts_zero_weights and self.search.held is not None:
+        evidence = self._evidence(edges)
+        if counts_zero_weights:
             evidence = evidence.unionByName(self._outermost_anchor_mates(), allowMissingColumns=True)
         if rules.later_only:
             evidence = evidence.where(F.col("neighbor_id") > F.col("user_id"))
         if rules.nearest is not None:
             evidence = top_per_group(evidence, PAIR, [round_score(weight).desc(), "neighbor_id"], rules.nearest)
-        deviation = F.col("neighbor_stars") - F.col("neighbor_mean")
-        offset = F.coalesce(F.try_divide(F.sum(weight * deviation), F.sum(F.abs(weight))), F.lit(rules.zero_offset))
-        return evidence.groupBy(*PAIR).agg(F.count_if(weight != 0).alias("neighbors"), offset.alias("offset"))
+
+        terms = [_term(F.lit(1), weight, F.col("neighbor_mean"))]
+        if has_classes:
+            # A neighbor with an edge of their own is taken back out of the sums of their class.
+            terms.append(_term(F.lit(-1), F.col("held_weight"), F.col("held_neighbor_mean")))
+        sums = evidence.select(*PAIR, F.inline(F.array(*terms)))
+        if has_classes:
+            sums = sums.unionByName(self._class_sums())
+        offset = F.when(F.sum("neighbors") > 0, F.sum("pull") / F.sum("mass"))
+        if counts_zero_weights:
+            offset = offset.otherwise(rules.zero_offset)
+        return sums.groupBy(*PAIR).agg(F.sum("neighbors").alias("neighbors"), offset.alias("offset"))
 
     def all_evidence(self) -> DataFrame:
         """One row per pair and neighbor."""
-        evidence = self._evidence(self._reusable(self.search.edges(involving=self.pairs)))
-        if self.search.held is None:
-            return evidence
-        evidence = materialize(evidence)
+        evidence = materialize(self._evidence(self.search.edges(involving=self.pairs)).select(*EVIDENCE))
         return evidence.unionByName(self._other_anchor_mates(evidence))
 
-    def _reusable(self, edges: DataFrame) -> DataFrame:
-        return edges if self.search.held is None else materialize(edges)
-
     def _evidence(self, edges: DataFrame) -> DataFrame:
         """Start from the raters of an ordinary business, but from the user's edges where the business is crowded."""
         ordinary, crowded = self.matrix.split_by_crowd(self.pairs)
-        neighbor_mean = F.when(F.col("neighbor_id") == F.col("user_a"), F.col("mean_a")).otherwise(F.col("mean_b"))
+        edges = edges if crowded is None else materialize(edges)
         users = F.col("user_id"), F.col("neighbor_id")
         candidates = tiled_join(ordinary, self.raters, ["business_id"]).withColumns(
             {"user_a": F.least(*users), "user_b": F.greatest(*users)}
         )
         linked = join_edges(candidates, edges, self.matrix)
-        evidence = linked.withColumn("neighbor_mean", neighbor_mean).select(*EVIDENCE)
-        if crowded is None:
-            return evidence
-        _, crowd = self.matrix.split_by_crowd(self.raters)
-        linked = tiled_join(crowded.select(*PAIR), both_directions(edges), ["user_id"])
-        return evidence.unionByName(lookup(linked, crowd, ["neighbor_id", "business_id"]).select(*EVIDENCE))
+        if crowded is not None:
+            _, crowd = self.matrix.split_by_crowd(self.raters)
+            reached = tiled_join(crowded.select(*PAIR), both_directions(edges), ["user_id"])
+            linked = linked.union(lookup(reached, crowd, ["neighbor_id", "business_id"]).select(linked.columns))
+        means = {f"{p}neighbor_mean": F.expr(f"if(neighbor_id = user_a, {p}mean_a, {p}mean_b)") for p in ("", "held_")}
+        return linked.withColumns(means)
+
+    def _class_sums(self) -> DataFrame:
+        """What the other raters of each pair's business would add if they shared only held businesses with the user.
+
+        Classes meet by each two held businesses that they have in common, and count where these are the first two.
+        """
+        members, request = self.search.held.where("held.id_2 IS NOT NULL"), ["business_id", "held"]
+        asking = lookup(self.pairs, members, "user_id")
+        classes = (
+            lookup(self.matrix.ratings, members, "user_id")
+            .groupBy("business_id", F.col("held").alias("theirs"))
+            .agg(F.count("*").alias("members"), F.avg("stars").alias("neighbor_stars"))
+        )
+
+        def by_link(rows: DataFrame, held: str) -> DataFrame:
+            links = (F.array(*two) for two in combinations(self.search.held_ids(held), 2))
+            return materialize(rows.withColumn("link", F.explode(F.array(*links))).where("link[1] IS NOT NULL"))
+
+        def terms(rows: DataFrame, count: Column, theirs: str) -> DataFrame:
+            term = _term(count, pearson(), F.col("sum_b") / F.col("shared"))
+            return rows.withColumns(self.search.held_moments("held", theirs)).select("*", F.inline(F.array(term)))
+
+        common = F.array_intersect(*(F.array(*self.search.held_ids(side)) for side in ("held", "theirs")))
+        sides = by_link(asking.select(*request).distinct(), "held"), by_link(classes, "theirs")
+        met = tiled_join(*sides, ["business_id", "link"]).where(F.slice(common, 1, 2) == F.col("link"))
+        sums = terms(met, F.col("members"), "theirs").groupBy(*request).agg(*(F.sum(n).alias(n) for n in _TERM))
+        own_ratings = lookup(asking, self.raters.withColumnRenamed("neighbor_id", "user_id"), PAIR)
+        less_own = terms(own_ratings, F.lit(-1), "held")
+        return lookup(asking, sums, request).select(*PAIR, *_TERM).union(less_own.select(*PAIR, *_TERM))
 
     def _anchored(self) -> tuple[DataFrame, DataFrame]:
         """The requested pairs and the raters, each with their user's ``anchor``."""
-        anchors = self.search.held.select("user_id", F.explode("held").alias("anchor", "neighbor_mean"))
+        anchors = self.search.held.selectExpr("user_id", "held.id_1 AS anchor", "held.stars_1 AS neighbor_mean")
         return (
             lookup(self.pairs, anchors.drop("neighbor_mean"), "user_id"),
             lookup(self.raters, anchors.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id"),
@@ -183,3 +234,10 @@ class _Neighborhoods:
         )
         mates = lookup(pairs, ends, ["business_id", "anchor"]).where(F.col("neighbor_id") != F.col("user_id"))
         return mates.select(*PAIR, "neighbor_id", F.lit(0.0).alias("weight"))
+
+
+def _term(count: Column, weight: Column, mean: Column) -> Column:
+    """What ``count`` neighbors of one weight add to the number of neighbors and to the two sums of the formula."""
+    pull = F.when(weight != 0, weight * (F.col("neighbor_stars") - mean)).otherwise(0.0)
+    values = (weight != 0).cast("bigint"), pull, F.abs(weight)
+    return F.struct(*((count * value).alias(name) for name, value in zip(_TERM, values)))

@@ -11,6 +11,11 @@ from sparkmine.workspace import scratch_path
 
 MERGE_BATCHES = 3
 
+# The legacy neighbor pool takes training rows of users numbered below the first bound
+# and test rows of users numbered above the second.
+POOL_TRAIN_BELOW = 14000
+POOL_TEST_ABOVE = 5800
+
 
 def training_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
     """The valid training ratings, with repeated pairs averaged."""
@@ -34,7 +39,8 @@ def rating_pool_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy neighbor pool: the training rows of early users and the test rows of late ones."""
     ratings = _both_tables(spark, data_dir)
     numbered = ids.id_dictionary(ratings, (USER,)).attach(ratings, (USER,))
-    return ids.slice_users(numbered).select("origin", "line_no", "user_no", *PAIR, "stars")
+    pool = ids.slice_users(numbered, POOL_TRAIN_BELOW, POOL_TEST_ABOVE)
+    return pool.select("origin", "line_no", "user_no", *PAIR, "stars")
 
 
 def mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

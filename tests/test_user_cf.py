@@ -10,8 +10,15 @@ from pytest import approx
 from sparkmine.cli import main
 from sparkmine.operators.ratings import similarity
 from sparkmine.operators.ratings.matrix import RatingMatrix, SkewLimits
-from sparkmine.operators.ratings.user_cf import LEGACY_RULES, NeighborRules, neighbor_ratings, user_cf_predict
-from tests.support import frame, report_text, rows_of
+from sparkmine.operators.ratings.user_cf import (
+    CLASS_BUSINESSES,
+    LEGACY_RULES,
+    NeighborRules,
+    neighbor_ratings,
+    user_cf_predict,
+)
+from sparkmine.plans.ratings import training_matrix
+from tests.support import data_dir, frame, report_text, rows_of
 
 RATINGS = "user_id string, business_id string, stars double"
 
@@ -87,6 +94,17 @@ def evidence(stars, user: str, business: str) -> list[tuple[str, float, float, f
     return [(other, link[3], stars[other][business], link[2]) for other, link in edges.items() if link]
 
 
+def predict(stars, user: str, business: str, rules: NeighborRules) -> float:
+    rows = [row for row in evidence(stars, user, business) if row[0] > user or not rules.later_only]
+    if rules.nearest:
+        rows = sorted((row for row in rows if row[1] > 0), key=lambda row: -round(row[1], 9))[: rules.nearest]
+    total = sum(abs(weight) for _, weight, _, _ in rows)
+    shift = sum(weight * (value - mean) for _, weight, value, mean in rows)
+    offset = shift / total if total else rules.zero_offset * bool(rows)
+    prediction = round(fmean(stars[user].values()) + offset, 9)
+    return 0.3 if prediction <= 0 else min(prediction, 5)
+
+
 def assert_rows_close(actual: list[tuple], expected: list[tuple]) -> None:
     assert actual == [approx(row, abs=1e-8) for row in expected]
 
@@ -109,10 +127,31 @@ def test_no_like_minded_pair_is_missed_under_skew(stars, skewed):
     assert_rows_close(rows_of(similarity.like_minded_users(skewed, min_shared=3, min_weight=0.31)), expected)
 
 
-def test_a_business_that_everyone_rated_pairs_nobody(spark):
-    rows = [(f"u{n}", business, 1.0 + n % 5) for n in range(60) for business in ("hot", f"b{n // 2}")]
-    edges = similarity.OverlapSearch(RatingMatrix(frame(spark, rows, RATINGS), TIGHT)).edges()
-    assert rows_of(edges, "shared") == [(2,)] * 30
+@pytest.mark.parametrize(("users", "limits"), [(60, TIGHT), (3_900, SkewLimits())], ids=["crowded", "ordinary"])
+def test_a_business_that_everyone_rated_pairs_nobody(spark, users, limits):
+    rows = [(f"u{n}", business, 1.0 + n % 5) for n in range(users) for business in ("hot", f"b{n // 2}")]
+    edges = similarity.OverlapSearch(RatingMatrix(frame(spark, rows, RATINGS), limits)).edges()
+    assert rows_of(edges, "shared") == [(2,)] * (users // 2)
+
+
+def test_users_who_share_only_two_crowded_businesses_count_without_being_paired(spark):
+    rng = random.Random(4)
+    rated = {f"u{n}": ["hot", "warm", f"b{n // 2}"] for n in range(4_200)}
+    stars = {user: {name: float(rng.randint(1, 5)) for name in names} for user, names in rated.items()}
+    rows = [(user, business, value) for user, given in stars.items() for business, value in given.items()]
+    matrix = RatingMatrix(frame(spark, rows, RATINGS))
+    assert similarity.OverlapSearch(matrix, if_crowded=CLASS_BUSINESSES).edges().count() == 2_100
+    pairs = sorted((f"u{n}", business) for n in range(8) for business in ("hot", "b0", "b77"))
+    predicted = user_cf_predict(frame(spark, pairs, "user_id string, business_id string"), matrix)
+    expected = [(*pair, predict(stars, *pair, NeighborRules())) for pair in pairs]
+    assert_rows_close(rows_of(predicted, "user_id", "business_id", "prediction"), expected)
+
+
+def test_like_minded_users_are_found_from_clearly_fewer_pairs_than_the_graph_has(spark):
+    matrix = training_matrix(spark, data_dir("sf0.1"))
+    graph = similarity.user_similarity(matrix).selectExpr("count(*)", "sum(shared)").first()
+    formed = similarity.overlapping_users(matrix, min_shared=5).selectExpr("count(*)", "sum(meetings)").first()
+    assert formed[0] < 0.6 * graph[0] and formed[1] < 0.6 * graph[1]
 
 
 def test_neighbor_ratings_under_skew(spark, stars, skewed, requested):
@@ -125,16 +164,14 @@ def test_neighbor_ratings_under_skew(spark, stars, skewed, requested):
     "rules", [NeighborRules(), NeighborRules(nearest=2), LEGACY_RULES, NeighborRules(zero_offset=-1)]
 )
 def test_predictions_under_skew(spark, stars, skewed, requested, rules):
-    def predict(user: str, business: str) -> float:
-        rows = [row for row in evidence(stars, user, business) if row[0] > user or not rules.later_only]
-        if rules.nearest:
-            rows = sorted((row for row in rows if row[1] > 0), key=lambda row: -round(row[1], 9))[: rules.nearest]
-        total = sum(abs(weight) for _, weight, _, _ in rows)
-        shift = sum(weight * (value - mean) for _, weight, value, mean in rows)
-        offset = shift / total if total else rules.zero_offset * bool(rows)
-        prediction = round(fmean(stars[user].values()) + offset, 9)
-        return 0.3 if prediction <= 0 else min(prediction, 5)
-
     pairs = sorted(set(requested))
     predicted = user_cf_predict(frame(spark, pairs, "user_id string, business_id string"), skewed, rules)
-    assert_rows_close(rows_of(predicted, "user_id", "business_id", "prediction"), [(*p, predict(*p)) for p in pairs])
+    expected = [(*pair, predict(stars, *pair, rules)) for pair in pairs]
+    assert_rows_close(rows_of(predicted, "user_id", "business_id", "prediction"), expected)
+
+
+def test_a_pool_can_bring_in_neighbors_from_the_test_ratings(spark, tmp_path):
+    (tmp_path / "train").write_text("u,b,stars\nu1,a,1\nu1,b,3\nu3,a,1\nu3,b,2\nu3,c,1\n")
+    (tmp_path / "test").write_text("u,b,stars\nu1,c,1\nu2,a,2\nu2,b,4\nu2,c,5\n")
+    main(["user-cf", f"{tmp_path}/train", f"{tmp_path}/test", f"{tmp_path}/out", "--pool", "3", "1"])
+    assert report_text(tmp_path / "out/predictions").split()[1:] == ["u1,c,4.0", "u2,a,1.0", "u2,b,2.5", "u2,c,1.0"]
