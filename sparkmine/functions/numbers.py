@@ -8,6 +8,8 @@ DECIMAL_NUMBER = r"\A *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
 
 SCORE_SCALE = 1e9
 
+EXACT_AMOUNT = "decimal(33, 18)"
+
 
 def parse_decimal(text: Column) -> Column:
     """The number that ``text`` spells, or null."""
@@ -17,3 +19,16 @@ def parse_decimal(text: Column) -> Column:
 def round_score(score: Column) -> Column:
     """Round to nine decimals, so that the order of a floating-point sum cannot decide a tie or a threshold."""
     return F.floor(score * SCORE_SCALE + 0.5) / SCORE_SCALE
+
+
+def mean_to_the_cent(amount: Column, times: Column, divisor: Column) -> Column:
+    """The aggregate ``sum(amount * times) / divisor``, rounded half up to two decimals and nowhere before that.
+
+    Amounts must be below 1e15 in size, and count to 18 decimals. No decimal type holds their sum at that scale, and
+    Spark would silently round it. So whole thousandths and the rest are summed apart, and the mean is cut off after the
+    thousandths, which alone decide the cent.
+    """
+    scaled = amount.cast(EXACT_AMOUNT) * 1000
+    whole, rest = F.sum(F.floor(scaled) * times), F.sum((scaled - F.floor(scaled)).cast("decimal(15, 15)") * times)
+    total = whole + F.when(whole + F.floor(rest) >= 0, F.floor(rest)).otherwise(F.ceil(rest))
+    return F.round((total - total % divisor) / divisor / 1000, 2).cast("double")

@@ -12,22 +12,23 @@ from sparkmine.sources.reports import write_csv_report, write_summary
 STATISTICS = ["respondents", "min_salary", "max_salary", "mean_salary"]
 
 
-def count_salaries(spark: SparkSession, input_path: str, output_path: str, multiline: bool = True) -> DataFrame:
+def count_salaries(spark: SparkSession, input_path: str, output_path: str, multiline: bool = False) -> DataFrame:
     """Count the respondents who gave a salary, in total and per country."""
     report = count_with_total(countries_with_salary(read_responses(spark, input_path, multiline)), "country")
     write_csv_report(report, output_path, ["row_no"], ["label", "respondents"])
     return report
 
 
-def summarize_salaries(spark: SparkSession, input_path: str, output_path: str, multiline: bool = True) -> DataFrame:
+def summarize_salaries(spark: SparkSession, input_path: str, output_path: str, multiline: bool = False) -> DataFrame:
     """Report the count, minimum, maximum and mean of annual salaries per country."""
     report = number_rows(salary_stats(read_responses(spark, input_path, multiline)), ["country"], "row_no")
-    write_csv_report(report, output_path, ["row_no"], ["country", *STATISTICS])
+    in_cents = report.withColumn("mean_salary", report["mean_salary"].cast("decimal(19, 2)"))
+    write_csv_report(in_cents, output_path, ["row_no"], ["country", *STATISTICS])
     return report.select("country", "row_no", *STATISTICS)
 
 
 def compare_layouts(
-    spark: SparkSession, input_path: str, output_path: str, partitions: int = 2, multiline: bool = True
+    spark: SparkSession, input_path: str, output_path: str, partitions: int = 2, multiline: bool = False
 ) -> DataFrame:
     """Compare the responses as read with the same responses repartitioned, timing a count per country on each.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.operators.joins import lookup
-from sparkmine.workspace import measure
+from sparkmine.workspace import materialize, measure
 
 # The report's names for the layout as read and the layout after repartitioning.
 AS_READ = "standard"
@@ -35,21 +35,26 @@ def partition_profile(df: DataFrame) -> DataFrame:
 def compare_partitioning(df: DataFrame, key: str, n: int = 2, by: str | None = None) -> list[LayoutProfile]:
     """Profile ``df`` as it is and over ``n`` partitions, which are filled evenly unless ``by`` names a column."""
     repartitioned = df.repartition(n) if by is None else df.repartition(n, by)
-    return [_profile_layout(AS_READ, df, key), _profile_layout(REPARTITIONED, repartitioned, key)]
+    as_read = _profile_layout(AS_READ, df, df.rdd.getNumPartitions(), key)
+    return [as_read, _profile_layout(REPARTITIONED, repartitioned, n, key)]
 
 
 def keyed_partitions(df: DataFrame, key: str, n: int = 2) -> DataFrame:
     """Per key: its ``rows``, the ``partition_no`` that ``repartition(n, key)`` gives it, and that ``partition_rows``.
 
-    The partition depends on the key alone, so the keys are counted first and only their counts are placed.
+    The partition depends on the key alone, so the rows are counted first and only the counts are repartitioned.
     """
-    placed = df.groupBy(key).agg(F.count("*").alias("rows")).withColumn("partition_no", F.pmod(F.hash(key), F.lit(n)))
+    counts = df.groupBy(key).agg(F.count("*").alias("rows"))
+    placed = materialize(counts.repartition(n, key).withColumn("partition_no", F.spark_partition_id()))
     loads = placed.groupBy("partition_no").agg(F.sum("rows").alias("partition_rows"))
     return lookup(placed, loads, "partition_no").select(key, "rows", "partition_no", "partition_rows")
 
 
-def _profile_layout(layout: str, df: DataFrame, key: str) -> LayoutProfile:
-    partition_rows = [row.partition_rows for row in sorted(partition_profile(df).collect())]
+def _profile_layout(layout: str, df: DataFrame, partitions: int, key: str) -> LayoutProfile:
+    """The rows are passed over once, to count them per partition and key. Both results follow from these counts."""
     started = time.perf_counter()
-    _, counted = measure(df.groupBy(key).count().orderBy(key), groups=F.count("*"))
-    return LayoutProfile(layout, partition_rows, counted["groups"], round(1000 * (time.perf_counter() - started)))
+    counts = materialize(df.groupBy(F.spark_partition_id().alias("partition_no"), key).count())
+    _, counted = measure(counts.groupBy(key).sum("count").orderBy(key), groups=F.count("*"))
+    elapsed_ms = round(1000 * (time.perf_counter() - started))
+    rows = dict(counts.groupBy("partition_no").sum("count").collect())
+    return LayoutProfile(layout, [rows.get(number, 0) for number in range(partitions)], counted["groups"], elapsed_ms)

@@ -7,8 +7,16 @@ exactly, "NA" is a country like any other, and null and empty countries form one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmine.functions.numbers import EXACT_AMOUNT, mean_to_the_cent
 from sparkmine.functions.reuse import computed_once
-from sparkmine.functions.salaries import NO_ANSWER, annualize, is_answered, periods_per_year, salary_amount
+from sparkmine.functions.salaries import (
+    NO_ANSWER,
+    annualize,
+    is_answered,
+    periods_per_year,
+    salary_amount,
+    strip_commas,
+)
 from sparkmine.functions.text import null_if_empty
 from sparkmine.operators.ordering import number_rows
 
@@ -66,7 +74,9 @@ def salary_stats(responses: DataFrame) -> DataFrame:
     """
     answers = responses.select("country", "salary", "salary_type")
     answers = answers.withColumn("count", F.lit(1)) if answers.isStreaming else answers.groupBy(answers.columns).count()
-    exact_total = F.sum(annualize(F.col("amount").cast("decimal(25, 9)"), F.col("salary_type")) * F.col("count"))
+    # A double may already have rounded what was typed, so it stands in only for spellings that a decimal cannot take.
+    typed = F.coalesce(*(value.try_cast(EXACT_AMOUNT) for value in (strip_commas(F.col("salary")), F.col("amount"))))
+    payments = periods_per_year(F.col("salary_type")) * F.col("count")
     return (
         annual_salaries(answers)
         .groupBy("country")
@@ -74,7 +84,7 @@ def salary_stats(responses: DataFrame) -> DataFrame:
             F.sum("count").alias("respondents"),
             F.min("annual_salary").cast("bigint").alias("min_salary"),
             F.max("annual_salary").cast("bigint").alias("max_salary"),
-            F.round(exact_total.cast("decimal(38, 10)") / F.sum("count"), 2).cast("double").alias("mean_salary"),
+            mean_to_the_cent(typed, payments, F.sum("count")).alias("mean_salary"),
         )
     )
 
