@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 # quote, or bare. The possessive quantifiers keep the match linear on long fields.
 CSV_FIELD = r'\G,("(?:[^"]++|"")*+"|(?!")[^,]*+)(?=,|\z)'
 
+# Any number of whole fields, and then one whose opening quote is not closed.
+OPEN_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
 
 def null_if_empty(text: Column) -> Column:
     """Treat empty text as missing."""
@@ -29,6 +32,11 @@ def raw_csv_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
 
 
+def has_open_quote(line: Column) -> Column:
+    """Whether a CSV line ends inside a quoted field."""
+    return line.contains('"') & line.rlike(OPEN_QUOTE)
+
+
 def covers_line(raw_fields: Column, line: Column) -> Column:
     """Whether ``raw_csv_fields`` reached the end of the line, which means that its quoting is sound."""
     return F.array_join(raw_fields, ",") == line

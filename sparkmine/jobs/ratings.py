@@ -4,12 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmine.operators.ratings.als import AlsSettings, als_fit, recommend_als
+from sparkmine.operators.ratings.als import AlsModel, AlsSettings, als_fit, fold_in_users, recommend_als
 from sparkmine.operators.ratings.evaluation import error_histogram, join_actuals
 from sparkmine.operators.ratings.matrix import RatingMatrix
 from sparkmine.operators.ratings.user_cf import NeighborRules, recommend_user_cf
 from sparkmine.sources import reports
 from sparkmine.sources.readers import read_ratings
+from sparkmine.sources.tables import RATING_FEED
 from sparkmine.workspace import materialize
 
 
@@ -34,11 +35,21 @@ def train_als(spark: SparkSession, train_path: str, model_path: str, settings: A
     als_fit(RatingMatrix.from_rows(read_ratings(spark, train_path)), settings).save(model_path)
 
 
+def update_als(
+    spark: SparkSession, model_path: str, train_path: str, feed_path: str, new_path: str, reg: float = AlsSettings.reg
+) -> AlsModel:
+    """Fold the users of a Parquet rating feed into a saved model, and save the result as a new model."""
+    feed = spark.read.schema(RATING_FEED).parquet(feed_path)
+    updated = fold_in_users(AlsModel.load(spark, model_path), read_ratings(spark, train_path), feed, reg)
+    updated.save(new_path)
+    return updated
+
+
 def predict_with_neighbors(
     spark: SparkSession, train_path: str, test_path: str, output_path: str, rules: NeighborRules = NeighborRules()
 ) -> PredictionRun:
     """Predict the test ratings from similar users."""
-    train, test = read_ratings(spark, train_path), read_ratings(spark, test_path)
+    train, test = (read_ratings(spark, path, rules.needs_line_numbers) for path in (train_path, test_path))
     return _publish(recommend_user_cf(train, test, rules), test, output_path, reports.USER_CF_HEADER)
 
 

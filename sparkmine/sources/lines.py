@@ -27,9 +27,9 @@ RESPONSE_HEADERS = {"country": "Country", "salary": "Salary", "salary_type": "Sa
 FILE_ORDER = ["file_name", "split_start", "scan_position"]
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Each ``line`` of the text files at ``path``, with the ``FILE_ORDER`` columns that sort it into place."""
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep=line_end).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("scan_position"),
@@ -77,8 +77,11 @@ def parse_response_lines(lines: DataFrame) -> DataFrame:
     return _classified(lookup(lines, headers, "file_name").withColumn("fields", raw_csv_fields(line)), status, values)
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """Read unquoted ``user,business,stars`` lines. A file's header is recognized wherever it is repeated."""
+def parse_rating_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    """Read unquoted ``user,business,stars`` lines. A file's header is recognized wherever it is repeated.
+
+    The header is the file's first line. ``heads`` may narrow down the lines among which to look for it.
+    """
     user, business, stars_text = _leading_fields(3)
     stars = parse_decimal(stars_text)
     status = (
@@ -88,7 +91,8 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         .otherwise(BAD_STARS)
     )
     values = {"user_id": user, "business_id": business, "stars": stars}
-    return _classified(lookup(lines, lookup_table(_file_headers(lines)), "file_name"), status, values)
+    headers = lookup_table(_file_headers(lines if heads is None else heads))
+    return _classified(lookup(lines, headers, "file_name"), status, values)
 
 
 def parse_basket_lines(lines: DataFrame) -> DataFrame:

@@ -7,21 +7,27 @@ as the already parsed table instead, so a job runs the same way on either.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.functions.text import has_open_quote
 from sparkmine.parallelism import spread
 from sparkmine.sources import tables
-from sparkmine.sources.lines import OK, RESPONSE_HEADERS, basket_fields, parse_rating_lines, read_lines
+from sparkmine.sources.lines import OK, RESPONSE_HEADERS, basket_fields, parse_rating_lines, read_lines, scan_lines
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read quoted CSV with a header, every column as text. Files whose headers disagree raise an error.
 
-    A file with line breaks inside fields has to be read by a single task. Pass ``multiline=False`` for files
-    without them, and Spark splits each across tasks.
+    Each file is split across tasks. That would break a record with a line break inside a field, so the lines are
+    scanned first, and one that ends inside quotes raises an error. With ``multiline`` such records are read, by a
+    single task per file.
     """
+    if not multiline:
+        broken = spark.read.text(path).where(has_open_quote(F.col("value"))).select("_metadata.file_path").first()
+        if broken:
+            raise ValueError(f"A line of {broken.file_path} ends inside quotes, which needs the multiline option")
     return spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
 
 
-def read_responses(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_responses(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """``country``, ``salary`` and ``salary_type`` of each salary survey response, found by their header names."""
     if tables.is_table(path):
         raw, names = spark.read.parquet(path), {column: column for column in RESPONSE_HEADERS}
@@ -33,12 +39,20 @@ def read_responses(spark: SparkSession, path: str, multiline: bool = True) -> Da
     return raw.select(*(F.col(name).alias(column) for column, name in names.items()))
 
 
-def read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no``, ``user_id``, ``business_id`` and ``stars``. Header lines and unreadable lines are left out."""
+def read_ratings(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """``user_id``, ``business_id`` and ``stars``. Header lines and unreadable lines are left out.
+
+    If ``numbered``, a ``line_no`` comes first. Text files have to be stored for that, so ask only if you need it.
+    """
+    columns = ["line_no"] * numbered + ["user_id", "business_id", "stars"]
     if tables.is_table(path):
-        return spark.read.schema(tables.RATINGS).parquet(path)
-    ratings = parse_rating_lines(read_lines(spark, path)).where(F.col("status") == OK)
-    return ratings.select(F.col("line_id").alias("line_no"), "user_id", "business_id", "stars")
+        return spark.read.schema(tables.RATINGS).parquet(path).select(columns)
+    if numbered:
+        parsed = parse_rating_lines(read_lines(spark, path))
+    else:
+        lines = scan_lines(spark, path).withColumnRenamed("scan_position", "line_id")
+        parsed = parse_rating_lines(lines, heads=lines.where("split_start = 0"))
+    return parsed.where(F.col("status") == OK).withColumnRenamed("line_id", "line_no").select(columns)
 
 
 def read_basket_items(spark: SparkSession, path: str) -> DataFrame:

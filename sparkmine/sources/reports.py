@@ -5,12 +5,14 @@ a small report is a single part. No writer replaces an existing path.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.operators.ordering import Order, place_in_partition, running_total
+from sparkmine.functions.literals import constant
+from sparkmine.operators.ordering import Order, number_rows, place_in_partition
 from sparkmine.sources.lines import FILE_ORDER, scan_lines
 
 # The header lines of the two prediction files.
@@ -71,20 +73,25 @@ def write_itemsets(ordered: DataFrame, path: str) -> None:
     ordered.join(F.broadcast(first_of_size), "set_size").orderBy(row_no).select(record).write.text(path, lineSep=")")
 
 
-def read_itemset_report(spark: SparkSession, path: str) -> DataFrame:
-    """``set_size``, ``set_count`` and ``line`` for each line of an itemset report whose items hold no commas.
+def read_itemset_report(itemsets: DataFrame, path: str) -> DataFrame:
+    """``set_size``, ``set_count`` and ``line`` for each line of the report that was written from ``itemsets``.
 
-    Every subset of a frequent set is frequent, so the n-th line lists the sets of size n.
+    Nothing in a report is escaped, so an item may look like any separator, even a line break. The files are therefore
+    read in pieces that end at a closing bracket, and the itemsets tell how many such pieces make up each line.
     """
-    line = F.col("line")
-    pieces = scan_lines(spark, path).where(line != "")
-    pieces = running_total(pieces, FILE_ORDER, line.startswith("(").cast("int"), "set_size")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct(*FILE_ORDER, line)))["line"], "")
-    set_count = (F.regexp_count(line, F.lit(",")) + 1) / F.col("set_size")
+    brackets = F.regexp_count(F.array_join("items", ""), F.lit(r"\)")) + 1
+    sizes = sorted(itemsets.groupBy("set_size").agg(F.count("*"), F.sum(brackets)).collect())
+    ends = accumulate(pieces for _, _, pieces in sizes)
+    lines = constant(
+        [{"set_size": size, "set_count": count, "end": end} for (size, count, _), end in zip(sizes, ends)],
+        "array<struct<set_size: int, set_count: bigint, end: bigint>>",
+    )
+    pieces = number_rows(scan_lines(itemsets.sparkSession, path, line_end=")"), FILE_ORDER, "piece_no")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("piece_no", "line")))["line"], ")")
     return (
-        pieces.groupBy("set_size")
-        .agg(joined.alias("line"))
-        .select(F.col("set_size").cast("int"), set_count.cast("bigint").alias("set_count"), line)
+        pieces.withColumn("owner", F.filter(lines, lambda line: line["end"] >= F.col("piece_no"))[0])
+        .groupBy("owner.set_size", "owner.set_count")
+        .agg(F.concat(F.ltrim(joined, F.lit("\n")), F.lit(")")).alias("line"))
     )
 
 

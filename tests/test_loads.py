@@ -4,7 +4,7 @@ from sparkmine.cli import main
 from sparkmine.jobs.loads import load_files
 from sparkmine.sources.readers import read_basket_items, read_corpus, read_ratings
 from sparkmine.sources.reports import write_corpus
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def deliver(folder, **files: str) -> str:
@@ -45,7 +45,15 @@ def test_each_rating_file_is_loaded_once_across_reruns_and_stops(spark, tmp_path
 
 def test_rating_reader_drops_every_header_line_and_keeps_file_order(spark, tmp_path):
     inbox = deliver(tmp_path, ratings="u,b,stars\nu2,b1,5,extra\nu,b,stars\nu1,b1, 3.5 \nu1,b2,45\n")
-    assert rows_of(read_ratings(spark, inbox)) == [(1, "u2", "b1", 5.0), (3, "u1", "b1", 3.5)]
+    assert rows_of(read_ratings(spark, inbox, numbered=True)) == [(1, "u2", "b1", 5.0), (3, "u1", "b1", 3.5)]
+
+
+def test_ratings_without_numbers_come_straight_from_the_files(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    lines = "".join(f"u{number},b,4\n" for number in range(10, 60))
+    ratings = read_ratings(spark, deliver(tmp_path, first=f"1,2,3\n{lines}1,2,3\n", second="u,b,s\n1,2,3\n"))
+    assert rows_of(ratings) == [("1", "2", 3.0), *((f"u{number}", "b", 4.0) for number in range(10, 60))]
+    assert "FileScan text" in plan_of(ratings)
 
 
 def test_basket_reader_takes_the_first_two_fields_as_they_are(spark, tmp_path):
