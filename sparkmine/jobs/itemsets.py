@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.operators.itemsets.analysis import ENTERED, LEFT, itemset_trends, order_itemsets, verified_candidates
+from sparkmine.operators.itemsets.analysis import (
+    ENTERED,
+    LEFT,
+    STAYED,
+    association_rules,
+    item_suggestions,
+    itemset_trends,
+    order_itemsets,
+    verified_candidates,
+)
 from sparkmine.operators.itemsets.baskets import Baskets, SupportRule, valid_items
 from sparkmine.operators.itemsets.mining import frequent_itemsets
 from sparkmine.operators.joins import lookup, narrowed
@@ -11,6 +20,7 @@ from sparkmine.sources.batch_table import BatchTable
 from sparkmine.sources.readers import read_basket_items
 from sparkmine.sources.reports import write_itemsets
 from sparkmine.sources.tables import BASKET_ITEMS
+from sparkmine.workspace import write_table
 
 METHODS = ("projection", "son")
 
@@ -18,17 +28,22 @@ STORED_TRENDS = "items array<string>, old_support bigint, new_support bigint, tr
 
 
 def report_itemsets(
-    spark: SparkSession, input_path: str, support: int | SupportRule, output_path: str, method: str = "projection"
+    spark: SparkSession,
+    input_path: str,
+    support: int | SupportRule,
+    output_path: str,
+    method: str = "projection",
+    chunks: int | None = None,
 ) -> DataFrame:
     """Write every set of items that at least ``support`` baskets hold, and return the sets numbered as written.
 
-    Both methods give the same sets. "son" mines chunks of the baskets and then verifies what they found.
+    Both methods give the same sets. "son" mines ``chunks`` of the baskets and then verifies what they found.
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {', '.join(METHODS)}, not {method!r}")
     baskets = Baskets.of(valid_items(read_basket_items(spark, input_path)))
     if method == "son":
-        itemsets = verified_candidates(baskets, support).where("is_frequent").select("items", "support")
+        itemsets = verified_candidates(baskets, support, chunks).where("is_frequent").select("items", "support")
     else:
         itemsets = frequent_itemsets(baskets, support)
     ordered = order_itemsets(itemsets)
@@ -36,6 +51,15 @@ def report_itemsets(
     return ordered
 
 
+def suggest_items(
+    spark: SparkSession, input_path: str, support: int | SupportRule, min_confidence: float, output_path: str
+) -> DataFrame:
+    """Mine the baskets for rules, and store as Parquet the items that these suggest to each basket."""
+    baskets = Baskets.of(valid_items(read_basket_items(spark, input_path)))
+    rules = association_rules(frequent_itemsets(baskets, support), baskets.count, min_confidence)
+    return write_table(item_suggestions(baskets.rows, rules), output_path)
+
+
 class ItemsetStore:
     """The baskets delivered so far, and the sets that are frequent among them."""
 
@@ -67,9 +91,15 @@ class ItemsetStore:
         stored, finished = self.baskets.batches(), self.trends.batches()
         if stored[-1] != batch:
             raise RuntimeError(f"Batch {batch} was interrupted, and a later merge has taken in its rows since")
-        new_sets = frequent_itemsets(Baskets.of(self.baskets.read()), self.support)
         if not finished:
-            return new_sets.toDF("items", "new_support").withColumns({"old_support": F.lit(0), "trend": F.lit(ENTERED)})
+            first_sets = self._mine().toDF("items", "new_support")
+            return first_sets.withColumns({"old_support": F.lit(0), "trend": F.lit(ENTERED)})
         known = stored.index(finished[-1]) + 1
         old_rows, added_rows = self.baskets.read_batches(stored[:known]), self.baskets.read_batches(stored[known:])
-        return itemset_trends(self.frequent_sets(), new_sets, old_rows, added_rows)
+        if added_rows.isEmpty():
+            same = {"old_support": F.col("support"), "new_support": F.col("support"), "trend": F.lit(STAYED)}
+            return self.frequent_sets().withColumns(same)
+        return itemset_trends(self.frequent_sets(), self._mine(), old_rows, added_rows)
+
+    def _mine(self) -> DataFrame:
+        return frequent_itemsets(Baskets.of(self.baskets.read()), self.support)

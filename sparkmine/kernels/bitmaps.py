@@ -23,32 +23,65 @@ def pack(items: np.ndarray, baskets: np.ndarray, item_count: int, basket_count:
 
 def count_sets(baskets: pa.Array, sets: list[np.ndarray], item_count: int) -> np.ndarray:
     """How many baskets hold each set. The sets are the rows of the given matrices, one matrix per set size."""
+    supports = np.zeros(sum(map(len, sets)), np.int64)
+    for first_set, _, joint in _joint_bitmaps(baskets, sets, item_count):
+        supports[first_set : first_set + len(joint)] += _bit_counts(joint)
+    return supports
+
+
+def find_holders(baskets: pa.Array, sets: list[np.ndarray], item_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In batches, the number of a set and the number of a basket for every match that ``count_sets`` counts."""
+    for first_set, first_basket, joint in _joint_bitmaps(baskets, sets, item_count):
+        rows, words = np.nonzero(joint)
+        hits, bits = np.nonzero(np.unpackbits(joint[rows, words].view(np.uint8), bitorder="little").reshape(-1, 64))
+        yield first_set + rows[hits], first_basket + 64 * words[hits] + bits
+
+
+def tails_after(baskets: pa.ListArray, is_wanted: np.ndarray) -> Iterator[tuple[int, pa.ListArray]]:
+    """Each item that ``is_wanted`` among the baskets' entries, with what follows it in every basket that holds it."""
+    items, ends = baskets.flatten().to_numpy(), np.cumsum(baskets.value_lengths().to_numpy())
+    places = np.flatnonzero(is_wanted)
+    places = places[np.argsort(items[places], kind="stable")]
+    wanted, firsts = np.unique(items[places], return_index=True)
+    for item, own in zip(wanted.tolist(), np.split(places, firsts[1:])):
+        lengths = ends[ends.searchsorted(own, "right")] - own - 1
+        offsets = np.append(0, np.cumsum(lengths))
+        later = np.arange(offsets[-1]) + np.repeat(own + 1 - offsets[:-1], lengths)
+        yield item, pa.ListArray.from_arrays(offsets, items[later])
+
+
+def frequent_sets(baskets: pa.Array, min_support: int) -> Iterator[tuple[list[int], int]]:
+    """Every non-empty set of item numbers that at least ``min_support`` baskets hold, with its support."""
+    items, rows, supports = np.unique(baskets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    frequent = supports >= min_support
+    kept = frequent[rows]
+    owners = pc.list_parent_indices(baskets).to_numpy()
+    bitmaps = pack((np.cumsum(frequent) - 1)[rows[kept]], owners[kept], frequent.sum(), len(baskets))
+    yield from _extend([], items[frequent], bitmaps, supports[frequent], min_support)
+
+
+def _joint_bitmaps(
+    baskets: pa.Array, sets: list[np.ndarray], item_count: int, first_basket: int = 0
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For some sets and baskets at a time: the number of the first of each, and which baskets hold which sets."""
     if min(item_count, len(baskets.flatten())) * len(baskets) > MAX_BLOCK_BITS:
         half = len(baskets) // 2
-        return count_sets(baskets[:half], sets, item_count) + count_sets(baskets[half:], sets, item_count)
+        yield from _joint_bitmaps(baskets[:half], sets, item_count, first_basket)
+        yield from _joint_bitmaps(baskets[half:], sets, item_count, first_basket + half)
+        return
     present, rows = np.unique(baskets.flatten().to_numpy(), return_inverse=True)
     bitmaps = pack(rows, pc.list_parent_indices(baskets).to_numpy(), len(present) + 1, len(baskets))
     row_of_item = np.full(item_count, len(present))
     row_of_item[present] = np.arange(len(present))
-    supports = []
+    first_set = 0
     for same_size in sets:
         for start in range(0, len(same_size), SETS_PER_STEP):
             first, *others = row_of_item[same_size[start : start + SETS_PER_STEP]].T
             joint = bitmaps[first]
             for member in others:
                 joint &= bitmaps[member]
-            supports.append(_bit_counts(joint))
-    return np.concatenate(supports)
-
-
-def frequent_sets(baskets: pa.Array, min_support: int) -> Iterator[tuple[list[int], int]]:
-    """Every non-empty set of item numbers that at least ``min_support`` baskets hold, with its support."""
-    items, rows, supports = np.unique(baskets.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    frequent = supports >= min_support
-    kept = frequent[rows]
-    owners = pc.list_parent_indices(baskets).to_numpy()
-    bitmaps = pack((np.cumsum(frequent) - 1)[rows[kept]], owners[kept], frequent.sum(), len(baskets))
-    yield from _extend([], items[frequent], bitmaps, supports[frequent], min_support)
+            yield first_set + start, first_basket, joint
+        first_set += len(same_size)
 
 
 def _extend(

@@ -6,28 +6,27 @@ An itemset table has the sorted ``items`` and their ``support``.
 import math
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.operators.itemsets.baskets import Baskets, SupportRule, absolute_support
 from sparkmine.operators.itemsets.counting import ItemsetCounter, count_itemsets
 from sparkmine.operators.itemsets.mining import frequent_itemsets
-from sparkmine.operators.joins import lookup, lookup_table
+from sparkmine.operators.joins import lookup, lookup_table, narrowed
 from sparkmine.operators.ordering import number_rows
 from sparkmine.workspace import materialize
 
 BASKETS_PER_CHUNK = 50_000
 MIN_CHUNKS = 4
 
-# With a smaller share of the threshold per chunk, nearly every subset of a basket would become a candidate.
-MIN_CHUNK_SUPPORT = 5
-
-# A set at the threshold is expected this often in the sample, which puts its standard error at about 6%.
-SAMPLED_SUPPORT = 250
+# The sample is the share SAMPLED_SUPPORT / (SAMPLED_SUPPORT + threshold) of the baskets, so under a relative threshold
+# it stops growing with the data.
+SAMPLED_SUPPORT = 100
 SAMPLE_RESOLUTION = 1 << 40
 
-# 2**14 registers estimate the number of baskets with a standard error of about 0.8%.
-SKETCH_PRECISION = 14
+# A set with this multiple of the threshold is missed only if its count in the sample is so many deviations too low.
+SURE_SUPPORT = 1.25
+SURE_DEVIATIONS = 3.3
 
 STAYED = "stayed"
 ENTERED = "entered"
@@ -50,30 +49,31 @@ def son_candidates(baskets: Baskets, threshold: int, chunks: int) -> DataFrame:
 def verified_candidates(
     baskets: Baskets, support: int | SupportRule = SupportRule(), chunks: int | None = None
 ) -> DataFrame:
-    """``son_candidates`` with their ``support`` in all baskets and whether each ``is_frequent``."""
+    """``son_candidates`` with their ``support`` in all baskets and whether each ``is_frequent``.
+
+    A share of the threshold below 2 would make every subset of every basket a candidate, and is refused.
+    """
     threshold = absolute_support(support, baskets.count)
-    if chunks is None:
-        by_size = max(MIN_CHUNKS, math.ceil(baskets.count / BASKETS_PER_CHUNK))
-        chunks = min(by_size, max(1, threshold // MIN_CHUNK_SUPPORT))
+    chunks = chunks or max(MIN_CHUNKS, math.ceil(baskets.count / BASKETS_PER_CHUNK))
+    if threshold // chunks < min(threshold, 2):
+        raise ValueError(f"A support of {threshold} is too low for {chunks} chunks; ask for fewer chunks")
     counted = count_itemsets(baskets.rows, son_candidates(baskets, threshold, chunks))
     return counted.withColumn("is_frequent", F.col("support") >= threshold)
 
 
-def estimate_itemsets(
-    rows: DataFrame, support: int | SupportRule = SupportRule(), sampled_support: int = SAMPLED_SUPPORT
-) -> DataFrame:
-    """``items`` and ``estimated_support`` of the sets that are frequent in a sample of whole baskets.
+def sampled_itemsets(baskets: Baskets, support: int | SupportRule = SupportRule()) -> DataFrame:
+    """The frequent sets that a sample of whole baskets brings up, with their true ``support``.
 
-    The sample is just large enough for a set at the threshold to occur ``sampled_support`` times, so under a relative
-    threshold it stops growing with the data. If the threshold is lower than that, all baskets are mined.
+    The sample is mined at a lowered threshold, and what it yields is counted in all baskets (Toivonen, VLDB 1996).
+    So no set is reported wrongly, and of those a quarter above the threshold fewer than one in a thousand is missed.
     """
-    estimated_baskets = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg("basket_id", SKETCH_PRECISION))).first()[0]
-    rate = sampled_support / absolute_support(support, estimated_baskets)
-    if rate >= 1:
-        return frequent_itemsets(Baskets.of(rows), support).withColumnRenamed("support", "estimated_support")
-    is_drawn = F.pmod(F.xxhash64("basket_id"), F.lit(SAMPLE_RESOLUTION)) < rate * SAMPLE_RESOLUTION
-    sampled = frequent_itemsets(Baskets.of(materialize(rows.where(is_drawn))), sampled_support)
-    return sampled.select("items", F.round(F.col("support") / rate).cast("bigint").alias("estimated_support"))
+    threshold = absolute_support(support, baskets.count)
+    share = SAMPLED_SUPPORT / (SAMPLED_SUPPORT + threshold)
+    expected = math.ceil(SURE_SUPPORT * threshold) * share
+    lowered = math.floor(expected - SURE_DEVIATIONS * math.sqrt(expected * (1 - share)))
+    is_drawn = F.pmod(F.xxhash64("basket_id"), F.lit(SAMPLE_RESOLUTION)) < share * SAMPLE_RESOLUTION
+    candidates = frequent_itemsets(Baskets.of(materialize(baskets.rows.where(is_drawn))), lowered)
+    return count_itemsets(baskets.rows, candidates.select("items")).where(F.col("support") >= threshold)
 
 
 def order_itemsets(itemsets: DataFrame) -> DataFrame:
@@ -104,6 +104,24 @@ def association_rules(itemsets: DataFrame, baskets: int, min_confidence: float =
     )
 
 
+def item_suggestions(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``item`` that a basket lacks although it holds the antecedent of a rule for it.
+
+    ``confidence`` is the highest of those rules, and ``rank_no`` numbers a basket's items by it, with ties by item.
+    """
+    outcomes = F.collect_list(F.struct(F.col("consequent").alias("item"), "confidence"))
+    counter = ItemsetCounter(rules.groupBy(F.col("antecedent").alias("items")).agg(outcomes.alias("outcomes")))
+    outcomes = lookup_table(counter.candidates.select("set_no", F.inline("outcomes")))
+    expected = (
+        lookup(counter.holders(rows), outcomes, "set_no")
+        .groupBy("basket_id", "item")
+        .agg(F.max("confidence").alias("confidence"))
+    )
+    held = narrowed(rows, outcomes.select("item").distinct()).distinct()
+    rank = F.row_number().over(Window.partitionBy("basket_id").orderBy(F.desc("confidence"), "item"))
+    return expected.join(held.hint("merge"), ["basket_id", "item"], "anti").withColumn("rank_no", rank)
+
+
 def support_gains(counter: ItemsetCounter, before: DataFrame, after: DataFrame) -> DataFrame:
     """The counter's candidates, each with its ``gain`` in support from the rows ``before`` to those ``after``."""
     signed = counter.supports(after).union(counter.supports(before).select("set_no", -F.col("support")))

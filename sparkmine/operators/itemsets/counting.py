@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.kernels.bitmaps import count_sets
+from sparkmine.kernels.bitmaps import count_sets, find_holders
 from sparkmine.operators.joins import lookup, lookup_table, tiled_join, total_bytes
 from sparkmine.workspace import materialize, measure
 
@@ -44,6 +44,10 @@ class ItemsetCounter:
         """``set_no`` and ``support`` of the candidates that at least one basket holds."""
         return self._method.supports(rows)
 
+    def holders(self, rows: DataFrame) -> DataFrame:
+        """``set_no`` and ``basket_id`` for each candidate and each basket that holds it."""
+        return self._method.holders(rows)
+
 
 class _BitmapCount:
     """Every task counts all sets in its own baskets, and only the counts are shuffled.
@@ -71,10 +75,23 @@ class _BitmapCount:
             supports = sum((count_sets(batch["codes"], sets, item_count) for batch in batches), np.zeros_like(set_nos))
             yield pa.record_batch({"set_no": set_nos[supports > 0], "support": supports[supports > 0]})
 
-        baskets = rows.join(self.items, "item").groupBy("basket_id").agg(F.collect_set("code").alias("codes"))
-        partial = baskets.select("codes").mapInArrow(count, "set_no bigint, support bigint")
+        partial = self._encoded(rows).select("codes").mapInArrow(count, "set_no bigint, support bigint")
         return partial.groupBy("set_no").agg(F.sum("support").alias("support"))
 
+    def holders(self, rows: DataFrame) -> DataFrame:
+        index = self._index
+
+        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            set_nos, sets, item_count = index.value
+            for batch in batches:
+                for held, baskets in find_holders(batch["codes"], sets, item_count):
+                    yield pa.record_batch({"set_no": set_nos[held], "basket_id": batch["basket_id"].take(baskets)})
+
+        return self._encoded(rows).mapInArrow(match, f"set_no bigint, basket_id {dict(rows.dtypes)['basket_id']}")
+
+    def _encoded(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.items, "item").groupBy("basket_id").agg(F.collect_set("code").alias("codes"))
+
 
 class _JoinCount:
     """Each set is matched with the baskets that hold its rarest item, and then checked item by item."""
@@ -84,6 +101,9 @@ class _JoinCount:
         self.items = lookup_table(self._members.select("item").distinct())
 
     def supports(self, rows: DataFrame) -> DataFrame:
+        return self.holders(rows).groupBy("set_no").agg(F.count("*").alias("support"))
+
+    def holders(self, rows: DataFrame) -> DataFrame:
         held = materialize(lookup(rows, self.items, "item", "semi").select("basket_id", "item").distinct())
         rarest = (
             lookup(self._members, held.groupBy("item").count(), "item")
@@ -98,6 +118,5 @@ class _JoinCount:
             .groupBy("set_no", "basket_id", "set_size")
             .count()
             .where(F.col("count") == F.col("set_size"))
-            .groupBy("set_no")
-            .agg(F.count("*").alias("support"))
+            .select("set_no", "basket_id")
         )

@@ -1,21 +1,26 @@
 """Finding all frequent itemsets exactly, by projecting the baskets on ever longer prefixes.
 
-Items are numbered from the rarest up. A basket then stands for one row per item: that item as the ``prefix`` and the
-commoner items as the ``tail``. All sets that start with a prefix can be found from that prefix's rows alone. If those
-rows fit into a task, the task finds them. Otherwise the whole cluster counts the prefix's extensions, and its rows
-are projected on those in turn. The commonest item has an empty tail, so it is only ever counted.
-
-Compared with ``pyspark.ml``'s FPGrowth, no task holds more than a fixed amount, the frequent items need not fit on
-one machine, and a few oversized baskets cost no more than their rows.
+Items are numbered from the rarest up. All sets that start with an item can be found from the commoner items, the
+``tail``, of the baskets that hold it. The items are dealt into groups, and a basket is sent once to each group in which
+it has an item, so a large basket is copied once per task at most and not once per item. The task then projects it on
+one item after another. If the tails of an item are too many for a task, the whole cluster counts its extensions
+instead, and its rows go through the same steps with that item as their ``prefix``. The commonest item has an empty
+tail, so it is only ever counted.
+
+Compared with ``pyspark.ml``'s FPGrowth, a task's input is bounded, its sets leave it in batches, and the frequent items
+need not fit on one machine.
 """
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.kernels.bitmaps import frequent_sets
+from sparkmine.kernels.bitmaps import frequent_sets, tails_after
 from sparkmine.operators.itemsets.baskets import Baskets, SupportRule, absolute_support
 from sparkmine.operators.itemsets.counting import count_itemsets
 from sparkmine.operators.joins import lookup, lookup_table
@@ -23,21 +28,26 @@ from sparkmine.operators.ordering import number_rows
 from sparkmine.parallelism import partitions_for
 from sparkmine.workspace import measure, scratch_path, write_table
 
-# The most item numbers that one task is given for one prefix.
+# About the most item numbers that one task is given for one group of items.
 TASK_ENTRIES = 8_000_000
 
 # A task spends about as much memory on one entry as on this many bits of its bitmaps.
 BITS_PER_ENTRY = 256
 
+SETS_PER_BATCH = 20_000
+
+# The numbers of groups to choose from, as multiples of the cluster's cores.
+_GROUP_MULTIPLES = [1 << power for power in range(21)]
+
 
 def frequent_itemsets(
     baskets: Baskets, support: int | SupportRule = SupportRule(), task_entries: int = TASK_ENTRIES
 ) -> DataFrame:
     """The sorted ``items`` and the ``support`` of every non-empty set that enough baskets hold.
 
-    Projecting a basket is quadratic in its size, so the largest oversized baskets are set aside. Without h of them a
-    frequent set still has the threshold less h, so the rest is mined at that level and their share is counted
-    afterwards. At most a third of the threshold is given up this way; further baskets are mined like any other.
+    The largest oversized baskets are not even sent to the tasks. Without h of them a frequent set still has the
+    threshold less h, so the rest is mined at that level and their share is counted afterwards. That pays for up to a
+    third of the threshold; any further ones are mined like ordinary baskets, with the same result.
     """
     threshold = absolute_support(support, baskets.count)
     set_aside = min(baskets.oversized_count, threshold // 3)
@@ -71,27 +81,59 @@ def _mine(rows: DataFrame, threshold: int, task_entries: int) -> DataFrame:
 def _grow(encoded: DataFrame, threshold: int, task_entries: int) -> DataFrame:
     """``codes`` and ``support`` of the frequent sets."""
     spark = encoded.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     level, total = measure(encoded, entries=F.expr("sum(size(tail) / 2 * (size(tail) + 1))"))
     fits_one_task = (total["entries"] or 0) <= task_entries
     is_heavy = F.col("load") > task_entries
     found = []
     while True:
-        projected = _project(level)
-        prefixes, total = _count_prefixes(level, threshold), {"heavy": 0, "light": 0}
-        if not fits_one_task:
-            light_load = F.sum(F.when(is_heavy, 0).otherwise(F.col("load")))
-            prefixes, total = measure(prefixes, heavy=F.count_if(is_heavy), light=F.zeroifnull(light_load))
+        prefixes, seen = _count_prefixes(level, threshold), {"heavy": 0}
+        if fits_one_task:
+            planned, partitions = level.withColumns({"groups": F.lit(cores), "heavy": F.slice("tail", 1, 0)}), cores
+        else:
+            prefixes, seen = measure(prefixes, heavy=F.count_if(is_heavy))
+            plan, work = measure(_group_plan(level, prefixes.where(is_heavy), task_entries), sent=F.sum("sent"))
+            planned = lookup(level, lookup_table(plan), "prefix")
+            partitions = partitions_for(spark, work["sent"] or 0, task_entries)
         found.append(prefixes.where(F.col("support") >= threshold).selectExpr("prefix AS codes", "support"))
-        partitions = partitions_for(spark, total["light"], task_entries)
-        if not total["heavy"]:
-            return reduce(DataFrame.union, found, _finish_in_tasks(projected, threshold, partitions))
-        heavy = lookup_table(prefixes.where(is_heavy).select("prefix"))
-        found.append(_finish_in_tasks(lookup(projected, heavy, "prefix", "anti"), threshold, partitions))
+        found.append(_finish_in_tasks(_deal_to_groups(planned), threshold, partitions))
+        if not seen["heavy"]:
+            return reduce(DataFrame.union, found)
         # A written table, unlike a checkpoint, does not carry size estimates that multiply from level to level.
-        pruned = _keep_frequent_extensions(lookup(projected, heavy, "prefix", "semi"), threshold)
+        pruned = _keep_frequent_extensions(_project_on_heavy(planned), threshold)
         level = write_table(pruned, scratch_path(spark, "projection"))
 
 
+def _group_plan(level: DataFrame, heavy_prefixes: DataFrame, task_entries: int) -> DataFrame:
+    """Per prefix: the fewest ``groups`` that each fit a task, the entries ``sent`` to them, and its ``heavy`` items."""
+    cores = level.sparkSession.sparkContext.defaultParallelism
+    plan = (
+        level.groupBy("prefix", F.size("tail").alias("length"))
+        .count()
+        .withColumn("groups", F.explode(F.lit([cores * multiple for multiple in _GROUP_MULTIPLES])))
+        .groupBy("prefix", "groups")
+        .agg(F.expr("sum(count * length * least(groups, (length + 1) / 2)) AS sent"))
+        .where(f"sent / groups <= {task_entries} OR groups = {cores * _GROUP_MULTIPLES[-1]}")
+        .groupBy("prefix")
+        .agg(F.min("groups").alias("groups"), F.min("sent").alias("sent"))
+    )
+    extensions = heavy_prefixes.selectExpr("slice(prefix, 1, size(prefix) - 1)", "element_at(prefix, -1)")
+    heavy = extensions.toDF("prefix", "code").groupBy("prefix").agg(F.collect_list("code").alias("heavy"))
+    return plan.join(heavy, "prefix", "left").withColumn("heavy", F.coalesce("heavy", F.array()))
+
+
+def _deal_to_groups(planned: DataFrame) -> DataFrame:
+    """Each row once per ``group`` that has an item of its tail to extend, with the tail from the first such item on."""
+    owner = "if(place < size(tail) - 1 AND NOT array_contains(heavy, code), code % groups, NULL)"
+    return (
+        planned.withColumn("owners", F.expr(f"transform(tail, (code, place) -> {owner})"))
+        .withColumn("group", F.explode_outer(F.array_distinct("owners")))
+        .where("group IS NOT NULL")
+        .withColumn("tail", F.expr("slice(tail, int(array_position(owners, group)), size(tail))"))
+        .select("prefix", "group", "groups", "heavy", "tail")
+    )
+
+
 def _extend_prefixes(level: DataFrame) -> DataFrame:
     """Extend each row's prefix by each item of its tail in turn, noting how many ``later`` items follow that one."""
     return level.selectExpr("*", "posexplode(tail) AS (place, code)").selectExpr(
@@ -99,9 +141,11 @@ def _extend_prefixes(level: DataFrame) -> DataFrame:
     )
 
 
-def _project(level: DataFrame) -> DataFrame:
-    """The extended prefixes that can grow further, with the later items as their ``tail``."""
-    return _extend_prefixes(level).where("later > 0").selectExpr("prefix", "slice(tail, -later, later) AS tail")
+def _project_on_heavy(planned: DataFrame) -> DataFrame:
+    """The prefixes extended by their heavy items, with the later items as their ``tail``."""
+    return planned.withColumn("code", F.explode(F.array_intersect("heavy", "tail"))).selectExpr(
+        "array_append(prefix, code) AS prefix", "slice(tail, int(array_position(tail, code)) + 1, size(tail)) AS tail"
+    )
 
 
 def _count_prefixes(level: DataFrame, threshold: int) -> DataFrame:
@@ -126,16 +170,20 @@ def _keep_frequent_extensions(projected: DataFrame, threshold: int) -> DataFrame
     return pruned.where(F.size("tail") > 0)
 
 
-def _finish_in_tasks(projected: DataFrame, threshold: int, partitions: int) -> DataFrame:
-    def mine_prefix(rows: pa.Table) -> pa.Table:
-        prefix = rows["prefix"][0].as_py()
-        found = list(frequent_sets(rows["tail"].combine_chunks(), threshold))
-        return pa.table(
-            {
-                "codes": pa.array([prefix + codes for codes, _ in found], pa.list_(pa.int64())),
-                "support": pa.array([support for _, support in found], pa.int64()),
-            }
+def _finish_in_tasks(dealt: DataFrame, threshold: int, partitions: int) -> DataFrame:
+    def mine_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        prefix, group, groups, heavy = (rows[name][0].as_py() for name in ("prefix", "group", "groups", "heavy"))
+        baskets = rows["tail"].combine_chunks()
+        entries = baskets.flatten().to_numpy()
+        found = (
+            {"codes": [*prefix, item, *codes], "support": support}
+            for item, tails in tails_after(baskets, (entries % groups == group) & ~np.isin(entries, heavy))
+            for codes, support in frequent_sets(tails, threshold)
         )
+        while batch := list(islice(found, SETS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(batch)
 
-    groups = projected.repartition(partitions, "prefix").groupBy("prefix")
-    return groups.applyInArrow(mine_prefix, "codes array<bigint>, support bigint")
+    task = F.pmod(F.hash("prefix").cast("bigint") + F.col("group"), F.lit(partitions)).cast("int")
+    groups = dealt.withColumn("task", task).repartitionById(partitions, "task").groupBy("task", "group", "prefix")
+    return groups.applyInArrow(mine_group, "codes array<bigint>, support bigint")

@@ -6,7 +6,7 @@ Unless a query says otherwise, a set is frequent if one basket in a thousand hol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.jobs.itemsets import ItemsetStore, report_itemsets
+from sparkmine.jobs.itemsets import ItemsetStore, report_itemsets, suggest_items
 from sparkmine.operators.itemsets import analysis, baskets
 from sparkmine.operators.itemsets.baskets import Baskets, SupportRule, valid_items
 from sparkmine.operators.itemsets.counting import count_itemsets, watched_itemsets
@@ -20,6 +20,7 @@ from sparkmine.sources.tables import read_table, table_path
 from sparkmine.workspace import measure, scratch_path
 
 MIN_CO_RATERS = 15
+MIN_CONFIDENCE = 0.5
 WORD_SET_SUPPORT = SupportRule(one_in=10)
 
 
@@ -43,8 +44,7 @@ def frequent_itemsets_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def itemset_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text report of the frequent sets as read back from its files: one line per set size."""
     report = scratch_path(spark, "itemsets")
-    _write_report(spark, data_dir, report)
-    return read_itemset_report(spark, report)
+    return read_itemset_report(_write_report(spark, data_dir, report), report)
 
 
 def son_chunk_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +60,9 @@ def son_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent sets and their supports, estimated from a sample of baskets as a preview of an exact run."""
-    return analysis.estimate_itemsets(_rows(spark, data_dir)).select(_joined(), _set_size(), "estimated_support")
+    """Nearly all frequent sets, found by mining a sample of the baskets, with their supports among all baskets."""
+    found = analysis.sampled_itemsets(Baskets.of(_rows(spark, data_dir)))
+    return found.select(_joined(), _set_size(), F.col("support").alias("estimated_support"))
 
 
 def watched_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +80,16 @@ def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which further item at least half of the baskets with a frequent set also hold."""
     all_baskets = Baskets.of(_rows(spark, data_dir))
-    rules = analysis.association_rules(frequent_itemsets(all_baskets), all_baskets.count)
+    rules = analysis.association_rules(frequent_itemsets(all_baskets), all_baskets.count, MIN_CONFIDENCE)
     return rules.withColumn("antecedent", F.array_join("antecedent", ","))
 
 
+def basket_item_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of the items that each basket lacks although some rule expects them, likeliest first."""
+    output = scratch_path(spark, "suggestions")
+    return suggest_items(spark, table_path(data_dir, "basket_items"), SupportRule(), MIN_CONFIDENCE, output)
+
+
 def co_rated_business_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of two or more businesses that at least fifteen of the same users have rated."""
     rated = valid_ratings(read_table(spark, data_dir, "train_ratings")).select(*PAIR).toDF("basket_id", "item")

@@ -98,6 +98,19 @@ JOIN frequent single ON single.items = [consequent]
 WHERE confidence >= 0.5
 """
 
+ITEM_SUGGESTIONS = f"""
+WITH {_FREQUENT}, splits AS (SELECT *, unnest(items) AS item FROM frequent),
+rules AS (
+    SELECT rest.items, item, splits.support / rest.support AS certainty
+    FROM splits JOIN frequent rest ON rest.items = [other FOR other IN splits.items IF other <> item]
+    WHERE certainty >= 0.5
+)
+SELECT basket_id, item, max(certainty) AS confidence,
+       (row_number() OVER (PARTITION BY basket_id ORDER BY max(certainty) DESC, item))::INT AS rank_no
+FROM rules JOIN frequent_holders USING (items) ANTI JOIN held USING (basket_id, item)
+GROUP BY basket_id, item
+"""
+
 CHUNK_CANDIDATES = f"""
 WITH RECURSIVE {_HELD},
 chunks AS (

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from sparkmine.cli import main
 from sparkmine.jobs.itemsets import ItemsetStore, report_itemsets
 from sparkmine.kernels.bitmaps import count_sets, frequent_sets
-from sparkmine.operators.itemsets.analysis import estimate_itemsets
+from sparkmine.operators.itemsets import mining
+from sparkmine.operators.itemsets.analysis import sampled_itemsets, verified_candidates
 from sparkmine.operators.itemsets.baskets import Baskets, SupportRule, build_baskets, valid_items
-from sparkmine.operators.itemsets.counting import count_itemsets
+from sparkmine.operators.itemsets.counting import ItemsetCounter, count_itemsets
 from sparkmine.operators.itemsets.mining import frequent_itemsets
 from sparkmine.plans.itemsets import approx_frequent_itemsets
-from sparkmine.plans.itemsets_sql import FREQUENT_ITEMSETS
 from sparkmine.sources.tables import BASKET_ITEMS, read_table
-from tests.support import assert_same_table, data_dir, frame, report_text, run_sql
+from tests.support import data_dir, frame, report_text, rows_of
 
 BASKET_FILE = "1,a\n1,b\n1,c\n2,a\n2,b\n2,a\n3,a\n3,c,ignored\n4,a\n4,b\n4,c\n5,d\n"
 
@@ -86,6 +86,18 @@ def test_mining(spark, baskets, oversized_above, task_entries):
     assert as_dict(found) == frequent(baskets, 8)
 
 
+def test_more_huge_baskets_than_can_be_set_aside_are_sent_once_per_task(spark):
+    # Each item is in five of the twelve baskets, and only its twin is in the same five.
+    holders = [*combinations(range(12), 5), *combinations(range(6), 5)]
+    huge = [[f"{item:03}" for item, owners in enumerate(holders) if number in owners] for number in range(12)]
+    with patch.object(mining, "_finish_in_tasks", wraps=mining._finish_in_tasks) as finish:
+        found = as_dict(frequent_itemsets(Baskets.of(basket_rows(spark, huge), oversized_above=100), 5, 20_000))
+    twins = [(f"{holders.index(owners):03}", str(792 + n)) for n, owners in enumerate(holders[792:])]
+    assert found == dict.fromkeys([*((f"{item:03}",) for item in range(len(holders))), *twins], 5)
+    sent = sum(call.args[0].selectExpr("sum(size(tail))").first()[0] for call in finish.call_args_list)
+    assert sent <= spark.sparkContext.defaultParallelism * sum(map(len, huge))
+
+
 def test_oversized_baskets_are_built_whole(spark, baskets):
     built = build_baskets(Baskets.of(basket_rows(spark, baskets), oversized_above=10))
     expected = {str(number): (sorted(set(basket)), len(basket)) for number, basket in enumerate(baskets)}
@@ -105,12 +117,16 @@ def test_counting_given_sets(spark, baskets, max_broadcast_bytes):
     counts = subset_counts(baskets)
     counted = count_itemsets(basket_rows(spark, baskets), candidates, max_broadcast_bytes)
     assert as_dict(counted) == {items: counts[items] for items in sets}
+    counter = ItemsetCounter(candidates, max_broadcast_bytes)
+    holders = counter.holders(basket_rows(spark, baskets)).join(counter.candidates, "set_no")
+    expected = [(str(n), list(items)) for n, basket in enumerate(baskets) for items in sets if {*items} <= {*basket}]
+    assert rows_of(holders, "basket_id", "items") == sorted(expected)
 
 
 @pytest.mark.parametrize("method", ["projection", "son"])
 def test_report_in_several_parts(spark, as_on_a_cluster, tmp_path, method):
     (tmp_path / "baskets").write_text(BASKET_FILE)
-    main(["itemsets", f"{tmp_path}/baskets", "2", f"{tmp_path}/out", "--method", method])
+    main(["itemsets", f"{tmp_path}/baskets", "2", f"{tmp_path}/out", "--method", method, "--chunks", "1"])
     assert report_text(tmp_path / "out") == "(a), (b), (c)\n\n(a, b), (a, c), (b, c)\n\n(a, b, c)"
 
 
@@ -124,18 +140,36 @@ def test_support_rule_rounds_up():
     assert [SupportRule().threshold(baskets) for baskets in (0, 30_000, 30_001)] == [30, 30, 31]
 
 
-def test_estimates_from_a_sample(spark):
-    rows = valid_items(read_table(spark, data_dir("sf0.1"), "basket_items"))
-    true = as_dict(frequent_itemsets(Baskets.of(rows), 350))
-    estimated = as_dict(estimate_itemsets(rows, 700), "estimated_support")
-    assert {items for items, support in true.items() if support >= 875} <= estimated.keys() <= true.keys()
-    errors = [abs(support / true[items] - 1) for items, support in estimated.items()]
-    assert 0 < max(errors) < 0.25
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_sampled_query_finds_the_clearly_frequent_sets_with_their_true_supports(spark, scale):
+    counted = Baskets.of(valid_items(read_table(spark, data_dir(scale), "basket_items")))
+    true = {",".join(items): support for items, support in as_dict(frequent_itemsets(counted)).items()}
+    found = {row.itemset: row.estimated_support for row in approx_frequent_itemsets(spark, data_dir(scale)).collect()}
+    clear = [items for items, support in true.items() if support >= 1.25 * SupportRule().threshold(counted.count)]
+    assert found.items() <= true.items()
+    assert sum(items in found for items in clear) >= 0.99 * len(clear) > 0
+
+
+def test_a_high_threshold_needs_only_a_small_sample(spark):
+    counted = Baskets.of(valid_items(read_table(spark, data_dir("sf0.1"), "basket_items")))
+    true = as_dict(frequent_itemsets(counted, 700))
+    with patch("sparkmine.operators.itemsets.analysis.frequent_itemsets", wraps=frequent_itemsets) as miner:
+        found = as_dict(sampled_itemsets(counted, 700))
+    assert miner.call_args.args[0].count == pytest.approx(counted.count / 8, rel=0.05)
+    assert {item for item in true.items() if item[1] >= 875} <= found.items() <= true.items()
 
 
-def test_few_baskets_are_not_sampled(spark, odd_dir):
-    exact = run_sql(f"SELECT itemset, set_size, support AS estimated_support FROM ({FREQUENT_ITEMSETS})", odd_dir)
-    assert_same_table(approx_frequent_itemsets(spark, odd_dir).toArrow(), exact)
+def test_too_many_chunks_for_the_support_are_refused(spark, baskets):
+    with pytest.raises(ValueError, match="fewer chunks"):
+        verified_candidates(Baskets.of(basket_rows(spark, baskets)), 7)
+
+
+def test_suggestions_from_a_file(spark, tmp_path):
+    (tmp_path / "baskets").write_text(BASKET_FILE)
+    main(["suggest", f"{tmp_path}/baskets", "2", "0.7", f"{tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [("2", "c", 0.75, 1), ("3", "b", 0.75, 1)]
+    main(["suggest", f"{tmp_path}/baskets", "9", "0.7", f"{tmp_path}/none"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/none")) == []
 
 
 def test_sets_enter_stay_and_leave_as_baskets_are_merged(spark, tmp_path):
@@ -152,6 +186,7 @@ def test_sets_enter_stay_and_leave_as_baskets_are_merged(spark, tmp_path):
     }
     stored_rows = store.baskets.read().count()
     for batch in ("added", "added-again"):
-        store.merge(basket_rows(spark, added, first_id=2), batch)
+        with patch("sparkmine.jobs.itemsets.frequent_itemsets", side_effect=AssertionError("nothing new to mine")):
+            store.merge(basket_rows(spark, added, first_id=2), batch)
         assert store.baskets.read().count() == stored_rows
         assert as_dict(store.frequent_sets()) == {("a",): 4, ("d",): 3}
