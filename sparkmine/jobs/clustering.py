@@ -11,7 +11,8 @@ from sparkmine.operators.clustering.kmeans import ALGORITHMS, BISECTING_KMEANS,
 from sparkmine.operators.clustering.mixture import Mixture, gaussian_mixture
 from sparkmine.operators.clustering.text_model import TextClusterModel
 from sparkmine.operators.clustering.word_clusters import cluster_terms
-from sparkmine.operators.text.features import HASH_BUCKETS, bucket_weights, weighted_vectors
+from sparkmine.operators.joins import broadcast_threshold
+from sparkmine.operators.text.features import HASH_BUCKETS, bucket_usage, hashing_tf, smoothed_idf, weighted_counts
 from sparkmine.operators.text.words import split_documents
 from sparkmine.sources.readers import read_corpus
 from sparkmine.sources.reports import write_cluster_report, write_csv_report
@@ -25,6 +26,9 @@ ALGORITHM_NAMES = {"K": KMEANS, "B": BISECTING_KMEANS, "G": GAUSSIAN_MIXTURE}
 # A covariance matrix is quadratic in the number of buckets, so mixtures use few.
 MIXTURE_BUCKETS = 32
 
+# The size of a row with a document's id and its cluster's.
+ASSIGNMENT_BYTES = 24
+
 
 @dataclass(frozen=True)
 class WordClusterRun:
@@ -47,11 +51,10 @@ def cluster_words(
     spark: SparkSession, corpus_path: str, feature: str, k: int, iterations: int, output_path: str
 ) -> WordClusterRun:
     """Cluster the vocabulary by word count (W), legacy TF-IDF (T) or mean TF-IDF (M), and write the JSON report."""
-    documents = split_documents(read_corpus(spark, corpus_path))
-    clusters = cluster_terms(documents, feature, k, iterations)
+    clusters = cluster_terms(split_documents(read_corpus(spark, corpus_path)), feature, k, iterations)
     report = clusters.report()
     write_cluster_report(report, KMEANS, output_path)
-    return WordClusterRun(report, documents.count(), clusters.vocabulary_size)
+    return WordClusterRun(report, clusters.documents, clusters.vocabulary_size)
 
 
 def cluster_documents(
@@ -73,10 +76,11 @@ def cluster_documents(
         raise ValueError(f"algorithm must be one of {', '.join(ALGORITHM_NAMES)}, not {algorithm!r}")
     name, settings = ALGORITHM_NAMES[algorithm], FitSettings(k, iterations)
     width = num_features or (MIXTURE_BUCKETS if name == GAUSSIAN_MIXTURE else HASH_BUCKETS)
-    documents = split_documents(read_corpus(spark, corpus_path))
-    weights = bucket_weights(documents, width)
-    featurized = weighted_vectors(documents, weights)
-    vectors = materialize(featurized.drop("words"))
+    texts = read_corpus(spark, corpus_path)
+    counts = materialize(hashing_tf(split_documents(texts), width).drop("words"))
+    documents, doc_freq = bucket_usage(counts, width)
+    weights = smoothed_idf(documents, doc_freq)
+    vectors = weighted_counts(counts, weights)
     if name == GAUSSIAN_MIXTURE:
         mixture = fit_and_store_mixture(vectors, width, settings, f"{output_path}/model")
         mixture.to_table(spark).write.json(f"{output_path}/components")
@@ -86,8 +90,14 @@ def cluster_documents(
     TextClusterModel(clustering.centers, weights).save(spark, f"{output_path}/centers")
     assignments = write_table(clustering.assign(vectors).drop("features"), f"{output_path}/assignments")
 
-    # Assigning the documents once more is cheaper than storing their words or joining them to the assignments.
-    word_counts = materialize(summaries.cluster_word_counts(clustering.assign(featurized)))
+    if documents * ASSIGNMENT_BYTES <= broadcast_threshold(spark):
+        labelled = split_documents(texts.join(F.broadcast(assignments.select("doc_id", "cluster_id")), "doc_id"))
+    else:
+        # Assigning the documents once more is cheaper than shuffling their texts to the assignments.
+        labelled = clustering.assign(weighted_counts(hashing_tf(split_documents(texts), width), weights))
+    word_counts = summaries.cluster_word_counts(labelled)
+    if name == GAUSSIAN_MIXTURE:
+        word_counts = materialize(word_counts)
     top_terms = summaries.top_terms_by_weight(word_counts, weight="occurrences")
     report = summaries.cluster_report(clustering.centers.id_table(spark), assignments, top_terms)
     write_cluster_report(report, name, f"{output_path}/report")

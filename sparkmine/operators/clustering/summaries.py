@@ -4,20 +4,23 @@
 from its center.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.operators.joins import lookup, lookup_table
 from sparkmine.operators.ordering import number_within, top_per_group
 from sparkmine.operators.text.words import occurrences
-from sparkmine.workspace import measure
 
 TOP_TERMS = 10
 
 
 def attach_clusters(assigned: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Add the columns of a table with one row per cluster to each of the cluster's members."""
-    return lookup(assigned, lookup_table(clusters), "cluster_id")
+    """Add the columns of a table with one row per cluster to each of the cluster's members.
+
+    The clusters must be those of a model, whose size has been checked for sending it to every task.
+    """
+    return assigned.join(F.broadcast(clusters), "cluster_id")
 
 
 def cluster_members(assigned: DataFrame, member: str = "doc_id") -> DataFrame:
@@ -56,6 +59,7 @@ def cluster_report(clusters: DataFrame, assigned: DataFrame, top_terms: DataFram
     """Add ``cluster_size``, ``cluster_error``, the list of ``terms`` and the overall ``wsse`` to each of ``clusters``.
 
     ``wsse`` is the sum of all squared distances. A cluster without members has size 0, error 0 and no terms.
+    The report has one row per center of a model, so it is computed once and held in memory.
     """
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
     report = (
@@ -64,5 +68,6 @@ def cluster_report(clusters: DataFrame, assigned: DataFrame, top_terms: DataFram
         .fillna(0, ["cluster_size", "cluster_error"])
         .withColumn("terms", F.coalesce("terms", F.array()))
     )
-    report, total = measure(report, wsse=F.sum(F.col("cluster_error") * F.col("cluster_error")))
-    return report.withColumn("wsse", F.lit(total["wsse"] or 0.0))
+    rows = report.toArrow()
+    wsse = math.fsum(error**2 for error in rows["cluster_error"].to_pylist())
+    return report.sparkSession.createDataFrame(rows, report.schema).withColumn("wsse", F.lit(wsse))

@@ -5,7 +5,7 @@ Words of equal weight always share a cluster, so the iterations run on the much
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.numbers import round_score
 from sparkmine.operators.clustering.summaries import cluster_report, top_terms_by_weight
-from sparkmine.operators.text.words import term_tfidf, word_counts
+from sparkmine.operators.text.words import Vocabulary, counted_vocabulary, scored_vocabulary
 from sparkmine.workspace import cached, measure
 
 # The seed that picks the starting centroids.
@@ -27,14 +27,14 @@ FEATURES = (COUNT, LEGACY_TFIDF, MEAN_TFIDF)
 WEIGHTS_PER_TASK = 250_000
 
 
-def word_weights(documents: DataFrame, feature: str) -> DataFrame:
+def word_weights(documents: DataFrame, feature: str) -> Vocabulary:
     """``word`` and ``weight``: the word's count (W), its legacy TF-IDF score (T) or its mean TF-IDF score (M)."""
     if feature not in FEATURES:
         raise ValueError(f"feature must be one of {', '.join(FEATURES)}, not {feature!r}")
     if feature == COUNT:
-        return word_counts(documents).withColumnRenamed("occurrences", "weight")
-    score = F.col("last_score" if feature == LEGACY_TFIDF else "mean_score")
-    return term_tfidf(documents).select("word", round_score(score).alias("weight"))
+        return counted_vocabulary(documents, "weight")
+    scored, score = scored_vocabulary(documents), F.col("last_score" if feature == LEGACY_TFIDF else "mean_score")
+    return replace(scored, table=scored.table.select("word", round_score(score).alias("weight")))
 
 
 def weight_histogram(weights: DataFrame) -> DataFrame:
@@ -76,6 +76,7 @@ class WordClusters:
     assigned: DataFrame
     centroids: list[float]
     vocabulary_size: int
+    documents: int
 
     def report(self) -> DataFrame:
         """One row per centroid, with its size, its error and its heaviest words."""
@@ -93,13 +94,13 @@ def cluster_terms(
     documents: DataFrame, feature: str, k: int = 5, max_iter: int = 20, init: Sequence[float] | None = None
 ) -> WordClusters:
     """Weigh the words by ``feature`` and cluster them, starting from ``init`` or from ``k`` drawn weights."""
-    weights, vocabulary = measure(word_weights(documents, feature), size=F.count("*"))
-    histogram, distinct = measure(weight_histogram(weights), size=F.count("*"))
+    weights = word_weights(documents, feature)
+    histogram, distinct = measure(weight_histogram(weights.table), size=F.count("*"))
     if init is None:
         init = [seed.weight for seed in seed_centroids(histogram, k)]
     partitions = max(1, math.ceil(distinct["size"] / WEIGHTS_PER_TASK))
     centroids = kmeans_1d(histogram.repartition(partitions), init, max_iter)
-    return WordClusters(assign_nearest(weights, centroids), centroids, vocabulary["size"])
+    return WordClusters(assign_nearest(weights.table, centroids), centroids, weights.size, weights.documents)
 
 
 def _nearest(centroids: Sequence[float]) -> Column:

@@ -37,11 +37,15 @@ def bucket_weights(documents: DataFrame, num_features: int = HASH_BUCKETS, min_d
     return smoothed_idf(*bucket_usage(hashing_tf(documents, num_features), num_features), min_doc_freq)
 
 
+def weighted_counts(counts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Multiply each bucket of the ``hashing_tf`` features by its weight."""
+    scaling = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features")
+    return scaling.transform(counts.withColumnRenamed("features", "counts")).drop("counts")
+
+
 def weighted_vectors(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     """Add ``features`` that hold each bucket's count times its weight. Works on streams too."""
-    counts = hashing_tf(documents, len(weights)).withColumnRenamed("features", "counts")
-    scaling = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features")
-    return scaling.transform(counts).drop("counts")
+    return weighted_counts(hashing_tf(documents, len(weights)), weights)
 
 
 def tfidf_vectors(documents: DataFrame, num_features: int = HASH_BUCKETS, min_doc_freq: int = 0) -> DataFrame:

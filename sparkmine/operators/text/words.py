@@ -3,6 +3,8 @@
 ``documents`` is a table with one row per document and its ``words``; ``split_documents`` makes one from texts.
 """
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,16 @@ from sparkmine.functions.numbers import round_score
 from sparkmine.functions.text import tokenize
 from sparkmine.operators.joins import lookup, lookup_table
 from sparkmine.operators.ordering import number_rows, top_per_group
+from sparkmine.workspace import measure
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """A stored ``table`` with one row per ``word``, its ``size``, and the number of ``documents`` behind it."""
+
+    table: DataFrame
+    size: int
+    documents: int
 
 
 def split_documents(texts: DataFrame) -> DataFrame:
@@ -54,22 +66,7 @@ def term_frequency(documents: DataFrame) -> DataFrame:
 
     Each document's words are sorted and the runs of equal words measured, so nothing is shuffled. Works on streams.
     """
-    words, run_ends, run = F.col("words"), F.col("run_ends"), F.col("run")
-    ends = F.transform(words, lambda word, i: F.when(~word.eqNullSafe(F.get(words, i + 1)), i + 1))
-    count = (F.col("end") - F.zeroifnull(F.get(run_ends, run - 1))).cast("bigint")
-    return (
-        documents.select("doc_id", F.sort_array(words).alias("words"))
-        .withColumn("run_ends", F.array_compact(ends))
-        # The outer form keeps the optimizer from copying the sort into an emptiness test.
-        .select("*", F.posexplode_outer(run_ends).alias("run", "end"))
-        .where(run.isNotNull())
-        .select(
-            "doc_id",
-            F.element_at(words, F.col("end")).alias("word"),
-            count.alias("occurrences"),
-            (count / F.size(words)).alias("tf"),
-        )
-    )
+    return _word_runs(documents).where(F.col("word").isNotNull()).drop("run")
 
 
 def inverse_frequency(documents: Column, doc_freq: Column, floor: bool = False) -> Column:
@@ -77,26 +74,32 @@ def inverse_frequency(documents: Column, doc_freq: Column, floor: bool = False)
     return F.ln(F.floor(documents / doc_freq) if floor else documents / doc_freq)
 
 
+def counted_vocabulary(documents: DataFrame, name: str = "occurrences") -> Vocabulary:
+    """The ``word_counts`` under the given ``name``, stored and measured in one pass."""
+    words = documents.select(F.posexplode_outer("words").alias("place", "word"))
+    return _vocabulary(words, "place", F.count("*").alias(name))
+
+
 def term_idf(documents: DataFrame) -> DataFrame:
     """Each ``word`` with its ``doc_freq``, its ``idf`` and the legacy ``floor_idf``."""
-    distinct_words = documents.select(F.array_distinct("words").alias("words"))
-    return _with_idf(word_counts(distinct_words).withColumnRenamed("occurrences", "doc_freq"), documents.count())
+    return _with_idf(counted_vocabulary(documents.select(F.array_distinct("words").alias("words")), "doc_freq"))
 
 
 def term_tfidf(documents: DataFrame) -> DataFrame:
+    """The table of the ``scored_vocabulary``."""
+    return scored_vocabulary(documents).table
+
+
+def scored_vocabulary(documents: DataFrame) -> Vocabulary:
     """Two corpus-wide scores per ``word``.
 
     ``mean_score`` is its mean ``tf`` times its ``idf``. The legacy ``last_score`` is its ``tf`` in the last document
     that holds it times its ``floor_idf``.
     """
-    figures = term_frequency(documents).groupBy("word").agg(
-        F.count("*").alias("doc_freq"), F.avg("tf").alias("mean_tf"), F.max_by("tf", "doc_id").alias("last_tf")
-    )
-    return _with_idf(figures, documents.count()).select(
-        "word",
-        (F.col("mean_tf") * F.col("idf")).alias("mean_score"),
-        (F.col("last_tf") * F.col("floor_idf")).alias("last_score"),
-    )
+    figures = F.count("*").alias("doc_freq"), F.avg("tf").alias("mean_tf"), F.max_by("tf", "doc_id").alias("last_tf")
+    vocabulary = _vocabulary(_word_runs(documents), "run", *figures)
+    scores = "mean_tf * idf AS mean_score", "last_tf * floor_idf AS last_score"
+    return replace(vocabulary, table=_with_idf(vocabulary).selectExpr("word", *scores))
 
 
 def document_keywords(documents: DataFrame, n: int = 10) -> DataFrame:
@@ -108,6 +111,34 @@ def document_keywords(documents: DataFrame, n: int = 10) -> DataFrame:
     return best.select("doc_id", "rank_no", "word", "score")
 
 
-def _with_idf(words: DataFrame, documents: int) -> DataFrame:
-    counts = F.lit(documents), F.col("doc_freq")
-    return words.withColumns({"idf": inverse_frequency(*counts), "floor_idf": inverse_frequency(*counts, floor=True)})
+def _word_runs(documents: DataFrame) -> DataFrame:
+    """``term_frequency`` with each word's ``run`` number in its document, and a row of nulls if there is no word."""
+    words, run_ends, run = F.col("words"), F.col("run_ends"), F.col("run")
+    ends = F.transform(words, lambda word, i: F.when(~word.eqNullSafe(F.get(words, i + 1)), i + 1))
+    count = (F.col("end") - F.zeroifnull(F.get(run_ends, run - 1))).cast("bigint")
+    return (
+        documents.select("doc_id", F.sort_array(words).alias("words"))
+        .withColumn("run_ends", F.array_compact(ends))
+        # The outer form keeps the optimizer from copying the sort into an emptiness test.
+        .select("*", F.posexplode_outer(run_ends).alias("run", "end"))
+        .select(
+            "doc_id",
+            run,
+            F.element_at(words, F.col("end")).alias("word"),
+            count.alias("occurrences"),
+            (count / F.size(words)).alias("tf"),
+        )
+    )
+
+
+def _vocabulary(words: DataFrame, place: str, *figures: Column) -> Vocabulary:
+    """Aggregate rows of ``word``. The documents are counted by their one row with ``place`` 0 or null."""
+    per_word = words.groupBy("word").agg(*figures, F.count_if(F.zeroifnull(place) == 0).alias("begun"))
+    table, seen = measure(per_word, size=F.count("word"), documents=F.zeroifnull(F.sum("begun")))
+    return Vocabulary(table.where(F.col("word").isNotNull()).drop("begun"), **seen)
+
+
+def _with_idf(vocabulary: Vocabulary) -> DataFrame:
+    counts = F.lit(vocabulary.documents), F.col("doc_freq")
+    weights = {"idf": inverse_frequency(*counts), "floor_idf": inverse_frequency(*counts, floor=True)}
+    return vocabulary.table.withColumns(weights)

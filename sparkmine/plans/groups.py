@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators.clustering import centers
+from sparkmine.operators.clustering.silhouette import mean_silhouettes, silhouettes
 from sparkmine.operators.clustering.summaries import (
+    attach_clusters,
     cluster_members,
     cluster_report,
     cluster_word_counts,
@@ -13,7 +15,7 @@ from sparkmine.operators.clustering.summaries import (
 from sparkmine.operators.ordering import number_within
 from sparkmine.operators.text.features import HASH_BUCKETS, tfidf_vectors
 from sparkmine.plans.text import review_documents
-from sparkmine.sources.reports import read_cluster_report, write_cluster_report
+from sparkmine.sources.reports import read_cluster_report, write_cluster_report, write_csv_report
 from sparkmine.sources.tables import read_table
 from sparkmine.workspace import materialize, scratch_path
 
@@ -60,6 +62,15 @@ def group_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_stars(report).withColumn("terms", F.array_join("terms", " "))
 
 
+def group_silhouette_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each document fits its star rating. The means per rating and overall are also written as CSV."""
+    vectors, star_centers = _vectors_and_centers(review_documents(spark, data_dir))
+    scored = materialize(silhouettes(by_stars(vectors), star_centers))
+    means = mean_silhouettes(scored)
+    write_csv_report(means, scratch_path(spark, "silhouettes"), ["cluster_id"], means.columns)
+    return _as_stars(attach_clusters(scored, means).select(*scored.columns, "cluster_silhouette"))
+
+
 def nearest_center_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document, also those without stars, with the star rating whose center is nearest."""
     vectors, star_centers = _vectors_and_centers(review_documents(spark, data_dir))

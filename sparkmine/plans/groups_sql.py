@@ -91,3 +91,31 @@ WARM_START_ASSIGNMENT = f"""
 WITH {STAR_CENTERS}{"".join(f",{_move(step)},{_assignment(step + 1)}" for step in range(20))}
 SELECT * FROM assigned_20
 """
+
+# Straight from the definition, over all pairs of documents.
+SILHOUETTES = f"""
+WITH {VECTORS},
+members AS MATERIALIZED (
+    SELECT doc_id, stars, coalesce(sum(tfidf ^ 2), 0) AS squared_length
+    FROM corpus LEFT JOIN vectors USING (doc_id) WHERE stars IS NOT NULL GROUP BY ALL
+),
+products AS (
+    SELECT a.doc_id, b.doc_id AS other_id, sum(a.tfidf * b.tfidf) AS product
+    FROM vectors a JOIN vectors b USING (bucket) GROUP BY ALL
+),
+to_clusters AS (
+    SELECT a.doc_id, b.stars AS other_stars, avg(a.squared_length + b.squared_length - 2 * coalesce(product, 0)) AS gap
+    FROM members a JOIN members b ON a.doc_id <> b.doc_id
+    LEFT JOIN products ON products.doc_id = a.doc_id AND other_id = b.doc_id
+    GROUP BY ALL
+),
+scored AS (
+    SELECT doc_id, stars, min(gap) FILTER (other_stars = stars) AS own_distance,
+           min(gap) FILTER (other_stars <> stars) AS other_distance,
+           greatest(own_distance, other_distance) AS larger,
+           coalesce(CASE WHEN larger >= 1e-9 THEN round((other_distance - own_distance) / larger, 6) END, 0)
+               AS silhouette
+    FROM members LEFT JOIN to_clusters USING (doc_id) GROUP BY doc_id, stars
+)
+SELECT * EXCLUDE (larger), avg(silhouette) OVER (PARTITION BY stars) AS cluster_silhouette FROM scored
+"""

@@ -7,7 +7,7 @@ from sparkmine.jobs.clustering import cluster_words
 from sparkmine.operators.clustering import word_clusters
 from sparkmine.plans.text import review_documents
 from sparkmine.sources.tables import table_path
-from sparkmine.workspace import materialize, scratch_path
+from sparkmine.workspace import scratch_path
 
 CLUSTERS = 5
 ITERATIONS = 20
@@ -25,7 +25,7 @@ def word_clusters_by_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_seed_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word with the starting centroid nearest its count, before any iteration has moved the centroids."""
-    weights = materialize(word_clusters.word_weights(review_documents(spark, data_dir), word_clusters.COUNT))
+    weights = word_clusters.word_weights(review_documents(spark, data_dir), word_clusters.COUNT).table
     seeds = word_clusters.seed_centroids(word_clusters.weight_histogram(weights), CLUSTERS)
     assigned = word_clusters.assign_nearest(weights, [seed.weight for seed in seeds])
     is_seed = F.col("word").isin([seed.name for seed in seeds])

@@ -40,6 +40,12 @@ def scatter(points: np.ndarray, labels: np.ndarray) -> float:
     return sum(((points[labels == label] - points[labels == label].mean(axis=0)) ** 2).sum() for label in set(labels))
 
 
+def share_nearest_their_own_mean(points: np.ndarray, labels: np.ndarray) -> float:
+    names = np.unique(labels)
+    distances = [((points - points[labels == name].mean(axis=0)) ** 2).sum(axis=1) for name in names]
+    return np.mean(names[np.argmin(distances, axis=0)] == labels)
+
+
 @pytest.fixture(params=["generated", "odd"])
 def small_folder(request, odd_dir) -> str:
     """Tables with few enough reviews to hold their 15,000-wide vectors as a full matrix."""
@@ -121,6 +127,7 @@ def test_review_clusters_and_their_descriptions(spark, small_folder, query):
     assert len(set(labels)) >= 4
     assert result.sq_distance.sum() == approx(scatter(points, labels), rel=0.01)
     assert scatter(points, labels) < 0.99 * scatter(points, np.zeros(len(points)))
+    assert query is not document_clusters.document_kmeans or share_nearest_their_own_mean(points, labels) >= 0.95
     words = dict(rows_of(review_documents(spark, small_folder), "doc_id", "words"))
     for _, members in result.groupby("cluster_id"):
         counts = Counter(word for doc_id in members.doc_id for word in words[doc_id])
@@ -128,6 +135,12 @@ def test_review_clusters_and_their_descriptions(spark, small_folder, query):
         assert set(members.cluster_size) == {len(members)}
 
 
+def test_cluster_descriptions_are_the_same_when_assignments_cannot_be_broadcast(spark, configure, odd_dir):
+    joined = rows_of(document_clusters.document_kmeans(spark, odd_dir).drop("sq_distance"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert rows_of(document_clusters.document_kmeans(spark, odd_dir).drop("sq_distance")) == joined
+
+
 def test_exported_centers_have_the_reported_sizes(spark, small_folder):
     table = document_clusters.document_kmeans_centers(spark, small_folder).toPandas()
     centers = table.pivot(index="cluster_id", columns="bucket", values="center_value").to_numpy()
@@ -175,11 +188,30 @@ def test_dense_clusters_leave_out_broken_vectors(spark, odd_dir):
     assert (result.cluster_size == clusters.transform("size")).all()
 
 
-def test_dense_memberships_add_up_to_one(spark, folder):
+def test_dense_clusters_have_settled_and_fit_better_than_one_mean(spark, folder):
+    result = document_clusters.embedding_kmeans(spark, folder).toPandas()
+    embeddings = dict(rows_of(read_table(spark, folder, "embeddings")))
+    points, labels = np.array([embeddings[vec_id] for vec_id in result.vec_id]), result.cluster_id.to_numpy()
+    assert share_nearest_their_own_mean(points, labels) >= 0.95
+    assert result.sq_distance.sum() <= 0.98 * scatter(points, np.zeros(len(points)))
+
+
+def test_dense_memberships_add_up_to_one_and_survive_another_iteration(spark, folder):
     table = document_clusters.embedding_mixture_memberships(spark, folder).toPandas()
     shares = table.pivot(index="vec_id", columns="component", values="probability")
     assert list(shares.columns) == [1, 2, 3] and shares.idxmax(axis=1).nunique() >= 2
     np.testing.assert_allclose(shares.sum(axis=1), 1)
+    embeddings = dict(rows_of(read_table(spark, folder, "embeddings")))
+    points = np.array([embeddings[vec_id] for vec_id in shares.index])
+
+    def log_joint(weights: np.ndarray) -> np.ndarray:
+        offsets = points - np.average(points, axis=0, weights=weights)
+        covariance = (offsets.T * weights) @ offsets / weights.sum() + 1e-6 * np.eye(points.shape[1])
+        spread = np.einsum("ni,in->n", offsets, np.linalg.solve(covariance, offsets.T))
+        return np.log(weights.mean()) - (spread + np.linalg.slogdet(covariance)[1]) / 2
+
+    anew = np.argmax(list(map(log_joint, shares.to_numpy().T)), axis=0)
+    assert np.mean(anew == shares.to_numpy().argmax(axis=1)) >= 0.9
 
 
 @pytest.mark.parametrize(("code", "name"), [("K", "K-Means"), ("B", "Bisecting K-Means"), ("G", "Gaussian Mixture")])
