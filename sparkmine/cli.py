@@ -11,7 +11,7 @@ from sparkmine.jobs.rating_stores import RatingStore, SimilarityStore
 from sparkmine.operators.clustering.word_clusters import FEATURES
 from sparkmine.operators.ratings.als import AlsSettings
 from sparkmine.operators.ratings.matrix import Profiles
-from sparkmine.operators.ratings.user_cf import LEGACY_POOL, NeighborRules
+from sparkmine.operators.ratings.user_cf import NeighborRules
 from sparkmine.session import build_session
 from sparkmine.sources.deliveries import FORMATS
 from sparkmine.sources.readers import read_basket_items, read_ratings
@@ -71,15 +71,26 @@ def _train_als(spark: SparkSession, args: Arguments) -> None:
     ratings.train_als(spark, args.train, args.model, AlsSettings(args.rank, args.iterations, args.reg, args.seed))
 
 
+def _update_als(spark: SparkSession, args: Arguments) -> None:
+    """Bring a saved factorization up to date for the users of a Parquet rating feed, without retraining it."""
+    updated = ratings.update_als(spark, args.model, args.train, args.feed, args.output, args.reg)
+    updated.profiles.table.groupBy("kind", "outcome").count().show()
+
+
 def _user_cf(spark: SparkSession, args: Arguments) -> None:
     """Predict the test ratings from similar users."""
-    rules = NeighborRules(args.nearest, args.later_only, args.zero_offset, LEGACY_POOL if args.legacy_pool else None)
+    rules = NeighborRules(args.nearest, args.later_only, args.zero_offset, args.pool and tuple(args.pool))
     print(*ratings.predict_with_neighbors(spark, args.train, args.test, args.output, rules).error_report, sep="\n")
 
 
 def _itemsets(spark: SparkSession, args: Arguments) -> None:
     """Report every set of items that at least SUPPORT baskets hold."""
-    itemsets.report_itemsets(spark, args.input, args.support, args.output, args.method)
+    itemsets.report_itemsets(spark, args.input, args.support, args.output, args.method, args.chunks)
+
+
+def _suggest(spark: SparkSession, args: Arguments) -> None:
+    """Suggest to each basket the items that it lacks but is likely to hold."""
+    itemsets.suggest_items(spark, args.input, args.support, args.confidence, args.output)
 
 
 def _cluster_words(spark: SparkSession, args: Arguments) -> None:
@@ -147,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     typed = {
         "support": {"type": int},
+        "confidence": {"type": float},
         "k": {"type": int},
         "iterations": {"type": int},
         "feature": {"choices": FEATURES},
@@ -168,10 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     layouts.add_argument("--partitions", type=int, default=2)
     for subparser in (counts, stats, layouts):
         subparser.add_argument(
-            "--single-line-records",
-            dest="multiline",
-            action="store_false",
-            help="no field holds a line break, so each file can be split across tasks",
+            "--multiline", action="store_true", help="fields may hold line breaks, so each file is read by one task"
         )
 
     for als in (command("als", _als, "train test output"), command("train-als", _train_als, "train model")):
@@ -179,15 +188,25 @@ def _parser() -> argparse.ArgumentParser:
         als.add_argument("--iterations", type=int, default=AlsSettings.max_iter)
         als.add_argument("--reg", type=float, default=AlsSettings.reg, help="regularization per rating")
         als.add_argument("--seed", type=int, default=AlsSettings.seed)
+    update = command("update-als", _update_als, "model train feed output")
+    update.add_argument("--reg", type=float, default=AlsSettings.reg, help="regularization per rating")
 
     user_cf = command("user-cf", _user_cf, "train test output")
     user_cf.add_argument("--nearest", type=int, help="use only this many of the most similar raters")
     user_cf.add_argument("--later-only", action="store_true", help="use only raters who first appear after the user")
     user_cf.add_argument("--zero-offset", type=float, default=0.0, help="stars to add if all neighbors weigh 0")
-    user_cf.add_argument("--legacy-pool", action="store_true", help="take neighbors from a pool with test ratings")
+    user_cf.add_argument(
+        "--pool",
+        type=int,
+        nargs=2,
+        metavar=("TRAIN_BELOW", "TEST_ABOVE"),
+        help="take neighbors from the training rows of early users and the test rows of late ones",
+    )
 
     mining = command("itemsets", _itemsets, "input support output")
     mining.add_argument("--method", choices=itemsets.METHODS, default=itemsets.METHODS[0])
+    mining.add_argument("--chunks", type=int, help="for the son method; by default one per 50,000 baskets, or four")
+    command("suggest", _suggest, "input support confidence output")
 
     command("cluster-words", _cluster_words, "corpus feature k iterations output")
     documents = command("cluster-documents", _cluster_documents, "corpus algorithm k iterations output")

@@ -1,12 +1,10 @@
 """Queries that predict the test ratings and score the predictions."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.numbers import round_score
-from sparkmine.jobs.ratings import predict_with_als, predict_with_neighbors
+from sparkmine.jobs.ratings import predict_with_als, predict_with_neighbors, train_als, update_als
 from sparkmine.operators.ratings import als, user_cf
 from sparkmine.operators.ratings.cold_start import baseline_predictions, unpredicted_pairs
 from sparkmine.operators.ratings.evaluation import absolute_error, compare_by_history, error_histogram, join_actuals
@@ -20,7 +18,6 @@ from sparkmine.sources.tables import read_table, table_path
 from sparkmine.workspace import materialize, scratch_path, write_table
 
 NEAREST_RULES = user_cf.NeighborRules(nearest=20)
-POOLED_RULES = replace(user_cf.LEGACY_RULES, pool=user_cf.LEGACY_POOL)
 SEARCHED_SETTINGS = [als.AlsSettings(rank=rank, reg=reg) for rank in (10, 20) for reg in (0.1, 0.3)]
 
 
@@ -74,11 +71,6 @@ def user_cf_legacy_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_neighbors(spark, data_dir, user_cf.LEGACY_RULES).select(*PAIR, "prediction")
 
 
-def user_cf_pooled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legacy rules on the legacy neighbor pool, which holds test ratings. Only for reproducing old outputs."""
-    return _run_neighbors(spark, data_dir, POOLED_RULES).select(*PAIR, "prediction")
-
-
 def user_cf_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test rating beside its user-based prediction, for finding where the recommender is furthest off."""
     test = _test(spark, data_dir)
@@ -108,6 +100,14 @@ def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(model.factor_table(), scratch_path(spark, "factors"))
 
 
+def als_user_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored factors after the feed's users were solved anew against a saved model, with each id's outcome."""
+    folder, (train, _) = scratch_path(spark, "fold-in"), _input_paths(data_dir)
+    train_als(spark, train, f"{folder}/trained")
+    updated = update_als(spark, f"{folder}/trained", train, table_path(data_dir, "rating_feed"), f"{folder}/updated")
+    return write_table(updated.factor_table("outcome"), f"{folder}/factors")
+
+
 def als_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and test RMSE for two ranks and two strengths of regularization, with the best marked."""
     return als.search_settings(training_matrix(spark, data_dir), _test(spark, data_dir), SEARCHED_SETTINGS)

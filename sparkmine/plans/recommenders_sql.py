@@ -112,10 +112,3 @@ LEGACY_PREDICTIONS = f"""
 WITH {_PAIRS}, {NUMBERED}, {_evidence_from("train")}, {_predictions_from(_LATER, zero_offset=3)}
 SELECT user_id, business_id, prediction FROM predictions
 """
-
-POOLED_PREDICTIONS = f"""
-WITH {_PAIRS}, {NUMBERED},
-pool AS (SELECT user_id, business_id, avg(stars) AS stars FROM pool_rows GROUP BY ALL),
-{_evidence_from("pool")}, {_predictions_from(_LATER, zero_offset=3)}
-SELECT user_id, business_id, prediction FROM predictions
-"""

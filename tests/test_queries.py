@@ -1,4 +1,4 @@
-"""Every query with a fixed result equals its statement in DuckDB SQL, and its plans are fit for large inputs."""
+"""Every query with a fixed result equals its statement in DuckDB SQL, and all plans are fit for large inputs."""
 
 import re
 import threading
@@ -7,9 +7,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from sparkmine.plans import (
+    document_clusters,
     groups,
     groups_sql,
     itemsets,
@@ -59,7 +60,6 @@ STATED_RESULTS = {
     recommenders.user_cf_rating_predictions: recommenders_sql.USER_CF_PREDICTIONS,
     recommenders.user_cf_nearest_predictions: recommenders_sql.NEAREST_PREDICTIONS,
     recommenders.user_cf_legacy_predictions: recommenders_sql.LEGACY_PREDICTIONS,
-    recommenders.user_cf_pooled_predictions: recommenders_sql.POOLED_PREDICTIONS,
     recommenders.user_cf_error_report: recommenders_sql.USER_CF_ERRORS,
     recommenders.user_cf_errors: recommenders_sql.SCORED_USER_CF_PREDICTIONS,
     itemsets.basket_sets: itemsets_sql.BASKET_SETS,
@@ -71,6 +71,7 @@ STATED_RESULTS = {
     itemsets.watched_set_support: itemsets_sql.WATCHED_SUPPORT,
     itemsets.maximal_itemsets: itemsets_sql.MAXIMAL_ITEMSETS,
     itemsets.association_rules: itemsets_sql.ASSOCIATION_RULES,
+    itemsets.basket_item_suggestions: itemsets_sql.ITEM_SUGGESTIONS,
     itemsets.co_rated_business_sets: itemsets_sql.CO_RATED_SETS,
     itemsets.frequent_word_sets: itemsets_sql.WORD_SETS,
     itemsets.frequent_itemsets_refresh: itemsets_sql.ITEMSET_TRENDS,
@@ -91,6 +92,7 @@ STATED_RESULTS = {
     groups.group_members: groups_sql.MEMBERS,
     groups.group_centers: groups_sql.CENTERS,
     groups.group_cluster_report: groups_sql.CLUSTER_REPORT,
+    groups.group_silhouette_report: groups_sql.SILHOUETTES,
     groups.nearest_center_assignment: groups_sql.NEAREST_CENTERS,
     groups.document_kmeans_warm_start: groups_sql.WARM_START_ASSIGNMENT,
     streams.stream_salary_stats: salaries_sql.SALARY_STATS,
@@ -102,6 +104,34 @@ STATED_RESULTS = {
     streams.stream_cluster_assignment: streams_sql.CLUSTER_TOTALS,
 }
 
+# The queries whose results depend on a fit, a sketch or the partitioning. Other tests check their results.
+OPEN_RESULTS = [
+    salaries.partition_layout_report,
+    salaries.country_keyed_partitions,
+    salaries.approx_salary_quantiles,
+    salaries.response_partition_profile,
+    recommenders.als_rating_predictions,
+    recommenders.als_error_report,
+    recommenders.als_factors,
+    recommenders.als_user_fold_in,
+    recommenders.als_parameter_search,
+    recommenders.als_top_recommendations,
+    recommenders.recommender_comparison,
+    itemsets.approx_frequent_itemsets,
+    text.approx_vocabulary_size,
+    text.approx_frequent_words,
+    document_clusters.document_kmeans,
+    document_clusters.document_bisecting_kmeans,
+    document_clusters.document_gaussian_mixture,
+    document_clusters.document_kmeans_centers,
+    document_clusters.mixture_parameters,
+    document_clusters.kmeans_k_sweep,
+    document_clusters.embedding_kmeans,
+    document_clusters.embedding_mixture_memberships,
+    streams.stream_als_scoring,
+    streams.stream_online_kmeans,
+]
+
 # Products of two tables, row-at-a-time Python, and windows over a whole table.
 UNSCALABLE_STEP = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\(\S+ (ASC|DESC)"
@@ -113,15 +143,19 @@ CONCURRENT_QUERIES = 4
 
 @pytest.fixture(scope="module")
 def runs(request, spark, odd_dir) -> Iterator[dict[tuple, Future]]:
-    """For each selected test: the query's folder, its rows, and the plans of its result and its checkpoints."""
+    """For each selected test: the query's folder, its rows, and the plans of its result and of all it stores."""
     inputs = {"generated": (data_dir("sf0.01"), {}), "odd": (odd_dir, CLUSTER_LIKE_SETTINGS)}
     frame_class, current = type(spark.range(0)), threading.local()
-    checkpoint = frame_class.checkpoint
+    checkpoint, write = frame_class.checkpoint, frame_class.write.fget
 
     def recording_checkpoint(df: DataFrame) -> DataFrame:
         getattr(current, "plans", []).append(plan_of(df))
         return checkpoint(df)
 
+    def recording_write(df: DataFrame) -> DataFrameWriter:
+        getattr(current, "plans", []).append(plan_of(df))
+        return write(df)
+
     def run(query: Callable, tables: str) -> tuple[str, pa.Table, list[str]]:
         folder, settings = inputs[tables]
         session, current.plans = spark.newSession(), []
@@ -135,6 +169,7 @@ def runs(request, spark, odd_dir) -> Iterator[dict[tuple, Future]]:
     pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(frame_class, "checkpoint", recording_checkpoint)
+        patch.setattr(frame_class, "write", property(recording_write))
         yield {case: pool.submit(run, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
@@ -146,3 +181,12 @@ def test_result_and_plans(runs, query, tables):
     assert_same_table(rows, run_sql(STATED_RESULTS[query], folder))
     for plan in plans:
         assert not UNSCALABLE_STEP.search(plan), plan
+
+
+@pytest.mark.parametrize("query", OPEN_RESULTS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["odd"])
+def test_plans(runs, query, tables):
+    _, rows, plans = runs[query, tables].result()
+    assert rows.num_rows > 0
+    for plan in plans:
+        assert not UNSCALABLE_STEP.search(plan), plan
