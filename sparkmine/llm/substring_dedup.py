@@ -53,10 +53,12 @@ def repeated_intervals(
         fan_outs.append(min(math.ceil(wanted / math.prod(fan_outs)), max_fan_out))
     buckets = math.prod(fan_outs)
 
-    blocks = spread(texts, "doc_id").mapInArrow(partial(_hash_texts, window_words, fan_outs[0]), _BLOCKS)
+    # A task that is run again must send every window the same way, so its chunks must not depend on arrival order.
+    in_order = spread(texts, "doc_id").sortWithinPartitions("doc_id", "text")
+    blocks = in_order.mapInArrow(partial(_hash_texts, window_words, fan_outs[0]), _BLOCKS)
     for level, fan_out in enumerate(fan_outs[1:], 1):
         tasks_per_bucket = math.prod(fan_outs[level:])
-        task = F.col("bucket") * tasks_per_bucket + F.pmod(F.hash("places"), F.lit(tasks_per_bucket))
+        task = F.col("bucket") * tasks_per_bucket + F.pmod(F.spark_partition_id(), F.lit(tasks_per_bucket))
         refine = partial(_refine_bucket, math.prod(fan_outs[1:level]), fan_out)
         blocks = blocks.repartitionById(buckets, task).mapInArrow(refine, _BLOCKS)
     repeats = blocks.repartitionById(buckets, "bucket").mapInArrow(_finish_bucket, "doc_id bigint, starts array<int>")
@@ -120,7 +122,7 @@ class _Count:
         hashes, places = (np.split(values[self.first[order]], begins[1:]) for values in (self.hashes, self.places))
         return pa.record_batch(
             {
-                "bucket": pa.array([*numbers, buckets[0]], pa.int32()),
+                "bucket": pa.array([*numbers, buckets[self.hashes[self.first].argmin()]], pa.int32()),
                 "size": pa.array([len(part) for part in (*places, self.repeats)], pa.int32()),
                 "hashes": pa.array([*(part.tobytes() for part in hashes), None], pa.binary()),
                 "places": pa.array([_pack(part) for part in (*places, self.repeats)], pa.binary()),
