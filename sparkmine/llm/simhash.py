@@ -4,6 +4,10 @@ Two fingerprints differ in at least as many bits as their population counts do.
 fingerprint, so the differences of the segments' counts add up to a lower bound of the distance. Fingerprints with equal
 counts share tiles, and a pair of tiles is skipped if that bound exceeds the radius. All other pairs are compared in
 full by exclusive-or and bit count, so no link is missed.
+
+That leaves a fixed share of all pairs. From many millions of fingerprints on, the same comparison is therefore run
+within scopes: near fingerprints are equal in at least one of ``radius + 1`` bands, and each band value is a scope.
+Scopes and segments change the cost, never the result.
 """
 
 from collections.abc import Iterator
@@ -27,9 +31,9 @@ HASH_SEED = 42
 TILE_SIZE = 32_768
 
 # By number of segments, about how many combinations of counts random fingerprints share out among. At radius 3,
-# 46%, 22%, 4% and 0.1% of all pairs remain to be compared, but finer counts also mean more and emptier tiles.
-_CELLS_BY_SEGMENTS = {1: 14, 2: 100, 4: 2_600, 8: 450_000}
-_LEAST_TILE_FILL = 1 / 32
+# 46%, 22% and 4% of all pairs remain to be compared, but finer counts also mean more and emptier tiles.
+_CELLS_BY_SEGMENTS = {1: 14, 2: 100, 4: 2_600}
+_LEAST_TILE_FILL = 1 / 128
 _COMPARISONS_AT_ONCE = 1 << 16
 _SHINGLES_AT_ONCE = 1 << 15
 
@@ -65,9 +69,7 @@ def fingerprint_groups(fingerprints: DataFrame, max_distance: int = 3, tile_size
     """``simhash_groups`` for a stored table of ``doc_id`` and ``fingerprint``. Equal fingerprints are compared once."""
     members = fingerprints.select("doc_id", F.col("fingerprint").alias("node"))
     distinct, seen = measure(members.select(F.col("node").alias("point")).distinct(), n=F.count("*"))
-    fillable_cells = seen["n"] / (tile_size * _LEAST_TILE_FILL)
-    segments = max((n for n, cells in _CELLS_BY_SEGMENTS.items() if cells <= fillable_cells), default=1)
-    points = distinct.withColumns({"scope": F.lit(0), "cell": _population_counts(F.col("point"), segments)})
+    points = _laid_out(distinct, seen["n"] / (tile_size * _LEAST_TILE_FILL), max_distance)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,10 +112,20 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return np.packbits(2 * votes > len(hashes)).view(np.int64)[0]
 
 
-def _population_counts(fingerprint: Column, segments: int) -> Column:
-    width = BITS // segments
-    parts = (F.shiftrightunsigned(F.shiftleft(fingerprint, skip), BITS - width) for skip in range(0, BITS, width))
-    return F.array(*map(F.bit_count, parts))
+def _laid_out(points: DataFrame, fillable_cells: float, max_distance: int) -> DataFrame:
+    """Give each fingerprint its ``scope`` and ``cell``, as finely as there are fingerprints to fill the cells."""
+    scope, bands = F.lit(0), max_distance + 1
+    if bands < (band_values := 1 << BITS // bands) <= fillable_cells:
+        numbered = F.transform(_cut(F.col("point"), bands), lambda value, band: F.array(band, value))
+        scope, fillable_cells = F.explode(numbered), fillable_cells / band_values
+    segments = max((n for n, cells in _CELLS_BY_SEGMENTS.items() if cells <= fillable_cells), default=1)
+    counts = F.transform(_cut(F.col("point"), segments), lambda segment: F.bit_count(segment))
+    return points.select("point", scope.alias("scope"), counts.alias("cell"))
+
+
+def _cut(fingerprint: Column, parts: int) -> Column:
+    width = BITS // parts
+    return F.array(*(F.shiftrightunsigned(F.shiftleft(fingerprint, n * width), BITS - width) for n in range(parts)))
 
 
 def _spanning_links(left: np.ndarray, right: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
