@@ -75,7 +75,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's validated personal data as counts and a digest, and all spans that would be redacted."""
-    found = find_personal_data(_texts(spark, data_dir), fit_detector(made_up_examples(spark)))
+    found = find_personal_data(read_documents(spark, data_dir), fit_detector(made_up_examples(spark)))
     certain = F.filter("spans", lambda span: span["certain"])
 
     def count(kind: str) -> Column:
