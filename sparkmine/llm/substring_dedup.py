@@ -3,15 +3,15 @@
 A corpus has about as many windows as words, so they are not shuffled as rows. Each task counts the windows that it
 sees, and passes on only the first occurrence of each, packed into one block per hash bucket at about ten bytes a
 window. A passage that is everywhere thus costs one entry per chunk of text. Spark brings the blocks of a bucket
-together and the count is finished there. When there are more buckets than ``max_fan_out``, they are reached in several
-such rounds, which keeps the blocks large.
+together and the count is finished there. The repeats travel in blocks too, to buckets of documents, where they merge
+into intervals. More buckets than ``max_fan_out`` are reached in several rounds, which keeps the blocks large.
 
 Windows are taken as equal if they agree in a 64-bit hash and in a first bucket that comes from an independent hash.
 That is expected to remove a window wrongly once in about 2 TB of text, and some 2,000 times in 100 TB.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.functions.reuse import bind
 from sparkmine.llm.frames import attach, derive, fields, store
 from sparkmine.llm.words import IS_SPACE, Words, chunks, whole_text
 from sparkmine.operators.joins import lookup_table
@@ -35,6 +34,9 @@ _BLOCKS = "bucket int, size int, hashes binary, places binary"
 _PLACE = np.dtype([("doc_id", np.int64), ("start", np.int32)])
 _INTERVALS = "array<struct<start: int, end: int>>"
 
+# 2**64 divided by the golden ratio. Multiplying by it spreads ids evenly over the high bits.
+_FIBONACCI_HASH = 0x9E3779B97F4A7C15
+
 
 def repeated_intervals(
     docs: DataFrame, window_words: int = 20, bucket_bytes: int = TEXT_BYTES_PER_BUCKET, max_fan_out: int = MAX_FAN_OUT
@@ -51,19 +53,13 @@ def repeated_intervals(
     fan_outs = [min(wanted, max_fan_out)]
     while math.prod(fan_outs) < wanted:
         fan_outs.append(min(math.ceil(wanted / math.prod(fan_outs)), max_fan_out))
-    buckets = math.prod(fan_outs)
 
     # A task that is run again must send every window the same way, so its chunks must not depend on arrival order.
     in_order = spread(texts, "doc_id").sortWithinPartitions("doc_id", "text")
-    blocks = in_order.mapInArrow(partial(_hash_texts, window_words, fan_outs[0]), _BLOCKS)
-    for level, fan_out in enumerate(fan_outs[1:], 1):
-        tasks_per_bucket = math.prod(fan_outs[level:])
-        task = F.col("bucket") * tasks_per_bucket + F.pmod(F.spark_partition_id(), F.lit(tasks_per_bucket))
-        refine = partial(_refine_bucket, math.prod(fan_outs[1:level]), fan_out)
-        blocks = blocks.repartitionById(buckets, task).mapInArrow(refine, _BLOCKS)
-    repeats = blocks.repartitionById(buckets, "bucket").mapInArrow(_finish_bucket, "doc_id bigint, starts array<int>")
-    starts = F.sort_array(F.flatten(F.collect_list("starts")))
-    return repeats.groupBy("doc_id").agg(bind(starts, partial(_merged_windows, window_words)).alias("removed"))
+    windows = in_order.mapInArrow(partial(_hash_texts, window_words, fan_outs[0]), _BLOCKS)
+    repeats = _gather(windows, fan_outs, _redeal_windows).mapInArrow(partial(_finish_count, fan_outs[0]), _BLOCKS)
+    merge = partial(_merge_repeats, window_words)
+    return _gather(repeats, fan_outs, _redeal_repeats).mapInArrow(merge, f"doc_id bigint, removed {_INTERVALS}")
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFrame:
@@ -89,89 +85,134 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
     return derive(marked, cut, outcome)
 
 
+@dataclass(frozen=True)
+class _Round:
+    """One round of dealing, which splits each of the ``earlier`` buckets into ``fan_out`` by one digit of a hash."""
+
+    earlier: int
+    fan_out: int
+
+    def buckets(self, hashes: np.ndarray, parent: int = 0) -> np.ndarray:
+        numbers = parent * self.fan_out + (hashes >> 24) // self.earlier % self.fan_out
+        return numbers.astype(np.min_scalar_type(self.earlier * self.fan_out))
+
+    def document_buckets(self, places: np.ndarray, parent: int = 0) -> np.ndarray:
+        return self.buckets(places["doc_id"].astype(np.uint64) * _FIBONACCI_HASH, parent)
+
+
 @dataclass(frozen=True)
 class _Count:
-    """Some windows, told apart into the ``first`` occurrence of each hash (as indexes) and the ``repeats`` (places)."""
+    """Windows told apart: the ``hashes`` and ``places`` of first occurrences, and the places of the ``repeats``."""
 
     hashes: np.ndarray
     places: np.ndarray
-    first: np.ndarray
     repeats: np.ndarray
+    is_first: np.ndarray
 
     @classmethod
-    def of(cls, hashes: np.ndarray, places: np.ndarray) -> "_Count":
+    def of(cls, hashes: np.ndarray, places: np.ndarray, *known_repeats: np.ndarray) -> "_Count":
         _, groups, occurrences = np.unique(hashes, return_inverse=True, return_counts=True)
         is_first = occurrences[groups] == 1
         shared = np.flatnonzero(~is_first)
-        shared = shared[np.lexsort((places["start"][shared], places["doc_id"][shared]))]
+        shared = shared[_corpus_order(places[shared])]
         earliest = np.full(len(occurrences), len(shared))
         np.minimum.at(earliest, groups[shared], np.arange(len(shared)))
         originals = shared[earliest[groups[shared]]]
         is_first[originals] = True
-        return cls(hashes, places, np.flatnonzero(is_first), places[shared[places[shared] != places[originals]]])
+        repeats = np.concatenate([places[shared[places[shared] != places[originals]]], *known_repeats])
+        return cls(hashes[is_first], places[is_first], repeats, is_first)
 
     @classmethod
     def of_blocks(cls, blocks: list[dict]) -> "_Count":
-        hashes = np.frombuffer(b"".join(block["hashes"] for block in blocks), np.uint64)
-        return cls.of(hashes, np.concatenate([_unpack(block) for block in blocks]))
-
-    def blocks(self, buckets: np.ndarray) -> pa.RecordBatch:
-        """Pack the first occurrences by their ``buckets``. The repeats ride along with one of them."""
-        order = np.argsort(buckets, kind="stable")
-        numbers, begins = np.unique(buckets[order], return_index=True)
-        hashes, places = (np.split(values[self.first[order]], begins[1:]) for values in (self.hashes, self.places))
-        return pa.record_batch(
-            {
-                "bucket": pa.array([*numbers, buckets[self.hashes[self.first].argmin()]], pa.int32()),
-                "size": pa.array([len(part) for part in (*places, self.repeats)], pa.int32()),
-                "hashes": pa.array([*(part.tobytes() for part in hashes), None], pa.binary()),
-                "places": pa.array([_pack(part) for part in (*places, self.repeats)], pa.binary()),
-            }
-        )
+        undecided = [block for block in blocks if block["hashes"]]
+        hashes = np.frombuffer(b"".join(block["hashes"] for block in undecided), np.uint64)
+        return cls.of(hashes, _places(undecided), _places([block for block in blocks if not block["hashes"]]))
+
+    def blocks(self, buckets: np.ndarray, deal: _Round, parent: int = 0) -> Iterator[pa.RecordBatch]:
+        """The first occurrences packed by their ``buckets``. The repeats ride along, spread by document."""
+        yield _blocks(buckets, self.places, self.hashes)
+        yield _blocks(deal.document_buckets(self.repeats, parent), self.repeats)
+
+
+def _gather(blocks: DataFrame, fan_outs: list[int], redeal: Callable) -> DataFrame:
+    """Take blocks that have had their first round through the other rounds, into one partition per bucket."""
+    buckets = math.prod(fan_outs)
+    for level, fan_out in enumerate(fan_outs[1:], 1):
+        tasks_per_bucket = math.prod(fan_outs[level:])
+        task = F.col("bucket") * tasks_per_bucket + F.pmod(F.spark_partition_id(), F.lit(tasks_per_bucket))
+        deal = _Round(buckets // tasks_per_bucket, fan_out)
+        blocks = blocks.repartitionById(buckets, task).mapInArrow(partial(redeal, deal), _BLOCKS)
+    return blocks.repartitionById(buckets, "bucket")
 
 
 def _hash_texts(window_words: int, fan_out: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    deal = _Round(1, fan_out)
     for batch in batches:
         for chunk in chunks(batch["text"]):
             words = Words.of(batch["text"][chunk])
             starts = words.window_starts(window_words)
-            if len(starts):
-                places = np.empty(len(starts), _PLACE)
-                places["doc_id"] = batch["doc_id"][chunk].to_numpy()[words.rows[starts]]
-                places["start"] = starts - words.bounds[words.rows[starts]]
-                count = _Count.of(words.window_hashes(starts, window_words), places)
-                routes = words.window_hashes(starts[count.first], window_words, seed=1)
-                yield count.blocks(((routes >> 32) % fan_out).astype(np.min_scalar_type(fan_out)))
-
-
-def _refine_bucket(used: int, fan_out: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count a share of one bucket, and deal it out further by the digits of the hash that are not ``used`` up yet."""
-    undecided = []
-    for batch in batches:
-        undecided += batch.drop_null().to_pylist()
-        known = batch.filter(batch["hashes"].is_null())
-        onward = known["bucket"].to_numpy() * fan_out + known["size"].to_numpy() % fan_out
-        yield known.set_column(0, "bucket", pa.array(onward))
-    if undecided:
-        count = _Count.of_blocks(undecided)
-        digits = (count.hashes[count.first] >> 16) // used % fan_out
-        yield count.blocks(undecided[0]["bucket"] * fan_out + digits.astype(np.int32))
-
-
-def _finish_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    undecided = []
-    for batch in batches:
-        undecided += batch.drop_null().to_pylist()
-        for known in batch.filter(batch["hashes"].is_null()).to_pylist():
-            yield _by_document(_unpack(known))
-    if undecided:
-        yield _by_document(_Count.of_blocks(undecided).repeats)
+            places = np.empty(len(starts), _PLACE)
+            places["doc_id"] = batch["doc_id"][chunk].to_numpy()[words.rows[starts]]
+            places["start"] = starts - words.bounds[words.rows[starts]]
+            count = _Count.of(words.window_hashes(starts, window_words), places)
+            routes = words.window_hashes(starts[count.is_first], window_words, seed=1)
+            yield from count.blocks(deal.buckets(routes), deal)
 
 
-def _by_document(sorted_places: np.ndarray) -> pa.RecordBatch:
-    doc_ids, begins = np.unique(sorted_places["doc_id"], return_index=True)
-    starts = pa.ListArray.from_arrays(np.append(begins, len(sorted_places)), sorted_places["start"].copy())
-    return pa.record_batch({"doc_id": doc_ids, "starts": starts})
+def _redeal_windows(deal: _Round, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if blocks := _all_rows(batches):
+        count, parent = _Count.of_blocks(blocks), blocks[0]["bucket"]
+        yield from count.blocks(deal.buckets(count.hashes, parent), deal, parent)
+
+
+def _finish_count(fan_out: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    repeats = _Count.of_blocks(_all_rows(batches)).repeats
+    yield _blocks(_Round(1, fan_out).document_buckets(repeats), repeats)
+
+
+def _redeal_repeats(deal: _Round, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if blocks := _all_rows(batches):
+        repeats = _places(blocks)
+        yield _blocks(deal.document_buckets(repeats, blocks[0]["bucket"]), repeats)
+
+
+def _merge_repeats(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the repeated windows of each document where they overlap or touch."""
+    if blocks := _all_rows(batches):
+        repeats = _places(blocks)
+        repeats = repeats[_corpus_order(repeats)]
+        opens_document = np.append(True, repeats["doc_id"][1:] != repeats["doc_id"][:-1])
+        opens = opens_document | np.append(True, np.diff(repeats["start"]) > window_words)
+        bounds = [repeats["start"][opens], repeats["start"][np.roll(opens, -1)] + window_words]
+        offsets = np.flatnonzero(np.append(opens_document[opens], True))
+        removed = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(bounds, ["start", "end"]))
+        yield pa.record_batch({"doc_id": repeats["doc_id"][opens_document], "removed": removed})
+
+
+def _corpus_order(places: np.ndarray) -> np.ndarray:
+    return np.lexsort((places["start"], places["doc_id"]))
+
+
+def _all_rows(batches: Iterator[pa.RecordBatch]) -> list[dict]:
+    return [block for batch in batches for block in batch.to_pylist()]
+
+
+def _places(blocks: list[dict]) -> np.ndarray:
+    return np.concatenate([np.empty(0, _PLACE), *map(_unpack, blocks)])
+
+
+def _blocks(buckets: np.ndarray, places: np.ndarray, hashes: np.ndarray | None = None) -> pa.RecordBatch:
+    order = np.argsort(buckets, kind="stable")
+    numbers, begins = np.unique(buckets[order], return_index=True)
+    members = np.split(order, begins)[1:]
+    return pa.record_batch(
+        {
+            "bucket": pa.array(numbers, pa.int32()),
+            "size": pa.array(map(len, members), pa.int32()),
+            "hashes": pa.array([None if hashes is None else hashes[some].tobytes() for some in members], pa.binary()),
+            "places": pa.array([_pack(places[some]) for some in members], pa.binary()),
+        }
+    )
 
 
 def _pack(places: np.ndarray) -> bytes:
@@ -188,17 +229,6 @@ def _unpack(block: dict) -> np.ndarray:
     return places
 
 
-def _merged_windows(window_words: int, starts: Column) -> Column:
-    """Windows, given by their sorted starts, merged where they overlap or touch."""
-
-    def apart(earlier: Column, later: Column) -> Column:
-        return F.coalesce(later - earlier > window_words, F.lit(True))
-
-    opening = F.filter(starts, lambda start, place: apart(F.get(starts, place - 1), start))
-    closing = F.filter(starts, lambda start, place: apart(start, F.get(starts, place + 1)))
-    return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), (b + window_words).alias("end")))
-
-
 def _cut_texts(texts: pa.Array, edges: pa.Array) -> pa.Array:
     results = [_cut_text(text.as_py(), own.values.to_numpy()) for text, own in zip(texts, edges)]
     return pa.array(results, pa.struct({"rest": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64()}))
