@@ -34,6 +34,7 @@ COUNTS = (
     "n_capital_words",  # words whose letters are all capitals
     "n_letterless_words",
     "n_top_word",  # occurrences of the most frequent word
+    "n_echo_words",  # words that equal the word before them
 )
 
 
@@ -58,6 +59,7 @@ SIGNALS = {
     "capital_words": Signal("n_capital_words", "n_words", 0.05),
     "letterless_words": Signal("n_letterless_words", "n_words", 0.04),
     "top_word": Signal("n_top_word", "n_words", 0.04),
+    "echo_words": Signal("n_echo_words", "n_words", 0.025),
 }
 
 
@@ -167,6 +169,8 @@ def _count(texts: pa.Array) -> pa.StructArray:
     rows, _, occurrences = words.distinct_per_text()
     top_word = np.zeros(len(texts), np.int64)
     np.maximum.at(top_word, rows, occurrences)
+    pairs = words.window_starts(2)
+    echoed = pairs[words.codes[pairs] == words.codes[pairs + 1]]
     counts = {
         "n_words": words.counts,
         "word_chars": total(pc.utf8_length(words.vocabulary)),
@@ -177,6 +181,7 @@ def _count(texts: pa.Array) -> pa.StructArray:
         "n_capital_words": total(pc.utf8_is_upper(words.vocabulary)),
         "n_letterless_words": words.counts - total(pc.match_substring_regex(words.vocabulary, r"\pL")),
         "n_top_word": top_word,
+        "n_echo_words": np.bincount(words.rows[echoed], minlength=len(texts)),
     }
     return pa.StructArray.from_arrays([counts[name] for name in COUNTS], COUNTS)
 

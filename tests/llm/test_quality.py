@@ -63,13 +63,15 @@ def test_thresholds_adapt_to_the_source_and_small_groups_follow_their_language(s
     # Tables are a sixth of the English documents, but over a quarter of all, by which the few German ones are judged.
     rows += [(901, table(901), "en", "news"), (902, table(902), "en", "blog"), (903, table(903), "de", "news")]
     rows += [(904, prose(904).upper(), "en", "news"), (905, prose(905), "de", "blog"), (906, None, "en", "news")]
+    rows += [(907, " ".join(word for word in words_in(prose(907)) for _ in range(3)), "en", "news")]
     docs = with_clashes(documents(spark, rows), "kept")
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
-    assert {row[0] for row in rows} - by_id(kept).keys() == {901, 902, 904, 906}
+    assert {row[0] for row in rows} - by_id(kept).keys() == {901, 902, 904, 906, 907}
     assert_clashes_untouched(kept, "kept")
     rejected = assess_quality(docs).where("NOT kept AND doc_id > 901")
-    assert rows_of(rejected, "doc_id", "outliers") == [(902, ["symbols"]), (904, ["capital_words"]), (906, [])]
+    reasons = {902: ["symbols"], 904: ["capital_words"], 906: [], 907: ["echo_words"]}
+    assert dict(rows_of(rejected, "doc_id", "outliers")) == reasons
 
 
 def test_merged_sketches_equal_one_sketch_and_are_accurate(spark):
