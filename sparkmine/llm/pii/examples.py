@@ -59,7 +59,7 @@ RECIPES = (
     Recipe("ssn", ("#########", "### ## ####"), ("SSN: ", "social security number ")),
     Recipe("iban", ("DE## #### #### #### #### ##", "GB##^^^^##############", "ES" + "#" * 22), (*_PLAIN, "IBAN: ")),
     Recipe("secret", (*_DIGESTS, "#" + "*" * 23, "%" * 16 + "^" * 24), _LOGINS),
-    Recipe("secret", ("~~_#" + "*" * 31, "~~~~-#" + "*" * 39), _PLAIN + _LOGINS),
+    Recipe("secret", ("~~_#" + "*" * 31, "~~~~-#" + "*" * 39, "^^^^^#" + "^" * 14), _PLAIN + _LOGINS),
     Recipe(None, _MISTYPED_CARDS + _CARDS[:1], _THINGS),
     Recipe(None, (*_PHONES[1:], "###-##-####", "~~##" + "^" * 18), _THINGS),
     Recipe(None, _BARE_NUMBERS, _PLAIN + _THINGS),

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.llm.calibration import fit_logistic, sigmoid
-from sparkmine.llm.frames import derive, fields, store
+from sparkmine.llm.frames import derive, fields, store, uniform_draw
 from sparkmine.llm.words import Words, chunks, whole_text
 from sparkmine.parallelism import spread
+from sparkmine.workspace import measure
 
 MAX_SUMMED_PASSAGES = 10
 
@@ -206,13 +207,11 @@ def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array
 
 def _distinct_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The ``text`` and ``toxic`` of the examples that are the first to have half of their smallest shingle hashes."""
-    sample = (
-        labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
+    toxic = F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic")
+    marks, seen = measure(labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(toxic), n=F.count("*"))
+    # Draws that are far too high to be among the lowest are dropped first, so that one task sees few rows.
+    draw = uniform_draw(F.col("doc_id"))
+    sample = marks.where(draw * seen["n"] < 2 * max_examples + 100).orderBy(draw).limit(max_examples)
     labelled = spread(docs.select("doc_id", whole_text().alias("text")), "doc_id").join(F.broadcast(sample), "doc_id")
     sketch = F.arrow_udf(_sketches, "array<bigint>")("text")
     sketched = store(labelled.withColumn("sketch", sketch), "toxicity-examples")
