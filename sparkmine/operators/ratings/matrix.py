@@ -100,6 +100,11 @@ class SkewLimits:
     heavy_user: int = 5_000
     solver_shard: int = 100_000
 
+    @property
+    def popular_business(self) -> int:
+        """Above this many raters, it pays to treat those who rated a business alike as one class."""
+        return self.crowded_business // 8
+
     @property
     def rater_block(self) -> int:
         """About how many raters of a crowded business are listed together."""

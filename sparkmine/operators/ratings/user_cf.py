@@ -26,7 +26,7 @@ from sparkmine.workspace import materialize
 DEFAULT_STARS = 3.0
 LOW_FILL = 0.3
 
-# Users whose ratings of up to this many crowded businesses agree are summed up as one class.
+# Users whose ratings of up to this many popular businesses agree are summed up as one class.
 CLASS_BUSINESSES = 3
 
 EVIDENCE = [*PAIR, "neighbor_id", "weight", "neighbor_stars", "neighbor_mean"]
@@ -115,7 +115,7 @@ class _Neighborhoods:
     def __init__(self, pairs: DataFrame, matrix: RatingMatrix, class_businesses: int = 0):
         self.pairs = pairs.select(*PAIR)
         self.matrix = matrix
-        self.search = OverlapSearch(matrix, if_crowded=class_businesses)
+        self.search = OverlapSearch(matrix, if_popular=class_businesses)
         self.raters = matrix.ratings.select(*PAIR, "stars").toDF("neighbor_id", "business_id", "neighbor_stars")
 
     def offsets(self, rules: NeighborRules) -> DataFrame:

@@ -134,13 +134,14 @@ def test_a_business_that_everyone_rated_pairs_nobody(spark, users, limits):
     assert rows_of(edges, "shared") == [(2,)] * (users // 2)
 
 
-def test_users_who_share_only_two_crowded_businesses_count_without_being_paired(spark):
+@pytest.mark.parametrize("users", [3_900, 4_200])
+def test_users_who_share_only_two_popular_businesses_count_without_being_paired(spark, users):
     rng = random.Random(4)
-    rated = {f"u{n}": ["hot", "warm", f"b{n // 2}"] for n in range(4_200)}
+    rated = {f"u{n}": ["hot", "warm", f"b{n // 2}"] for n in range(users)}
     stars = {user: {name: float(rng.randint(1, 5)) for name in names} for user, names in rated.items()}
     rows = [(user, business, value) for user, given in stars.items() for business, value in given.items()]
     matrix = RatingMatrix(frame(spark, rows, RATINGS))
-    assert similarity.OverlapSearch(matrix, if_crowded=CLASS_BUSINESSES).edges().count() == 2_100
+    assert similarity.OverlapSearch(matrix, if_popular=CLASS_BUSINESSES).edges().count() == users // 2
     pairs = sorted((f"u{n}", business) for n in range(8) for business in ("hot", "b0", "b77"))
     predicted = user_cf_predict(frame(spark, pairs, "user_id string, business_id string"), matrix)
     expected = [(*pair, predict(stars, *pair, NeighborRules())) for pair in pairs]
