@@ -5,6 +5,7 @@ import importlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from sparkmine.jobs import clustering, itemsets, loads, ratings, salaries
 from sparkmine.jobs.rating_stores import RatingStore, SimilarityStore
@@ -13,6 +14,7 @@ from sparkmine.operators.ratings.als import AlsSettings
 from sparkmine.operators.ratings.matrix import Profiles
 from sparkmine.operators.ratings.user_cf import NeighborRules
 from sparkmine.session import build_session
+from sparkmine.sources.batch_table import BatchTable
 from sparkmine.sources.deliveries import FORMATS
 from sparkmine.sources.readers import read_basket_items, read_ratings
 from sparkmine.sources.tables import RATING_FEED, WATCHED_SETS
@@ -146,6 +148,12 @@ def _stream_job(spark: SparkSession, name: str, inbox: str, home: str, using: st
     return job_class(spark, inbox, home, read_input(spark, using))
 
 
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of a stored TABLE that a rewrite has made unnecessary, for a retention job to remove."""
+    for folder in BatchTable(spark, args.table, StructType()).superseded_folders():
+        print(folder)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Write the result of a named query, such as itemsets.maximal_itemsets, as Parquet."""
     module, _, function = args.name.partition(".")
@@ -223,5 +231,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="the most files per batch")
 
+    command("superseded", _superseded, "table")
     command("query", _query, "name data_dir output")
     return parser

@@ -21,7 +21,9 @@ from sparkmine.parallelism import partitions_for
 from sparkmine.workspace import materialize
 
 RATINGS_PER_BLOCK = 1_000_000
-HALF_STEPS_PER_CHECKPOINT = 14
+
+# Spark plans the rest of a chain anew after each of its stages, so short chains are faster as well as safer.
+HALF_STEPS_PER_CHECKPOINT = 7
 
 _OTHER = {USER: BUSINESS, BUSINESS: USER}
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from sparkmine.cli import main
 from sparkmine.sources.batch_table import BatchTable
 from sparkmine.workspace import measure, scratch_path, shared_folder
 from tests.support import frame, rows_of
@@ -56,13 +57,15 @@ def test_a_reader_sees_what_another_instance_commits(spark, tmp_path):
         assert rows_of(reader.read_last_batch()) == [(batches[-1], 0)]
 
 
-def test_later_batches_replace_rows_by_key_across_rewrites(spark, tmp_path):
+def test_later_batches_replace_rows_by_key_across_rewrites(spark, tmp_path, capsys):
     table, expected = BatchTable(spark, str(tmp_path), SCHEMA, keys=["key"], compact_after=3), {}
     for batch, keys in enumerate([["a", "b", None], ["a", "c"], ["c", None], ["d"], ["a"]]):
         table.commit(frame(spark, [(key, batch) for key in keys], SCHEMA), batch)
         expected |= dict.fromkeys(keys, batch)
         assert sorted(rows_of(table.read()), key=str) == sorted(expected.items(), key=str)
     assert len(table.superseded_folders()) == 3
+    main(["superseded", str(tmp_path)])
+    assert capsys.readouterr().out.split() == table.superseded_folders()
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
