@@ -5,10 +5,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.workspace import scratch_path
+from sparkmine.operators.joins import broadcast_threshold
+from sparkmine.workspace import materialize, scratch_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The size of a row that holds 64 bits of a filter and their address.
+_FILTER_ROW_BYTES = 24
+
 
 def store(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into the shared folder, where readers can prune its columns, and return the stored table."""
@@ -60,6 +64,28 @@ def attach(
     return joined.withColumns(dict(columns(F.col(name)))).drop(name)
 
 
+def sieve(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose ``key`` is surely not among ``keys`` and the others.
+
+    A join then has to shuffle only the second part. Each key sets one bit of a filter that is never larger than the
+    broadcast threshold. More keys only make the second part larger, up to all rows.
+    """
+    addresses = max(1, broadcast_threshold(rows.sparkSession) // _FILTER_ROW_BYTES)
+
+    def address(value: Column) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(value), 6), F.lit(addresses))
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(value).bitwiseAND(63).cast("int"))
+
+    marks = materialize(keys.groupBy(address(keys[0]).alias("address")).agg(F.bit_or(bit(keys[0])).alias("bits")))
+    name = unused_name(rows, "_marked")
+    marked = attach(
+        rows, F.broadcast(marks), {"address": address(key)}, lambda found: {name: found["bits"].bitwiseAND(bit(key))}
+    )
+    return marked.where(F.zeroifnull(name) == 0).drop(name), marked.where(F.col(name) != 0).drop(name)
+
+
 def fields(*names: str) -> Callable[[Column], dict[str, Column]]:
     """The ``columns`` argument that takes these fields of a struct as they are."""
     return lambda struct: {name: struct[name] for name in names}

@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.llm.components import Forest, with_component_ids
-from sparkmine.llm.frames import store
+from sparkmine.llm.frames import sieve, store
 from sparkmine.llm.tiles import tile_pairs
 from sparkmine.llm.words import whole_text
-from sparkmine.operators.joins import lookup_table
+from sparkmine.operators.joins import lookup, lookup_table
 from sparkmine.parallelism import spread
 from sparkmine.workspace import measure
 
@@ -94,10 +94,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
         .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("kept"), F.count("*").alias("rows"))
     )
     exceptions = store(verdicts.where("doc_id IS NOT NULL AND (NOT kept OR rows > 1)"), "near-duplicates")
-    single = docs.join(lookup_table(exceptions.select("doc_id")), "doc_id", "anti")
-    repeated = docs.join(lookup_table(exceptions.where("kept").select("doc_id")), "doc_id", "semi")
-    first_rows = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), whole_text()).alias("row")).select("row.*")
-    return docs.limit(0).unionByName(single).unionByName(first_rows)
+    untouched, suspects = sieve(docs, F.col("doc_id"), exceptions.select("doc_id"))
+    # An anti join would be moved below the sieve by the optimizer, and shuffle every text after all.
+    rows = suspects.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("order"))
+    judged = lookup(rows, lookup_table(exceptions), "doc_id", "left")
+    repeated = judged.where("kept <=> true").groupBy("doc_id").agg(F.min_by("row", "order").alias("row"))
+    return untouched.union(judged.where("kept IS NULL").select("row.*")).union(repeated.select("row.*"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,7 +23,7 @@ from tests.llm.support import (
     with_clashes,
     words_in,
 )
-from tests.support import arrow_table, frame, rows_of
+from tests.support import arrow_table, data_dir, frame, rows_of
 
 
 def plain_fingerprint(text):
@@ -82,3 +83,12 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == [(None, other), (4, text.upper()), (5, other), (6, None)]
     assert_clashes_untouched(kept, "kept")
+
+
+def test_only_the_texts_of_suspected_duplicates_are_shuffled(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    kept = drop_near_duplicates(queries.read_documents(spark, data_dir("sf0.01")))
+    assert len(kept.collect()) == len({plain_fingerprint(doc["text"]) for doc in generated("documents")})
+    kept.explain("formatted")
+    shuffled = [float(rows) for rows in re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)]
+    assert 0 < max(shuffled) < 150
