@@ -4,8 +4,10 @@ This is query-aware hashing (Huang et al., VLDB 2015). Unit vectors are projecte
 vectors at distance ``d`` differ by a normal variable with deviation ``d``. They collide in a projection if one lies in
 the window centred on the other. A pair with enough collisions is a candidate, and its cosine is then computed exactly.
 
-Collisions are counted inside tasks, one pair of tiles at a time, and are never shuffled. A few further projections form
-a grid so coarse that near vectors lie in adjacent cells, which lets Spark skip the tile pairs of all other cells.
+Collisions are counted inside tasks, one pair of tiles at a time, and are never shuffled. To keep a large label from
+costing the square of its size, its vectors are dealt into buckets by the signs of further projections (Charikar, STOC
+2002), as many times as the recall demands. A pair is linked only in the first deal that brings it together, so links
+are counted exactly once without ever being listed.
 """
 
 import math
@@ -20,29 +22,38 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmine.functions.literals import constant
 from sparkmine.llm.components import Forest, with_component_ids
 from sparkmine.llm.frames import store
-from sparkmine.llm.tiles import tile_pairs
-from sparkmine.operators.joins import lookup, lookup_table
+from sparkmine.operators.joins import broadcast_if_small, lookup, lookup_table, total_bytes
+from sparkmine.parallelism import partitions_for
+from sparkmine.workspace import measure
 
 TILE_SIZE = 4_096
-GRID_AXES = 8
+TILES_PER_TASK = 64
+MAX_SIGNS = 31
+MAX_DEALS = 1_000
 
 # Half a window, in multiples of the largest linked distance. Wider windows need fewer projections but filter less.
 _HALF_WINDOW = 1.5
 _QUERIES_AT_ONCE = 64
-_CELLS_PER_AXIS = 3.5
-_LEAST_TILE_FILL = 1 / 4
+
+_SCOPE = ("label", "length")
+_BUCKET = (*_SCOPE, "deal", "bucket")
 
 
 @dataclass(frozen=True)
 class CollisionSearch:
-    """Finds a pair at exactly ``min_cosine`` with a probability of at least ``recall``, and closer ones more often."""
+    """Finds a pair at exactly ``min_cosine`` with a probability of at least ``recall``, and closer ones more often.
+
+    Sending a vector to one more bucket is taken to cost as much as searching a bucket of ``bucket_size`` vectors.
+    """
 
     min_cosine: float = 0.98
     recall: float = 0.999999
     projections: int = 32
     seed: int = 42
+    bucket_size: int = 2_048
 
     def __post_init__(self) -> None:
         if not (-1 <= self.min_cosine <= 1 and 0 < self.recall < 1 and 0 < self.projections < 256):
@@ -61,19 +72,22 @@ class CollisionSearch:
         return sum(tail <= (1 - self.recall) / 2 for tail in tails)
 
     @property
-    def cell_width(self) -> float:
-        """The width at which the grid takes the other half of the misses."""
-        return -self.radius * NormalDist().inv_cdf((1 - self.recall) / (4 * GRID_AXES))
+    def deals_by_signs(self) -> dict[int, int]:
+        """For buckets named by so many signs, the fewest deals that take no more than the other half of the misses."""
+        same_sign = 1 - 2 * math.asin(min(self.radius / 2, 1)) / math.pi
+        misses = (1 - self.recall) / 2
+        parted = {signs: 1 - same_sign**signs for signs in range(1, MAX_SIGNS + 1)}
+        return {0: 1} | {signs: math.ceil(math.log(misses, p)) for signs, p in parted.items() if p**MAX_DEALS <= misses}
 
     def project(self, units: np.ndarray) -> np.ndarray:
         """One row per projection, with a value for each of the unit vectors, in multiples of the radius."""
         directions = np.random.default_rng([self.seed, 0]).normal(size=(self.projections, units.shape[1]))
         return directions @ units.T / self.radius
 
-    def grid_cells(self, units: np.ndarray) -> np.ndarray:
-        """One row of grid coordinates per unit vector."""
-        axes = np.random.default_rng([self.seed, 1]).normal(size=(units.shape[1], GRID_AXES))
-        return np.floor(units @ axes / self.cell_width).astype(np.int32)
+    def buckets(self, units: np.ndarray, signs: int) -> np.ndarray:
+        """One row per unit vector, with its bucket in each deal."""
+        deals = np.random.default_rng([self.seed, 1]).normal(size=(self.deals_by_signs[signs], units.shape[1], signs))
+        return np.column_stack([(units @ planes > 0) @ (1 << np.arange(signs)) for planes in deals]).astype(np.int32)
 
 
 def embedding_groups(
@@ -95,7 +109,7 @@ def embedding_groups(
         rows.where(can_link)
         .groupBy("label", "embedding")
         .agg(F.count("*").alias("copies"))
-        .withColumns({"node": F.monotonically_increasing_id(), "grid": _grid_cell(F.col("embedding"), search)}),
+        .withColumn("node", F.monotonically_increasing_id()),
         "distinct-vectors",
     )
     links = store(_links(vectors, search, tile_size), "vector-links")
@@ -113,47 +127,82 @@ def embedding_groups(
 class _Tile:
     nodes: np.ndarray
     copies: np.ndarray
-    grid: np.ndarray
+    earlier_buckets: np.ndarray
     units: np.ndarray
 
     @classmethod
-    def of(cls, points: pa.StructArray) -> "_Tile":
-        nodes, copies, grid, vectors = points.flatten()
-        return cls(nodes.to_numpy(), copies.to_numpy(), _matrix(grid), _unit_vectors(vectors))
+    def of(cls, rows: pa.Table) -> "_Tile":
+        nodes, copies, earlier, vectors = (rows[n].combine_chunks() for n in ("node", "copies", "earlier", "embedding"))
+        return cls(nodes.to_numpy(), copies.to_numpy(), _matrix(earlier), _unit_vectors(vectors))
 
 
 def _links(vectors: DataFrame, search: CollisionSearch, tile_size: int) -> DataFrame:
-    """For each tile pair and each ``node`` with links in it, their number and one ``other`` node of its component."""
-    scoped = vectors.withColumn("scope", F.struct("label", F.size("embedding").alias("length")))
-    fillable_cells = F.greatest(F.count("*") / (tile_size * _LEAST_TILE_FILL), F.lit(1.0))
-    scopes = scoped.groupBy("scope").agg(F.log(_CELLS_PER_AXIS, fillable_cells).cast("int").alias("axes"))
-    points = lookup(scoped, lookup_table(scopes), "scope").selectExpr(
-        "scope", "slice(grid, 1, axes) AS cell", "struct(node, copies, grid, embedding) AS point"
+    """For each tile pair and each ``node`` with links in it, their number and one ``other`` node of its component.
+
+    A crowded bucket is cut into several tiles, and each pair of them is a group of its own.
+    """
+    members = _dealt(vectors, search)
+    buckets = members.groupBy(*_BUCKET).count().where("count > 1")
+    buckets = buckets.withColumn("tiles", F.ceil(F.col("count") / tile_size))
+    buckets, seen = measure(buckets, sent=F.expr("nvl(sum(count * tiles), 0)"), bytes=total_bytes(buckets))
+    pair = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
+
+    def compare(rows: pa.Table) -> pa.Table:
+        tiles = [_Tile.of(rows.filter(pc.equal(rows["tile"], tile))) for tile in rows["tile"].unique().sort()]
+        same_tile = rows["low"][0] == rows["high"][0]
+        found = [_compare_tiles(tiles[0], tiles[-1], same_tile, search)] if same_tile or len(tiles) == 2 else []
+        return pa.Table.from_batches(found, pa.schema(dict.fromkeys(("node", "other", "partners"), pa.int64())))
+
+    return (
+        lookup(members, broadcast_if_small(buckets.drop("count"), seen["bytes"]), _BUCKET)
+        .selectExpr("*", "pmod(xxhash64(embedding), tiles) AS tile")
+        .selectExpr("*", "explode(sequence(0, tiles - 1)) AS partner")
+        .withColumns(pair)
+        .repartition(partitions_for(vectors.sparkSession, seen["sent"], TILES_PER_TASK * tile_size), *_BUCKET, *pair)
+        .groupBy(*_BUCKET, *pair)
+        .applyInArrow(compare, "node bigint, other bigint, partners bigint")
     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for left, right, same_tile in zip(batch["left"], batch["right"], batch["same_tile"].to_pylist()):
-                yield _compare_tiles(_Tile.of(left.values), _Tile.of(right.values), same_tile, search)
 
-    pairs = tile_pairs(points, tile_size, max_step=1, max_total=GRID_AXES).where("NOT same_tile OR size(left) > 1")
-    return pairs.mapInArrow(compare, "node bigint, other bigint, partners bigint")
+def _dealt(vectors: DataFrame, search: CollisionSearch) -> DataFrame:
+    """Each vector once per ``deal``, with its ``bucket`` in that deal and its buckets in the ``earlier`` ones."""
+    scoped = vectors.withColumn("length", F.size("embedding"))
+    scopes = scoped.groupBy(*_SCOPE).agg(_cheapest_signs(F.count("*"), search).alias("signs"))
+    buckets = _buckets(F.col("embedding"), F.col("signs"), search)
+    return (
+        store(lookup(scoped, lookup_table(scopes), _SCOPE).withColumn("buckets", buckets), "vector-buckets")
+        .selectExpr("*", "posexplode(buckets) AS (deal, bucket)")
+        .selectExpr(*_BUCKET, "node", "copies", "slice(buckets, 1, deal) AS earlier", "embedding")
+    )
+
+
+def _cheapest_signs(vectors: Column, search: CollisionSearch) -> Column:
+    """The number of signs at which sending and comparing cost least, for a label with so many ``vectors``."""
+
+    def priced(option: Column) -> Column:
+        cost = option["deals"] * (search.bucket_size + vectors / F.pow(2, option["signs"]))
+        return F.struct(cost.alias("cost"), option["signs"].alias("signs"))
+
+    options = [{"signs": signs, "deals": deals} for signs, deals in search.deals_by_signs.items()]
+    return F.array_min(F.transform(constant(options, "array<struct<signs: int, deals: int>>"), priced))["signs"]
 
 
 def _compare_tiles(left: _Tile, right: _Tile, same_tile: bool, search: CollisionSearch) -> pa.RecordBatch:
     nodes = np.concatenate([left.nodes, right.nodes])
     forest, partners = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
     min_collisions = search.min_collisions
-    for start, collisions in _collision_counts(search.project(left.units), search.project(right.units)):
+    for start, collisions in _collision_counts(search.project(left.units), search.project(right.units), same_tile):
         is_candidate = collisions >= min_collisions
         if same_tile:
-            is_candidate = np.triu(is_candidate, start + 1)
+            is_candidate = np.triu(is_candidate, 1)
         rows, columns = np.flatnonzero(is_candidate.any(axis=1)), np.flatnonzero(is_candidate.any(axis=0))
+        if not len(rows):
+            continue
         linked = is_candidate[np.ix_(rows, columns)]
         rows += start
-        # All axes are tested, so that the links do not depend on how many of them were used to lay out the tiles.
-        for ours, theirs in zip(left.grid[rows].T, right.grid[columns].T):
-            linked &= np.abs(ours[:, None] - theirs) <= 1
+        columns += start if same_tile else 0
+        for ours, theirs in zip(left.earlier_buckets[rows].T, right.earlier_buckets[columns].T):
+            linked &= ours[:, None] != theirs
         linked &= left.units[rows] @ right.units[columns].T >= search.min_cosine
         partners[rows] += linked @ right.copies[columns]
         partners[len(left.nodes) + columns] += left.copies[rows] @ linked
@@ -162,11 +211,11 @@ def _compare_tiles(left: _Tile, right: _Tile, same_tile: bool, search: Collision
     return pa.record_batch({"node": nodes, "other": nodes[forest.roots], "partners": partners}).filter(partners > 0)
 
 
-def _collision_counts(queries: np.ndarray, targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _collision_counts(queries: np.ndarray, targets: np.ndarray, same_tile: bool) -> Iterator[tuple[int, np.ndarray]]:
     """For one band of queries after another, in how many projections each target lies in the query's window.
 
     In a sorted projection a window is a range of ranks. Ranks are unsigned, so one subtraction and one comparison
-    tell if a target is within the range.
+    tell if a target is within the range. Within one tile, the targets before the band are left out.
     """
     rank_type = np.min_scalar_type(targets.shape[1])
     windows = []
@@ -175,19 +224,26 @@ def _collision_counts(queries: np.ndarray, targets: np.ndarray) -> Iterator[tupl
         first, beyond = values[order].searchsorted([centres - _HALF_WINDOW, centres + _HALF_WINDOW]).astype(rank_type)
         windows.append((np.argsort(order).astype(rank_type), first[:, None], (beyond - first)[:, None]))
     for start in range(0, queries.shape[1], _QUERIES_AT_ONCE):
-        band = slice(start, start + _QUERIES_AT_ONCE)
-        yield start, sum((ranks - first[band] < widths[band]).view(np.uint8) for ranks, first, widths in windows)
-
-
-def _grid_cell(embedding: Column, search: CollisionSearch) -> Column:
-    def grid_cells(vectors: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(vectors).to_numpy()
-        cells = np.zeros((len(vectors), GRID_AXES), np.int32)
-        for length in np.unique(lengths):
-            cells[lengths == length] = search.grid_cells(_unit_vectors(vectors.filter(lengths == length)))
-        return pa.FixedSizeListArray.from_arrays(cells.ravel(), GRID_AXES).cast(pa.list_(pa.int32()))
-
-    return F.arrow_udf(grid_cells, "array<int>")(embedding)
+        band, later = slice(start, start + _QUERIES_AT_ONCE), slice(start if same_tile else 0, None)
+        counts = np.zeros((len(queries[0, band]), len(targets[0, later])), np.uint8)
+        offsets, inside = np.empty_like(counts, rank_type), np.empty_like(counts, bool)
+        for ranks, first, widths in windows:
+            np.less(np.subtract(ranks[later], first[band], out=offsets), widths[band], out=inside)
+            counts += inside.view(np.uint8)
+        yield start, counts
+
+
+def _buckets(embedding: Column, signs: Column, search: CollisionSearch) -> Column:
+    def deal(vectors: pa.Array, sign_counts: pa.Array) -> pa.Array:
+        shapes = np.column_stack([pc.list_value_length(vectors), sign_counts])
+        places, buckets = [], []
+        for shape in np.unique(shapes, axis=0):
+            places.append(np.flatnonzero((shapes == shape).all(axis=1)))
+            dealt = search.buckets(_unit_vectors(vectors.take(places[-1])), shape[1])
+            buckets.append(pa.FixedSizeListArray.from_arrays(dealt.ravel(), dealt.shape[1]).cast(pa.list_(pa.int32())))
+        return pa.concat_arrays(buckets).take(np.argsort(np.concatenate(places)))
+
+    return F.arrow_udf(deal, "array<int>")(embedding, signs)
 
 
 def _matrix(lists: pa.ListArray) -> np.ndarray:

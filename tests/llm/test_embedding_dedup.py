@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sparkmine.llm import queries
-from sparkmine.llm.embedding_dedup import CollisionSearch, embedding_groups
+from sparkmine.llm.embedding_dedup import MAX_DEALS, CollisionSearch, embedding_groups
 from sparkmine.llm.queries_sql import EMBEDDING_GROUPS
 from tests.llm.support import with_clashes
 from tests.support import arrow_table, assert_same_table, frame, rows_of, run_sql
@@ -54,6 +54,12 @@ def test_no_link_is_lost_between_tiles(spark, crowded_dir):
     assert_same_table(found.toArrow(), run_sql(EMBEDDING_GROUPS, crowded_dir))
 
 
+def test_no_link_is_lost_between_buckets_or_counted_in_two_deals(spark, crowded_dir):
+    embeddings = spark.read.parquet(f"{crowded_dir}/embeddings.parquet")
+    found = embedding_groups(embeddings, CollisionSearch(bucket_size=16), tile_size=48)
+    assert_same_table(found.toArrow(), run_sql(EMBEDDING_GROUPS, crowded_dir))
+
+
 def test_the_collision_count_is_calibrated_to_the_recall(spark):
     rng = np.random.default_rng(5)
     vectors = directions(rng, 600)
@@ -66,6 +72,24 @@ def test_the_collision_count_is_calibrated_to_the_recall(spark):
     assert rows_of(embedding_groups(embeddings, search, tile_size=200)) == found
 
 
+@pytest.mark.parametrize("signs", [4, 12, 20])
+def test_the_deals_bring_near_vectors_together_and_part_the_others(signs):
+    rng, search = np.random.default_rng(6), CollisionSearch(recall=0.9)
+    vectors = directions(rng, 3_000)
+    near, far = [turned(rng, vector, 0.98) for vector in vectors], directions(rng, len(vectors))
+    own, of_near, of_far = (search.buckets(np.array(some), signs) for some in (vectors, near, far))
+    assert 0.94 < (own == of_near).any(axis=1).mean() < 1
+    angles = np.arccos(np.vecdot(vectors, far))
+    expected = own.shape[1] * ((1 - angles / math.pi) ** signs).sum()
+    assert (own == of_far).sum() <= expected + 4 * math.sqrt(expected)
+
+
+@pytest.mark.parametrize("min_cosine", [-1.0, 0.0, 0.98, 1.0])
+def test_more_signs_take_more_deals_at_any_threshold(min_cosine):
+    deals = list(CollisionSearch(min_cosine).deals_by_signs.values())
+    assert deals == sorted(deals) and deals[0] == 1 and deals[-1] <= MAX_DEALS
+
+
 def test_odd_rows(spark):
     lonely = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(number, vector, 0) for number, vector in enumerate(lonely * 2, 100)] + [
@@ -80,7 +104,7 @@ def test_odd_rows(spark):
         (None, [0.01, 1.0], 0),
         (8, [-1.0, 0.0], 0),
     ]
-    assert rows_of(embedding_groups(with_clashes(frame(spark, rows, EMBEDDINGS), "copies", "grid"))) == [
+    assert rows_of(embedding_groups(with_clashes(frame(spark, rows, EMBEDDINGS), "copies", "bucket"))) == [
         (None, 2, 7, False),
         *((number, 0, number, True) for number in (1, 2, 3, 4)),
         (5, 1, 5, True),
