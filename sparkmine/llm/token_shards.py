@@ -141,7 +141,7 @@ def write_token_shards(
     for first in range(0, shards.shard_count, wave_size):
         count = min(wave_size, shards.shard_count - first)
         ranges = slotted.where(shard.between(first, first + count - 1)).repartitionById(count, shard - first)
-        written = ranges.sortWithinPartitions("slot").mapInArrow(partial(_write_shard, shards), _INDEX)
+        written = ranges.sortWithinPartitions("slot").mapInArrow(partial(write_shard, shards), _INDEX)
         store_at(written, f"{path}/index/from-{first}")
     with files.open_output_stream(f"{folder}/{MANIFEST}") as manifest:
         manifest.write(json.dumps(asdict(shards), indent=2).encode())
@@ -216,14 +216,28 @@ def _with_slots(packed: DataFrame, permutation: Permutation) -> DataFrame:
     return numbered.select(slot.alias("slot"), "sequence", "n_tokens", "doc_ids", "tokens")
 
 
-def _write_shard(shards: TokenShards, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write the sorted sequences of one shard, and return their rows of the index."""
+def write_shard(shards: TokenShards, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write the sorted sequences of one shard, and return their rows of the index.
+
+    An attempt that is cut short removes its own file, so it cannot replace the whole shard of another attempt.
+    """
     files, folder = FileSystem.from_uri(shards.path)
+    first = next(batches)
+    shard = first["slot"][0].as_py() // shards.sequences_per_shard
+    missing = min(shards.sequences_per_shard, shards.sequences - shard * shards.sequences_per_shard)
     unfinished = f"{folder}/.unfinished-{uuid.uuid4().hex}"
-    with files.open_output_stream(unfinished) as file:
-        for batch in batches:
-            shard = batch["slot"][0].as_py() // shards.sequences_per_shard
-            sequences = batch["tokens"].to_pylist()
-            file.writelines(sequences)
-            yield batch.drop_columns("tokens").append_column("crc32", pa.array(map(zlib.crc32, sequences), pa.int64()))
+    file = files.open_output_stream(unfinished)
+    try:
+        with file:
+            for batch in chain([first], batches):
+                sequences = batch["tokens"].to_pylist()
+                file.writelines(sequences)
+                missing -= len(sequences)
+                checksums = pa.array(map(zlib.crc32, sequences), pa.int64())
+                yield batch.drop_columns("tokens").append_column("crc32", checksums)
+        if missing:
+            raise OSError(f"Shard {shard} lacks {missing} of its sequences")
+    except BaseException:
+        files.delete_file(unfinished)
+        raise
     files.move(unfinished, f"{folder}/{_shard_name(shard)}")

@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from sparkmine.llm import queries
 from sparkmine.llm.feistel import Permutation
-from sparkmine.llm.token_shards import TokenShards, write_token_shards
+from sparkmine.llm.token_shards import TokenShards, write_shard, write_token_shards
 from tests.llm.support import ODD_TEXTS, documents, generated, numbered, prose, with_clashes
 from tests.support import data_dir
 
@@ -88,6 +89,18 @@ def test_only_the_key_changes_the_order(spark, configure, shards, tmp_path):
         write_token_shards(docs, shards.path, queries.default_tokenizer())
 
 
+def test_an_attempt_that_is_cut_short_leaves_the_whole_shard_and_nothing_else(tmp_path):
+    layout = TokenShards(str(tmp_path), 2, 1, sequences_per_shard=5, dtype="<u2", separator_id=0, key="")
+    batches = [pa.record_batch({"slot": [slot], "tokens": [tokens]}) for slot, tokens in enumerate([b"ab", b"cd"])]
+    assert len(list(write_shard(layout, iter(batches)))) == 2
+    with pytest.raises(OSError, match="lacks 1"):
+        list(write_shard(layout, iter(batches[:1])))
+    cancelled = write_shard(layout, iter(batches))
+    next(cancelled)
+    cancelled.close()
+    assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == {"shard-0000000.bin": b"abcd"}
+
+
 def test_generated_documents(spark):
     tokenizer = Tokenizer.from_file(queries.default_tokenizer())
     docs, slots = generated("documents", "sf0.001"), queries.training_shards(spark, data_dir("sf0.001")).collect()
