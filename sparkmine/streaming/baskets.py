@@ -8,6 +8,7 @@ from sparkmine.operators.itemsets.baskets import valid_items
 from sparkmine.operators.itemsets.counting import ItemsetCounter, watched_itemsets
 from sparkmine.sources import tables
 from sparkmine.streaming.job import StreamJob
+from sparkmine.streaming.redeliveries import first_arrivals
 from sparkmine.workspace import materialize
 
 
@@ -28,8 +29,7 @@ class WatchedSetSupport(StreamJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return (
-            self.counter.relevant(valid_items(arrivals))
-            .dropDuplicates(["basket_id", "item"])
+            first_arrivals(self.counter.relevant(valid_items(arrivals)), ["basket_id", "item"])
             .withColumn("arrived", F.current_timestamp())
             .groupBy("basket_id")
             .agg(F.collect_list(F.struct("item", "arrived")).alias("held"))

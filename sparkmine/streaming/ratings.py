@@ -9,11 +9,12 @@ from sparkmine.operators.ratings.evaluation import ERROR_BUCKETS, absolute_error
 from sparkmine.operators.ratings.matrix import PAIR, Profiles, latest_ratings, valid_ratings
 from sparkmine.sources import tables
 from sparkmine.streaming.job import StreamJob
+from sparkmine.streaming.redeliveries import first_arrivals
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """The valid ratings, each ``rating_id`` once however much later it is delivered again."""
-    return valid_ratings(feed).dropDuplicates(["rating_id"])
+    return first_arrivals(valid_ratings(feed), ["rating_id"])
 
 
 class BusinessMeans(StreamJob):

@@ -23,6 +23,7 @@ from sparkmine.streaming.baskets import WatchedSetSupport
 from sparkmine.streaming.clusters import ClusterAssignment, OnlineKMeans
 from sparkmine.streaming.job import StreamJob
 from sparkmine.streaming.ratings import AlsScoring, BusinessMeans, DailyPredictionError, LatestRatings
+from sparkmine.streaming.redeliveries import thin_copies
 from sparkmine.streaming.salaries import SalaryStats
 from sparkmine.streaming.text import WordStatistics
 from tests.support import arrow_table, data_dir, frame, rows_of
@@ -74,6 +75,13 @@ def test_business_means_count_each_rating_once(run):
     assert rows_of(run(BusinessMeans, FEED).current()) == [("b", 4, 2.75)]
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    distinct = [(None, None), (None, "a"), (1, "a"), (1, "b"), (2, "a")]
+    flood = frame(spark, distinct * 2 + [(1, "a")] * 25_000, "place bigint, item string").coalesce(1)
+    thinned = rows_of(thin_copies(flood, ["place", "item"]))
+    assert set(thinned) == set(distinct) and len(thinned) == len(distinct) + 2
+
+
 def test_a_late_rating_never_replaces_a_newer_one(run):
     assert rows_of(run(LatestRatings, FEED).current()) == [("u", "b", 1, 5.0, 2), ("v", "b", 2, 1.0, 2)]
 
