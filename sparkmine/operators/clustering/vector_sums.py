@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.vectors import vector_indices, vector_values
 from sparkmine.kernels.vectors import VectorBlock
+from sparkmine.parallelism import freeze_worker_heap
 from sparkmine.workspace import cached
 
 # At most this many partial sums meet in one place.
@@ -31,6 +32,7 @@ class VectorTable:
         shared = self._entries.sparkSession.sparkContext.broadcast(model)
 
         def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            freeze_worker_heap()
             parts = (summand(VectorBlock(*batch.columns), *shared.value).ravel() for batch in batches)
             yield _as_batch(sum(parts, np.zeros(size)))
 

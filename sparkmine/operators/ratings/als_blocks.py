@@ -2,7 +2,7 @@
 
 The ratings are packed twice, into blocks of users and into blocks of businesses. In a half-step each block receives the
 vectors that its ratings refer to, solves its own ids, and sends each new vector to the blocks that need it. Only these
-messages are shuffled.
+messages are shuffled in every half-step; the blocks are shuffled once between two checkpoints.
 
 ``pyspark.ml`` works the same way but keeps all ratings of an id in one block. Here a heavy id has shares in several
 blocks. A share sends its part of the id's normal equations instead of a vector, and each receiver adds the parts up and
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sparkmine.kernels.factors import normal_equations, solve
 from sparkmine.operators.joins import lookup
 from sparkmine.operators.ratings.matrix import BUSINESS, KINDS, PAIR, USER, Profiles, RatingMatrix
-from sparkmine.parallelism import partitions_for
+from sparkmine.parallelism import freeze_worker_heap, partitions_for
 from sparkmine.workspace import materialize
 
 RATINGS_PER_BLOCK = 1_000_000
@@ -135,6 +135,7 @@ def _solve_block(packed: pa.Table, inbox: pa.Table, block_count: int, rank: int,
     def array(name: str) -> np.ndarray:
         return packed[name][0].values.to_numpy()
 
+    freeze_worker_heap()
     if not len(packed):
         return inbox[:0]
     received_ids, fixed = _received(inbox, rank)

@@ -1,5 +1,6 @@
 """Sizing work to the cluster."""
 
+import gc
 import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -31,6 +32,17 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def freeze_worker_heap() -> None:
+    """Inside a task, exempt what the Python worker has loaded so far from the search for garbage cycles.
+
+    A reused worker runs a full collection after each task. With pandas and PyArrow loaded that takes longer than a
+    short task of an iterative fit. The heap is frozen once per worker, and reference counting still frees its objects.
+    """
+    if not gc.get_freeze_count():
+        gc.collect()
+        gc.freeze()
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Setting], Result], settings: Sequence[Setting]
 ) -> list[Result]:
