@@ -90,12 +90,12 @@ class ByteBpe:
         flat = ids.flatten().fill_null(-1).to_numpy()
         bounds = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
         known = pa.array(flat, mask=(flat < 0) | (flat >= len(self.spellings)))
-        data, ends = _bytes_and_bounds(self.spellings.take(known))
+        data, ends = bytes_and_bounds(self.spellings.take(known))
         return pa.array([str(data[a:b], "utf-8", "replace") for a, b in pairwise(ends[bounds])], pa.string())
 
     def reencode(self, ids: np.ndarray) -> np.ndarray:
         """The ids that the text of ``ids``, which must be whole characters, has when it is encoded in one piece."""
-        text = str(_bytes_and_bounds(self.spellings.take(ids))[0], "utf-8")
+        text = str(bytes_and_bounds(self.spellings.take(ids))[0], "utf-8")
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def starts_character(self, token_id: int) -> bool:
@@ -103,7 +103,7 @@ class ByteBpe:
         return self.spellings[token_id].as_py()[0] & 0xC0 != 0x80
 
     def _encode_chunk(self, texts: pa.Array) -> pa.ListArray:
-        data, text_bounds = _bytes_and_bounds(texts)
+        data, text_bounds = bytes_and_bounds(texts)
         is_cut = _ends_word(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
@@ -119,7 +119,7 @@ class ByteBpe:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Many words go into one call, run together wherever that leaves the end of a word between them."""
-        data, bounds = _bytes_and_bounds(words)
+        data, bounds = bytes_and_bounds(words)
         is_break = ~_ends_word(data)[bounds]
         is_break[::_WORDS_PER_CALL] = True
         runs = [str(data[start:end], "utf-8") for start, end in pairwise(bounds[is_break])]
@@ -131,7 +131,7 @@ class ByteBpe:
         return pa.ListArray.from_arrays(np.cumsum(self._lengths[ids]).searchsorted(bounds, "right"), ids)
 
 
-def _bytes_and_bounds(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def bytes_and_bounds(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array end to end, and where each value begins or ends in them."""
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)

@@ -1,8 +1,10 @@
 """Storing intermediate tables, and joining results back to rows whose columns the caller chose."""
 
+import pickle
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators.joins import broadcast_threshold
@@ -35,6 +37,35 @@ def store_at(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class LatestTable:
+    """The state of a loop as a written table, of which only the latest version takes up space."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._own_path: str | None = None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` in a new folder, and then remove the one that the call before this made."""
+        spark = df.sparkSession
+        path = scratch_path(spark, self._label)
+        stored = store_at(df, path)
+        if self._own_path:
+            superseded = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._own_path)
+            superseded.getFileSystem(spark._jsc.hadoopConfiguration()).delete(superseded, True)
+        self._own_path = path
+        return stored
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package along with its code. A Python worker unpickles it once for all its tasks."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def unused_name(df: DataFrame, stem: str = "_value") -> str:
     """A column name that ``df`` does not have."""
     taken = {name.lower() for name in df.columns}
