@@ -14,8 +14,11 @@ from sparkmine.llm.quality import drop_low_quality
 from sparkmine.llm.sharding import equal_weights, write_shards
 from sparkmine.llm.simhash import drop_near_duplicates
 from sparkmine.llm.substring_dedup import remove_repeated_passages
+from sparkmine.llm.token_counts import count_tokens
 from sparkmine.llm.token_shards import write_token_shards
 from sparkmine.llm.toxicity import fit_toxicity, score_toxicity
+from sparkmine.llm.vector_codes import CodeSettings, compress_vectors
+from sparkmine.llm.whitening import fit_whitening, whiten
 from sparkmine.session import build_session
 from sparkmine.sources.filesystem import qualified
 
@@ -88,6 +91,23 @@ def _token_shards(docs: DataFrame, args: Arguments) -> None:
     write_token_shards(docs, qualified(docs.sparkSession, args.output), args.tokenizer, args.key, args.length)
 
 
+def _count_tokens(docs: DataFrame, args: Arguments) -> None:
+    """Replace each text by its numbers of bytes and tokens."""
+    count_tokens(docs, args.tokenizer).drop("text").write.parquet(args.output)
+
+
+def _compress(embeddings: DataFrame, args: Arguments) -> None:
+    """Replace each embedding by a short code, and write the tables codes and codebooks."""
+    compression = compress_vectors(embeddings, CodeSettings(args.parts, args.entries, args.rounds))
+    compression.codes.write.parquet(f"{args.output}/codes")
+    compression.codebooks.to_table(embeddings.sparkSession).write.parquet(f"{args.output}/codebooks")
+
+
+def _whiten(embeddings: DataFrame, args: Arguments) -> None:
+    """Add each embedding's coordinates along the leading principal components, scaled to unit variance."""
+    whiten(embeddings, fit_whitening(embeddings, args.components)).write.parquet(args.output)
+
+
 COMMANDS = {
     "quality": (_quality, {}),
     "near-duplicates": (_near_duplicates, {"--bits": {"type": int, "default": 3}}),
@@ -109,6 +129,12 @@ COMMANDS = {
         _token_shards,
         {"tokenizer": {}, "--key": {"default": "epoch-0"}, "--length": {"type": int, "default": 2_048}},
     ),
+    "count-tokens": (_count_tokens, {"tokenizer": {}}),
+    "compress": (
+        _compress,
+        {f"--{name}": {"type": int, "default": getattr(CodeSettings, name)} for name in ("parts", "entries", "rounds")},
+    ),
+    "whiten": (_whiten, {"--components": {"type": int, "default": 4}}),
 }
 
 if __name__ == "__main__":

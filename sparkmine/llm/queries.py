@@ -3,13 +3,16 @@
 Where an operator's output is texts or files, the query returns counts and digests of it.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.functions.literals import constant
 from sparkmine.llm import bpe
 from sparkmine.llm.embedding_dedup import CollisionSearch, embedding_groups
+from sparkmine.llm.frames import attach, fields
 from sparkmine.llm.mixing import cycling_weights, plan_mix
 from sparkmine.llm.pii.candidates import KINDS
 from sparkmine.llm.pii.detector import find_personal_data, fit_detector
@@ -18,9 +21,13 @@ from sparkmine.llm.quality import assess_quality
 from sparkmine.llm.sharding import equal_weights, rendezvous_shard, write_shards
 from sparkmine.llm.simhash import simhash_groups
 from sparkmine.llm.substring_dedup import remove_repeated_passages
+from sparkmine.llm.token_counts import count_tokens
 from sparkmine.llm.token_shards import write_token_shards
 from sparkmine.llm.toxicity import fit_toxicity, score_toxicity
+from sparkmine.llm.vector_codes import compress_vectors
+from sparkmine.llm.whitening import fit_whitening, whiten
 from sparkmine.llm.words import whole_text, words_of
+from sparkmine.operators.joins import lookup_table
 from sparkmine.parallelism import spread
 from sparkmine.sources.filesystem import qualified
 from sparkmine.sources.tables import table_path
@@ -34,6 +41,7 @@ MAX_COPIES = 3
 SHARDS = 40
 LABEL_FOLDS = 5
 WINDOW_WORDS = 20
+CONTEXT_TOKENS = 1_024
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -47,6 +55,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``vec_id``, ``embedding`` and ``label`` of the ``embeddings`` table."""
+    return spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding", "label")
+
+
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hex, and the smallest id of its group of near duplicates."""
     groups = simhash_groups(read_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
@@ -55,7 +68,7 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of near duplicates with the same label, their group, and whether it is the one to keep."""
-    return embedding_groups(spark.read.parquet(table_path(data_dir, "embeddings")), CollisionSearch(MIN_COSINE))
+    return embedding_groups(read_embeddings(spark, data_dir), CollisionSearch(MIN_COSINE))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +170,45 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.encode(_texts(spark, data_dir), default_tokenizer(), round_trip=True).select("doc_id", *token_digests())
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and BPE tokens, and whether it is too long for a context of 1,024 tokens."""
+    counted = count_tokens(read_documents(spark, data_dir).select("doc_id", "text"), default_tokenizer())
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's 8-byte code in hex, its squared error and that of its whole label, and a digest of the codebooks."""
+    compression = compress_vectors(read_embeddings(spark, data_dir))
+    by_label = lookup_table(compression.codes.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    entries = ",".join(map(str, compression.codebooks.entries.ravel().tolist()))
+    return attach(compression.codes, by_label, {"label": F.col("label")}, fields("label_error")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's whitened coordinate along each of four principal components, with the figures of the fit.
+
+    ``deviation`` is ``n ** 2`` times the squared distance from the mean of the ``n`` distinct points.
+    """
+    embeddings = read_embeddings(spark, data_dir)
+    model = fit_whitening(embeddings)
+    rows = whiten(embeddings, model).withColumn("deviation", model.centre.scaled_squared_distance())
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.centre.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        constant(model.explained.tolist(), "array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 def token_digests() -> list[Column]:
     """``n_tokens``, ``ids_sha256`` and ``decoded_sha256``, from the columns of a round trip."""
     return [

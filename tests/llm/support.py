@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tests.support import data_dir, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
+EMBEDDINGS = "vec_id bigint, embedding array<double>, label int"
+
+UNUSABLE_VECTORS = [None, [1.0, None], [float("nan"), 1.0], [float("inf")], [0.0, -float("inf")]]
 
 # Columns that a caller may well have, and that the operators use inside.
 CLASHING_COLUMNS = (
