@@ -85,6 +85,11 @@ def _user_cf(spark: SparkSession, args: Arguments) -> None:
     print(*ratings.predict_with_neighbors(spark, args.train, args.test, args.output, rules).error_report, sep="\n")
 
 
+def _similarity(spark: SparkSession, args: Arguments) -> None:
+    """Store the similarity graph of the users, with those who rated the popular businesses alike as classes."""
+    ratings.store_similarity(spark, args.train, args.output)
+
+
 def _itemsets(spark: SparkSession, args: Arguments) -> None:
     """Report every set of items that at least SUPPORT baskets hold."""
     itemsets.report_itemsets(spark, args.input, args.support, args.output, args.method, args.chunks)
@@ -187,9 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     layouts = command("layouts", _layouts, "input output")
     layouts.add_argument("--partitions", type=int, default=2)
     for subparser in (counts, stats, layouts):
-        subparser.add_argument(
-            "--multiline", action="store_true", help="fields may hold line breaks, so each file is read by one task"
-        )
+        subparser.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
 
     for als in (command("als", _als, "train test output"), command("train-als", _train_als, "train model")):
         als.add_argument("--rank", type=int, default=AlsSettings.rank)
@@ -211,6 +214,8 @@ def _parser() -> argparse.ArgumentParser:
         help="take neighbors from the training rows of early users and the test rows of late ones",
     )
 
+    command("similarity", _similarity, "train output")
+
     mining = command("itemsets", _itemsets, "input support output")
     mining.add_argument("--method", choices=itemsets.METHODS, default=itemsets.METHODS[0])
     mining.add_argument("--chunks", type=int, help="for the son method; by default one per 50,000 baskets, or four")

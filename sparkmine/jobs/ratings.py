@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmine.operators.ratings.als import AlsModel, AlsSettings, als_fit, fold_in_users, recommend_als
 from sparkmine.operators.ratings.evaluation import error_histogram, join_actuals
+from sparkmine.operators.ratings.graph import SimilarityGraph
 from sparkmine.operators.ratings.matrix import RatingMatrix
 from sparkmine.operators.ratings.user_cf import NeighborRules, recommend_user_cf
 from sparkmine.sources import reports
@@ -53,6 +54,12 @@ def predict_with_neighbors(
     return _publish(recommend_user_cf(train, test, rules), test, output_path, reports.USER_CF_HEADER)
 
 
+def store_similarity(spark: SparkSession, train_path: str, graph_path: str) -> SimilarityGraph:
+    """Build the similarity graph of the users in its compact form, save it, and return the saved graph."""
+    SimilarityGraph.of(RatingMatrix.from_rows(read_ratings(spark, train_path))).save(graph_path)
+    return SimilarityGraph.load(spark, graph_path)
+
+
 def _publish(predictions: DataFrame, test: DataFrame, output_path: str, header: str) -> PredictionRun:
     predictions = materialize(predictions)
     reports.write_predictions(predictions, f"{output_path}/predictions", header)

@@ -7,14 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions.literals import constant
-from sparkmine.operators.joins import lookup, lookup_table
-from sparkmine.workspace import measure
+from sparkmine.operators.joins import lookup, lookup_table, tiled_join
+from sparkmine.workspace import materialize, measure
 
 Order = Sequence[str | Column]
 
 # ``monotonically_increasing_id`` keeps the partition above this many bits and the row's place below them.
 _PLACE_BITS = 33
 
+_FIRST_TIER = 32
+
 
 def place_in_partition(position: Column) -> Column:
     """A row's place in its partition, from 0, given its ``monotonically_increasing_id``."""
@@ -27,12 +29,28 @@ def number_rows(df: DataFrame, order_by: Order, name: str, start: int = 1) -> Da
     return _sorted_runs(df, order_by, F.lit(1)).select(*df.columns, (F.col("_before") + place + start).alias(name))
 
 
-def number_within(df: DataFrame, group: str, order_by: Order, name: str) -> DataFrame:
+def number_within(df: DataFrame, group: str | Sequence[str], order_by: Order, name: str) -> DataFrame:
     """Number the rows of each non-null group from 1 and add the ``group_size``. A group may span many tasks."""
-    numbered = number_rows(df, [group, *order_by], name)
-    groups = numbered.groupBy(group).agg(F.min(name).alias("_first"), F.count("*").alias("group_size"))
+    keys = [group] if isinstance(group, str) else group
+    numbered = number_rows(df, [*keys, *order_by], name)
+    groups = numbered.groupBy(*keys).agg(F.min(name).alias("_first"), F.count("*").alias("group_size"))
     in_group = F.col(name) - F.col("_first") + 1
-    return lookup(numbered, lookup_table(groups), group).select(*df.columns, in_group.alias(name), "group_size")
+    return lookup(numbered, lookup_table(groups), keys).select(*df.columns, in_group.alias(name), "group_size")
+
+
+def join_leading(requests: DataFrame, numbered: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join each request to the rows of its group whose ``place`` is at most the request's ``depth``.
+
+    A group is cut into tiers of doubling length, and a request visits only those that it reaches into. So its cost
+    follows its own depth, whatever the size of the group and the depths of other requests.
+    """
+
+    def tier(place: str) -> Column:
+        return F.floor(F.log2(F.col(place) / _FIRST_TIER + 1))
+
+    visits = requests.where("depth > 0").withColumn("_tier", F.explode(F.sequence(F.lit(0), tier("depth"))))
+    joined = tiled_join(materialize(visits), numbered.withColumn("_tier", tier("place")), [*on, "_tier"])
+    return joined.where("place <= depth").drop("_tier", "place", "depth")
 
 
 def running_total(df: DataFrame, order_by: Order, amount: Column, name: str) -> DataFrame:

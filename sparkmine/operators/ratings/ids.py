@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sparkmine.operators.joins import broadcast_if_small, lookup
 from sparkmine.operators.ordering import number_rows, number_within
 from sparkmine.operators.ratings.matrix import KINDS, PAIR, Profiles, RatingMatrix, by_kind, valid_ratings
+from sparkmine.workspace import materialize
 
 TRAIN = "train"
 TEST = "test"
@@ -44,21 +45,26 @@ def decode_ids(ratings: DataFrame, dictionary: Profiles, kinds: tuple[str, ...]
 
 
 class NumberedMatrix(RatingMatrix):
-    """A matrix whose ids are numbers in the order of the text ids, for work that shuffles each id many times."""
+    """A matrix whose ids are numbers in the order of the text ids, for work that shuffles each id many times.
+
+    The ``dictionary`` gives each id its ``no``. The means and counts are taken over, not computed again.
+    """
 
     def __init__(self, named: RatingMatrix):
-        numbers = number_rows(named.means.table.select("kind", "text_id"), ["kind", "text_id"], "no")
-        self._dictionary = Profiles(numbers, named.means.size_bytes)
-        super().__init__(self.numbered(named.ratings), named.limits)
+        numbers = number_rows(named.means.table, ["kind", "text_id"], "no")
+        self.dictionary = Profiles(numbers.select("kind", "text_id", "no"), named.means.size_bytes)
+        means = numbers.withColumn("text_id", F.col("no")).drop("no")
+        ratings = self.as_ids(self.dictionary.attach(named.ratings), "stars")
+        super().__init__(ratings, named.limits, (means, named.figures))
 
-    def numbered(self, rows: DataFrame) -> DataFrame:
-        """The rows whose user and business are both in the matrix, with their numbers as ids."""
-        encoded = encode_ids(rows, self._dictionary).withColumnsRenamed({f"{kind}_no": f"{kind}_id" for kind in KINDS})
-        return encoded.dropna(subset=PAIR).select(*rows.columns)
+    @staticmethod
+    def as_ids(attached: DataFrame, *more: str) -> DataFrame:
+        """Of rows with the ``dictionary`` attached, those that got both numbers, with these as their ids."""
+        return attached.selectExpr("user_no AS user_id", "business_no AS business_id", *more).dropna(subset=PAIR)
 
     def named(self, rows: DataFrame, *id_columns: str) -> DataFrame:
         """``rows`` with the text ids restored in some columns."""
-        names = broadcast_if_small(self._dictionary.table.select("no", "text_id"), self._dictionary.size_bytes)
+        names = broadcast_if_small(self.dictionary.table.select("no", "text_id"), self.dictionary.size_bytes)
         for column in id_columns:
             rows = lookup(rows, names.toDF(column, "_id"), column).withColumn(column, F.col("_id")).select(rows.columns)
         return rows

@@ -16,6 +16,9 @@ BUSINESS = "business"
 KINDS = (USER, BUSINESS)
 PAIR = ["user_id", "business_id"]
 
+# The stored ``mean_rating`` of a matrix, and the figures that were measured on it.
+MeasuredMeans = tuple[DataFrame, dict]
+
 
 def valid_ratings(rows: DataFrame) -> DataFrame:
     """The rows that have both ids and stars from 1 to 5."""
@@ -102,7 +105,7 @@ class SkewLimits:
 
     @property
     def popular_business(self) -> int:
-        """Above this many raters, it pays to treat those who rated a business alike as one class."""
+        """Above this many raters, it may pay to treat those who rated a business alike as one class."""
         return self.crowded_business // 8
 
     @property
@@ -114,20 +117,11 @@ class SkewLimits:
 class RatingMatrix:
     """Ratings with one row per pair, computed once, with the counts that decide how work on them is laid out."""
 
-    def __init__(self, ratings: DataFrame, limits: SkewLimits = SkewLimits()):
+    def __init__(self, ratings: DataFrame, limits: SkewLimits = SkewLimits(), known: MeasuredMeans | None = None):
         self.limits = limits
         self.ratings = materialize(ratings)
-        means = mean_rating(self.ratings)
-        per_user, per_business = (F.when(F.col("kind") == kind, F.col("ratings")) for kind in KINDS)
-        means, figures = measure(
-            means,
-            bytes=total_bytes(means),
-            ids=F.count("*"),
-            ratings=F.sum(per_user),
-            most_per_user=F.max(per_user),
-            most_per_business=F.max(per_business),
-            ordinary_pairs=F.sum(F.when(per_business <= limits.crowded_business, per_business**2 / 2)),
-        )
+        means, figures = known or _measured_means(self.ratings, limits)
+        self.figures = figures
         self.means = Profiles(means, figures["bytes"])
         self.id_count: int = figures["ids"]
         self.rating_count: int = figures["ratings"] or 0
@@ -143,12 +137,12 @@ class RatingMatrix:
     @cached_property
     def crowded_businesses(self) -> DataFrame | None:
         """The businesses with too many raters to list in one row, or None if there are none."""
-        return self._ids_above(BUSINESS, self.limits.crowded_business, self.most_per_business)
+        return self.ids_above(BUSINESS, self.limits.crowded_business)
 
     @cached_property
     def heavy_users(self) -> DataFrame | None:
         """The users with too many ratings to compare in one task, or None if there are none."""
-        return self._ids_above(USER, self.limits.heavy_user, self.most_per_user)
+        return self.ids_above(USER, self.limits.heavy_user)
 
     def split_by_crowd(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows about ordinary businesses and, if there are crowded ones, theirs with their ``business_ratings``."""
@@ -157,8 +151,23 @@ class RatingMatrix:
             return rows, None
         return lookup(rows, crowded, "business_id", "anti"), lookup(rows, crowded, "business_id")
 
-    def _ids_above(self, kind: str, limit: int, most: int) -> DataFrame | None:
-        if most <= limit:
+    def ids_above(self, kind: str, limit: int) -> DataFrame | None:
+        """A lookup table of the ids of one kind with more than ``limit`` ratings, or None if there are none."""
+        if (self.most_per_user if kind == USER else self.most_per_business) <= limit:
             return None
         ids = self.means.of(kind).select(f"{kind}_id", f"{kind}_ratings")
         return lookup_table(ids.where(F.col(f"{kind}_ratings") > limit))
+
+
+def _measured_means(ratings: DataFrame, limits: SkewLimits) -> MeasuredMeans:
+    means = mean_rating(ratings)
+    per_user, per_business = (F.when(F.col("kind") == kind, F.col("ratings")) for kind in KINDS)
+    return measure(
+        means,
+        bytes=total_bytes(means),
+        ids=F.count("*"),
+        ratings=F.sum(per_user),
+        most_per_user=F.max(per_user),
+        most_per_business=F.max(per_business),
+        ordinary_pairs=F.sum(F.when(per_business <= limits.crowded_business, per_business**2 / 2)),
+    )

@@ -7,32 +7,23 @@ prediction is the user's mean plus the neighbors' deviations, weighted by simila
 """
 
 from dataclasses import dataclass
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.numbers import round_score
-from sparkmine.functions.ratings import clamp_prediction, pearson
-from sparkmine.operators.joins import lookup, tiled_join
-from sparkmine.operators.ordering import top_per_group
+from sparkmine.functions.ratings import clamp_prediction
+from sparkmine.operators.joins import lookup
 from sparkmine.operators.ratings import ids
 from sparkmine.operators.ratings.cold_start import fill_cold_start
-from sparkmine.operators.ratings.matrix import BUSINESS, PAIR, USER, RatingMatrix, SkewLimits, requested_pairs
-from sparkmine.operators.ratings.similarity import OverlapSearch, both_directions, join_edges
-from sparkmine.workspace import materialize
+from sparkmine.operators.ratings.matrix import PAIR, USER, RatingMatrix, SkewLimits, requested_pairs
+from sparkmine.operators.ratings.neighborhoods import Neighborhoods
+from sparkmine.workspace import measure
 
 # The prediction when both ids are new, and the one that replaces predictions of zero or less.
 DEFAULT_STARS = 3.0
 LOW_FILL = 0.3
 
-# Users whose ratings of up to this many popular businesses agree are summed up as one class.
-CLASS_BUSINESSES = 3
-
-EVIDENCE = [*PAIR, "neighbor_id", "weight", "neighbor_stars", "neighbor_mean"]
-
-_TERM = ("neighbors", "pull", "mass")
-
 
 @dataclass(frozen=True)
 class NeighborRules:
@@ -81,13 +72,17 @@ def user_cf_predict(
     pairs: DataFrame, train: RatingMatrix, rules: NeighborRules = NeighborRules(), pool: RatingMatrix | None = None
 ) -> DataFrame:
     """Predict distinct ``pairs``. Here ``later_only`` compares the user ids themselves."""
-    pairs = materialize(pairs)
-    matrix = ids.NumberedMatrix(pool or train)
-    # A class stands for all of its members, so it cannot serve rules that choose among them.
-    takes_everyone = rules.nearest is None and not rules.later_only and rules.zero_offset == 0
-    neighborhoods = _Neighborhoods(matrix.numbered(pairs), matrix, CLASS_BUSINESSES if takes_everyone else 0)
-    offsets = matrix.named(neighborhoods.offsets(rules), *PAIR)
-    rows = train.means.attach(pairs.join(offsets.hint("merge"), PAIR, "left"))
+    numbered, neighborhoods = _neighborhoods(pairs, pool or train)
+    offset = F.when(F.sum("neighbors") > 0, F.sum("pull") / F.sum("mass"))
+    if rules.nearest is not None:
+        terms = neighborhoods.nearest_terms(rules.nearest, rules.later_only)
+    else:
+        terms = neighborhoods.all_terms(rules.later_only, with_zero_weights=rules.zero_offset != 0)
+    if rules.zero_offset:
+        offset = offset.when(F.sum("raters") > 0, rules.zero_offset)
+    numbers = ["user_no", "business_no"]
+    offsets = terms.groupBy(*PAIR).agg(F.sum("neighbors"), offset).toDF(*numbers, "neighbors", "offset")
+    rows = train.means.attach(lookup(numbered, offsets.hint("merge"), numbers, "left"))
     predicted = fill_cold_start(rows, DEFAULT_STARS, neighbors=F.col("user_mean_stars") + F.col("offset"))
     return predicted.select(
         *pairs.columns,
@@ -98,146 +93,12 @@ def user_cf_predict(
 
 
 def neighbor_ratings(pairs: DataFrame, train: RatingMatrix) -> DataFrame:
-    """The ``EVIDENCE`` for distinct ``pairs``: one row per neighbor, whatever their weight."""
-    matrix = ids.NumberedMatrix(train)
-    evidence = _Neighborhoods(materialize(matrix.numbered(pairs)), matrix).all_evidence()
-    return matrix.named(evidence, *PAIR, "neighbor_id")
+    """One row per distinct pair and neighbor, whatever their weight, with the neighbor's stars and mean."""
+    return _neighborhoods(pairs, train)[1].evidence()
 
 
-class _Neighborhoods:
-    """The neighbors of the requested pairs.
-
-    The similarity search leaves out two users who share only businesses that both hold back. If that is a single
-    business, their anchor, they weigh 0 and are looked for only where a result depends on them. If it is several, their
-    weight follows from the held ratings alone, and they are summed up by class.
-    """
-
-    def __init__(self, pairs: DataFrame, matrix: RatingMatrix, class_businesses: int = 0):
-        self.pairs = pairs.select(*PAIR)
-        self.matrix = matrix
-        self.search = OverlapSearch(matrix, if_popular=class_businesses)
-        self.raters = matrix.ratings.select(*PAIR, "stars").toDF("neighbor_id", "business_id", "neighbor_stars")
-
-    def offsets(self, rules: NeighborRules) -> DataFrame:
-        """Per pair with neighbors: how many have a weight, and the ``offset`` from the user's mean, if there is one."""
-        weight, has_classes = F.col("weight"), len(self.search.places) > 1
-        counts_zero_weights = rules.zero_offset != 0 and rules.nearest is None
-        edges = self.search.edges(involving=self.pairs)
-        if has_classes:
-            edges = edges.where("weight <> 0 OR held_weight <> 0")
-        elif not counts_zero_weights:
-            edges = edges.where(weight != 0 if rules.nearest is None else weight > 0)
-        evidence = self._evidence(edges)
-        if counts_zero_weights:
-            evidence = evidence.unionByName(self._outermost_anchor_mates(), allowMissingColumns=True)
-        if rules.later_only:
-            evidence = evidence.where(F.col("neighbor_id") > F.col("user_id"))
-        if rules.nearest is not None:
-            evidence = top_per_group(evidence, PAIR, [round_score(weight).desc(), "neighbor_id"], rules.nearest)
-
-        terms = [_term(F.lit(1), weight, F.col("neighbor_mean"))]
-        if has_classes:
-            # A neighbor with an edge of their own is taken back out of the sums of their class.
-            terms.append(_term(F.lit(-1), F.col("held_weight"), F.col("held_neighbor_mean")))
-        sums = evidence.select(*PAIR, F.inline(F.array(*terms)))
-        if has_classes:
-            sums = sums.unionByName(self._class_sums())
-        offset = F.when(F.sum("neighbors") > 0, F.sum("pull") / F.sum("mass"))
-        if counts_zero_weights:
-            offset = offset.otherwise(rules.zero_offset)
-        return sums.groupBy(*PAIR).agg(F.sum("neighbors").alias("neighbors"), offset.alias("offset"))
-
-    def all_evidence(self) -> DataFrame:
-        """One row per pair and neighbor."""
-        evidence = materialize(self._evidence(self.search.edges(involving=self.pairs)).select(*EVIDENCE))
-        return evidence.unionByName(self._other_anchor_mates(evidence))
-
-    def _evidence(self, edges: DataFrame) -> DataFrame:
-        """Start from the raters of an ordinary business, but from the user's edges where the business is crowded."""
-        ordinary, crowded = self.matrix.split_by_crowd(self.pairs)
-        edges = edges if crowded is None else materialize(edges)
-        users = F.col("user_id"), F.col("neighbor_id")
-        candidates = tiled_join(ordinary, self.raters, ["business_id"]).withColumns(
-            {"user_a": F.least(*users), "user_b": F.greatest(*users)}
-        )
-        linked = join_edges(candidates, edges, self.matrix)
-        if crowded is not None:
-            _, crowd = self.matrix.split_by_crowd(self.raters)
-            reached = tiled_join(crowded.select(*PAIR), both_directions(edges), ["user_id"])
-            linked = linked.union(lookup(reached, crowd, ["neighbor_id", "business_id"]).select(linked.columns))
-        means = {f"{p}neighbor_mean": F.expr(f"if(neighbor_id = user_a, {p}mean_a, {p}mean_b)") for p in ("", "held_")}
-        return linked.withColumns(means)
-
-    def _class_sums(self) -> DataFrame:
-        """What the other raters of each pair's business would add if they shared only held businesses with the user.
-
-        Classes meet by each two held businesses that they have in common, and count where these are the first two.
-        """
-        members, request = self.search.held.where("held.id_2 IS NOT NULL"), ["business_id", "held"]
-        asking = lookup(self.pairs, members, "user_id")
-        classes = (
-            lookup(self.matrix.ratings, members, "user_id")
-            .groupBy("business_id", F.col("held").alias("theirs"))
-            .agg(F.count("*").alias("members"), F.avg("stars").alias("neighbor_stars"))
-        )
-
-        def by_link(rows: DataFrame, held: str) -> DataFrame:
-            links = (F.array(*two) for two in combinations(self.search.held_ids(held), 2))
-            return materialize(rows.withColumn("link", F.explode(F.array(*links))).where("link[1] IS NOT NULL"))
-
-        def terms(rows: DataFrame, count: Column, theirs: str) -> DataFrame:
-            term = _term(count, pearson(), F.col("sum_b") / F.col("shared"))
-            return rows.withColumns(self.search.held_moments("held", theirs)).select("*", F.inline(F.array(term)))
-
-        common = F.array_intersect(*(F.array(*self.search.held_ids(side)) for side in ("held", "theirs")))
-        sides = by_link(asking.select(*request).distinct(), "held"), by_link(classes, "theirs")
-        met = tiled_join(*sides, ["business_id", "link"]).where(F.slice(common, 1, 2) == F.col("link"))
-        sums = terms(met, F.col("members"), "theirs").groupBy(*request).agg(*(F.sum(n).alias(n) for n in _TERM))
-        own_ratings = lookup(asking, self.raters.withColumnRenamed("neighbor_id", "user_id"), PAIR)
-        less_own = terms(own_ratings, F.lit(-1), "held")
-        return lookup(asking, sums, request).select(*PAIR, *_TERM).union(less_own.select(*PAIR, *_TERM))
-
-    def _anchored(self) -> tuple[DataFrame, DataFrame]:
-        """The requested pairs and the raters, each with their user's ``anchor``."""
-        anchors = self.search.held.selectExpr("user_id", "held.id_1 AS anchor", "held.stars_1 AS neighbor_mean")
-        return (
-            lookup(self.pairs, anchors.drop("neighbor_mean"), "user_id"),
-            lookup(self.raters, anchors.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id"),
-        )
-
-    def _other_anchor_mates(self, evidence: DataFrame) -> DataFrame:
-        """The raters with the user's anchor who are not in ``evidence``, listed block by block without a shuffle."""
-        pairs, raters = self._anchored()
-        block_size = self.matrix.limits.rater_block
-
-        def in_blocks(rows: DataFrame) -> DataFrame:
-            number = F.pmod(F.xxhash64("neighbor_id"), F.ceil(F.col("business_ratings") / block_size))
-            return self.matrix.means.attach(rows, (BUSINESS,)).withColumn("block", number)
-
-        block, request = ["business_id", "anchor", "block"], [*PAIR, "block"]
-        mates = F.collect_list(F.struct("neighbor_id", "neighbor_stars", "neighbor_mean"))
-        blocks = materialize(in_blocks(raters).groupBy(*block).agg(mates.alias("mates")))
-        listed = in_blocks(evidence).groupBy(*request).agg(F.collect_list("neighbor_id").alias("listed"))
-        requests = lookup(pairs, blocks.select(*block), block[:2]).join(listed.hint("merge"), request, "left")
-        return (
-            tiled_join(materialize(requests), blocks, block, (block_size, 1))
-            .selectExpr(*PAIR, "inline(filter(mates, mate -> array_contains(listed, mate.neighbor_id) IS NOT TRUE))")
-            .where(F.col("neighbor_id") != F.col("user_id"))
-            .withColumn("weight", F.lit(0.0))
-        )
-
-    def _outermost_anchor_mates(self) -> DataFrame:
-        """The first and the last rater with the user's anchor, which is enough to tell whether any of them counts."""
-        pairs, raters = self._anchored()
-        ends = raters.groupBy("business_id", "anchor").agg(
-            F.explode(F.array(F.min("neighbor_id"), F.max("neighbor_id"))).alias("neighbor_id")
-        )
-        mates = lookup(pairs, ends, ["business_id", "anchor"]).where(F.col("neighbor_id") != F.col("user_id"))
-        return mates.select(*PAIR, "neighbor_id", F.lit(0.0).alias("weight"))
-
-
-def _term(count: Column, weight: Column, mean: Column) -> Column:
-    """What ``count`` neighbors of one weight add to the number of neighbors and to the two sums of the formula."""
-    pull = F.when(weight != 0, weight * (F.col("neighbor_stars") - mean)).otherwise(0.0)
-    values = (weight != 0).cast("bigint"), pull, F.abs(weight)
-    return F.struct(*((count * value).alias(name) for name, value in zip(_TERM, values)))
+def _neighborhoods(pairs: DataFrame, ratings: RatingMatrix) -> tuple[DataFrame, Neighborhoods]:
+    """The stored ``pairs`` with the numbers of their ids, and the neighborhoods of those that have both."""
+    matrix = ids.NumberedMatrix(ratings)
+    numbered, seen = measure(matrix.dictionary.attach(pairs), pairs=F.count("*"))
+    return numbered, Neighborhoods(matrix.as_ids(numbered), matrix, few_users=2 * seen["pairs"] < matrix.id_count)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmine.jobs.rating_stores import RatingStore, SimilarityStore
+from sparkmine.jobs.ratings import store_similarity
 from sparkmine.operators.batching import split_batches, time_order
-from sparkmine.operators.ratings import ids, similarity
+from sparkmine.operators.ratings import graph, ids, similarity
 from sparkmine.operators.ratings.matrix import PAIR, USER, RatingMatrix, average_ratings, mean_rating
-from sparkmine.sources.tables import read_table
+from sparkmine.sources.tables import read_table, table_path
 from sparkmine.workspace import scratch_path
 
 MERGE_BATCHES = 3
@@ -55,12 +56,21 @@ def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlap, the means over it and the Pearson weight of each two users with a business in common."""
-    return similarity.user_similarity(training_matrix(spark, data_dir))
+    return store_similarity(spark, table_path(data_dir, "train_ratings"), scratch_path(spark, "graph")).expand()
+
+
+def compact_similarity_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The similarity graph as it is stored: edges of users, and edges of classes with the links that they stand for.
+
+    A class is the users who agree on all businesses with more than half as many raters as the most rated one.
+    """
+    matrix = training_matrix(spark, data_dir)
+    return graph.SimilarityGraph.of(matrix, bar=matrix.most_per_business // 2).rows()
 
 
 def user_top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten most similar users."""
-    return similarity.top_neighbors(training_matrix(spark, data_dir))
+    return graph.top_neighbors(training_matrix(spark, data_dir))
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,29 @@ FROM train a JOIN train b USING (business_id) WHERE a.user_id < b.user_id
 
 USER_SIMILARITY = f"WITH {RATINGS} SELECT * FROM {similarity_of('train')} WHERE user_a < user_b"
 
+COMPACT_GRAPH = f"""
+WITH {RATINGS},
+raters AS (SELECT business_id, count(*) > max(count(*)) OVER () // 2 AS is_popular FROM train GROUP BY business_id),
+rated AS (SELECT * FROM train JOIN raters USING (business_id)),
+profiles AS (
+    SELECT user_id, list((business_id, stars) ORDER BY business_id) FILTER (is_popular) AS profile,
+           if(count(*) > 5000, user_id, NULL) AS heavy_user
+    FROM rated GROUP BY user_id HAVING bool_or(is_popular)
+),
+members AS (SELECT user_id, min(user_id) OVER (PARTITION BY profile, heavy_user) AS class_id FROM profiles),
+direct AS (
+    SELECT DISTINCT a.user_id AS user_a, b.user_id AS user_b
+    FROM rated a JOIN rated b USING (business_id) WHERE NOT a.is_popular
+),
+edges AS {similarity_of("train")}
+SELECT *, false AS is_class, 1::BIGINT AS links FROM edges SEMI JOIN direct USING (user_a, user_b) WHERE user_a < user_b
+UNION ALL
+SELECT a.class_id, b.class_id, max(shared), max(mean_a), max(mean_b), max(weight), true, count(*)
+FROM edges ANTI JOIN direct USING (user_a, user_b)
+JOIN members a ON a.user_id = user_a JOIN members b ON b.user_id = user_b
+WHERE (a.class_id, user_a) < (b.class_id, user_b) GROUP BY a.class_id, b.class_id
+"""
+
 TOP_NEIGHBORS = f"""
 WITH {RATINGS}, rounded AS (SELECT * REPLACE (round(weight, 9) AS weight) FROM {similarity_of("train")})
 SELECT user_a AS user_id,

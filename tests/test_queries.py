@@ -48,6 +48,7 @@ STATED_RESULTS = {
     ratings.mean_ratings: ratings_sql.MEAN_RATINGS,
     ratings.co_ratings: ratings_sql.CO_RATINGS,
     ratings.user_similarity: ratings_sql.USER_SIMILARITY,
+    ratings.compact_similarity_graph: ratings_sql.COMPACT_GRAPH,
     ratings.user_top_neighbors: ratings_sql.TOP_NEIGHBORS,
     ratings.approx_similar_users: ratings_sql.LIKE_MINDED_USERS,
     ratings.ratings_upsert: ratings_sql.MERGED_RATINGS,

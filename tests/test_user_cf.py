@@ -8,17 +8,12 @@ import pytest
 from pytest import approx
 
 from sparkmine.cli import main
-from sparkmine.operators.ratings import similarity
+from sparkmine.operators.ratings import classes, similarity
+from sparkmine.operators.ratings.graph import SimilarityGraph, top_neighbors, user_similarity
 from sparkmine.operators.ratings.matrix import RatingMatrix, SkewLimits
-from sparkmine.operators.ratings.user_cf import (
-    CLASS_BUSINESSES,
-    LEGACY_RULES,
-    NeighborRules,
-    neighbor_ratings,
-    user_cf_predict,
-)
+from sparkmine.operators.ratings.user_cf import LEGACY_RULES, NeighborRules, neighbor_ratings, user_cf_predict
 from sparkmine.plans.ratings import training_matrix
-from tests.support import data_dir, frame, report_text, rows_of
+from tests.support import data_dir, frame, plan_of, report_text, rows_of
 
 RATINGS = "user_id string, business_id string, stars double"
 
@@ -30,6 +25,14 @@ TEST_FILE = "u,b,stars\nu1,d,5\nu1,e,1\nu2,c,4\nu3,z,3\nu9,a,2\nu9,z,5\n"
 # With these limits, a handful of ratings makes a business crowded or a user heavy.
 TIGHT = SkewLimits(crowded_business=6, heavy_user=8)
 
+RULES = {
+    "default": NeighborRules(),
+    "nearest": NeighborRules(nearest=2),
+    "legacy": LEGACY_RULES,
+    "zero offset": NeighborRules(zero_offset=-1),
+    "nearest later": NeighborRules(nearest=3, later_only=True),
+}
+
 
 @pytest.mark.parametrize(
     ("options", "predictions", "counts", "rmse"),
@@ -105,6 +108,12 @@ def predict(stars, user: str, business: str, rules: NeighborRules) -> float:
     return 0.3 if prediction <= 0 else min(prediction, 5)
 
 
+def closest(stars, user: str, n: int) -> list[tuple]:
+    links = ((other, edge(stars, user, other)) for other in stars if other != user)
+    ranked = sorted((-round(link[3], 9), -link[0], other) for other, link in links if link and link[3] > 0)
+    return [(user, rank, other, -shared, -weight) for rank, (weight, shared, other) in enumerate(ranked[:n], 1)]
+
+
 def assert_rows_close(actual: list[tuple], expected: list[tuple]) -> None:
     assert actual == [approx(row, abs=1e-8) for row in expected]
 
@@ -115,9 +124,25 @@ def test_co_ratings_under_skew(stars, skewed):
     assert rows_of(similarity.co_ratings(skewed)) == sorted(expected)
 
 
-def test_similarity_under_skew(stars, skewed):
+@pytest.mark.parametrize("bar", [1, 8, 99], ids=["all popular", "three popular", "none popular"])
+def test_the_stored_graph_expands_to_all_pairs(spark, stars, skewed, tmp_path, monkeypatch, bar):
+    monkeypatch.setattr(classes, "MEMBERS_PER_BLOCK", 2)
+    SimilarityGraph.of(skewed, bar=bar).save(f"{tmp_path}/graph")
     expected = [(a, b, *link) for a, b in combinations(sorted(stars), 2) if (link := edge(stars, a, b))]
-    assert_rows_close(rows_of(similarity.user_similarity(skewed)), expected)
+    assert_rows_close(rows_of(SimilarityGraph.load(spark, f"{tmp_path}/graph").expand()), expected)
+    assert spark.read.parquet(f"{tmp_path}/graph/edges").selectExpr("sum(links)").first()[0] == len(expected)
+
+
+def test_from_a_file_to_the_stored_graph(spark, tmp_path):
+    (tmp_path / "train").write_text(TRAIN_FILE)
+    main(["similarity", f"{tmp_path}/train", f"{tmp_path}/graph"])
+    weights = rows_of(SimilarityGraph.load(spark, f"{tmp_path}/graph").expand(), "user_a", "user_b", "weight")
+    assert weights == [("u1", "u2", 1), ("u1", "u3", -1), ("u1", "u4", 0), ("u2", "u3", -1)]
+
+
+def test_top_neighbors_under_skew(stars, skewed):
+    expected = [row for user in sorted(stars) for row in closest(stars, user, 3)]
+    assert_rows_close(rows_of(top_neighbors(skewed, 3)), expected)
 
 
 def test_no_like_minded_pair_is_missed_under_skew(stars, skewed):
@@ -134,23 +159,41 @@ def test_a_business_that_everyone_rated_pairs_nobody(spark, users, limits):
     assert rows_of(edges, "shared") == [(2,)] * (users // 2)
 
 
-@pytest.mark.parametrize("users", [3_900, 4_200])
-def test_users_who_share_only_two_popular_businesses_count_without_being_paired(spark, users):
-    rng = random.Random(4)
-    rated = {f"u{n}": ["hot", "warm", f"b{n // 2}"] for n in range(users)}
+@pytest.fixture(scope="module", params=[(2, 3_900), (4, 4_200)], ids=["two hot businesses", "four hot businesses"])
+def hot(request, spark) -> tuple[dict, RatingMatrix, list[tuple[str, str]]]:
+    """Ratings by users who all rated some businesses and share one more with one other user, and pairs to predict."""
+    (businesses, users), rng = request.param, random.Random(4)
+    rated = {f"u{n}": [*(f"hot{k}" for k in range(businesses)), f"b{n // 2}"] for n in range(users)}
     stars = {user: {name: float(rng.randint(1, 5)) for name in names} for user, names in rated.items()}
     rows = [(user, business, value) for user, given in stars.items() for business, value in given.items()]
-    matrix = RatingMatrix(frame(spark, rows, RATINGS))
-    assert similarity.OverlapSearch(matrix, if_popular=CLASS_BUSINESSES).edges().count() == users // 2
-    pairs = sorted((f"u{n}", business) for n in range(8) for business in ("hot", "b0", "b77"))
-    predicted = user_cf_predict(frame(spark, pairs, "user_id string, business_id string"), matrix)
-    expected = [(*pair, predict(stars, *pair, NeighborRules())) for pair in pairs]
+    pairs = sorted((f"u{n}", business) for n in range(8) for business in ("hot0", "b0", "b77"))
+    return stars, RatingMatrix(frame(spark, rows, RATINGS)), pairs
+
+
+def test_hot_businesses_pair_classes_and_not_users(hot):
+    stars, matrix, _ = hot
+    graph = SimilarityGraph.of(matrix)
+    profiles = {tuple(given.values())[:-1] for given in stars.values()}
+    assert (graph.user_edges.count(), graph.classes.links.count()) == (len(stars) // 2, len(profiles) ** 2)
+
+
+@pytest.mark.parametrize("rules", ["default", "nearest", "legacy"])
+def test_users_who_share_only_hot_businesses_count_without_being_paired(spark, hot, rules):
+    stars, matrix, pairs = hot
+    predicted = user_cf_predict(frame(spark, pairs, "user_id string, business_id string"), matrix, RULES[rules])
+    expected = [(*pair, predict(stars, *pair, RULES[rules])) for pair in pairs]
     assert_rows_close(rows_of(predicted, "user_id", "business_id", "prediction"), expected)
 
 
+def test_businesses_that_would_only_split_the_classes_do_not_count_as_popular(spark):
+    rng = random.Random(5)
+    rows = [(f"u{n}", name, float(rng.randint(1, 5))) for n in range(1_200) for name in ("a", "b", f"local{n // 12}")]
+    assert classes.popularity_bar(RatingMatrix(frame(spark, rows, RATINGS), SkewLimits(crowded_business=80))) >= 12
+
+
 def test_like_minded_users_are_found_from_clearly_fewer_pairs_than_the_graph_has(spark):
     matrix = training_matrix(spark, data_dir("sf0.1"))
-    graph = similarity.user_similarity(matrix).selectExpr("count(*)", "sum(shared)").first()
+    graph = user_similarity(matrix).selectExpr("count(*)", "sum(shared)").first()
     formed = similarity.overlapping_users(matrix, min_shared=5).selectExpr("count(*)", "sum(meetings)").first()
     assert formed[0] < 0.6 * graph[0] and formed[1] < 0.6 * graph[1]
 
@@ -158,12 +201,13 @@ def test_like_minded_users_are_found_from_clearly_fewer_pairs_than_the_graph_has
 def test_neighbor_ratings_under_skew(spark, stars, skewed, requested):
     pairs = frame(spark, sorted(set(requested)), "user_id string, business_id string")
     expected = [(*pair, *row) for pair in sorted(set(requested)) for row in evidence(stars, *pair)]
-    assert_rows_close(rows_of(neighbor_ratings(pairs, skewed)), expected)
+    found = neighbor_ratings(pairs, skewed)
+    assert_rows_close(rows_of(found), expected)
+    plan = plan_of(found)
+    assert plan.index("Generate inline") < plan.index("Exchange")
 
 
-@pytest.mark.parametrize(
-    "rules", [NeighborRules(), NeighborRules(nearest=2), LEGACY_RULES, NeighborRules(zero_offset=-1)]
-)
+@pytest.mark.parametrize("rules", RULES.values(), ids=RULES)
 def test_predictions_under_skew(spark, stars, skewed, requested, rules):
     pairs = sorted(set(requested))
     predicted = user_cf_predict(frame(spark, pairs, "user_id string, business_id string"), skewed, rules)
