@@ -87,7 +87,8 @@ class AlsModel:
 
 def als_fit(train: RatingMatrix, settings: AlsSettings = AlsSettings()) -> AlsModel:
     """Learn factors from all training ratings."""
-    return _fit(RatingBlocks(train), settings)
+    with RatingBlocks(train) as blocks:
+        return _fit(blocks, settings)
 
 
 def fold_in_users(model: AlsModel, train: DataFrame, feed: DataFrame, reg: float = AlsSettings.reg) -> AlsModel:
@@ -136,7 +137,8 @@ def search_settings(train: RatingMatrix, test: DataFrame, candidates: Sequence[A
         )
         return {"model_rank": settings.rank, "regularization": settings.reg} | figures.first().asDict()
 
-    results = run_concurrently(spark, evaluate, candidates)
+    with blocks:
+        results = run_concurrently(spark, evaluate, candidates)
     best = min(results, key=lambda result: result["test_rmse"] or 0.0)
     table = [{"setting_no": no} | result | {"is_best": result is best} for no, result in enumerate(results, start=1)]
     return spark.createDataFrame(

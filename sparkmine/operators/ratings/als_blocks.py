@@ -1,186 +1,238 @@
 """Alternating least squares on blocks of ratings, in which one id may have any number of ratings.
 
-The ratings are packed twice, into blocks of users and into blocks of businesses. In a half-step each block receives the
-vectors that its ratings refer to, solves its own ids, and sends each new vector to the blocks that need it. Only these
-messages are shuffled in every half-step; the blocks are shuffled once between two checkpoints.
-
-``pyspark.ml`` works the same way but keeps all ratings of an id in one block. Here a heavy id has shares in several
-blocks. A share sends its part of the id's normal equations instead of a vector, and each receiver adds the parts up and
-solves them. The model is therefore the same however the ids are split.
+The ratings are packed twice, into blocks of users and into blocks of businesses, which stay where they are during a
+fit. In a half-step each block receives the vectors that its ratings refer to, solves its own ids, and sends each new
+vector to the blocks that need it. Only these messages are shuffled.
+
+``pyspark.ml`` works the same way but keeps all ratings of an id in one block. Here the ratings of a heavy id stay with
+the ids at their other ends. A block that has solved those sends the heavy id's block one part of its normal equations
+instead of their vectors, and that one block adds the parts up and solves them. This takes no further stage, and the
+model is the same whichever ids count as heavy.
 """
 
+import math
+import pickle
+from collections.abc import Callable, Iterator
+from types import SimpleNamespace
+from typing import Self
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sparkmine.kernels.factors import normal_equations, solve
-from sparkmine.operators.joins import lookup
-from sparkmine.operators.ratings.matrix import BUSINESS, KINDS, PAIR, USER, Profiles, RatingMatrix
+from sparkmine.operators.ratings.matrix import BUSINESS, KINDS, USER, Profiles, RatingMatrix
 from sparkmine.parallelism import freeze_worker_heap, partitions_for
 from sparkmine.workspace import materialize
 
 RATINGS_PER_BLOCK = 1_000_000
 
+# Solving fewer ratings than this takes less time than starting the task.
+MIN_RATINGS_PER_BLOCK = 25_000
+
+# A part of the equations is as large as some forty vectors. So the bar for a heavy id rises with every so many
+# blocks, and the parts never outweigh the vectors that they replace.
+BLOCKS_PER_BAR = 2_000
+
 # Spark plans the rest of a chain anew after each of its stages, so short chains are faster as well as safer.
 HALF_STEPS_PER_CHECKPOINT = 7
 
 _OTHER = {USER: BUSINESS, BUSINESS: USER}
 
-# The ratings of ``ids[i]`` are the next ``degrees[i]`` of ``stars``, and each refers to ``needed[column]``. The ids
-# after the first ``whole`` ones are shares. ``routes[r]`` lists the whole ids that block ``receivers[r]`` needs.
-_BLOCK = (
-    "block int, ids array<bigint>, whole int, degrees array<int>, stars array<double>, needed array<bigint>, "
-    "columns array<int>, receivers array<int>, routes array<array<int>>"
-)
 # A message has either one vector or one part of the normal equations per id, end to end.
-_MESSAGE = "block int, ids array<bigint>, vectors binary, equations binary"
+_MESSAGE = pa.schema({"block": pa.int32(), "ids": pa.binary(), "vectors": pa.binary(), "equations": pa.binary()})
+# The address of the vectors that make up the model.
+_RESULT = -1
+
+Block = SimpleNamespace
+Vectors = tuple[np.ndarray, np.ndarray]
 
 
 class RatingBlocks:
-    """Ratings that are packed once for any number of fits. ``ids`` gives each user and business its ``no`` in them."""
+    """Ratings that are packed once for any number of fits. ``ids`` gives each user and business its ``no`` in them.
+
+    Inside a ``with`` statement the blocks are cached in their partitions. A lost one is read from storage again.
+    """
 
     def __init__(self, matrix: RatingMatrix, concurrent_fits: int = 1):
-        spark = matrix.ratings.sparkSession
-        self.count = partitions_for(spark, matrix.rating_count, RATINGS_PER_BLOCK, concurrent_fits)
+        busy = partitions_for(matrix.ratings.sparkSession, matrix.rating_count, RATINGS_PER_BLOCK, concurrent_fits)
+        self.count = min(busy, 1 + matrix.rating_count // min(MIN_RATINGS_PER_BLOCK, RATINGS_PER_BLOCK))
+        bar = matrix.limits.solver_shard * math.ceil(self.count / BLOCKS_PER_BAR)
         # The means are stored, so these numbers come out the same on every read.
         self.ids = matrix.means.table.withColumn("no", F.monotonically_increasing_id())
         numbered = Profiles(self.ids.drop("mean_stars"), matrix.means.size_bytes).attach(matrix.ratings)
-        sides = numbered.select(F.inline(F.array(*(self._side(kind, matrix.limits.solver_shard) for kind in KINDS))))
-        dealt = sides.repartitionById(2 * self.count, "slot").groupBy("slot")
-        self._blocks = materialize(dealt.applyInArrow(_pack, f"kind string, {_BLOCK}"))
+        sides = numbered.select(F.inline(F.array(*(self._side(kind, bar) for kind in KINDS))))
+        dealt = sides.where("other_is_heavy OR NOT is_heavy").repartitionById(2 * self.count, "slot").groupBy("slot")
+        stored = materialize(dealt.applyInArrow(_pack, "block int, user binary, business binary"))
+        self._blocks = stored.repartitionById(self.count, "block").sortWithinPartitions("block")
+
+    def __enter__(self) -> Self:
+        self._blocks.persist().write.format("noop").mode("append").save()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._blocks.unpersist()
 
     def alternate(self, users: DataFrame, rank: int, reg: float, iterations: int) -> DataFrame:
         """``no`` and ``features`` of all ids, from the starting vectors of the ``users``. Users are solved last."""
-        messages = self._deliver(users, BUSINESS)
-        for step in range(1, 2 * iterations):
-            messages = self._half_step(BUSINESS if step % 2 else USER, messages, rank, reg)
+        messages = self.announce(USER, users, rank, reg)
+        for step in range(1, 2 * iterations - 1):
+            messages = self.half_step(BUSINESS if step % 2 else USER, messages, rank, reg)
             if step % HALF_STEPS_PER_CHECKPOINT == 0:
                 messages = materialize(messages)
-        to_users = materialize(messages)
-        return self._vectors(to_users.union(self._half_step(USER, to_users, rank, reg)), rank)
+        to_users = materialize(self.half_step(BUSINESS, messages, rank, reg, is_last=True))
+        return _results(to_users.union(self.half_step(USER, to_users, rank, reg, is_last=True)), rank)
 
     def solve_users(self, businesses: DataFrame, rank: int, reg: float) -> DataFrame:
         """``no`` and the best ``features`` of every user, given those of all ``businesses``."""
-        return self._vectors(self._half_step(USER, self._deliver(businesses, USER), rank, reg), rank)
+        to_users = self.announce(BUSINESS, businesses, rank, reg)
+        return _results(self.half_step(USER, to_users, rank, reg, is_last=True), rank)
+
+    def announce(self, kind: str, vectors: DataFrame, rank: int, reg: float) -> DataFrame:
+        """The messages that the blocks of one kind would send if they had solved these ``features`` for each ``no``."""
+        addressed = vectors.select(self._block_of("no").alias("block"), "no", "features")
+        return self._exchange(kind, addressed, lambda block, given: _adopt(block, given, rank), reg, is_last=False)
+
+    def half_step(self, kind: str, messages: DataFrame, rank: int, reg: float, is_last: bool = False) -> DataFrame:
+        """The messages that the blocks of one kind send after solving their ids."""
+        inboxes = messages.where(f"block <> {_RESULT}")
+        return self._exchange(kind, inboxes, lambda block, inbox: _solve(block, inbox, rank, reg), reg, is_last)
+
+    def _exchange(
+        self, kind: str, inboxes: DataFrame, vectors_of: Callable[[Block, pa.Table], Vectors], reg: float, is_last: bool
+    ) -> DataFrame:
+        count = self.count
 
-    def _side(self, kind: str, share_size: int) -> Column:
-        """A rating as the blocks of one kind see it."""
+        def answer(packed: pa.Table, inbox: pa.Table) -> pa.Table:
+            freeze_worker_heap()
+            own = packed[kind].drop_null()
+            block = pickle.loads(own[0].as_buffer()) if len(own) else _arrange(*np.empty((6, 0), np.int64))
+            ids, vectors = vectors_of(block, inbox)
+            kept = _messages("vectors", np.full(len(ids), _RESULT), ids, vectors) if is_last else []
+            return pa.Table.from_pylist([*_send(block, ids, vectors, count, reg), *kept], _MESSAGE)
+
+        blocks = self._blocks.select("block", kind).groupBy("block")
+        inboxes = inboxes.repartitionById(count, "block").groupBy("block")
+        return blocks.cogroup(inboxes).applyInArrow(answer, from_arrow_schema(_MESSAGE))
 
-        def block(of: str) -> Column:
-            share = F.pmod(F.xxhash64(*PAIR), F.ceil(F.col(f"{of}_ratings") / share_size))
-            return F.pmod(F.hash(f"{of}_id") + share, F.lit(self.count)).cast("int")
+    def _block_of(self, number: str) -> Column:
+        return F.pmod(F.hash(number), F.lit(self.count))
 
+    def _side(self, kind: str, bar: int) -> Column:
+        """A rating as the blocks of one kind see it."""
+        other = _OTHER[kind]
         return F.struct(
-            (2 * block(kind) + KINDS.index(kind)).alias("slot"),
+            (2 * self._block_of(f"{kind}_no") + KINDS.index(kind)).alias("slot"),
+            (F.col(f"{kind}_ratings") > bar).alias("is_heavy"),
             F.col(f"{kind}_no").alias("own"),
-            (F.col(f"{kind}_ratings") > share_size).alias("is_share"),
-            F.col(f"{_OTHER[kind]}_no").alias("other"),
-            block(_OTHER[kind]).alias("other_block"),
+            F.col(f"{other}_no").alias("other"),
+            (F.col(f"{other}_ratings") > bar).alias("other_is_heavy"),
+            self._block_of(f"{other}_no").alias("other_block"),
             F.col("stars"),
         )
 
-    def _of(self, kind: str) -> DataFrame:
-        return self._blocks.where(F.col("kind") == kind).drop("kind")
 
-    def _deliver(self, vectors: DataFrame, to_kind: str) -> DataFrame:
-        """A table of ``no`` and ``features`` as messages to the blocks of one kind."""
-        wanted = lookup(self._of(to_kind).select("block", F.explode("needed").alias("no")), vectors, "no")
-        return wanted.mapInArrow(lambda batches: map(_first_messages, batches), _MESSAGE)
+def _pack(ratings: pa.Table) -> pa.Table:
+    ordered = ratings.sort_by([("is_heavy", "ascending"), ("own", "ascending"), ("other", "ascending")])
+    slots, *columns = (column.to_numpy() for column in ordered.columns)
+    row = {"block": slots[0] // 2, KINDS[slots[0] % 2]: pickle.dumps(_arrange(*columns))}
+    return pa.Table.from_pylist([row], pa.schema({"block": pa.int32()} | dict.fromkeys(KINDS, pa.binary())))
+
+
+def _arrange(
+    is_heavy: np.ndarray,
+    own: np.ndarray,
+    other: np.ndarray,
+    other_is_heavy: np.ndarray,
+    other_block: np.ndarray,
+    stars: np.ndarray,
+) -> Block:
+    """Lay out a block's sorted ratings: all those of its light ids, and then those between two heavy ids."""
+    is_first = np.diff(own, prepend=-1) != 0
+    places = (np.cumsum(is_first) - 1).astype(np.int32)
+    needed, columns = np.unique(other, return_inverse=True)
+    routes = np.unique((other_block.astype(np.int64) << 32 | places)[other_is_heavy == 0], return_counts=True)[0]
+    lent = np.flatnonzero(other_is_heavy > is_heavy)
+    lent = lent[np.argsort(other[lent], kind="stable")]
+    heavy_ids, firsts, heavy_degrees = np.unique(other[lent], return_index=True, return_counts=True)
+    return Block(
+        # The ratings of ids[i] are the next degrees[i] of the stars, and each refers to needed[column].
+        ids=own[is_first],
+        light=np.count_nonzero(is_first > is_heavy),
+        degrees=np.bincount(places),
+        stars=stars,
+        needed=needed,
+        columns=columns.astype(np.int32),
+        # Block receivers[r] needs the vector of ids[sent[r]].
+        receivers=(routes >> 32).astype(np.int32),
+        sent=routes.astype(np.int32),
+        # The ratings of light ids once more, by the heavy id at their other end and with that id's block.
+        heavy=Block(
+            ids=heavy_ids, blocks=other_block[lent][firsts], degrees=heavy_degrees, rows=places[lent], stars=stars[lent]
+        ),
+    )
 
-    def _half_step(self, kind: str, messages: DataFrame, rank: int, reg: float) -> DataFrame:
-        count = self.count
-        blocks, inboxes = (df.repartitionById(count, "block").groupBy("block") for df in (self._of(kind), messages))
-        return blocks.cogroup(inboxes).applyInArrow(lambda b, inbox: _solve_block(b, inbox, count, rank, reg), _MESSAGE)
 
-    def _vectors(self, messages: DataFrame, rank: int) -> DataFrame:
-        def opened(inbox: pa.Table) -> pa.Table:
-            ids, vectors = _received(inbox, rank)
-            return pa.table({"no": ids, "features": _lists(vectors.astype(np.float32).ravel(), [rank] * len(ids))})
+def _adopt(block: Block, given: pa.Table, rank: int) -> Vectors:
+    """Given vectors in the order of ``_solve``."""
+    ids, light = given["no"].to_numpy(), block.ids[: block.light]
+    order = np.append(_places(light, ids), np.flatnonzero(~np.isin(ids, light)))
+    return ids[order], given["features"].combine_chunks().flatten().to_numpy().reshape(-1, rank)[order]
 
-        inboxes = messages.repartitionById(self.count, "block").groupBy("block")
-        return inboxes.applyInArrow(opened, "no bigint, features array<float>").dropDuplicates(["no"])
 
+def _solve(block: Block, inbox: pa.Table, rank: int, reg: float) -> Vectors:
+    """The block's light ids and then its heavy ones, with their new vectors."""
+    fixed_ids, fixed = _contents(inbox, "vectors", np.float32, rank)
+    rows = _places(block.needed, fixed_ids)[block.columns]
+    part_ids, parts = _contents(inbox, "equations", np.float64, rank, rank + 1)
+    heavy_ids = np.union1d(part_ids, block.ids[block.light :])
+    vectors, sums = np.empty((block.light, rank), np.float32), np.zeros((len(heavy_ids), rank, rank + 1))
+    np.add.at(sums, heavy_ids.searchsorted(part_ids), parts)
+    for places, equations in normal_equations(fixed, rows, block.stars, block.degrees, reg):
+        light = places.searchsorted(block.light)
+        vectors[places[:light]] = solve(equations[:light])
+        sums[heavy_ids.searchsorted(block.ids[places[light:]])] += equations[light:]
+    return np.append(block.ids[: block.light], heavy_ids), np.vstack([vectors, solve(sums)], dtype=np.float32)
 
-def _pack(ratings: pa.Table) -> pa.Table:
-    ratings = ratings.sort_by([("is_share", "ascending"), ("own", "ascending"), ("other", "ascending")])
-    slot, own, is_share, other, other_block, stars = (column.to_numpy() for column in ratings.columns)
-    is_first = np.append(True, own[1:] != own[:-1])
-    places, ids = np.cumsum(is_first) - 1, own[is_first]
-    needed, columns = np.unique(other, return_inverse=True)
-    routes = np.unique((other_block.astype(np.int64) * len(ids) + places)[~is_share], return_counts=True)[0]
-    receivers, route_lengths = np.unique(routes // len(ids), return_counts=True)
-    arrays = {
-        "degrees": np.bincount(places).astype(np.int32),
-        "stars": stars,
-        "needed": needed,
-        "columns": columns.astype(np.int32),
-        "receivers": receivers.astype(np.int32),
-        "routes": _lists((routes % len(ids)).astype(np.int32), route_lengths),
-    }
-    return pa.table(
-        {"kind": [KINDS[slot[0] % 2]], "block": slot[:1] // 2, "ids": [ids]}
-        | {"whole": pa.array([(is_first & ~is_share).sum()], pa.int32())}
-        | {name: _lists(values, [len(values)]) for name, values in arrays.items()}
-    )
 
+def _send(block: Block, ids: np.ndarray, vectors: np.ndarray, block_count: int, reg: float) -> Iterator[dict]:
+    """A light vector goes where it is needed and a heavy one everywhere. A part goes to its heavy id's block alone."""
+    everywhere, heavy_places = np.mgrid[:block_count, block.light : len(ids)].reshape(2, -1)
+    places = np.append(block.sent, heavy_places)
+    yield from _messages("vectors", np.append(block.receivers, everywhere), ids[places], vectors[places])
+
+    heavy, rank = block.heavy, vectors.shape[1]
+    parts = np.empty((len(heavy.ids), rank, rank + 1))
+    for places, equations in normal_equations(vectors, heavy.rows, heavy.stars, heavy.degrees, reg):
+        parts[places] = equations
+    yield from _messages("equations", heavy.blocks, heavy.ids, parts)
+
+
+def _messages(content: str, receivers: np.ndarray, ids: np.ndarray, values: np.ndarray) -> Iterator[dict]:
+    order = np.argsort(receivers, kind="stable")
+    blocks, firsts = np.unique(receivers[order], return_index=True)
+    for block, some in zip(blocks.tolist(), np.split(order, firsts[1:])):
+        yield {"block": block, "ids": ids[some].tobytes(), content: values[some].tobytes()}
 
-def _first_messages(wanted: pa.RecordBatch) -> pa.RecordBatch:
-    blocks, vectors = wanted["block"].to_numpy(), wanted["features"].flatten().to_numpy().reshape(len(wanted), -1)
-    receivers, lengths = np.unique(blocks, return_counts=True)
-    return _vector_messages(receivers, _lists(np.argsort(blocks), lengths), wanted["no"].to_numpy(), vectors)
-
-
-def _solve_block(packed: pa.Table, inbox: pa.Table, block_count: int, rank: int, reg: float) -> pa.Table:
-    def array(name: str) -> np.ndarray:
-        return packed[name][0].values.to_numpy()
-
-    freeze_worker_heap()
-    if not len(packed):
-        return inbox[:0]
-    received_ids, fixed = _received(inbox, rank)
-    ids, whole = array("ids"), packed["whole"][0].as_py()
-    vectors, parts = np.empty((whole, rank), np.float32), np.empty((len(ids) - whole, rank, rank + 1))
-    by_id = np.argsort(received_ids)
-    rows = by_id[received_ids[by_id].searchsorted(array("needed"))][array("columns")]
-    for places, equations in normal_equations(fixed, rows, array("stars"), array("degrees"), reg):
-        is_whole = places < whole
-        vectors[places[is_whole]] = solve(equations[is_whole])
-        parts[places[~is_whole] - whole] = equations[~is_whole]
-
-    messages = _vector_messages(array("receivers"), packed["routes"][0].values, ids, vectors)
-    share = {"ids": ids[whole:], "equations": parts.tobytes()}
-    to_all = [{"block": block} | share for block in range(block_count) if len(parts)]
-    return pa.Table.from_batches([messages, pa.RecordBatch.from_pylist(to_all, messages.schema)])
-
-
-def _vector_messages(blocks: np.ndarray, routes: pa.ListArray, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
-    places = [route.values.to_numpy() for route in routes]
-    return pa.record_batch(
-        {
-            "block": blocks,
-            "ids": pa.array([ids[some] for some in places], pa.list_(pa.int64())),
-            "vectors": pa.array([vectors[some].tobytes() for some in places], pa.binary()),
-            "equations": pa.nulls(len(blocks), pa.binary()),
-        }
-    )
 
+def _contents(inbox: pa.Table | pa.RecordBatch, content: str, dtype: type, *shape: int) -> Vectors:
+    messages = inbox.filter(inbox[content].is_valid())
+    ids, values = (b"".join(messages[name].to_pylist()) for name in ("ids", content))
+    return np.frombuffer(ids, np.int64), np.frombuffer(values, dtype).reshape(-1, *shape)
 
-def _received(inbox: pa.Table, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in one block's messages, and their vectors."""
 
-    def contents(name: str, dtype: type, *shape: int) -> tuple[np.ndarray, np.ndarray]:
-        messages = inbox.filter(inbox[name].is_valid())
-        values = np.frombuffer(b"".join(messages[name].to_pylist()), dtype)
-        return messages["ids"].combine_chunks().flatten().to_numpy(), values.reshape(-1, *shape)
+def _places(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    by_id = np.argsort(ids)
+    return by_id[ids[by_id].searchsorted(wanted)]
 
-    whole_ids, vectors = contents("vectors", np.float32, rank)
-    part_ids, parts = contents("equations", np.float64, rank, rank + 1)
-    split_ids, owners = np.unique(part_ids, return_inverse=True)
-    sums = np.zeros((len(split_ids), rank, rank + 1))
-    np.add.at(sums, owners, parts)
-    return np.append(whole_ids, split_ids), np.vstack([vectors, solve(sums)])
 
+def _results(messages: DataFrame, rank: int) -> DataFrame:
+    def opened(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, vectors = _contents(batch, "vectors", np.float32, rank)
+        features = pa.ListArray.from_arrays(np.arange(len(ids) + 1) * rank, vectors.ravel())
+        return pa.record_batch({"no": ids, "features": features})
 
-def _lists(values: np.ndarray | pa.Array, lengths: list[int] | np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+    kept = messages.where(f"block = {_RESULT}")
+    return kept.mapInArrow(lambda batches: map(opened, batches), "no bigint, features array<float>")

@@ -7,13 +7,14 @@ from pytest import approx
 
 from sparkmine.cli import main
 from sparkmine.operators.ratings.als import MODEL_SCHEMA, AlsModel, AlsSettings, als_fit, als_predict
+from sparkmine.operators.ratings.als_blocks import RatingBlocks
 from sparkmine.operators.ratings.matrix import PAIR, Profiles, RatingMatrix, SkewLimits, valid_ratings
 from sparkmine.operators.ratings.recommendations import top_recommendations
 from sparkmine.plans import recommenders, recommenders_sql
 from sparkmine.plans.ratings import training_matrix
 from sparkmine.plans.streams import stream_als_scoring
 from sparkmine.sources.tables import read_table
-from tests.support import data_dir, frame, report_text, rows_of, run_sql
+from tests.support import data_dir, frame, plan_of, report_text, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +65,20 @@ def test_splitting_heavy_ids_into_shares_does_not_change_the_model(spark, folder
     np.testing.assert_allclose(split_scores, scores, atol=1e-4)
 
 
+@pytest.mark.parametrize("count", [4, 12])
+def test_a_heavy_id_costs_one_message_per_block_and_only_messages_are_shuffled(spark, monkeypatch, count):
+    monkeypatch.setattr("sparkmine.operators.ratings.als_blocks.RATINGS_PER_BLOCK", 600 // count)
+    rows = [(user, f"b{n}", 1.0 + n % 5) for n in range(300) for user in ("guest", f"u{n // 3}")]
+    matrix = RatingMatrix(frame(spark, rows, "user_id string, business_id string, stars double"), SkewLimits(9, 9, 9))
+    with RatingBlocks(matrix) as blocks:
+        businesses = blocks.ids.where("kind = 'business'").selectExpr("no", "array(1F, 2F) AS features")
+        messages = blocks.announce("business", businesses, rank=2, reg=0.3)
+        parts = [message for message in messages.collect() if message.equations]
+        assert len(parts) == blocks.count == count and len({part.block for part in parts}) == 1
+        cogroup = plan_of(messages).partition("FlatMapCoGroupsInArrow")[2]
+        assert cogroup.index("InMemoryTableScan") < cogroup.index("Exchange")
+
+
 def test_no_ratings_give_an_empty_model(spark):
     nothing = frame(spark, [], "user_id string, business_id string, stars double")
     assert als_fit(RatingMatrix(nothing), AlsSettings(max_iter=2)).factor_table().collect() == []
