@@ -11,8 +11,7 @@ from sparkmine.functions.numbers import parse_decimal
 from sparkmine.functions.ratings import MAX_STARS, MIN_STARS
 from sparkmine.functions.text import covers_line, null_if_empty, raw_csv_fields, unquote
 from sparkmine.operators.joins import lookup, lookup_table
-from sparkmine.operators.ordering import running_total
-from sparkmine.workspace import materialize
+from sparkmine.operators.ordering import place_in_partition, running_total
 
 OK = "ok"
 HEADER = "header"
@@ -37,17 +36,33 @@ def scan_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     )
 
 
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """A file scan whose tasks read the same byte ranges in every job. Nothing is stored.
+
+    Spark cuts the files anew for each job, by the settings and the number of cores of that moment.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as a table of lines, numbered from 0 by file name and place in the file.
 
-    The lines are not sorted. Each split is counted, and only the table of splits is put in order.
+    The lines are neither sorted nor stored. A first scan counts them per byte range, and only the table of ranges is
+    put in order. Every later scan reads the same ranges and adds their offsets.
     """
-    split = ["file_name", "split_start"]
-    lines = materialize(scan_lines(spark, path))
-    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("scan_position").alias("last_position"))
-    splits = lookup_table(running_total(splits, split, F.col("lines"), "lines_so_far"))
-    line_id = F.col("lines_so_far") - 1 - (F.col("last_position") - F.col("scan_position"))
-    return lookup(lines, splits, split).select(line_id.alias("line_id"), "file_name", "line")
+    # As bytes, the texts leave the scan without being decoded.
+    scan = scan_lines(spark, path).withColumns({name: F.col(name).cast("binary") for name in ("file_name", "line")})
+    position = F.col("scan_position")
+    split = {"task": position - place_in_partition(position), "split": F.xxhash64("file_name", "split_start")}
+    lines = with_fixed_splits(scan).withColumns(split)
+    by_split = lines.groupBy("file_name", "split_start", *split)
+    splits = by_split.agg(F.count("*").alias("lines"), F.max(position).alias("last_position"))
+    splits = running_total(splits, ["file_name", "split_start"], F.col("lines"), "lines_so_far")
+    offsets = lookup_table(splits.selectExpr(*split, "lines_so_far - 1 - last_position AS shift"))
+    return lookup(lines, offsets, list(split)).selectExpr(
+        "scan_position + shift AS line_id", "string(file_name) AS file_name", "string(line) AS line"
+    )
 
 
 def parse_response_lines(lines: DataFrame) -> DataFrame:

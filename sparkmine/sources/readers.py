@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 from sparkmine.functions.text import has_open_quote
 from sparkmine.parallelism import spread
 from sparkmine.sources import tables
+from sparkmine.sources.csv_records import read_multiline_csv
 from sparkmine.sources.lines import OK, RESPONSE_HEADERS, basket_fields, parse_rating_lines, read_lines, scan_lines
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read quoted CSV with a header, every column as text. Files whose headers disagree raise an error.
 
-    Each file is split across tasks. That would break a record with a line break inside a field, so the lines are
-    scanned first, and one that ends inside quotes raises an error. With ``multiline`` such records are read, by a
-    single task per file.
+    Each file is split across tasks. With ``multiline``, quoted fields may hold line breaks. Without it the lines are
+    scanned first, and one that ends inside quotes raises an error, so that no record is broken silently.
     """
-    if not multiline:
-        broken = spark.read.text(path).where(has_open_quote(F.col("value"))).select("_metadata.file_path").first()
-        if broken:
-            raise ValueError(f"A line of {broken.file_path} ends inside quotes, which needs the multiline option")
-    return spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    if multiline:
+        return read_multiline_csv(spark, path)
+    broken = spark.read.text(path).where(has_open_quote(F.col("value"))).select("_metadata.file_path").first()
+    if broken:
+        raise ValueError(f"A line of {broken.file_path} ends inside quotes, which needs the multiline option")
+    return spark.read.csv(path, header=True, escape='"', enforceSchema=False)
 
 
 def read_responses(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -42,7 +43,7 @@ def read_responses(spark: SparkSession, path: str, multiline: bool = False) -> D
 def read_ratings(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """``user_id``, ``business_id`` and ``stars``. Header lines and unreadable lines are left out.
 
-    If ``numbered``, a ``line_no`` comes first. Text files have to be stored for that, so ask only if you need it.
+    If ``numbered``, a ``line_no`` comes first. That costs text files a further scan, so ask only if you need it.
     """
     columns = ["line_no"] * numbered + ["user_id", "business_id", "stars"]
     if tables.is_table(path):

@@ -1,9 +1,13 @@
 """Reading and loading delivered text files. The broken lines are made up for the tests."""
 
+import random
+from pathlib import Path
+
 from sparkmine.cli import main
 from sparkmine.jobs.loads import load_files
 from sparkmine.sources.readers import read_basket_items, read_corpus, read_ratings
 from sparkmine.sources.reports import write_corpus
+from sparkmine.workspace import shared_folder
 from tests.support import frame, plan_of, rows_of
 
 
@@ -66,7 +70,20 @@ def test_lines_keep_their_numbers_however_the_files_are_split(spark, configure,
     texts = [" " * (number % 3) + "é" * (number % 11) for number in range(600)]
     parts = {"a": texts[:20], "b": texts[20:500], "c": [], "d": texts[500:]}
     inbox = deliver(tmp_path, **{name: "".join(f"{text}\n" for text in part) for name, part in parts.items()})
-    assert rows_of(read_corpus(spark, inbox)) == list(enumerate(texts))
+    corpus = read_corpus(spark, inbox)
+    assert rows_of(corpus) == list(enumerate(texts))
+    configure({"spark.sql.files.maxPartitionBytes": "1900", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert rows_of(corpus.where("doc_id >= 0")) == rows_of(read_corpus(spark, inbox)) == list(enumerate(texts))
+
+
+def test_numbering_lines_stores_none_of_them(spark, tmp_path):
+    def stored_files() -> set[Path]:
+        return set(Path(shared_folder(spark)).rglob("part-*"))
+
+    text = random.Random(1).randbytes(1 << 20).hex("\n", 50)
+    before, corpus = stored_files(), read_corpus(spark, deliver(tmp_path, corpus=text))
+    assert rows_of(corpus) == list(enumerate(text.splitlines()))
+    assert sum(file.stat().st_size for file in stored_files() - before) < len(text) / 100
 
 
 def test_corpus_round_trip(spark, tmp_path):
