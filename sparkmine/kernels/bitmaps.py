@@ -1,6 +1,6 @@
 """Counting itemsets in a block of baskets, with one bit per basket and item."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,21 @@ def pack(items: np.ndarray, baskets: np.ndarray, item_count: int, basket_count:
     return bitmaps.reshape(item_count, words)
 
 
+def bitmap_rows(bitmaps: pa.ChunkedArray, words: int) -> np.ndarray:
+    """A column of bitmaps, each a list of so many longs, as one row of bits each."""
+    return bitmaps.combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, words)
+
+
+def bit_counts(bitmaps: np.ndarray) -> np.ndarray:
+    """The number of bits that are set in each row."""
+    return np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
+
+
 def count_sets(baskets: pa.Array, sets: list[np.ndarray], item_count: int) -> np.ndarray:
     """How many baskets hold each set. The sets are the rows of the given matrices, one matrix per set size."""
     supports = np.zeros(sum(map(len, sets)), np.int64)
     for first_set, _, joint in _joint_bitmaps(baskets, sets, item_count):
-        supports[first_set : first_set + len(joint)] += _bit_counts(joint)
+        supports[first_set : first_set + len(joint)] += bit_counts(joint)
     return supports
 
 
@@ -50,14 +60,21 @@ def tails_after(baskets: pa.ListArray, is_wanted: np.ndarray) -> Iterator[tuple[
         yield item, pa.ListArray.from_arrays(offsets, items[later])
 
 
-def frequent_sets(baskets: pa.Array, min_support: int) -> Iterator[tuple[list[int], int]]:
-    """Every non-empty set of item numbers that at least ``min_support`` baskets hold, with its support."""
+def frequent_sets(
+    baskets: pa.Array, min_support: int, more: Callable[[np.ndarray], np.ndarray] | None = None
+) -> Iterator[tuple[list[int], int]]:
+    """Every non-empty set of the baskets' item numbers that at least ``min_support`` baskets hold, with its support.
+
+    ``more`` gives, for some items, their bitmaps in further baskets that count too.
+    """
     items, rows, supports = np.unique(baskets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    further = more(items) if more else np.empty((len(items), 0), np.uint64)
+    supports += bit_counts(further)
     frequent = supports >= min_support
     kept = frequent[rows]
     owners = pc.list_parent_indices(baskets).to_numpy()
     bitmaps = pack((np.cumsum(frequent) - 1)[rows[kept]], owners[kept], frequent.sum(), len(baskets))
-    yield from _extend([], items[frequent], bitmaps, supports[frequent], min_support)
+    yield from _extend([], items[frequent], np.hstack([bitmaps, further[frequent]]), supports[frequent], min_support)
 
 
 def _joint_bitmaps(
@@ -92,11 +109,7 @@ def _extend(
         yield itemset, support
         if place < len(items):
             joint = bitmaps[place:] & bitmaps[place - 1]
-            counts = _bit_counts(joint)
+            counts = bit_counts(joint)
             kept = np.flatnonzero(counts >= min_support)
             if len(kept):
                 yield from _extend(itemset, items[place + kept], joint[kept], counts[kept], min_support)
-
-
-def _bit_counts(bitmaps: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)

@@ -58,10 +58,10 @@ class Baskets:
         return cls(rows, census.get["all"], oversized, census.get["oversized"])
 
     def set_aside(self, count: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of all baskets but the ``count`` largest oversized ones, and the rows of those."""
+        """The rows of all baskets but the ``count`` largest oversized ones, and theirs with its ``size_rank``."""
         by_size = number_rows(self.oversized, [F.desc("count"), "basket_id"], "size_rank")
-        largest = lookup_table(by_size.where(F.col("size_rank") <= count).select("basket_id"))
-        return lookup(self.rows, largest, "basket_id", "anti"), lookup(self.rows, largest, "basket_id", "semi")
+        largest = lookup_table(by_size.where(F.col("size_rank") <= count).select("basket_id", "size_rank"))
+        return lookup(self.rows, largest, "basket_id", "anti"), lookup(self.rows, largest, "basket_id")
 
 
 def build_baskets(baskets: Baskets) -> DataFrame:

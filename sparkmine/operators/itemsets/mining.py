@@ -7,12 +7,16 @@ one item after another. If the tails of an item are too many for a task, the who
 instead, and its rows go through the same steps with that item as their ``prefix``. The commonest item has an empty
 tail, so it is only ever counted.
 
+Oversized baskets are not projected at all. Wherever a set is counted, the bitmaps of its items in ``HugeBaskets`` add
+their share, and a task gets only the bitmaps of the items in its tails. That finds every frequent set that some
+ordinary basket holds. The others are frequent in the huge baskets alone, and are mined from the bitmaps.
+
 Compared with ``pyspark.ml``'s FPGrowth, a task's input is bounded, its sets leave it in batches, and the frequent items
 need not fit on one machine.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
@@ -20,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.kernels.bitmaps import frequent_sets, tails_after
+from sparkmine.kernels.bitmaps import bitmap_rows, frequent_sets, tails_after
 from sparkmine.operators.itemsets.baskets import Baskets, SupportRule, absolute_support
-from sparkmine.operators.itemsets.counting import count_itemsets
+from sparkmine.operators.itemsets.huge_baskets import HugeBaskets
 from sparkmine.operators.joins import lookup, lookup_table
 from sparkmine.operators.ordering import number_rows
 from sparkmine.parallelism import partitions_for
@@ -45,49 +49,43 @@ def frequent_itemsets(
 ) -> DataFrame:
     """The sorted ``items`` and the ``support`` of every non-empty set that enough baskets hold.
 
-    The largest oversized baskets are not even sent to the tasks. Without h of them a frequent set still has the
-    threshold less h, so the rest is mined at that level and their share is counted afterwards. That pays for up to a
-    third of the threshold; any further ones are mined like ordinary baskets, with the same result.
+    As many oversized baskets become bitmaps, the largest first, as leave room in a task for those of all its items.
+    With a million frequent items that is 2,048. Any further ones are mined like ordinary baskets, with the same result.
     """
     threshold = absolute_support(support, baskets.count)
-    set_aside = min(baskets.oversized_count, threshold // 3)
-    if not set_aside:
-        return _mine(baskets.rows, threshold, task_entries)
-    ordinary, oversized = baskets.set_aside(set_aside)
-    candidates = _mine(ordinary, threshold - set_aside, task_entries).withColumnRenamed("support", "ordinary")
-    total = F.col("ordinary") + F.col("support")
-    return count_itemsets(oversized, candidates).where(total >= threshold).select("items", total.alias("support"))
-
-
-def _mine(rows: DataFrame, threshold: int, task_entries: int) -> DataFrame:
     # Rows are cheaper to count than baskets, and an item with too few rows cannot be in enough baskets.
-    possible = rows.groupBy("item").count().where(F.col("count") >= threshold)
+    possible = baskets.rows.groupBy("item").count().where(F.col("count") >= threshold)
     codes = lookup_table(number_rows(possible, ["count", "item"], "code").select("item", "code"))
+    rows, huge = baskets.rows, None
+    if baskets.oversized_count:
+        room = BITS_PER_ENTRY * task_entries // min(codes.count() + 1, task_entries)
+        count = min(baskets.oversized_count, room)
+        rows, oversized = baskets.set_aside(count)
+        huge = HugeBaskets(lookup(oversized, codes, "item"), count)
     encoded = (
         lookup(rows, codes, "item")
         .groupBy("basket_id")
         .agg(F.sort_array(F.collect_set("code")).alias("tail"))
         .select(F.array().cast("array<bigint>").alias("prefix"), "tail")
     )
-    members = _grow(encoded, threshold, task_entries).withColumn("code", F.explode("codes"))
+    found = [*_grow(encoded, huge, threshold, task_entries), *(huge.frequent_sets(threshold) if huge else [])]
     return (
-        lookup(members, codes, "code")
-        .groupBy("codes", "support")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("items", "support")
+        lookup(reduce(DataFrame.union, found).withColumn("code", F.explode("codes")), codes, "code")
+        .groupBy("codes")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"), F.max("support").alias("support"))
+        .drop("codes")
     )
 
 
-def _grow(encoded: DataFrame, threshold: int, task_entries: int) -> DataFrame:
-    """``codes`` and ``support`` of the frequent sets."""
+def _grow(encoded: DataFrame, huge: HugeBaskets | None, threshold: int, task_entries: int) -> Iterator[DataFrame]:
+    """Tables of ``codes`` and ``support``, which together have all frequent sets that an encoded basket holds."""
     spark = encoded.sparkSession
     cores = spark.sparkContext.defaultParallelism
     level, total = measure(encoded, entries=F.expr("sum(size(tail) / 2 * (size(tail) + 1))"))
     fits_one_task = (total["entries"] or 0) <= task_entries
     is_heavy = F.col("load") > task_entries
-    found = []
     while True:
-        prefixes, seen = _count_prefixes(level, threshold), {"heavy": 0}
+        prefixes, seen = _count_prefixes(level, huge, threshold), {"heavy": 0}
         if fits_one_task:
             planned, partitions = level.withColumns({"groups": F.lit(cores), "heavy": F.slice("tail", 1, 0)}), cores
         else:
@@ -95,12 +93,12 @@ def _grow(encoded: DataFrame, threshold: int, task_entries: int) -> DataFrame:
             plan, work = measure(_group_plan(level, prefixes.where(is_heavy), task_entries), sent=F.sum("sent"))
             planned = lookup(level, lookup_table(plan), "prefix")
             partitions = partitions_for(spark, work["sent"] or 0, task_entries)
-        found.append(prefixes.where(F.col("support") >= threshold).selectExpr("prefix AS codes", "support"))
-        found.append(_finish_in_tasks(_deal_to_groups(planned), threshold, partitions))
+        yield prefixes.where(F.col("support") >= threshold).selectExpr("prefix AS codes", "support")
+        yield _finish_in_tasks(_deal_to_groups(planned), huge, threshold, partitions)
         if not seen["heavy"]:
-            return reduce(DataFrame.union, found)
+            return
         # A written table, unlike a checkpoint, does not carry size estimates that multiply from level to level.
-        pruned = _keep_frequent_extensions(_project_on_heavy(planned), threshold)
+        pruned = _keep_frequent_extensions(_project_on_heavy(planned), huge, threshold)
         level = write_table(pruned, scratch_path(spark, "projection"))
 
 
@@ -148,42 +146,65 @@ def _project_on_heavy(planned: DataFrame) -> DataFrame:
     )
 
 
-def _count_prefixes(level: DataFrame, threshold: int) -> DataFrame:
+def _count_prefixes(level: DataFrame, huge: HugeBaskets | None, threshold: int) -> DataFrame:
     """Per extended prefix: its ``support``, and as ``load`` the larger of its entries and a bound on its bitmaps."""
     support, entries = F.count("*"), F.sum("later")
-    bitmap_bits = support * (entries / threshold)
-    load = F.greatest(entries, bitmap_bits / BITS_PER_ENTRY)
-    return _extend_prefixes(level).groupBy("prefix").agg(support.alias("support"), load.alias("load"))
+    counted = _extend_prefixes(level).groupBy("prefix").agg(support.alias("support"), entries.alias("entries"))
+    counted = counted.withColumn("rows", F.col("support"))
+    counted = huge.add_support(counted) if huge else counted
+    # An extension needs so many ordinary baskets, even if it is in all the huge ones that hold the prefix.
+    bitmap_bits = F.expr(f"rows * (entries / greatest({threshold} - (support - rows), 1))")
+    return counted.select("prefix", "support", F.greatest("entries", bitmap_bits / BITS_PER_ENTRY).alias("load"))
 
 
-def _keep_frequent_extensions(projected: DataFrame, threshold: int) -> DataFrame:
+def _keep_frequent_extensions(projected: DataFrame, huge: HugeBaskets | None, threshold: int) -> DataFrame:
+    counted = projected.select("prefix", F.explode("tail").alias("last")).groupBy("prefix", "last").count()
+    counted = counted.selectExpr("prefix AS parent", "last", "array_append(prefix, last) AS prefix", "count AS support")
     extensions = (
-        projected.select("prefix", F.explode("tail").alias("code"))
-        .groupBy("prefix", "code")
-        .count()
-        .where(F.col("count") >= threshold)
-        .groupBy("prefix")
-        .agg(F.collect_list("code").alias("extensions"))
+        (huge.add_support(counted) if huge else counted)
+        .where(F.col("support") >= threshold)
+        .groupBy(F.col("parent").alias("prefix"))
+        .agg(F.collect_list("last").alias("extensions"))
     )
     tail = F.sort_array(F.array_intersect("tail", "extensions"))
     pruned = lookup(projected, lookup_table(extensions), "prefix").select("prefix", tail.alias("tail"))
     return pruned.where(F.size("tail") > 0)
 
 
-def _finish_in_tasks(dealt: DataFrame, threshold: int, partitions: int) -> DataFrame:
+def _finish_in_tasks(dealt: DataFrame, huge: HugeBaskets | None, threshold: int, partitions: int) -> DataFrame:
+    words = huge.words if huge else 0
+
     def mine_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
+        rows, in_huge = pa.Table.from_batches(batches), None
+        if words:
+            in_huge = _bitmap_lookup(rows.filter(rows["code"].is_valid()).sort_by("code"), words)
+            rows = rows.filter(rows["code"].is_null())
         prefix, group, groups, heavy = (rows[name][0].as_py() for name in ("prefix", "group", "groups", "heavy"))
         baskets = rows["tail"].combine_chunks()
         entries = baskets.flatten().to_numpy()
         found = (
             {"codes": [*prefix, item, *codes], "support": support}
             for item, tails in tails_after(baskets, (entries % groups == group) & ~np.isin(entries, heavy))
-            for codes, support in frequent_sets(tails, threshold)
+            for codes, support in frequent_sets(tails, threshold, in_huge and partial(in_huge, [*prefix, item]))
         )
         while batch := list(islice(found, SETS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(batch)
 
+    if huge:
+        needed = dealt.select("prefix", "group", F.explode(F.concat("prefix", "tail")).alias("code")).distinct()
+        dealt = dealt.unionByName(lookup(needed, huge.bitmaps, "code"), allowMissingColumns=True)
     task = F.pmod(F.hash("prefix").cast("bigint") + F.col("group"), F.lit(partitions)).cast("int")
     groups = dealt.withColumn("task", task).repartitionById(partitions, "task").groupBy("task", "group", "prefix")
     return groups.applyInArrow(mine_group, "codes array<bigint>, support bigint")
+
+
+def _bitmap_lookup(rows: pa.Table, words: int) -> Callable[[list[int], np.ndarray], np.ndarray]:
+    """From sorted rows of ``code`` and ``bitmap``: which huge baskets hold a prefix together with each of some items."""
+    codes = np.append(rows["code"].to_numpy(), np.iinfo(np.int64).max)
+    bitmaps = np.pad(bitmap_rows(rows["bitmap"], words), ((0, 1), (0, 0)))
+
+    def of(items: list[int] | np.ndarray) -> np.ndarray:
+        places = codes.searchsorted(items)
+        return bitmaps[np.where(codes[places] == items, places, -1)]
+
+    return lambda prefix, items: of(items) & np.bitwise_and.reduce(of(prefix))

@@ -78,15 +78,16 @@ def test_counting_in_one_block(block, max_bits):
 
 @pytest.mark.parametrize(
     ("oversized_above", "task_entries"),
-    [(5000, 10**6), (5000, 120), (5000, 1), (10, 10**6)],
-    ids=["in tasks", "heavy prefixes split", "all on the cluster", "oversized baskets set aside"],
+    [(5000, 10**6), (5000, 120), (5000, 1), (10, 10**6), (5, 120)],
+    ids=["in tasks", "heavy prefixes split", "all on the cluster", "a few bitmaps", "many bitmaps and heavy prefixes"],
 )
 def test_mining(spark, baskets, oversized_above, task_entries):
     found = frequent_itemsets(Baskets.of(basket_rows(spark, baskets), oversized_above), 8, task_entries)
     assert as_dict(found) == frequent(baskets, 8)
 
 
-def test_more_huge_baskets_than_can_be_set_aside_are_sent_once_per_task(spark):
+def test_more_huge_baskets_than_the_threshold_are_mined_without_listing_any(spark, monkeypatch):
+    monkeypatch.setattr("sparkmine.operators.itemsets.huge_baskets.ITEMS_PER_RANGE", 300)
     # Each item is in five of the twelve baskets, and only its twin is in the same five.
     holders = [*combinations(range(12), 5), *combinations(range(6), 5)]
     huge = [[f"{item:03}" for item, owners in enumerate(holders) if number in owners] for number in range(12)]
@@ -94,8 +95,16 @@ def test_more_huge_baskets_than_can_be_set_aside_are_sent_once_per_task(spark):
         found = as_dict(frequent_itemsets(Baskets.of(basket_rows(spark, huge), oversized_above=100), 5, 20_000))
     twins = [(f"{holders.index(owners):03}", str(792 + n)) for n, owners in enumerate(holders[792:])]
     assert found == dict.fromkeys([*((f"{item:03}",) for item in range(len(holders))), *twins], 5)
-    sent = sum(call.args[0].selectExpr("sum(size(tail))").first()[0] for call in finish.call_args_list)
-    assert sent <= spark.sparkContext.defaultParallelism * sum(map(len, huge))
+    assert all(call.args[0].isEmpty() for call in finish.call_args_list)
+
+
+def test_sets_draw_their_support_from_ordinary_and_huge_baskets_in_any_mix(spark):
+    rng = random.Random(6)
+    huge = [rng.sample("abcdefghijklmnop", 7) for _ in range(70)]
+    mixed = huge + [rng.sample("ijklmnopqrst", 3) for _ in range(150)] + [["q", "r", "s", "i"]] * 17
+    counted = Baskets.of(basket_rows(spark, mixed), oversized_above=6)
+    assert as_dict(frequent_itemsets(counted, 17)) == frequent(mixed, 17)
+    assert as_dict(verified_candidates(counted, 17, chunks=2).where("is_frequent")) == frequent(mixed, 17)
 
 
 def test_oversized_baskets_are_built_whole(spark, baskets):
