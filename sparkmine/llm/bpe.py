@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.byte_bpe import ByteBpe, encodable_text, load_tokenizer
+from sparkmine.llm.byte_bpe import ByteBpe, load_tokenizer
 from sparkmine.llm.frames import attach, derive, fields
-from sparkmine.llm.words import whole_text
+from sparkmine.llm.words import valid_text, whole_text
 
 LEAF_CHARS = 32_768
 
@@ -58,7 +58,7 @@ def encode(docs: DataFrame, tokenizer_path: str, round_trip: bool = False, leaf_
 
     is_long = F.octet_length(whole_text()) > leaf_chars
     digest = F.unhex(F.sha2(whole_text(), 256))
-    leaves = F.regexp_extract_all(encodable_text(), F.lit(f"(?s).{{1,{leaf_chars}}}+"), 0)
+    leaves = F.regexp_extract_all(valid_text(), F.lit(f"(?s).{{1,{leaf_chars}}}+"), 0)
     long_texts = (
         docs.where(is_long)
         .select(digest.alias("digest"), leaves.alias("leaves"))
@@ -71,7 +71,7 @@ def encode(docs: DataFrame, tokenizer_path: str, round_trip: bool = False, leaf_
         .select("digest", "result.*")
     )
     long = attach(docs.where(is_long), long_texts.hint("merge"), {"digest": digest}, fields(*outputs))
-    return derive(docs.where(~is_long), encode_whole(encodable_text()), fields(*outputs)).union(long)
+    return derive(docs.where(~is_long), encode_whole(valid_text()), fields(*outputs)).union(long)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -7,11 +7,10 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from sparkmine.llm.words import IS_SPACE, chunks, whole_text
+from sparkmine.llm.words import IS_SPACE, chunks
 
 # The bytes that byte-level vocabularies spell as themselves. The others take the code points from 256 on, in order.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -23,11 +22,6 @@ _WORDS_PER_CALL = 256
 _CALLS_AT_ONCE = 64
 
 
-def encodable_text() -> Column:
-    """The ``text`` column, with null as the empty text and U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(whole_text())
-
-
 def load_tokenizer(path: str) -> Tokenizer:
     """Read a tokenizer file on the submitting machine, and check that its output can be cut and joined exactly."""
     tokenizer = Tokenizer.from_file(path)

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sparkmine.llm.byte_bpe import encodable_text, load_tokenizer
+from sparkmine.llm.byte_bpe import load_tokenizer
 from sparkmine.llm.frames import share, store
 from sparkmine.llm.pre_tokens import MAX_KEY_BYTES, LengthTable, Splitter
-from sparkmine.llm.words import chunks, whole_text
+from sparkmine.llm.words import chunks, valid_text, whole_text
 
 TABLE_ENTRIES = 1 << 17
 CACHE_BYTES = 32 << 20
@@ -58,7 +58,7 @@ def frequent_lengths(
             tally = pa.record_batch({"pre_token": pre_tokens, "count": counts})
             yield tally.filter(pc.less_equal(pc.binary_length(pre_tokens), MAX_KEY_BYTES))
 
-    texts = docs.select(encodable_text().alias("text"))
+    texts = docs.select(valid_text().alias("text"))
     summaries = texts.mapInArrow(lambda batches: _summarize(entries, tallies(batches)), _SUMMARY)
     while (rows := (summaries := store(summaries, "frequent-pre-tokens")).count()) > entries:
         merges = summaries.coalesce(math.ceil(rows / (fan_in * entries)))
@@ -88,7 +88,7 @@ def count_tokens(
         return pa.array(np.concatenate([shared.value.count(texts[chunk]) for chunk in chunks(texts, _CHUNK_BYTES)]))
 
     n_bytes = F.octet_length(whole_text()).cast("bigint")
-    return docs.withColumns({"n_bytes": n_bytes, "n_tokens": count(encodable_text())})
+    return docs.withColumns({"n_bytes": n_bytes, "n_tokens": count(valid_text())})
 
 
 class TokenCounter:

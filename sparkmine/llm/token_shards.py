@@ -23,10 +23,10 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm.byte_bpe import ByteBpe, encodable_text, load_tokenizer
+from sparkmine.llm.byte_bpe import ByteBpe, load_tokenizer
 from sparkmine.llm.feistel import Permutation
 from sparkmine.llm.frames import store, store_at
-from sparkmine.llm.words import chunks, whole_text
+from sparkmine.llm.words import chunks, valid_text, whole_text
 from sparkmine.operators.joins import lookup, lookup_table
 from sparkmine.operators.ordering import running_total
 
@@ -158,7 +158,7 @@ def _streams(docs: DataFrame, id_columns: Sequence[str]) -> DataFrame:
     streams = max(MIN_STREAMS, math.ceil(text_bytes / TEXT_BYTES_PER_STREAM))
     turn = F.xxhash64(*id_columns, whole_text())
     return (
-        docs.select(F.col("doc_id").cast("bigint"), encodable_text().alias("text"), turn.alias("turn"))
+        docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"), turn.alias("turn"))
         .withColumn("stream", F.pmod("turn", F.lit(streams)).cast("int"))
         .repartitionById(streams, "stream")
         .sortWithinPartitions("turn", "doc_id", "text")

@@ -23,6 +23,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """``whole_text`` with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text())
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -93,3 +93,8 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
 
 def assert_native(plan: str) -> None:
     assert not re.search("Python|Pandas|Arrow", plan)
+
+
+def with_broken_bytes(docs: DataFrame) -> DataFrame:
+    """``docs`` with every text deliberately corrupted by a last word that is not UTF-8."""
+    return docs.withColumn("text", F.concat("text", F.lit(b" \xff\xc3").cast("string")))
