@@ -1,8 +1,12 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 Every text is measured, the measures are sketched per language and source, and the quartiles of each sketch give fences
-that are joined back to the documents. A fence lies several interquartile ranges beyond a quartile. Unlike a cut at a
-fixed percentile, it therefore rejects nothing from a source that has no outliers.
+that are joined back to the documents. A fence lies several spreads beyond a quartile. Unlike a cut at a fixed
+percentile, it therefore rejects nothing from a source that has no outliers.
+
+No signal has a cutoff of its own. A signal is a ratio of counts, and is judged by its square root, on which counting
+has the same noise at every level. The spread combines the sketched interquartile range with that noise, for a text of
+the group's sketched length or the text's own if that is less. So there is a margin even where the quartiles coincide.
 """
 
 from dataclasses import dataclass, field
@@ -15,14 +19,17 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.reuse import computed_once
 from sparkmine.llm import quantile_sketch
-from sparkmine.llm.frames import attach, store
-from sparkmine.llm.words import Words, chunks, whole_text
+from sparkmine.llm.frames import attach, fields, sieve, store
+from sparkmine.llm.words import Words, chunks, valid_text, whole_text
 from sparkmine.operators.joins import lookup, lookup_table
 from sparkmine.parallelism import spread
 
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW_WORDS = 8
 
+# The interquartile range of the square root of a Poisson count.
+_COUNTING_NOISE = 0.6745
+
 # What is counted in each text.
 COUNTS = (
     "n_words",
@@ -40,11 +47,10 @@ COUNTS = (
 
 @dataclass(frozen=True)
 class Signal:
-    """The ratio of two counts. ``least_spread`` stands in for the interquartile range where most values are equal."""
+    """The ratio of two counts. Unless it is ``two_sided``, only high values are suspect."""
 
     part: str
     whole: str
-    least_spread: float
     two_sided: bool = False
 
     def of(self, counts: Column) -> Column:
@@ -53,13 +59,13 @@ class Signal:
 
 
 SIGNALS = {
-    "word_length": Signal("word_chars", "n_words", 0.4, two_sided=True),
-    "symbols": Signal("n_symbols", "n_words", 0.025),
-    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.1),
-    "capital_words": Signal("n_capital_words", "n_words", 0.05),
-    "letterless_words": Signal("n_letterless_words", "n_words", 0.04),
-    "top_word": Signal("n_top_word", "n_words", 0.04),
-    "echo_words": Signal("n_echo_words", "n_words", 0.025),
+    "word_length": Signal("word_chars", "n_words", two_sided=True),
+    "symbols": Signal("n_symbols", "n_words"),
+    "duplicate_lines": Signal("n_dup_lines", "n_lines"),
+    "capital_words": Signal("n_capital_words", "n_words"),
+    "letterless_words": Signal("n_letterless_words", "n_words"),
+    "top_word": Signal("n_top_word", "n_words"),
+    "echo_words": Signal("n_echo_words", "n_words"),
 }
 
 
@@ -68,15 +74,15 @@ class QualityRules:
     """How documents are judged.
 
     A document fails the base rules if it has fewer than ``min_words`` words, or if over ``max_repeat_percent`` of them
-    are in repeated windows. The others make up the sketches and are held against fences at ``fence_width``
-    interquartile ranges. A group of fewer than ``min_group_docs`` of them is judged by the merged sketches of the next
-    wider group: ``group_by`` without its last column, and in the end the whole corpus.
+    are in repeated windows. The others make up the sketches and are held against fences at ``fence_width`` spreads.
+    Every group's sketch is merged with ``prior_docs`` values that are spread like those of the next wider group, which
+    is ``group_by`` without its last column. So the fewer documents a group has, the more it is judged like that one.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     fence_width: float = 4.0
-    min_group_docs: int = 50
+    prior_docs: int = 48
     group_by: tuple[str, ...] = ("lang", "source")
     signals: dict[str, Signal] = field(default_factory=SIGNALS.copy)
 
@@ -103,59 +109,71 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     """For each row of ``docs``: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and ``outliers``.
 
     ``outliers`` names the signals that lie beyond their fences; a value exactly on a fence passes. Null and empty texts
-    count 0 everywhere and fail the base rules. Repeated rows each count, and ids play no part.
+    count 0 everywhere and fail the base rules, and bytes that are not UTF-8 count as U+FFFD. Repeated rows each count,
+    and ids play no part.
     """
-    texts = spread(docs.select("doc_id", "text", rules.group().alias("group")), "doc_id")
-    counted = store(texts.select("doc_id", "group", text_counts(whole_text()).alias("counts")), "text-counts")
-    return _judged(counted, rules).select("doc_id", "counts.*", "base_failed", "kept", "outliers")
+    return _judged(docs, rules, F.col("doc_id")).select("doc_id", "counts.*", "base_failed", "kept", "outliers")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``assess_quality`` keeps. Texts are measured twice so that they need not be stored or shuffled."""
-    counts = computed_once(text_counts(whole_text()))
-    counted = docs.select(F.struct("*").alias("row"), rules.group().alias("group"), counts.alias("counts"))
-    return _judged(counted, rules).where("kept").select("row.*")
+    """The rows that ``assess_quality`` keeps.
+
+    Each text is measured once, and the verdicts find their rows by a digest of the text. A ``sieve`` spares most of the
+    good rows the shuffle.
+    """
+    digest = F.unhex(F.md5(whole_text()))
+    verdicts = _judged(docs, rules, digest.alias("digest"))
+    rejected = store(verdicts.where("NOT kept").select("digest", "group").distinct(), "rejected-texts")
+    rows = docs.select(F.struct("*").alias("row"), rules.group().alias("group"), computed_once(digest).alias("digest"))
+    good, suspects = sieve(rows, F.col("digest"), rejected.select("digest"))
+    judged = lookup(suspects, lookup_table(rejected.withColumn("kept", F.lit(False))), ["digest", "group"], "left")
+    return good.select("row.*").union(judged.where("kept IS NULL").select("row.*"))
 
 
 def group_quartiles(counted: DataFrame, rules: QualityRules) -> DataFrame:
-    """From rows of ``group`` and ``counts``, each group's map of ``quartiles`` for its signals and for ``n_words``."""
-    counts = F.col("counts")
-    values = {name: signal.of(counts) for name, signal in rules.signals.items()} | {"n_words": counts["n_words"]}
+    """From rows of ``group`` and ``counts``, each group's map of ``quartiles`` for its signals and their divisors."""
+    counts, key = F.col("counts"), ["group", "signal"]
+    values = {name: signal.of(counts) for name, signal in rules.signals.items()}
+    values |= {signal.whole: counts[signal.whole] for signal in rules.signals.values()}
     measured = counted.where(~rules.base_failed(counts)).withColumns(values)
     long_form = measured.unpivot("group", list(values), "signal", "value")
-    sketches = store(quantile_sketch.sketch(long_form, ["group", "signal"], F.col("value")), "quality-sketches")
-
-    scope = F.expr("explode(transform(sequence(0, size(group)), width -> slice(group, 1, width)))")
-    merged = quantile_sketch.merge(sketches.withColumn("scope", scope), ["scope", "signal"])
-    by_scope = (
-        quantile_sketch.quantiles(merged, ["scope", "signal"], {"lower": 0.25, "median": 0.5, "upper": 0.75})
-        .groupBy("scope")
-        .agg(
-            F.max("count").alias("docs"),
-            F.expr("map_from_entries(collect_list(struct(signal, struct(lower, median, upper)))) AS quartiles"),
-        )
-        .where((F.col("docs") >= rules.min_group_docs) | (F.size("scope") == 0))
+    sketches = store(quantile_sketch.sketch(long_form, key, F.col("value")), "quality-sketches")
+
+    def shrunk(width: int) -> DataFrame:
+        own = sketches.withColumn("group", F.slice("group", 1, width))
+        if width:
+            prior = quantile_sketch.condensed(shrunk(width - 1), key, rules.prior_docs)
+            heirs = own.select(*key, F.slice("group", 1, width - 1).alias("wider")).distinct()
+            inherited = lookup(heirs, prior.withColumnRenamed("group", "wider"), ["wider", "signal"])
+            own = own.unionByName(inherited.drop("wider"))
+        return quantile_sketch.merge(own, key)
+
+    return (
+        quantile_sketch.quantiles(shrunk(len(rules.group_by)), key, {"lower": 0.25, "upper": 0.75})
+        .groupBy("group")
+        .agg(F.expr("map_from_entries(collect_list(struct(signal, struct(lower, upper)))) AS quartiles"))
     )
-    choices = lookup(sketches.select("group").distinct().withColumn("scope", scope), by_scope, "scope")
-    return choices.groupBy("group").agg(F.max_by("quartiles", F.size("scope")).alias("quartiles"))
 
 
-def _judged(counted: DataFrame, rules: QualityRules) -> DataFrame:
-    def verdict(found: Column) -> dict[str, Column]:
-        outliers, failed = _outliers(F.col("counts"), found["quartiles"], rules), rules.base_failed(F.col("counts"))
-        return {"base_failed": failed, "outliers": outliers, "kept": ~failed & (F.size(outliers) == 0)}
-
-    return attach(counted, lookup_table(group_quartiles(counted, rules)), {"group": F.col("group")}, verdict)
+def _judged(docs: DataFrame, rules: QualityRules, identity: Column) -> DataFrame:
+    texts = spread(docs.select("doc_id", "text", rules.group().alias("group")), "doc_id")
+    counted = store(texts.select(identity, "group", text_counts(valid_text()).alias("counts")), "text-counts")
+    quartiles = lookup_table(group_quartiles(counted, rules))
+    counts, failed = F.col("counts"), rules.base_failed(F.col("counts"))
+    return (
+        attach(counted, quartiles, {"group": F.col("group")}, fields("quartiles"))
+        .withColumn("outliers", computed_once(_outliers(counts, F.col("quartiles"), rules)))
+        .withColumns({"base_failed": failed, "kept": ~failed & (F.size("outliers") == 0)})
+    )
 
 
 def _outliers(counts: Column, quartiles: Column, rules: QualityRules) -> Column:
-    # A ratio over few words is noisy, so the fences widen for texts that are shorter than their group's median.
-    noise = F.sqrt(F.greatest(F.try_divide(quartiles["n_words"]["median"], counts["n_words"]), F.lit(1.0)))
-
     def is_outlier(name: str, signal: Signal) -> Column:
-        value, lower, upper = signal.of(counts), quartiles[name]["lower"], quartiles[name]["upper"]
+        value, lower, upper = map(F.sqrt, (signal.of(counts), quartiles[name]["lower"], quartiles[name]["upper"]))
+        length = F.least(counts[signal.whole], quartiles[signal.whole]["upper"])
+        noise = F.try_divide(F.lit(_COUNTING_NOISE), F.sqrt(length))
         excess = F.greatest(value - upper, lower - value) if signal.two_sided else value - upper
-        return excess > rules.fence_width * noise * F.greatest(upper - lower, F.lit(signal.least_spread))
+        return excess > rules.fence_width * F.hypot(upper - lower, noise)
 
     return F.array_compact(F.array(*(F.when(is_outlier(*named), named[0]) for named in rules.signals.items())))
 

@@ -32,3 +32,11 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, flo
     reached = F.sum("count").over(whole.orderBy("level")) / F.sum("count").over(whole)
     found = [F.min(F.when(F.col("reached") >= share, F.col("level"))).alias(name) for name, share in shares.items()]
     return sketches.withColumn("reached", reached).groupBy(*keys).agg(F.sum("count").alias("count"), *found)
+
+
+def condensed(sketches: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Each sketch as one of just ``size`` values, which lie at evenly spaced quantiles of it."""
+    whole = Window.partitionBy(*keys)
+    reached, total = F.sum("count").over(whole.orderBy("level")), F.sum("count").over(whole)
+    after, before = (F.floor(size * count / total + 0.5) for count in (reached, reached - F.col("count")))
+    return sketches.select(*keys, "level", (after - before).alias("count")).where("count > 0")

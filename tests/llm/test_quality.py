@@ -3,11 +3,12 @@
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from sparkmine.llm import quantile_sketch, queries
-from sparkmine.llm.quality import assess_quality, drop_low_quality
+from sparkmine.llm.quality import SIGNALS, QualityRules, assess_quality, drop_low_quality
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashes_untouched,
@@ -44,6 +45,43 @@ def test_generated_documents_are_counted_exactly_and_judged_like_their_labels(sp
         assert least <= np.mean([row.kept for label, row in judged if label == quality and not row.base_failed]) <= most
 
 
+def exact_quartiles(values: pd.Series, judged: pd.DataFrame) -> np.ndarray:
+    """For each document, the lower and upper quartile of its group's values together with those handed down to it."""
+
+    def quantiles(own, prior, shares=(np.arange(48) + 0.5) / 48):
+        return np.quantile(np.append(own, prior), shares, method="inverted_cdf")
+
+    by_lang = {lang: quantiles(own, quantiles(values, [])) for lang, own in values.groupby(judged.lang)}
+    groups = values.groupby([judged.lang, judged.source])
+    by_group = {group: quantiles(own, by_lang[group[0]], [0.25, 0.75]) for group, own in groups}
+    return np.array([by_group[group] for group in zip(judged.lang, judged.source)]).T
+
+
+@pytest.mark.parametrize("width", [4.0, 1.0])
+def test_verdicts_equal_those_from_exact_quantiles(spark, width):
+    docs = queries.read_documents(spark, data_dir("sf0.01"))
+    judged = assess_quality(docs, QualityRules(fence_width=width)).where("NOT base_failed").toPandas()
+    judged = judged.merge(pd.DataFrame(generated("documents")))
+    surely_kept, surely_rejected = np.ones(len(judged), bool), np.zeros(len(judged), bool)
+    for signal in SIGNALS.values():
+        ratios, whole = judged[signal.part] / judged[signal.whole], judged[signal.whole]
+        roots, (lower, upper) = np.sqrt(ratios.to_numpy()), np.sqrt(exact_quartiles(ratios, judged))
+        noise = 0.6745 / np.sqrt(np.minimum(whole.to_numpy(), exact_quartiles(whole, judged)[1]))
+        excess = np.maximum(roots - upper, lower - roots) if signal.two_sided else roots - upper
+        beyond = excess - width * np.hypot(upper - lower, noise)
+        sketch_error = quantile_sketch.RELATIVE_ERROR / 2 * (upper + width * (upper + lower + noise))
+        surely_kept &= beyond < -sketch_error
+        surely_rejected |= beyond > sketch_error
+    assert judged.kept[surely_kept].all() and not judged.kept[surely_rejected].any()
+    assert surely_rejected.sum() > 30 and np.mean(surely_kept | surely_rejected) > 0.85
+
+
+def test_a_value_on_a_fence_passes(spark):
+    rules = QualityRules(fence_width=0, signals={"symbols": SIGNALS["symbols"]}, group_by=())
+    docs = documents(spark, numbered([*map(prose, range(9)), f"{prose(9)} #"]))
+    assert rows_of(assess_quality(docs, rules).where("NOT kept"), "doc_id") == [(9,)]
+
+
 def test_odd_texts_and_exact_limits(spark):
     passage = prose(1, 15)
     at_limits = [prose(2, 19), prose(2, 20), *(f"{passage} {prose(3, n)} {passage}" for n in (69, 70))]
