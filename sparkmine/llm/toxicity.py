@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.llm.calibration import fit_logistic, sigmoid
-from sparkmine.llm.frames import derive, fields, store, uniform_draw
-from sparkmine.llm.words import Words, chunks, whole_text
+from sparkmine.llm.frames import derive, fields, share, store, uniform_draw
+from sparkmine.llm.words import Words, chunks, valid_text
+from sparkmine.operators.joins import total_bytes
 from sparkmine.parallelism import spread
 from sparkmine.workspace import measure
 
-MAX_SUMMED_PASSAGES = 10
-
 _SHINGLE_WORDS = 5
 _SKETCH_SIZE = 8
 _PASSAGE = pa.struct({"start": pa.int32(), "end": pa.int32(), "log_odds": pa.float64(), "p_value": pa.float64()})
@@ -37,14 +36,15 @@ _VERDICT = "score double, passages array<struct<start: int, end: int, log_odds:
 class ToxicitySettings:
     """How a model is fitted.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids, and at most ``max_words`` words
-    are kept; these two bound all that is broadcast or collected. The prior adds ``prior_docs`` documents to each word,
-    shared between the classes as the corpus is. A word counts only if it reaches ``min_log_odds`` and a
-    likelihood-ratio statistic of ``min_significance``. Every word, counted or not, pays the ``word_cost``.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. The prior adds ``prior_docs``
+    documents to each word, shared between the classes as the corpus is. Every word that reaches ``min_log_odds`` and a
+    likelihood-ratio statistic of ``min_significance`` counts. No word counts against toxicity beyond the ``word_cost``
+    that all pay, so friendly words cannot cancel an insult. A lexicon of more than ``max_lexicon_bytes``, which would be
+    too large to broadcast, raises an error.
     """
 
     max_examples: int = 200_000
-    max_words: int = 100_000
+    max_lexicon_bytes: int = 64 << 20
     prior_docs: float = 4.0
     min_log_odds: float = 1.0
     min_significance: float = 9.0
@@ -89,8 +89,11 @@ class ExtremeValueLaw:
         return -math.expm1(-math.exp(-self._normalized(score, n_words)))
 
     def evidence(self, scores: list[float], n_words: int) -> float:
-        """How surprising the best few segments of a text are together: the logarithm of 1 plus their surprisal."""
-        best = [self._normalized(score, n_words) for score in sorted(scores, reverse=True)[:MAX_SUMMED_PASSAGES]]
+        """How surprising the segments of a text are together: the logarithm of 1 plus their surprisal.
+
+        The best one, the best two and so on up to all are tried, and the most surprising of these sums counts.
+        """
+        best = [self._normalized(score, n_words) for score in sorted(scores, reverse=True)]
         surprisal = 0.0
         for count, total in enumerate(accumulate(best), 1):
             total += math.lgamma(count + 1)
@@ -120,6 +123,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 
     Null labels and ids are ignored, and an id with both labels counts as toxic. A text that is mostly a copy of an
     earlier one with the same label is left out, or the rare words of a much-copied text would pass for toxic.
+    Document rows that share an id are each an example with its label.
     Each example is scored for calibration as if it had not been counted. With no examples, every text scores 0.5.
     """
     examples = _distinct_examples(docs, labels, settings.max_examples)
@@ -128,39 +132,37 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     lexicon, *without_own = (
         Lexicon(tokens, words[name].to_numpy(), settings.word_cost) for name in ("log_odds", "less_clean", "less_toxic")
     )
+    shared = share(docs.sparkSession, without_own)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for label, texts in _by_label(batches):
-            lengths, segments = zip(*without_own[label].scan(texts))
+            lengths, segments = zip(*shared.value[label].scan(texts))
             scores = pa.array([[segment.score for segment in found] for found in segments], pa.list_(pa.float64()))
             yield pa.record_batch({"toxic": [label] * len(texts), "n_words": lengths, "scores": scores})
 
-    scanned = (
-        examples.mapInArrow(summarize, "toxic bigint, n_words bigint, scores array<double>")
-        .selectExpr(
-            "toxic",
-            "n_words",
-            "size(scores) AS segments",
-            "aggregate(scores, 0D, (total, score) -> total + score) AS total",
-            f"slice(sort_array(scores, false), 1, {MAX_SUMMED_PASSAGES}) AS best",
-        )
-        .toArrow()
-        .sort_by([("n_words", "ascending"), ("total", "ascending"), ("toxic", "ascending")])
-    )
-    law = _fit_law(scanned.filter(pc.equal(scanned["toxic"], 0)), settings.min_log_odds - settings.word_cost)
-    evidence = list(map(law.evidence, scanned["best"].to_pylist(), scanned["n_words"].to_pylist()))
-    return ToxicityModel(lexicon, law, *fit_logistic(np.array(evidence), scanned["toxic"].to_numpy()))
+    scanned = store(examples.mapInArrow(summarize, "toxic bigint, n_words bigint, scores array<double>"), "segments")
+    law = _fit_law(scanned.where("toxic = 0"), settings.min_log_odds - settings.word_cost)
+
+    @F.arrow_udf("double")
+    def evidence(scores: pa.Array, n_words: pa.Array) -> pa.Array:
+        return pa.array(map(law.evidence, scores.to_pylist(), n_words.to_pylist()), pa.float64())
+
+    points = scanned.select(evidence("scores", "n_words").alias("evidence"), "toxic").toArrow()
+    points = points.sort_by([("evidence", "ascending"), ("toxic", "ascending")])
+    return ToxicityModel(lexicon, law, *fit_logistic(points["evidence"].to_numpy(), points["toxic"].to_numpy()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0.01) -> DataFrame:
     """Add the ``score`` of each text, the probability that it is toxic, and its toxic ``passages``.
 
     These are all maximal segments whose ``p_value`` is at most ``significance``, with ``start`` and exclusive ``end``
-    in words. Only the text is read. Null and empty texts score like any text without a toxic word.
+    in words. Only the text is read. Null and empty texts score like any text without a toxic word, bytes that are not
+    UTF-8 count as U+FFFD, and every row is scored on its own, so repeated rows get equal scores.
     """
+    shared = share(docs.sparkSession, model)
 
     def judge(texts: pa.Array) -> pa.Array:
-        evidence, passages = [], []
+        model, evidence, passages = shared.value, [], []
         for n_words, segments in model.lexicon.scan(texts):
             evidence.append(model.law.evidence([segment.score for segment in segments], n_words))
             tested = [(*segment, model.law.p_value(segment.score, n_words)) for segment in segments]
@@ -168,7 +170,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
         scores = sigmoid(model.intercept + model.slope * np.array(evidence))
         return pa.StructArray.from_arrays([scores, pa.array(passages, pa.list_(_PASSAGE))], ["score", "passages"])
 
-    return derive(docs, F.arrow_udf(judge, _VERDICT)(whole_text()), fields("score", "passages"))
+    return derive(docs, F.arrow_udf(judge, _VERDICT)(valid_text()), fields("score", "passages"))
 
 
 def maximal_segments(scores: np.ndarray) -> list[Segment]:
@@ -212,7 +214,7 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     # Draws that are far too high to be among the lowest are dropped first, so that one task sees few rows.
     draw = uniform_draw(F.col("doc_id"))
     sample = marks.where(draw * seen["n"] < 2 * max_examples + 100).orderBy(draw).limit(max_examples)
-    labelled = spread(docs.select("doc_id", whole_text().alias("text")), "doc_id").join(F.broadcast(sample), "doc_id")
+    labelled = spread(docs.select("doc_id", valid_text().alias("text")), "doc_id").join(F.broadcast(sample), "doc_id")
     sketch = F.arrow_udf(_sketches, "array<bigint>")("text")
     sketched = store(labelled.withColumn("sketch", sketch), "toxicity-examples")
     originals = (
@@ -266,22 +268,23 @@ def _word_log_odds(examples: DataFrame, settings: ToxicitySettings) -> pa.Table:
         is_toxic = f"{clean} >= 0 AND {odds} >= {settings.min_log_odds} AND {statistic} >= {settings.min_significance}"
         return f"if({is_toxic}, {odds}, 0)"
 
-    return (
-        counts.selectExpr(
-            "token",
-            f"{log_odds('toxic', 'clean')} AS log_odds",
-            f"{log_odds('toxic', 'clean - 1')} AS less_clean",
-            f"{log_odds('toxic - 1', 'clean')} AS less_toxic",
-        )
-        .where("log_odds > 0 OR less_clean > 0")
-        .orderBy(F.desc("log_odds"), "token")
-        .limit(settings.max_words)
-        .toArrow()
+    lexicon = counts.selectExpr(
+        "token",
+        f"{log_odds('toxic', 'clean')} AS log_odds",
+        f"{log_odds('toxic', 'clean - 1')} AS less_clean",
+        f"{log_odds('toxic - 1', 'clean')} AS less_toxic",
     )
+    lexicon, size = measure(lexicon.where("log_odds > 0 OR less_clean > 0"), bytes=total_bytes(lexicon))
+    if size["bytes"] > settings.max_lexicon_bytes:
+        raise ValueError(f"The lexicon takes {size['bytes']} bytes; raise min_significance or max_lexicon_bytes")
+    return lexicon.toArrow()
 
 
-def _fit_law(clean: pa.Table, lowest_score: float) -> ExtremeValueLaw:
+def _fit_law(clean: DataFrame, lowest_score: float) -> ExtremeValueLaw:
     """Fit the exponential tail above the lowest possible score, starting from one imagined segment with excess 1."""
-    words, segments, total = (clean[name].to_numpy().sum() for name in ("n_words", "segments", "total"))
-    decay = float((segments + 1) / (total - segments * lowest_score + 1))
+    # Decimals add up to the same total in any order.
+    per_text = "cast(aggregate(scores, 0D, (total, score) -> total + score) AS decimal(28, 12))"
+    sums = clean.selectExpr("sum(n_words)", "sum(size(scores))", f"sum({per_text})").first()
+    words, segments, total = (float(value or 0) for value in sums)
+    decay = (segments + 1) / (total - segments * lowest_score + 1)
     return ExtremeValueLaw(math.log((segments + 1) / (words + 1)) + decay * lowest_score, decay)

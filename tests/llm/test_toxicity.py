@@ -4,6 +4,7 @@ import itertools
 import random
 import shutil
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from tests.llm.support import (
     generated,
     numbered,
     prose,
+    with_broken_bytes,
     with_clashes,
 )
 from tests.support import data_dir, frame
@@ -54,6 +56,12 @@ def test_evidence_grows_with_passages_and_shrinks_with_length():
     assert rising[0] == 0 and all(a < b for a, b in itertools.pairwise(rising))
 
 
+def test_every_further_strong_passage_adds_evidence():
+    law = ExtremeValueLaw(log_rate=-5.0, decay=1.0)
+    rising = [law.evidence([12.0] * passages, 5_000) for passages in (1, 10, 11, 50, 200)]
+    assert all(a < b for a, b in itertools.pairwise(rising))
+
+
 def test_accuracy_on_held_out_documents(spark):
     found = by_id(queries.toxicity_scores(spark, data_dir("sf0.1")))
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in found.items())
@@ -97,8 +105,32 @@ def test_every_passage_of_a_long_text_is_found_and_clean_texts_are_left_alone(sp
     assert_clashes_untouched(scored)
 
 
+def test_log_odds_and_scores_equal_a_plain_computation(spark):
+    rng = random.Random(3)
+    texts = [" ".join([prose(n, 20), *rng.sample(INSULTS, 2 * (n % 4 == 0) + (n % 50 == 1))]) for n in range(200)]
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n in range(len(texts))], LABELS)
+    model = fit_toxicity(with_broken_bytes(documents(spark, numbered(texts))), labels)
+
+    holders = Counter((word, n % 4 == 0) for n, text in enumerate(texts) for word in set(text.split()))
+    share = (sum(count for (_, toxic), count in holders.items() if toxic) + 1) / (holders.total() + 2)
+    log_odds = {w: np.log((holders[w, True] / share + 4) / (holders[w, False] / (1 - share) + 4)) for w in INSULTS}
+    lexicon = dict(zip(model.lexicon.tokens.to_pylist(), model.lexicon.log_odds))
+    assert {word: value for word, value in lexicon.items() if value} == pytest.approx(log_odds)
+
+    probes = ["zxqy", "a wqzk b c jxpv d", "kqyw " + "word " * 90 + "zxqy zxqy", "nothing here"]
+    scored = score_toxicity(with_broken_bytes(documents(spark, numbered(probes) * 2)), model, significance=1)
+    for doc_id, score, passages in rows_of(scored, "doc_id", "score", "passages"):
+        scores = [log_odds.get(word, 0) - 0.05 for word in [*probes[doc_id].split(), "broken"]]
+        segments = plain_segments(scores)
+        assert [passage[:3] for passage in passages] == list(map(pytest.approx, segments))
+        evidence = model.law.evidence([segment[2] for segment in segments], len(scores))
+        assert score == pytest.approx(1 / (1 + np.exp(-model.intercept - model.slope * evidence)))
+    assert scored.count() == 2 * len(probes)
+
+
 def test_the_bounds_on_the_model_hold(training):
-    assert len(fit_toxicity(*training, ToxicitySettings(max_words=2)).lexicon.tokens) == 2
+    with pytest.raises(ValueError, match="lexicon takes"):
+        fit_toxicity(*training, ToxicitySettings(max_lexicon_bytes=100))
     assert len(fit_toxicity(*training, ToxicitySettings(max_examples=3)).lexicon.tokens) == 0
 
 
