@@ -16,7 +16,8 @@ from sparkmine.functions.reuse import bind
 from sparkmine.llm.pii.arrays import running
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
-CONTEXT_CHARS = 32
+CONTEXT_CHARS = 64
+CUE_REACH_WORDS = 5
 
 # Words that announce each kind, in English, German, French and Spanish.
 CUES = {
@@ -31,13 +32,15 @@ CUES = {
 # Words that announce a number or code that identifies a thing, not a person.
 IMPERSONAL_CUES = (
     "order|invoice|tracking|parcel|isbn|ean|sku|part|serial|ticket|ref|version|build|commit|sha1?|sha256|md5|checksum|"
-    "uuid|timestamp|date|pages|total|bestellung|rechnung|commande|facture|pedido|factura"
+    "uuid|timestamp|date|pages|total|doi|scores?|results?|years?|bestellung|rechnung|commande|facture|pedido|factura"
 )
 
 # Every generator needs one of these, so other texts are passed over after a single scan.
-_ANY_TRIGGER = r"[0-9@]|[\[(](?i:at)[\])]"
+_ANY_TRIGGER = r"[0-9@]|[\[(](?i:at)[\])]|:\p{XDigit}{0,4}+:"
 # Marks the ends of matches. Where the text has it already, it is swapped for another character that no pattern takes.
 _MARK, _STAND_IN = "\x01", "\x02"
+# A match that is judged has at least three characters, so this many matches and gaps cover the context.
+_CONTEXT_PIECES = 2 * (CONTEXT_CHARS // 3 + 1)
 
 
 @dataclass(frozen=True)
@@ -125,8 +128,13 @@ def features(candidate: Column) -> Column:
     def count(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern))
 
-    def announced_by(cues: str) -> Column:
-        return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{cues})(?!\p{{L}})")
+    def announced_by(cues: str, rivals: str) -> Column:
+        """A cue reaches over any figures and a few words, unless a rival cue comes after it."""
+        cue, rival = (rf"(?<!\p{{L}})(?:{words})(?!\p{{L}})" for words in (cues, rivals))
+        return before.rlike(rf"(?iu){cue}\P{{L}}*+(?:(?!{rival})\p{{L}}++\P{{L}}*+){{0,{CUE_REACH_WORDS}}}+\z")
+
+    def for_kind(feature: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(F.when(kind == name, feature(CUES[name])) for name in KINDS))
 
     format_features = [
         *(kind == name for name in KINDS),
@@ -143,10 +151,11 @@ def features(candidate: Column) -> Column:
         value.rlike(r"\p{L}{2}$"),
         value.rlike(r"^(?:(?:19|20)\d\d\D[01]\d\D[0-3]\d|[0-3]?\d\D[0-3]\d\D(?:19|20)?\d\d)$"),
         value.rlike(r"^\d{1,3}(?:[ .]\d{3})++$"),
+        value.rlike(r"^(?:(?:1[5-9]|20)\d\d(?:\D|$))++$"),
     ]
     context_features = [
-        F.coalesce(*(F.when(kind == name, announced_by(CUES[name])) for name in KINDS)),
-        announced_by(IMPERSONAL_CUES),
+        for_kind(lambda cues: announced_by(cues, IMPERSONAL_CUES)),
+        for_kind(lambda cues: announced_by(IMPERSONAL_CUES, cues)),
         before.rlike(r"""[=:] ?["']$"""),
         before.rlike(r"(?:(?<![#$])[#$€£] ?|\d[.,:/-])$"),
         after.rlike(r"^(?:[.,:/-]\d| ?(?:€|(?:EUR|USD|km|kg|bytes)\b))"),
@@ -158,13 +167,18 @@ def _matches(pieces: Column) -> Column:
     """The matches of a text that is cut into gaps and matches in turn. Running lengths give their positions."""
     places = F.filter(F.sequence(F.lit(0), F.size(pieces) - 1), lambda place: place % 2 == 1)
 
+    def context(near_end: Callable[[Column, Column], Column], start: Column, stop: Column) -> Column:
+        width = F.lit(CONTEXT_CHARS)
+        nearby = F.transform(F.slice(pieces, start + 1, stop - start), lambda piece: near_end(piece, width))
+        return near_end(F.array_join(nearby, ""), width)
+
     def match(ends: Column, place: Column) -> Column:
         return F.struct(
             ends[place - 1].alias("start"),
             ends[place].alias("end"),
             pieces[place].alias("value"),
-            F.right(pieces[place - 1], F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(pieces[place + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+            context(F.right, F.greatest(place - _CONTEXT_PIECES, F.lit(0)), place).alias("before"),
+            context(F.left, place + 1, place + 1 + _CONTEXT_PIECES).alias("after"),
         )
 
     ends = bind(F.transform(pieces, lambda piece: F.length(piece)), lambda lengths: running(lengths, operator.add))

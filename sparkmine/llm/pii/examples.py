@@ -14,7 +14,7 @@ from sparkmine.functions.literals import constant
 from sparkmine.functions.reuse import computed_once
 from sparkmine.llm.pii.candidates import digits_of, luhn_remainder
 
-# The placeholders of a format and what they stand for. A final "!" is a Luhn check digit.
+# The placeholders of a format or a lead and what they stand for. A final "!" is a Luhn check digit.
 ALPHABETS = {
     "#": string.digits,
     "%": string.hexdigits[:16],
@@ -35,8 +35,9 @@ class Recipe:
 
 _PLAIN = ("", "and then ", "see ", "it was. ", "und die ", "pour le ", "de la ", "| ", "(", "as follows: ")
 _ENDINGS = ("", " and so on", ". Then", ", which", ") or", "\nNext", " | ", '"', "!")
-_THINGS = ("order ", "Invoice no. ", "tracking: ", "serial ", "ticket #", "Bestellung ", "facture ", "pedido ", "Ref: ")
-_CALLS = ("Tel. ", "call me on ", "Phone: ", "mobile ", "Telefon: ", "téléphone : ", "móvil ")
+_THINGS = ("order ", "Invoice no. ", "tracking: ", "serial ", "ticket ", "Bestellung ", "facture ", "pedido ", "Ref: ")
+_CALLS = ("Tel. ", "call me on ", "Phone: ", "mobile ", "Telefon: ", "téléphone : ", "móvil ", "fax ####### or ")
+_LISTS = ("years ", "Score: ", "1 2 3 ")
 _LOGINS = ('token = "', "password: ", "API_KEY=", "Bearer ", "secret: '", "the key is ")
 
 _CARDS = ("4##############!", "5### #### #### ###!", "####-####-####-###!", "37## ###### ####!", "####.####.####.###!")
@@ -67,13 +68,16 @@ RECIPES = (
     Recipe(None, ("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "##-###", "######"), _PLAIN),
     Recipe(None, ("##.##", "#.########", "0.################", "# ### ###", "##.###.###.###"), (*_PLAIN, "$", "€ ")),
     Recipe(None, ("1##.##.2#.##", "##.1##.1##.1##", "#.##.####", "## ## ##"), (*_PLAIN, "version ")),
+    Recipe(None, ("201# 201# 202# 202#", "19##-19##-20##-20##", "19## 19## 20##", "20##/20##"), _PLAIN + _LISTS),
+    Recipe(None, ("1# ## ## ## ##", "4# ## ## ##", "7 ## ## ### ###", "9# ### ## ###"), _PLAIN + _LISTS),
+    Recipe(None, ("#######.#######", "######", "####-####", "0##-#####"), ("doi:10.####/", "10.####/", "v#.#.", "p#-")),
     Recipe(None, ("1#:3#:0#", "#:##:##", "~~~~~@#.#.##", "~~~~@#.##"), _PLAIN),
     Recipe(None, _DIGESTS, (*_PLAIN, "commit ", "sha256: ", 'uuid = "', "checksum=")),
     Recipe(None, ("~~~/~~~~~/20##/~~~~~~-~~~~", "~~~~~~_~~~~~~~_~~~~~~_v#", "~~~~~~~~~~~~~~~~~~~~~##"), _PLAIN),
 )
 
 
-def made_up_examples(spark: SparkSession, count: int = 4_000, seed: int = 42) -> DataFrame:
+def made_up_examples(spark: SparkSession, count: int = 5_000, seed: int = 42) -> DataFrame:
     """Sentences as ``text``, each with the ``spans`` (``kind``, ``start``, ``end``) of its personal data."""
 
     def choice(options: Column, *purpose: Column | str) -> Column:
@@ -84,15 +88,18 @@ def made_up_examples(spark: SparkSession, count: int = 4_000, seed: int = 42) ->
         list(map(asdict, RECIPES)), "array<struct<kind: string, formats: array<string>, leads: array<string>>>"
     )
     alphabets = constant({mark: list(letters) for mark, letters in ALPHABETS.items()}, "map<string, array<string>>")
-    marks = F.split(choice(F.col("recipe.formats"), "format"), "")
-    drawn = F.array_join(F.transform(marks, lambda mark, i: F.coalesce(choice(alphabets[mark], i), mark)), "")
+
+    def filled_in(field: str) -> Column:
+        marks = F.split(choice(F.col("recipe")[field], field), "")
+        return F.array_join(F.transform(marks, lambda mark, i: F.coalesce(choice(alphabets[mark], field, i), mark)), "")
+
     check_digit = F.pmod(-luhn_remainder(F.concat(digits_of(F.col("drawn")), F.lit("0"))), F.lit(10))
     span = "struct(recipe.kind, length(lead) AS start, length(lead) + length(value) AS end)"
     return (
         spark.range(count)
         .withColumn("recipe", computed_once(choice(recipes, "recipe")))
-        .withColumn("drawn", computed_once(drawn))
-        .withColumn("lead", choice(F.col("recipe.leads"), "lead"))
+        .withColumn("drawn", computed_once(filled_in("formats")))
+        .withColumn("lead", computed_once(filled_in("leads")))
         .withColumn("value", F.replace("drawn", F.lit("!"), check_digit.cast("string")))
         .select(
             F.concat("lead", "value", choice(F.lit(list(_ENDINGS)), "ending")).alias("text"),

@@ -8,8 +8,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkmine.llm import queries
+from sparkmine.llm.pii import candidates
+from sparkmine.llm.pii.candidates import KINDS
 from sparkmine.llm.pii.detector import find_personal_data, fit_detector, redact
 from sparkmine.llm.pii.examples import made_up_examples
 from tests.llm.support import (
@@ -70,7 +73,8 @@ def test_generated_documents(spark):
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in PLAIN_RULES)
         for kind, pattern in (("card", r"\b\d{16}\b"), ("secret", r'(?i)(?<=token = ")\w{40}')):
             labels += [f"{kind}:{match.start()}:{match.end()}" for match in re.finditer(pattern, doc["text"])]
-        assert set(row.spans.split(",")) - {""} == set(labels)
+        order = {label: (int(label.split(":")[1]), KINDS.index(label.split(":")[0])) for label in labels}
+        assert row.spans == ",".join(sorted(order, key=order.get))
 
 
 def test_certain_spans_equal_those_of_the_plain_patterns(spark, detector):
@@ -99,6 +103,8 @@ def test_accuracy_on_examples_that_were_not_fitted(spark, detector):
 def test_format_and_context_decide(spark, detector):
     cases = {
         "Please call me on 5550100199 tonight.": "Please call me on [PHONE] tonight.",
+        "Call 5550100199, 5550100198 or 5550100197.": "Call [PHONE], [PHONE] or [PHONE].",
+        "host dead:beef::cafe is up": "host [IP] is up",
         "Reach us at (555) 010-0199 or +1 (555) 010-0198.": "Reach us at [PHONE] or [PHONE].",
         "She paid with 1234 5678 9012 3456 online.": "She paid with [CARD] online.",
         "Write to jane [at] example [dot] org or josé@example.org!": "Write to [EMAIL] or [EMAIL]!",
@@ -110,11 +116,71 @@ def test_format_and_context_decide(spark, detector):
         "Your order 5550100199 has shipped, tracking: 1234567890123456.",
         "On 2024-03-17 at 12:30:05 it cost $1234.56, up 3.5% since 1990-2020.",
         "Fixed in commit 0123abcd4567ef890123abcd4567ef8901234567, version 2.10.1.",
+        "Results: 2019 2020 2021 2022",
+        "The scores were 10 20 30 40 50 as in doi:10.1145/3292500.3330701.",
+        "Call us about your order 5550100199.",
         "ISBN 9780000000002 has 1 250 000 readers.",
     ]
     assert redacted(spark, detector, [*cases, *harmless]) == [*cases.values(), *harmless]
 
 
+# Written by hand, apart from the recipes that the detector learns from. Braces mark the personal data.
+HANDWRITTEN = """
+If the boiler fails, phone the caretaker ({020 7946 0958}) before anyone else.
+My grandmother still answers on {555-010-4477}, mostly after lunch.
+Rückfragen bitte per Handy an {0171 5550123}.
+Vous pouvez joindre Camille au {01 99 00 12 34} jusqu'à midi.
+WhatsApp is easiest: {07700900123}.
+Front desk {(555) 010-3321}; night porter {(555) 010-3322}.
+The kiosk rejected my Mastercard {5555 5555 5555 4440} twice.
+Refund sent to {4000-0012-3456-7890} on Tuesday.
+Applicant's social security no. is {000-45-6789}, per the form.
+Please wire the deposit to {FR76 3000 6000 0112 3456 7890 189} by Friday.
+Konto: {NL00ABNA0417164300}
+Drop a line to {m.okafor (at) example (dot) net} if you are stuck.
+Her new address is {zoë.müller@example.de}, apparently.
+The laptop got {2001:db8::8a2e:370:7334} from the router.
+export DEPLOY_TOKEN={xk_9fQ2mVb7Lp0Zr4Tn8Wc1Yd6Hs3Ja5Ue}
+Authorization: Bearer {7hG2kLm9Qw4Rt6Yp1Zx8Cv3Bn5Md0Fs}
+The festival ran in 1998 2002 2006 2010 and then folded.
+Lottery draw: 12 19 23 38 44, bonus ball 7.
+The city grew from 482 000 to 1 204 500 inhabitants.
+See Smith et al., 10.1038/s41586-020-2649-2, for the method.
+Parcel 00340434161094 left the depot at 06:42:10.
+Kernel 5.15.0-1034 fixed it on 2023-11-04.
+Pi begins 3.14159265358979 and never ends.
+We shipped 1048576 rows in 86400 seconds.
+The md5 of the archive is 9e107d9d372bb6826bd81d3542a419d6.
+Quote invoice 2024-001873 in all letters.
+The war of 1914-1918 is covered on pages 220-247.
+Photos are in archive/holidays/2019/lisbon-day-two on the share.
+Use std::vector or install left-pad@1.3.0 instead.
+The summit lies at 46.558056, 7.835278.
+""".strip().splitlines()
+
+
+def test_accuracy_on_handwritten_sentences(spark, detector):
+    texts = [re.sub("[{}]", "", line) for line in HANDWRITTEN]
+    truth = {(n, value) for n, line in enumerate(HANDWRITTEN) for value in re.findall("{(.*?)}", line)}
+    rows = find_personal_data(documents(spark, numbered(texts)), detector).collect()
+    found = {(row.doc_id, row.text[span.start : span.end]) for row in rows for span in row.spans}
+    assert len(truth & found) >= 0.85 * max(len(truth), len(found)), (truth - found, found - truth)
+
+
+def test_candidates_see_their_whole_context_and_the_prefilter_hides_none(spark, monkeypatch):
+    rng = random.Random(8)
+    parts = [*" :.,é", "::", "dead", "a", "[AT]", "(dot)", "x" * 70] * 4 + ["@", "5550100", "DE00"]
+    docs = documents(spark, numbered(["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(600)]))
+    docs = docs.union(documents(spark, numbered(["::a " * 40], 600), 1))
+    filtered = rows_of(docs.select("doc_id", "text", candidates.candidates(F.col("text"))))
+    monkeypatch.setattr(candidates, "_ANY_TRIGGER", "")
+    assert rows_of(docs.select("doc_id", "text", candidates.candidates(F.col("text")))) == filtered
+    judged = [(text, span) for _, text, spans in filtered for span in spans if not span.certain]
+    width = candidates.CONTEXT_CHARS
+    assert len(judged) > 100
+    assert all((s.before, s.after) == (text[: s.start][-width:], text[s.end :][:width]) for text, s in judged)
+
+
 def test_redaction_merges_overlaps_and_keeps_all_else(spark, detector):
     cases = {
         "\ufeff😀 a@example.org\ufeff é\x01 b@example.org": "\ufeff😀 [EMAIL]\ufeff é\x01 [EMAIL]",
