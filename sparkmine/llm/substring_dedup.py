@@ -5,6 +5,7 @@ sees, and passes on only the first occurrence of each, packed into one block per
 window. A passage that is everywhere thus costs one entry per chunk of text. Spark brings the blocks of a bucket
 together and the count is finished there. The repeats travel in blocks too, to buckets of documents, where they merge
 into intervals. More buckets than ``max_fan_out`` are reached in several rounds, which keeps the blocks large.
+A shuffle has at most ``max_partitions``. Beyond that a partition is sorted by bucket, and its task takes one at a time.
 
 Windows are taken as equal if they agree in a 64-bit hash and in a first bucket that comes from an independent hash.
 That is expected to remove a window wrongly once in about 2 TB of text, and some 2,000 times in 100 TB.
@@ -14,7 +15,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from sparkmine.parallelism import partitions_for, spread
 
 TEXT_BYTES_PER_BUCKET = 8 << 20
 MAX_FAN_OUT = 4_096
+MAX_PARTITIONS = 65_536
 
 # A block without hashes lists windows that are known to be repeats already.
 _BLOCKS = "bucket int, size int, hashes binary, places binary"
@@ -39,7 +41,11 @@ _FIBONACCI_HASH = 0x9E3779B97F4A7C15
 
 
 def repeated_intervals(
-    docs: DataFrame, window_words: int = 20, bucket_bytes: int = TEXT_BYTES_PER_BUCKET, max_fan_out: int = MAX_FAN_OUT
+    docs: DataFrame,
+    window_words: int = 20,
+    bucket_bytes: int = TEXT_BYTES_PER_BUCKET,
+    max_fan_out: int = MAX_FAN_OUT,
+    max_partitions: int = MAX_PARTITIONS,
 ) -> DataFrame:
     """For each ``doc_id`` with a repeated window, the maximal intervals of words to be ``removed``.
 
@@ -57,9 +63,10 @@ def repeated_intervals(
     # A task that is run again must send every window the same way, so its chunks must not depend on arrival order.
     in_order = spread(texts, "doc_id").sortWithinPartitions("doc_id", "text")
     windows = in_order.mapInArrow(partial(_hash_texts, window_words, fan_outs[0]), _BLOCKS)
-    repeats = _gather(windows, fan_outs, _redeal_windows).mapInArrow(partial(_finish_count, fan_outs[0]), _BLOCKS)
+    gather = partial(_gather, fan_outs, min(math.prod(fan_outs), max_partitions))
+    repeats = gather(windows, _redeal_windows, partial(_finish_count, fan_outs[0]), _BLOCKS)
     merge = partial(_merge_repeats, window_words)
-    return _gather(repeats, fan_outs, _redeal_repeats).mapInArrow(merge, f"doc_id bigint, removed {_INTERVALS}")
+    return gather(repeats, _redeal_repeats, merge, f"doc_id bigint, removed {_INTERVALS}")
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFrame:
@@ -134,15 +141,27 @@ class _Count:
         yield _blocks(deal.document_buckets(self.repeats, parent), self.repeats)
 
 
-def _gather(blocks: DataFrame, fan_outs: list[int], redeal: Callable) -> DataFrame:
-    """Take blocks that have had their first round through the other rounds, into one partition per bucket."""
-    buckets = math.prod(fan_outs)
+def _gather(
+    fan_outs: list[int], partitions: int, blocks: DataFrame, redeal: Callable, finish: Callable, schema: str
+) -> DataFrame:
+    """Take blocks that have had their first round through the other rounds, and ``finish`` each bucket.
+
+    Before the last round a bucket is too large for a task, and is worked on in as many piles as it will be split into.
+    """
+
+    def per_pile(blocks: DataFrame, pile: Column, work: Callable, schema: str) -> DataFrame:
+        def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, members in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["pile"]):
+                yield from work(list(members))
+
+        dealt = blocks.withColumn("pile", pile).repartitionById(partitions, F.col("pile") % partitions)
+        return dealt.sortWithinPartitions("pile").mapInArrow(one_by_one, schema)
+
     for level, fan_out in enumerate(fan_outs[1:], 1):
-        tasks_per_bucket = math.prod(fan_outs[level:])
-        task = F.col("bucket") * tasks_per_bucket + F.pmod(F.spark_partition_id(), F.lit(tasks_per_bucket))
-        deal = _Round(buckets // tasks_per_bucket, fan_out)
-        blocks = blocks.repartitionById(buckets, task).mapInArrow(partial(redeal, deal), _BLOCKS)
-    return blocks.repartitionById(buckets, "bucket")
+        piles = math.prod(fan_outs[level:])
+        pile = F.col("bucket") * piles + F.pmod(F.spark_partition_id(), F.lit(piles))
+        blocks = per_pile(blocks, pile, partial(redeal, _Round(math.prod(fan_outs) // piles, fan_out)), _BLOCKS)
+    return per_pile(blocks, F.col("bucket"), finish, schema)
 
 
 def _hash_texts(window_words: int, fan_out: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,44 +178,37 @@ def _hash_texts(window_words: int, fan_out: int, batches: Iterator[pa.RecordBatc
             yield from count.blocks(deal.buckets(routes), deal)
 
 
-def _redeal_windows(deal: _Round, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if blocks := _all_rows(batches):
-        count, parent = _Count.of_blocks(blocks), blocks[0]["bucket"]
-        yield from count.blocks(deal.buckets(count.hashes, parent), deal, parent)
+def _redeal_windows(deal: _Round, blocks: list[dict]) -> Iterator[pa.RecordBatch]:
+    count, parent = _Count.of_blocks(blocks), blocks[0]["bucket"]
+    yield from count.blocks(deal.buckets(count.hashes, parent), deal, parent)
 
 
-def _finish_count(fan_out: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    repeats = _Count.of_blocks(_all_rows(batches)).repeats
+def _finish_count(fan_out: int, blocks: list[dict]) -> Iterator[pa.RecordBatch]:
+    repeats = _Count.of_blocks(blocks).repeats
     yield _blocks(_Round(1, fan_out).document_buckets(repeats), repeats)
 
 
-def _redeal_repeats(deal: _Round, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if blocks := _all_rows(batches):
-        repeats = _places(blocks)
-        yield _blocks(deal.document_buckets(repeats, blocks[0]["bucket"]), repeats)
+def _redeal_repeats(deal: _Round, blocks: list[dict]) -> Iterator[pa.RecordBatch]:
+    repeats = _places(blocks)
+    yield _blocks(deal.document_buckets(repeats, blocks[0]["bucket"]), repeats)
 
 
-def _merge_repeats(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_repeats(window_words: int, blocks: list[dict]) -> Iterator[pa.RecordBatch]:
     """Merge the repeated windows of each document where they overlap or touch."""
-    if blocks := _all_rows(batches):
-        repeats = _places(blocks)
-        repeats = repeats[_corpus_order(repeats)]
-        opens_document = np.append(True, repeats["doc_id"][1:] != repeats["doc_id"][:-1])
-        opens = opens_document | np.append(True, np.diff(repeats["start"]) > window_words)
-        bounds = [repeats["start"][opens], repeats["start"][np.roll(opens, -1)] + window_words]
-        offsets = np.flatnonzero(np.append(opens_document[opens], True))
-        removed = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(bounds, ["start", "end"]))
-        yield pa.record_batch({"doc_id": repeats["doc_id"][opens_document], "removed": removed})
+    repeats = _places(blocks)
+    repeats = repeats[_corpus_order(repeats)]
+    opens_document = np.append(True, repeats["doc_id"][1:] != repeats["doc_id"][:-1])
+    opens = opens_document | np.append(True, np.diff(repeats["start"]) > window_words)
+    bounds = [repeats["start"][opens], repeats["start"][np.roll(opens, -1)] + window_words]
+    offsets = np.flatnonzero(np.append(opens_document[opens], True))
+    removed = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(bounds, ["start", "end"]))
+    yield pa.record_batch({"doc_id": repeats["doc_id"][opens_document], "removed": removed})
 
 
 def _corpus_order(places: np.ndarray) -> np.ndarray:
     return np.lexsort((places["start"], places["doc_id"]))
 
 
-def _all_rows(batches: Iterator[pa.RecordBatch]) -> list[dict]:
-    return [block for batch in batches for block in batch.to_pylist()]
-
-
 def _places(blocks: list[dict]) -> np.ndarray:
     return np.concatenate([np.empty(0, _PLACE), *map(_unpack, blocks)])
 

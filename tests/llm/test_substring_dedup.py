@@ -42,13 +42,16 @@ def test_generated_documents_match_the_sql(spark):
     assert_same_table(queries.substring_dedup(spark, data_dir("sf0.01")).toArrow(), expected)
 
 
-@pytest.mark.parametrize("window, bucket_bytes, max_fan_out", [(8, 1 << 20, 4_096), (8, 1_500, 3), (1, 4_000, 4)])
-def test_intervals_do_not_depend_on_buckets_or_rounds(spark, window, bucket_bytes, max_fan_out):
+@pytest.mark.parametrize(
+    "window, bucket_bytes, max_fan_out, max_partitions",
+    [(8, 1 << 20, 4_096, 99), (8, 1_500, 3, 99), (1, 4_000, 4, 99), (8, 100, 20, 3)],
+)
+def test_intervals_do_not_depend_on_buckets_or_rounds(spark, window, bucket_bytes, max_fan_out, max_partitions):
     rng = random.Random(10)
     ids = [-(2**63), 2**63 - 1, *rng.sample(range(-(10**12), 10**12), 98)]
     rows = [(doc_id, " ".join(rng.choices("abcd", k=rng.randint(0, 200))), None, None) for doc_id in ids]
     rows += numbered([prose(1, 40)] * 50)
-    found = repeated_intervals(documents(spark, rows, 4), window, bucket_bytes, max_fan_out)
+    found = repeated_intervals(documents(spark, rows, 4), window, bucket_bytes, max_fan_out, max_partitions)
     assert {doc_id: row.removed for doc_id, row in by_id(found).items()} == plain_intervals(rows, window)
 
 
