@@ -16,10 +16,11 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import chain
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ MIN_STREAMS = 16
 
 MANIFEST = "manifest.json"
 _SEQUENCES_PER_READ = 1_024
+# The schemes that Spark and PyArrow spell differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _PACKED = "stream int, place bigint, n_tokens int, doc_ids array<bigint>, tokens binary"
 _INDEX = "slot bigint, sequence bigint, n_tokens int, doc_ids array<bigint>, crc32 bigint"
 
@@ -55,7 +58,7 @@ class TokenShards:
     @classmethod
     def open(cls, path: str) -> "TokenShards":
         """The complete shards at an absolute path or URI."""
-        files, folder = FileSystem.from_uri(path)
+        files, folder = _open_folder(path)
         with files.open_input_stream(f"{folder}/{MANIFEST}") as manifest:
             return cls(**json.loads(manifest.read()) | {"path": path})
 
@@ -72,7 +75,7 @@ class TokenShards:
     def read(self, start: int = 0, stop: int | None = None) -> Iterator[np.ndarray]:
         """The sequences of the slots from ``start`` up to ``stop``, in order, as the rows of successive matrices."""
         stop = self.sequences if stop is None else min(stop, self.sequences)
-        files, folder = FileSystem.from_uri(self.path)
+        files, folder = _open_folder(self.path)
         while start < stop:
             shard, place = divmod(start, self.sequences_per_shard)
             shard_stop = min(stop, (shard + 1) * self.sequences_per_shard)
@@ -112,7 +115,8 @@ def write_token_shards(
 ) -> TokenShards:
     """Tokenize all of ``docs`` and write the shards to ``path``, an absolute path or URI that must not exist yet.
 
-    Each row gives its tokens and then the ``separator``, so a null or empty text gives just that. Rows follow each
+    Each row gives its tokens and then the ``separator``, so a null or empty text gives just that. A special token that
+    a text spells out is encoded as ordinary characters, so only the end of a row gives a separator. Rows follow each
     other by a hash of their text and ``id_columns``; repeated rows are all written, side by side unless such a column
     tells them apart. A document may run on into the next sequences, and nothing is cut off: the last sequence of each
     stream is padded with separators. Another ``key`` gives the same sequences in another order.
@@ -121,13 +125,13 @@ def write_token_shards(
     that is run again writes the same bytes, and a file gets its name only once it is whole.
     """
     spark = docs.sparkSession
-    files, folder = FileSystem.from_uri(path)
+    files, folder = _open_folder(path)
     if files.get_file_info(folder).type != FileType.NotFound:
         raise FileExistsError(path)
     tokenizer = load_tokenizer(tokenizer_path)
+    if not any(token.special and token.content == separator for token in tokenizer.get_added_tokens_decoder().values()):
+        raise ValueError(f"The tokenizer has no special token {separator!r}")
     separator_id = tokenizer.token_to_id(separator)
-    if separator_id is None:
-        raise ValueError(f"The tokenizer has no token {separator!r}")
     dtype = "<u2" if max(tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
 
     pack = partial(_pack_stream, ByteBpe.shared(spark, tokenizer), sequence_length, separator_id, dtype)
@@ -148,6 +152,16 @@ def write_token_shards(
     return shards
 
 
+def arrow_uri(spark_uri: str) -> str:
+    """A URI as PyArrow wants it. Spark takes spaces and percent signs in a path literally."""
+    scheme, _, rest = spark_uri.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+
+
+def _open_folder(path: str) -> tuple[FileSystem, str]:
+    return (LocalFileSystem(), path) if path.startswith("/") else FileSystem.from_uri(arrow_uri(path))
+
+
 def _shard_name(shard: int) -> str:
     return f"shard-{shard:07d}.bin"
 
@@ -170,6 +184,7 @@ def _pack_stream(
 ) -> Iterator[pa.RecordBatch]:
     """Cut one stream into sequences. Between chunks, only the tokens and documents of an unfinished one are held."""
     bpe, stream, place = new_encoder(), None, 0
+    bpe.tokenizer.encode_special_tokens = True
     tokens, doc_ends, doc_ids = np.zeros(0, dtype), np.zeros(0, np.int64), pa.array([], pa.int64())
 
     def sequences(filled: int) -> pa.RecordBatch:
@@ -221,7 +236,7 @@ def write_shard(shards: TokenShards, batches: Iterator[pa.RecordBatch]) -> Itera
 
     An attempt that is cut short removes its own file, so it cannot replace the whole shard of another attempt.
     """
-    files, folder = FileSystem.from_uri(shards.path)
+    files, folder = _open_folder(shards.path)
     first = next(batches)
     shard = first["slot"][0].as_py() // shards.sequences_per_shard
     missing = min(shards.sequences_per_shard, shards.sequences - shard * shards.sequences_per_shard)

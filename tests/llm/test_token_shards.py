@@ -7,18 +7,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sparkmine.llm import queries
 from sparkmine.llm.feistel import Permutation
-from sparkmine.llm.token_shards import TokenShards, write_shard, write_token_shards
+from sparkmine.llm.token_shards import TokenShards, arrow_uri, write_shard, write_token_shards
 from tests.llm.support import ODD_TEXTS, documents, generated, numbered, prose, with_clashes
 from tests.support import data_dir
 
 LAYOUT = {"sequence_length": 64, "sequences_per_shard": 500}
-TEXTS = [*(text for text in ODD_TEXTS if "<|" not in (text or "")), *(prose(n, n) for n in range(1, 150))]
+TEXTS = [*ODD_TEXTS, *(prose(n, n) for n in range(1, 150))]
 ROWS = numbered(TEXTS) + [(None, "a repeated row", None, None)] * 3
 
 
@@ -26,6 +27,20 @@ def read_all(shards, start=0, stop=None):
     return np.concatenate(list(shards.read(start, stop)))
 
 
+def plain_slot(number, size, key):
+    """The Feistel network with cycle-walking, on one Python integer."""
+    half = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    while True:
+        left, right = divmod(number, half)
+        for round_no in range(8):
+            mixed = (right + xxhash.xxh64_intdigest(key.encode(), round_no)) % 2**64
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+                mixed = (mixed ^ mixed >> shift) * factor % 2**64
+            left, right = right, left ^ mixed % half
+        if (number := right * half + left) < size:
+            return number
+
+
 @pytest.fixture(scope="module")
 def shards(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("tokens") / "shards")
@@ -51,8 +66,9 @@ def test_the_permutation_mixes_well_at_any_size():
 
 def test_the_files_hold_every_document_exactly_once(spark, shards):
     tokenizer = Tokenizer.from_file(queries.default_tokenizer())
+    tokenizer.encode_special_tokens = True
     stored, index = read_all(TokenShards.open(shards.path)), shards.index(spark).orderBy("sequence").collect()
-    assert [row.slot for row in index] == Permutation(len(stored), shards.key).forward(np.arange(len(stored))).tolist()
+    assert [row.slot for row in index] == [plain_slot(number, len(stored), shards.key) for number in range(len(stored))]
     found, unfinished = [], []
     for row in index:
         assert row.crc32 == zlib.crc32(stored[row.slot])
@@ -81,7 +97,8 @@ def test_the_stride_is_fixed_and_reading_resumes_at_any_slot(shards):
 def test_only_the_key_changes_the_order(spark, configure, shards, tmp_path):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     docs = documents(spark, ROWS[::-1], 5)
-    other = write_token_shards(docs, f"file://{tmp_path}/new", queries.default_tokenizer(), "other", waves=1, **LAYOUT)
+    folder = f"file:{tmp_path}/new 100% shards"
+    other = write_token_shards(docs, folder, queries.default_tokenizer(), "other", waves=1, **LAYOUT)
     assert not np.array_equal(read_all(other), read_all(shards))
     unshuffled = (read_all(s)[Permutation(s.sequences, s.key).forward(np.arange(s.sequences))] for s in (shards, other))
     assert np.array_equal(*unshuffled)
@@ -89,6 +106,11 @@ def test_only_the_key_changes_the_order(spark, configure, shards, tmp_path):
         write_token_shards(docs, shards.path, queries.default_tokenizer())
 
 
+def test_paths_that_spark_takes_are_spelled_for_pyarrow():
+    assert arrow_uri("s3a://corpus/epoch 0") == "s3://corpus/epoch%200"
+    assert arrow_uri("hdfs://namenode:8020/a#b") == "hdfs://namenode:8020/a%23b"
+
+
 def test_an_attempt_that_is_cut_short_leaves_the_whole_shard_and_nothing_else(tmp_path):
     layout = TokenShards(str(tmp_path), 2, 1, sequences_per_shard=5, dtype="<u2", separator_id=0, key="")
     batches = [pa.record_batch({"slot": [slot], "tokens": [tokens]}) for slot, tokens in enumerate([b"ab", b"cd"])]
