@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def encode(docs: DataFrame, tokenizer_path: str, round_trip: bool = False, leaf_
 
     The ids equal those of the tokenizer's ``encode`` without added special tokens, padding or truncation. Null and
     empty texts have no tokens. Every row gives one row, repeated rows too, and ``doc_id`` plays no part. Only texts of
-    over ``leaf_chars`` bytes are shuffled, and equal ones among them are encoded once.
+    over ``leaf_chars`` bytes are shuffled, and equal ones among them are encoded once, as are copies in one batch.
     """
     new_encoder = ByteBpe.shared(docs.sparkSession, load_tokenizer(tokenizer_path))
     outputs = {"token_ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
@@ -43,7 +44,8 @@ def encode(docs: DataFrame, tokenizer_path: str, round_trip: bool = False, leaf_
     @F.arrow_udf(result_type)
     def encode_whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = new_encoder()
-        return (result(bpe, bpe.encode(texts)) for texts in batches)
+        for texts in map(pc.dictionary_encode, batches):
+            yield result(bpe, bpe.encode(texts.dictionary)).take(texts.indices)
 
     @F.arrow_udf("array<int>")
     def encode_leaf(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
