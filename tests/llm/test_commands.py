@@ -20,6 +20,9 @@ CASES = {
     "shard": ("1", "shards", "shard = 0", 3),
     "encode": ("{tokenizer}", "", "size(token_ids) > 200", 2),
     "token-shards": ("{tokenizer} --length 8", "index/*", "slot = 0", 1),
+    "count-tokens": ("{tokenizer}", "", "n_tokens > 200", 2),
+    "compress": ("--parts 2 --entries 3", "codes", "error = 0", 3),
+    "whiten": ("", "", "whitened[0] > 1.2", 1),
 }
 
 

@@ -9,11 +9,9 @@ import pytest
 from sparkmine.llm import queries
 from sparkmine.llm.embedding_dedup import MAX_DEALS, CollisionSearch, embedding_groups
 from sparkmine.llm.queries_sql import EMBEDDING_GROUPS
-from tests.llm.support import with_clashes
+from tests.llm.support import EMBEDDINGS, smallest_reachable, with_clashes
 from tests.support import arrow_table, assert_same_table, frame, rows_of, run_sql
 
-EMBEDDINGS = "vec_id bigint, embedding array<double>, label int"
-
 
 def turned(rng, vector, cosine):
     """A vector at the given cosine from a unit vector."""
@@ -45,7 +43,15 @@ def crowded_dir(tmp_path_factory):
 def test_the_query_matches_brute_force(spark, crowded_dir):
     expected = run_sql(EMBEDDING_GROUPS, crowded_dir)
     assert max(expected["n_links"].to_pylist()) > 40
-    assert_same_table(queries.embedding_dedup(spark, crowded_dir).toArrow(), expected)
+    found = queries.embedding_dedup(spark, crowded_dir)
+    assert_same_table(found.toArrow(), expected)
+
+    table = pq.read_table(f"{crowded_dir}/embeddings.parquet").sort_by("vec_id")
+    units, labels = np.array(table["embedding"].to_pylist()), table["label"].to_numpy()
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.98) & (labels == labels[:, None]) & ~np.eye(len(units), dtype=bool)
+    groups = smallest_reachable(range(len(units)), np.argwhere(linked).tolist())
+    assert rows_of(found) == [(n, links, groups[n], groups[n] == n) for n, links in enumerate(linked.sum(axis=1))]
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

@@ -32,6 +32,17 @@ def assert_balanced(rows, max_copies=3):
     assert abs(sum(row.size * row.copies for row in rows) - target) <= max(row.size for row in rows) / 2
 
 
+def plain_rates(rows, max_copies=3):
+    """The rates of one source, with the tilt found by bisection alone."""
+    low, high = -50.0, 50.0
+    for _ in range(100):
+        tilt = (low + high) / 2
+        rates = [math.exp(min(tilt * row.size, math.log(max_copies))) for row in rows]
+        is_short = sum(row.size * rate for row, rate in zip(rows, rates)) < rows[0].target
+        low, high = (tilt, high) if is_short else (low, tilt)
+    return rates
+
+
 def test_generated_documents(spark):
     docs = {doc["doc_id"]: doc for doc in generated("documents")}
     mix = queries.source_mix(spark, data_dir("sf0.01"))
@@ -45,6 +56,7 @@ def test_generated_documents(spark):
         assert rows[0].source_size == sum(row.size for row in rows)
         assert rows[0].target == pytest.approx(total * weights[source] / sum(weights.values()))
         assert_balanced(rows)
+        assert [row.rate for row in rows] == pytest.approx(plain_rates(rows), abs=2e-3)
     assert_native(plan_of(mix))
 
 

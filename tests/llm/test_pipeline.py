@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from sparkmine.llm import queries
 from sparkmine.workspace import write_table
-from tests.llm.support import ODD_TEXTS, by_id, documents, numbered, prose, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, documents, numbered, prose, with_broken_bytes, with_clashes
 from tests.support import data_dir
 
 QUERIES = [
@@ -24,6 +24,7 @@ QUERIES = [
     queries.substring_dedup,
     queries.training_shards,
     queries.bpe_round_trip,
+    queries.token_counts,
     corpus_pipeline.run,
 ]
 
@@ -58,8 +59,9 @@ def test_each_stage_applies_its_operator_to_what_the_last_one_kept(spark, tmp_pa
 
 
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
-    rows = numbered(ODD_TEXTS) + [(50, prose(1), None, None)] * 2 + [(None, prose(2), "en", None)]
-    *_, encoded = run_stages(spark, with_clashes(documents(spark, rows), "kept", "spans", "size", "copies"), tmp_path)
+    docs = documents(spark, numbered(ODD_TEXTS) + [(50, prose(1), None, None)] * 2)
+    docs = docs.union(with_broken_bytes(documents(spark, [(None, prose(2), "en", None)], 1)))
+    *_, encoded = run_stages(spark, with_clashes(docs, "kept", "spans", "size", "copies"), tmp_path)
     assert Counter(row.doc_id for row in encoded.collect()) == {len(ODD_TEXTS) - 1: 1, 50: 3, None: 3}
 
 

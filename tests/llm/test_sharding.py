@@ -1,9 +1,11 @@
 """Rendezvous sharding: shares, movement, and the written files."""
 
+import math
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -25,6 +27,20 @@ def assert_gapless_in_key_order(rows):
         assert keys == sorted(keys)
 
 
+def plain_shard(key, weights):
+    key_hash = 42 if key is None else xxhash.xxh64_intdigest(str(key).encode(), 42)
+    seed = xxhash.xxh64_intdigest(key_hash.to_bytes(8, "little"), 42)
+    draws = {n: ((xxhash.xxh64_intdigest(n.to_bytes(4, "little"), seed) >> 12) + 0.5) / 2**52 for n in weights}
+    return max((math.log(draws[shard]) / weight, shard) for shard, weight in weights.items())[1]
+
+
+@pytest.mark.parametrize("weights", [equal_weights(40), {3: 1.0, 7: 2.5, 9: 0.5}, {1: math.inf, 2: math.inf, 5: 1.0}])
+def test_the_highest_score_wins_and_of_equal_ones_the_higher_shard(spark, weights):
+    keys = spark.range(-500, 500).select(F.nullifzero("id").alias("key"))
+    placed = rows_of(keys.withColumn("shard", rendezvous_shard(F.col("key"), weights)))
+    assert placed == [(key, plain_shard(key, weights)) for key, _ in placed]
+
+
 def test_generated_documents(spark):
     found = by_id(queries.rendezvous_shards(spark, data_dir("sf0.01")))
     texts = {doc["doc_id"]: doc["text"].encode() for doc in generated("documents")}
