@@ -3,6 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
+All stages take texts of any length whole and turn an empty table into an empty one. All but the last return the columns
+that they were given, further ones of any name included.
 """
 
 import argparse
@@ -21,28 +23,43 @@ from sparkmine.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive, or outliers in their language and source."""
+    """Drop the documents that are too short, too repetitive, or outliers in their language and source.
+
+    Null and empty texts go. A null language or source is a group like any other, and a text just on a fence stays.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of SimHash near duplicates."""
+    """Keep the first document of each group of SimHash near duplicates.
+
+    Null and empty texts form one group. Of repeated rows one stays, except that rows without an id all stay.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and keep ``n_chars``, where there is one, equal to the length of the text."""
+    """Replace personal data by tags, and keep ``n_chars``, where there is one, equal to the length of the text.
+
+    Every row stays, repeated ones too, and null and empty texts are unchanged. Overlapping spans share one tag.
+    """
     redacted = redact(docs, fit_detector(made_up_examples(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources have their target shares. Copies keep their ``doc_id``."""
+    """Drop and repeat documents until the sources have their target shares. Copies keep their ``doc_id``.
+
+    Texts without words go, null is the last source, and repeated rows all get the same number of copies.
+    """
     return mix_sources(docs, cycling_weights(docs, queries.SOURCE_WEIGHTS), max_copies=queries.MAX_COPIES)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``doc_id`` and ``token_ids``, with digests by which the round trip can be verified."""
+    """Give each row's ``doc_id`` and ``token_ids``, with digests by which the round trip can be verified.
+
+    Every row gives one row, and null and empty texts have no tokens. The copies of a mix are encoded once.
+    """
     encoded = bpe.encode(docs.select("doc_id", "text"), queries.default_tokenizer(), round_trip=True)
     return encoded.select("doc_id", *queries.token_digests(), "token_ids")
 
@@ -56,7 +73,7 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def encoded_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table. Each result is written as Parquet and read again."""
     docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
@@ -64,9 +81,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the pipeline, and list the rows of the stored ``encoded_corpus`` with their token counts and digests."""
+    return encoded_corpus(spark, sf_dir).drop("token_ids")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("data_dir")
     parser.add_argument("output")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    encoded_corpus(build_session(), arguments.data_dir).write.parquet(arguments.output)
