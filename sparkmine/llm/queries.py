@@ -22,7 +22,7 @@ from sparkmine.llm.sharding import equal_weights, rendezvous_shard, write_shards
 from sparkmine.llm.simhash import simhash_groups
 from sparkmine.llm.substring_dedup import remove_repeated_passages
 from sparkmine.llm.token_counts import count_tokens
-from sparkmine.llm.token_shards import write_token_shards
+from sparkmine.llm.token_shards import TokenShards, write_token_shards
 from sparkmine.llm.toxicity import fit_toxicity, score_toxicity
 from sparkmine.llm.vector_codes import compress_vectors
 from sparkmine.llm.whitening import fit_whitening, whiten
@@ -146,8 +146,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token shards in training order, read them back, and list each slot with what it holds."""
-    path = qualified(spark, scratch_path(spark, "token-shards"))
-    shards = write_token_shards(read_documents(spark, data_dir), path, default_tokenizer())
+    shards = _token_shards(spark, data_dir)
     stored = shards.checksums(spark).withColumnRenamed("crc32", "stored_crc32")
     return (
         shards.index(spark)
@@ -165,6 +164,11 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shard_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token shards, and list each slot with just the CRC-32 of the bytes that are read back."""
+    return _token_shards(spark, data_dir).checksums(spark)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the text that they decode to."""
     return bpe.encode(_texts(spark, data_dir), default_tokenizer(), round_trip=True).select("doc_id", *token_digests())
@@ -218,6 +222,11 @@ def token_digests() -> list[Column]:
     ]
 
 
+def _token_shards(spark: SparkSession, data_dir: str) -> TokenShards:
+    path = qualified(spark, scratch_path(spark, "token-shards"))
+    return write_token_shards(read_documents(spark, data_dir), path, default_tokenizer())
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_documents(spark, data_dir).select("doc_id", "text"), "doc_id")
 

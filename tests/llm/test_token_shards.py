@@ -128,5 +128,7 @@ def test_generated_documents(spark):
     docs, slots = generated("documents", "sf0.001"), queries.training_shards(spark, data_dir("sf0.001")).collect()
     assert sorted(row.slot for row in slots) == list(range(len(slots)))
     assert all(row.intact and row.byte_offset == 4_096 * row.slot for row in slots)
+    checksums = queries.shard_checksums(spark, data_dir("sf0.001"))
+    assert dict(checksums.collect()) == {row.slot: row.stored_crc32 for row in slots}
     assert sum(row.n_tokens for row in slots) == sum(len(tokenizer.encode(doc["text"]).ids) + 1 for doc in docs)
     assert {int(n) for row in slots for n in row.doc_ids.split(",")} == {doc["doc_id"] for doc in docs}
