@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.jobs.text import find_related
 from sparkmine.operators.text import sketches, words
 from sparkmine.operators.text.features import hashing_tf, tfidf_vectors, vector_entries
 from sparkmine.parallelism import spread
-from sparkmine.sources.tables import read_table
+from sparkmine.sources.tables import read_table, table_path
+from sparkmine.workspace import scratch_path
+
+RELATED_DOCUMENTS = 10
 
 
 def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +60,11 @@ def hashed_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.withColumnRenamed("value", "tfidf")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of each review's ten most closely related reviews, by the cosine of their TF-IDF vectors."""
+    return find_related(spark, table_path(data_dir, "review_texts"), RELATED_DOCUMENTS, scratch_path(spark, "related"))
+
+
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct words, overall and per star rating, for sizing the feature space."""
     return sketches.vocabulary_sizes(review_documents(spark, data_dir), "stars")
