@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from sparkmine.jobs import clustering, itemsets, loads, ratings, salaries
+from sparkmine.jobs import clustering, itemsets, loads, ratings, salaries, text
 from sparkmine.jobs.rating_stores import RatingStore, SimilarityStore
 from sparkmine.operators.clustering.word_clusters import FEATURES
 from sparkmine.operators.ratings.als import AlsSettings
@@ -64,13 +64,23 @@ def _layouts(spark: SparkSession, args: Arguments) -> None:
 
 def _als(spark: SparkSession, args: Arguments) -> None:
     """Predict the test ratings by matrix factorization."""
-    settings = AlsSettings(args.rank, args.iterations, args.reg, args.seed)
-    print(*ratings.predict_with_als(spark, args.train, args.test, args.output, settings).error_report, sep="\n")
+    run = ratings.predict_with_als(spark, args.train, args.test, args.output, _als_settings(args))
+    print(*run.error_report, sep="\n")
+
+
+def _judge_als(spark: SparkSession, args: Arguments) -> None:
+    """Report the precision, recall and NDCG of the factorization's top-ten lists on the test ratings."""
+    run = ratings.judge_recommendations(spark, args.train, args.test, args.output, _als_settings(args))
+    print(*run.report, sep="\n")
+
+
+def _als_settings(args: Arguments) -> AlsSettings:
+    return AlsSettings(args.rank, args.iterations, args.reg, args.seed)
 
 
 def _train_als(spark: SparkSession, args: Arguments) -> None:
     """Train the matrix factorization and save it for later scoring."""
-    ratings.train_als(spark, args.train, args.model, AlsSettings(args.rank, args.iterations, args.reg, args.seed))
+    ratings.train_als(spark, args.train, args.model, _als_settings(args))
 
 
 def _update_als(spark: SparkSession, args: Arguments) -> None:
@@ -114,6 +124,11 @@ def _cluster_documents(spark: SparkSession, args: Arguments) -> None:
     run.report.orderBy("cluster_id").show(args.k, truncate=False)
 
 
+def _related(spark: SparkSession, args: Arguments) -> None:
+    """List for every document the K others whose TF-IDF vectors are closest to its own."""
+    text.find_related(spark, args.corpus, args.k, args.output)
+
+
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load the delivered files that a table does not have yet, setting bad lines aside."""
     loads.load_files(spark, args.kind, args.input, args.table).lines.groupBy("status").count().show()
@@ -194,7 +209,11 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (counts, stats, layouts):
         subparser.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
 
-    for als in (command("als", _als, "train test output"), command("train-als", _train_als, "train model")):
+    for als in (
+        command("als", _als, "train test output"),
+        command("judge-als", _judge_als, "train test output"),
+        command("train-als", _train_als, "train model"),
+    ):
         als.add_argument("--rank", type=int, default=AlsSettings.rank)
         als.add_argument("--iterations", type=int, default=AlsSettings.max_iter)
         als.add_argument("--reg", type=float, default=AlsSettings.reg, help="regularization per rating")
@@ -224,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     command("cluster-words", _cluster_words, "corpus feature k iterations output")
     documents = command("cluster-documents", _cluster_documents, "corpus algorithm k iterations output")
     documents.add_argument("--features", type=int, help="hashed buckets; by default 15000, or 32 for a mixture")
+    command("related", _related, "corpus k output")
 
     command("load", _load, "kind input table")
     merge = command("merge-ratings", _merge_ratings, "feed batch store")

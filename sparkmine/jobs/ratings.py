@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmine.operators.ratings.als import AlsModel, AlsSettings, als_fit, fold_in_users, recommend_als
-from sparkmine.operators.ratings.evaluation import error_histogram, join_actuals
+from sparkmine.operators.ratings.evaluation import error_histogram, join_actuals, liked_businesses, ranking_quality
 from sparkmine.operators.ratings.graph import SimilarityGraph
 from sparkmine.operators.ratings.matrix import RatingMatrix
+from sparkmine.operators.ratings.recommendations import top_recommendations
 from sparkmine.operators.ratings.user_cf import NeighborRules, recommend_user_cf
 from sparkmine.sources import reports
 from sparkmine.sources.readers import read_ratings
 from sparkmine.sources.tables import RATING_FEED
-from sparkmine.workspace import materialize
+from sparkmine.workspace import materialize, write_table
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,14 @@ class PredictionRun:
     error_report: list[str]
 
 
+@dataclass(frozen=True)
+class RankingRun:
+    """What a job wrote to ``users`` and ``report`` under its output path."""
+
+    users: DataFrame
+    report: list[str]
+
+
 def predict_with_als(
     spark: SparkSession, train_path: str, test_path: str, output_path: str, settings: AlsSettings = AlsSettings()
 ) -> PredictionRun:
@@ -31,6 +40,25 @@ def predict_with_als(
     return _publish(recommend_als(train, test, settings), test, output_path, reports.ALS_HEADER)
 
 
+def judge_recommendations(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    output_path: str,
+    settings: AlsSettings = AlsSettings(),
+    n: int = 10,
+) -> RankingRun:
+    """Hold the factorization's lists of ``n`` businesses against those that the users liked in the test ratings."""
+    train = RatingMatrix.from_rows(read_ratings(spark, train_path))
+    likes = materialize(liked_businesses(read_ratings(spark, test_path), train))
+    judged = likes.select("user_id").distinct()
+    lists = top_recommendations(als_fit(train, settings), train.ratings, n, for_users=judged)
+    users = write_table(ranking_quality(lists, likes, n), f"{output_path}/users")
+    report = reports.ranking_report_lines(users, n)
+    reports.write_summary(spark, report, f"{output_path}/report")
+    return RankingRun(users, report)
+
+
 def train_als(spark: SparkSession, train_path: str, model_path: str, settings: AlsSettings = AlsSettings()) -> None:
     """Fit the factorization and save it, with the means to fall back on, for ``AlsModel.load``."""
     als_fit(RatingMatrix.from_rows(read_ratings(spark, train_path)), settings).save(model_path)

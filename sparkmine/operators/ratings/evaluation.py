@@ -1,4 +1,4 @@
-"""Scoring predictions against the true ratings."""
+"""Scoring predictions and recommendations against the true ratings."""
 
 from collections.abc import Mapping
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.numbers import round_score
 from sparkmine.operators.joins import lookup
-from sparkmine.operators.ratings.matrix import PAIR, USER, Profiles, valid_ratings
+from sparkmine.operators.ratings.matrix import PAIR, USER, Profiles, RatingMatrix, average_ratings, valid_ratings
 
 # Errors are counted in [0, 1), [1, 2), [2, 3), [3, 4) and from 4.
 ERROR_BUCKETS = [f"errors_{bucket}" for bucket in range(5)]
@@ -15,6 +15,8 @@ ERROR_BUCKETS = [f"errors_{bucket}" for bucket in range(5)]
 # Users with this many training ratings or more count as having a heavy history.
 HEAVY_HISTORY = 10
 
+LIKED_STARS = 4.0
+
 
 def absolute_error(prediction: str = "prediction") -> Column:
     """How far a prediction is from the row's ``stars``."""
@@ -53,3 +55,39 @@ def compare_by_history(test: DataFrame, means: Profiles, predictions: Mapping[st
     band = F.when(history.isNull(), "none").when(history < HEAVY_HISTORY, "light").otherwise("heavy")
     errors = (rmse(absolute_error(name)).alias(f"{name}_rmse") for name in predictions)
     return rows.groupBy(band.alias("band")).agg(F.count("*").alias("test_rows"), *errors)
+
+
+def liked_businesses(test: DataFrame, train: RatingMatrix) -> DataFrame:
+    """The test pairs that average ``LIKED_STARS`` or more, whose user has training ratings but not of this business."""
+    likes = lookup(average_ratings(test).where(F.col("stars") >= LIKED_STARS), train.ratings, PAIR, "anti")
+    return train.means.attach(likes, (USER,)).where("user_ratings > 0").select(*PAIR)
+
+
+def ranking_quality(recommended: DataFrame, likes: DataFrame, n: int) -> DataFrame:
+    """For each user with likes, how well their list of ``n`` ranked businesses meets them.
+
+    A row has the number ``liked``, the listed ``businesses``, their ``hits``, and ``precision``, ``recall`` and ``ndcg``.
+    """
+    marked = lookup(recommended, likes.withColumn("is_hit", F.lit(True)), PAIR, "left")
+    lists = marked.groupBy("user_id").agg(
+        F.expr("sort_array(collect_list(struct(rank_no, business_id, is_hit))) AS entries")
+    )
+
+    def gain(ranks: str) -> str:
+        return f"aggregate({ranks}, 0D, (total, rank_no) -> total + 1 / log2(rank_no + 1))"
+
+    return (
+        likes.groupBy("user_id")
+        .agg(F.count("*").alias("liked"))
+        .join(lists, "user_id", "left")
+        .withColumn("hit_ranks", F.expr("nvl(filter(entries, entry -> entry.is_hit).rank_no, array())"))
+        .selectExpr(
+            "user_id",
+            "liked",
+            "nvl(entries.business_id, array()) AS businesses",
+            "size(hit_ranks) AS hits",
+            f"size(hit_ranks) / {n} AS precision",
+            "size(hit_ranks) / liked AS recall",
+            f"{gain('hit_ranks')} / {gain(f'sequence(1, least({n}, liked))')} AS ndcg",
+        )
+    )

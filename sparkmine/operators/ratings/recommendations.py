@@ -26,9 +26,14 @@ SLAB_SIZE = 2_048
 LENGTH_MARGIN = 1e-9
 
 
-def top_recommendations(model: AlsModel, rated: DataFrame, n: int = 10, slab_size: int = SLAB_SIZE) -> DataFrame:
-    """``user_id``, ``rank_no``, ``business_id`` and ``score`` of the ``n`` best businesses that are not ``rated``."""
-    users = _vectors(model, USER)
+def top_recommendations(
+    model: AlsModel, rated: DataFrame, n: int = 10, slab_size: int = SLAB_SIZE, for_users: DataFrame | None = None
+) -> DataFrame:
+    """``user_id``, ``rank_no``, ``business_id`` and ``score`` of the ``n`` best businesses that are not ``rated``.
+
+    Every user of the model gets a list, unless a table ``for_users`` names those who should.
+    """
+    users = _vectors(model, USER) if for_users is None else lookup(_vectors(model, USER), for_users, "user_id", "semi")
     businesses = number_rows(_vectors(model, BUSINESS), [F.desc("length"), "business_id"], "place", start=0)
     businesses = businesses.withColumn("slab", F.floor(F.col("place") / slab_size))
     rated_places = lookup(rated, businesses.select("business_id", "slab", "place"), "business_id")

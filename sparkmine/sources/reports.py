@@ -60,6 +60,13 @@ def error_report_lines(histogram: DataFrame) -> list[str]:
     return [*(f"{ERROR_LABELS[row.bucket]}: {row.ratings}" for row in buckets), f"RMSE = {buckets[0].rmse}"]
 
 
+def ranking_report_lines(users: DataFrame, n: int) -> list[str]:
+    """The number of judged users, and the mean quality of their lists of ``n`` businesses."""
+    count, *means = users.agg(F.count("*"), *map(F.avg, ("precision", "recall", "ndcg"))).first()
+    labels = ("Precision", "Recall", "NDCG")
+    return [f"Users = {count}", *(f"{label}@{n} = {mean}" for label, mean in zip(labels, means))]
+
+
 def write_itemsets(ordered: DataFrame, path: str) -> None:
     """Write numbered itemsets as one line per size, like ``(a, b), (a, c)``, with an empty line between sizes.
 

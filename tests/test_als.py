@@ -249,3 +249,26 @@ def test_comparison_adds_up_to_each_recommenders_own_report(spark, folder):
     assert set(bands.index) == {"none", "light", "heavy"}
     assert bands.als_rmse["heavy"] < bands.baseline_rmse["heavy"]
     assert bands.als_rmse["none"] == approx(bands.baseline_rmse["none"], abs=0.3)
+
+
+def test_the_ranking_report_equals_a_plain_evaluation_of_the_best_lists(spark, folder, train, model):
+    rated = train.ratings.toPandas().groupby("user_id").business_id.agg(set)
+    stars = valid_ratings(read_table(spark, folder, "test_ratings")).toPandas().groupby(PAIR).stars.mean()
+    likes = {(user, name) for user, name in stars[stars >= 4].index if user in rated and name not in rated[user]}
+    scores = vectors(model, "user") @ vectors(model, "business").T
+    report = recommenders.als_ranking_report(spark, folder).collect()
+    assert sorted(row.user_id for row in report) == sorted({user for user, _ in likes})
+    for user, liked, businesses, *figures in report:
+        listed, best = businesses.split(","), scores.loc[user].drop(list(rated[user])).nlargest(10)
+        assert scores.loc[user, list(filter(None, listed))].tolist() == approx(best.tolist(), abs=1e-5)
+        hits = [rank for rank, business in enumerate(listed, 1) if (user, business) in likes]
+        gain, ideal = (sum(1 / np.log2(rank + 1) for rank in ranks) for ranks in (hits, range(1, min(10, liked) + 1)))
+        assert liked == sum(owner == user for owner, _ in likes)
+        assert figures == approx([len(hits), len(hits) / 10, len(hits) / liked, gain / ideal])
+
+
+def test_from_files_to_a_ranking_report(spark, tmp_path):
+    (tmp_path / "train").write_text("u,b,s\nu,a,5\nv,a,4\nv,b,5\n")
+    (tmp_path / "test").write_text("u,b,s\nu,b,5\nu,b,3\nu,a,5\nv,c,4\nnew,a,5\n")
+    main(["judge-als", f"{tmp_path}/train", f"{tmp_path}/test", f"{tmp_path}/out", "--iterations", "1"])
+    assert report_text(tmp_path / "out/report") == "Users = 2\nPrecision@10 = 0.05\nRecall@10 = 0.5\nNDCG@10 = 0.5\n"

@@ -117,8 +117,10 @@ OPEN_RESULTS = [
     recommenders.als_user_fold_in,
     recommenders.als_parameter_search,
     recommenders.als_top_recommendations,
+    recommenders.als_ranking_report,
     recommenders.recommender_comparison,
     itemsets.approx_frequent_itemsets,
+    text.similar_documents,
     text.approx_vocabulary_size,
     text.approx_frequent_words,
     document_clusters.document_kmeans,
