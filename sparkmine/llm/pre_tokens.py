@@ -1,14 +1,14 @@
-"""The pre-tokens of a byte-level BPE tokenizer inside a task: cutting texts into them, and a table of their lengths.
+"""The pre-tokens of a byte-level BPE tokenizer inside a task: cutting texts into them, and tables of their lengths.
 
 A pre-token is a run of letters, of digits or of other signs with at most one space before it, a run of white space, or
 an English contraction. No token reaches from one pre-token into the next.
 """
 
 import sys
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from sparkmine.llm.byte_bpe import bytes_and_bounds
@@ -16,6 +16,10 @@ from sparkmine.llm.byte_bpe import bytes_and_bounds
 # A key is two machine words: the bytes of a pre-token, and in the last byte their number.
 MAX_KEY_BYTES = 15
 
+_SLOT_BYTES = 17
+# What Python spends on an entry of a dictionary besides its characters.
+_ENTRY_BYTES = 100
+
 # What the splitting pattern of byte-level BPE joins to an apostrophe before it.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 # A letter, a digit and another sign. A character that continues none of them is white space.
@@ -79,35 +83,37 @@ class Splitter:
         return self._kinds[code_points]
 
 
-@dataclass(frozen=True)
 class LengthTable:
-    """A hash table with linear probing, from pre-tokens to their numbers of tokens, at 17 bytes a slot.
+    """A hash table with linear probing, from pre-tokens to their numbers of tokens, that is at most half full.
 
     A slot holds the pre-token itself and not a hash of it, so a lookup is never wrong. Length 0 marks a free slot.
     """
 
-    keys: np.ndarray
-    lengths: np.ndarray
+    def __init__(self, capacity: int) -> None:
+        slots = 2 << max(capacity - 1, 0).bit_length()
+        self.keys, self.lengths = np.zeros((2, slots), np.uint64), np.zeros(slots, np.uint8)
+        self.capacity, self.size = capacity, 0
 
     @classmethod
     def of(cls, pre_tokens: pa.Array, lengths: np.ndarray) -> "LengthTable":
-        """Fill at most half of a table with distinct pre-tokens of up to ``MAX_KEY_BYTES``.
+        """A table of just these pre-tokens."""
+        table = cls(len(pre_tokens))
+        table.add(pre_tokens, lengths)
+        return table
 
-        Those that come first get the slots that are probed first.
-        """
-        size = 2 << max(len(pre_tokens) - 1, 0).bit_length()
-        table, keys = cls(np.zeros((2, size), np.uint64), np.zeros(size, np.uint8)), _keys(pre_tokens)
-        waiting, slots = np.arange(len(pre_tokens)), table._home_slots(keys)
+    def add(self, pre_tokens: pa.Array, lengths: np.ndarray) -> None:
+        """Add distinct new pre-tokens of up to ``MAX_KEY_BYTES``. The first get the slots that are probed first."""
+        if self.size + len(pre_tokens) > self.capacity:
+            raise ValueError(f"The table holds only {self.capacity} pre-tokens")
+        keys = _keys(pre_tokens)
+        waiting, slots = np.arange(len(pre_tokens)), self._home_slots(keys)
         while len(waiting):
             wanted, firsts = np.unique(slots, return_index=True)
-            placed = firsts[table.lengths[wanted] == 0]
-            table.keys[:, slots[placed]] = keys[:, waiting[placed]]
-            table.lengths[slots[placed]] = lengths[waiting[placed]]
-            waiting, slots = np.delete(waiting, placed), (np.delete(slots, placed) + 1) % size
-        return table
-
-    def __len__(self) -> int:
-        return int(np.count_nonzero(self.lengths))
+            placed = firsts[self.lengths[wanted] == 0]
+            self.keys[:, slots[placed]] = keys[:, waiting[placed]]
+            self.lengths[slots[placed]] = lengths[waiting[placed]]
+            waiting, slots = np.delete(waiting, placed), (np.delete(slots, placed) + 1) % len(self.lengths)
+        self.size += len(pre_tokens)
 
     def get(self, pre_tokens: pa.Array) -> np.ndarray:
         """The number of tokens of each pre-token, or 0 if the table lacks it."""
@@ -126,6 +132,41 @@ class LengthTable:
         return (hashes >> (65 - len(self.lengths).bit_length())).astype(np.int64)
 
 
+class LengthCache:
+    """Remembers the lengths of pre-tokens in about ``max_bytes``, and starts afresh when these are used up.
+
+    Three quarters go to a ``LengthTable``, and the rest to a dictionary of the pre-tokens that are too long for one.
+    """
+
+    def __init__(self, max_bytes: int) -> None:
+        self._short = LengthTable(1 << (3 * max_bytes // (16 * _SLOT_BYTES)).bit_length())
+        self._long: dict[str, int] = {}
+        self._long_bytes, self._max_long_bytes = 0, max_bytes // 4
+
+    def get(self, pre_tokens: pa.Array) -> np.ndarray:
+        """The number of tokens of each pre-token, or 0 if it is not remembered."""
+        found, long = self._short.get(pre_tokens), np.flatnonzero(~fits_key(pre_tokens))
+        found[long] = [self._long.get(pre_token, 0) for pre_token in pre_tokens.take(long).to_pylist()]
+        return found
+
+    def add(self, pre_tokens: pa.Array, lengths: np.ndarray) -> None:
+        """Remember distinct pre-tokens that ``get`` did not know."""
+        is_short = fits_key(pre_tokens)
+        short, long = np.flatnonzero(is_short)[: self._short.capacity], pre_tokens.filter(~is_short)
+        if self._short.size + len(short) > self._short.capacity:
+            self._short = LengthTable(self._short.capacity)
+        if self._long_bytes > self._max_long_bytes:
+            self._long, self._long_bytes = {}, 0
+        self._short.add(pre_tokens.take(short), lengths[short])
+        self._long.update(zip(long.to_pylist(), lengths[~is_short].tolist()))
+        self._long_bytes += long.nbytes + _ENTRY_BYTES * len(long)
+
+
+def fits_key(pre_tokens: pa.Array) -> np.ndarray:
+    """Whether each pre-token is short enough for a ``LengthTable``."""
+    return pc.binary_length(pre_tokens).to_numpy() <= MAX_KEY_BYTES
+
+
 def _keys(pre_tokens: pa.Array) -> np.ndarray:
     """The two words of each key. A longer pre-token gets a size that no table holds."""
     data, bounds = bytes_and_bounds(pre_tokens)

@@ -13,7 +13,7 @@ import math
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
@@ -25,16 +25,14 @@ from tokenizers import Tokenizer
 
 from sparkmine.llm.byte_bpe import load_tokenizer
 from sparkmine.llm.frames import share, store
-from sparkmine.llm.pre_tokens import MAX_KEY_BYTES, LengthTable, Splitter
+from sparkmine.llm.pre_tokens import LengthCache, LengthTable, Splitter, fits_key
 from sparkmine.llm.words import chunks, valid_text, whole_text
 
 TABLE_ENTRIES = 1 << 17
-CACHE_BYTES = 32 << 20
+CACHE_BYTES = 48 << 20
 SUMMARIES_PER_MERGE = 64
 
-# What Python spends on a cached pre-token besides its characters.
-_CACHE_ENTRY_BYTES = 100
-_PRE_TOKENS_PER_CALL = 4_096
+_PRE_TOKENS_PER_CALL = 256
 _CHUNK_BYTES = 1 << 20
 _SUMMARY = "pre_token string, count bigint"
 
@@ -55,8 +53,7 @@ def frequent_lengths(
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"])):
             pre_tokens, counts = shared.value.split(texts)[0].values.value_counts().flatten()
-            tally = pa.record_batch({"pre_token": pre_tokens, "count": counts})
-            yield tally.filter(pc.less_equal(pc.binary_length(pre_tokens), MAX_KEY_BYTES))
+            yield pa.record_batch({"pre_token": pre_tokens, "count": counts}).filter(fits_key(pre_tokens))
 
     texts = docs.select(valid_text().alias("text"))
     summaries = texts.mapInArrow(lambda batches: _summarize(entries, tallies(batches)), _SUMMARY)
@@ -92,21 +89,14 @@ def count_tokens(
 
 
 class TokenCounter:
-    """The two tiers in one worker. ``encoded`` is the number of pre-tokens that got past both.
-
-    The cache has two generations. When the young one has taken half of ``cache_bytes`` it replaces the old one, so a
-    pre-token stays for as long as it keeps turning up.
-    """
+    """The two tiers in one worker. ``encoded`` is the number of pre-tokens that got past both."""
 
     def __init__(self, tokenizer: Tokenizer, table: LengthTable | None = None, cache_bytes: int = CACHE_BYTES) -> None:
         self.encoded = 0
         self._tokenizer, self._splitter, self._cache_bytes = tokenizer, Splitter(tokenizer), cache_bytes
-        self._table = table or LengthTable.of(pa.array([], pa.string()), np.empty(0))
+        self._table = table or LengthTable(0)
         specials = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
         self._special_pattern = "|".join(map(re.escape, reversed(specials))) or r"[^\s\S]"
-        self._young: dict[str, int] = {}
-        self._old: dict[str, int] = {}
-        self._young_bytes = 0
 
     def split(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """The pre-tokens of each text, and the number of special tokens between them."""
@@ -121,18 +111,21 @@ class TokenCounter:
         lengths = self._table.get(pre_tokens.values)
         missed = np.flatnonzero(lengths == 0)
         misses = pre_tokens.values.take(missed).dictionary_encode()
-        lengths[missed] = self._cached_lengths(misses.dictionary.to_pylist())[misses.indices.to_numpy()]
+        lengths[missed] = self._cached_lengths(misses.dictionary)[misses.indices.to_numpy()]
         return np.diff(np.append(0, np.cumsum(lengths))[pre_tokens.offsets]) + specials
 
-    def _cached_lengths(self, distinct: list[str]) -> np.ndarray:
-        if 2 * self._young_bytes > self._cache_bytes:
-            self._old, self._young, self._young_bytes = self._young, {}, 0
-        added = {pre_token: self._old.get(pre_token) for pre_token in distinct if pre_token not in self._young}
-        unknown = [pre_token for pre_token, length in added.items() if length is None]
-        self._young |= added | dict(zip(unknown, _encoded_lengths(self._tokenizer, unknown).tolist()))
-        self._young_bytes += _CACHE_ENTRY_BYTES * len(added) + sum(map(len, added))
-        self.encoded += len(unknown)
-        return np.fromiter(map(self._young.__getitem__, distinct), np.int64, len(distinct))
+    @cached_property
+    def _cache(self) -> LengthCache:
+        return LengthCache(self._cache_bytes)
+
+    def _cached_lengths(self, distinct: pa.Array) -> np.ndarray:
+        lengths = self._cache.get(distinct)
+        is_new = lengths == 0
+        new = distinct.filter(is_new)
+        lengths[is_new] = _encoded_lengths(self._tokenizer, new.to_pylist())
+        self._cache.add(new, lengths[is_new])
+        self.encoded += len(new)
+        return lengths
 
 
 def _encoded_lengths(tokenizer: Tokenizer, pre_tokens: list[str]) -> np.ndarray:

@@ -72,11 +72,12 @@ def test_only_what_both_tiers_miss_is_encoded(tokenizer):
     assert counter.encoded == 2
 
 
-def test_a_small_cache_forgets_what_is_rare_and_keeps_what_recurs(tokenizer):
-    counter = TokenCounter(tokenizer, cache_bytes=1_000)
-    texts = [f" always {number}" for number in (*range(50), 0)]
+@pytest.mark.parametrize("stem", [" ", " 1234567890123456"], ids=["short", "long"])
+@pytest.mark.parametrize(("cache_bytes", "encoded"), [(1 << 20, 50), (500, 100)])
+def test_the_cache_remembers_until_it_is_full(tokenizer, stem, cache_bytes, encoded):
+    counter, texts = TokenCounter(tokenizer, cache_bytes=cache_bytes), [f"{stem}{number}" for number in range(50)] * 2
     assert [counter.count(pa.array([text]))[0] for text in texts] == [tokens_in(tokenizer, text) for text in texts]
-    assert counter.encoded == 1 + len(texts)
+    assert counter.encoded == encoded
 
 
 def test_merged_summaries_keep_every_frequent_pre_token(spark, tokenizer):
@@ -84,7 +85,7 @@ def test_merged_summaries_keep_every_frequent_pre_token(spark, tokenizer):
     table = frequent_lengths(documents(spark, numbered(texts), 9), queries.default_tokenizer(), entries=64, fan_in=2)
     counts = Counter(pre_token for text in texts for pre_token in pre_tokens_in(tokenizer, text))
     frequent = [pre_token for pre_token, count in counts.items() if 64 * count > counts.total()]
-    assert {" the", " cat", " local"} <= set(frequent) and len(table) <= 64
+    assert {" the", " cat", " local"} <= set(frequent) and table.size <= 64
     assert table.get(pa.array(frequent)).tolist() == [tokens_in(tokenizer, pre_token) for pre_token in frequent]
 
 
