@@ -27,7 +27,7 @@ from tests.llm.support import (
     with_broken_bytes,
     with_clashes,
 )
-from tests.support import data_dir, frame
+from tests.support import data_dir, frame, rows_of
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -113,7 +113,13 @@ def test_log_odds_and_scores_equal_a_plain_computation(spark):
 
     holders = Counter((word, n % 4 == 0) for n, text in enumerate(texts) for word in set(text.split()))
     share = (sum(count for (_, toxic), count in holders.items() if toxic) + 1) / (holders.total() + 2)
-    log_odds = {w: np.log((holders[w, True] / share + 4) / (holders[w, False] / (1 - share) + 4)) for w in INSULTS}
+    log_odds = {}
+    for word in {word for word, toxic in holders if toxic}:
+        seen, shares = np.array([holders[word, True], holders[word, False]]), np.array([share, 1 - share])
+        statistic = 2 * sum(n * np.log(n / expected) for n, expected in zip(seen, seen.sum() * shares) if n)
+        if statistic >= 9 and (odds := np.log(np.divide(*(seen / shares + 4)))) >= 1:
+            log_odds[word] = odds
+    assert log_odds.keys() >= set(INSULTS)
     lexicon = dict(zip(model.lexicon.tokens.to_pylist(), model.lexicon.log_odds))
     assert {word: value for word, value in lexicon.items() if value} == pytest.approx(log_odds)
 
