@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sparkmine.llm import bpe
-from sparkmine.llm.embedding_dedup import CollisionSearch, embedding_groups
+from sparkmine.llm.collisions import CollisionSearch
+from sparkmine.llm.embedding_dedup import embedding_groups
 from sparkmine.llm.mixing import mix_sources
 from sparkmine.llm.pii.detector import fit_detector, redact
 from sparkmine.llm.pii.examples import made_up_examples

@@ -1,20 +1,17 @@
-"""Near-duplicate embeddings by counting collisions in sorted random projections.
+"""Near-duplicate embeddings: pairs with enough ``collisions`` in sorted projections, verified by their exact cosine.
 
-This is query-aware hashing (Huang et al., VLDB 2015). Unit vectors are projected onto Gaussian directions, where two
-vectors at distance ``d`` differ by a normal variable with deviation ``d``. They collide in a projection if one lies in
-the window centred on the other. A pair with enough collisions is a candidate, and its cosine is then computed exactly.
+Collisions are counted inside tasks, one pair of tiles at a time, and are never shuffled. A window holds a fixed share
+of all vectors, so counting across a whole label would cost the square of its size. Every label is therefore dealt into
+buckets by the signs of further projections (Charikar, STOC 2002), as many times as the recall demands.
 
-Collisions are counted inside tasks, one pair of tiles at a time, and are never shuffled. To keep a large label from
-costing the square of its size, its vectors are dealt into buckets by the signs of further projections (Charikar, STOC
-2002), as many times as the recall demands. A pair is linked only in the first deal that brings it together, so links
-are counted exactly once without ever being listed.
+Only a vector's levels, a byte per projection, go through all deals. The vector itself is fetched just for the buckets
+in which it has a candidate. A pair is linked only in the first deal that brings it together, so links are counted
+exactly once without ever being listed.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate
-from statistics import NormalDist
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,71 +20,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.literals import constant
+from sparkmine.llm.collisions import CollisionSearch
 from sparkmine.llm.components import Forest, with_component_ids
-from sparkmine.llm.frames import store
+from sparkmine.llm.frames import derive, fields, store
+from sparkmine.llm.grid import packed, unpacked
 from sparkmine.operators.joins import broadcast_if_small, lookup, lookup_table, total_bytes
 from sparkmine.parallelism import partitions_for
 from sparkmine.workspace import measure
 
-TILE_SIZE = 4_096
-TILES_PER_TASK = 64
-MAX_SIGNS = 31
-MAX_DEALS = 1_000
-
-# Half a window, in multiples of the largest linked distance. Wider windows need fewer projections but filter less.
-_HALF_WINDOW = 1.5
-_QUERIES_AT_ONCE = 64
+TILE_SIZE = 8_192
+TILES_PER_TASK = 32
 
 _SCOPE = ("label", "length")
 _BUCKET = (*_SCOPE, "deal", "bucket")
-
-
-@dataclass(frozen=True)
-class CollisionSearch:
-    """Finds a pair at exactly ``min_cosine`` with a probability of at least ``recall``, and closer ones more often.
-
-    Sending a vector to one more bucket is taken to cost as much as searching a bucket of ``bucket_size`` vectors.
-    """
-
-    min_cosine: float = 0.98
-    recall: float = 0.999999
-    projections: int = 32
-    seed: int = 42
-    bucket_size: int = 2_048
-
-    def __post_init__(self) -> None:
-        if not (-1 <= self.min_cosine <= 1 and 0 < self.recall < 1 and 0 < self.projections < 256):
-            raise ValueError("Needs a cosine from -1 to 1, a recall between 0 and 1, and 1 to 255 projections")
-
-    @property
-    def radius(self) -> float:
-        """The largest distance between linked unit vectors, with room for rounding."""
-        return math.sqrt(2 - 2 * self.min_cosine) + 1e-6
-
-    @property
-    def min_collisions(self) -> int:
-        """The highest count whose binomial lower tail takes no more than half of the misses that ``recall`` allows."""
-        n, p = self.projections, math.erf(_HALF_WINDOW / math.sqrt(2))
-        tails = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
-        return sum(tail <= (1 - self.recall) / 2 for tail in tails)
-
-    @property
-    def deals_by_signs(self) -> dict[int, int]:
-        """For buckets named by so many signs, the fewest deals that take no more than the other half of the misses."""
-        same_sign = 1 - 2 * math.asin(min(self.radius / 2, 1)) / math.pi
-        misses = (1 - self.recall) / 2
-        parted = {signs: 1 - same_sign**signs for signs in range(1, MAX_SIGNS + 1)}
-        return {0: 1} | {signs: math.ceil(math.log(misses, p)) for signs, p in parted.items() if p**MAX_DEALS <= misses}
-
-    def project(self, units: np.ndarray) -> np.ndarray:
-        """One row per projection, with a value for each of the unit vectors, in multiples of the radius."""
-        directions = np.random.default_rng([self.seed, 0]).normal(size=(self.projections, units.shape[1]))
-        return directions @ units.T / self.radius
-
-    def buckets(self, units: np.ndarray, signs: int) -> np.ndarray:
-        """One row per unit vector, with its bucket in each deal."""
-        deals = np.random.default_rng([self.seed, 1]).normal(size=(self.deals_by_signs[signs], units.shape[1], signs))
-        return np.column_stack([(units @ planes > 0) @ (1 << np.arange(signs)) for planes in deals]).astype(np.int32)
+_CARRIED = ("node", "copies", "levels", "embedding")
 
 
 def embedding_groups(
@@ -123,127 +69,109 @@ def embedding_groups(
     return grouped.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-@dataclass(frozen=True)
-class _Tile:
-    nodes: np.ndarray
-    copies: np.ndarray
-    earlier_buckets: np.ndarray
-    units: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table) -> "_Tile":
-        nodes, copies, earlier, vectors = (rows[n].combine_chunks() for n in ("node", "copies", "earlier", "embedding"))
-        return cls(nodes.to_numpy(), copies.to_numpy(), _matrix(earlier), _unit_vectors(vectors))
-
-
 def _links(vectors: DataFrame, search: CollisionSearch, tile_size: int) -> DataFrame:
-    """For each tile pair and each ``node`` with links in it, their number and one ``other`` node of its component.
+    """For each tile pair and each ``node`` with links in it, their number and one ``other`` node of its component."""
+    scoped = vectors.withColumn("length", F.size("embedding"))
+    scopes = scoped.groupBy(*_SCOPE).agg(_cheapest_signs(F.count("*"), search).alias("signs"))
+    projections = _projections(F.col("embedding"), F.col("signs"), search)
+    projected = derive(lookup(scoped, lookup_table(scopes), _SCOPE), projections, fields("levels", "buckets"))
+    projected = store(projected, "projected-vectors")
+
+    # Two buckets with one key would only give some candidates that the second pass does not bring together.
+    dealt = projected.selectExpr("*", "posexplode(buckets) AS (deal, bucket)")
+    dealt = dealt.select(F.xxhash64(*_BUCKET).alias("key"), "node", "deal", "levels")
+    suspects = _by_tile_pair(dealt, ["key"], tile_size, partial(_suspects, search), "node bigint, deal int")
+    fetched = lookup(store(suspects.distinct(), "suspect-vectors"), projected, "node").selectExpr(
+        *_SCOPE, "deal", "buckets[deal] AS bucket", "slice(buckets, 1, deal) AS earlier", *_CARRIED
+    )
+    verify = partial(_verified_links, search)
+    return _by_tile_pair(fetched, _BUCKET, tile_size, verify, "node bigint, other bigint, partners bigint")
 
-    A crowded bucket is cut into several tiles, and each pair of them is a group of its own.
-    """
-    members = _dealt(vectors, search)
-    buckets = members.groupBy(*_BUCKET).count().where("count > 1")
+
+def _by_tile_pair(
+    members: DataFrame, bucket: Sequence[str], tile_size: int, work: Callable[..., pa.Table], schema: str
+) -> DataFrame:
+    """Cut each bucket into tiles, and let ``work`` see every pair of them and whether the two are the same."""
+    buckets = members.groupBy(*bucket).count().where("count > 1")
     buckets = buckets.withColumn("tiles", F.ceil(F.col("count") / tile_size))
     buckets, seen = measure(buckets, sent=F.expr("nvl(sum(count * tiles), 0)"), bytes=total_bytes(buckets))
     pair = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
 
-    def compare(rows: pa.Table) -> pa.Table:
-        tiles = [_Tile.of(rows.filter(pc.equal(rows["tile"], tile))) for tile in rows["tile"].unique().sort()]
-        same_tile = rows["low"][0] == rows["high"][0]
-        found = [_compare_tiles(tiles[0], tiles[-1], same_tile, search)] if same_tile or len(tiles) == 2 else []
-        return pa.Table.from_batches(found, pa.schema(dict.fromkeys(("node", "other", "partners"), pa.int64())))
+    def on_pair(rows: pa.Table) -> pa.Table:
+        left, right = (rows.filter(pc.equal(rows["tile"], rows[end])) for end in ("low", "high"))
+        return work(left, right, rows["low"][0] == rows["high"][0])
 
     return (
-        lookup(members, broadcast_if_small(buckets.drop("count"), seen["bytes"]), _BUCKET)
-        .selectExpr("*", "pmod(xxhash64(embedding), tiles) AS tile")
+        lookup(members, broadcast_if_small(buckets.drop("count"), seen["bytes"]), bucket)
+        .selectExpr("*", "pmod(xxhash64(node), tiles) AS tile")
         .selectExpr("*", "explode(sequence(0, tiles - 1)) AS partner")
         .withColumns(pair)
-        .repartition(partitions_for(vectors.sparkSession, seen["sent"], TILES_PER_TASK * tile_size), *_BUCKET, *pair)
-        .groupBy(*_BUCKET, *pair)
-        .applyInArrow(compare, "node bigint, other bigint, partners bigint")
-    )
-
-
-def _dealt(vectors: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Each vector once per ``deal``, with its ``bucket`` in that deal and its buckets in the ``earlier`` ones."""
-    scoped = vectors.withColumn("length", F.size("embedding"))
-    scopes = scoped.groupBy(*_SCOPE).agg(_cheapest_signs(F.count("*"), search).alias("signs"))
-    buckets = _buckets(F.col("embedding"), F.col("signs"), search)
-    return (
-        store(lookup(scoped, lookup_table(scopes), _SCOPE).withColumn("buckets", buckets), "vector-buckets")
-        .selectExpr("*", "posexplode(buckets) AS (deal, bucket)")
-        .selectExpr(*_BUCKET, "node", "copies", "slice(buckets, 1, deal) AS earlier", "embedding")
+        .drop("tiles", "partner")
+        .repartition(partitions_for(members.sparkSession, seen["sent"], TILES_PER_TASK * tile_size), *bucket, *pair)
+        .groupBy(*bucket, *pair)
+        .applyInArrow(on_pair, schema)
     )
 
 
 def _cheapest_signs(vectors: Column, search: CollisionSearch) -> Column:
-    """The number of signs at which sending and comparing cost least, for a label with so many ``vectors``."""
+    """The number of signs at which sending and counting cost least, for a label with so many ``vectors``.
+
+    It is at least one if the threshold allows any, so that a pair has the same chance in a label of any size.
+    """
 
     def priced(option: Column) -> Column:
         cost = option["deals"] * (search.bucket_size + vectors / F.pow(2, option["signs"]))
         return F.struct(cost.alias("cost"), option["signs"].alias("signs"))
 
     options = [{"signs": signs, "deals": deals} for signs, deals in search.deals_by_signs.items()]
-    return F.array_min(F.transform(constant(options, "array<struct<signs: int, deals: int>>"), priced))["signs"]
+    listed = constant(options[1:] or options, "array<struct<signs: int, deals: int>>")
+    return F.array_min(F.transform(listed, priced))["signs"]
+
+
+def _candidates(search: CollisionSearch, left: pa.Table, right: pa.Table, are_same: bool) -> Iterable[tuple]:
+    if not (len(left) and len(right)):
+        return []
+    levels = (unpacked(tile["levels"].combine_chunks(), np.uint8, search.projections) for tile in (left, right))
+    return search.candidates(*levels, are_same)
+
 
+def _suspects(search: CollisionSearch, left: pa.Table, right: pa.Table, are_same: bool) -> pa.Table:
+    has_candidate = np.zeros(len(left) + len(right), bool)
+    for rows, columns, _ in _candidates(search, left, right, are_same):
+        has_candidate[rows] = has_candidate[len(left) + columns] = True
+    return pa.concat_tables([left, right]).select(["node", "deal"]).filter(has_candidate)
 
-def _compare_tiles(left: _Tile, right: _Tile, same_tile: bool, search: CollisionSearch) -> pa.RecordBatch:
-    nodes = np.concatenate([left.nodes, right.nodes])
+
+def _verified_links(search: CollisionSearch, left: pa.Table, right: pa.Table, are_same: bool) -> pa.Table:
+    both = pa.concat_tables([left, right])
+    nodes, copies = both["node"].to_numpy(), both["copies"].to_numpy()
+    earlier, units = _matrix(both["earlier"].combine_chunks()), _unit_vectors(both["embedding"].combine_chunks())
     forest, partners = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-    min_collisions = search.min_collisions
-    for start, collisions in _collision_counts(search.project(left.units), search.project(right.units), same_tile):
-        is_candidate = collisions >= min_collisions
-        if same_tile:
-            is_candidate = np.triu(is_candidate, 1)
-        rows, columns = np.flatnonzero(is_candidate.any(axis=1)), np.flatnonzero(is_candidate.any(axis=0))
-        if not len(rows):
-            continue
-        linked = is_candidate[np.ix_(rows, columns)]
-        rows += start
-        columns += start if same_tile else 0
-        for ours, theirs in zip(left.earlier_buckets[rows].T, right.earlier_buckets[columns].T):
+    for rows, columns, linked in _candidates(search, left, right, are_same):
+        columns += len(left)
+        for ours, theirs in zip(earlier[rows].T, earlier[columns].T):
             linked &= ours[:, None] != theirs
-        linked &= left.units[rows] @ right.units[columns].T >= search.min_cosine
-        partners[rows] += linked @ right.copies[columns]
-        partners[len(left.nodes) + columns] += left.copies[rows] @ linked
+        linked &= units[rows] @ units[columns].T >= search.min_cosine
+        partners[rows] += linked @ copies[columns]
+        partners[columns] += copies[rows] @ linked
         row_places, column_places = np.nonzero(linked)
-        forest.link(rows[row_places], len(left.nodes) + columns[column_places])
-    return pa.record_batch({"node": nodes, "other": nodes[forest.roots], "partners": partners}).filter(partners > 0)
-
+        forest.link(rows[row_places], columns[column_places])
+    return pa.table({"node": nodes, "other": nodes[forest.roots], "partners": partners}).filter(partners > 0)
 
-def _collision_counts(queries: np.ndarray, targets: np.ndarray, same_tile: bool) -> Iterator[tuple[int, np.ndarray]]:
-    """For one band of queries after another, in how many projections each target lies in the query's window.
 
-    In a sorted projection a window is a range of ranks. Ranks are unsigned, so one subtraction and one comparison
-    tell if a target is within the range. Within one tile, the targets before the band are left out.
-    """
-    rank_type = np.min_scalar_type(targets.shape[1])
-    windows = []
-    for centres, values in zip(queries, targets):
-        order = np.argsort(values)
-        first, beyond = values[order].searchsorted([centres - _HALF_WINDOW, centres + _HALF_WINDOW]).astype(rank_type)
-        windows.append((np.argsort(order).astype(rank_type), first[:, None], (beyond - first)[:, None]))
-    for start in range(0, queries.shape[1], _QUERIES_AT_ONCE):
-        band, later = slice(start, start + _QUERIES_AT_ONCE), slice(start if same_tile else 0, None)
-        counts = np.zeros((len(queries[0, band]), len(targets[0, later])), np.uint8)
-        offsets, inside = np.empty_like(counts, rank_type), np.empty_like(counts, bool)
-        for ranks, first, widths in windows:
-            np.less(np.subtract(ranks[later], first[band], out=offsets), widths[band], out=inside)
-            counts += inside.view(np.uint8)
-        yield start, counts
-
-
-def _buckets(embedding: Column, signs: Column, search: CollisionSearch) -> Column:
-    def deal(vectors: pa.Array, sign_counts: pa.Array) -> pa.Array:
+def _projections(embedding: Column, signs: Column, search: CollisionSearch) -> Column:
+    def project(vectors: pa.Array, sign_counts: pa.Array) -> pa.Array:
         shapes = np.column_stack([pc.list_value_length(vectors), sign_counts])
-        places, buckets = [], []
+        places, results = [], []
         for shape in np.unique(shapes, axis=0):
             places.append(np.flatnonzero((shapes == shape).all(axis=1)))
-            dealt = search.buckets(_unit_vectors(vectors.take(places[-1])), shape[1])
-            buckets.append(pa.FixedSizeListArray.from_arrays(dealt.ravel(), dealt.shape[1]).cast(pa.list_(pa.int32())))
-        return pa.concat_arrays(buckets).take(np.argsort(np.concatenate(places)))
+            units = _unit_vectors(vectors.take(places[-1]))
+            dealt = search.buckets(units, shape[1])
+            buckets = pa.FixedSizeListArray.from_arrays(dealt.ravel(), dealt.shape[1]).cast(pa.list_(pa.int32()))
+            results.append(pa.StructArray.from_arrays([packed(search.levels(units)), buckets], ["levels", "buckets"]))
+        return pa.concat_arrays(results).take(np.argsort(np.concatenate(places)))
 
-    return F.arrow_udf(deal, "array<int>")(embedding, signs)
+    return F.arrow_udf(project, "levels binary, buckets array<int>")(embedding, signs)
 
 
 def _matrix(lists: pa.ListArray) -> np.ndarray:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.literals import constant
 from sparkmine.llm import bpe
-from sparkmine.llm.embedding_dedup import CollisionSearch, embedding_groups
+from sparkmine.llm.collisions import CollisionSearch
+from sparkmine.llm.embedding_dedup import embedding_groups
 from sparkmine.llm.frames import attach, fields
 from sparkmine.llm.mixing import cycling_weights, plan_mix
 from sparkmine.llm.pii.candidates import KINDS

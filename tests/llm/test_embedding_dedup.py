@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from sparkmine.llm import queries
-from sparkmine.llm.embedding_dedup import MAX_DEALS, CollisionSearch, embedding_groups
+from sparkmine.llm.collisions import MAX_DEALS, CollisionSearch
+from sparkmine.llm.embedding_dedup import embedding_groups
 from sparkmine.llm.queries_sql import EMBEDDING_GROUPS
 from tests.llm.support import EMBEDDINGS, smallest_reachable, with_clashes
 from tests.support import arrow_table, assert_same_table, frame, rows_of, run_sql
@@ -66,6 +67,20 @@ def test_no_link_is_lost_between_buckets_or_counted_in_two_deals(spark, crowded_
     assert_same_table(found.toArrow(), run_sql(EMBEDDING_GROUPS, crowded_dir))
 
 
+@pytest.mark.parametrize("are_same", [False, True])
+@pytest.mark.parametrize("projections", [2, 32])
+def test_the_candidates_are_the_pairs_that_a_plain_count_passes(are_same, projections):
+    rng, search = np.random.default_rng(7), CollisionSearch(projections=projections)
+    queries = rng.choice([0, 5, 10, 15, 20, 255], (300, projections)).astype(np.uint8)
+    targets = queries if are_same else rng.permuted(queries[:70], axis=1)
+    counts = (np.abs(queries[:, None].astype(int) - targets) <= search.reach).sum(axis=2)
+    expected = counts >= search.min_collisions
+    found = np.zeros_like(expected)
+    for rows, columns, is_candidate in search.candidates(queries, targets, are_same):
+        found[np.ix_(rows, columns)] = is_candidate
+    assert expected.any() and np.array_equal(found, np.triu(expected, 1) if are_same else expected)
+
+
 def test_the_collision_count_is_calibrated_to_the_recall(spark):
     rng = np.random.default_rng(5)
     vectors = directions(rng, 600)
