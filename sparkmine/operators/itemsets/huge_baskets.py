@@ -39,7 +39,7 @@ class HugeBaskets:
         )
 
     def add_support(self, sets: DataFrame) -> DataFrame:
-        """Raise the ``support`` of distinct, non-empty sets, listed as ``prefix``, by the huge baskets that hold them."""
+        """Raise the ``support`` of distinct sets, each listed as a ``prefix``, by the huge baskets that hold them."""
         joint = "reduce(bitmaps, get(bitmaps, 0), (a, b) -> zip_with(a, b, (x, y) -> x & y))"
         held = F.expr(f"if(size(bitmaps) = size(prefix), {_BIT_COUNT.format(joint)}, 0)")
         members = lookup(sets.withColumn("code", F.explode("prefix")), self.bitmaps, "code", "left")

@@ -199,7 +199,7 @@ def _finish_in_tasks(dealt: DataFrame, huge: HugeBaskets | None, threshold: int,
 
 
 def _bitmap_lookup(rows: pa.Table, words: int) -> Callable[[list[int], np.ndarray], np.ndarray]:
-    """From sorted rows of ``code`` and ``bitmap``: which huge baskets hold a prefix together with each of some items."""
+    """From sorted rows of ``code`` and ``bitmap``: which huge baskets hold a prefix and each of some items."""
     codes = np.append(rows["code"].to_numpy(), np.iinfo(np.int64).max)
     bitmaps = np.pad(bitmap_rows(rows["bitmap"], words), ((0, 1), (0, 0)))
 

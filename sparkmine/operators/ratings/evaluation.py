@@ -66,7 +66,7 @@ def liked_businesses(test: DataFrame, train: RatingMatrix) -> DataFrame:
 def ranking_quality(recommended: DataFrame, likes: DataFrame, n: int) -> DataFrame:
     """For each user with likes, how well their list of ``n`` ranked businesses meets them.
 
-    A row has the number ``liked``, the listed ``businesses``, their ``hits``, and ``precision``, ``recall`` and ``ndcg``.
+    A row has the number ``liked``, the listed ``businesses``, the ``hits``, ``precision``, ``recall`` and ``ndcg``.
     """
     marked = lookup(recommended, likes.withColumn("is_hit", F.lit(True)), PAIR, "left")
     lists = marked.groupBy("user_id").agg(

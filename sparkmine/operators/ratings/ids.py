@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from sparkmine.operators.joins import broadcast_if_small, lookup
 from sparkmine.operators.ordering import number_rows, number_within
 from sparkmine.operators.ratings.matrix import KINDS, PAIR, Profiles, RatingMatrix, by_kind, valid_ratings
-from sparkmine.workspace import materialize
 
 TRAIN = "train"
 TEST = "test"

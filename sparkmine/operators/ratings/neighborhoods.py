@@ -96,8 +96,9 @@ class Neighborhoods:
         onward = both_directions(edges)
         degrees = onward.groupBy("user_id").count()
         sized = materialize(lookup(lookup(self.pairs, degrees, "user_id"), crowded, "business_id", "left"))
-        few, many = (sized.where(f"(business_ratings > count) IS {case}").select(*PAIR) for case in ("NOT TRUE", "TRUE"))
-        crowd = lookup(self.raters, crowded, "business_id", "semi")
+        has_many_raters = F.zeroifnull("business_ratings") > F.col("count")
+        few, many = sized.where(~has_many_raters).select(*PAIR), sized.where(has_many_raters).select(*PAIR)
+        crowd = lookup_table(lookup(self.raters, crowded, "business_id", "semi"))
         reached = lookup(tiled_join(many, onward, ["user_id"]), crowd, ["neighbor_id", "business_id"])
         return self._from_raters(few, edges).union(reached.select(*EVIDENCE))
 

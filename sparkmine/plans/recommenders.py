@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.numbers import round_score
-from sparkmine.jobs.ratings import judge_recommendations, predict_with_als, predict_with_neighbors, train_als, update_als
+from sparkmine.jobs.ratings import (
+    judge_recommendations,
+    predict_with_als,
+    predict_with_neighbors,
+    train_als,
+    update_als,
+)
 from sparkmine.operators.ratings import als, user_cf
 from sparkmine.operators.ratings.cold_start import baseline_predictions, unpredicted_pairs
 from sparkmine.operators.ratings.evaluation import absolute_error, compare_by_history, error_histogram, join_actuals
@@ -120,7 +126,7 @@ def als_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each user's ten recommendations meet the businesses they liked in the test data. Also writes the means."""
+    """How well each user's ten recommendations meet what they liked in the test data. Also writes the means."""
     users = judge_recommendations(spark, *_input_paths(data_dir), scratch_path(spark, "ranking")).users
     named = users.withColumnsRenamed({name: f"{name}_at_10" for name in ("precision", "recall", "ndcg")})
     return named.withColumn("businesses", F.array_join("businesses", ","))

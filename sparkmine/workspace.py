@@ -1,7 +1,7 @@
 """Storage for intermediate results that survives the loss of any executor.
 
-Everything is kept in the shared folder named by ``spark.checkpoint.dir``. The library deletes nothing
-there, because the DataFrames it returns still read from it; give the folder a retention rule.
+Everything is kept in the shared folder named by ``spark.checkpoint.dir``. The DataFrames that the library returns
+still read from it, so it is not cleared; give the folder a retention rule.
 """
 
 import atexit
