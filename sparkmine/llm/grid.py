@@ -21,7 +21,7 @@ def finite_rows(embeddings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Grid:
-    """A component ``x`` becomes ``floor(scale * x)``. Points have ``dimension`` coordinates of sizes below ``reach``."""
+    """A component ``x`` becomes ``floor(scale * x)``. Points have ``dimension`` coordinates, all within ``reach``."""
 
     scale: int
     dimension: int

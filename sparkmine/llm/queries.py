@@ -182,7 +182,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's 8-byte code in hex, its squared error and that of its whole label, and a digest of the codebooks."""
+    """Each vector's 8-byte code in hex, its squared error and that of its label, and a digest of the codebooks."""
     compression = compress_vectors(read_embeddings(spark, data_dir))
     by_label = lookup_table(compression.codes.groupBy("label").agg(F.try_sum("error").alias("label_error")))
     entries = ",".join(map(str, compression.codebooks.entries.ravel().tolist()))

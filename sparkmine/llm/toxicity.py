@@ -39,8 +39,8 @@ class ToxicitySettings:
     At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. The prior adds ``prior_docs``
     documents to each word, shared between the classes as the corpus is. Every word that reaches ``min_log_odds`` and a
     likelihood-ratio statistic of ``min_significance`` counts. No word counts against toxicity beyond the ``word_cost``
-    that all pay, so friendly words cannot cancel an insult. A lexicon of more than ``max_lexicon_bytes``, which would be
-    too large to broadcast, raises an error.
+    that all pay, so friendly words cannot cancel an insult. A lexicon of more than ``max_lexicon_bytes``, which would
+    be too large to broadcast, raises an error.
     """
 
     max_examples: int = 200_000
