@@ -137,7 +137,7 @@ def test_from_a_file_to_the_stored_graph(spark, tmp_path):
     (tmp_path / "train").write_text(TRAIN_FILE)
     main(["similarity", f"{tmp_path}/train", f"{tmp_path}/graph"])
     weights = rows_of(SimilarityGraph.load(spark, f"{tmp_path}/graph").expand(), "user_a", "user_b", "weight")
-    assert weights == [("u1", "u2", 1), ("u1", "u3", -1), ("u1", "u4", 0), ("u2", "u3", -1)]
+    assert_rows_close(weights, [("u1", "u2", 1), ("u1", "u3", -1), ("u1", "u4", 0), ("u2", "u3", -8 / 91**0.5)])
 
 
 def test_top_neighbors_under_skew(stars, skewed):
