@@ -1,7 +1,8 @@
 """Preparing a text corpus for training language models.
 
 The operators take a table of documents with an integer ``doc_id`` and a ``text``, and some also need ``lang`` and
-``source``. They share these rules, and each docstring adds what is particular to its operator:
+``source``. Those for embeddings take a ``vec_id`` and an ``embedding``. They share these rules, and each docstring
+adds what is particular to its operator:
 
 - A null text counts as an empty one, and no text is cut short.
 - An empty table gives an empty result with the usual columns.
