@@ -53,6 +53,7 @@ RECIPES = (
     Recipe("ip", ("2001:db8:%%%%::%%%#", "fe80::%%%%:%%%:%%%%", ":".join(["%%%%"] * 8)), (*_PLAIN, "client ", "IP ")),
     Recipe("card", _CARDS, (*_PLAIN, "Visa ", "card number: ", "tarjeta ")),
     Recipe("card", _MISTYPED_CARDS, (*_PLAIN, "Kreditkarte ", "carte ")),
+    Recipe("card", (*_CARDS[1:3], _MISTYPED_CARDS[1]), ("+", "or +")),
     Recipe("phone", _PHONES, _PLAIN + _CALLS),
     Recipe("phone", _ABROAD, _PLAIN + _CALLS),
     Recipe("phone", _BARE_NUMBERS, _CALLS),
