@@ -101,13 +101,14 @@ class CollisionSearch:
 
 
 def _set_in_at_least(count: int, terms: list[np.ndarray]) -> np.ndarray:
-    """The bits that ``count`` or more terms have set. A binary counter per bit starts that far below overflowing."""
-    digits = count.bit_length()
-    start = (1 << digits) - count
-    *counter, overflow = (np.full(terms[0].shape, -(start >> n & 1)).view(np.uint64) for n in range(digits + 1))
-    for carry in terms:
-        for digit in counter:
-            digit ^= carry
-            carry &= ~digit
-        overflow |= carry
-    return overflow
+    """The bits that ``count`` or more terms have set. Their sums are made and compared digit by digit, lowest first."""
+    reached = ~np.zeros_like(terms[0])
+    while terms:
+        digit, carries = terms[-1] if len(terms) % 2 else np.zeros_like(reached), []
+        for one, another in zip(terms[::2], terms[1::2]):
+            odd = one ^ another
+            carries.append(one & another | odd & digit)
+            digit ^= odd
+        reached = reached & digit if count % 2 else reached | digit
+        terms, count = carries, count // 2
+    return reached
