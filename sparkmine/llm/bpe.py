@@ -9,22 +9,24 @@ because the splitting rules look only a few characters to either side.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.llm.byte_bpe import ByteBpe, load_tokenizer
 from sparkmine.llm.frames import attach, derive, fields
-from sparkmine.llm.words import valid_text, whole_text
+from sparkmine.llm.words import chunks, valid_text, whole_text
 
 LEAF_CHARS = 32_768
 
 # The bytes around a position that decide whether a text is split there, special tokens aside.
 _SPLIT_CONTEXT_BYTES = 24
 _TEXTS_DECODED_AT_ONCE = 256
+# Results leave a task for about this much text at a time, whatever the size of its batches.
+_CHUNK_BYTES = 2 << 20
 
 
 def encode(docs: DataFrame, tokenizer_path: str, round_trip: bool = False, leaf_chars: int = LEAF_CHARS) -> DataFrame:
@@ -44,7 +46,7 @@ def encode(docs: DataFrame, tokenizer_path: str, round_trip: bool = False, leaf_
     @F.arrow_udf(result_type)
     def encode_whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = new_encoder()
-        for texts in map(pc.dictionary_encode, batches):
+        for texts in (batch[chunk].dictionary_encode() for batch in batches for chunk in chunks(batch, _CHUNK_BYTES)):
             yield result(bpe, bpe.encode(texts.dictionary)).take(texts.indices)
 
     @F.arrow_udf("array<int>")
@@ -54,9 +56,9 @@ def encode(docs: DataFrame, tokenizer_path: str, round_trip: bool = False, leaf_
     @F.arrow_udf(result_type)
     def join_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = new_encoder()
-        for texts in batches:
-            joined = [concatenate(bpe, [leaf.values.to_numpy() for leaf in leaves.values]) for leaves in texts]
-            yield result(bpe, pa.array(joined, pa.list_(pa.int32())))
+        for leaves in chain.from_iterable(batches):
+            joined = concatenate(bpe, [leaf.values.to_numpy() for leaf in leaves.values])
+            yield result(bpe, pa.array([joined], pa.list_(pa.int32())))
 
     is_long = F.octet_length(whole_text()) > leaf_chars
     digest = F.unhex(F.sha2(whole_text(), 256))

@@ -101,15 +101,22 @@ class ByteBpe:
         is_cut = _ends_word(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        by_word = self._cached_ids(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(cuts.searchsorted(text_bounds)), by_word.values)
 
+    def _cached_ids(self, distinct: pa.Array) -> pa.ListArray:
+        """The cache is looked up among the words and not the other way round, which takes a far smaller hash table."""
+        places = pc.index_in(self._words, distinct)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        new_ids = self._encode_words(distinct.take(new))
+        found = pa.concat_arrays([self._word_ids.filter(places.is_valid()), new_ids])
         # Words that were met first are mostly the frequent ones, so those stay when the cache is full.
-        known = min(len(self._words), _CACHED_WORDS)
-        numbered = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids[:known], self._encode_words(self._words[known:])])
-        by_word = self._word_ids.take(numbered.indices[known:])
-        return pa.ListArray.from_arrays(by_word.offsets.take(cuts.searchsorted(text_bounds)), by_word.values)
+        if len(self._words) < _CACHED_WORDS:
+            self._words = pa.concat_arrays([self._words, distinct.take(new)])
+            self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        return found.take(np.argsort(np.append(known, new)))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Many words go into one call, run together wherever that leaves the end of a word between them."""

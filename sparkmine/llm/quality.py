@@ -29,6 +29,7 @@ REPEAT_WINDOW_WORDS = 8
 
 # The interquartile range of the square root of a Poisson count.
 _COUNTING_NOISE = 0.6745
+_CHUNK_BYTES = 2 << 20
 
 # What is counted in each text.
 COUNTS = (
@@ -100,7 +101,7 @@ def text_counts(text: Column) -> Column:
     """A struct of the ``COUNTS`` of a text that is not null."""
 
     def count_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_count(texts[chunk]) for chunk in chunks(texts)])
+        return pa.concat_arrays([_count(texts[chunk]) for chunk in chunks(texts, _CHUNK_BYTES)])
 
     return F.arrow_udf(count_texts, ", ".join(f"{name} bigint" for name in COUNTS))(text)
 
