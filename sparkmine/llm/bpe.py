@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 
 from sparkmine.llm.byte_bpe import ByteBpe, load_tokenizer
 from sparkmine.llm.frames import attach, derive, fields
-from sparkmine.llm.words import chunks, valid_text, whole_text
+from sparkmine.llm.words import lean_chunks, valid_text, whole_text
 
 LEAF_CHARS = 32_768
 
 # The bytes around a position that decide whether a text is split there, special tokens aside.
 _SPLIT_CONTEXT_BYTES = 24
 _TEXTS_DECODED_AT_ONCE = 256
-# Results leave a task for about this much text at a time, whatever the size of its batches.
-_CHUNK_BYTES = 2 << 20
+_CACHED_WORDS = 300_000
 
 
 def encode(docs: DataFrame, tokenizer_path: str, round_trip: bool = False, leaf_chars: int = LEAF_CHARS) -> DataFrame:
@@ -36,7 +35,7 @@ def encode(docs: DataFrame, tokenizer_path: str, round_trip: bool = False, leaf_
     empty texts have no tokens. Every row gives one row, repeated rows too, and ``doc_id`` plays no part. Only texts of
     over ``leaf_chars`` bytes are shuffled, and equal ones among them are encoded once, as are copies in one batch.
     """
-    new_encoder = ByteBpe.shared(docs.sparkSession, load_tokenizer(tokenizer_path))
+    new_encoder = ByteBpe.shared(docs.sparkSession, load_tokenizer(tokenizer_path), _CACHED_WORDS)
     outputs = {"token_ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
     result_type = ", ".join(map(" ".join, outputs.items()))
 
@@ -46,12 +45,12 @@ def encode(docs: DataFrame, tokenizer_path: str, round_trip: bool = False, leaf_
     @F.arrow_udf(result_type)
     def encode_whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = new_encoder()
-        for texts in (batch[chunk].dictionary_encode() for batch in batches for chunk in chunks(batch, _CHUNK_BYTES)):
+        for texts in (chunk.dictionary_encode() for batch in batches for chunk in lean_chunks(batch)):
             yield result(bpe, bpe.encode(texts.dictionary)).take(texts.indices)
 
     @F.arrow_udf("array<int>")
     def encode_leaf(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(new_encoder().encode, batches)
+        return map(new_encoder().encode, chain.from_iterable(map(lean_chunks, batches)))
 
     @F.arrow_udf(result_type)
     def join_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

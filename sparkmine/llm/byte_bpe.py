@@ -61,19 +61,22 @@ class ByteBpe:
     has not met yet go to the tokenizer, which is several times slower than looking them up.
     """
 
-    def __init__(self, tokenizer: Tokenizer, spellings: pa.Array) -> None:
+    def __init__(self, tokenizer: Tokenizer, spellings: pa.Array, cached_words: int = _CACHED_WORDS) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = tokenizer
         self.spellings = spellings
         self._lengths = pc.binary_length(spellings).to_numpy()
+        self._cached_words = cached_words
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.int32()))
 
     @classmethod
-    def shared(cls, spark: SparkSession, tokenizer: Tokenizer) -> Callable[[], "ByteBpe"]:
+    def shared(
+        cls, spark: SparkSession, tokenizer: Tokenizer, cached_words: int = _CACHED_WORDS
+    ) -> Callable[[], "ByteBpe"]:
         """Broadcast a tokenizer, and return the function by which a task gets an encoder of its own."""
         parts = spark.sparkContext.broadcast((tokenizer, token_spellings(tokenizer)))
-        return lambda: cls(*parts.value)
+        return lambda: cls(*parts.value, cached_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of texts that are not null."""
@@ -113,7 +116,7 @@ class ByteBpe:
         new_ids = self._encode_words(distinct.take(new))
         found = pa.concat_arrays([self._word_ids.filter(places.is_valid()), new_ids])
         # Words that were met first are mostly the frequent ones, so those stay when the cache is full.
-        if len(self._words) < _CACHED_WORDS:
+        if len(self._words) < self._cached_words:
             self._words = pa.concat_arrays([self._words, distinct.take(new)])
             self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
         return found.take(np.argsort(np.append(known, new)))

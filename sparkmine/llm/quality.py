@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sparkmine.functions.reuse import computed_once
 from sparkmine.llm import quantile_sketch
 from sparkmine.llm.frames import attach, fields, sieve, store
-from sparkmine.llm.words import Words, chunks, valid_text, whole_text
+from sparkmine.llm.words import Words, lean_chunks, valid_text, whole_text
 from sparkmine.operators.joins import lookup, lookup_table
 from sparkmine.parallelism import spread
 
@@ -29,7 +29,6 @@ REPEAT_WINDOW_WORDS = 8
 
 # The interquartile range of the square root of a Poisson count.
 _COUNTING_NOISE = 0.6745
-_CHUNK_BYTES = 2 << 20
 
 # What is counted in each text.
 COUNTS = (
@@ -101,7 +100,7 @@ def text_counts(text: Column) -> Column:
     """A struct of the ``COUNTS`` of a text that is not null."""
 
     def count_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_count(texts[chunk]) for chunk in chunks(texts, _CHUNK_BYTES)])
+        return pa.concat_arrays([_count(chunk) for chunk in lean_chunks(texts)])
 
     return F.arrow_udf(count_texts, ", ".join(f"{name} bigint" for name in COUNTS))(text)
 

@@ -16,6 +16,7 @@ IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 # Tasks work on about this much text at a time. Their arrays take some twenty times as much memory.
 CHUNK_BYTES = 4 << 20
+LEAN_CHUNK_BYTES = 1 << 20
 
 
 def whole_text() -> Column:
@@ -41,6 +42,17 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
         yield slice(start, stop)
 
 
+def lean_chunks(texts: pa.Array) -> Iterator[pa.Array]:
+    """Small runs of whole texts, after each of which the memory that was freed goes back to the system.
+
+    A reused Python worker would otherwise hold on to the most that it ever needed, through all later stages.
+    """
+    for chunk in chunks(texts, LEAN_CHUNK_BYTES):
+        yield texts[chunk]
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, end to end.
