@@ -28,13 +28,10 @@ def normal_equations(
     Id ``i`` has the next ``degrees[i]`` ratings, each with its ``stars`` and its row of the ``fixed`` vectors. The
     matrices of several shares of an id's ratings add up. Ids with equally many ratings are multiplied as one stack.
     """
-    rank, firsts = fixed.shape[1], np.cumsum(degrees) - degrees
-    for degree in np.unique(degrees).tolist():
-        alike = np.flatnonzero(degrees == degree)
-        for ids in np.array_split(alike, min(len(alike), math.ceil(len(alike) * (degree + rank) / ROWS_PER_STEP))):
-            ratings = firsts[ids, None] + np.arange(degree)
-            augmented = np.concatenate([fixed[rows[ratings]], stars[ratings, None]], axis=2)
-            yield ids, augmented[..., :-1].swapaxes(1, 2) @ augmented + reg * degree * np.eye(rank, rank + 1)
+    rank = fixed.shape[1]
+    for ids, rated, wanted in _stacks(fixed, rows, stars, degrees):
+        augmented = np.concatenate([rated, wanted], axis=2)
+        yield ids, rated.mT @ augmented + reg * rated.shape[1] * np.eye(rank, rank + 1)
 
 
 def solve(equations: np.ndarray) -> np.ndarray:
@@ -42,6 +39,26 @@ def solve(equations: np.ndarray) -> np.ndarray:
     return np.linalg.solve(equations[..., :-1], equations[..., -1:])[..., 0]
 
 
+def ridge_solutions(
+    fixed: np.ndarray, rows: np.ndarray, stars: np.ndarray, degrees: np.ndarray, reg: float
+) -> np.ndarray:
+    """The vectors that satisfy the ``normal_equations`` of ids whose ratings are all at hand.
+
+    Most ids have fewer ratings than factors. Since ``(V'V + cI)^-1 V' = V' (VV' + cI)^-1``, such an id is solved from
+    one equation per rating instead of one per factor.
+    """
+    rank = fixed.shape[1]
+    vectors = np.empty((len(degrees), rank, 1))
+    for ids, rated, wanted in _stacks(fixed, rows, stars, degrees):
+        degree, turned = rated.shape[1], rated.mT.copy()
+        penalty = reg * degree * np.eye(min(degree, rank))
+        if degree < rank:
+            vectors[ids] = turned @ np.linalg.solve(rated @ turned + penalty, wanted)
+        else:
+            vectors[ids] = np.linalg.solve(turned @ rated + penalty, turned @ wanted)
+    return vectors[..., 0]
+
+
 def best_products(
     users: np.ndarray, businesses: np.ndarray, excluded: tuple[np.ndarray, np.ndarray], n: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,6 +76,20 @@ def best_products(
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _stacks(
+    fixed: np.ndarray, rows: np.ndarray, stars: np.ndarray, degrees: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some ids with equally many ratings, and for each the matrix of the vectors it rated and the column of stars."""
+    firsts, by_degree = np.cumsum(degrees) - degrees, np.argsort(degrees, kind="stable")
+    distinct, starts = np.unique(degrees[by_degree], return_index=True)
+    for degree, alike in zip(distinct.tolist(), np.split(by_degree, starts[1:])):
+        height = math.ceil(ROWS_PER_STEP / (degree + fixed.shape[1]))
+        for start in range(0, len(alike), height):
+            ids = alike[start : start + height]
+            ratings = firsts[ids, None] + np.arange(degree)
+            yield ids, fixed.take(rows[ratings], axis=0).astype(np.float64), stars[ratings, None]
+
+
 def _best_per_row(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     cut = max(scores.shape[1] - n, 0)
     bar = np.maximum(np.partition(scores, cut, axis=1)[:, cut], np.finfo(scores.dtype).min)

@@ -12,7 +12,7 @@ model is the same whichever ids count as heavy.
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from types import SimpleNamespace
 from typing import Self
 
@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sparkmine.kernels.factors import normal_equations, solve
+from sparkmine.kernels.factors import normal_equations, ridge_solutions, solve
 from sparkmine.operators.ratings.matrix import BUSINESS, KINDS, USER, Profiles, RatingMatrix
-from sparkmine.parallelism import freeze_worker_heap, partitions_for
+from sparkmine.parallelism import freeze_worker_heap, partitions_for, share
 from sparkmine.workspace import materialize
 
 RATINGS_PER_BLOCK = 1_000_000
@@ -43,6 +43,7 @@ _OTHER = {USER: BUSINESS, BUSINESS: USER}
 
 # A message has either one vector or one part of the normal equations per id, end to end.
 _MESSAGE = pa.schema({"block": pa.int32(), "ids": pa.binary(), "vectors": pa.binary(), "equations": pa.binary()})
+_MESSAGE_COLUMNS = from_arrow_schema(_MESSAGE)
 # The address of the vectors that make up the model.
 _RESULT = -1
 
@@ -67,6 +68,10 @@ class RatingBlocks:
         dealt = sides.where("other_is_heavy OR NOT is_heavy").repartitionById(2 * self.count, "slot").groupBy("slot")
         stored = materialize(dealt.applyInArrow(_pack, "block int, user binary, business binary"))
         self._blocks = stored.repartitionById(self.count, "block").sortWithinPartitions("block")
+        # Dozens of half-steps use these, and making them anew would take as long as running a small one.
+        self._groups = {kind: self._blocks.selectExpr("block", f"`{kind}` AS own").groupBy("block") for kind in KINDS}
+        self._address = F.col("block")
+        self._answer = share(stored.sparkSession, _answer)
 
     def __enter__(self) -> Self:
         self._blocks.persist().write.format("noop").mode("append").save()
@@ -83,7 +88,8 @@ class RatingBlocks:
             if step % HALF_STEPS_PER_CHECKPOINT == 0:
                 messages = materialize(messages)
         to_users = materialize(self.half_step(BUSINESS, messages, rank, reg, is_last=True))
-        return _results(to_users.union(self.half_step(USER, to_users, rank, reg, is_last=True)), rank)
+        from_users = self.half_step(USER, to_users.where(self._address != _RESULT), rank, reg, is_last=True)
+        return _results(to_users.union(from_users), rank)
 
     def solve_users(self, businesses: DataFrame, rank: int, reg: float) -> DataFrame:
         """``no`` and the best ``features`` of every user, given those of all ``businesses``."""
@@ -92,30 +98,15 @@ class RatingBlocks:
 
     def announce(self, kind: str, vectors: DataFrame, rank: int, reg: float) -> DataFrame:
         """The messages that the blocks of one kind would send if they had solved these ``features`` for each ``no``."""
-        addressed = vectors.select(self._block_of("no").alias("block"), "no", "features")
-        return self._exchange(kind, addressed, lambda block, given: _adopt(block, given, rank), reg, is_last=False)
+        return self.half_step(kind, vectors.select(self._block_of("no").alias("block"), "no", "features"), rank, reg)
 
     def half_step(self, kind: str, messages: DataFrame, rank: int, reg: float, is_last: bool = False) -> DataFrame:
-        """The messages that the blocks of one kind send after solving their ids."""
-        inboxes = messages.where(f"block <> {_RESULT}")
-        return self._exchange(kind, inboxes, lambda block, inbox: _solve(block, inbox, rank, reg), reg, is_last)
-
-    def _exchange(
-        self, kind: str, inboxes: DataFrame, vectors_of: Callable[[Block, pa.Table], Vectors], reg: float, is_last: bool
-    ) -> DataFrame:
-        count = self.count
-
-        def answer(packed: pa.Table, inbox: pa.Table) -> pa.Table:
-            freeze_worker_heap()
-            own = packed[kind].drop_null()
-            block = pickle.loads(own[0].as_buffer()) if len(own) else _arrange(*np.empty((6, 0), np.int64))
-            ids, vectors = vectors_of(block, inbox)
-            kept = _messages("vectors", np.full(len(ids), _RESULT), ids, vectors) if is_last else []
-            return pa.Table.from_pylist([*_send(block, ids, vectors, count, reg), *kept], _MESSAGE)
-
-        blocks = self._blocks.select("block", kind).groupBy("block")
-        inboxes = inboxes.repartitionById(count, "block").groupBy("block")
-        return blocks.cogroup(inboxes).applyInArrow(answer, from_arrow_schema(_MESSAGE))
+        """The messages that the blocks of one kind send after solving their ids. The last ones also hold the result."""
+        shared, count = self._answer, self.count
+        inboxes = messages.repartitionById(count, self._address).groupBy(self._address)
+        return self._groups[kind].cogroup(inboxes).applyInArrow(
+            lambda packed, inbox: shared.value(packed, inbox, count, rank, reg, is_last), _MESSAGE_COLUMNS
+        )
 
     def _block_of(self, number: str) -> Column:
         return F.pmod(F.hash(number), F.lit(self.count))
@@ -175,6 +166,16 @@ def _arrange(
     )
 
 
+def _answer(packed: pa.Table, inbox: pa.Table, block_count: int, rank: int, reg: float, is_last: bool) -> pa.Table:
+    """One block's half-step. Its inbox has either messages or, to begin with, the ``features`` of its own ids."""
+    freeze_worker_heap()
+    own = packed["own"].drop_null()
+    block = pickle.loads(own[0].as_buffer()) if len(own) else _arrange(*np.empty((6, 0), np.int64))
+    ids, vectors = _adopt(block, inbox, rank) if "features" in inbox.schema.names else _solve(block, inbox, rank, reg)
+    kept = _messages("vectors", np.full(len(ids), _RESULT), ids, vectors) if is_last else []
+    return pa.Table.from_pylist([*_send(block, ids, vectors, block_count, reg), *kept], _MESSAGE)
+
+
 def _adopt(block: Block, given: pa.Table, rank: int) -> Vectors:
     """Given vectors in the order of ``_solve``."""
     ids, light = given["no"].to_numpy(), block.ids[: block.light]
@@ -186,14 +187,15 @@ def _solve(block: Block, inbox: pa.Table, rank: int, reg: float) -> Vectors:
     """The block's light ids and then its heavy ones, with their new vectors."""
     fixed_ids, fixed = _contents(inbox, "vectors", np.float32, rank)
     rows = _places(block.needed, fixed_ids)[block.columns]
+    light, heavy = np.split(block.degrees, [block.light])
+    vectors = ridge_solutions(fixed, rows, block.stars, light, reg)
+
     part_ids, parts = _contents(inbox, "equations", np.float64, rank, rank + 1)
-    heavy_ids = np.union1d(part_ids, block.ids[block.light :])
-    vectors, sums = np.empty((block.light, rank), np.float32), np.zeros((len(heavy_ids), rank, rank + 1))
+    heavy_ids, rest = np.union1d(part_ids, block.ids[block.light :]), slice(light.sum(), None)
+    sums = np.zeros((len(heavy_ids), rank, rank + 1))
     np.add.at(sums, heavy_ids.searchsorted(part_ids), parts)
-    for places, equations in normal_equations(fixed, rows, block.stars, block.degrees, reg):
-        light = places.searchsorted(block.light)
-        vectors[places[:light]] = solve(equations[:light])
-        sums[heavy_ids.searchsorted(block.ids[places[light:]])] += equations[light:]
+    for places, equations in normal_equations(fixed, rows[rest], block.stars[rest], heavy, reg):
+        sums[heavy_ids.searchsorted(block.ids[block.light + places])] += equations
     return np.append(block.ids[: block.light], heavy_ids), np.vstack([vectors, solve(sums)], dtype=np.float32)
 
 

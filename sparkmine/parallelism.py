@@ -2,11 +2,12 @@
 
 import gc
 import math
+import pickle
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Setting = TypeVar("Setting")
@@ -32,6 +33,16 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package along with its code. A Python worker unpickles it once for all its tasks."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def freeze_worker_heap() -> None:
     """Inside a task, exempt what the Python worker has loaded so far from the search for garbage cycles.
 
