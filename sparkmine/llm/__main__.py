@@ -1,9 +1,9 @@
 """Apply one corpus operator to a Parquet table of documents, and write its full output."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sparkmine.llm import bpe
 from sparkmine.llm.collisions import CollisionSearch
@@ -15,13 +15,14 @@ from sparkmine.llm.quality import drop_low_quality
 from sparkmine.llm.sharding import equal_weights, write_shards
 from sparkmine.llm.simhash import drop_near_duplicates
 from sparkmine.llm.substring_dedup import remove_repeated_passages
-from sparkmine.llm.token_counts import count_tokens
+from sparkmine.llm.token_counts import count_tokens, frequent_pre_tokens, length_table
 from sparkmine.llm.token_shards import write_token_shards
 from sparkmine.llm.toxicity import fit_toxicity, score_toxicity
-from sparkmine.llm.vector_codes import CodeSettings, compress_vectors
-from sparkmine.llm.whitening import fit_whitening, whiten
+from sparkmine.llm.vector_codes import Codebooks, CodeSettings, compress_vectors, encode_vectors
+from sparkmine.llm.whitening import Whitening, fit_whitening, whiten
 from sparkmine.session import build_session
 from sparkmine.sources.filesystem import qualified
+from sparkmine.workspace import write_table
 
 Arguments = argparse.Namespace
 
@@ -94,7 +95,8 @@ def _token_shards(docs: DataFrame, args: Arguments) -> None:
 
 def _count_tokens(docs: DataFrame, args: Arguments) -> None:
     """Replace each text by its numbers of bytes and tokens."""
-    count_tokens(docs, args.tokenizer).drop("text").write.parquet(args.output)
+    frequent = _model(docs.sparkSession, args, lambda: frequent_pre_tokens(docs, args.tokenizer))
+    count_tokens(docs, args.tokenizer, length_table(frequent, args.tokenizer)).drop("text").write.parquet(args.output)
 
 
 def _compress(embeddings: DataFrame, args: Arguments) -> None:
@@ -104,10 +106,29 @@ def _compress(embeddings: DataFrame, args: Arguments) -> None:
     compression.codebooks.to_table(embeddings.sparkSession).write.parquet(f"{args.output}/codebooks")
 
 
+def _encode_vectors(embeddings: DataFrame, args: Arguments) -> None:
+    """Replace each embedding by its code under the codebooks that compress wrote."""
+    codebooks = Codebooks.from_table(embeddings.sparkSession.read.parquet(args.codebooks))
+    encode_vectors(embeddings, codebooks).write.parquet(args.output)
+
+
 def _whiten(embeddings: DataFrame, args: Arguments) -> None:
     """Add each embedding's coordinates along the leading principal components, scaled to unit variance."""
-    whiten(embeddings, fit_whitening(embeddings, args.components)).write.parquet(args.output)
+    spark = embeddings.sparkSession
+    model = _model(spark, args, lambda: fit_whitening(embeddings, args.components).to_table(spark))
+    whiten(embeddings, Whitening.from_table(model)).write.parquet(args.output)
+
 
+def _model(spark: SparkSession, args: Arguments, learn: Callable[[], DataFrame]) -> DataFrame:
+    if args.model:
+        return spark.read.parquet(args.model)
+    return write_table(learn(), args.save_model) if args.save_model else learn()
+
+
+_MODEL_OPTIONS = {
+    "--save-model": {"metavar": "PATH", "help": "also write what is learned from the input"},
+    "--model": {"metavar": "PATH", "help": "use what an earlier run saved, and neither learn nor save anything"},
+}
 
 COMMANDS = {
     "quality": (_quality, {}),
@@ -130,12 +151,13 @@ COMMANDS = {
         _token_shards,
         {"tokenizer": {}, "--key": {"default": "epoch-0"}, "--length": {"type": int, "default": 2_048}},
     ),
-    "count-tokens": (_count_tokens, {"tokenizer": {}}),
+    "count-tokens": (_count_tokens, {"tokenizer": {}} | _MODEL_OPTIONS),
     "compress": (
         _compress,
         {f"--{name}": {"type": int, "default": getattr(CodeSettings, name)} for name in ("parts", "entries", "rounds")},
     ),
-    "whiten": (_whiten, {"--components": {"type": int, "default": 4}}),
+    "encode-vectors": (_encode_vectors, {"codebooks": {}}),
+    "whiten": (_whiten, {"--components": {"type": int, "default": 4}} | _MODEL_OPTIONS),
 }
 
 if __name__ == "__main__":

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sparkmine.llm.byte_bpe import load_tokenizer
-from sparkmine.llm.frames import share, store
+from sparkmine.llm.frames import store
 from sparkmine.llm.pre_tokens import LengthCache, LengthTable, Splitter, fits_key
 from sparkmine.llm.words import chunks, valid_text, whole_text
+from sparkmine.parallelism import share
 
 TABLE_ENTRIES = 1 << 17
 CACHE_BYTES = 48 << 20
@@ -37,18 +38,17 @@ _CHUNK_BYTES = 1 << 20
 _SUMMARY = "pre_token string, count bigint"
 
 
-def frequent_lengths(
+def frequent_pre_tokens(
     docs: DataFrame, tokenizer_path: str, entries: int = TABLE_ENTRIES, fan_in: int = SUMMARIES_PER_MERGE
-) -> LengthTable:
-    """The lengths of up to ``entries`` frequent pre-tokens of all texts; 4.5 MB at most with the default.
+) -> DataFrame:
+    """Up to ``entries`` rows of a frequent ``pre_token`` of all texts and a part of its ``count``.
 
-    The table is sure to hold every short pre-token that makes up more than one in ``entries`` of them. The number also
-    bounds a task's summary and all that is collected. A task merges ``fan_in`` summaries at a time.
+    They are sure to name every short pre-token that makes up more than one in ``entries`` of them. The number also
+    bounds a task's summary. A task merges ``fan_in`` summaries at a time.
     """
     if entries < 0 or fan_in < 2:
         raise ValueError("A table cannot have fewer than no entries, and a merge takes at least two summaries")
-    tokenizer = load_tokenizer(tokenizer_path)
-    shared = share(docs.sparkSession, TokenCounter(tokenizer))
+    shared = share(docs.sparkSession, TokenCounter(load_tokenizer(tokenizer_path)))
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"])):
@@ -56,13 +56,27 @@ def frequent_lengths(
             yield pa.record_batch({"pre_token": pre_tokens, "count": counts}).filter(fits_key(pre_tokens))
 
     texts = docs.select(valid_text().alias("text"))
-    summaries = texts.mapInArrow(lambda batches: _summarize(entries, tallies(batches)), _SUMMARY)
-    while (rows := (summaries := store(summaries, "frequent-pre-tokens")).count()) > entries:
-        merges = summaries.coalesce(math.ceil(rows / (fan_in * entries)))
-        summaries = merges.mapInArrow(partial(_summarize, entries), _SUMMARY)
-    totals = summaries.toArrow().group_by("pre_token").aggregate([("count", "sum")])
-    frequent = totals.sort_by([("count_sum", "descending")])["pre_token"].combine_chunks()
-    return LengthTable.of(frequent, _encoded_lengths(tokenizer, frequent.to_pylist()))
+    return _merged(texts.mapInArrow(lambda batches: _summarize(entries, tallies(batches)), _SUMMARY), entries, fan_in)
+
+
+def length_table(frequent: DataFrame, tokenizer_path: str, entries: int = TABLE_ENTRIES) -> LengthTable:
+    """The first tier, from the ``frequent_pre_tokens`` of one corpus or from the union of those of several.
+
+    More rows than ``entries`` are merged down to that many before they are collected, which gives 4.5 MB at most with
+    the default. The lengths are found here, so saved pre-tokens stay usable when the tokenizer changes.
+    """
+    if frequent.count() > entries:
+        frequent = _merged(frequent.select("pre_token", "count"), entries, SUMMARIES_PER_MERGE)
+    totals = frequent.toArrow().group_by("pre_token").aggregate([("count", "sum")])
+    by_count = totals.sort_by([("count_sum", "descending")])["pre_token"].combine_chunks()
+    return LengthTable.of(by_count, _encoded_lengths(load_tokenizer(tokenizer_path), by_count.to_pylist()))
+
+
+def frequent_lengths(
+    docs: DataFrame, tokenizer_path: str, entries: int = TABLE_ENTRIES, fan_in: int = SUMMARIES_PER_MERGE
+) -> LengthTable:
+    """The ``length_table`` of the ``frequent_pre_tokens`` of ``docs``."""
+    return length_table(frequent_pre_tokens(docs, tokenizer_path, entries, fan_in), tokenizer_path, entries)
 
 
 def count_tokens(
@@ -73,8 +87,8 @@ def count_tokens(
     A special token that a text spells out counts as one. Null and empty texts count 0, bytes that are not UTF-8 are
     encoded as U+FFFD, and a text of any length is counted whole. Every row gives one row, repeated rows too.
 
-    Without a ``table``, one is learned from ``docs`` first, which reads them once more. Pass the ``frequent_lengths``
-    of any similar texts under the same tokenizer to save that scan, or to count a stream.
+    Without a ``table``, one is learned from ``docs`` first, which reads them once more. Pass the ``length_table``
+    of any similar texts, made with the same tokenizer, to save that scan, or to count a stream.
     """
     table = frequent_lengths(docs, tokenizer_path) if table is None else table
     # As part of a broadcast, the cache outlives a task.
@@ -135,6 +149,13 @@ def _encoded_lengths(tokenizer: Tokenizer, pre_tokens: list[str]) -> np.ndarray:
     return np.fromiter(chain.from_iterable(map(np.bincount, owners)), np.int64, len(pre_tokens))
 
 
+def _merged(summaries: DataFrame, entries: int, fan_in: int) -> DataFrame:
+    while (rows := (summaries := store(summaries, "frequent-pre-tokens")).count()) > entries:
+        merges = summaries.coalesce(math.ceil(rows / (fan_in * max(entries, 1))))
+        summaries = merges.mapInArrow(partial(_summarize, entries), _SUMMARY)
+    return summaries
+
+
 def _summarize(entries: int, tallies: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up tallies. Whenever more than ``entries`` are left, all counts drop by the highest one that must go."""
     summary: list[pa.RecordBatch] = []

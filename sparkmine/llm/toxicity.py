@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.llm.calibration import fit_logistic, sigmoid
-from sparkmine.llm.frames import derive, fields, share, store, uniform_draw
+from sparkmine.llm.frames import derive, fields, store, uniform_draw
 from sparkmine.llm.words import Words, chunks, valid_text
 from sparkmine.operators.joins import total_bytes
-from sparkmine.parallelism import spread
+from sparkmine.parallelism import share, spread
 from sparkmine.workspace import measure
 
 _SHINGLE_WORDS = 5

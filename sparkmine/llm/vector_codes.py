@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sparkmine.functions.literals import constant
-from sparkmine.llm.frames import LatestTable, share, unused_name
+from sparkmine.llm.frames import LatestTable, derive, fields, unused_name
 from sparkmine.llm.grid import Grid, exact_totals, finite_rows, packed, unpacked
 from sparkmine.llm.shortlists import Shortlists, ceil_root, squared_lengths
-from sparkmine.parallelism import freeze_worker_heap
+from sparkmine.parallelism import freeze_worker_heap, share
 
 # Lists grow while more than this share of the parts gets past the outer bound.
 _TOO_MANY_SEARCHES = 0.25
@@ -32,6 +32,7 @@ _TOO_MANY_SEARCHES = 0.25
 # After the caller's columns, a row has either a point and its lists, or the tally of a whole task.
 _STATE = "point binary, entries binary, bounds binary, tally array<bigint>"
 _CODED = "code binary, error bigint"
+_CODEBOOKS = "part int, entry int, coordinates array<bigint>, scale int"
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,17 @@ class Codebooks:
         """One row per ``part`` and ``entry``, with its ``coordinates`` and the ``scale`` to divide them by."""
         places = np.ndindex(self.entries.shape[:2])
         rows = [(*place, self.entries[place].tolist(), self.grid.scale) for place in places]
-        return spark.createDataFrame(rows, "part int, entry int, coordinates array<bigint>, scale int")
+        return spark.createDataFrame(rows, _CODEBOOKS)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Codebooks":
+        """The codebooks that ``to_table`` listed."""
+        rows = sorted(table.select("part", "entry", "coordinates", "scale").collect())
+        shape = (rows[-1].part + 1, rows[-1].entry + 1) if rows else (1, 1)
+        if [row[:2] for row in rows] != list(np.ndindex(shape)):
+            raise ValueError("Codebooks need at least one entry, and each entry of each part exactly once")
+        entries = np.array([row.coordinates for row in rows], np.int64).reshape(*shape, -1)
+        return cls(_widest_grid(rows[0].scale, len(entries) * entries.shape[2]), entries)
 
 
 @dataclass(frozen=True)
@@ -96,7 +107,7 @@ def compress_vectors(embeddings: DataFrame, settings: CodeSettings = CodeSetting
     """
     spark, finite = embeddings.sparkSession, finite_rows(embeddings)
     grid = Grid.around(finite, settings.scale, settings.parts)
-    if grid.dimension * (2 * grid.reach) ** 2 >= 1 << 62:
+    if grid.reach > _widest_grid(grid.scale, grid.dimension).reach:
         raise ValueError(f"Coordinates of up to {grid.reach} are too large for exact distances; choose a lower scale")
     carried = finite.drop("embedding", "code", "error").columns
     row = F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in carried))
@@ -122,6 +133,33 @@ def compress_vectors(embeddings: DataFrame, settings: CodeSettings = CodeSetting
     return Compression(codes, Codebooks(grid, step.books), history)
 
 
+def encode_vectors(embeddings: DataFrame, codebooks: Codebooks) -> DataFrame:
+    """Replace each row's ``embedding`` by its ``code`` and ``error`` under codebooks that were trained before.
+
+    Odd rows and ties are treated as in ``compress_vectors``, so a vector gets the same code from both. A vector that is
+    longer than those of the training, or too large for an exact error, fails the job. Nothing is shuffled or stored, so
+    this also works on a stream.
+    """
+    if not codebooks.entries.size:
+        raise ValueError("Codebooks that were trained on no vectors cannot encode any")
+    grid = _widest_grid(codebooks.grid.scale, codebooks.grid.dimension)
+    shared = share(embeddings.sparkSession, _Step.first(grid, codebooks.entries))
+
+    @F.arrow_udf(_CODED)
+    def coded(points: pa.Array) -> pa.Array:
+        step: _Step = shared.value
+        if np.abs(step.grid.matrix(points), dtype=float).max(initial=0) > step.grid.reach:
+            raise ValueError("A component is too large for exact distances at the scale of these codebooks")
+        return pa.record_batch(step.encode(pa.record_batch({"point": points}))).to_struct_array()
+
+    return derive(finite_rows(embeddings), coded(grid.points()), fields("code", "error")).drop("embedding")
+
+
+def _widest_grid(scale: int, dimension: int) -> Grid:
+    """The largest grid on which every squared distance fits 62 bits."""
+    return Grid(scale, dimension, math.isqrt(((1 << 62) - 1) // dimension) // 2)
+
+
 @dataclass(frozen=True)
 class _Step:
     """All that a pass needs: the codebooks, how far their entries have just moved, and the ``length`` of the lists."""
@@ -178,6 +216,13 @@ class _Step:
             passed += own.settle(points[:, part], self.books[part])
         return points, lists, passed
 
+    def encode(self, batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        """The ``code`` and the ``error`` of each point of a batch."""
+        points, lists, _ = self.assign(batch)
+        codes = np.column_stack([own.entries[:, 0] for own in lists])
+        errors = squared_lengths(points - self.books[np.arange(len(lists)), codes]).sum(axis=1)
+        return {"code": packed(codes.astype(np.uint8)), "error": pa.array(errors)}
+
 
 def _train(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     freeze_worker_heap()
@@ -202,9 +247,5 @@ def _train(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _encode(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    step: _Step = shared.value
     for batch in batches:
-        points, lists, _ = step.assign(batch)
-        codes = np.column_stack([own.entries[:, 0] for own in lists])
-        errors = squared_lengths(points - step.books[np.arange(len(lists)), codes]).sum(axis=1)
-        yield pa.record_batch({"row": batch["row"], "code": packed(codes.astype(np.uint8)), "error": errors})
+        yield pa.record_batch({"row": batch["row"]} | shared.value.encode(batch))

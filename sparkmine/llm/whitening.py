@@ -7,12 +7,13 @@ vectors. The covariance matrix is never formed, and blocks that are lost with an
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from decimal import Decimal
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.literals import constant
@@ -26,6 +27,11 @@ from sparkmine.workspace import cached
 NUMBERS_PER_BLOCK = 1 << 15
 MIN_NUMBERS_PER_TASK = 1 << 20
 
+_MODEL = (
+    "grid struct<scale: bigint, dimension: int, reach: bigint>, points bigint, sums array<decimal(38, 0)>, "
+    "components array<array<double>>, deviations array<double>, explained array<double>, identity_error double"
+)
+
 
 @dataclass(frozen=True)
 class Centre:
@@ -66,6 +72,23 @@ class Whitening:
     explained: np.ndarray
     identity_error: float
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The whole model as one row, without any rounding."""
+        centre = astuple(self.centre.grid), self.centre.count, list(map(Decimal, self.centre.sums))
+        arrays = (values.tolist() for values in (self.components, self.deviations, self.explained))
+        return spark.createDataFrame([(*centre, *arrays, self.identity_error)], _MODEL)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Whitening":
+        """The model that ``to_table`` gave."""
+        rows = table.take(2)
+        if len(rows) != 1:
+            raise ValueError("A whitening is a table of exactly one row")
+        row = rows[0]
+        centre = Centre(Grid(*row.grid), row.points, tuple(map(int, row.sums)))
+        components = np.reshape(row.components, (-1, centre.grid.dimension))
+        return cls(centre, components, np.array(row.deviations), np.array(row.explained), row.identity_error)
+
 
 def fit_whitening(embeddings: DataFrame, components: int = 4, scale: int = 256) -> Whitening:
     """Fit on all vectors of ``embedding``, each component rounded down to a multiple of ``1 / scale``.
@@ -100,7 +123,8 @@ def fit_whitening(embeddings: DataFrame, components: int = 4, scale: int = 256)
 def whiten(embeddings: DataFrame, model: Whitening) -> DataFrame:
     """Add ``whitened``, an array with one coordinate per component, to every row whose ``embedding`` is finite.
 
-    The other rows are left out. Repeated rows all stay. Nothing is shuffled, so this also works on a stream.
+    The other rows are left out. Repeated rows all stay. A vector that is longer than those of the fit fails the job.
+    Nothing is shuffled, so this also works on a stream.
     """
     centre, axes = model.centre, model.components.T / model.deviations
 

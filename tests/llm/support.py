@@ -2,7 +2,8 @@
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -98,3 +99,12 @@ def assert_native(plan: str) -> None:
 def with_broken_bytes(docs: DataFrame) -> DataFrame:
     """``docs`` with every text deliberately corrupted by a last word that is not UTF-8."""
     return docs.withColumn("text", F.concat("text", F.lit(b" \xff\xc3").cast("string")))
+
+
+def streamed(rows: DataFrame, operator: Callable[[DataFrame], DataFrame], folder: Path) -> DataFrame:
+    """What ``operator`` makes of ``rows`` when they arrive as a stream of files."""
+    spark = rows.sparkSession
+    rows.write.parquet(f"{folder}/inbox")
+    writer = operator(spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox")).writeStream
+    writer.trigger(availableNow=True).start(f"{folder}/result", checkpointLocation=f"{folder}/state").awaitTermination()
+    return spark.read.parquet(f"{folder}/result")

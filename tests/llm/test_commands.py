@@ -1,12 +1,13 @@
 """Each command of the corpus operators reads its tables and writes its output."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from sparkmine.llm import queries
 from sparkmine.llm.__main__ import COMMANDS, main
 from tests.llm.support import DOCUMENTS, numbered, prose
-from tests.support import arrow_table
+from tests.support import arrow_table, rows_of
 
 # Per command: its further arguments, the table to look at under the output, a condition, and the rows that meet it.
 CASES = {
@@ -22,6 +23,7 @@ CASES = {
     "token-shards": ("{tokenizer} --length 8", "index/*", "slot = 0", 1),
     "count-tokens": ("{tokenizer}", "", "n_tokens > 200", 2),
     "compress": ("--parts 2 --entries 3", "codes", "error = 0", 3),
+    "encode-vectors": ("{codebooks}", "", "code = X'00' AND error = vec_id * vec_id", 3),
     "whiten": ("", "", "whitened[0] > 1.2", 1),
 }
 
@@ -34,7 +36,20 @@ def test_command(spark, tmp_path, command):
     paths = {"table": tmp_path / "table", "weights": tmp_path / "weights", "tokenizer": queries.default_tokenizer()}
     pq.write_table(arrow_table(rows, schema), paths["table"])
     pq.write_table(arrow_table([("web", 1.0)], "source string, weight double"), paths["weights"])
+    paths["codebooks"] = tmp_path / "codebooks"
+    pq.write_table(pa.table({"part": [0], "entry": [0], "coordinates": [[1, 0]], "scale": [1]}), paths["codebooks"])
 
     arguments, table, condition, count = CASES[command]
     main([command, str(paths["table"]), f"{tmp_path}/out", *arguments.format(**paths).split()])
     assert spark.read.parquet(f"{tmp_path}/out/{table}").where(condition).count() == count
+
+
+@pytest.mark.parametrize("command", ["count-tokens", "whiten"])
+def test_a_saved_model_gives_a_later_row_the_same_result(spark, tmp_path, command):
+    rows = [(number, prose(number), [1.0 + number, float(number % 2)]) for number in range(4)]
+    more = [queries.default_tokenizer()] if command == "count-tokens" else []
+    for name, some, option in (("all", rows, "--save-model"), ("later", rows[:1], "--model")):
+        pq.write_table(arrow_table(some, "doc_id bigint, text string, embedding array<float>"), tmp_path / name)
+        main([command, f"{tmp_path}/{name}", f"{tmp_path}/{name}-out", *more, option, f"{tmp_path}/model"])
+    everything, later = (rows_of(spark.read.parquet(f"{tmp_path}/{name}-out")) for name in ("all", "later"))
+    assert len(later) == 1 and later[0][-1] == pytest.approx(everything[0][-1])

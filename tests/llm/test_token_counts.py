@@ -1,5 +1,6 @@
 """Token counts against the tokenizer itself, and the two tiers that spare its work."""
 
+import json
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from sparkmine.llm import queries
 from sparkmine.llm.pre_tokens import MAX_KEY_BYTES, LengthTable, Splitter
-from sparkmine.llm.token_counts import TokenCounter, count_tokens, frequent_lengths
+from sparkmine.llm.token_counts import TokenCounter, count_tokens, frequent_lengths, frequent_pre_tokens, length_table
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashes_untouched,
@@ -20,6 +21,7 @@ from tests.llm.support import (
     generated,
     numbered,
     prose,
+    streamed,
     with_clashes,
 )
 from tests.support import data_dir, plan_of, rows_of
@@ -99,6 +101,24 @@ def test_odd_and_repeated_rows_count_the_same_whatever_the_tiers_hold(spark, tok
     assert_clashes_untouched(counted, "pre_token")
 
 
+def test_pre_tokens_saved_from_two_corpora_count_a_stream_under_another_tokenizer(spark, tokenizer, tmp_path):
+    corpora = [[prose(seed, 60) + f" {word}" * 40 for seed in range(5)] for word in ("quokka", "numbat")]
+    for texts in corpora:
+        frequent = frequent_pre_tokens(documents(spark, numbered(texts)), queries.default_tokenizer())
+        frequent.write.parquet(f"{tmp_path}/frequent", mode="append")
+    definition, path = json.loads(tokenizer.to_str()), f"{tmp_path}/fewer-merges.json"
+    definition["model"]["merges"] = definition["model"]["merges"][:20]
+    other = Tokenizer.from_str(json.dumps(definition))
+    other.save(path)
+
+    table, words = length_table(spark.read.parquet(f"{tmp_path}/frequent"), path, entries=16), [" quokka", " numbat"]
+    assert table.size <= 16 and tokens_in(other, " numbat") > tokens_in(tokenizer, " numbat")
+    assert table.get(pa.array(words)).tolist() == [tokens_in(other, word) for word in words]
+    texts = [*corpora[0], *corpora[1], None, ""]
+    counted = streamed(documents(spark, numbered(texts)), lambda stream: count_tokens(stream, path, table), tmp_path)
+    assert rows_of(counted, "doc_id", "n_tokens") == [(n, tokens_in(other, text)) for n, text in enumerate(texts)]
+
+
 def test_broken_bytes_count_as_replacement_characters(spark, tokenizer):
     # Deliberately corrupted for the test.
     docs = spark.range(1).select(F.lit(b"bad \xff byte").cast("string").alias("text"))

@@ -6,14 +6,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from sparkmine.llm import queries
+from sparkmine.llm.grid import Grid
 from sparkmine.llm.shortlists import Shortlists, ceil_root, floor_root
-from sparkmine.llm.vector_codes import CodeSettings, compress_vectors
+from sparkmine.llm.vector_codes import Codebooks, CodeSettings, compress_vectors, encode_vectors
 from sparkmine.sources.filesystem import glob
 from sparkmine.workspace import shared_folder
-from tests.llm.support import EMBEDDINGS, UNUSABLE_VECTORS, assert_clashes_untouched, generated, with_clashes
+from tests.llm.support import EMBEDDINGS, UNUSABLE_VECTORS, assert_clashes_untouched, generated, streamed, with_clashes
 from tests.support import data_dir, frame, rows_of
 
 
@@ -116,6 +118,39 @@ def test_components_beyond_exact_distances_are_refused(spark):
         compress_vectors(frame(spark, [(1, [1e7] * 8, 0)], EMBEDDINGS))
 
 
+def test_saved_codebooks_encode_a_stream_of_old_and_much_larger_vectors(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-2, 3, (40, 4)).astype(float).tolist()
+    trained_on = frame(spark, [(n, vector, 0) for n, vector in enumerate(vectors)], EMBEDDINGS)
+    compression = compress_vectors(trained_on, CodeSettings(parts=2, entries=8, rounds=1, scale=2))
+    compression.codebooks.to_table(spark).write.parquet(f"{tmp_path}/books")
+    codebooks = Codebooks.from_table(spark.read.parquet(f"{tmp_path}/books"))
+
+    vectors += [*rng.normal(0, 1e6, (9, 4)).tolist(), [1.0], []]
+    rows = frame(spark, [(n, vector, None) for n, vector in enumerate(vectors + UNUSABLE_VECTORS)], EMBEDDINGS)
+    codes = streamed(with_clashes(rows, "point", "code"), lambda stream: encode_vectors(stream, codebooks), tmp_path)
+    points = np.floor([np.pad(vector, (0, 4 - len(vector))) * 2 for vector in vectors]).astype(np.int64)
+    distances = ((points.reshape(-1, 2, 1, 2) - compression.codebooks.entries) ** 2).sum(axis=3)
+    expected = [(n, bytes(own.argmin(axis=1).tolist()), own.min(axis=1).sum()) for n, own in enumerate(distances)]
+    assert rows_of(codes, "vec_id", "code", "error") == expected
+    assert rows_of(compression.codes, "vec_id", "code", "error") == expected[:40]
+    assert_clashes_untouched(codes, "point")
+
+
+@pytest.mark.parametrize(("vector", "complaint"), [([-1e30], "too large"), ([0.0] * 3, "more than the 2 components")])
+def test_vectors_that_do_not_fit_the_codebooks_are_refused(spark, vector, complaint):
+    codebooks = Codebooks(Grid(scale=1, dimension=2, reach=1), np.zeros((1, 1, 2), np.int64))
+    with pytest.raises(PythonException, match=complaint):
+        encode_vectors(frame(spark, [(0, vector, 0)], EMBEDDINGS), codebooks).collect()
+
+
+@pytest.mark.parametrize("kept", ["false", "part + entry > 0"])
+def test_incomplete_codebooks_are_refused(spark, kept):
+    table = Codebooks(Grid(scale=1, dimension=2, reach=1), np.zeros((2, 2, 1), np.int64)).to_table(spark)
+    with pytest.raises(ValueError, match="exactly once"):
+        Codebooks.from_table(table.where(kept))
+
+
 def test_the_query_equals_plain_rounds(spark, tmp_path):
     rows = sorted((row["vec_id"], row["embedding"], row["label"] or None) for row in generated("embeddings"))
     stored = spark.read.parquet(f"{data_dir('sf0.01')}/embeddings.parquet")

@@ -5,9 +5,10 @@ import pytest
 from numpy.testing import assert_allclose
 
 from sparkmine.llm import queries, whitening
+from sparkmine.llm.grid import Grid
 from sparkmine.llm.lanczos import leading_triplets
-from sparkmine.llm.whitening import fit_whitening, whiten
-from tests.llm.support import EMBEDDINGS, UNUSABLE_VECTORS, assert_clashes_untouched, generated, with_clashes
+from sparkmine.llm.whitening import Centre, Whitening, fit_whitening, whiten
+from tests.llm.support import EMBEDDINGS, UNUSABLE_VECTORS, assert_clashes_untouched, generated, streamed, with_clashes
 from tests.support import data_dir, frame, rows_of
 
 SPECTRA = {
@@ -69,6 +70,24 @@ def test_copies_count_once_and_odd_rows_have_a_result(spark, monkeypatch):
     assert_clashes_untouched(result, "point", "block")
 
 
+def test_a_saved_model_whitens_a_stream(spark, tmp_path):
+    vectors = (np.random.default_rng(3).normal(size=(30, 5)) * [5, 1, 3, 2, 4]).tolist()
+    embeddings = frame(spark, [(n, vector, 0) for n, vector in enumerate(vectors + UNUSABLE_VECTORS)], EMBEDDINGS)
+    fit_whitening(embeddings).to_table(spark).write.parquet(f"{tmp_path}/model")
+    model = Whitening.from_table(spark.read.parquet(f"{tmp_path}/model"))
+    whitened = rows_of(streamed(embeddings, lambda stream: whiten(stream, model), tmp_path), "vec_id", "whitened")
+    assert_allclose([row[1] for row in whitened], dense_whitening(vectors)[0], atol=1e-11)
+
+
+def test_sums_beyond_64_bits_and_a_model_without_components_are_saved_exactly(spark):
+    centre = Centre(Grid(scale=256, dimension=2, reach=1 << 41), 1 << 40, ((1 << 80) + 1, -3))
+    table = Whitening(centre, np.empty((0, 2)), np.empty(0), np.empty(0), 0.0).to_table(spark)
+    model = Whitening.from_table(table)
+    assert model.centre == centre and model.components.shape == (0, 2)
+    with pytest.raises(ValueError, match="one row"):
+        Whitening.from_table(table.union(table))
+
+
 def test_a_large_offset_costs_no_precision(spark):
     vectors = np.random.default_rng(2).integers(-9, 9, (30, 4)) / 256
     embeddings = frame(spark, [(n, vector, 0) for n, vector in enumerate((vectors + 1e9).tolist())], EMBEDDINGS)
