@@ -6,23 +6,36 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+REMEMBERED_KEYS = 4_096
+
 
 def first_arrivals(rows: DataFrame, keys: list[str]) -> DataFrame:
     """One row per value of ``keys`` over the whole life of a stream. Null is a value like any other."""
     return thin_copies(rows, keys).dropDuplicates(keys)
 
 
-def thin_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep one row per value of ``keys`` in each Arrow batch, without a shuffle and without state.
+def thin_copies(rows: DataFrame, keys: list[str], remembered_keys: int = REMEMBERED_KEYS) -> DataFrame:
+    """Drop copies of a value of ``keys`` within each task, without a shuffle and without stored state.
 
-    A streaming ``dropDuplicates`` has no step before its shuffle, and would send all copies of a row to one task.
+    A streaming ``dropDuplicates`` has no step before its shuffle, and would send all copies of a row to one task. Here
+    a task remembers its most frequent keys from one Arrow batch to the next, as a Misra-Gries summary. A flood of
+    copies thus leaves a task as one row. A rare key may be forgotten and pass again, but its first row always passes.
     """
+    names = [f"key_{number}" for number in range(len(keys))]
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembered = []
         for batch in batches:
-            columns = {f"key_{key}": batch[key] for key in keys}
-            places = pa.table(columns | {"place": np.arange(len(batch))})
-            firsts = places.group_by(list(columns), use_threads=False).aggregate([("place", "min")])
-            yield batch.take(firsts["place_min"].to_numpy())
+            ones, places = np.ones(len(batch), np.int64), np.arange(len(batch))
+            arrived = pa.table([*batch.select(keys).columns, ones, places], [*names, "copies", "place"])
+            groups = pa.concat_tables([*remembered, arrived]).group_by(names, use_threads=False)
+            counted = groups.aggregate([("copies", "sum"), ("place", "min")])
+            copies, firsts = counted["copies_sum"].to_numpy(), counted["place_min"].to_numpy()
+            yield batch.take(firsts[firsts >= 0])
+
+            if len(copies) > remembered_keys:
+                copies = copies - np.sort(copies)[-remembered_keys - 1]
+            passed = pa.table([*counted.select(names).columns, copies, np.full(len(copies), -1)], schema=arrived.schema)
+            remembered = [passed.filter(copies > 0)]
 
     return rows.mapInArrow(thin, rows.schema)

@@ -79,7 +79,17 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
     distinct = [(None, None), (None, "a"), (1, "a"), (1, "b"), (2, "a")]
     flood = frame(spark, distinct * 2 + [(1, "a")] * 25_000, "place bigint, item string").coalesce(1)
     thinned = rows_of(thin_copies(flood, ["place", "item"]))
-    assert set(thinned) == set(distinct) and len(thinned) == len(distinct) + 2
+    assert set(thinned) == set(distinct) and len(thinned) == len(distinct)
+
+
+@pytest.mark.parametrize("remembered_keys, most_copies", [(4, 1), (0, 30)])
+def test_floods_among_more_keys_than_are_remembered(spark, configure, remembered_keys, most_copies):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    key = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 AND id > 2000 THEN -1 ELSE id % 1500 END AS place"
+    rows = spark.range(3_000, numPartitions=1).selectExpr(key, "id")
+    thinned = rows_of(thin_copies(rows, ["place"], remembered_keys))
+    assert set(rows_of(rows.groupBy("place").min("id"))) <= set(thinned) <= set(rows_of(rows))
+    assert max(sum(place == flood for place, _ in thinned) for flood in (None, -1)) == most_copies
 
 
 def test_a_late_rating_never_replaces_a_newer_one(run):
