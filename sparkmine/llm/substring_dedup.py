@@ -50,12 +50,13 @@ def repeated_intervals(
     """For each ``doc_id`` with a repeated window, the maximal intervals of words to be ``removed``.
 
     A window is a repeat if the same words also start earlier: in a document with a smaller id, or earlier in the same
-    one. An interval has a ``start`` and an exclusive ``end``, counted in words from 0.
+    one. An interval has a ``start`` and an exclusive ``end``, counted in words from 0. Intervals go by id, so different
+    texts under one id raise a ValueError.
     """
     if window_words < 1 or max_fan_out < 2:
         raise ValueError("A window needs at least one word, and a round at least two buckets")
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    wanted = partitions_for(docs.sparkSession, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, bucket_bytes)
+    wanted = partitions_for(docs.sparkSession, _checked_size(texts), bucket_bytes)
     fan_outs = [min(wanted, max_fan_out)]
     while math.prod(fan_outs) < wanted:
         fan_outs.append(min(math.ceil(wanted / math.prod(fan_outs)), max_fan_out))
@@ -73,8 +74,9 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
     """Cut the ``repeated_intervals`` out of ``text``, and add them as ``removed``, with ``n_words`` and ``n_removed``.
 
     Windows are judged on the input, not on what is left. A word goes with the white space that follows it, and all
-    else stays as it is, null included. A text shorter than a window is never cut. Rows that share an id count as one
-    document and lose the same intervals; a row without an id takes no part and keeps its text.
+    else stays as it is, null included. A text shorter than a window is never cut. Rows with equal id and text count as
+    one document and lose the same intervals; a row without an id takes no part and keeps its text. Different texts
+    under one id raise a ValueError before anything is cut.
     """
     intervals = lookup_table(store(repeated_intervals(docs, window_words), "repeated-intervals"))
     marked = attach(
@@ -92,6 +94,17 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
     return derive(marked, cut, outcome)
 
 
+def _checked_size(texts: DataFrame) -> int:
+    """The bytes of all texts. The same pass makes sure, by their hashes, that each id has just one text."""
+    per_id = texts.groupBy("doc_id").agg(
+        F.expr("sum(octet_length(text)) AS bytes"), F.expr("min(xxhash64(text)) <> max(xxhash64(text)) AS is_ambiguous")
+    )
+    size, ambiguous_id = per_id.selectExpr("sum(bytes)", "min(if(is_ambiguous, doc_id, NULL))").first()
+    if ambiguous_id is not None:
+        raise ValueError(f"Different texts share the doc_id {ambiguous_id}; give each text an id of its own")
+    return size or 0
+
+
 @dataclass(frozen=True)
 class _Round:
     """One round of dealing, which splits each of the ``earlier`` buckets into ``fan_out`` by one digit of a hash."""

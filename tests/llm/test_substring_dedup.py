@@ -72,10 +72,18 @@ def test_what_is_left_keeps_its_layout(spark):
 def test_odd_rows(spark):
     text, copies = prose(2, 30), numbered(ODD_TEXTS, 100)
     rows = numbered(ODD_TEXTS) + copies + [(50, text, None, None)] * 2 + [(None, text, None, None)]
-    rows += [(60, text, None, None), (60, "shorter text", None, None)]
+    rows += [(60, text, None, None)] * 2 + [(None, "another text", None, None)]
+    rows += [(70, None, None, None), (70, "", None, None)]
     found = remove_repeated_passages(with_clashes(documents(spark, rows), "removed", "n_words"))
     expected = [(doc_id, text) for doc_id, text, *_ in rows if doc_id not in (9, 60, 109, 111)]
     expected += [(9, "again "), (60, ""), (60, ""), (109, ""), (111, "")]
     assert sorted(rows_of(found, "doc_id", "text"), key=repr) == sorted(expected, key=repr)
     assert all(row.n_words - row.n_removed == len(words_in(row.text)) for row in found.collect())
     assert_clashes_untouched(found)
+
+
+def test_different_texts_under_one_id_are_refused(spark):
+    text = prose(2, 30)
+    rows = [(50, text, None, None), (60, text, None, None), (60, "shorter text", None, None)]
+    with pytest.raises(ValueError, match="share the doc_id 60"):
+        remove_repeated_passages(documents(spark, rows))
