@@ -3,11 +3,14 @@
 The distinct vectors are shuffled once and stored in blocks of narrow integers. Each step of the bidiagonalization in
 ``lanczos`` is one pass over the cached blocks, in which a task centres its rows, multiplies, and returns a few short
 vectors. The covariance matrix is never formed, and blocks that are lost with an executor are read from storage again.
+
+Rounding errors go by the largest variance, so one far outlier would drown all components but its own. Dominant
+components are therefore locked: the tasks project them out of the rows, and the bidiagonalization starts on the rest.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from decimal import Decimal
 from functools import cached_property, partial
 
@@ -27,6 +30,12 @@ from sparkmine.workspace import cached
 NUMBERS_PER_BLOCK = 1 << 15
 MIN_NUMBERS_PER_TASK = 1 << 20
 
+# A component with less than this share of the variance of its run's first is found again, with the larger ones locked.
+_RESOLVED = 1e-4
+
+# Projecting components out leaves rounding errors, which stay below this share of the whole variance.
+_NO_VARIANCE = 1e-22
+
 _MODEL = (
     "grid struct<scale: bigint, dimension: int, reach: bigint>, points bigint, sums array<decimal(38, 0)>, "
     "components array<array<double>>, deviations array<double>, explained array<double>, identity_error double"
@@ -96,8 +105,8 @@ def fit_whitening(embeddings: DataFrame, components: int = 4, scale: int = 256)
     Vectors that are null or have a null or non-finite component are left out, and zeros fill up the others to the
     longest. Equal points count once, so repeated rows and copies do not pull the components. Variances divide by the
     number of points. A direction without variance cannot be whitened, so few points give fewer components, and one
-    point or none gives none. Components of equal variance are some orthonormal basis of their span. Each component
-    has its largest entry positive.
+    point or none gives none. Less than 1e-22 of the whole variance counts as none. Components of equal variance are
+    some orthonormal basis of their span. Each component has its largest entry positive.
     """
     if components < 1:
         raise ValueError(f"Needs at least one component, not {components}")
@@ -111,9 +120,9 @@ def fit_whitening(embeddings: DataFrame, components: int = 4, scale: int = 256)
         return Whitening(centre, np.empty((0, grid.dimension)), np.empty(0), np.empty(0), 0.0)
 
     with cached(stored.select("block").coalesce(math.ceil(count * grid.dimension / MIN_NUMBERS_PER_TASK))) as blocks:
-        rows = _CentredRows(blocks, centre)
+        rows = _CentredRows(blocks, centre, np.empty((0, grid.dimension)))
         total = rows.sum_of_squares()
-        squares, vectors, _ = leading_triplets(rows.products, grid.dimension, total, components)
+        squares, vectors = rows.leading(components, total)
         vectors *= np.sign(np.take_along_axis(vectors, np.abs(vectors).argmax(axis=1, keepdims=True), axis=1))
         deviations = np.sqrt(squares / count)
         error = np.abs(rows.covariance(vectors.T / deviations) - np.eye(len(vectors))).max()
@@ -138,10 +147,24 @@ def whiten(embeddings: DataFrame, model: Whitening) -> DataFrame:
 
 @dataclass(frozen=True)
 class _CentredRows:
-    """The matrix X of the distinct points less their mean. Each method is one pass over it."""
+    """The matrix X of the distinct points less their mean, and less what lies along the orthonormal ``locked`` rows."""
 
     blocks: DataFrame
     centre: Centre
+    locked: np.ndarray
+
+    def leading(self, count: int, total: float) -> tuple[np.ndarray, np.ndarray]:
+        """Up to ``count`` squared singular values and right vectors. Without a dominant component, that is one run."""
+        rest, remaining, squares = self, total, np.empty(0)
+        while remaining > _NO_VARIANCE * total:
+            found = leading_triplets(rest.products, self.centre.grid.dimension, remaining, count - len(squares))
+            is_sure = found.squares > max(_RESOLVED * found.squares[0], _NO_VARIANCE * total)
+            squares = np.append(squares, found.squares[is_sure])
+            rest = replace(rest, locked=np.vstack([rest.locked, _project_out(found.vectors[is_sure], rest.locked)]))
+            if len(squares) == count or not is_sure.any():
+                break
+            remaining = rest.sum_of_squares()
+        return squares, rest.locked
 
     def sum_of_squares(self) -> float:
         return float(self._add_up(lambda rows: np.vdot(rows, rows))[0])
@@ -162,18 +185,23 @@ class _CentredRows:
         return self._add_up(moments).reshape(axes.shape[1], -1) / self.centre.count
 
     def _add_up(self, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        centre, grid = self.centre, self.centre.grid
+        centre, grid, locked = self.centre, self.centre.grid, self.locked
 
         def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             freeze_worker_heap()
             blocks = (np.frombuffer(block.as_buffer(), grid.dtype) for batch in batches for block in batch["block"])
-            total = np.ravel(sum((term(centre.subtract(b.reshape(-1, grid.dimension))) for b in blocks), 0.0))
+            centred = (centre.subtract(block.reshape(-1, grid.dimension)) for block in blocks)
+            total = np.ravel(sum((term(_project_out(rows, locked)) for rows in centred), 0.0))
             yield pa.record_batch({"place": np.arange(len(total)), "total": total})
 
         totals = self.blocks.mapInArrow(task_total, "place bigint, total double").groupBy("place").sum("total")
         return np.array([total for _, total in sorted(totals.collect())])
 
 
+def _project_out(rows: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    return rows - (rows @ directions.T) @ directions if len(directions) else rows
+
+
 def _pack(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of points, each with the sums of its coordinates and last its number of points."""
     height = math.ceil(NUMBERS_PER_BLOCK / grid.dimension)

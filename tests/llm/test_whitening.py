@@ -70,6 +70,25 @@ def test_copies_count_once_and_odd_rows_have_a_result(spark, monkeypatch):
     assert_clashes_untouched(result, "point", "block")
 
 
+@pytest.mark.parametrize("sizes", [[1e6], [1e9, 1e5]], ids=["one", "two of different sizes"])
+def test_far_outliers_do_not_drown_the_other_components(spark, sizes):
+    vectors = np.random.default_rng(7).normal(size=(200, 6))
+    vectors[: len(sizes)] *= np.array(sizes)[:, None]
+    model = fit_whitening(frame(spark, [(vector,) for vector in vectors.tolist()], "embedding array<double>"))
+
+    points = np.floor(256 * vectors)
+    _, values, axes = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)
+    assert_allclose(model.explained, values[:4] ** 2 / (values**2).sum(), rtol=1e-6)
+    assert_allclose(np.abs(model.components @ axes[:4].T), np.eye(4), atol=1e-6)
+    assert model.identity_error < 1e-5
+
+
+def test_rounding_errors_beside_an_outlier_do_not_become_components(spark):
+    vectors = np.random.default_rng(8).normal(size=(4, 6)) * [[1e7], [1], [1], [1]]
+    model = fit_whitening(frame(spark, [(vector,) for vector in vectors.tolist()], "embedding array<double>"))
+    assert len(model.components) == 3 and model.identity_error < 1e-5
+
+
 def test_a_saved_model_whitens_a_stream(spark, tmp_path):
     vectors = (np.random.default_rng(3).normal(size=(30, 5)) * [5, 1, 3, 2, 4]).tolist()
     embeddings = frame(spark, [(n, vector, 0) for n, vector in enumerate(vectors + UNUSABLE_VECTORS)], EMBEDDINGS)
