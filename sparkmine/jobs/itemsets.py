@@ -8,6 +8,7 @@ from sparkmine.operators.itemsets.analysis import (
     LEFT,
     STAYED,
     association_rules,
+    estimated_itemsets,
     item_suggestions,
     itemset_trends,
     order_itemsets,
@@ -22,7 +23,7 @@ from sparkmine.sources.reports import write_itemsets
 from sparkmine.sources.tables import BASKET_ITEMS
 from sparkmine.workspace import write_table
 
-METHODS = ("projection", "son")
+METHODS = ("projection", "son", "estimate")
 
 STORED_TRENDS = "items array<string>, old_support bigint, new_support bigint, trend string"
 
@@ -37,15 +38,19 @@ def report_itemsets(
 ) -> DataFrame:
     """Write every set of items that at least ``support`` baskets hold, and return the sets numbered as written.
 
-    Both methods give the same sets. "son" mines ``chunks`` of the baskets and then verifies what they found.
+    "projection" and "son" give the same sets; the latter mines ``chunks`` of the baskets and verifies what they found.
+    "estimate" is a quick preview from a sample, in which sets close to the threshold may fall on either side.
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {', '.join(METHODS)}, not {method!r}")
-    baskets = Baskets.of(valid_items(read_basket_items(spark, input_path)))
-    if method == "son":
-        itemsets = verified_candidates(baskets, support, chunks).where("is_frequent").select("items", "support")
+    rows = valid_items(read_basket_items(spark, input_path))
+    if method == "estimate":
+        itemsets = estimated_itemsets(rows, support)
+    elif method == "son":
+        candidates = verified_candidates(Baskets.of(rows), support, chunks)
+        itemsets = candidates.where("is_frequent").select("items", "support")
     else:
-        itemsets = frequent_itemsets(baskets, support)
+        itemsets = frequent_itemsets(Baskets.of(rows), support)
     ordered = order_itemsets(itemsets)
     write_itemsets(ordered, output_path)
     return ordered

@@ -24,6 +24,9 @@ MIN_CHUNKS = 4
 SAMPLED_SUPPORT = 100
 SAMPLE_RESOLUTION = 1 << 40
 
+# A sample that is not checked against all baskets has to be larger. This takes the place of SAMPLED_SUPPORT there.
+ESTIMATED_SUPPORT = 250
+
 # A set with this multiple of the threshold is missed only if its count in the sample is so many deviations too low.
 SURE_SUPPORT = 1.25
 SURE_DEVIATIONS = 3.3
@@ -71,11 +74,27 @@ def sampled_itemsets(baskets: Baskets, support: int | SupportRule = SupportRule(
     share = SAMPLED_SUPPORT / (SAMPLED_SUPPORT + threshold)
     expected = math.ceil(SURE_SUPPORT * threshold) * share
     lowered = math.floor(expected - SURE_DEVIATIONS * math.sqrt(expected * (1 - share)))
-    is_drawn = F.pmod(F.xxhash64("basket_id"), F.lit(SAMPLE_RESOLUTION)) < share * SAMPLE_RESOLUTION
-    candidates = frequent_itemsets(Baskets.of(materialize(baskets.rows.where(is_drawn))), lowered)
+    candidates = frequent_itemsets(_draw_baskets(baskets.rows, share), lowered)
     return count_itemsets(baskets.rows, candidates.select("items")).where(F.col("support") >= threshold)
 
 
+def estimated_itemsets(rows: DataFrame, support: int | SupportRule = SupportRule()) -> DataFrame:
+    """The sets that seem frequent in valid basket ``rows``, with an estimate of their ``support`` in all baskets.
+
+    The rows are scanned twice and never shuffled: a sketch of the basket ids sizes a sample of whole baskets, and only
+    that sample is mined. Under the default rule it has at most about 250,000 baskets, however large the input is.
+
+    An estimate at the threshold has a standard error of about 6%, and higher ones less. So of the sets a quarter above
+    the threshold fewer than one in a thousand is missed, but sets close to it may fall on either side.
+    """
+    rough_count = rows.agg(F.approx_count_distinct("basket_id")).first()[0]
+    share = ESTIMATED_SUPPORT / (ESTIMATED_SUPPORT + absolute_support(support, rough_count))
+    sample = _draw_baskets(rows, share)
+    threshold = absolute_support(support, round(sample.count / share))
+    found = frequent_itemsets(sample, round(threshold * share))
+    return found.withColumn("support", F.round(F.col("support") / share).cast("bigint"))
+
+
 def order_itemsets(itemsets: DataFrame) -> DataFrame:
     """Add ``set_size`` and a ``row_no`` that runs by size and then item by item."""
     return number_rows(itemsets.withColumn("set_size", F.size("items")), ["set_size", "items"], "row_no")
@@ -153,3 +172,9 @@ def _without_each_item(itemsets: DataFrame) -> DataFrame:
     """Each set of two or more once per ``item``, with the ``rest`` of it."""
     members = itemsets.where(F.size("items") > 1).withColumn("item", F.explode("items"))
     return members.select(F.array_remove("items", F.col("item")).alias("rest"), "item", "support")
+
+
+def _draw_baskets(rows: DataFrame, share: float) -> Baskets:
+    """A stored sample of whole baskets, which depends only on their ids."""
+    is_drawn = F.pmod(F.xxhash64("basket_id"), F.lit(SAMPLE_RESOLUTION)) < share * SAMPLE_RESOLUTION
+    return Baskets.of(materialize(rows.where(is_drawn)))

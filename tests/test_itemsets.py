@@ -17,7 +17,7 @@ from sparkmine.cli import main
 from sparkmine.jobs.itemsets import ItemsetStore, report_itemsets
 from sparkmine.kernels.bitmaps import count_sets, frequent_sets
 from sparkmine.operators.itemsets import mining
-from sparkmine.operators.itemsets.analysis import sampled_itemsets, verified_candidates
+from sparkmine.operators.itemsets.analysis import estimated_itemsets, sampled_itemsets, verified_candidates
 from sparkmine.operators.itemsets.baskets import Baskets, SupportRule, build_baskets, valid_items
 from sparkmine.operators.itemsets.counting import ItemsetCounter, count_itemsets
 from sparkmine.operators.itemsets.mining import frequent_itemsets
@@ -168,6 +168,25 @@ def test_a_high_threshold_needs_only_a_small_sample(spark):
     assert {item for item in true.items() if item[1] >= 875} <= found.items() <= true.items()
 
 
+def test_estimates_from_a_sample_alone_are_close_to_the_true_supports(spark):
+    rows = valid_items(read_table(spark, data_dir("sf0.1"), "basket_items"))
+    counted = Baskets.of(rows)
+    true = as_dict(frequent_itemsets(counted, 250))
+    with patch("sparkmine.operators.itemsets.analysis.frequent_itemsets", wraps=frequent_itemsets) as miner:
+        found = as_dict(estimated_itemsets(rows, 500))
+    assert miner.call_args.args[0].count == pytest.approx(counted.count / 3, rel=0.05)
+    assert set() < {items for items, support in true.items() if support >= 625} <= found.keys() <= true.keys()
+    assert found == pytest.approx({items: true[items] for items in found}, rel=0.25)
+
+
+@pytest.mark.parametrize("content", [BASKET_FILE, ""], ids=["few baskets", "none"])
+def test_the_preview_of_a_small_file_is_its_report(spark, tmp_path, content):
+    (tmp_path / "baskets").write_text(content)
+    for method in ("projection", "estimate"):
+        main(["itemsets", f"{tmp_path}/baskets", "2", f"{tmp_path}/{method}", "--method", method])
+    assert report_text(tmp_path / "estimate") == report_text(tmp_path / "projection")
+
+
 def test_too_many_chunks_for_the_support_are_refused(spark, baskets):
     with pytest.raises(ValueError, match="fewer chunks"):
         verified_candidates(Baskets.of(basket_rows(spark, baskets)), 7)
