@@ -26,7 +26,7 @@ from sparkmine.operators.ratings.matrix import (
     valid_ratings,
 )
 from sparkmine.parallelism import run_concurrently
-from sparkmine.workspace import materialize
+from sparkmine.workspace import materialize, settle
 
 # The prediction when both ids are new, and the one that replaces predictions of zero or less.
 DEFAULT_STARS = 3.3
@@ -99,7 +99,8 @@ def fold_in_users(model: AlsModel, train: DataFrame, feed: DataFrame, reg: float
     """
     newer = materialize(lookup(latest_ratings(feed), model.profiles.of(BUSINESS), "business_id", "semi"))
     theirs = average_ratings(lookup(train, lookup_table(newer.select("user_id").distinct()), "user_id", "semi"))
-    blocks = RatingBlocks(RatingMatrix(lookup(theirs, newer, PAIR, "anti").union(newer.select(*PAIR, "stars"))))
+    matrix = RatingMatrix(lookup(theirs, newer, PAIR, "anti").union(newer.select(*PAIR, "stars")))
+    blocks = RatingBlocks(matrix, by_community=False)
 
     saved = model.profiles.table.select(*_ID, "ratings", "mean_stars", "features")
     businesses = blocks.ids.where(F.col("kind") == BUSINESS).join(saved, _ID).select("no", "features")
@@ -135,7 +136,7 @@ def search_settings(train: RatingMatrix, test: DataFrame, candidates: Sequence[A
             rmse(errors[TRAIN]).alias("train_rmse"),
             rmse(errors[TEST]).alias("test_rmse"),
         )
-        return {"model_rank": settings.rank, "regularization": settings.reg} | figures.first().asDict()
+        return {"model_rank": settings.rank, "regularization": settings.reg} | settle(figures).first().asDict()
 
     with blocks:
         results = run_concurrently(spark, evaluate, candidates)

@@ -2,7 +2,8 @@
 
 The ratings are packed twice, into blocks of users and into blocks of businesses, which stay where they are during a
 fit. In a half-step each block receives the vectors that its ratings refer to, solves its own ids, and sends each new
-vector to the blocks that need it. Only these messages are shuffled.
+vector to the blocks that need it. Only these messages are shuffled, and they are few, because a ``Placement`` keeps
+users together with the businesses that they rate.
 
 ``pyspark.ml`` works the same way but keeps all ratings of an id in one block. Here the ratings of a heavy id stay with
 the ids at their other ends. A block that has solved those sends the heavy id's block one part of its normal equations
@@ -24,10 +25,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sparkmine.kernels.factors import normal_equations, ridge_solutions, solve
 from sparkmine.operators.ratings.matrix import BUSINESS, KINDS, USER, Profiles, RatingMatrix
+from sparkmine.operators.ratings.placement import Placement
 from sparkmine.parallelism import freeze_worker_heap, partitions_for, share
-from sparkmine.workspace import materialize
+from sparkmine.workspace import settle
 
-RATINGS_PER_BLOCK = 1_000_000
+# A Python worker holds one block, and a few copies of up to one vector per rating in it.
+RATINGS_PER_BLOCK = 250_000
 
 # Solving fewer ratings than this takes less time than starting the task.
 MIN_RATINGS_PER_BLOCK = 25_000
@@ -55,18 +58,19 @@ class RatingBlocks:
     """Ratings that are packed once for any number of fits. ``ids`` gives each user and business its ``no`` in them.
 
     Inside a ``with`` statement the blocks are cached in their partitions. A lost one is read from storage again.
+    Placing the ids ``by_community`` pays only if many half-steps follow.
     """
 
-    def __init__(self, matrix: RatingMatrix, concurrent_fits: int = 1):
+    def __init__(self, matrix: RatingMatrix, concurrent_fits: int = 1, by_community: bool = True):
         busy = partitions_for(matrix.ratings.sparkSession, matrix.rating_count, RATINGS_PER_BLOCK, concurrent_fits)
         self.count = min(busy, 1 + matrix.rating_count // min(MIN_RATINGS_PER_BLOCK, RATINGS_PER_BLOCK))
         bar = matrix.limits.solver_shard * math.ceil(self.count / BLOCKS_PER_BAR)
-        # The means are stored, so these numbers come out the same on every read.
-        self.ids = matrix.means.table.withColumn("no", F.monotonically_increasing_id())
+        placement = Placement(matrix, self.count, by_community)
+        self.ids, self._block_of = placement.ids, placement.block_of
         numbered = Profiles(self.ids.drop("mean_stars"), matrix.means.size_bytes).attach(matrix.ratings)
         sides = numbered.select(F.inline(F.array(*(self._side(kind, bar) for kind in KINDS))))
         dealt = sides.where("other_is_heavy OR NOT is_heavy").repartitionById(2 * self.count, "slot").groupBy("slot")
-        stored = materialize(dealt.applyInArrow(_pack, "block int, user binary, business binary"))
+        stored = settle(dealt.applyInArrow(_pack, "block int, user binary, business binary"))
         self._blocks = stored.repartitionById(self.count, "block").sortWithinPartitions("block")
         # Dozens of half-steps use these, and making them anew would take as long as running a small one.
         self._groups = {kind: self._blocks.selectExpr("block", f"`{kind}` AS own").groupBy("block") for kind in KINDS}
@@ -86,8 +90,8 @@ class RatingBlocks:
         for step in range(1, 2 * iterations - 1):
             messages = self.half_step(BUSINESS if step % 2 else USER, messages, rank, reg)
             if step % HALF_STEPS_PER_CHECKPOINT == 0:
-                messages = materialize(messages)
-        to_users = materialize(self.half_step(BUSINESS, messages, rank, reg, is_last=True))
+                messages = settle(messages)
+        to_users = settle(self.half_step(BUSINESS, messages, rank, reg, is_last=True))
         from_users = self.half_step(USER, to_users.where(self._address != _RESULT), rank, reg, is_last=True)
         return _results(to_users.union(from_users), rank)
 
@@ -108,9 +112,6 @@ class RatingBlocks:
             lambda packed, inbox: shared.value(packed, inbox, count, rank, reg, is_last), _MESSAGE_COLUMNS
         )
 
-    def _block_of(self, number: str) -> Column:
-        return F.pmod(F.hash(number), F.lit(self.count))
-
     def _side(self, kind: str, bar: int) -> Column:
         """A rating as the blocks of one kind see it."""
         other = _OTHER[kind]
