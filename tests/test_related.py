@@ -44,3 +44,12 @@ def test_copies_loners_and_faint_links_from_a_file(spark, tmp_path, monkeypatch)
     main(["related", f"{tmp_path}/corpus", "3", f"{tmp_path}/out"])
     documents = split_documents(read_corpus(spark, f"{tmp_path}/corpus"))
     assert_nearly_exact(spark.read.parquet(f"{tmp_path}/out").toPandas(), documents, 3)
+
+
+def test_documents_with_a_rare_word_in_common_meet_without_random_orders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(related, "MAX_WAVES", 0)
+    monkeypatch.setattr(related, "BLOCK_SIZE", 8)
+    monkeypatch.setattr(related, "BAND_SIZE", 16)
+    (tmp_path / "corpus").write_text("".join(f"topic{n % 3} rare{n // 4} own{n}\n" for n in range(300)))
+    documents = split_documents(read_corpus(spark, f"{tmp_path}/corpus"))
+    assert_nearly_exact(related.related_documents(tfidf_vectors(documents), 5).toPandas(), documents, 5)
