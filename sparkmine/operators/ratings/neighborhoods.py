@@ -1,7 +1,8 @@
 """The neighbors behind requested pairs: a business's other raters who share some business with the user.
 
-Neighbors with an edge of their own are looked up one by one. All others are summed up, ranked or listed by class, so
-the work for a request is bounded by its user's edges and its business's classes, however many raters that has.
+The raters of an ordinary business are weighed in the task that holds the user's ratings, so the similarity graph is
+neither built nor shuffled. Neighbors who share only popular businesses with the user are summed up, ranked or listed by
+class, so a request for a popular business costs its user's edges and its classes, however many raters it has.
 """
 
 from dataclasses import replace
@@ -13,11 +14,11 @@ from sparkmine.functions.numbers import round_score
 from sparkmine.operators.joins import lookup, lookup_table, tiled_join
 from sparkmine.operators.ordering import top_per_group
 from sparkmine.operators.ratings.classes import later_spans
-from sparkmine.operators.ratings.graph import SimilarityGraph
+from sparkmine.operators.ratings.graph import SplitRatings
 from sparkmine.operators.ratings.ids import NumberedMatrix
-from sparkmine.operators.ratings.matrix import BUSINESS, PAIR
-from sparkmine.operators.ratings.similarity import both_directions, join_edges
-from sparkmine.workspace import materialize
+from sparkmine.operators.ratings.matrix import PAIR
+from sparkmine.operators.ratings.similarity import MIN_SHARED_FOR_WEIGHT, pair_means
+from sparkmine.workspace import materialize, settle
 
 EVIDENCE = [*PAIR, "neighbor_id", "weight", "neighbor_stars", "neighbor_mean"]
 
@@ -26,88 +27,96 @@ TERMS = ["raters", "neighbors", "pull", "mass"]
 
 
 class Neighborhoods:
-    """The neighbors of distinct ``pairs`` of the matrix's numbers.
+    """The neighbors of distinct ``pairs`` of the matrix's numbers."""
 
-    If the pairs have only ``few_users`` of the matrix, edges between the others are not formed.
-    """
-
-    def __init__(self, pairs: DataFrame, matrix: NumberedMatrix, few_users: bool = False):
-        self.pairs, self.matrix = pairs, matrix
-        graph = SimilarityGraph.of(matrix, pairs if few_users else None)
-        self.edges, self.classes = graph.user_edges, graph.classes
+    def __init__(self, pairs: DataFrame, matrix: NumberedMatrix):
+        self.pairs, self.matrix, self.split = pairs, matrix, SplitRatings(matrix)
+        self.classes = self.split.classes()
         self.raters = matrix.ratings.select(*PAIR, "stars").toDF("neighbor_id", "business_id", "neighbor_stars")
 
     def evidence(self) -> DataFrame:
         """One row of ``EVIDENCE`` per pair and neighbor, under the text ids."""
-        direct = self.matrix.named(self._direct(self.edges), *PAIR, "neighbor_id")
+        plain = self._named(self._plain(min_shared=1))
         if not self.classes:
-            return direct
-        direct, pairs = materialize(direct), self.matrix.named(self.pairs, *PAIR)
+            return plain
+        direct, pairs = settle(self._named(self._beside_classes())), self.matrix.named(self.pairs, *PAIR)
         raters = self.matrix.named(self.raters, "neighbor_id", "business_id")
         classes = replace(self.classes, members=lookup_table(self.matrix.named(self.classes.members, "user_id")))
-        return direct.union(classes.expand(pairs, raters, direct, ["business_id"]).select(*EVIDENCE))
+        return direct.union(classes.expand(pairs, raters, direct, ["business_id"]).select(*EVIDENCE)).union(plain)
 
     def all_terms(self, later_only: bool = False, with_zero_weights: bool = False) -> DataFrame:
         """Rows of a pair and ``TERMS`` that add up to those of all its neighbors, or of those with higher numbers.
 
         ``raters`` is right only ``with_zero_weights``.
         """
-        direct = self._direct(self.edges if self.classes or with_zero_weights else self.edges.where("weight <> 0"))
-        if later_only:
-            direct = direct.where("neighbor_id > user_id")
+        counts = F.col("neighbor_id") > F.col("user_id") if later_only else F.lit(True)
+        plain = self._plain(1 if with_zero_weights else MIN_SHARED_FOR_WEIGHT)
+        plain = plain.where(counts).select(*PAIR, *_terms(F.lit(1)))
         if not self.classes:
-            return direct.select(*PAIR, *_terms(F.lit(1)))
+            return plain
 
         # The sums of the classes also cover the direct neighbors and the user, who are taken back out.
-        direct = materialize(direct)
+        direct = self._beside_classes().where(counts)
         covered = direct.select(*PAIR, "neighbor_id", "neighbor_stars")
         if not later_only:
             own = lookup(self.pairs, self.matrix.ratings, PAIR)
             covered = covered.union(own.selectExpr(*PAIR, "user_id AS neighbor_id", "stars"))
         covered = self.classes.linked(self.classes.of_neighbors(self.classes.of_users(covered)))
         corrections = direct.select(*PAIR, *_terms(F.lit(1))).union(covered.select(*PAIR, *_terms(F.lit(-1))))
-        return corrections.union(self._class_terms(*self._sides(later_only)))
+        return plain.union(corrections).union(self._class_terms(*self._sides(later_only)))
 
     def nearest_terms(self, n: int, later_only: bool = False) -> DataFrame:
         """Like ``all_terms``, for the ``n`` heaviest neighbors with a positive weight. Ties go to lower numbers."""
         weight = round_score(F.col("weight"))
-        found = self._direct(self.edges if self.classes else self.edges.where("weight > 0"))
-        if later_only:
-            found = found.where("neighbor_id > user_id")
+        counts = F.col("neighbor_id") > F.col("user_id") if later_only else F.lit(True)
+        found = self._plain(MIN_SHARED_FOR_WEIGHT).where(counts)
         if self.classes:
-            found = direct = materialize(found)
+            direct = self._beside_classes().where(counts)
+            found = found.union(direct)
             pairs, raters, scope = self._sides(later_only)
             if later_only:
-                direct = later_spans(found, "neighbor_id", self.matrix.id_count, is_later=True)
+                direct = later_spans(direct, "neighbor_id", self.matrix.id_count, is_later=True)
             found = found.union(self.classes.strongest(pairs, raters, direct, scope, [weight], n).select(*EVIDENCE))
         nearest = top_per_group(found.where("weight > 0"), PAIR, [weight.desc(), "neighbor_id"], n)
         return nearest.select(*PAIR, *_terms(F.lit(1)))
 
-    def _direct(self, edges: DataFrame) -> DataFrame:
-        """The ``EVIDENCE`` along some user edges.
+    def _plain(self, min_shared: int) -> DataFrame:
+        """The ``EVIDENCE`` for ordinary businesses in which the user or the neighbor is in no class."""
+        split = self.split
+        requests, ratings = split.members_apart(split.classified(self.pairs)), split.members_apart(split.ordinary)
+        return _evidence(split.blocks.neighbor_moments(requests, ratings, min_shared=min_shared))
+
+    def _beside_classes(self) -> DataFrame:
+        """The stored rest of the ``EVIDENCE`` from neighbors who share an ordinary business with the user."""
+        split = self.split
+        requests, ratings = (rows.dropna(subset="class_id") for rows in (split.classified(self.pairs), split.ordinary))
+        among_members = split.completed(split.blocks.neighbor_moments(requests, ratings, ["class_id"]))
+        return settle(_evidence(among_members).union(self._for_popular(ratings)))
+
+    def _for_popular(self, member_ratings: DataFrame) -> DataFrame:
+        """That ``EVIDENCE`` for popular businesses, all of whose raters are in classes.
 
-        The search starts from the business's raters. Where those are many, and more than the user's edges, it starts
-        from the edges instead.
+        The search starts from the business's raters or from the user's edges, whichever are fewer.
         """
-        crowded = self.matrix.ids_above(BUSINESS, self.matrix.limits.popular_business)
-        if crowded is None:
-            return self._from_raters(self.pairs, edges)
-        edges = materialize(edges)
-        onward = both_directions(edges)
-        degrees = onward.groupBy("user_id").count()
-        sized = materialize(lookup(lookup(self.pairs, degrees, "user_id"), crowded, "business_id", "left"))
-        has_many_raters = F.zeroifnull("business_ratings") > F.col("count")
+        split, ends = self.split, ["user_id", "neighbor_id"]
+        pairs = lookup(self.pairs, split.popular, "business_id")
+        asks = lookup(split.ordinary, lookup_table(pairs.select("user_id").distinct()), "user_id", "semi")
+        edges = pair_means(split.completed(split.blocks.moments_between(asks, member_ratings, ["class_id"])))
+        edges = settle(edges.select("user_a", "user_b", "weight", "mean_b").toDF(*ends, "weight", "neighbor_mean"))
+        sized = materialize(lookup(pairs, edges.groupBy("user_id").count(), "user_id"))
+        has_many_raters = F.col("business_ratings") > F.col("count")
         few, many = sized.where(~has_many_raters).select(*PAIR), sized.where(has_many_raters).select(*PAIR)
-        crowd = lookup_table(lookup(self.raters, crowded, "business_id", "semi"))
-        reached = lookup(tiled_join(many, onward, ["user_id"]), crowd, ["neighbor_id", "business_id"])
-        return self._from_raters(few, edges).union(reached.select(*EVIDENCE))
-
-    def _from_raters(self, pairs: DataFrame, edges: DataFrame) -> DataFrame:
-        ends = "user_id", "neighbor_id"
-        candidates = tiled_join(pairs, self.raters, ["business_id"])
-        candidates = candidates.withColumns({"user_a": F.least(*ends), "user_b": F.greatest(*ends)})
-        mean = F.expr("if(neighbor_id = user_a, mean_a, mean_b)")
-        return join_edges(candidates, edges, self.matrix).withColumn("neighbor_mean", mean).select(*EVIDENCE)
+        crowd = materialize(lookup(self.raters, split.popular, "business_id", "semi"))
+        from_raters = lookup(tiled_join(few, crowd, ["business_id"]), edges.hint("merge"), ends)
+        from_edges = lookup(tiled_join(many, edges, ["user_id"]), lookup_table(crowd), ["neighbor_id", "business_id"])
+        return from_raters.select(*EVIDENCE).union(from_edges.select(*EVIDENCE))
+
+    def _named(self, evidence: DataFrame) -> DataFrame:
+        """``EVIDENCE`` under the text ids. Both ids of the pair are added by one join, after the last shuffle."""
+        numbers = {"user_id": "user_no", "business_id": "business_no"}
+        names = self.matrix.named(self.pairs.withColumns({no: F.col(name) for name, no in numbers.items()}), *PAIR)
+        evidence = self.matrix.named(evidence, "neighbor_id").withColumnsRenamed(numbers)
+        return lookup(evidence, lookup_table(names), list(numbers.values())).select(*EVIDENCE)
 
     def _sides(self, later_only: bool) -> tuple[DataFrame, DataFrame, list[str]]:
         """The pairs, the raters, and the scope in which a rater meets, just once, each pair that they count for."""
@@ -133,6 +142,11 @@ class Neighborhoods:
         return lookup(asking, sums, question).select(*PAIR, *TERMS)
 
 
+def _evidence(moments: DataFrame) -> DataFrame:
+    weighed = pair_means(moments, F.col("business_id"), F.col("neighbor_stars"))
+    return weighed.select("user_a", "business_id", "user_b", "weight", "neighbor_stars", "mean_b").toDF(*EVIDENCE)
+
+
 def _terms(count: Column) -> list[Column]:
     """The ``TERMS`` of ``count`` neighbors with a row's ``weight``, ``neighbor_stars`` and ``neighbor_mean``."""
     values = ("1L", "bigint(weight <> 0)", "weight * (neighbor_stars - neighbor_mean)", "abs(weight)")

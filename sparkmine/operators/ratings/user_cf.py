@@ -18,7 +18,7 @@ from sparkmine.operators.ratings import ids
 from sparkmine.operators.ratings.cold_start import fill_cold_start
 from sparkmine.operators.ratings.matrix import PAIR, USER, RatingMatrix, SkewLimits, requested_pairs
 from sparkmine.operators.ratings.neighborhoods import Neighborhoods
-from sparkmine.workspace import measure
+from sparkmine.workspace import materialize
 
 # The prediction when both ids are new, and the one that replaces predictions of zero or less.
 DEFAULT_STARS = 3.0
@@ -100,5 +100,5 @@ def neighbor_ratings(pairs: DataFrame, train: RatingMatrix) -> DataFrame:
 def _neighborhoods(pairs: DataFrame, ratings: RatingMatrix) -> tuple[DataFrame, Neighborhoods]:
     """The stored ``pairs`` with the numbers of their ids, and the neighborhoods of those that have both."""
     matrix = ids.NumberedMatrix(ratings)
-    numbered, seen = measure(matrix.dictionary.attach(pairs), pairs=F.count("*"))
-    return numbered, Neighborhoods(matrix.as_ids(numbered), matrix, few_users=2 * seen["pairs"] < matrix.id_count)
+    numbered = materialize(matrix.dictionary.attach(pairs))
+    return numbered, Neighborhoods(matrix.as_ids(numbered), matrix)
