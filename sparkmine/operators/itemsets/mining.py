@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmine.functions.reuse import computed_once
 from sparkmine.kernels.bitmaps import bitmap_rows, frequent_sets, tails_after
 from sparkmine.operators.itemsets.baskets import Baskets, SupportRule, absolute_support
 from sparkmine.operators.itemsets.huge_baskets import HugeBaskets
@@ -121,13 +122,18 @@ def _group_plan(level: DataFrame, heavy_prefixes: DataFrame, task_entries: int)
 
 
 def _deal_to_groups(planned: DataFrame) -> DataFrame:
-    """Each row once per ``group`` that has an item of its tail to extend, with the tail from the first such item on."""
+    """Each row once per ``group`` that has an item of its tail to extend, with the tail from the first such item on.
+
+    A prefix has more heavy items the larger the data is, so a row keeps only those that it holds and its group owns.
+    """
     owner = "if(place < size(tail) - 1 AND NOT array_contains(heavy, code), code % groups, NULL)"
     return (
-        planned.withColumn("owners", F.expr(f"transform(tail, (code, place) -> {owner})"))
+        planned.withColumn("heavy", computed_once(F.expr("filter(tail, code -> array_contains(heavy, code))")))
+        .withColumn("owners", F.expr(f"transform(tail, (code, place) -> {owner})"))
         .withColumn("group", F.explode_outer(F.array_distinct("owners")))
         .where("group IS NOT NULL")
         .withColumn("tail", F.expr("slice(tail, int(array_position(owners, group)), size(tail))"))
+        .withColumn("heavy", F.expr("filter(heavy, code -> code % groups = group)"))
         .select("prefix", "group", "groups", "heavy", "tail")
     )
 
@@ -179,12 +185,15 @@ def _finish_in_tasks(dealt: DataFrame, huge: HugeBaskets | None, threshold: int,
         if words:
             in_huge = _bitmap_lookup(rows.filter(rows["code"].is_valid()).sort_by("code"), words)
             rows = rows.filter(rows["code"].is_null())
-        prefix, group, groups, heavy = (rows[name][0].as_py() for name in ("prefix", "group", "groups", "heavy"))
+        prefix, group, groups = (rows[name][0].as_py() for name in ("prefix", "group", "groups"))
+        heavy = rows["heavy"].combine_chunks().flatten().unique().to_numpy()
+        parts = (chunk.flatten().to_numpy() for chunk in rows["tail"].chunks)
+        is_wanted = np.concatenate([(entries % groups == group) & ~np.isin(entries, heavy) for entries in parts])
         baskets = rows["tail"].combine_chunks()
-        entries = baskets.flatten().to_numpy()
+        del rows
         found = (
             {"codes": [*prefix, item, *codes], "support": support}
-            for item, tails in tails_after(baskets, (entries % groups == group) & ~np.isin(entries, heavy))
+            for item, tails in tails_after(baskets, is_wanted)
             for codes, support in frequent_sets(tails, threshold, in_huge and partial(in_huge, [*prefix, item]))
         )
         while batch := list(islice(found, SETS_PER_BATCH)):

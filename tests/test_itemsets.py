@@ -218,3 +218,12 @@ def test_sets_enter_stay_and_leave_as_baskets_are_merged(spark, tmp_path):
             store.merge(basket_rows(spark, added, first_id=2), batch)
         assert store.baskets.read().count() == stored_rows
         assert as_dict(store.frequent_sets()) == {("a",): 4, ("d",): 3}
+
+
+def test_a_dealt_row_carries_only_the_heavy_items_that_it_holds_and_its_group_owns(spark):
+    schema = "prefix array<bigint>, tail array<bigint>, groups int, heavy array<bigint>"
+    planned = spark.createDataFrame([([], [1, 2, 11, 12, 13], 2, list(range(10, 900)))], schema)
+    assert rows_of(mining._deal_to_groups(planned), "group", "heavy", "tail") == [
+        (0, [12], [2, 11, 12, 13]),
+        (1, [11, 13], [1, 2, 11, 12, 13]),
+    ]
