@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 # Sets are counted this many at a time, which keeps their joint bitmaps in the processor's cache.
 SETS_PER_STEP = 1_024
 
+# Baskets are turned into bitmaps this many at a time. It is a whole number of 64-bit words.
+BASKETS_PER_STEP = 1 << 14
+
 # A block whose bitmaps could take more bits than this is counted in halves.
 MAX_BLOCK_BITS = 1 << 30
 
@@ -56,8 +59,8 @@ def tails_after(baskets: pa.ListArray, is_wanted: np.ndarray) -> Iterator[tuple[
     for item, own in zip(wanted.tolist(), np.split(places, firsts[1:])):
         lengths = ends[ends.searchsorted(own, "right")] - own - 1
         offsets = np.append(0, np.cumsum(lengths))
-        later = np.arange(offsets[-1]) + np.repeat(own + 1 - offsets[:-1], lengths)
-        yield item, pa.ListArray.from_arrays(offsets, items[later])
+        later = items[np.arange(offsets[-1]) + np.repeat(own + 1 - offsets[:-1], lengths)]
+        yield item, pa.ListArray.from_arrays(offsets, later)
 
 
 def frequent_sets(
@@ -67,14 +70,19 @@ def frequent_sets(
 
     ``more`` gives, for some items, their bitmaps in further baskets that count too.
     """
-    items, rows, supports = np.unique(baskets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    items, supports = np.unique(baskets.flatten().to_numpy(), return_counts=True)
     further = more(items) if more else np.empty((len(items), 0), np.uint64)
     supports += bit_counts(further)
     frequent = supports >= min_support
-    kept = frequent[rows]
-    owners = pc.list_parent_indices(baskets).to_numpy()
-    bitmaps = pack((np.cumsum(frequent) - 1)[rows[kept]], owners[kept], frequent.sum(), len(baskets))
-    yield from _extend([], items[frequent], np.hstack([bitmaps, further[frequent]]), supports[frequent], min_support)
+    starts = range(0, len(baskets), BASKETS_PER_STEP)
+    parts = (_bitmaps_of(items[frequent], baskets[start : start + BASKETS_PER_STEP]) for start in starts)
+    yield from _extend([], items[frequent], np.hstack([*parts, further[frequent]]), supports[frequent], min_support)
+
+
+def _bitmaps_of(items: np.ndarray, baskets: pa.Array) -> np.ndarray:
+    rows = pc.index_in(baskets.flatten(), pa.array(items)).fill_null(-1).to_numpy().astype(np.int64)
+    owners = np.repeat(np.arange(len(baskets)), baskets.value_lengths().to_numpy())
+    return pack(rows[rows >= 0], owners[rows >= 0], len(items), len(baskets))
 
 
 def _joint_bitmaps(
