@@ -29,7 +29,7 @@ from sparkmine.operators.ratings.placement import Placement
 from sparkmine.parallelism import freeze_worker_heap, partitions_for, share
 from sparkmine.workspace import settle
 
-# A Python worker holds one block, and a few copies of up to one vector per rating in it.
+# A Python worker holds one block, and two copies of up to one vector per rating in it, coming and going.
 RATINGS_PER_BLOCK = 250_000
 
 # Solving fewer ratings than this takes less time than starting the task.
@@ -173,7 +173,7 @@ def _answer(packed: pa.Table, inbox: pa.Table, block_count: int, rank: int, reg:
     own = packed["own"].drop_null()
     block = pickle.loads(own[0].as_buffer()) if len(own) else _arrange(*np.empty((6, 0), np.int64))
     ids, vectors = _adopt(block, inbox, rank) if "features" in inbox.schema.names else _solve(block, inbox, rank, reg)
-    kept = _messages("vectors", np.full(len(ids), _RESULT), ids, vectors) if is_last else []
+    kept = _messages("vectors", np.full(len(ids), _RESULT), np.arange(len(ids)), ids, vectors) if is_last else []
     return pa.Table.from_pylist([*_send(block, ids, vectors, block_count, reg), *kept], _MESSAGE)
 
 
@@ -204,26 +204,35 @@ def _send(block: Block, ids: np.ndarray, vectors: np.ndarray, block_count: int,
     """A light vector goes where it is needed and a heavy one everywhere. A part goes to its heavy id's block alone."""
     everywhere, heavy_places = np.mgrid[:block_count, block.light : len(ids)].reshape(2, -1)
     places = np.append(block.sent, heavy_places)
-    yield from _messages("vectors", np.append(block.receivers, everywhere), ids[places], vectors[places])
+    yield from _messages("vectors", np.append(block.receivers, everywhere), places, ids, vectors)
 
     heavy, rank = block.heavy, vectors.shape[1]
     parts = np.empty((len(heavy.ids), rank, rank + 1))
     for places, equations in normal_equations(vectors, heavy.rows, heavy.stars, heavy.degrees, reg):
         parts[places] = equations
-    yield from _messages("equations", heavy.blocks, heavy.ids, parts)
+    yield from _messages("equations", heavy.blocks, np.arange(len(parts)), heavy.ids, parts)
 
 
-def _messages(content: str, receivers: np.ndarray, ids: np.ndarray, values: np.ndarray) -> Iterator[dict]:
+def _messages(
+    content: str, receivers: np.ndarray, places: np.ndarray, ids: np.ndarray, values: np.ndarray
+) -> Iterator[dict]:
+    """One message at a time, so that block ``receivers[r]`` gets the id and the values at ``places[r]``."""
     order = np.argsort(receivers, kind="stable")
     blocks, firsts = np.unique(receivers[order], return_index=True)
-    for block, some in zip(blocks.tolist(), np.split(order, firsts[1:])):
+    for block, some in zip(blocks.tolist(), np.split(places[order], firsts[1:])):
         yield {"block": block, "ids": ids[some].tobytes(), content: values[some].tobytes()}
 
 
 def _contents(inbox: pa.Table | pa.RecordBatch, content: str, dtype: type, *shape: int) -> Vectors:
-    messages = inbox.filter(inbox[content].is_valid())
-    ids, values = (b"".join(messages[name].to_pylist()) for name in ("ids", content))
-    return np.frombuffer(ids, np.int64), np.frombuffer(values, dtype).reshape(-1, *shape)
+    """The ids and the values of all messages with this content. Each message is read straight into its place."""
+    messages = [(np.frombuffer(ids.as_py(), np.int64), body) for ids, body in zip(inbox["ids"], inbox[content])]
+    messages = [(ids, body.as_buffer()) for ids, body in messages if body.is_valid]
+    bounds = np.cumsum([0, *(len(ids) for ids, _ in messages)])
+    all_ids, values = np.empty(bounds[-1], np.int64), np.empty((bounds[-1], *shape), dtype)
+    for (ids, body), start, end in zip(messages, bounds, bounds[1:]):
+        all_ids[start:end] = ids
+        values[start:end] = np.frombuffer(body, dtype).reshape(-1, *shape)
+    return all_ids, values
 
 
 def _places(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:

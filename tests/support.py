@@ -1,6 +1,8 @@
 """Helpers for building inputs and comparing results."""
 
 import os
+import tracemalloc
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -55,6 +57,15 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def peak_memory(work: Callable[[], object]) -> tuple[object, int]:
+    """The result of ``work``, and the most bytes that Python and NumPy held for it at one time."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def report_text(folder: Path | str) -> str:
     """The part files of a report, concatenated in name order."""
     return "".join(part.read_text(encoding="utf-8") for part in sorted(Path(folder).glob("part-*")))
