@@ -36,7 +36,7 @@ class Neighborhoods:
 
     def evidence(self) -> DataFrame:
         """One row of ``EVIDENCE`` per pair and neighbor, under the text ids."""
-        plain = self._named(self._plain(min_shared=1))
+        plain = self._plain_under_names()
         if not self.classes:
             return plain
         direct, pairs = settle(self._named(self._beside_classes())), self.matrix.named(self.pairs, *PAIR)
@@ -86,6 +86,15 @@ class Neighborhoods:
         requests, ratings = split.members_apart(split.classified(self.pairs)), split.members_apart(split.ordinary)
         return _evidence(split.blocks.neighbor_moments(requests, ratings, min_shared=min_shared))
 
+    def _plain_under_names(self) -> DataFrame:
+        """All such ``EVIDENCE`` under the text ids. They travel with the ratings, which are far fewer than its rows."""
+        split, named = self.split, self.matrix.named
+        requests, ratings = split.members_apart(split.classified(self.pairs)), split.members_apart(split.ordinary)
+        requests = named(requests.selectExpr("*", "user_id AS name", "business_id AS asked"), "name", "asked")
+        raters = named(ratings.selectExpr("*", "user_id AS name"), "name")
+        moments = split.blocks.neighbor_moments(settle(requests), ratings, ["name"], raters=raters)
+        return _evidence(moments.withColumns({f"user_{side}": F.col(f"name_{side}") for side in "ab"}))
+
     def _beside_classes(self) -> DataFrame:
         """The stored rest of the ``EVIDENCE`` from neighbors who share an ordinary business with the user."""
         split = self.split

@@ -17,3 +17,12 @@ def test_neighbors_are_weighed_without_a_shuffle_of_pairs(spark):
     assert_not_shuffled(terms)
     assert rows_of(terms, *TERMS) == [(1, 1, 2.0, 1.0)]
     assert rows_of(neighborhoods.evidence()) == [("u", "c", "v", 1.0, 5.0, 3.0)]
+
+
+def test_evidence_gets_its_text_ids_without_a_shuffle(spark, as_on_a_cluster):
+    rows = [("u", "a", 1.0), ("v", "a", 2.0), ("v", "c", 5.0), ("w", "c", 1.0), ("u", "c", 4.0)]
+    matrix = NumberedMatrix(RatingMatrix(frame(spark, rows, RATINGS)))
+    pairs = matrix.dictionary.attach(frame(spark, [("u", "c")], "user_id string, business_id string"))
+    evidence = Neighborhoods(matrix.as_ids(pairs), matrix).evidence()
+    assert_not_shuffled(evidence)
+    assert rows_of(evidence) == [("u", "c", "v", 1.0, 5.0, 3.5), ("u", "c", "w", 0.0, 1.0, 1.0)]
