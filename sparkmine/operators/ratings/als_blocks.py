@@ -246,5 +246,6 @@ def _results(messages: DataFrame, rank: int) -> DataFrame:
         features = pa.ListArray.from_arrays(np.arange(len(ids) + 1) * rank, vectors.ravel())
         return pa.record_batch({"no": ids, "features": features})
 
-    kept = messages.where(f"block = {_RESULT}")
+    # Opening them in the stage that solves them would take a second Python worker per core, which then stays.
+    kept = settle(messages.where(f"block = {_RESULT}"))
     return kept.mapInArrow(lambda batches: map(opened, batches), "no bigint, features array<float>")
