@@ -20,7 +20,6 @@ from sparkmine.operators.ratings.matrix import (
     USER,
     Profiles,
     RatingMatrix,
-    average_ratings,
     latest_ratings,
     requested_pairs,
     valid_ratings,
@@ -98,9 +97,7 @@ def fold_in_users(model: AlsModel, train: DataFrame, feed: DataFrame, reg: float
     and ratings of businesses that the model lacks are ignored. Each profile gets an ``outcome``.
     """
     newer = materialize(lookup(latest_ratings(feed), model.profiles.of(BUSINESS), "business_id", "semi"))
-    theirs = average_ratings(lookup(train, lookup_table(newer.select("user_id").distinct()), "user_id", "semi"))
-    matrix = RatingMatrix(lookup(theirs, newer, PAIR, "anti").union(newer.select(*PAIR, "stars")))
-    blocks = RatingBlocks(matrix, by_community=False)
+    blocks = RatingBlocks(RatingMatrix(_current_ratings(train, newer)), by_community=False)
 
     saved = model.profiles.table.select(*_ID, "ratings", "mean_stars", "features")
     businesses = blocks.ids.where(F.col("kind") == BUSINESS).join(saved, _ID).select("no", "features")
@@ -149,6 +146,13 @@ def search_settings(train: RatingMatrix, test: DataFrame, candidates: Sequence[A
     )
 
 
+def _current_ratings(train: DataFrame, newer: DataFrame) -> DataFrame:
+    """All ratings of the users with ``newer`` ones. One aggregation averages the training rows and replaces them."""
+    theirs = lookup(valid_ratings(train), lookup_table(newer.select("user_id").distinct()), "user_id", "semi")
+    both = theirs.selectExpr(*PAIR, "stars", "NULL AS newer").union(newer.selectExpr(*PAIR, "NULL", "stars"))
+    return both.groupBy(*PAIR).agg(F.coalesce(F.max("newer"), F.avg("stars")).alias("stars"))
+
+
 def _fit(blocks: RatingBlocks, settings: AlsSettings) -> AlsModel:
     """Users start from positive vectors of about unit length, which depend only on their ids and the seed."""
     draw = f"(abs(double(xxhash64(text_id, {settings.seed}L, factor))) / pow(2, 63)) * sqrt(3 / {settings.rank})"

@@ -67,7 +67,7 @@ class RatingBlocks:
         bar = matrix.limits.solver_shard * math.ceil(self.count / BLOCKS_PER_BAR)
         placement = Placement(matrix, self.count, by_community)
         self.ids, self._block_of = placement.ids, placement.block_of
-        numbered = Profiles(self.ids.drop("mean_stars"), matrix.means.size_bytes).attach(matrix.ratings)
+        numbered = Profiles(self.ids.drop("mean_stars"), matrix.means.size_bytes).replace_ids(matrix.ratings)
         sides = numbered.select(F.inline(F.array(*(self._side(kind, bar) for kind in KINDS))))
         dealt = sides.where("other_is_heavy OR NOT is_heavy").repartitionById(2 * self.count, "slot").groupBy("slot")
         stored = settle(dealt.applyInArrow(_pack, "block int, user binary, business binary"))

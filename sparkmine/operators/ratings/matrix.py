@@ -4,11 +4,11 @@ import math
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.ratings import is_valid_rating
-from sparkmine.operators.joins import broadcast_if_small, lookup, lookup_table, total_bytes
+from sparkmine.operators.joins import broadcast_if_small, broadcast_threshold, lookup, lookup_table, total_bytes
 from sparkmine.workspace import materialize, measure
 
 USER = "user"
@@ -94,6 +94,20 @@ class Profiles:
             rows = lookup(rows, side, f"{kind}_{by}", "left")
         return rows
 
+    def replace_ids(self, rows: DataFrame) -> DataFrame:
+        """``attach`` for rows whose ids all have a profile, leaving the ids out.
+
+        Where the rows must be shuffled, hashes travel in place of their ids, unless two ids have the same hash.
+        """
+        is_small = self.size_bytes is not None and self.size_bytes <= broadcast_threshold(rows.sparkSession)
+        hashed = Profiles(self.table.withColumn("text_id", _id_hash("text_id")))
+        if is_small or not hashed.table.groupBy("kind", "text_id").count().where("count > 1").isEmpty():
+            return self.attach(rows).drop(*PAIR)
+        rows = rows.withColumns({name: _id_hash(name) for name in PAIR})
+        for kind in KINDS:
+            rows = rows.join(hashed.of(kind).hint("merge"), f"{kind}_id", "left")
+        return rows.drop(*PAIR)
+
 
 @dataclass(frozen=True)
 class SkewLimits:
@@ -159,6 +173,10 @@ class RatingMatrix:
         return lookup_table(ids.where(F.col(f"{kind}_ratings") > limit))
 
 
+def _id_hash(name: str) -> Column:
+    return F.when(F.col(name).isNotNull(), F.xxhash64(name))
+
+
 def _measured_means(ratings: DataFrame, limits: SkewLimits) -> MeasuredMeans:
     means = mean_rating(ratings)
     per_user, per_business = (F.when(F.col("kind") == kind, F.col("ratings")) for kind in KINDS)

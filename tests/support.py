@@ -66,6 +66,18 @@ def peak_memory(work: Callable[[], object]) -> tuple[object, int]:
         tracemalloc.stop()
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> tuple[object, int]:
+    """The result of ``work``, and the bytes that a local session wrote to shuffles for it."""
+
+    def total() -> int:
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    return work(), total() - before
+
+
 def report_text(folder: Path | str) -> str:
     """The part files of a report, concatenated in name order."""
     return "".join(part.read_text(encoding="utf-8") for part in sorted(Path(folder).glob("part-*")))
