@@ -3,6 +3,7 @@
 The raters of an ordinary business are weighed in the task that holds the user's ratings, so the similarity graph is
 neither built nor shuffled. Neighbors who share only popular businesses with the user are summed up, ranked or listed by
 class, so a request for a popular business costs its user's edges and its classes, however many raters it has.
+The links between classes grow with the square of their number, so classes are formed only where they pay for them.
 """
 
 from dataclasses import replace
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from sparkmine.functions.numbers import round_score
 from sparkmine.operators.joins import lookup, lookup_table, tiled_join
 from sparkmine.operators.ordering import top_per_group
-from sparkmine.operators.ratings.classes import later_spans
+from sparkmine.operators.ratings.classes import later_spans, search_bar
 from sparkmine.operators.ratings.graph import SplitRatings
 from sparkmine.operators.ratings.ids import NumberedMatrix
 from sparkmine.operators.ratings.matrix import PAIR
@@ -30,7 +31,7 @@ class Neighborhoods:
     """The neighbors of distinct ``pairs`` of the matrix's numbers."""
 
     def __init__(self, pairs: DataFrame, matrix: NumberedMatrix):
-        self.pairs, self.matrix, self.split = pairs, matrix, SplitRatings(matrix)
+        self.pairs, self.matrix, self.split = pairs, matrix, SplitRatings(matrix, search_bar(matrix))
         self.classes = self.split.classes()
         self.raters = matrix.ratings.select(*PAIR, "stars").toDF("neighbor_id", "business_id", "neighbor_stars")
 

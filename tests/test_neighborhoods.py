@@ -1,11 +1,16 @@
 """A request's neighbors are weighed in place, without the similarity graph."""
 
+import random
+
+import pytest
+
 from sparkmine.operators.ratings.ids import NumberedMatrix
-from sparkmine.operators.ratings.matrix import RatingMatrix
+from sparkmine.operators.ratings.matrix import RatingMatrix, SkewLimits
 from sparkmine.operators.ratings.neighborhoods import TERMS, Neighborhoods
-from tests.support import frame, rows_of
+from sparkmine.operators.ratings.user_cf import user_cf_predict
+from tests.support import frame, plan_of, rows_of
 from tests.test_user_blocks import assert_not_shuffled
-from tests.test_user_cf import RATINGS
+from tests.test_user_cf import RATINGS, RULES, assert_rows_close, predict
 
 
 def test_neighbors_are_weighed_without_a_shuffle_of_pairs(spark):
@@ -26,3 +31,33 @@ def test_evidence_gets_its_text_ids_without_a_shuffle(spark, as_on_a_cluster):
     evidence = Neighborhoods(matrix.as_ids(pairs), matrix).evidence()
     assert_not_shuffled(evidence)
     assert rows_of(evidence) == [("u", "c", "v", 1.0, 5.0, 3.5), ("u", "c", "w", 0.0, 1.0, 1.0)]
+
+
+@pytest.fixture(scope="module")
+def chains(spark) -> tuple[dict, RatingMatrix]:
+    """Thirty towns, and three chains with more raters than an ordinary business but few of all ratings."""
+    rng = random.Random(3)
+    rated = {f"u{n:03}": [f"b{n % 30}-{k}" for k in rng.sample(range(8), 5)] for n in range(300)}
+    for user in list(rated)[:75]:
+        rated[user] += rng.sample(["chain0", "chain1", "chain2"], 2)
+    stars = {user: {name: float(rng.randint(1, 5)) for name in names} for user, names in rated.items()}
+    rows = [(user, *rating) for user, given in stars.items() for rating in given.items()]
+    matrix = RatingMatrix(frame(spark, rows, RATINGS), SkewLimits(crowded_business=160))
+    assert matrix.most_per_business > 2 * matrix.limits.popular_business
+    return stars, matrix
+
+
+@pytest.mark.parametrize("rules", ["default", "nearest", "legacy"])
+def test_raters_of_chains_are_weighed_in_one_step_without_classes(spark, chains, rules):
+    stars, matrix = chains
+    pairs = sorted((f"u{n:03}", name) for n in range(0, 300, 7) for name in (f"chain{n % 3}", f"b{n % 30}-0")[n % 2 :])
+    predicted = user_cf_predict(frame(spark, pairs, "user_id string, business_id string"), matrix, RULES[rules])
+    assert "Union" not in plan_of(predicted).partition("FlatMapGroupsInArrow")[0]
+    expected = [(*pair, predict(stars, *pair, RULES[rules])) for pair in pairs]
+    assert_rows_close(rows_of(predicted, "user_id", "business_id", "prediction"), expected)
+
+
+def test_a_business_that_everyone_rated_still_gets_classes(spark):
+    rows = [(f"u{n}", name, 1.0 + n % 5) for n in range(1_500) for name in ("hot", f"b{n // 2}")]
+    matrix = NumberedMatrix(RatingMatrix(frame(spark, rows, RATINGS)))
+    assert Neighborhoods(matrix.ratings.drop("stars"), matrix).classes.links.count() == 25
