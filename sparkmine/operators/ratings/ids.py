@@ -53,7 +53,7 @@ class NumberedMatrix(RatingMatrix):
         numbers = number_rows(named.means.table, ["kind", "text_id"], "no")
         self.dictionary = Profiles(numbers.select("kind", "text_id", "no"), named.means.size_bytes)
         means = numbers.withColumn("text_id", F.col("no")).drop("no")
-        ratings = self.as_ids(self.dictionary.attach(named.ratings), "stars")
+        ratings = self.as_ids(self.dictionary.replace_ids(named.ratings), "stars")
         super().__init__(ratings, named.limits, (means, named.figures))
 
     @staticmethod

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmine.operators.ratings import als, matrix
+from sparkmine.operators.ratings.ids import NumberedMatrix
 from sparkmine.operators.ratings.matrix import PAIR, RatingMatrix
 from tests.support import frame, rows_of, shuffled_bytes
 from tests.test_user_cf import RATINGS
@@ -35,3 +36,9 @@ def test_newer_ratings_replace_averaged_ones(spark):
     newer = [("u", "b", 2.0), ("w", "a", 4.0)]
     current = als._current_ratings(frame(spark, train, RATINGS), frame(spark, newer, RATINGS))
     assert rows_of(current) == [("u", "a", 1.5), *newer]
+
+
+def test_numbering_a_matrix_shuffles_each_text_id_about_once(spark, as_on_a_cluster, long_ids):
+    numbered, size = shuffled_bytes(spark, lambda: NumberedMatrix(long_ids))
+    assert size < 2 * long_ids.means.size_bytes
+    assert rows_of(numbered.named(numbered.ratings, *PAIR)) == rows_of(long_ids.ratings)
