@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.numbers import round_score
-from sparkmine.operators.joins import lookup
+from sparkmine.operators.joins import lookup, narrowed
 from sparkmine.operators.ratings.matrix import PAIR, USER, Profiles, RatingMatrix, average_ratings, valid_ratings
+from sparkmine.workspace import materialize
 
 # Errors are counted in [0, 1), [1, 2), [2, 3), [3, 4) and from 4.
 ERROR_BUCKETS = [f"errors_{bucket}" for bucket in range(5)]
@@ -59,7 +60,11 @@ def compare_by_history(test: DataFrame, means: Profiles, predictions: Mapping[st
 
 def liked_businesses(test: DataFrame, train: RatingMatrix) -> DataFrame:
     """The test pairs that average ``LIKED_STARS`` or more, whose user has training ratings but not of this business."""
-    likes = lookup(average_ratings(test).where(F.col("stars") >= LIKED_STARS), train.ratings, PAIR, "anti")
+    liked = materialize(average_ratings(test).where(F.col("stars") >= LIKED_STARS).select(*PAIR))
+    # Few test pairs were rated in training. Hashes pick the suspects, so that only their ids have to be compared.
+    pair_hash = F.xxhash64(*PAIR).alias("pair_hash")
+    suspects = liked.select("*", pair_hash).join(train.ratings.select(pair_hash).hint("merge"), "pair_hash", "semi")
+    likes = lookup(liked, narrowed(train.ratings, suspects.select(*PAIR)), PAIR, "anti")
     return train.means.attach(likes, (USER,)).where("user_ratings > 0").select(*PAIR)
 
 

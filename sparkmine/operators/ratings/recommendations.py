@@ -1,8 +1,8 @@
 """Each user's highest-scoring businesses, found without scoring every user against every business.
 
-A score is at most the product of the two vectors' lengths. The businesses are cut into slabs by falling length, and
-all users are scored against the first slab. The scores found there tell each user how long a vector must be to
-still matter, and the user visits only the further slabs that hold such vectors; most users visit none. The result
+A score is at most the product of the two vectors' lengths. The businesses are cut into slabs by falling length, each
+twice as large as the one before, and all users are scored against the first slab. The scores found there tell each user
+how long a vector must be to still matter, and the user visits only the further slabs that hold such vectors. The result
 is exact (Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
 """
 
@@ -12,16 +12,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmine.functions.literals import constant
 from sparkmine.functions.vectors import dot_product
 from sparkmine.kernels.factors import as_matrix, best_products
-from sparkmine.operators.joins import into_tiles, lookup
+from sparkmine.operators.joins import into_tiles, lookup, lookup_table, narrowed
 from sparkmine.operators.ordering import number_rows, top_per_group
 from sparkmine.operators.ratings.als import AlsModel
 from sparkmine.operators.ratings.matrix import BUSINESS, USER
-from sparkmine.workspace import materialize
+from sparkmine.workspace import materialize, measure
 
 SLAB_SIZE = 2_048
 
+# A tile has about this many times as many users, and businesses, as the first slab has businesses.
+TILE_SIDE = 8
+
 # Covers the rounding of the lengths, so that no slab is skipped by a hair.
 LENGTH_MARGIN = 1e-9
 
@@ -35,24 +39,23 @@ def top_recommendations(
     """
     users = _vectors(model, USER) if for_users is None else lookup(_vectors(model, USER), for_users, "user_id", "semi")
     businesses = number_rows(_vectors(model, BUSINESS), [F.desc("length"), "business_id"], "place", start=0)
-    businesses = businesses.withColumn("slab", F.floor(F.col("place") / slab_size))
-    rated_places = lookup(rated, businesses.select("business_id", "slab", "place"), "business_id")
-    rated_per_slab = materialize(rated_places.groupBy("user_id", "slab").agg(F.collect_list("place").alias("rated")))
+    businesses = businesses.withColumn("slab", F.floor(F.log2(F.col("place") / slab_size + 1)))
 
-    def best_in_slabs(visits: DataFrame) -> DataFrame:
-        visits = materialize(visits.join(rated_per_slab, ["user_id", "slab"], "left"))
-        return _score_tiles(visits, businesses, model.rank, n, slab_size)
+    def best_in_slabs(visits: DataFrame, their_ratings: DataFrame, first_slab: int, last_slab: int) -> DataFrame:
+        visited = businesses.where(F.col("slab").between(first_slab, last_slab))
+        places = lookup(their_ratings, lookup_table(visited.select("business_id", "slab", "place")), "business_id")
+        rated_per_slab = places.groupBy("user_id", "slab").agg(F.collect_list("place").alias("rated"))
+        visits = materialize(visits.drop("length").join(rated_per_slab, ["user_id", "slab"], "left"))
+        return _score_tiles(visits, visited.drop("length"), model.rank, n, TILE_SIDE * slab_size)
 
-    first = materialize(best_in_slabs(users.withColumn("slab", F.lit(0).cast("bigint"))))
+    first = materialize(best_in_slabs(users.selectExpr("*", "double(NULL) AS bar", "0L AS slab"), rated, 0, 0))
     bars = first.groupBy("user_id").agg(F.when(F.count("*") == n, F.min("score")).alias("bar"))
-    slabs = _slabs_reaching(businesses, slab_size, F.try_divide("bar", "length") - LENGTH_MARGIN)
-    further_visits = (
-        users.join(bars, "user_id", "left")
-        .withColumn("slabs", slabs)
-        .where(F.col("slabs") > 1)
-        .select(*users.columns, F.explode(F.sequence(F.lit(1), F.col("slabs") - 1)).alias("slab"))
-    )
-    candidates = first.unionByName(best_in_slabs(further_visits))
+    slabs = _slabs_reaching(businesses, F.try_divide("bar", "length") - LENGTH_MARGIN)
+    unfinished = users.join(bars, "user_id", "left").withColumn("slabs", slabs).where("slabs > 1")
+    unfinished, most = measure(unfinished, slabs=F.max("slabs"))
+    visits = unfinished.selectExpr(*users.columns, "bar", "explode(sequence(1L, slabs - 1)) AS slab")
+    further = best_in_slabs(visits, narrowed(rated, unfinished.select("user_id")), 1, (most["slabs"] or 0) - 1)
+    candidates = first.unionByName(further)
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), "business_id"], n)
     return best.select("user_id", "rank_no", "business_id", "score")
 
@@ -62,33 +65,32 @@ def _vectors(model: AlsModel, kind: str) -> DataFrame:
     return vectors.withColumn("length", F.sqrt(dot_product("features", "features", model.rank)))
 
 
-def _slabs_reaching(businesses: DataFrame, slab_size: int, length: Column) -> Column:
+def _slabs_reaching(businesses: DataFrame, length: Column) -> Column:
     """How many leading slabs hold a vector of at least this length; all of them if it is null.
 
-    One number per slab is collected, and a model has fewer than 2**31 businesses.
+    One number per slab is collected, and there are a few dozen slabs at most.
     """
-    leaders = businesses.where(F.col("place") == F.col("slab") * slab_size)
-    longest = np.sort(leaders.select("length").toArrow()["length"].to_numpy())
-
-    @F.arrow_udf("bigint")
-    def count_slabs(lengths: pa.Array) -> pa.Array:
-        return pa.array(len(longest) - np.searchsorted(longest, lengths.fill_null(0.0).to_numpy()))
+    longest = [most for _, most in businesses.groupBy("slab").agg(F.max("length")).collect()]
+    return F.size(F.filter(constant(longest, "array<double>"), lambda most: most >= F.zeroifnull(length)))
 
-    return count_slabs(length)
 
+def _score_tiles(visits: DataFrame, businesses: DataFrame, rank: int, n: int, side: int) -> DataFrame:
+    """The ``n`` best businesses of each visit of a user to a slab, from matrix products over tiles of visitors.
 
-def _score_tiles(visits: DataFrame, businesses: DataFrame, rank: int, n: int, slab_size: int) -> DataFrame:
-    """The ``n`` best businesses of each visit of a user to a slab, from matrix products over tiles of visitors."""
+    Those that score below the visit's ``bar`` cannot make the user's list, and do not leave the task.
+    """
 
     def score(visitors: pa.Table, slab: pa.Table) -> pa.Table:
-        slab = slab.sort_by("business_id")
+        visitors, slab = visitors if len(slab) else visitors[:0], slab.sort_by("business_id")
         rated = visitors["rated"].combine_chunks()
-        excluded = pc.list_parent_indices(rated), pc.index_in(rated.flatten(), slab["place"].combine_chunks())
+        in_tile = pc.index_in(rated.flatten(), slab["place"].combine_chunks())
+        excluded = pc.list_parent_indices(rated).filter(in_tile.is_valid()), in_tile.drop_null()
         vectors = as_matrix(visitors["features"], rank), as_matrix(slab["features"], rank)
         rows, columns, scores = best_products(*vectors, tuple(numbers.to_numpy() for numbers in excluded), n)
         ids = {"user_id": visitors["user_id"].take(rows), "business_id": slab["business_id"].take(columns)}
-        return pa.table(ids | {"score": scores})
+        bars = visitors["bar"].fill_null(-np.inf).to_numpy()
+        return pa.table(ids | {"score": scores}).filter(scores >= bars[rows])
 
-    visits, businesses, tile = into_tiles(visits, businesses, ["slab"], (slab_size, slab_size))
+    visits, businesses, tile = into_tiles(visits, businesses, ["slab"], (side, side))
     tiles = visits.groupBy(*tile).cogroup(businesses.groupBy(*tile))
     return tiles.applyInArrow(score, "user_id string, business_id string, score double")

@@ -2,12 +2,15 @@
 
 import hashlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sparkmine.operators.ratings import als, matrix
+from sparkmine.operators.ratings.evaluation import liked_businesses
 from sparkmine.operators.ratings.ids import NumberedMatrix
 from sparkmine.operators.ratings.matrix import PAIR, RatingMatrix
+from sparkmine.operators.ratings.recommendations import top_recommendations
 from tests.support import frame, rows_of, shuffled_bytes
 from tests.test_user_cf import RATINGS
 
@@ -42,3 +45,25 @@ def test_numbering_a_matrix_shuffles_each_text_id_about_once(spark, as_on_a_clus
     numbered, size = shuffled_bytes(spark, lambda: NumberedMatrix(long_ids))
     assert size < 2 * long_ids.means.size_bytes
     assert rows_of(numbered.named(numbered.ratings, *PAIR)) == rows_of(long_ids.ratings)
+
+
+def test_vectors_of_equal_length_are_not_shuffled_once_per_few_businesses(spark):
+    vectors = np.random.default_rng(2).normal(size=(1_300, 8))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32).astype(float)
+    sides = {"user": vectors[:300], "business": vectors[300:]}
+    rows = [(kind, f"{n:03}", 1, 3.0, list(vector)) for kind in sides for n, vector in enumerate(sides[kind])]
+    model = als.AlsModel(matrix.Profiles(frame(spark, rows, als.MODEL_SCHEMA)), rank=8)
+    best = np.argsort(-sides["user"] @ sides["business"].T, axis=1)
+    rated = frame(spark, [(f"{user:03}", f"{best[user, 0]:03}", 5.0) for user in range(300)], RATINGS)
+    found, size = shuffled_bytes(spark, lambda: rows_of(top_recommendations(model, rated, n=3, slab_size=8)))
+    expected = [(f"{user:03}", rank, f"{best[user, rank]:03}") for user in range(300) for rank in (1, 2, 3)]
+    assert [row[:3] for row in found] == expected
+    assert size < 1_000_000
+
+
+def test_likes_are_held_against_the_training_pairs_without_shuffling_those(spark, configure, long_ids):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    user, business, _ = long_ids.ratings.first()
+    test = frame(spark, [(user, business, 5.0), (user, "new", 4.0), (user, "poor", 3.0), ("new", "new", 5.0)], RATINGS)
+    likes, size = shuffled_bytes(spark, lambda: rows_of(liked_businesses(test, long_ids)))
+    assert likes == [(user, "new")] and size < long_ids.means.size_bytes
