@@ -38,3 +38,9 @@ def test_edges_are_exact_in_communities_and_shares_and_stay_in_their_task(spark,
     pairs = [(a, b) for a, b in combinations(sorted(stars), 2) if (stars[a].keys() & stars[b].keys()) - {"hot"}]
     assert_not_shuffled(edges)
     assert_rows_close(rows_of(edges), [(a, b, *edge(stars, a, b)) for a, b in pairs if some & {a, b}])
+
+
+def test_lists_of_raters_are_joined_where_they_are_gathered(matrix):
+    plan = plan_of(user_blocks.UserBlocks(matrix).pair_moments(matrix.ratings))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("business_id" in line for line in exchanges) == 3
