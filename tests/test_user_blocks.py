@@ -8,7 +8,7 @@ import pytest
 from sparkmine.operators.ratings import placement, user_blocks
 from sparkmine.operators.ratings.graph import SimilarityGraph
 from sparkmine.operators.ratings.matrix import RatingMatrix, SkewLimits
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, plan_of, rows_of, shuffled_bytes
 from tests.test_user_cf import RATINGS, assert_rows_close, edge
 
 
@@ -44,3 +44,14 @@ def test_lists_of_raters_are_joined_where_they_are_gathered(matrix):
     plan = plan_of(user_blocks.UserBlocks(matrix).pair_moments(matrix.ratings))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert sum("business_id" in line for line in exchanges) == 3
+
+
+def test_choosing_the_asking_users_takes_no_second_shuffle_of_their_rows(spark, as_on_a_cluster, matrix, monkeypatch):
+    monkeypatch.setattr(placement, "MIN_RATINGS", 1)
+    placed = placement.Placement(matrix, 3)
+    rows = matrix.ratings.selectExpr("*", "explode(sequence(1, 100)) AS copy").localCheckpoint()
+    some = frame(spark, [("u03",), ("u39",), ("new",)], "user_id string")
+    everyone, for_all = shuffled_bytes(spark, lambda: rows_of(placed.by_user(rows)))
+    chosen, for_some = shuffled_bytes(spark, lambda: rows_of(placed.by_user(rows, some)))
+    assert chosen == [row for row in everyone if row[0] in ("u03", "u39")]
+    assert for_some < 1.3 * for_all
