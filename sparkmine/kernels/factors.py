@@ -1,6 +1,7 @@
 """Linear algebra on blocks of latent factors."""
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,9 @@ USERS_PER_STEP = 64
 # Likewise, regressions are set up in stacks with about this many matrix rows.
 ROWS_PER_STEP = 8_192
 
+# Fewer numbers than this do not pay for the table of a Huffman code.
+MIN_CODED_NUMBERS = 256
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long lists as one row of doubles each."""
@@ -20,6 +24,30 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(-1, width).astype(np.float64)
 
 
+def pack_floats(values: np.ndarray) -> bytes:
+    """Contiguous floats in fewer bytes, without loss.
+
+    Factors are of similar size, so the byte with the sign and the exponent takes few values and is Huffman-coded. The
+    other bytes are noise, among which the codec of a shuffle finds nothing to spare.
+    """
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    exponents = planes[-1].tobytes()
+    if values.size >= MIN_CODED_NUMBERS:
+        coder = zlib.compressobj(strategy=zlib.Z_HUFFMAN_ONLY)
+        exponents = min(exponents, coder.compress(exponents) + coder.flush(), key=len)
+    return planes[:-1].copy().tobytes() + exponents
+
+
+def unpack_floats(packed: bytes | pa.Buffer, into: np.ndarray) -> None:
+    """Undo ``pack_floats`` into a contiguous array of the original size and type."""
+    planes = into.view(np.uint8).reshape(-1, into.itemsize).T
+    noise, exponents = np.split(np.frombuffer(packed, np.uint8), [into.nbytes - into.size])
+    if len(exponents) < into.size:
+        exponents = np.frombuffer(zlib.decompress(exponents), np.uint8)
+    for plane, given in zip(planes, [*noise.reshape(into.itemsize - 1, into.size), exponents]):
+        plane[:] = given
+
+
 def normal_equations(
     fixed: np.ndarray, rows: np.ndarray, stars: np.ndarray, degrees: np.ndarray, reg: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sparkmine.kernels.factors import normal_equations, ridge_solutions, solve
+from sparkmine.kernels.factors import normal_equations, pack_floats, ridge_solutions, solve, unpack_floats
 from sparkmine.operators.ratings.matrix import BUSINESS, KINDS, USER, Profiles, RatingMatrix
 from sparkmine.operators.ratings.placement import Placement
 from sparkmine.parallelism import freeze_worker_heap, partitions_for, share
@@ -44,7 +44,7 @@ HALF_STEPS_PER_CHECKPOINT = 7
 
 _OTHER = {USER: BUSINESS, BUSINESS: USER}
 
-# A message has either one vector or one part of the normal equations per id, end to end.
+# A message has either one vector or one part of the normal equations per id, packed without loss.
 _MESSAGE = pa.schema({"block": pa.int32(), "ids": pa.binary(), "vectors": pa.binary(), "equations": pa.binary()})
 _MESSAGE_COLUMNS = from_arrow_schema(_MESSAGE)
 # The address of the vectors that make up the model.
@@ -220,21 +220,30 @@ def _messages(
     order = np.argsort(receivers, kind="stable")
     blocks, firsts = np.unique(receivers[order], return_index=True)
     for block, some in zip(blocks.tolist(), np.split(places[order], firsts[1:])):
-        yield {"block": block, "ids": ids[some].tobytes(), content: values[some].tobytes()}
+        yield {"block": block, "ids": _pack_ids(ids[some]), content: pack_floats(values[some])}
 
 
 def _contents(inbox: pa.Table | pa.RecordBatch, content: str, dtype: type, *shape: int) -> Vectors:
     """The ids and the values of all messages with this content. Each message is read straight into its place."""
-    messages = [(np.frombuffer(ids.as_py(), np.int64), body) for ids, body in zip(inbox["ids"], inbox[content])]
-    messages = [(ids, body.as_buffer()) for ids, body in messages if body.is_valid]
+    sent = zip(inbox["ids"], inbox[content])
+    messages = [(_unpack_ids(ids.as_py()), body.as_buffer()) for ids, body in sent if body.is_valid]
     bounds = np.cumsum([0, *(len(ids) for ids, _ in messages)])
     all_ids, values = np.empty(bounds[-1], np.int64), np.empty((bounds[-1], *shape), dtype)
     for (ids, body), start, end in zip(messages, bounds, bounds[1:]):
         all_ids[start:end] = ids
-        values[start:end] = np.frombuffer(body, dtype).reshape(-1, *shape)
+        unpack_floats(body, values[start:end])
     return all_ids, values
 
 
+def _pack_ids(ids: np.ndarray) -> bytes:
+    """The steps from id to id, byte by byte. Their upper bytes form runs of zeros, which a shuffle compresses."""
+    return np.diff(ids, prepend=0).view(np.uint8).reshape(-1, 8).T.copy().tobytes()
+
+
+def _unpack_ids(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.int64).cumsum()
+
+
 def _places(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:
     by_id = np.argsort(ids)
     return by_id[ids[by_id].searchsorted(wanted)]
