@@ -4,13 +4,14 @@ import random
 
 import pytest
 
+from sparkmine.operators.ratings.graph import top_neighbors
 from sparkmine.operators.ratings.ids import NumberedMatrix
 from sparkmine.operators.ratings.matrix import RatingMatrix, SkewLimits
 from sparkmine.operators.ratings.neighborhoods import TERMS, Neighborhoods
 from sparkmine.operators.ratings.user_cf import user_cf_predict
 from tests.support import frame, plan_of, rows_of
 from tests.test_user_blocks import assert_not_shuffled
-from tests.test_user_cf import RATINGS, RULES, assert_rows_close, predict
+from tests.test_user_cf import RATINGS, RULES, assert_rows_close, closest, predict
 
 
 def test_neighbors_are_weighed_without_a_shuffle_of_pairs(spark):
@@ -61,3 +62,10 @@ def test_a_business_that_everyone_rated_still_gets_classes(spark):
     rows = [(f"u{n}", name, 1.0 + n % 5) for n in range(1_500) for name in ("hot", f"b{n // 2}")]
     matrix = NumberedMatrix(RatingMatrix(frame(spark, rows, RATINGS)))
     assert Neighborhoods(matrix.ratings.drop("stars"), matrix).classes.links.count() == 25
+
+
+def test_top_neighbors_among_raters_of_chains_are_found_in_one_step(chains):
+    stars, matrix = chains
+    found = top_neighbors(matrix, 3)
+    assert "Union" not in plan_of(found)
+    assert_rows_close(rows_of(found), [row for user in sorted(stars) for row in closest(stars, user, 3)])
