@@ -181,16 +181,8 @@ def _finish_in_tasks(dealt: DataFrame, huge: HugeBaskets | None, threshold: int,
     words = huge.words if huge else 0
 
     def mine_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, in_huge = pa.Table.from_batches(batches), None
-        if words:
-            in_huge = _bitmap_lookup(rows.filter(rows["code"].is_valid()).sort_by("code"), words)
-            rows = rows.filter(rows["code"].is_null())
-        prefix, group, groups = (rows[name][0].as_py() for name in ("prefix", "group", "groups"))
-        heavy = rows["heavy"].combine_chunks().flatten().unique().to_numpy()
-        parts = (chunk.flatten().to_numpy() for chunk in rows["tail"].chunks)
-        is_wanted = np.concatenate([(entries % groups == group) & ~np.isin(entries, heavy) for entries in parts])
-        baskets = rows["tail"].combine_chunks()
-        del rows
+        prefix, baskets, is_wanted, bitmaps = _read_group(batches)
+        in_huge = _bitmap_lookup(pa.Table.from_batches(bitmaps).sort_by("code"), words) if words else None
         found = (
             {"codes": [*prefix, item, *codes], "support": support}
             for item, tails in tails_after(baskets, is_wanted)
@@ -207,6 +199,26 @@ def _finish_in_tasks(dealt: DataFrame, huge: HugeBaskets | None, threshold: int,
     return groups.applyInArrow(mine_group, "codes array<bigint>, support bigint")
 
 
+def _read_group(batches: Iterator[pa.RecordBatch]) -> tuple[list[int], pa.ListArray, np.ndarray, list[pa.RecordBatch]]:
+    """A group's prefix, its tails, which of their entries it is to extend, and its rows of bitmaps.
+
+    Of each batch only the tails are kept, in the narrowest integers that hold them.
+    """
+    prefix, entries, lengths, is_wanted, bitmaps = [], [], [np.zeros(1, np.int32)], [], []
+    for batch in batches:
+        if "code" in batch.schema.names:
+            bitmaps.append(batch.select(["code", "bitmap"]).filter(batch["code"].is_valid()))
+            batch = batch.filter(batch["code"].is_null())
+        if batch.num_rows:
+            prefix, group, groups = (batch[name][0].as_py() for name in ("prefix", "group", "groups"))
+            codes, heavy = batch["tail"].flatten().to_numpy(), batch["heavy"].flatten().unique().to_numpy()
+            is_wanted.append((codes % groups == group) & ~np.isin(codes, heavy))
+            entries.append(codes.astype(np.min_scalar_type(-1 - codes.max(initial=0))))
+            lengths.append(batch["tail"].value_lengths().to_numpy())
+    tails = pa.ListArray.from_arrays(np.concatenate(lengths).cumsum(), np.concatenate(entries))
+    return prefix, tails, np.concatenate(is_wanted), bitmaps
+
+
 def _bitmap_lookup(rows: pa.Table, words: int) -> Callable[[list[int], np.ndarray], np.ndarray]:
     """From sorted rows of ``code`` and ``bitmap``: which huge baskets hold a prefix and each of some items."""
     codes = np.append(rows["code"].to_numpy(), np.iinfo(np.int64).max)

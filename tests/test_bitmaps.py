@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from sparkmine.kernels.bitmaps import frequent_sets
+from sparkmine.operators.itemsets import mining
 
 
 def test_a_large_block_becomes_bitmaps_in_steps():
@@ -20,3 +21,20 @@ def test_a_large_block_becomes_bitmaps_in_steps():
         tracemalloc.stop()
     assert [support for _, support in found] == [count // 2] * 30
     assert peak < 2 * items.nbytes
+
+
+def test_a_group_is_read_batch_by_batch_into_narrow_integers():
+    tails, held = [[2, 4, 5, 127], [2, 3, 4, 128]], []
+
+    def batches():
+        for tail in tails * 20:
+            row = {"prefix": [1], "group": 0, "groups": 2, "heavy": [4], "tail": tail}
+            batch = pa.RecordBatch.from_pylist([row] * 500)
+            held.append((pa.total_allocated_bytes() - before) / batch.nbytes)
+            yield batch
+
+    before = pa.total_allocated_bytes()
+    prefix, baskets, is_wanted, _ = mining._read_group(batches())
+    assert prefix == [1] and baskets.to_pylist() == [tail for tail in tails * 20 for _ in range(500)]
+    assert np.array_equal(is_wanted, np.isin(baskets.flatten(), [2, 128]))
+    assert baskets.type.value_type == pa.int16() and max(held) < 8
