@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators.ratings import als, matrix
 from sparkmine.operators.ratings.evaluation import liked_businesses
+from sparkmine.operators.ratings.graph import SimilarityGraph
 from sparkmine.operators.ratings.ids import NumberedMatrix
 from sparkmine.operators.ratings.matrix import PAIR, RatingMatrix
 from sparkmine.operators.ratings.recommendations import top_recommendations
@@ -67,3 +68,12 @@ def test_likes_are_held_against_the_training_pairs_without_shuffling_those(spark
     test = frame(spark, [(user, business, 5.0), (user, "new", 4.0), (user, "poor", 3.0), ("new", "new", 5.0)], RATINGS)
     likes, size = shuffled_bytes(spark, lambda: rows_of(liked_businesses(test, long_ids)))
     assert likes == [(user, "new")] and size < long_ids.means.size_bytes
+
+
+def test_edges_between_members_of_classes_are_counted_without_being_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    rows = [(f"u{n}", name, 1.0 + n % 5) for n in range(1_200) for name in ("hot", f"b{n % 2}")]
+    graph = SimilarityGraph.of(RatingMatrix(frame(spark, rows, RATINGS)), bar=600)
+    links, size = shuffled_bytes(spark, lambda: rows_of(graph.rows().groupBy("is_class").sum("links")))
+    assert links == [(False, 600 * 599), (True, 600 * 600)]
+    assert size < 600 * 599
