@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 # Sets are counted this many at a time, which keeps their joint bitmaps in the processor's cache.
 SETS_PER_STEP = 1_024
 
-# Baskets are turned into bitmaps this many at a time. It is a whole number of 64-bit words.
+# Baskets are projected and turned into bitmaps this many at a time. It is a whole number of 64-bit words.
 BASKETS_PER_STEP = 1 << 14
 
 # A block whose bitmaps could take more bits than this is counted in halves.
@@ -59,7 +59,11 @@ def tails_after(baskets: pa.ListArray, is_wanted: np.ndarray) -> Iterator[tuple[
     for item, own in zip(wanted.tolist(), np.split(places, firsts[1:])):
         lengths = ends[ends.searchsorted(own, "right")] - own - 1
         offsets = np.append(0, np.cumsum(lengths))
-        later = items[np.arange(offsets[-1]) + np.repeat(own + 1 - offsets[:-1], lengths)]
+        later, shifts = np.empty(offsets[-1], items.dtype), own + 1 - offsets[:-1]
+        for start in range(0, len(own), BASKETS_PER_STEP):
+            some = slice(start, min(start + BASKETS_PER_STEP, len(own)))
+            first, end = offsets[some.start], offsets[some.stop]
+            later[first:end] = items[np.arange(first, end) + np.repeat(shifts[some], lengths[some])]
         yield item, pa.ListArray.from_arrays(offsets, later)
 
 

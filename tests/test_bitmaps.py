@@ -5,8 +5,9 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from sparkmine.kernels.bitmaps import frequent_sets
+from sparkmine.kernels.bitmaps import frequent_sets, tails_after
 from sparkmine.operators.itemsets import mining
+from tests.support import peak_memory
 
 
 def test_a_large_block_becomes_bitmaps_in_steps():
@@ -38,3 +39,12 @@ def test_a_group_is_read_batch_by_batch_into_narrow_integers():
     assert prefix == [1] and baskets.to_pylist() == [tail for tail in tails * 20 for _ in range(500)]
     assert np.array_equal(is_wanted, np.isin(baskets.flatten(), [2, 128]))
     assert baskets.type.value_type == pa.int16() and max(held) < 8
+
+
+def test_a_large_block_is_projected_in_steps():
+    count = 200_000
+    items = (np.arange(20) * (1 + np.arange(count)[:, None] % 7)).astype(np.int32)
+    baskets, is_wanted = pa.ListArray.from_arrays(np.arange(count + 1) * 20, items.ravel()), items.ravel() == 0
+    ((item, tails),), peak = peak_memory(lambda: list(tails_after(baskets, is_wanted)))
+    assert item == 0 and len(tails) == count and np.array_equal(tails.flatten(), items[:, 1:].ravel())
+    assert peak < 2.5 * items.nbytes
