@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators.joins import broadcast_if_small, lookup
 from sparkmine.operators.ordering import number_rows, number_within
-from sparkmine.operators.ratings.matrix import KINDS, PAIR, Profiles, RatingMatrix, by_kind, valid_ratings
+from sparkmine.operators.ratings.matrix import KINDS, PAIR, Profiles, RatingMatrix, SkewLimits, by_kind, valid_ratings
 
 TRAIN = "train"
 TEST = "test"
@@ -69,6 +69,14 @@ class NumberedMatrix(RatingMatrix):
         return rows
 
 
+class EncodedMatrix(RatingMatrix):
+    """The matrix of valid rows whose ids an ``id_dictionary`` has replaced. Repeated pairs are averaged."""
+
+    def __init__(self, encoded: DataFrame, limits: SkewLimits = SkewLimits()):
+        rows = NumberedMatrix.as_ids(encoded, "stars")
+        super().__init__(rows.groupBy(*PAIR).agg(F.avg("stars").alias("stars")), limits)
+
+
 def slice_users(numbered: DataFrame, train_below: int, test_above: int) -> DataFrame:
     """The legacy neighbor pool: training rows below one ``user_no`` and test rows above another.
 

@@ -7,6 +7,7 @@ The links between classes grow with the square of their number, so classes are f
 """
 
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from sparkmine.operators.joins import lookup, lookup_table, tiled_join
 from sparkmine.operators.ordering import top_per_group
 from sparkmine.operators.ratings.classes import later_spans, search_bar
 from sparkmine.operators.ratings.graph import SplitRatings
-from sparkmine.operators.ratings.ids import NumberedMatrix
+from sparkmine.operators.ratings.ids import EncodedMatrix, NumberedMatrix
 from sparkmine.operators.ratings.matrix import PAIR
 from sparkmine.operators.ratings.similarity import MIN_SHARED_FOR_WEIGHT, pair_means
 from sparkmine.workspace import materialize, settle
@@ -26,11 +27,14 @@ EVIDENCE = [*PAIR, "neighbor_id", "weight", "neighbor_stars", "neighbor_mean"]
 # How many neighbors there are, how many have a weight, and their sums of weighted deviations and of absolute weights.
 TERMS = ["raters", "neighbors", "pull", "mass"]
 
+# A rater meets up to this many askers of a business one by one, which takes fewer rows than the rater has spans.
+FEW_ASKERS = 16
+
 
 class Neighborhoods:
-    """The neighbors of distinct ``pairs`` of the matrix's numbers."""
+    """The neighbors of distinct ``pairs`` of the matrix's numbers. Their ``evidence`` takes a ``NumberedMatrix``."""
 
-    def __init__(self, pairs: DataFrame, matrix: NumberedMatrix):
+    def __init__(self, pairs: DataFrame, matrix: NumberedMatrix | EncodedMatrix):
         self.pairs, self.matrix, self.split = pairs, matrix, SplitRatings(matrix, search_bar(matrix))
         self.classes = self.split.classes()
         self.raters = matrix.ratings.select(*PAIR, "stars").toDF("neighbor_id", "business_id", "neighbor_stars")
@@ -51,8 +55,8 @@ class Neighborhoods:
         ``raters`` is right only ``with_zero_weights``.
         """
         counts = F.col("neighbor_id") > F.col("user_id") if later_only else F.lit(True)
-        plain = self._plain(1 if with_zero_weights else MIN_SHARED_FOR_WEIGHT)
-        plain = plain.where(counts).select(*PAIR, *_terms(F.lit(1)))
+        plain = self._plain(1 if with_zero_weights else MIN_SHARED_FOR_WEIGHT, later_only)
+        plain = plain.select(*PAIR, *_terms(F.lit(1)))
         if not self.classes:
             return plain
 
@@ -64,28 +68,31 @@ class Neighborhoods:
             covered = covered.union(own.selectExpr(*PAIR, "user_id AS neighbor_id", "stars"))
         covered = self.classes.linked(self.classes.of_neighbors(self.classes.of_users(covered)))
         corrections = direct.select(*PAIR, *_terms(F.lit(1))).union(covered.select(*PAIR, *_terms(F.lit(-1))))
-        return plain.union(corrections).union(self._class_terms(*self._sides(later_only)))
+        sides = self.classes.of_users(self.pairs), self.classes.of_neighbors(self.raters)
+        by_class = self._later_class_terms(*sides) if later_only else self._class_terms(*sides, ["business_id"])
+        return plain.union(corrections).union(by_class)
 
     def nearest_terms(self, n: int, later_only: bool = False) -> DataFrame:
         """Like ``all_terms``, for the ``n`` heaviest neighbors with a positive weight. Ties go to lower numbers."""
         weight = round_score(F.col("weight"))
         counts = F.col("neighbor_id") > F.col("user_id") if later_only else F.lit(True)
-        found = self._plain(MIN_SHARED_FOR_WEIGHT).where(counts)
+        found = self._plain(MIN_SHARED_FOR_WEIGHT, later_only)
         if self.classes:
             direct = self._beside_classes().where(counts)
             found = found.union(direct)
-            pairs, raters, scope = self._sides(later_only)
+            pairs, raters, scope = self.pairs, self.raters, ["business_id"]
             if later_only:
-                direct = later_spans(direct, "neighbor_id", self.matrix.id_count, is_later=True)
+                pairs, raters, scope = self._in_spans(pairs, raters)
+                direct = later_spans(direct, "neighbor_id", self._last_member, is_later=True)
             found = found.union(self.classes.strongest(pairs, raters, direct, scope, [weight], n).select(*EVIDENCE))
         nearest = top_per_group(found.where("weight > 0"), PAIR, [weight.desc(), "neighbor_id"], n)
         return nearest.select(*PAIR, *_terms(F.lit(1)))
 
-    def _plain(self, min_shared: int) -> DataFrame:
+    def _plain(self, min_shared: int, later_only: bool) -> DataFrame:
         """The ``EVIDENCE`` for ordinary businesses in which the user or the neighbor is in no class."""
         split = self.split
         requests, ratings = split.members_apart(split.classified(self.pairs)), split.members_apart(split.ordinary)
-        return _evidence(split.blocks.neighbor_moments(requests, ratings, min_shared=min_shared))
+        return _evidence(split.blocks.neighbor_moments(requests, ratings, min_shared=min_shared, later_only=later_only))
 
     def _plain_under_names(self) -> DataFrame:
         """All such ``EVIDENCE`` under the text ids. They travel with the ratings, which are far fewer than its rows."""
@@ -128,20 +135,31 @@ class Neighborhoods:
         evidence = self.matrix.named(evidence, "neighbor_id").withColumnsRenamed(numbers)
         return lookup(evidence, lookup_table(names), list(numbers.values())).select(*EVIDENCE)
 
-    def _sides(self, later_only: bool) -> tuple[DataFrame, DataFrame, list[str]]:
-        """The pairs, the raters, and the scope in which a rater meets, just once, each pair that they count for."""
-        if not later_only:
-            return self.pairs, self.raters, ["business_id"]
+    @cached_property
+    def _last_member(self) -> int:
+        return self.classes.members.agg(F.max("user_id")).first()[0]
+
+    def _in_spans(self, pairs: DataFrame, raters: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """The pairs, the raters, and the scope in which a member meets each pair of an earlier member just once."""
         return (
-            later_spans(self.pairs, "user_id", self.matrix.id_count, is_later=False),
-            later_spans(self.raters, "neighbor_id", self.matrix.id_count, is_later=True),
+            later_spans(pairs, "user_id", self._last_member, is_later=False),
+            later_spans(raters, "neighbor_id", self._last_member, is_later=True),
             ["business_id", "span"],
         )
 
-    def _class_terms(self, pairs: DataFrame, raters: DataFrame, scope: list[str]) -> DataFrame:
-        """What all raters would add if they shared only popular businesses with the user."""
-        asking, question = self.classes.of_users(pairs), [*scope, "class_id"]
-        by_class = self.classes.of_neighbors(raters).groupBy(*scope, "neighbor_class")
+    def _later_class_terms(self, asking: DataFrame, raters: DataFrame) -> DataFrame:
+        """The ``_class_terms`` of later raters. Only those of businesses with many askers are repeated in spans."""
+        asking, raters = materialize(asking), settle(raters)
+        askers = asking.groupBy("business_id").count()
+        in_demand = lookup_table(askers.where(F.col("count") > FEW_ASKERS).select("business_id"))
+        met = lookup(raters, lookup(asking, in_demand, "business_id", "anti"), "business_id")
+        one_by_one = self.classes.linked(met.where("neighbor_id > user_id")).select(*PAIR, *_terms(F.lit(1)))
+        many = (materialize(lookup(side, in_demand, "business_id", "semi")) for side in (asking, raters))
+        return one_by_one.union(self._class_terms(*self._in_spans(*many)))
+
+    def _class_terms(self, asking: DataFrame, raters: DataFrame, scope: list[str]) -> DataFrame:
+        """What the members among the raters would add if they shared only popular businesses with an asking member."""
+        question, by_class = [*scope, "class_id"], raters.groupBy(*scope, "neighbor_class")
         answers = by_class.agg(F.count("*").alias("members"), F.avg("neighbor_stars").alias("neighbor_stars"))
         sums = (
             self.classes.meet(asking.select(*question).distinct(), answers, scope)

@@ -16,7 +16,7 @@ from sparkmine.functions.ratings import clamp_prediction
 from sparkmine.operators.joins import lookup
 from sparkmine.operators.ratings import ids
 from sparkmine.operators.ratings.cold_start import fill_cold_start
-from sparkmine.operators.ratings.matrix import PAIR, USER, RatingMatrix, SkewLimits, requested_pairs
+from sparkmine.operators.ratings.matrix import PAIR, RatingMatrix, SkewLimits, requested_pairs
 from sparkmine.operators.ratings.neighborhoods import Neighborhoods
 from sparkmine.workspace import materialize
 
@@ -24,6 +24,8 @@ from sparkmine.workspace import materialize
 DEFAULT_STARS = 3.0
 LOW_FILL = 0.3
 
+_NUMBERS = {"user_id": "user_no", "business_id": "business_no"}
+
 
 @dataclass(frozen=True)
 class NeighborRules:
@@ -57,15 +59,16 @@ def recommend_user_cf(
     if not rules.needs_line_numbers:
         return user_cf_predict(requested_pairs(test), RatingMatrix.from_rows(train, limits), rules)
 
-    # These rules depend on the order of appearance, so the users go by their zero-padded numbers throughout.
+    # These rules depend on the order of appearance, so all ids go by their numbers until the predictions are made.
     labeled = ids.labeled_ratings(train, test)
-    numbered = ids.id_dictionary(labeled, (USER,)).attach(labeled, (USER,))
-    renamed = numbered.withColumns({"given_id": F.col("user_id"), "user_id": F.lpad(F.hex("user_no"), 16, "0")})
-    train, test = (renamed.where(F.col("origin") == origin) for origin in (ids.TRAIN, ids.TEST))
-    pool = rules.pool and RatingMatrix.from_rows(ids.slice_users(renamed, *rules.pool), limits)
-    pairs = test.select("given_id", *PAIR).distinct()
-    predictions = user_cf_predict(pairs, RatingMatrix.from_rows(train, limits), rules, pool)
-    return predictions.drop("user_id").withColumnRenamed("given_id", "user_id")
+    dictionary = ids.id_dictionary(labeled)
+    encoded = dictionary.replace_ids(labeled.select("origin", *PAIR, "stars"))
+    train, test = (encoded.where(F.col("origin") == origin) for origin in (ids.TRAIN, ids.TEST))
+    pool = rules.pool and ids.EncodedMatrix(ids.slice_users(encoded, *rules.pool), limits)
+    pairs = ids.NumberedMatrix.as_ids(test).distinct()
+    predictions = user_cf_predict(pairs, ids.EncodedMatrix(train, limits), rules, pool)
+    named = ids.decode_ids(predictions.withColumnsRenamed(_NUMBERS), dictionary)
+    return named.select(predictions.columns)
 
 
 def user_cf_predict(
@@ -80,7 +83,7 @@ def user_cf_predict(
         terms = neighborhoods.all_terms(rules.later_only, with_zero_weights=rules.zero_offset != 0)
     if rules.zero_offset:
         offset = offset.when(F.sum("raters") > 0, rules.zero_offset)
-    numbers = ["user_no", "business_no"]
+    numbers = list(_NUMBERS.values())
     offsets = terms.groupBy(*PAIR).agg(F.sum("neighbors"), offset).toDF(*numbers, "neighbors", "offset")
     rows = train.means.attach(lookup(numbered, offsets.hint("merge"), numbers, "left"))
     predicted = fill_cold_start(rows, DEFAULT_STARS, neighbors=F.col("user_mean_stars") + F.col("offset"))
@@ -99,6 +102,10 @@ def neighbor_ratings(pairs: DataFrame, train: RatingMatrix) -> DataFrame:
 
 def _neighborhoods(pairs: DataFrame, ratings: RatingMatrix) -> tuple[DataFrame, Neighborhoods]:
     """The stored ``pairs`` with the numbers of their ids, and the neighborhoods of those that have both."""
+    if isinstance(ratings, ids.EncodedMatrix):
+        pairs = materialize(pairs)
+        numbered = pairs.withColumns({number: F.col(name) for name, number in _NUMBERS.items()})
+        return numbered, Neighborhoods(pairs.select(*PAIR), ratings)
     matrix = ids.NumberedMatrix(ratings)
     numbered = materialize(matrix.dictionary.attach(pairs))
     return numbered, Neighborhoods(matrix.as_ids(numbered), matrix)
